@@ -44,11 +44,9 @@ def _placed_words(label: str) -> Column:
 
     def describe(word: Column, index: Column) -> Column:
         rest = F.slice(words, index + 1, F.size(words))
-        return F.struct(
-            word.alias("word"),
-            (F.size(rest) - F.size(F.array_remove(rest, word))).alias("repeat"),
-            F.floor((index + 0.5) * _PLACES / F.size(words)).alias("place"),
-        )
+        repeat = F.size(rest) - F.size(F.array_remove(rest, word))
+        place = F.floor((index + 0.5) * _PLACES / F.size(words))
+        return F.struct(word, repeat, place).cast("struct<word: string, repeat: int, place: long>")
 
     return F.transform(words, describe)
 

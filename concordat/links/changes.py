@@ -48,14 +48,21 @@ def graph_id_replacements(verified_links: DataFrame, persons: DataFrame) -> Data
     )
 
 
-def links_after_upload(links: DataFrame, replacements: DataFrame) -> DataFrame:
-    """The graph's person links once all old ids have been removed and all new ones added."""
-    removed = replacements.selectExpr("graph_id", "old_id AS catalogue_id")
-    added = replacements.selectExpr("graph_id", "new_id AS catalogue_id")
-    kept = lacking_key(links.select(added.columns), removed, *added.columns)
+def after_replacing(
+    statements: DataFrame, column: str, replacements: DataFrame, old: str, new: str
+) -> DataFrame:
+    """The `graph_id` and `column` of statements, with all old values removed, then all new added."""
+    removed = replacements.select("graph_id", F.col(old).alias(column))
+    added = replacements.select("graph_id", F.col(new).alias(column))
+    kept = lacking_key(statements.select(added.columns), removed, *added.columns)
     return stack(kept, added).distinct()
 
 
+def links_after_upload(links: DataFrame, replacements: DataFrame) -> DataFrame:
+    """The graph's person links once the `graph_id_replacements` have been uploaded."""
+    return after_replacing(links, "catalogue_id", replacements, "old_id", "new_id")
+
+
 def missing_backlinks(links: DataFrame, persons: DataFrame) -> DataFrame:
     """The graph's links to catalogue persons who do not link back, bishops excepted."""
     wanted = links.where(~F.col("catalogue_id").startswith(BISHOP_ID_PREFIX))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.offices.creations import missing_institutions, missing_role_items, missing_roles
-from concordat.offices.resolution import OfficeResolver
+from concordat.offices.resolution import GATE_INPUTS, OfficeResolver
 from concordat.operators.joins import flag_key, stack
 from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery
@@ -46,27 +46,30 @@ class Creations(NamedTuple):
         return cls(*concurrently(resolved.sparkSession, *writes))
 
     def uploadable(self) -> Creations:
-        """The keys of the items that would really be created, each once."""
+        """The keys of the items that are worth creating."""
         return Creations(
             self.institutions.where("NOT already_in_graph").select("institution_id"),
-            self.roles.select("role_id").distinct(),
-            self.role_items.where("NOT unfindable").selectExpr("label_de AS label").distinct(),
+            self.roles.select("role_id"),
+            self.role_items.where("NOT unfindable").selectExpr("label_de AS label"),
         )
 
 
-def after_upload(resolver: OfficeResolver, creations: Creations) -> OfficeResolver:
-    """The resolver as it will be once the new items exist."""
-    new = creations.uploadable()
-    institution_qid = provisional_id("institution", "institution_id").alias("institution_qid")
-    inst_role_qid = provisional_id("role-item", "label").alias("inst_role_qid")
-    role_qid = F.coalesce(F.when(F.col("is_new"), provisional_id("role", "role_id")), "role_qid")
-    roles = flag_key(resolver.roles, new.roles, "role_id", into="is_new")
-    return replace(
-        resolver,
-        institutions=stack(resolver.institutions, new.institutions.select("*", institution_qid)),
-        roles=roles.withColumn("role_qid", role_qid).drop("is_new"),
-        role_items=stack(resolver.role_items, new.role_items.select("*", inst_role_qid)),
-    )
+def after_upload(resolver: OfficeResolver, created: Creations, export: DataFrame) -> OfficeResolver:
+    """The resolver as it will be once the new items exist; the same one if there are none."""
+    new = created.uploadable()
+    if not new.institutions.isEmpty():
+        item = provisional_id("institution", "institution_id").alias("institution_qid")
+        institutions = stack(resolver.institutions, new.institutions.select("*", item))
+        resolver = replace(resolver, institutions=institutions)
+    if not new.roles.isEmpty():
+        item = F.coalesce(F.when(F.col("is_new"), provisional_id("role", "role_id")), "role_qid")
+        roles = flag_key(resolver.roles, new.roles, "role_id", into="is_new")
+        resolver = replace(resolver, roles=roles.withColumn("role_qid", item).drop("is_new"))
+    if not new.role_items.isEmpty():
+        item = provisional_id("role-item", "label").alias("inst_role_qid")
+        role_items = stack(resolver.role_items, new.role_items.select("*", item))
+        resolver = replace(resolver, role_items=role_items).searching(export)
+    return resolver
 
 
 def office_export_passes(
@@ -74,7 +77,8 @@ def office_export_passes(
 ) -> DataFrame:
     """The pass in which each office becomes ready, delivered with each pass's creation lists."""
     tables = Snapshot.of(spark, inputs)
-    export, resolver = tables.office_export, OfficeResolver.of(tables)
+    export = tables.office_export
+    resolver = OfficeResolver.of(tables, export)
     offices = resolver.prepare(export).selectExpr(
         "*", "string(NULL) AS first_disposition", "int(NULL) AS ready_pass"
     )
@@ -89,9 +93,11 @@ def office_export_passes(
                 "first_disposition": F.coalesce("first_disposition", "disposition"),
                 "ready_pass": F.coalesce("ready_pass", now_ready),
             }
-            gated = materialize(resolver.apply_gates(offices, export).withColumns(progress), "pass")
-            resolver = after_upload(resolver, Creations.of(gated, partial(write_list, pass_no)))
-            offices = gated.select(offices.columns)
+            gated = resolver.apply_gates(offices.select(*GATE_INPUTS, *progress))
+            offices = materialize(gated.withColumns(progress), "pass")
+            created = Creations.of(offices, partial(write_list, pass_no))
+            if pass_no < PASSES:
+                resolver = after_upload(resolver, created, export)
         last = F.col("disposition").alias("last_disposition")
-        out.result(gated.select("office_id", "first_disposition", last, "ready_pass"))
+        out.result(offices.select("office_id", "first_disposition", last, "ready_pass"))
     return out.rows

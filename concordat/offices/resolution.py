@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,20 @@ _PASSED_ON = (
     "date_end",
 )
 
+# The columns of a prepared office that the gates and the creation lists depend on.
+GATE_INPUTS = (
+    "office_id",
+    "graph_id",
+    "role_name",
+    "role_group",
+    "role_group_qid",
+    "institution",
+    "institution_id",
+    "diocese",
+    "diocese_qid",
+    "has_bad_date",
+)
+
 
 def roles_by_name(roles: DataFrame) -> DataFrame:
     """One row per exported role name, with its `role_id` and `role_qid` unless it is repeated."""
@@ -76,7 +90,7 @@ def _disposition() -> Column:
 
 @dataclass(frozen=True)
 class OfficeResolver:
-    """What graph and catalogue know about places and roles, ready for any number of exports.
+    """What graph and catalogue know about the places and roles of some offices.
 
     The tables are written once, so the planner knows their true sizes: it broadcasts the small
     ones and joins by shuffle, with hot keys split, once they have outgrown that.
@@ -86,40 +100,49 @@ class OfficeResolver:
     institutions: DataFrame
     roles: DataFrame
     role_items: DataFrame
+    candidates: DataFrame | None = None
 
     @classmethod
-    def of(cls, tables: Snapshot) -> OfficeResolver:
-        """Extract the lookup tables from a snapshot."""
-        spark, triples, roles = tables.spark, tables.graph_triples, exported_roles(tables)
-        lookups = concurrently(
+    def of(cls, tables: Snapshot, export: DataFrame | None = None) -> OfficeResolver:
+        """Extract the lookup tables from a snapshot, and run the label searches of `export`."""
+        spark, triples = tables.spark, tables.graph_triples
+
+        def search_labels() -> tuple[DataFrame, DataFrame | None]:
+            role_items = materialize(graph_institution_roles(spark, tables), "role_items")
+            return role_items, None if export is None else find_candidates(export, role_items)
+
+        *lookups, searched = concurrently(
             spark,
             lambda: diocese_triples(triples),
             lambda: materialize(places.institutions_by_id(triples), "institutions"),
-            lambda: materialize(roles_by_name(roles), "roles"),
-            lambda: materialize(graph_institution_roles(spark, tables), "role_items"),
+            lambda: materialize(roles_by_name(exported_roles(tables)), "roles"),
+            search_labels,
         )
-        return cls(*lookups)
+        return cls(*lookups, *searched)
+
+    def searching(self, export: DataFrame) -> OfficeResolver:
+        """This resolver, with the label searches run anew for the offices of `export`."""
+        return replace(self, candidates=find_candidates(export, self.role_items))
 
     def resolve(self, export: DataFrame) -> DataFrame:
-        """One row per office of the export, with its own columns and the `FINDINGS`."""
-        resolved = self.apply_gates(self.prepare(export), export)
+        """One row per office of the searched export, with its own columns and the `FINDINGS`."""
+        resolved = self.apply_gates(self.prepare(export))
         return resolved.select("office_id", *_PASSED_ON, "institution_is_known", *FINDINGS)
 
     def prepare(self, export: DataFrame) -> DataFrame:
         """The part of the work that no creation in the graph changes: dioceses and dates."""
         offices = places.attach_dioceses(distinct_offices(export, *_PASSED_ON), self.dioceses)
-        has_bad_date = F.lit("rejected").isin(F.col("begin_status"), F.col("end_status"))
-        return read_periods(offices).select(*offices.columns, has_bad_date.alias("has_bad_date"))
+        has_bad_date = "'rejected' IN (begin_status, end_status) AS has_bad_date"
+        return read_periods(offices).selectExpr(*offices.columns, has_bad_date)
 
-    def apply_gates(self, prepared: DataFrame, export: DataFrame) -> DataFrame:
+    def apply_gates(self, prepared: DataFrame) -> DataFrame:
         """Attach institutions, roles and role items to prepared offices, then the disposition."""
         offices = places.attach_institutions(prepared, self.institutions)
         offices = join(offices, self.roles, "role_name", "left")
-        offices = attach_role_items(offices, find_candidates(export, self.role_items))
-        return offices.withColumn("disposition", _disposition())
+        return attach_role_items(offices, self.candidates).withColumn("disposition", _disposition())
 
 
 def resolved_offices(tables: Snapshot) -> DataFrame:
     """All offices of a snapshot, resolved against the same snapshot."""
     export = tables.office_export
-    return OfficeResolver.of(tables).resolve(export)
+    return OfficeResolver.of(tables, export).resolve(export)

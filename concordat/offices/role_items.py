@@ -59,7 +59,7 @@ def find_candidates(offices: DataFrame, role_items: DataFrame) -> DataFrame:
     `offices` may hold repeats; each distinct search runs once, however many offices make it.
     """
     searches = _with_search(offices.where("institution IS NULL")).where("infix IS NOT NULL")
-    patterns = searches.select(*_SEARCH).distinct()
+    patterns = materialize(searches.select(*_SEARCH).distinct(), "searches")
     by_pattern = match_prefix_and_infix(role_items, "label", patterns)
     by_pattern = by_pattern.where(_at_place(*_SEARCH, PINNED_ROLE_ITEMS).isNull())
     by_label = role_items.withColumn("prefix", F.col("label"))
@@ -69,13 +69,14 @@ def find_candidates(offices: DataFrame, role_items: DataFrame) -> DataFrame:
         )
         for (role, place), item in PINNED_ROLE_ITEMS.items()
     ]
-    return (
+    candidates = (
         stack(by_pattern, by_label, *pinned)
         .select(*_SEARCH, "inst_role_qid")
         .distinct()
         .groupBy(*_SEARCH)
         .agg(F.count("*").alias("candidates"), F.min("inst_role_qid").alias("inst_role_qid"))
     )
+    return materialize(candidates, "candidates")
 
 
 def attach_role_items(offices: DataFrame, candidates: DataFrame) -> DataFrame:

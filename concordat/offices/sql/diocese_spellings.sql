@@ -1,0 +1,8 @@
+-- Each name with one ASCII character per code point, because DuckDB counts edits in bytes.
+-- uses: graph_dioceses
+SELECT name, translate(name, 'äöüÄÖÜß' || chr(776) || chr(160), '{|}[~]^`_') AS ascii
+FROM (
+    SELECT diocese AS name FROM office_export
+    UNION
+    SELECT unnest([label, alias]) FROM graph_dioceses
+)

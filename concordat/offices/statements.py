@@ -33,7 +33,7 @@ def with_statements(resolved: DataFrame) -> DataFrame:
 def office_statement_delta(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the ready offices with the graph's office statements, so only new ones are sent."""
     tables = Snapshot.of(spark, inputs)
-    resolver = OfficeResolver.of(tables)
+    resolver = OfficeResolver.of(tables, tables.office_export)
     ready = resolver.resolve(tables.office_export).where("disposition = 'ready'")
     stated = tables.graph_triples.where(says(Prop.OFFICE))
     pairs = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from concordat.functions.expressions import first_label
 from concordat.operators.joins import join
-from concordat.storage.scratch import materialize
+from concordat.storage.scratch import materialize_measured
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -16,21 +16,19 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Meant for hierarchies, where a node has few ancestors. Cycles are allowed. A shortest path of
     more than d edges starts with one of exactly d edges, so only those have to be extended.
     """
-    direct = edges.where("source <> target").select("source", "target").distinct()
-    paths = materialize(direct.withColumn("depth", F.lit(1)), "paths")
-    covered = 1
-    while not (longest := paths.where(F.col("depth") == covered)).isEmpty():
+    paths, covered = edges.selectExpr("source", "target", "1 AS depth"), 1
+    while True:
+        pairs = paths.where("source <> target").groupBy("source", "target")
+        shortest = pairs.agg(F.min("depth").alias("depth"))
+        paths, deepest = materialize_measured(shortest, "paths", F.max("depth"))
+        if deepest != covered:
+            return paths
         extended = join(
-            longest.selectExpr("source", "target AS via"),
+            paths.where(f"depth = {covered}").selectExpr("source", "target AS via"),
             paths.selectExpr("source AS via", "target", f"depth + {covered} AS depth"),
             "via",
         )
-        known = paths.unionByName(extended.where("source <> target").drop("via"))
-        paths = materialize(
-            known.groupBy("source", "target").agg(F.min("depth").alias("depth")), "paths"
-        )
-        covered *= 2
-    return paths
+        paths, covered = paths.unionByName(extended.drop("via")), covered * 2
 
 
 def follow_pointers(nodes: DataFrame) -> DataFrame:
@@ -46,13 +44,11 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
     )
     open_before = None
     while True:
-        chains = materialize(chains, "chains")
-        unfinished = chains.where("status IS NULL")
-        still_open = unfinished.count()
+        chains, still_open = materialize_measured(chains, "chains", F.count_if(F.isnull("status")))
         # While any open chain has an end, each pass finishes at least the one nearest to it.
         if still_open in (0, open_before):
             break
-        open_before = still_open
+        open_before, unfinished = still_open, chains.where("status IS NULL")
         jumped = join(
             unfinished.selectExpr("node", "target AS via", "hops AS hops_to_via"),
             chains.withColumnRenamed("node", "via"),

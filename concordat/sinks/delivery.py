@@ -115,6 +115,10 @@ class Delivery:
         write_csv(rows, path, dialect)
         return read_by_position(self.spark, path, rows.schema, dialect)
 
+    def attach(self, name: str, rows: DataFrame) -> None:
+        """Add a Parquet table."""
+        self.meanwhile(lambda: rows.write.parquet(self.staging_path(name)))
+
     def sheet(self, name: str, rows: DataFrame) -> None:
         """Add a dated CSV with header."""
         self.meanwhile(lambda: write_csv(rows, self.staging_path(self.dated(name, "csv"))))
@@ -128,7 +132,7 @@ class Delivery:
     def quarantine(self, name: str, rows: DataFrame, reason: str) -> None:
         """Set rows aside in `quarantine/<name>`, with `reason` unless they bring their own."""
         explained = rows if "reason" in rows.columns else rows.withColumn("reason", F.lit(reason))
-        self.meanwhile(lambda: explained.write.parquet(self.staging_path(f"quarantine/{name}")))
+        self.attach(f"quarantine/{name}", explained)
 
     def meanwhile(self, write: Callable[[], None]) -> None:
         """Start a write that only the publication has to wait for."""

@@ -15,12 +15,12 @@ from concordat.storage.scratch import materialize
 from concordat.storage.tables import StoredTable
 
 
-def load_person_files(spark: SparkSession, path: str, store_dir: str) -> DataFrame:
-    """Make the person export files at `path` the table `persons` and return it.
+def load_person_files(spark: SparkSession, inbox: str, store_dir: str) -> DataFrame:
+    """Make the person export files in `inbox` the table `persons` and return it.
 
     Malformed records go to the table `rejected_persons` with their file name.
     """
-    records = materialize(read_by_header(spark, path, TABLES["person_export"]), "person_records")
+    records = materialize(read_by_header(spark, inbox, TABLES["person_export"]), "person_records")
     sound, defective = split_defects(records)
     StoredTable(spark, f"{store_dir}/rejected_persons").replace(defective)
     persons = StoredTable(spark, f"{store_dir}/persons", partition_by=["chapter"])

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from concordat.storage import files
 
@@ -52,3 +53,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     Unlike a cache, the written table outlives any executor and tells the planner its true size.
     """
     return store(rows, scratch_path(rows.sparkSession, name))
+
+
+def materialize_measured(rows: DataFrame, name: str, measure: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, together with one aggregate over all rows that is taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")), name)
+    return stored, observation.get["measure"]

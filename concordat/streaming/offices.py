@@ -33,7 +33,7 @@ def start_office_exports(
 
     def append(new_offices: DataFrame, label: str) -> None:
         output = F.when(F.isnull("reason"), "statements").otherwise("held_back").alias("output")
-        decided = with_statements(resolver.resolve(new_offices))
+        decided = with_statements(resolver.searching(new_offices).resolve(new_offices))
         decided = decided.select("office_id", "chapter", "disposition", "line", "reason", output)
         exported_offices(spark, state_dir).append(decided, label)
 
