@@ -12,17 +12,23 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordat.functions.expressions import all_labels, evaluated_once, first_label, mapped
-from concordat.functions.text import empty_to_null, joined, quoted
+from concordat.functions.expressions import all_labels, any_of, evaluated_once, first_label, mapped
+from concordat.functions.text import joined, quoted
 
 # Words that make a date a latest or an earliest one, wherever in the phrase they stand.
-ANTE_WORDS = "bis|vor|spätestens"
-POST_WORDS = "nach|frühestens|ab|zwischen"
+ANTE_WORDS = ("bis", "vor", "spätestens")
+POST_WORDS = ("nach", "frühestens", "ab", "zwischen")
 
 # The year that stands for a portion of a century, counted from the century's start.
 QUARTER_OFFSETS = {"erstes": 13, "zweites": 38, "drittes": 63, "viertes": 88}
 PHASE_OFFSETS = {"frühes": 10, "Anfang": 17, "Mitte": 50, "Ende": 83, "spätes": 90}
-TURN_OFFSET = -10
+_PORTIONS = {
+    "": ("whole", 100),
+    "Wende zum": ("turn", -10),
+    **{str(half): ("half", 50 * half - 25) for half in range(10)},
+    **{word: ("quarter", offset) for word, offset in QUARTER_OFFSETS.items()},
+    **{word: ("phase", offset) for word, offset in PHASE_OFFSETS.items()},
+}
 
 # The graph's codes for precision, and the first year it labels as Gregorian.
 CENTURY, DECADE, YEAR = 7, 8, 9
@@ -56,72 +62,79 @@ _FORMS = (
     rf"\({_Y} ?\?\) (?<corrected>{_Y})",
     rf"zwischen (?<earliest>{_Y}) und {_Y}",
     rf"(?<either>{_Y})/(?<alternative>{_Y})",
-    rf"(?<likely>wohl )?(?:(?<shortly>kurz )?(?:{ANTE_WORDS}|{POST_WORDS}) )?"
+    rf"(?<likely>wohl )?(?:(?<shortly>kurz )?(?:{'|'.join(ANTE_WORDS + POST_WORDS)}) )?"
     rf"(?<circa>(?:etwa|ca\.|um) )?(?<year>{_Y})(?<doubt>\?)?",
 )
 _PHRASE = f"^(?:{'|'.join(_FORMS)})?(?s:.*)"
-_PARTS = re.findall(r"\(\?<(\w+)>", _PHRASE)
+
+# The parts into which a phrase is taken, each filled by whichever of its groups has matched.
+_PARTS = {
+    "year": ("year", "either", "earliest", "corrected", "decade"),
+    "century": ("century", "ofCentury"),
+    "portion": ("half", "quarter", "phase", "turn"),
+    "decade": ("decade",),
+    "alternative": ("alternative",),
+    "wordy": ("early", "corrected", "earliest", "doubt"),
+    "likely": ("likely",),
+    "circa": ("circa",),
+    "shortly": ("shortly",),
+}
 
 
-def _split_into_parts(phrase: str) -> Column:
-    template = ";".join(f"${{{name}}}" for name in _PARTS)
-    return F.split(F.regexp_replace(phrase, _PHRASE, template), ";")
+def _split_into_parts(phrase: Column) -> Column:
+    groups = ["", *re.findall(r"\(\?<(\w+)>", _PHRASE)]
+    template = ";".join("".join(f"${groups.index(g)}" for g in part) for part in _PARTS.values())
+    # Most dates are a bare year, which needs no taking apart.
+    bare = F.array(phrase, *[F.lit("")] * (len(_PARTS) - 1))
+    parts = F.split(F.regexp_replace(phrase, _PHRASE, template), ";")
+    return F.when(phrase.rlike(rf"\A{_Y}\z"), bare).otherwise(parts)
 
 
 @cache
-def _readings() -> tuple[dict[str, Column], dict[str, Column]]:
-    """Helper columns over `_phrase` and its `_parts`, and the date's fields over those."""
-    parts = F.col("_parts")
-    part = {name: empty_to_null(parts[index]) for index, name in enumerate(_PARTS)}
-
-    def has(*names: str) -> Column:
-        return F.coalesce(*(part[name] for name in names)).isNotNull()
-
-    def number(*names: str) -> Column:
-        return F.coalesce(*(part[name] for name in names)).cast("int")
-
-    century = number("century", "ofCentury")
-    offset = F.coalesce(
-        number("half") * 50 - 25,
-        mapped(part["quarter"], QUARTER_OFFSETS),
-        mapped(part["phase"], PHASE_OFFSETS),
-        F.when(has("turn"), TURN_OFFSET).otherwise(100),
-    )
+def _reading_steps() -> tuple[Column, Column, dict[str, Column]]:
+    """From `_phrase` its `_parts`, from those its `_facts`, and from all three the date's fields."""
     phrase = F.col("_phrase")
-    helpers = {
-        "_year": F.coalesce(
-            number("year", "either", "earliest", "corrected", "decade"),
-            (century - 1) * 100 + offset,
-        ),
-        "_ante": phrase.rlike(ANTE_WORDS),
-        "_post": phrase.rlike(POST_WORDS),
-    }
+    part = {name: F.get("_parts", index) for index, name in enumerate(_PARTS)}
+    has = {name: text != "" for name, text in part.items()}
 
-    year, ante, post = F.col("_year"), F.col("_ante"), F.col("_post")
+    def number(name: str) -> Column:
+        return F.when(has[name], part[name].cast("int"))
+
+    def portion_table(field: int) -> Column:
+        return mapped(part["portion"], {word: entry[field] for word, entry in _PORTIONS.items()})
+
+    facts = F.struct(
+        F.coalesce(number("year"), (number("century") - 1) * 100 + portion_table(1)).alias("year"),
+        any_of(map(phrase.contains, ANTE_WORDS)).alias("ante"),
+        any_of(map(phrase.contains, POST_WORDS)).alias("post"),
+    )
+
+    year, ante, post = F.col("_facts.year"), F.col("_facts.ante"), F.col("_facts.post")
     accepted = (year >= 1) & ~(ante & post)
-    next_year = number("alternative") == year + 1
-    portions = ("half", "quarter", "phase", "turn")
-    undoubted = ~has("doubt")
+    next_year, terse = number("alternative") == year + 1, ~has["wordy"]
     qualifiers = {
-        "text": has(*portions, "early", "corrected", "earliest", "doubt") | ~next_year,
+        "text": has["portion"] | has["wordy"] | ~next_year,
         "or_next_year": next_year,
-        "likely": undoubted & has("likely"),
-        "circa": undoubted & has("circa"),
-        "shortly_before": undoubted & has("shortly") & ante,
-        "shortly_after": undoubted & has("shortly") & ~ante,
+        "likely": terse & has["likely"],
+        "circa": terse & has["circa"],
+        "shortly_before": terse & has["shortly"] & ante,
+        "shortly_after": terse & has["shortly"] & ~ante,
     }
-    precision = F.when(century.isNotNull(), CENTURY).when(has("decade"), DECADE).otherwise(YEAR)
-    portion = first_label({name: has(name) for name in portions}, "whole")
-    return helpers, {
-        "status": first_label({"ok": accepted, "unknown": phrase == "?", "rejected": phrase.isNotNull()}),
+    statuses = {"ok": accepted, "unknown": phrase == "?", "rejected": phrase.isNotNull()}
+    precision = F.when(has["century"], CENTURY).when(has["decade"], DECADE).otherwise(YEAR)
+    fields = {
+        "status": first_label(statuses),
         "year": F.when(accepted, year),
         "precision": F.when(accepted, precision),
         "bound": F.when(accepted, first_label({"ante": ante, "post": post}, "exact")),
         "qualifiers": F.when(accepted, all_labels(qualifiers)),
-        "century": century,
-        "portion": F.when(century.isNotNull(), portion),
+        "is_verbatim": accepted & qualifiers["text"],
+        "items": F.concat_ws(",", *(F.when(qualifiers[q], i) for q, i in QUALIFIER_ITEMS.items())),
+        "century": number("century"),
+        "portion": F.when(has["century"], portion_table(0)),
         "stated_year": year,
     }
+    return _split_into_parts(phrase), facts, fields
 
 
 def read_dates(rows: DataFrame, **phrases: str) -> DataFrame:
@@ -129,19 +142,17 @@ def read_dates(rows: DataFrame, **phrases: str) -> DataFrame:
 
     - `status`: `ok`, `unknown` for a lone question mark, or `rejected`; null for a null phrase.
     - `year`, `precision`, `bound` (`exact`, `ante` or `post`), `qualifiers`: null unless `ok`.
+    - `is_verbatim`, `items`: whether the qualifier is the phrase itself, or else which items.
     - `century`, `portion`, `stated_year`: what the phrase says, even if it is rejected.
     """
-    helpers, fields = _readings()
+    parts, facts, fields = _reading_steps()
     for prefix, phrase in phrases.items():
         rows = (
-            rows.select(
-                "*",
-                F.col(phrase).alias("_phrase"),
-                evaluated_once(_split_into_parts(phrase)).alias("_parts"),
-            )
-            .withColumns(helpers)
+            rows.withColumn("_phrase", F.col(phrase))
+            .withColumn("_parts", evaluated_once(parts))
+            .withColumn("_facts", evaluated_once(facts))
             .withColumns({f"{prefix}_{name}": field for name, field in fields.items()})
-            .drop("_phrase", "_parts", *helpers)
+            .drop("_phrase", "_parts", "_facts")
         )
     return rows
 
@@ -164,29 +175,25 @@ def add_claim(rows: DataFrame, prefix: str, phrase: str, slot: str) -> DataFrame
     with its qualifiers. All three are null unless the date was accepted.
     """
 
-    def slot_property(kind: str) -> Column:
-        return mapped(slot, {name: codes[kind] for name, codes in SLOT_PROPERTIES.items()})
+    def lead(kind: str) -> Column:
+        return mapped(slot, {name: f"\t{codes[kind]}\t" for name, codes in SLOT_PROPERTIES.items()})
 
-    year, bound = F.col(f"{prefix}_year"), F.col(f"{prefix}_bound")
-    calendar = F.when(year < FIRST_GREGORIAN_YEAR, "/J").otherwise("")
-    digits = year.cast("string")
+    by_slot_and_bound = {
+        name + kind: code for name, codes in SLOT_PROPERTIES.items() for kind, code in codes.items()
+    }
+    year, items = F.col(f"{prefix}_year"), F.col(f"{prefix}_items")
     claim = {
-        f"{prefix}_property": F.coalesce(
-            *(F.when(bound == kind, slot_property(kind)) for kind in ("exact", "ante", "post"))
-        ),
+        f"{prefix}_property": mapped(F.concat(slot, f"{prefix}_bound"), by_slot_and_bound),
         f"{prefix}_time_literal": F.concat(
             F.lit("+"),
-            F.when(year < 1000, F.lpad(digits, 4, "0")).otherwise(digits),
+            F.lpad(year.cast("string"), F.when(year < 10_000, 4).otherwise(5), "0"),
             F.lit("-00-00T00:00:00Z/"),
             F.col(f"{prefix}_precision").cast("string"),
-            calendar,
+            F.when(year < FIRST_GREGORIAN_YEAR, "/J").otherwise(""),
         ),
     }
-    item_property = slot_property("item")
-    pairs = {"text": joined("\t", slot_property("text"), quoted(phrase))}
-    pairs |= {name: joined("\t", item_property, F.lit(qid)) for name, qid in QUALIFIER_ITEMS.items()}
-    stated = [
-        F.when(F.array_contains(f"{prefix}_qualifiers", name), pair) for name, pair in pairs.items()
-    ]
-    clause = F.when(year.isNotNull(), F.concat_ws("\t", *claim, *stated))
+    as_text = F.concat(lead("text"), quoted(phrase))
+    as_items = F.replace(F.concat(F.lit(","), items), F.lit(","), lead("item"))
+    qualifiers = F.when(F.col(f"{prefix}_is_verbatim"), as_text).when(items != "", as_items)
+    clause = F.concat(joined("\t", *claim), qualifiers.otherwise(""))
     return rows.withColumns(claim).withColumn(f"{prefix}_clause", clause)

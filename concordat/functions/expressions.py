@@ -42,8 +42,11 @@ def rank_in(value: ColumnOrName, ranking: Sequence[str]) -> Column:
 
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
-    labels = [F.when(condition, label) for label, condition in conditions.items()]
-    return F.coalesce(*labels, F.lit(otherwise))
+    (label, condition), *others = conditions.items()
+    choice = F.when(condition, label)
+    for label, condition in others:
+        choice = choice.when(condition, label)
+    return choice.otherwise(otherwise)
 
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:

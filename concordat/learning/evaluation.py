@@ -14,8 +14,11 @@ def data_split(is_labelled: Column, is_held_out: Column) -> Column:
     return first_label(splits, "train").alias("data_split")
 
 
-def held_out_score(predictions: DataFrame, score: Column) -> dict[str, float | None]:
-    """The number of test rows and their mean score."""
+def held_out_score(
+    predictions: DataFrame, score: Column, weight: str | None = None
+) -> dict[str, float | None]:
+    """The number of test rows and their mean score. A `weight` lets one row stand for several."""
+    rows = F.col(weight) if weight else F.lit(1)
     tested = predictions.where("data_split = 'test'")
-    figures = F.count("*").alias("test_rows"), F.avg(score.cast("double")).alias("test_score")
-    return tested.agg(*figures).first().asDict()
+    count, total = tested.agg(F.sum(rows), F.sum(score.cast("double") * rows)).first()
+    return {"test_rows": count or 0, "test_score": (total or 0) / count if count else None}

@@ -17,7 +17,7 @@ from concordat.functions.dates import YEAR, read_dates
 from concordat.functions.expressions import evaluated_once
 from concordat.functions.names import name_words
 from concordat.learning.evaluation import data_split, held_out_score
-from concordat.operators.joins import flag_key, join
+from concordat.operators.joins import flag_key, join, join_exploded
 from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
@@ -27,7 +27,6 @@ MIN_SCORE = 0.3
 # Views of a record, as SQL over its `name`, the name's `words` and its `birth` and `death` years.
 _NAME_VIEWS = {
     "as_written": "nullif(lower(trim(name)), '')",
-    "all_words": "nullif(array_join(words, ' '), '')",
     "given_and_family": "get(words, 0) || ' ' || get(words, 1)",
     "consonants": "translate(get(words, 0) || ' ' || get(words, 1), 'bdgvwaeiouh', 'ptkff')",
     "family": "get(words, 1)",
@@ -38,12 +37,16 @@ _DATE_VIEWS = {
     "death_year": "death",
     "birth_year": "birth",
     "death_decade": "death DIV 10",
-    "shifted_death_decade": "(death + 5) DIV 10",
     "any_time": "0",
 }
 RULES = [f"{name}+{dates}" for name in _NAME_VIEWS for dates in _DATE_VIEWS]
 
 
+def _person() -> Column:
+    """A number in place of the catalogue id, which keeps the many key rows small."""
+    return F.xxhash64("catalogue_id").alias("person")
+
+
 def _keys(records: DataFrame, *keep: str) -> DataFrame:
     """One hashed `key` per record and `rule_no` for which it has the evidence."""
     names, dates = (f"array({', '.join(views.values())})" for views in (_NAME_VIEWS, _DATE_VIEWS))
@@ -60,28 +63,19 @@ def _keys(records: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _catalogue_blocks(persons: DataFrame) -> DataFrame:
-    """For each key: how many catalogue persons have it, and the first and last of them."""
+def _catalogue_blocks(export: DataFrame) -> DataFrame:
+    """For each key: how many catalogue persons have it, and the `first` and `last` of them."""
 
     def year(event: str) -> Column:
         return F.when(F.col(f"{event}_precision") == YEAR, F.col(f"{event}_year"))
 
-    evidence = persons.select("catalogue_id", "displayname", "date_of_birth", "date_of_death")
+    evidence = export.select("catalogue_id", "displayname", "date_of_birth", "date_of_death")
     records = read_dates(evidence.distinct(), birth="date_of_birth", death="date_of_death")
-    records = records.withColumns(
-        {"name": F.col("displayname"), "birth": year("birth"), "death": year("death")}
-    )
-    return (
-        _keys(records, "catalogue_id")
-        .select("key", "catalogue_id")
-        .distinct()
-        .groupBy("key")
-        .agg(
-            F.count("*").alias("persons"),
-            F.min("catalogue_id").alias("first_id"),
-            F.max("catalogue_id").alias("last_id"),
-        )
-    )
+    records = records.select(_person(), "displayname", year("birth"), year("death"))
+    keys = _keys(records.toDF("person", "name", "birth", "death"), "person")
+    first, last = F.min("person"), F.max("person")
+    persons = F.when(first == last, 1).otherwise(F.count("*"))
+    return keys.groupBy("key").agg(persons, first, last).toDF("key", "persons", "first", "last")
 
 
 def _register_records(tables: Snapshot) -> DataFrame:
@@ -92,7 +86,7 @@ def _register_records(tables: Snapshot) -> DataFrame:
     return flag_key(named, tables.person_export, "catalogue_id", into="is_linked").select(
         "register_id",
         data_split(F.col("is_linked"), F.col("register_id") % 5 == 0),
-        F.col("catalogue_id").alias("linked_id"),
+        _person(),
         F.col("full_name").alias("name"),
         year(r"^(?:geb\.|\*)?").alias("birth"),
         year(r"(?:-|–|gest\.|†)").alias("death"),
@@ -105,7 +99,7 @@ def _learn_reliability(hits: DataFrame) -> DataFrame:
     Where a key fits the right person and just one other, that other counts against the rule: it
     would have been chosen had the right person been missing, as many unlinked ones are.
     """
-    is_among = F.col("linked_id").isin(F.col("first_id"), F.col("last_id"))
+    is_among = F.col("person").isin(F.col("first"), F.col("last"))
     persons = F.col("persons")
     right = F.count_if((persons == 1) & is_among)
     wrong = F.count_if(((persons == 1) & ~is_among) | ((persons == 2) & is_among))
@@ -118,9 +112,10 @@ def _learn_reliability(hits: DataFrame) -> DataFrame:
 
 def _best_matches(hits: DataFrame, model: DataFrame, min_score: float) -> DataFrame:
     scored = join(hits, model, "rule_no").withColumn("score", F.expr("reliability / persons"))
-    best = F.max(F.struct("score", F.col("first_id").alias("predicted_id"))).alias("best")
-    plausible = scored.where(F.col("score") >= min_score)
-    return plausible.groupBy("register_id").agg(best).select("register_id", "best.*")
+    # The rule's number breaks ties, so that reruns agree.
+    merit = F.floor(F.col("score") * 1e12) * len(RULES) + F.col("rule_no")
+    plausible = scored.where(F.col("score") >= min_score).groupBy("register_id")
+    return plausible.agg(F.max_by("first", merit).alias("person"), F.max("score").alias("score"))
 
 
 def learn_person_matches(
@@ -139,11 +134,12 @@ def learn_person_matches(
     """
     tables = Snapshot.of(spark, inputs)
     register, blocks = _register_records(tables), _catalogue_blocks(tables.person_export)
-    keys = _keys(register, "register_id", "data_split", "linked_id")
-    hits = materialize(join(keys, blocks, "key").drop("key"), "hits")
+    keys = _keys(register, "register_id", "data_split", "person")
+    hits = materialize(join_exploded(keys, blocks, "key").drop("key"), "hits")
     model = spark.read.parquet(model_dir) if model_dir else _learn_reliability(hits)
+    ids = tables.person_export.groupBy(_person()).agg(F.min("catalogue_id").alias("predicted_id"))
     with Delivery(spark, "learn_person_matches", output_dir, run_date) as out:
-        matches = _best_matches(hits, out.table("model", model), min_score)
+        matches = join(_best_matches(hits, out.table("model", model), min_score), ids, "person")
         everyone = register.join(matches, "register_id", "left")
         stored = out.result(everyone.select("register_id", "data_split", "predicted_id", "score"))
         checked = stored.join(tables.register_persons, "register_id")

@@ -13,30 +13,39 @@ from pyspark.sql import functions as F
 
 from concordat.learning.evaluation import data_split, held_out_score
 from concordat.offices.export import distinct_offices
+from concordat.operators.joins import join
 from concordat.operators.trigrams import trigrams
 from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 
-_EVIDENCE = ["role_name", "institution", "diocese"]
+_CASE = ["role", "institution_kind", "has_diocese"]
 
 
-def _with_terms(offices: DataFrame) -> DataFrame:
+def _as_cases(export: DataFrame) -> DataFrame:
+    """Each office with its group, reduced to the evidence that the model sees."""
+    evidence = {
+        "role": F.concat_ws("", F.lit("^^"), F.lower("role_name"), F.lit("$$")),
+        "institution_kind": F.coalesce(F.substring_index("institution", " ", 1), F.lit("")),
+        "has_diocese": F.isnotnull("diocese"),
+        "data_split": data_split(F.isnotnull("role_group"), F.col("office_id") % 5 == 0),
+    }
+    return distinct_offices(export.withColumns(evidence), *evidence, "role_group")
+
+
+def _with_terms(cases: DataFrame) -> DataFrame:
     """The role's name, its trigrams for misspelt and unseen names, and the kind of place."""
-    role = F.concat_ws("", F.lit("^^"), F.lower("role_name"), F.lit("$$"))
-    kind = F.coalesce(F.substring_index("institution", " ", 1), F.lit("none"))
     wholes = F.array(
         "role",
-        F.concat("role", kind),
-        F.concat(F.lit("institution:"), kind),
-        F.concat(F.lit("diocese:"), F.isnotnull("diocese").cast("string")),
+        F.concat("role", "institution_kind"),
+        F.concat(F.lit("institution:"), "institution_kind"),
+        F.concat(F.lit("diocese:"), F.col("has_diocese").cast("string")),
     )
-    return offices.withColumn("role", role).withColumn("terms", F.concat(wholes, trigrams("role")))
+    return cases.withColumn("terms", F.concat(wholes, trigrams("role")))
 
 
-def train_role_groups(offices: DataFrame) -> PipelineModel:
-    """Fit naive Bayes on the distinct cases. It only adds up counts, so reruns agree exactly."""
-    cases = materialize(offices.groupBy(*_EVIDENCE, "role_group").count(), "cases")
+def _train(cases: DataFrame) -> PipelineModel:
+    """Fit naive Bayes on counted cases. It only adds up counts, so reruns agree exactly."""
     stages = [
         StringIndexer(inputCol="role_group", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14),
@@ -45,15 +54,15 @@ def train_role_groups(offices: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(_with_terms(cases))
 
 
-def predict_role_groups(model: PipelineModel, offices: DataFrame) -> DataFrame:
+def _predict(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """Add `predicted_group` and its `confidence`."""
     indexer, *classifier = model.stages
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_group", labels=list(indexer.labelsArray[0])
     )
-    predicted = PipelineModel([*classifier, naming]).transform(_with_terms(offices))
+    predicted = PipelineModel([*classifier, naming]).transform(_with_terms(cases))
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return predicted.select(*offices.columns, "predicted_group", confidence)
+    return predicted.select(*cases.columns, "predicted_group", confidence)
 
 
 def learn_role_groups(
@@ -69,19 +78,22 @@ def learn_role_groups(
     The delivery holds the `model` and its accuracy on the held-out fifth of the offices. Pass an
     earlier model as `model_dir` to predict without learning.
     """
-    export = Snapshot.of(spark, inputs).office_export
-    split = data_split(F.isnotnull("role_group"), F.col("office_id") % 5 == 0)
-    offices = distinct_offices(export, *_EVIDENCE, "role_group").select("*", split)
-    training = offices.where("data_split = 'train'")
+    offices = _as_cases(Snapshot.of(spark, inputs).office_export)
+    # Offices far outnumber their distinct cases, so the model only ever sees the cases.
+    cases = materialize(offices.groupBy(*_CASE, "data_split", "role_group").count(), "cases")
+    training, distinct_cases = cases.where("data_split = 'train'"), cases.select(*_CASE).distinct()
     with Delivery(spark, "learn_role_groups", output_dir, run_date) as out:
-        if model_dir or not export.where(split == "train").isEmpty():
-            model = PipelineModel.load(model_dir) if model_dir else train_role_groups(training)
+        if model_dir or not training.isEmpty():
+            model = PipelineModel.load(model_dir) if model_dir else _train(training)
             out.meanwhile(lambda: model.save(out.staging_path("model")))
-            predicted = materialize(predict_role_groups(model, offices), "predictions")
+            answers = _predict(model, distinct_cases)
         else:
-            predicted = offices.selectExpr(
+            answers = distinct_cases.selectExpr(
                 "*", "string(NULL) AS predicted_group", "double(NULL) AS confidence"
             )
+        answers = materialize(answers, "answers")
+        predicted = join(offices, answers, _CASE)
         out.result(predicted.select("office_id", "data_split", "predicted_group", "confidence"))
-        out.report(**held_out_score(predicted, F.expr("predicted_group <=> role_group")))
+        is_right = F.expr("predicted_group <=> role_group")
+        out.report(**held_out_score(join(cases, answers, _CASE), is_right, weight="count"))
     return out.rows

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.offices.creations import missing_institutions, missing_role_items, missing_roles
-from concordat.offices.resolution import GATE_INPUTS, OfficeResolver
+from concordat.offices.resolution import GATE_INPUTS, OfficeResolver, office_rows
 from concordat.operators.joins import flag_key, stack
 from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery
@@ -72,6 +72,16 @@ def after_upload(resolver: OfficeResolver, created: Creations, export: DataFrame
     return resolver
 
 
+def _may_change() -> Column:
+    """True if new items can change an office's disposition.
+
+    Either it waits for one, or a new label may happen to fit its search by diocese as well.
+    """
+    disposition = F.col("disposition")
+    waits = disposition.isin("missing_institution", "missing_role", "missing_inst_role")
+    return waits | (F.isnull("institution") & disposition.isin("ready", "bad_date"))
+
+
 def office_export_passes(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -79,7 +89,7 @@ def office_export_passes(
     tables = Snapshot.of(spark, inputs)
     export = tables.office_export
     resolver = OfficeResolver.of(tables, export)
-    offices = resolver.prepare(export).selectExpr(
+    offices = resolver.prepare(office_rows(export)).selectExpr(
         "*", "string(NULL) AS first_disposition", "int(NULL) AS ready_pass"
     )
     with Delivery(spark, "office_export_passes", output_dir, run_date) as out:
@@ -87,6 +97,7 @@ def office_export_passes(
         def write_list(pass_no: int, rows: DataFrame, name: str) -> DataFrame:
             return out.table(f"pass_{pass_no}/{name}", rows)
 
+        settled = []
         for pass_no in range(1, PASSES + 1):
             now_ready = F.when(F.col("disposition") == "ready", pass_no)
             progress = {
@@ -98,6 +109,9 @@ def office_export_passes(
             created = Creations.of(offices, partial(write_list, pass_no))
             if pass_no < PASSES:
                 resolver = after_upload(resolver, created, export)
+                settled.append(offices.where(~_may_change()))
+                offices = offices.where(_may_change())
+        offices = stack(*settled, offices)
         last = F.col("disposition").alias("last_disposition")
         out.result(offices.select("office_id", "first_disposition", last, "ready_pass"))
     return out.rows

@@ -32,10 +32,7 @@ def with_date_clauses(offices: DataFrame) -> DataFrame:
 
 def quoted_phrases() -> list[Column]:
     """After `read_periods`: each date phrase if its clause repeats it word for word, else null."""
-    return [
-        F.when(F.array_contains(f"{side}_qualifiers", "text"), F.col(phrase))
-        for side, phrase in _SIDES.items()
-    ]
+    return [F.when(F.col(f"{side}_is_verbatim"), F.col(phrase)) for side, phrase in _SIDES.items()]
 
 
 def office_dates(export: DataFrame) -> DataFrame:

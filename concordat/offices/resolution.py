@@ -65,6 +65,11 @@ GATE_INPUTS = (
 )
 
 
+def office_rows(export: DataFrame) -> DataFrame:
+    """One row per office of the export, with the columns that step 4 needs."""
+    return distinct_offices(export, *_PASSED_ON)
+
+
 def roles_by_name(roles: DataFrame) -> DataFrame:
     """One row per exported role name, with its `role_id` and `role_qid` unless it is repeated."""
     is_unique = F.count("*") == 1
@@ -124,14 +129,14 @@ class OfficeResolver:
         """This resolver, with the label searches run anew for the offices of `export`."""
         return replace(self, candidates=find_candidates(export, self.role_items))
 
-    def resolve(self, export: DataFrame) -> DataFrame:
-        """One row per office of the searched export, with its own columns and the `FINDINGS`."""
-        resolved = self.apply_gates(self.prepare(export))
+    def resolve(self, offices: DataFrame) -> DataFrame:
+        """Add the `FINDINGS` to distinct offices of the searched export."""
+        resolved = self.apply_gates(self.prepare(offices))
         return resolved.select("office_id", *_PASSED_ON, "institution_is_known", *FINDINGS)
 
-    def prepare(self, export: DataFrame) -> DataFrame:
+    def prepare(self, offices: DataFrame) -> DataFrame:
         """The part of the work that no creation in the graph changes: dioceses and dates."""
-        offices = places.attach_dioceses(distinct_offices(export, *_PASSED_ON), self.dioceses)
+        offices = places.attach_dioceses(offices, self.dioceses)
         has_bad_date = "'rejected' IN (begin_status, end_status) AS has_bad_date"
         return read_periods(offices).selectExpr(*offices.columns, has_bad_date)
 
@@ -145,4 +150,4 @@ class OfficeResolver:
 def resolved_offices(tables: Snapshot) -> DataFrame:
     """All offices of a snapshot, resolved against the same snapshot."""
     export = tables.office_export
-    return OfficeResolver.of(tables, export).resolve(export)
+    return OfficeResolver.of(tables, export).resolve(office_rows(export))

@@ -9,7 +9,7 @@ from concordat.extracts.graph import says
 from concordat.functions.expressions import first_label
 from concordat.functions.text import breaks_line, quoted
 from concordat.offices.periods import quoted_phrases, with_date_clauses
-from concordat.offices.resolution import OfficeResolver
+from concordat.offices.resolution import OfficeResolver, office_rows
 from concordat.operators.joins import flag_key, stack
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.vocabulary import Prop
@@ -34,7 +34,7 @@ def office_statement_delta(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the ready offices with the graph's office statements, so only new ones are sent."""
     tables = Snapshot.of(spark, inputs)
     resolver = OfficeResolver.of(tables, tables.office_export)
-    ready = resolver.resolve(tables.office_export).where("disposition = 'ready'")
+    ready = resolver.resolve(office_rows(tables.office_export)).where("disposition = 'ready'")
     stated = tables.graph_triples.where(says(Prop.OFFICE))
     pairs = (
         stack(

@@ -21,9 +21,15 @@ from concordat.storage.scratch import materialize
 EDGES_PER_CHUNK = 250_000
 
 
+def _rename(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    for end in "ab":
+        renamed = join(edges, parents.withColumnRenamed("node", end), end)
+        edges = renamed.withColumn(end, F.col("parent")).drop("parent")
+    return edges
+
+
 def _contractions(edges: DataFrame, chunk_size: int) -> Iterator[DataFrame]:
     """Yield each pass's renaming `(node, parent)` until no edge is left."""
-    node_type = edges.schema["a"].dataType.simpleString()
     for seed in count():
         ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(ordered.distinct(), "edges")
@@ -32,14 +38,12 @@ def _contractions(edges: DataFrame, chunk_size: int) -> Iterator[DataFrame]:
         ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
         proposals = ranked.mapInArrow(
             lambda batches: propose_parents(batches, chunk_size),
-            f"node {node_type}, parent {node_type}, rank long",
+            "node long, parent long, rank long",
         )
         parents = proposals.groupBy("node").agg(F.min_by("parent", "rank").alias("parent"))
         parents = materialize(parents, "parents")
         yield parents
-        for end in "ab":
-            renamed = join(edges, parents.withColumnRenamed("node", end), end)
-            edges = renamed.withColumn(end, F.col("parent")).drop("parent")
+        edges = _rename(edges, parents)
 
 
 def connected_components(
@@ -47,9 +51,10 @@ def connected_components(
 ) -> DataFrame:
     """Add to each `node` its `component` under the undirected edges `(a, b)`.
 
-    A component is named after an arbitrary one of its nodes.
+    Components are arbitrary numbers. Nodes are numbered first, so the passes move only integers.
     """
-    levels = [nodes.withColumn("parent", F.col("node")), *_contractions(edges, chunk_size)]
+    numbered = materialize(nodes.withColumn("parent", F.monotonically_increasing_id()), "nodes")
+    levels = [numbered, *_contractions(_rename(edges.where("a <> b"), numbered), chunk_size)]
     # Composing from the last renaming backwards joins the large tables only once.
     labelled = levels.pop()
     for level in reversed(levels):

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordat.operators.joins import join
+from concordat.operators.joins import join_exploded
 
 MAX_EDITS = 2
 
@@ -43,6 +43,7 @@ def _with_keys(texts: DataFrame, column: str, growths: list[int]) -> DataFrame:
 def within_two_edits(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """The near pairs from two one-column tables of distinct texts, with their `distance`."""
     (left,), (right,) = wanted.columns, known.columns
-    pairs = join(_with_keys(wanted, left, [-1, 0, 1]), _with_keys(known, right, [0]), "_key")
+    probes, index = _with_keys(wanted, left, [-1, 0, 1]), _with_keys(known, right, [0])
+    pairs = join_exploded(probes, index, "_key")
     distance = F.levenshtein(left, right, MAX_EDITS).alias("distance")
     return pairs.select(left, right).distinct().select("*", distance).where("distance >= 0")

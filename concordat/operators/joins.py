@@ -38,6 +38,14 @@ def join(
     return paired.drop(*partners.values())
 
 
+def join_exploded(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner `join` that never broadcasts, for sides with many rows per input row.
+
+    Spark takes an exploded table to be as small as its input, and would broadcast gigabytes.
+    """
+    return join(left.hint("merge"), right.hint("merge"), on)
+
+
 def having_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in `others`."""
     return join(rows, others.select(*keys).distinct(), keys, "left_semi")
@@ -78,7 +86,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, block_size: int = 1
     every_block = F.explode(F.sequence(F.lit(1), "_block"))
     dealt = join(right, sizes, key).withColumn("_block", own_block)
     visiting = join(left, sizes, key).withColumn("_block", every_block)
-    return join(visiting, dealt, [key, "_block"]).drop("_block")
+    return join_exploded(visiting, dealt, [key, "_block"]).drop("_block")
 
 
 def stack(*tables: DataFrame) -> DataFrame:

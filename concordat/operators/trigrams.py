@@ -8,12 +8,15 @@ Ganti and Kaushik 2006), which loses no pair. Every candidate's similarity is co
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concordat.functions.expressions import evaluated_once
-from concordat.operators.joins import join, stack
+from concordat.operators.joins import join_exploded, stack
 from concordat.storage.scratch import materialize
 
 HASHES_PER_BAND = 6
@@ -27,16 +30,24 @@ def trigrams(text: str) -> Column:
 
 
 def _buckets(texts: DataFrame, bands: int) -> DataFrame:
-    def minhash(number: int) -> Column:
-        seed = F.col("band") * HASHES_PER_BAND + number
-        return F.array_min(F.transform("hashes", lambda gram: F.xxhash64(gram.bitwiseXOR(seed))))
-
-    hashes = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
-    return (
-        texts.withColumn("hashes", hashes)
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .select("text", F.xxhash64(*map(minhash, range(HASHES_PER_BAND))).alias("bucket"))
-    )
+    """One `bucket` per text and band. NumPy does this many times faster than SQL lambdas."""
+    shape = (bands, HASHES_PER_BAND)
+    multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
+
+    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch["hashes"].values.to_numpy().view(np.uint64)
+            starts = batch["hashes"].offsets.to_numpy()[:-1]
+            buckets = np.zeros((bands, batch.num_rows), np.uint64)
+            for (band, _), multiplier in np.ndenumerate(multipliers):
+                buckets[band] += np.minimum.reduceat(grams * multiplier, starts) * multiplier
+            ends = np.arange(batch.num_rows + 1) * bands
+            column = pa.ListArray.from_arrays(ends, buckets.T.ravel().view(np.int64))
+            yield pa.record_batch([batch["text"], column], names=["text", "buckets"])
+
+    hashes = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)).alias("hashes")
+    banded = texts.select("text", hashes).mapInArrow(add_buckets, "text string, buckets array<long>")
+    return materialize(banded, "buckets").select("text", F.explode("buckets").alias("bucket"))
 
 
 def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
@@ -44,7 +55,7 @@ def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
     grams = members.withColumn("grams", trigrams("text")).select(
         "bucket", "text", F.size("grams").alias("size"), F.explode("grams").alias("gram")
     )
-    counted = join(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
+    counted = join_exploded(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
     rarity = F.row_number().over(Window.partitionBy("bucket", "text").orderBy("count", "gram"))
     must_share = F.ceil(F.col("size") * threshold - 1e-9)
     rare = counted.withColumn("is_rare", rarity <= F.col("size") - must_share + 1)
@@ -66,17 +77,17 @@ def similar_texts(
     # Hashing costs far more than the texts' size suggests, so tasks are sized by rows.
     cores = texts.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(texts.count() / TEXTS_PER_TASK))
-    buckets = materialize(_buckets(texts.repartition(tasks), bands), "buckets")
+    buckets = _buckets(texts.repartition(tasks), bands)
 
     shared = buckets.groupBy("bucket").count().where("count > 1")
-    members = materialize(join(buckets, shared, "bucket"), "shared_buckets")
+    members = materialize(join_exploded(buckets, shared, "bucket"), "shared_buckets")
     is_crowded = F.col("count") > crowded
     blocks = stack(
         members.where(~is_crowded).drop("count"),
         _split_by_rare_grams(members.where(is_crowded), threshold),
     )
     sides = [blocks.withColumnRenamed("text", name) for name in ("text_a", "text_b")]
-    pairs = join(*sides, "bucket").where("text_a < text_b").select("text_a", "text_b").distinct()
+    pairs = join_exploded(*sides, "bucket").where("text_a < text_b").drop("bucket").distinct()
 
     grams = trigrams("text_a"), trigrams("text_b")
     similarity = F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams))

@@ -26,7 +26,7 @@ from concordat.functions.expressions import first_label, has_several, sole_value
 from concordat.links import changes
 from concordat.links.verification import latest_answers, verify_links
 from concordat.offices.passes import Creations, after_upload, provisional_id
-from concordat.offices.resolution import OfficeResolver
+from concordat.offices.resolution import OfficeResolver, office_rows
 from concordat.offices.statements import with_statements
 from concordat.operators.joins import flag_key, join, lacking_key, stack
 from concordat.parallel import concurrently
@@ -79,7 +79,8 @@ class _Rehearsal:
             lambda: OfficeResolver.of(tables, tables.office_export),
         )
         self.start = _Systems(*start)
-        self.offices = materialize(self.start.resolver.prepare(tables.office_export), "offices")
+        offices = self.start.resolver.prepare(office_rows(tables.office_export))
+        self.offices = materialize(offices, "offices")
 
     def cycle(self, systems: _Systems) -> tuple[_Systems, Proposals]:
         """The systems after all six steps, and what the steps proposed."""

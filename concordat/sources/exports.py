@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordat.operators.joins import flag_key
+from concordat.operators.ordering import first_rows
 from concordat.sources.csv_files import read_by_header, split_defects
 from concordat.sources.schemas import TABLES
 from concordat.storage import files
@@ -15,6 +15,11 @@ from concordat.storage.scratch import materialize
 from concordat.storage.tables import StoredTable
 
 
+def _by_chapter(rows: DataFrame) -> DataFrame:
+    """Gather each small chapter into one file, and split each large one over many tasks."""
+    return rows.hint("rebalance", "chapter")
+
+
 def load_person_files(spark: SparkSession, inbox: str, store_dir: str) -> DataFrame:
     """Make the person export files in `inbox` the table `persons` and return it.
 
@@ -24,7 +29,7 @@ def load_person_files(spark: SparkSession, inbox: str, store_dir: str) -> DataFr
     sound, defective = split_defects(records)
     StoredTable(spark, f"{store_dir}/rejected_persons").replace(defective)
     persons = StoredTable(spark, f"{store_dir}/persons", partition_by=["chapter"])
-    persons.replace(sound)
+    persons.replace(_by_chapter(sound))
     return persons.read()
 
 
@@ -45,12 +50,12 @@ def upsert_office_deliveries(
             continue
         sound, defective = split_defects(_office_records(spark, f"{inbox}/{delivery}"))
         rejected.append(defective, label=delivery)
-        arrived = sound.dropDuplicates(["office_id"])
-        if offices.exists():
-            arrived = flag_key(arrived, offices.read(), "office_id", into="was_updated")
-        else:
-            arrived = arrived.withColumn("was_updated", F.lit(False))
-        offices.upsert(arrived, label=delivery)
+        # Should one delivery contradict itself, the hash makes every attempt pick the same row.
+        arrived = first_rows(sound, ["office_id"], [F.xxhash64(*sound.columns)], 1, "copy_no")
+        known = offices.read() if offices.exists() else sound.where("false")
+        known = known.select("office_id", F.lit(True).alias("was_updated"))
+        arrived = arrived.drop("copy_no").join(known, "office_id", "left").fillna(False)
+        offices.upsert(_by_chapter(arrived), label=delivery)
     return offices.read()
 
 

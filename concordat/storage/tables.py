@@ -125,9 +125,6 @@ class StoredTable:
         number = max((commit.number for commit in self._commits()), default=0) + 1
         while files.exists(self.spark, self._folder(number)):
             number += 1
-        if self.partition_by:
-            # Rebalancing gathers small partitions into few files and splits large ones.
-            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.parquet(self._folder(number), partitionBy=list(self.partition_by) or None)
         marker = f"{self.path}/log/{_Commit(number, kind, label).marker}"
         files.write_note(self.spark, marker, rows.drop(_REMOVED).schema.json())
