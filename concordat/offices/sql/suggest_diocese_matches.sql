@@ -1,13 +1,13 @@
--- uses: resolve_office_places, graph_dioceses, diocese_spellings
+-- uses: resolve_office_places, graph_dioceses, one_byte_spellings
 WITH wanted AS (
     SELECT diocese, ascii, count(DISTINCT office_id) AS offices
     FROM office_export
     JOIN resolve_office_places USING (office_id)
-    JOIN diocese_spellings ON name = diocese
+    JOIN one_byte_spellings ON name = diocese
     WHERE diocese_qid IS NULL GROUP BY ALL
 ), known AS (
     SELECT diocese_qid, name, ascii
-    FROM graph_dioceses JOIN diocese_spellings ON name IN (label, alias) AND name <> ''
+    FROM graph_dioceses JOIN one_byte_spellings ON name IN (label, alias) AND name <> ''
 )
 SELECT diocese, offices, diocese_qid, name AS matched_name,
        levenshtein(w.ascii, k.ascii)::INT AS distance

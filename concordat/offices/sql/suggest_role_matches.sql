@@ -1,14 +1,13 @@
--- Umlauts become single ASCII characters, because DuckDB counts edits in bytes.
--- uses: catalogue_role_export
+-- uses: catalogue_role_export, one_byte_spellings
 WITH wanted AS (
-    SELECT role_name, translate(role_name, 'äöüÄÖÜß' || chr(776), '{|}[~]^`') AS ascii,
-           count(DISTINCT office_id) AS offices
-    FROM office_export ANTI JOIN catalogue_role_export USING (role_name)
-    WHERE role_name IS NOT NULL GROUP BY ALL
+    SELECT role_name, ascii, count(DISTINCT office_id) AS offices
+    FROM office_export
+    ANTI JOIN catalogue_role_export USING (role_name)
+    JOIN one_byte_spellings ON name = role_name
+    GROUP BY ALL
 ), known AS (
-    SELECT role_id, role_name AS matched_name,
-           translate(role_name, 'äöüÄÖÜß' || chr(776), '{|}[~]^`') AS ascii
-    FROM catalogue_role_export
+    SELECT role_id, name AS matched_name, ascii
+    FROM catalogue_role_export JOIN one_byte_spellings ON name = role_name
 )
 SELECT role_name, offices, role_id, matched_name, levenshtein(w.ascii, k.ascii)::INT AS distance
 FROM wanted w

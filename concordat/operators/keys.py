@@ -15,8 +15,3 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
 def rows_with_repeated_key(rows: DataFrame, *keys: str) -> DataFrame:
     """Every row of every repeated key."""
     return join(rows, repeated_keys(rows, *keys), keys, "left_semi", match_nulls=True)
-
-
-def rows_with_unique_key(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows that are alone with their key. Unlike de-duplication, repeats leave no row."""
-    return join(rows, repeated_keys(rows, *keys), keys, "left_anti", match_nulls=True)

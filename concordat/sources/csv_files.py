@@ -20,16 +20,20 @@ _RAW = "_unparsed"
 
 @dataclass(frozen=True)
 class Dialect:
-    """A flavour of UTF-8 CSV. In all of them, quotes are doubled and white space is kept."""
+    """A flavour of UTF-8 CSV. In all of them, quotes are doubled and white space is kept.
+
+    Without a `line_end`, each file's first line break tells. That is safe only after a header.
+    """
 
     separator: str = ","
     header: bool = True
     null_token: str = ""
+    line_end: str | None = None
 
     @property
     def options(self) -> dict[str, str | bool]:
         """The options that Spark's reader and writer share."""
-        return {
+        options = {
             "sep": self.separator,
             "header": self.header,
             "nullValue": self.null_token,
@@ -37,10 +41,11 @@ class Dialect:
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
+        return options | ({"lineSep": self.line_end} if self.line_end else {})
 
 
 COMMA = Dialect()
-HEADERLESS = Dialect(header=False)
+HEADERLESS = Dialect(header=False, line_end="\n")
 NULL_AS_WORD = Dialect(null_token="NULL")
 SEMICOLON = Dialect(separator=";")
 
