@@ -109,17 +109,14 @@ def implausible_office_periods(spark: SparkSession, inputs: Inputs) -> DataFrame
             F.max(exact_year("death")).alias("death_year"),
         )
     )
-    periods = read_periods(tables.office_export).select(
-        "office_id",
-        "catalogue_id",
-        exact_year("begin").alias("begin_year"),
-        exact_year("end").alias("end_year"),
-    )
+    years = {"begin_year": exact_year("begin"), "end_year": exact_year("end")}
+    periods = read_periods(tables.office_export).withColumns(years)
+    periods = distinct_offices(periods, "catalogue_id", *years)
     problems = {
         "ends_before_begin": F.col("end_year") < F.col("begin_year"),
         "before_birth": F.least("begin_year", "end_year") < F.col("birth_year"),
         "after_death": F.greatest("begin_year", "end_year") > F.col("death_year"),
     }
+    problem = F.explode(all_labels(problems)).alias("problem")
     found = join(periods, lives, "catalogue_id", "left")
-    found = found.withColumn("problem", F.explode(all_labels(problems)))
-    return distinct_offices(found, "problem", "begin_year", "end_year", "birth_year", "death_year")
+    return found.select("office_id", problem, *years, "birth_year", "death_year")

@@ -92,7 +92,7 @@ def _split_into_parts(phrase: Column) -> Column:
 
 @cache
 def _reading_steps() -> tuple[Column, Column, dict[str, Column]]:
-    """From `_phrase` its `_parts`, from those its `_facts`, and from all three the date's fields."""
+    """From `_phrase` its `_parts`, from those its `_facts`, and from all three the fields."""
     phrase = F.col("_phrase")
     part = {name: F.get("_parts", index) for index, name in enumerate(_PARTS)}
     has = {name: text != "" for name, text in part.items()}

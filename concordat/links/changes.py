@@ -37,21 +37,21 @@ def register_id_updates(catalogue_ids: DataFrame, register_ids: DataFrame) -> Da
 
 
 def graph_id_replacements(verified_links: DataFrame, persons: DataFrame) -> DataFrame:
-    """Catalogue ids on graph items that the person export or a lookup redirect shows as outdated."""
+    """Catalogue ids in the graph that the person export or a lookup redirect shows as outdated."""
     held = verified_links.withColumnRenamed("catalogue_id", "old_id")
     exported = persons.selectExpr("graph_id", "catalogue_id AS new_id").distinct()
     by_export = join(held.select("graph_id", "old_id"), exported, "graph_id")
-    by_redirect = held.where("status = 'stale_id'")
+    by_redirect = held.where("status = 'stale_id'").withColumnRenamed("current_id", "new_id")
     return stack(
         by_export.where("old_id <> new_id").withColumn("origin", F.lit("export")),
-        by_redirect.selectExpr("graph_id", "old_id", "current_id AS new_id", "'redirect' AS origin"),
+        by_redirect.selectExpr("graph_id", "old_id", "new_id", "'redirect' AS origin"),
     )
 
 
 def after_replacing(
     statements: DataFrame, column: str, replacements: DataFrame, old: str, new: str
 ) -> DataFrame:
-    """The `graph_id` and `column` of statements, with all old values removed, then all new added."""
+    """Statements `(graph_id, column)`, with all old values removed and then all new ones added."""
     removed = replacements.select("graph_id", F.col(old).alias(column))
     added = replacements.select("graph_id", F.col(new).alias(column))
     kept = lacking_key(statements.select(added.columns), removed, *added.columns)

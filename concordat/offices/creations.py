@@ -79,7 +79,8 @@ def institution_sheet(institutions: DataFrame) -> DataFrame:
 
 def role_sheet(roles: DataFrame) -> DataFrame:
     """The creation sheet for translated `missing_roles`."""
-    return creation_sheet(roles, {**_ROLE_CELLS, "item_id": "role_id", Prop.SUBCLASS_OF: "parent_qid"})
+    cells = {**_ROLE_CELLS, "item_id": "role_id", Prop.SUBCLASS_OF: "parent_qid"}
+    return creation_sheet(roles, cells)
 
 
 def role_item_sheet(role_items: DataFrame) -> DataFrame:

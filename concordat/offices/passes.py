@@ -15,8 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concordat.extracts.graph import MAX_INSTITUTION_ID
 from concordat.offices.creations import missing_institutions, missing_role_items, missing_roles
-from concordat.offices.resolution import GATE_INPUTS, OfficeResolver, office_rows
+from concordat.offices.resolution import GATE_INPUTS, apply_gates, prepared_offices
+from concordat.offices.seats import SeatDirectory, distinct_seats
 from concordat.operators.joins import flag_key, stack
 from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery
@@ -46,30 +48,32 @@ class Creations(NamedTuple):
         return cls(*concurrently(resolved.sparkSession, *writes))
 
     def uploadable(self) -> Creations:
-        """The keys of the items that are worth creating."""
+        """The keys of those items that the next pass would find if they were created."""
+        is_readable = F.col("institution_id").between(0, MAX_INSTITUTION_ID)
+        is_new = is_readable & ~F.col("already_in_graph")
         return Creations(
-            self.institutions.where("NOT already_in_graph").select("institution_id"),
+            self.institutions.where(is_new).select("institution_id"),
             self.roles.select("role_id"),
             self.role_items.where("NOT unfindable").selectExpr("label_de AS label"),
         )
 
 
-def after_upload(resolver: OfficeResolver, created: Creations, export: DataFrame) -> OfficeResolver:
-    """The resolver as it will be once the new items exist; the same one if there are none."""
+def after_upload(directory: SeatDirectory, created: Creations) -> SeatDirectory:
+    """The directory as it will be once the new items exist; the same one if there are none."""
     new = created.uploadable()
     if not new.institutions.isEmpty():
         item = provisional_id("institution", "institution_id").alias("institution_qid")
-        institutions = stack(resolver.institutions, new.institutions.select("*", item))
-        resolver = replace(resolver, institutions=institutions)
+        institutions = stack(directory.institutions, new.institutions.select("*", item))
+        directory = replace(directory, institutions=institutions)
     if not new.roles.isEmpty():
         item = F.coalesce(F.when(F.col("is_new"), provisional_id("role", "role_id")), "role_qid")
-        roles = flag_key(resolver.roles, new.roles, "role_id", into="is_new")
-        resolver = replace(resolver, roles=roles.withColumn("role_qid", item).drop("is_new"))
+        roles = flag_key(directory.roles, new.roles, "role_id", into="is_new")
+        directory = replace(directory, roles=roles.withColumn("role_qid", item).drop("is_new"))
     if not new.role_items.isEmpty():
         item = provisional_id("role-item", "label").alias("inst_role_qid")
-        role_items = stack(resolver.role_items, new.role_items.select("*", item))
-        resolver = replace(resolver, role_items=role_items).searching(export)
-    return resolver
+        role_items = stack(directory.role_items, new.role_items.select("*", item))
+        directory = replace(directory, role_items=role_items)
+    return directory
 
 
 def _may_change() -> Column:
@@ -87,11 +91,13 @@ def office_export_passes(
 ) -> DataFrame:
     """The pass in which each office becomes ready, delivered with each pass's creation lists."""
     tables = Snapshot.of(spark, inputs)
-    export = tables.office_export
-    resolver = OfficeResolver.of(tables, export)
-    offices = resolver.prepare(office_rows(export)).selectExpr(
-        "*", "string(NULL) AS first_disposition", "int(NULL) AS ready_pass"
+    offices, directory, seats = concurrently(
+        spark,
+        lambda: prepared_offices(tables),
+        lambda: SeatDirectory.of(tables),
+        lambda: distinct_seats(tables.office_export),
     )
+    offices = offices.withColumns({"first_disposition": F.lit(None), "ready_pass": F.lit(None)})
     with Delivery(spark, "office_export_passes", output_dir, run_date) as out:
 
         def write_list(pass_no: int, rows: DataFrame, name: str) -> DataFrame:
@@ -104,11 +110,11 @@ def office_export_passes(
                 "first_disposition": F.coalesce("first_disposition", "disposition"),
                 "ready_pass": F.coalesce("ready_pass", now_ready),
             }
-            gated = resolver.apply_gates(offices.select(*GATE_INPUTS, *progress))
+            gated = apply_gates(offices.select(*GATE_INPUTS, *progress), directory.resolve(seats))
             offices = materialize(gated.withColumns(progress), "pass")
             created = Creations.of(offices, partial(write_list, pass_no))
             if pass_no < PASSES:
-                resolver = after_upload(resolver, created, export)
+                directory = after_upload(directory, created)
                 settled.append(offices.where(~_may_change()))
                 offices = offices.where(_may_change())
         offices = stack(*settled, offices)

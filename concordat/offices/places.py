@@ -9,7 +9,9 @@ from concordat.extracts.graph import diocese_triples, institution_claims, says
 from concordat.functions.expressions import first_label, sole_value
 from concordat.offices.export import distinct_offices
 from concordat.operators.joins import join
+from concordat.parallel import concurrently
 from concordat.sources.snapshot import Inputs, Snapshot
+from concordat.storage.scratch import materialize
 from concordat.vocabulary import (
     DIOCESAN_ROLE_GROUPS,
     ROLES_WITHOUT_DIOCESE,
@@ -17,6 +19,8 @@ from concordat.vocabulary import (
     Prop,
 )
 
+_DIOCESE = ["diocese_id", "diocese"]
+
 
 def institutions_by_id(triples: DataFrame) -> DataFrame:
     """One row per institution id in the graph, with its item unless several items claim it."""
@@ -33,11 +37,11 @@ def attach_institutions(offices: DataFrame, institutions: DataFrame) -> DataFram
     return attached.fillna({"institution_is_known": False})
 
 
-def attach_dioceses(offices: DataFrame, dioceses: DataFrame) -> DataFrame:
-    """Add `diocese_qid` from `diocese_triples`, and the `diocese_tier` that found it.
+def locate_dioceses(offices: DataFrame, dioceses: DataFrame) -> DataFrame:
+    """Each diocese id and name of the offices, with its `diocese_qid` in `diocese_triples`.
 
-    The diocese id is tried first, then the name as a label, then as an alias. Within a tier the
-    smallest item wins, so no office is ever repeated.
+    The `diocese_tier` says what found it: the id is tried first, then the name as a label, then as
+    an alias. Within a tier the smallest item wins.
     """
     by_id = (
         dioceses.where(says(Prop.CATALOGUE_ID))
@@ -57,8 +61,14 @@ def attach_dioceses(offices: DataFrame, dioceses: DataFrame) -> DataFrame:
         "diocese_qid": F.coalesce(*hits.values()),
         "diocese_tier": first_label({tier: F.isnotnull(hit) for tier, hit in hits.items()}),
     }
-    attached = join(join(offices, by_id, "diocese_id", "left"), by_name, "diocese", "left")
-    return attached.withColumns(found).drop(*hits.values())
+    mentions = offices.select(*_DIOCESE).distinct()
+    located = join(join(mentions, by_id, "diocese_id", "left"), by_name, "diocese", "left")
+    return materialize(located.withColumns(found).drop(*hits.values()), "located_dioceses")
+
+
+def attach_dioceses(offices: DataFrame, located: DataFrame) -> DataFrame:
+    """Add to each office its row of `locate_dioceses`."""
+    return join(offices, located, _DIOCESE, "left", match_nulls=True)
 
 
 def lacks_institution() -> Column:
@@ -76,11 +86,14 @@ def lacks_diocese() -> Column:
 def resolve_office_places(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each office's institution and diocese in the graph, and whether it lacks one it needs."""
     tables = Snapshot.of(spark, inputs)
-    offices = distinct_offices(
-        tables.office_export, "role_name", "role_group", "institution_id", "diocese", "diocese_id"
+    export, triples = tables.office_export, tables.graph_triples
+    institutions, dioceses = concurrently(
+        spark,
+        lambda: materialize(institutions_by_id(triples), "institutions"),
+        lambda: locate_dioceses(export, diocese_triples(triples)),
     )
-    offices = attach_institutions(offices, institutions_by_id(tables.graph_triples))
-    offices = attach_dioceses(offices, diocese_triples(tables.graph_triples))
+    offices = distinct_offices(export, "role_name", "role_group", "institution_id", *_DIOCESE)
+    offices = attach_institutions(attach_dioceses(offices, dioceses), institutions)
     gaps = {"missing_institution": lacks_institution(), "missing_diocese": lacks_diocese()}
     status = first_label(gaps, "ok").alias("place_status")
     return offices.select("office_id", "institution_qid", "diocese_qid", "diocese_tier", status)

@@ -1,23 +1,23 @@
-"""Attach all graph ids to each office and name the first gate that keeps it from the graph."""
+"""Attach all graph ids to each office and name the first gate that keeps it from the graph.
 
-from __future__ import annotations
+All looking up is done on the distinct dioceses and seats, so the offices themselves take part in
+just two joins. Both tables are written first. The planner thus knows their true sizes: it
+broadcasts them while they are small, and beyond that shuffles with hot keys split.
+"""
 
-from dataclasses import dataclass, replace
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordat.extracts.catalogue import exported_roles
-from concordat.extracts.graph import diocese_triples, graph_institution_roles
+from concordat.extracts.graph import diocese_triples
 from concordat.functions.expressions import first_label
 from concordat.offices import places
 from concordat.offices.export import distinct_offices
 from concordat.offices.periods import read_periods
-from concordat.offices.role_items import attach_role_items, find_candidates
-from concordat.operators.joins import join
+from concordat.offices.seats import SeatDirectory, attach_seats, distinct_seats
 from concordat.parallel import concurrently
 from concordat.sources.snapshot import Snapshot
-from concordat.storage.scratch import materialize
 from concordat.vocabulary import APPLICANT_ROLES
 
 # The gates in the order in which an office meets them, and the state after the last.
@@ -65,20 +65,6 @@ GATE_INPUTS = (
 )
 
 
-def office_rows(export: DataFrame) -> DataFrame:
-    """One row per office of the export, with the columns that step 4 needs."""
-    return distinct_offices(export, *_PASSED_ON)
-
-
-def roles_by_name(roles: DataFrame) -> DataFrame:
-    """One row per exported role name, with its `role_id` and `role_qid` unless it is repeated."""
-    is_unique = F.count("*") == 1
-    return roles.groupBy("role_name").agg(
-        F.when(is_unique, F.min("role_id")).alias("role_id"),
-        F.when(is_unique, F.min("graph_id")).alias("role_qid"),
-    )
-
-
 def _disposition() -> Column:
     failures = {
         "missing_institution": places.lacks_institution(),
@@ -93,61 +79,32 @@ def _disposition() -> Column:
     return first_label(failures, "ready")
 
 
-@dataclass(frozen=True)
-class OfficeResolver:
-    """What graph and catalogue know about the places and roles of some offices.
+def prepare(offices: DataFrame, located_dioceses: DataFrame) -> DataFrame:
+    """The part of the work that no creation in the graph changes: dates and dioceses."""
+    has_bad_date = "'rejected' IN (begin_status, end_status) AS has_bad_date"
+    checked = read_periods(offices).selectExpr("office_id", *_PASSED_ON, has_bad_date)
+    return places.attach_dioceses(checked, located_dioceses).drop("diocese_tier")
 
-    The tables are written once, so the planner knows their true sizes: it broadcasts the small
-    ones and joins by shuffle, with hot keys split, once they have outgrown that.
-    """
 
-    dioceses: DataFrame
-    institutions: DataFrame
-    roles: DataFrame
-    role_items: DataFrame
-    candidates: DataFrame | None = None
+def apply_gates(prepared: DataFrame, resolved_seats: DataFrame) -> DataFrame:
+    """Complete the `FINDINGS` of prepared offices."""
+    return attach_seats(prepared, resolved_seats).withColumn("disposition", _disposition())
 
-    @classmethod
-    def of(cls, tables: Snapshot, export: DataFrame | None = None) -> OfficeResolver:
-        """Extract the lookup tables from a snapshot, and run the label searches of `export`."""
-        spark, triples = tables.spark, tables.graph_triples
 
-        def search_labels() -> tuple[DataFrame, DataFrame | None]:
-            role_items = materialize(graph_institution_roles(spark, tables), "role_items")
-            return role_items, None if export is None else find_candidates(export, role_items)
+def prepared_offices(tables: Snapshot) -> DataFrame:
+    """All offices of a snapshot, prepared against its graph."""
+    export, dioceses = tables.office_export, diocese_triples(tables.graph_triples)
+    return prepare(distinct_offices(export, *_PASSED_ON), places.locate_dioceses(export, dioceses))
 
-        *lookups, searched = concurrently(
-            spark,
-            lambda: diocese_triples(triples),
-            lambda: materialize(places.institutions_by_id(triples), "institutions"),
-            lambda: materialize(roles_by_name(exported_roles(tables)), "roles"),
-            search_labels,
-        )
-        return cls(*lookups, *searched)
 
-    def searching(self, export: DataFrame) -> OfficeResolver:
-        """This resolver, with the label searches run anew for the offices of `export`."""
-        return replace(self, candidates=find_candidates(export, self.role_items))
-
-    def resolve(self, offices: DataFrame) -> DataFrame:
-        """Add the `FINDINGS` to distinct offices of the searched export."""
-        resolved = self.apply_gates(self.prepare(offices))
-        return resolved.select("office_id", *_PASSED_ON, "institution_is_known", *FINDINGS)
-
-    def prepare(self, offices: DataFrame) -> DataFrame:
-        """The part of the work that no creation in the graph changes: dioceses and dates."""
-        offices = places.attach_dioceses(offices, self.dioceses)
-        has_bad_date = "'rejected' IN (begin_status, end_status) AS has_bad_date"
-        return read_periods(offices).selectExpr(*offices.columns, has_bad_date)
-
-    def apply_gates(self, prepared: DataFrame) -> DataFrame:
-        """Attach institutions, roles and role items to prepared offices, then the disposition."""
-        offices = places.attach_institutions(prepared, self.institutions)
-        offices = join(offices, self.roles, "role_name", "left")
-        return attach_role_items(offices, self.candidates).withColumn("disposition", _disposition())
+def resolved_offices(tables: Snapshot) -> DataFrame:
+    """One row per office of a snapshot, with the export's own columns and the `FINDINGS`."""
+    spark, export = tables.spark, tables.office_export
 
+    def resolved_seats() -> DataFrame:
+        directory, seats = concurrently(
+            spark, lambda: SeatDirectory.of(tables), lambda: distinct_seats(export)
+        )
+        return directory.resolve(seats)
 
-def resolved_offices(tables: Snapshot) -> DataFrame:
-    """All offices of a snapshot, resolved against the same snapshot."""
-    export = tables.office_export
-    return OfficeResolver.of(tables, export).resolve(office_rows(export))
+    return apply_gates(*concurrently(spark, lambda: prepared_offices(tables), resolved_seats))

@@ -1,4 +1,4 @@
-"""Find the graph's item for an office's role at its place, such as "Bischof von Passau".
+"""Find the graph's item for a role at its place, such as "Bischof von Passau".
 
 With an institution, the item's label must be the role and the institution. With only a diocese,
 it must start with the role and mention the place later.
@@ -6,17 +6,13 @@ it must start with the role and mention the place later.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordat.extracts.graph import graph_institution_roles
-from concordat.functions.expressions import first_label, mapped
+from concordat.functions.expressions import mapped
 from concordat.functions.text import joined
-from concordat.offices.export import distinct_offices
 from concordat.operators.containment import match_prefix_and_infix
 from concordat.operators.joins import join, stack
-from concordat.sources.snapshot import Inputs, Snapshot
-from concordat.storage.scratch import materialize
 from concordat.vocabulary import (
     DIOCESE_TITLES,
     LOCAL_ROLE_NAMES,
@@ -39,27 +35,23 @@ def _at_place(role: str, place: str, choices: dict[tuple[str, str], str]) -> Col
     )
 
 
-def _with_search(offices: DataFrame) -> DataFrame:
+def _with_search(seats: DataFrame) -> DataFrame:
     """Add the label's `prefix` and `infix`. A null infix means that the prefix is all of it."""
-    role = F.col("role_name")
-    untitled = F.regexp_replace("diocese", f"^(?:{'|'.join(DIOCESE_TITLES)})? *", "")
-    place = F.when(role.isin(*ROLES_KEEPING_DIOCESE_TITLE), F.col("diocese")).otherwise(untitled)
+    role, diocese = F.col("role_name"), F.col("seat_diocese")
+    untitled = F.regexp_replace(diocese, f"^(?:{'|'.join(DIOCESE_TITLES)})? *", "")
+    place = F.when(role.isin(*ROLES_KEEPING_DIOCESE_TITLE), diocese).otherwise(untitled)
     usual_name = role
     for name, synonym in ROLE_SYNONYMS.items():
         usual_name = F.replace(usual_name, F.lit(name), F.lit(synonym))
     local_name = F.coalesce(_at_place("role_name", "infix", LOCAL_ROLE_NAMES), role)
     prefix = F.when(F.isnull("infix"), joined(" ", usual_name, "institution")).otherwise(local_name)
     infix = F.when(role.isNotNull() & F.isnull("institution"), place)
-    return offices.withColumn("infix", infix).withColumn("prefix", prefix)
+    return seats.withColumn("infix", infix).withColumn("prefix", prefix)
 
 
-def find_candidates(offices: DataFrame, role_items: DataFrame) -> DataFrame:
-    """For each label search that the offices make: how many items it finds, and one of them.
-
-    `offices` may hold repeats; each distinct search runs once, however many offices make it.
-    """
-    searches = _with_search(offices.where("institution IS NULL")).where("infix IS NOT NULL")
-    patterns = materialize(searches.select(*_SEARCH).distinct(), "searches")
+def _candidates(searches: DataFrame, role_items: DataFrame) -> DataFrame:
+    """For each search that finds anything: how many items it finds, and one of them."""
+    patterns = searches.where("infix IS NOT NULL").select(*_SEARCH).distinct()
     by_pattern = match_prefix_and_infix(role_items, "label", patterns)
     by_pattern = by_pattern.where(_at_place(*_SEARCH, PINNED_ROLE_ITEMS).isNull())
     by_label = role_items.withColumn("prefix", F.col("label"))
@@ -69,38 +61,20 @@ def find_candidates(offices: DataFrame, role_items: DataFrame) -> DataFrame:
         )
         for (role, place), item in PINNED_ROLE_ITEMS.items()
     ]
-    candidates = (
+    return (
         stack(by_pattern, by_label, *pinned)
         .select(*_SEARCH, "inst_role_qid")
         .distinct()
         .groupBy(*_SEARCH)
         .agg(F.count("*").alias("candidates"), F.min("inst_role_qid").alias("inst_role_qid"))
     )
-    return materialize(candidates, "candidates")
 
 
-def attach_role_items(offices: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add the number of `candidates`, the `match_status` and, if unique, the `inst_role_qid`."""
+def attach_role_items(seats: DataFrame, role_items: DataFrame) -> DataFrame:
+    """Add each seat's number of `candidates` and, if there is just one, its `inst_role_qid`."""
     assigned = mapped("role_name", PLACELESS_ROLE_ITEMS)
     count = F.coalesce(F.when(assigned.isNotNull(), 1), "candidates", F.lit(0))
-    outcome = {
-        "candidates": count,
-        "match_status": first_label({"not_found": count == 0, "matched": count == 1}, "ambiguous"),
-        "inst_role_qid": F.when(count == 1, F.coalesce(assigned, "inst_role_qid")),
-    }
-    searched = join(_with_search(offices), candidates, _SEARCH, "left", match_nulls=True)
-    return searched.withColumns(outcome).drop(*_SEARCH)
-
-
-def match_offices(tables: Snapshot, export: DataFrame, *keep: str) -> DataFrame:
-    """The distinct offices of `export` with their role items and the columns in `keep`."""
-    role_items = materialize(graph_institution_roles(tables.spark, tables), "role_items")
-    offices = distinct_offices(export, "role_name", "institution", "diocese", *keep)
-    return attach_role_items(offices, find_candidates(export, role_items))
-
-
-def match_institution_roles(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each office's role item, telling unique matches from missing and ambiguous ones."""
-    tables = Snapshot.of(spark, inputs)
-    matched = match_offices(tables, tables.office_export)
-    return matched.select("office_id", "candidates", "match_status", "inst_role_qid")
+    item = F.when(count == 1, F.coalesce(assigned, "inst_role_qid"))
+    searches = _with_search(seats)
+    found = join(searches, _candidates(searches, role_items), _SEARCH, "left", match_nulls=True)
+    return found.withColumns({"candidates": count, "inst_role_qid": item}).drop(*_SEARCH)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordat.extracts.graph import says
+from concordat.extracts.graph import graph_institution_roles, says
 from concordat.functions.expressions import first_label
 from concordat.functions.text import breaks_line, quoted
 from concordat.offices.periods import quoted_phrases, with_date_clauses
-from concordat.offices.resolution import OfficeResolver, office_rows
+from concordat.offices.resolution import resolved_offices
 from concordat.operators.joins import flag_key, stack
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.vocabulary import Prop
@@ -25,16 +25,16 @@ def with_statements(resolved: DataFrame) -> DataFrame:
     }
     disposition = F.col("disposition")
     reason = F.when(disposition == "ready", first_label(defects)).otherwise(disposition)
-    line = F.concat_ws("\t", *head, *source, "begin_clause", "end_clause")
+    fields = F.concat_ws("\t", *head, *source, "begin_clause", "end_clause")
+    line = F.when(F.isnull("reason"), fields).alias("line")
     explained = with_date_clauses(resolved).withColumn("reason", reason)
-    return explained.select(*resolved.columns, "reason", F.when(F.isnull("reason"), line).alias("line"))
+    return explained.select(*resolved.columns, "reason", line)
 
 
 def office_statement_delta(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the ready offices with the graph's office statements, so only new ones are sent."""
     tables = Snapshot.of(spark, inputs)
-    resolver = OfficeResolver.of(tables, tables.office_export)
-    ready = resolver.resolve(office_rows(tables.office_export)).where("disposition = 'ready'")
+    ready = resolved_offices(tables).where("disposition = 'ready'")
     stated = tables.graph_triples.where(says(Prop.OFFICE))
     pairs = (
         stack(
@@ -42,9 +42,13 @@ def office_statement_delta(spark: SparkSession, inputs: Inputs) -> DataFrame:
             stated.selectExpr("subj AS graph_id", "obj AS inst_role_qid"),
         )
         .groupBy("graph_id", "inst_role_qid")
-        .agg(F.count("office_id").alias("offices"), F.bool_or(F.isnull("office_id")).alias("stated"))
+        .agg(
+            F.count("office_id").alias("offices"),
+            F.bool_or(F.isnull("office_id")).alias("stated"),
+        )
     )
-    pairs = flag_key(pairs, resolver.role_items, "inst_role_qid", into="is_role_item")
+    role_items = graph_institution_roles(spark, tables)
+    pairs = flag_key(pairs, role_items, "inst_role_qid", into="is_role_item")
     status = first_label({"only_graph": F.col("offices") == 0, "present": F.col("stated")}, "new")
     return pairs.where("offices > 0 OR is_role_item").select(
         "graph_id", "inst_role_qid", status.alias("status"), "offices"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concordat.offices.periods import read_periods
-from concordat.offices.role_items import match_offices
+from concordat.offices.seats import match_offices
 from concordat.operators.joins import join
-from concordat.operators.ordering import MAX_GROUP_ROWS, number_rows
+from concordat.operators.ordering import number_rows
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 from concordat.vocabulary import LEADING_ROLE_GROUPS
@@ -37,13 +37,13 @@ def _timeline(terms: DataFrame) -> DataFrame:
     )
 
 
-def order_terms(terms: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def order_terms(terms: DataFrame) -> DataFrame:
     """Number the terms of each seat, and count each one's rivals without listing any pair.
 
     A term's rivals are those that began before its end, less those that had ended by its begin.
     """
     order = ["begin_year", "end_year", "office_id"]
-    ordered = number_rows(terms, [_SEAT], order, "seq_no", ["office_id", "end_year"], max_group_rows)
+    ordered = number_rows(terms, [_SEAT], order, "seq_no", previous=["office_id", "end_year"])
     timeline = _timeline(terms)
     at_end = timeline.selectExpr(_SEAT, "year AS end_year", "begun_before")
     at_begin = timeline.selectExpr(_SEAT, "year AS begin_year", "ended_by", "within_year")

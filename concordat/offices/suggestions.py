@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from concordat.extracts.catalogue import exported_roles
 from concordat.extracts.graph import diocese_triples, says
 from concordat.functions.text import is_filled
-from concordat.offices.places import attach_dioceses
+from concordat.offices.places import attach_dioceses, locate_dioceses
 from concordat.operators.edit_distance import within_two_edits
 from concordat.operators.joins import join, lacking_key
 from concordat.sources.snapshot import Inputs, Snapshot
@@ -37,7 +37,8 @@ def suggest_diocese_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each diocese name that resolves to nothing, the nearest label or alias in the graph."""
     tables = Snapshot.of(spark, inputs)
     dioceses = diocese_triples(tables.graph_triples)
-    unresolved = attach_dioceses(tables.office_export, dioceses).where("diocese_qid IS NULL")
+    located = locate_dioceses(tables.office_export, dioceses)
+    unresolved = attach_dioceses(tables.office_export, located).where("diocese_qid IS NULL")
     names = dioceses.where(says(Prop.LABEL, Prop.ALIAS))
     names = names.selectExpr("subj AS diocese_qid", "obj AS matched_name")
     return _suggest(unresolved, "diocese", names, "diocese_qid")

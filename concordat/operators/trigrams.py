@@ -45,8 +45,8 @@ def _buckets(texts: DataFrame, bands: int) -> DataFrame:
             column = pa.ListArray.from_arrays(ends, buckets.T.ravel().view(np.int64))
             yield pa.record_batch([batch["text"], column], names=["text", "buckets"])
 
-    hashes = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)).alias("hashes")
-    banded = texts.select("text", hashes).mapInArrow(add_buckets, "text string, buckets array<long>")
+    hashed = texts.withColumn("hashes", F.transform(trigrams("text"), lambda g: F.xxhash64(g)))
+    banded = hashed.mapInArrow(add_buckets, "text string, buckets array<long>")
     return materialize(banded, "buckets").select("text", F.explode("buckets").alias("bucket"))
 
 

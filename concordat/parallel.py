@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def submit(spark: SparkSession, pool: Executor, action: Callable[[], Any]) -> Future:
+    """Start an action in a thread that has the caller's job group and context variables."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions side by side, so that one's last tasks don't leave the cluster idle.
 
     Returns their results in order. An error is raised only once all of them have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [submit(spark, pool, action) for action in actions]
     return [future.result() for future in futures]

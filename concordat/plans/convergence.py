@@ -26,7 +26,8 @@ from concordat.functions.expressions import first_label, has_several, sole_value
 from concordat.links import changes
 from concordat.links.verification import latest_answers, verify_links
 from concordat.offices.passes import Creations, after_upload, provisional_id
-from concordat.offices.resolution import OfficeResolver, office_rows
+from concordat.offices.resolution import apply_gates, prepared_offices
+from concordat.offices.seats import SeatDirectory, distinct_seats
 from concordat.offices.statements import with_statements
 from concordat.operators.joins import flag_key, join, lacking_key, stack
 from concordat.parallel import concurrently
@@ -47,7 +48,7 @@ class _Systems(NamedTuple):
     persons: DataFrame
     links: DataFrame
     numbers: DataFrame
-    resolver: OfficeResolver
+    directory: SeatDirectory
 
 
 def _fingerprint(rows: DataFrame) -> Column:
@@ -68,23 +69,23 @@ class _Rehearsal:
         source = (self.spark, tables)
         persons = tables.person_export.select("catalogue_id", "graph_id", "reg_no").distinct()
         persons = flag_key(persons, tables.office_export, "catalogue_id", into="has_office")
-        self.catalogue_ids, self.answers, *start = concurrently(
+        self.offices, self.seats, self.catalogue_ids, self.answers, *start = concurrently(
             self.spark,
+            lambda: materialize(prepared_offices(tables), "offices"),
+            lambda: distinct_seats(tables.office_export),
             lambda: materialize(catalogue_person_ids(*source), "catalogue_ids"),
             lambda: materialize(latest_answers(tables.lookup_responses), "answers"),
             lambda: self._keep(tables.register_persons.drop("full_name", "life_dates")),
             lambda: self._keep(persons),
             lambda: self._keep(graph_person_links(*source)),
             lambda: self._keep(graph_number_links(*source)),
-            lambda: OfficeResolver.of(tables, tables.office_export),
+            lambda: SeatDirectory.of(tables),
         )
         self.start = _Systems(*start)
-        offices = self.start.resolver.prepare(office_rows(tables.office_export))
-        self.offices = materialize(offices, "offices")
 
     def cycle(self, systems: _Systems) -> tuple[_Systems, Proposals]:
         """The systems after all six steps, and what the steps proposed."""
-        (register, persons, links, numbers, resolver), run = systems, self._run
+        (register, persons, links, numbers, directory), run = systems, self._run
         # Steps 1 and 2 touch different tables, and so do steps 4 and 5.
         (register, first), (links, persons, second) = concurrently(
             self.spark,
@@ -93,18 +94,18 @@ class _Rehearsal:
         )
         new_links, new_numbers, third = run(self._step_3, persons)
         links, numbers = run(self._add, links, new_links), run(self._add, numbers, new_numbers)
-        (resolver, fourth), (register, fifth) = concurrently(
+        (directory, fourth), (register, fifth) = concurrently(
             self.spark,
-            lambda: run(self._step_4, resolver, persons),
+            lambda: run(self._step_4, directory, persons),
             lambda: run(self._step_5, register, numbers),
         )
         numbers, sixth = run(self._step_6, register, numbers)
         proposals = first | second | third | fourth | fifth | sixth
-        return _Systems(register, persons, links, numbers, resolver), proposals
+        return _Systems(register, persons, links, numbers, directory), proposals
 
-    def resolved_offices(self, resolver: OfficeResolver, persons: DataFrame) -> DataFrame:
+    def resolved_offices(self, directory: SeatDirectory, persons: DataFrame) -> DataFrame:
         """The offices, with holders linked as far as `persons` are."""
-        return self._run(self._resolve, resolver, persons)
+        return self._run(self._resolve, directory, persons)
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         stored, fingerprint = materialize_measured(rows, "state", _fingerprint(rows))
@@ -118,11 +119,11 @@ class _Rehearsal:
         updated = register.join(agreed, "register_id", "left")
         return self._keep(updated.withColumn(column, F.coalesce("agreed", column)).drop("agreed"))
 
-    def _resolve(self, resolver: OfficeResolver, persons: DataFrame) -> DataFrame:
+    def _resolve(self, directory: SeatDirectory, persons: DataFrame) -> DataFrame:
         items = persons.groupBy("catalogue_id").agg(F.min("graph_id").alias("item"))
         offices = join(self.offices, items, "catalogue_id", "left")
         offices = offices.withColumn("graph_id", F.coalesce("graph_id", "item"))
-        return materialize(resolver.apply_gates(offices), "resolved")
+        return materialize(apply_gates(offices, directory.resolve(self.seats)), "resolved")
 
     def _step_1(self, register: DataFrame) -> tuple[DataFrame, Proposals]:
         held = register_primary_ids(self.spark, self.tables.having(register_persons=register))
@@ -157,19 +158,20 @@ class _Rehearsal:
         return links, numbers, {"create_missing_persons": (created, "catalogue_id")}
 
     def _step_4(
-        self, resolver: OfficeResolver, persons: DataFrame
-    ) -> tuple[OfficeResolver, Proposals]:
-        created = Creations.of(self.resolved_offices(resolver, persons), materialize)
+        self, directory: SeatDirectory, persons: DataFrame
+    ) -> tuple[SeatDirectory, Proposals]:
+        created = Creations.of(self.resolved_offices(directory, persons), materialize)
         proposals = {
             "create_missing_institutions": (created.institutions, "institution_id"),
             "create_missing_roles": (created.roles, "role_id"),
             "create_missing_institution_roles": (created.role_items, "label_de"),
         }
-        return after_upload(resolver, created, self.tables.office_export), proposals
+        return after_upload(directory, created, self.tables.office_export), proposals
 
     def _step_5(self, register: DataFrame, numbers: DataFrame) -> tuple[DataFrame, Proposals]:
         live = register_live_links(self.spark, self.tables.having(register_persons=register))
-        fills = materialize(changes.graph_id_fills(changes.compare_by_number(numbers, live)), "fills")
+        compared = changes.compare_by_number(numbers, live)
+        fills = materialize(changes.graph_id_fills(compared), "fills")
         proposals = {"sync_register_graph_ids": (fills, "register_id")}
         return self._update(register, "graph_id", fills, "graph_id"), proposals
 
@@ -189,8 +191,9 @@ def _unsettled(loop: list[Proposals], is_closed: bool) -> DataFrame:
         for job, (rows, key) in proposals.items()
     ]
     varies = has_several("content") | (F.count("*") < len(loop))
-    behaviour = first_label({"still_changing": F.lit(not is_closed), "oscillates": varies}, "repeats")
-    return stack(*proposed).groupBy("job_name", "record_id").agg(behaviour.alias("behaviour"))
+    kinds = {"still_changing": F.lit(not is_closed), "oscillates": varies}
+    behaviour = first_label(kinds, "repeats").alias("behaviour")
+    return stack(*proposed).groupBy("job_name", "record_id").agg(behaviour)
 
 
 def sync_until_stable(
@@ -216,7 +219,7 @@ def sync_until_stable(
     is_closed = systems in visited
     loop = history[visited.index(systems) if is_closed else -1 :]
 
-    offices = with_statements(rehearsal.resolved_offices(systems.resolver, systems.persons))
+    offices = with_statements(rehearsal.resolved_offices(systems.directory, systems.persons))
     with Delivery(spark, "sync_until_stable", output_dir, run_date) as out:
         out.report(cycles=len(history), period=len(loop) if is_closed else None)
         out.attach("final/register_persons", systems.register)

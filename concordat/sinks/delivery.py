@@ -10,10 +10,10 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concordat.parallel import submit
 from concordat.sinks.text_files import write_csv, write_lines
 from concordat.sinks.uploads import Upload
 from concordat.sources.csv_files import COMMA, Dialect, read_by_position
@@ -136,4 +136,4 @@ class Delivery:
 
     def meanwhile(self, write: Callable[[], None]) -> None:
         """Start a write that only the publication has to wait for."""
-        self._writes.append(self._pool.submit(inheritable_thread_target(self.spark)(write)))
+        self._writes.append(submit(self.spark, self._pool, write))

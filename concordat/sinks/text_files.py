@@ -13,6 +13,9 @@ from concordat.sources.csv_files import COMMA, Dialect
 # Neither an upload nor a reader of multi-line CSV can split a file, so files are kept small.
 ROWS_PER_FILE = 500_000
 
+# As long as cores are idle, files are made smaller still, down to this many rows.
+MIN_ROWS_PER_FILE = 25_000
+
 
 def write_csv(rows: DataFrame, path: str, dialect: Dialect = COMMA) -> None:
     """Write the rows as CSV that `sources.csv_files` reads back unchanged."""
@@ -33,13 +36,15 @@ def write_lines(
     Rows are spread over the files by a hash of all their columns. A value of several lines stays
     together. Without any row there is still one file.
     """
-    file_count = max(1, math.ceil(rows.count() / rows_per_file))
+    spark, row_count = rows.sparkSession, rows.count()
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_FILE)
+    file_count = max(1, busy_cores, math.ceil(row_count / rows_per_file))
     file_no = F.pmod(F.xxhash64(*rows.columns), F.lit(file_count))
     sections = [rows.select(file_no.alias("id"), F.lit(1).alias("section"), "line")]
-    every_file = rows.sparkSession.range(file_count, numPartitions=1)
+    files = spark.range(file_count, numPartitions=1)
     for section, text in ((0, header), (2, footer)):
         if text is not None:
-            sections.append(every_file.withColumns({"section": F.lit(section), "line": F.lit(text)}))
+            sections.append(files.withColumns({"section": F.lit(section), "line": F.lit(text)}))
     arranged = stack(*sections).repartitionById(file_count, F.col("id").cast("int"))
     lines = arranged.sortWithinPartitions("section", "line").select("line")
     lines.write.option("maxRecordsPerFile", 0).text(path)

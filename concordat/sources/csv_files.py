@@ -74,10 +74,10 @@ def read_by_header(
     record) and `record` (the text of a defective one). An empty `required` field is a defect. A
     file without one of the declared columns raises `SchemaError`.
     """
-    layouts = _files_by_header(spark, path, dialect)
+    layouts = _files_by_header(spark, path, dialect, schema.names[0])
     for header, paths in layouts:
         if missing := [name for name in schema.names if name not in header]:
-            raise SchemaError(f"{paths[0]} lacks the columns {', '.join(missing)}")
+            raise SchemaError(f"{paths[0]} lacks the column {missing[0]}")
     parts = [
         _read_layout(spark, paths, header, schema, dialect, required)
         for header, paths in layouts or [(schema.names, [])]
@@ -99,12 +99,20 @@ def fail_on_defects(records: DataFrame) -> DataFrame:
 
 
 def _files_by_header(
-    spark: SparkSession, path: str, dialect: Dialect
+    spark: SparkSession, path: str, dialect: Dialect, column: str
 ) -> list[tuple[list[str], list[str]]]:
     """Group the files by their first line. Only headers and file names leave the executors."""
     lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    lines = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("at"))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    # Blanking the lines that cannot be a header leaves each file with about two groups.
+    header = F.when(F.col("value").contains(column), F.col("value")).otherwise("")
+    headers = (
+        lines.select("_metadata.file_path", header, F.monotonically_increasing_id())
+        .toDF("file_path", "header", "line_no")
+        .groupBy("file_path", "header")
+        .agg(F.min("line_no").alias("line_no"))
+        .groupBy("file_path")
+        .agg(F.min_by("header", "line_no").alias("header"))
+    )
     layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")))
     return [
         (next(csv.reader([header], delimiter=dialect.separator)), [_as_glob(uri) for uri in uris])

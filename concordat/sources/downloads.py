@@ -22,7 +22,8 @@ def read_download_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A page named by a number keeps it as `download_id`; others get a hash of query and file name.
     """
-    pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    pages = reader.text(folder, wholetext=True)
     query_name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
     number = F.regexp_extract("_metadata.file_name", r"^([0-9]+)\.json$", 1).try_cast("long")
     return pages.select(

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concordat.sources.downloads import saved_downloads
 from concordat.sources.snapshot import Inputs, Snapshot
 
 
@@ -40,12 +41,13 @@ def check_file_freshness(
 ) -> DataFrame:
     """`check_freshness` for all files under `path`, by modification time. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return check_freshness(listing.selectExpr("path", "modificationTime AS saved_at"), run_date, strict)
+    saved = listing.selectExpr("path", "modificationTime AS saved_at")
+    return check_freshness(saved, run_date, strict)
 
 
 def audit_input_freshness(
     spark: SparkSession, inputs: Inputs, run_date: date | None = None, strict: bool = False
 ) -> DataFrame:
     """The age of every saved graph download on the run date."""
-    downloads = Snapshot.of(spark, inputs).graph_downloads
-    return check_freshness(downloads.select("download_id", "query_name", "saved_at"), run_date, strict)
+    downloads = saved_downloads(Snapshot.of(spark, inputs))
+    return check_freshness(downloads.drop("body"), run_date, strict)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +16,7 @@ from concordat.storage import files
 
 _lock = threading.Lock()
 _own_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,7 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def _own_folder(spark: SparkSession) -> str:
     """This application's own folder on shared storage, which is removed when it ends."""
     with _lock:
         shared = _shared_folder(spark)
@@ -37,8 +41,19 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the scratch folder."""
-    return f"{scratch_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """An unused path that lasts as long as the application, or the enclosing `scratch_scope`."""
+    return f"{_scope.get() or _own_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, as a long-lived job must."""
+    with files.borrowed_folder(spark, _own_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from concordat.sources.schemas import TABLES
-from concordat.storage import files
-from concordat.storage.scratch import scratch_folder
+from concordat.storage.scratch import scratch_path, scratch_scope
 
 
 def watch(spark: SparkSession, table: str, inbox: str, **options: str | int) -> DataFrame:
@@ -47,9 +46,10 @@ def for_each_batch(
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        with files.borrowed_folder(spark, scratch_folder(spark)) as folder:
-            batch.write.parquet(f"{folder}/rows")
-            handle(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), f"batch-{batch_id}")
+        with scratch_scope(spark):
+            path = scratch_path(spark, "batch")
+            batch.write.parquet(path)
+            handle(spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     return writer.start(checkpointLocation=f"{state_dir}/checkpoints/main")

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from concordat.offices.resolution import OfficeResolver
+from concordat.extracts.graph import diocese_triples
+from concordat.offices.places import locate_dioceses
+from concordat.offices.resolution import apply_gates, prepare
+from concordat.offices.seats import SeatDirectory, distinct_seats
 from concordat.offices.statements import with_statements
+from concordat.parallel import concurrently
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import scratch_path
 from concordat.storage.tables import StoredTable
@@ -27,13 +31,22 @@ def exported_offices(spark: SparkSession, state_dir: str) -> StoredTable:
 
 
 def start_office_exports(
-    spark: SparkSession, state_dir: str, resolver: OfficeResolver, offices: DataFrame
+    tables: Snapshot, state_dir: str, offices: DataFrame
 ) -> list[StreamingQuery]:
     """Append each office to one of the two outputs, once, however often it arrives."""
-
-    def append(new_offices: DataFrame, label: str) -> None:
+    spark = tables.spark
+    dioceses, directory = concurrently(
+        spark, lambda: diocese_triples(tables.graph_triples), lambda: SeatDirectory.of(tables)
+    )
+
+    def append(arrived: DataFrame, label: str) -> None:
+        prepared, seats = concurrently(
+            spark,
+            lambda: prepare(arrived, locate_dioceses(arrived, dioceses)),
+            lambda: directory.resolve(distinct_seats(arrived)),
+        )
         output = F.when(F.isnull("reason"), "statements").otherwise("held_back").alias("output")
-        decided = with_statements(resolver.searching(new_offices).resolve(new_offices))
+        decided = with_statements(apply_gates(prepared, seats))
         decided = decided.select("office_id", "chapter", "disposition", "line", "reason", output)
         exported_offices(spark, state_dir).append(decided, label)
 
@@ -45,6 +58,6 @@ def stream_office_exports(
 ) -> DataFrame:
     """Replay the office export, and return each office's disposition and statement."""
     tables, state_dir = Snapshot.of(spark, inputs), state_dir or scratch_path(spark, "stream")
-    start = partial(start_office_exports, spark, state_dir, OfficeResolver.of(tables))
+    start = partial(start_office_exports, tables, state_dir)
     replay(tables, "office_export", "office_id", state_dir, start)
     return exported_offices(spark, state_dir).read().drop("reason", "output")

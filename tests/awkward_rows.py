@@ -17,7 +17,8 @@ IDS = [
     "NULL",
     "",
 ]
-ITEMS = [*(f"Q9900{n}" for n in range(12)), "q1\xa0", 'Q,"2', "Q\t3", "#4", "\U0001f600", "\uffe6", ""]
+ITEMS = [f"Q9900{n}" for n in range(12)]
+ITEMS += ["q1\xa0", 'Q,"2', "Q\t3", "#4", "\U0001f600", "\uffe6", ""]
 NUMBERS = [*(f"999-0000{n}-001" for n in range(9)), "046-02872-001", " 999-00001-001", "9\r9", ""]
 ROLES = [
     "Bischof",
@@ -44,9 +45,12 @@ DATE_STARTS = ["", "", "", "wohl ", "kurz vor ", "wohl kurz nach ca. ", "bis um
 DATE_CORES = [
     *("1200", "1200", "1201", "1210", "999", "0000", "12345", "1581", "1582", "?", "", "1200/1201"),
     *("1200/1300", "1230er Jahre", "Anfang der 990er Jahre", "(1014 ?) 1015", "0. Jh.", "13. Jh."),
-    *("9. Hälfte 99. Jhs.", "viertes Viertel des 1. Jahrhunderts", "Wende zum 1. Jh.", "Mitte 9. Jh."),
+    *("9. Hälfte 99. Jhs.", "viertes Viertel des 1. Jahrhunderts", "Wende zum 1. Jh."),
+    "Mitte 9. Jh.",
 ]
 DATE_ENDS = ["", "", "", "", "?", " und 1300", " (Abgabe)", " bis 1300", "?\tx", '\n"y"; $1']
+EDIT_MINUTES = [-90_000, -50_000, 0]
+INSTITUTION_IDS = ["9002", "9002 ", "4294967296", "9" * 30, "9003\n", ""]
 
 
 def awkward_tables(seed):
@@ -138,7 +142,7 @@ def awkward_tables(seed):
 
     def statements(subjects, pred, objects, count, languages=(None,)):
         return [
-            triple(pick(subjects), pred, pick(objects), pick(languages), pick([-90_000, -50_000, 0]))
+            triple(pick(subjects), pred, pick(objects), pick(languages), pick(EDIT_MINUTES))
             for _ in range(count)
         ]
 
@@ -154,7 +158,7 @@ def awkward_tables(seed):
     lacking_everything = {
         "office_id": first - 1,
         "graph_id": ITEMS[0],
-        "role_name": "Wächter",
+        "role_name": "Torhüter",
         "role_group": "Amt Domstift",
         "role_group_qid": "Q648226",
         "institution": "Stift Neu",
@@ -211,6 +215,7 @@ def awkward_tables(seed):
                 [
                     ("Glöckner (1.)", "Q95001"),
                     ("Wächter", "NULL"),
+                    ("Torhüter", None),
                     ("Zwilling", "Q95002"),
                     ("Zwilling", None),
                     ("NULL", "Q95003"),
@@ -235,7 +240,7 @@ def awkward_tables(seed):
             *statements(places, "label", ["Bistum Passau", "Ödland"], 9, languages),
             *statements(places, "alias", ["Passau", "BETA 1", "BITECA 2"], 6, languages),
             *statements(places, "P601", ["D1", ""], 3),
-            *statements(places, "P471", ["9002", "9002 ", "4294967296", "9" * 30, "9003\n", ""], 12),
+            *statements(places, "P471", INSTITUTION_IDS, 12),
             triple(places[0], "P471", "0" * 30 + "9001"),
             triple(places[1], "P471", "4294967295"),
             *statements(seats, "P2", ["Q257052"], 30),

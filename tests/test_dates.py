@@ -87,7 +87,8 @@ ITEMS = {
 def readings(spark):
     cases = [(phrase, slot) for phrase in [*ACCEPTED, *REJECTED, "?", None] for slot in PROPERTIES]
     parsed = read_dates(spark.createDataFrame(cases, "phrase string, slot string"), d="phrase")
-    return {(row.phrase, row.slot): row for row in add_claim(parsed, "d", "phrase", "slot").collect()}
+    claims = add_claim(parsed, "d", "phrase", "slot").collect()
+    return {(row.phrase, row.slot): row for row in claims}
 
 
 @pytest.mark.parametrize("phrase", ACCEPTED)
@@ -107,7 +108,8 @@ def test_accepted_phrase_in_every_slot(readings, phrase):
 
 
 @pytest.mark.parametrize(
-    ("phrase", "status"), [*((text, "rejected") for text in REJECTED), ("?", "unknown"), (None, None)]
+    ("phrase", "status"),
+    [*((text, "rejected") for text in REJECTED), ("?", "unknown"), (None, None)],
 )
 def test_other_phrases_give_no_claim(readings, phrase, status):
     row = readings[phrase, "begin"]

@@ -18,7 +18,7 @@ def large_graph(spark):
     triples = spark.range(200_000, numPartitions=8).selectExpr(
         "concat('Q', id DIV 2) AS subj",
         "if(id % 200 = 0, '1:', 'P472') AS pred",
-        "CASE WHEN id % 200 = 0 THEN ':frequent' WHEN id % 300 = 1 THEN 'rare' ELSE string(id) END obj",
+        "if(id % 200 = 0, ':frequent', if(id % 300 = 1, 'rare', string(id))) AS obj",
         "string(NULL) AS lang",
     )
     return Snapshot(spark, tables={"graph_triples": triples})

@@ -88,7 +88,11 @@ def test_all_schemas_are_checked_before_any_write(spark, world, tmp_path):
     [
         ("sync_register_catalogue_ids", "register_catalogue_ids", "register_persons"),
         ("sync_register_graph_ids", "register_graph_ids", "register_persons"),
-        ("backfill_catalogue_links", "catalogue_backlinks", "catalogue_links WRITE, catalogue_corpus"),
+        (
+            "backfill_catalogue_links",
+            "catalogue_backlinks",
+            "catalogue_links WRITE, catalogue_corpus",
+        ),
     ],
 )
 def test_scripts_lock_their_tables(world, synced, job, script, locks):
@@ -211,7 +215,8 @@ def test_persons_of_one_chapter_from_csv(spark, csv_inputs, tmp_path):
 def test_all_of_step_four_runs_from_csv_saved_on_the_run_date(spark, csv_inputs, tmp_path):
     with pytest.raises(StaleInputError):
         offices.export_offices(spark, csv_inputs, tmp_path, RUN_DATE)
-    assert offices.resolve_offices(spark, csv_inputs, run_date=RUN_DATE, allow_stale=True).count() == 2
+    overridden = offices.resolve_offices(spark, csv_inputs, run_date=RUN_DATE, allow_stale=True)
+    assert overridden.count() == 2
 
     for part in (csv_inputs / "office_export.csv").iterdir():
         os.utime(part, (0, at().timestamp()))

@@ -41,14 +41,17 @@ def is_equal(prediction, truth):
         (
             learn_label_translations,
             "draft_en",
-            "SELECT subj, min(obj) FROM graph_triples WHERE pred = 'label' AND lang = 'en' GROUP BY 1",
+            "SELECT subj, min(obj) FROM graph_triples"
+            " WHERE pred = 'label' AND lang = 'en' GROUP BY 1",
             word_overlap,
             0.85,
         ),
     ],
     ids=["persons", "role_groups", "labels"],
 )
-def test_held_out_score_and_saved_model(spark, data_dir, tmp_path, job, column, truth, score, required):
+def test_held_out_score_and_saved_model(
+    spark, data_dir, tmp_path, job, column, truth, score, required
+):
     folder = data_dir / "sf0.01"
     answers = dict(duck(folder).sql(truth).fetchall())
     predicted = job(spark, folder, tmp_path, RUN_DATE)
@@ -67,7 +70,8 @@ def test_person_matches_ignore_the_links_of_test_rows(spark, world):
     misled = tables.register_persons.withColumn("catalogue_id", link).repartition(3)
     columns = ["register_id", "predicted_id", "score"]
     predicted = bag(learn_person_matches(spark, tables), columns)
-    assert predicted == bag(learn_person_matches(spark, tables.having(register_persons=misled)), columns)
+    again = learn_person_matches(spark, tables.having(register_persons=misled))
+    assert predicted == bag(again, columns)
     assert all((person is None) == (score is None) for _, person, score in predicted)
     assert predicted.total() == tables.register_persons.where("full_name IS NOT NULL").count()
 
@@ -83,7 +87,12 @@ def test_role_groups_come_from_train_rows_and_survive_misspelling(spark, tmp_pat
     predicted = learn_role_groups(spark, write_tables(tmp_path / "all", {"office_export": records}))
     assert_rows(
         predicted.drop("confidence"),
-        [(1, "train", "Stift"), (2, "train", "Diözese"), (5, "test", "Stift"), (6, "unlabelled", "Diözese")],
+        [
+            (1, "train", "Stift"),
+            (2, "train", "Diözese"),
+            (5, "test", "Stift"),
+            (6, "unlabelled", "Diözese"),
+        ],
     )
     untaught = learn_role_groups(spark, write_tables(tmp_path / "few", {"office_export": records[2:]}))
     assert_rows(untaught, [(5, "test", None, None), (6, "unlabelled", None, None)])

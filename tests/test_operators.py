@@ -51,7 +51,8 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "sha(string(id))")
+    rows = spark.range(90_000, numPartitions=8)
+    rows = rows.selectExpr("if(id % 3 = 0, 0, id) AS k", "sha(string(id))")
     sizes = rows.groupBy("k").count()
     plain, split = rows.join(sizes, "k", "left"), joins.join(rows, sizes, "k", "left")
     assert bag(plain) == bag(split)
@@ -73,9 +74,9 @@ def test_repeated_keys_count_nulls_as_equal(spark):
 @pytest.mark.parametrize(("group", "max_group_rows"), [(["k"], 10_000), (["k"], 10), ([], 10)])
 def test_rows_are_numbered_alike_with_and_without_slices(spark, settings, group, max_group_rows):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rng = random.Random(1)
+    pick = random.Random(1).choice
     rows = [
-        (rng.choice(["hot", None, f"k{n % 40}"]), rng.choice([None, 1, 2]), n, rng.choice([None, "v"]))
+        (pick(["hot", None, f"k{n % 40}"]), pick([None, 1, 2]), n, pick([None, "v"]))
         for n in range(600)
     ]
     groups = defaultdict(list)
@@ -101,9 +102,8 @@ def test_first_rows_are_cut_before_the_shuffle(spark):
 def test_samples_depend_on_the_seed_alone(spark):
     rows = spark.range(502).withColumn("k", F.when(F.col("id") < 500, "large"))
     drawn = bag(ordering.sample_groups(rows, ["k"], ["id"], 3, seed=1))
-    assert sorted((number, size) for _, _, number, size in drawn) == [
-        (1, 2), (1, 500), (2, 2), (2, 500), (3, 500),
-    ]
+    places = sorted((number, size) for _, _, number, size in drawn)
+    assert places == [(1, 2), (1, 500), (2, 2), (2, 500), (3, 500)]
     assert drawn == bag(ordering.sample_groups(rows.repartition(5), ["k"], ["id"], 3, seed=1))
     assert drawn != bag(ordering.sample_groups(rows, ["k"], ["id"], 3, seed=2))
 

@@ -28,7 +28,8 @@ UPDATE catalogue_roles SET graph_id = 'R' || role_id WHERE role_id IN (SELECT ro
 def test_passes_equal_four_resolutions_with_uploads_in_between(spark, world, tmp_path):
     tables, passes = duck(world), []
     for _ in range(4):
-        passes.append(dict(list(bag(tables.sql(SQL["resolve_offices"]), ["office_id", "disposition"]))))
+        resolved = tables.sql(SQL["resolve_offices"])
+        passes.append(dict(resolved.select("office_id, disposition").fetchall()))
         for name in ("institutions", "roles", "institution_roles"):
             tables.execute(f"CREATE OR REPLACE TABLE {name} AS {SQL[f'create_missing_{name}']}")
         tables.execute(UPLOAD_CREATIONS)
@@ -36,14 +37,15 @@ def test_passes_equal_four_resolutions_with_uploads_in_between(spark, world, tmp
     def ready_pass(office):
         return next((n for n, gates in enumerate(passes, 1) if gates[office] == "ready"), None)
 
-    expected = [(office, gate, passes[-1][office], ready_pass(office)) for office, gate in passes[0].items()]
+    first, *_, last = passes
+    expected = [(office, first[office], last[office], ready_pass(office)) for office in first]
     assert {row[3] for row in expected} == {None, 1, 2, 3, 4}
     assert_rows(office_export_passes(spark, world, tmp_path, RUN_DATE), expected)
     assert len(list(delivery(tmp_path, "office_export_passes").glob("pass_*/*"))) == 12
 
 
 def troubled_systems(folder):
-    """A canon whose links can be mended, one with two live numbers, and a bishop without an item."""
+    """A canon whose links can be mended, one with two live numbers, and an unlinked bishop."""
     bishop = "CAT-Pers-EPISC-1"
     numbers = [(1, "n1"), (2, "n2"), (2, "n3")]
     tables = {

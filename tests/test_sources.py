@@ -45,21 +45,25 @@ def test_columns_are_bound_by_each_file_s_own_header(spark, tmp_path):
     (tmp_path / "one [ä].csv").write_text('id;name\n1;"a;\nb"\n2;too;many\nx;c\n', "utf-8")
     (tmp_path / "two.csv").write_bytes('\ufeff"name";extra;id\r\nd;e;3\r\n'.encode())
     schema = StructType.fromDDL("id long, name string")
-    sound, defective = csv_files.split_defects(csv_files.read_by_header(spark, str(tmp_path), schema))
+    records = csv_files.read_by_header(spark, str(tmp_path), schema)
+    sound, defective = csv_files.split_defects(records)
     assert_rows(sound, [(1, "a;\nb"), (3, "d")])
-    assert_rows(defective.drop("file_name"), [("wrong_field_count", "2;too;many"), ("wrong_type", "x;c")])
+    assert_rows(
+        defective.drop("file_name"), [("wrong_field_count", "2;too;many"), ("wrong_type", "x;c")]
+    )
 
 
 def test_a_file_without_a_declared_column_is_refused(spark, tmp_path):
     export_file(tmp_path / "in/good.csv", "person_export", {"catalogue_id": "A"})
     export_file(tmp_path / "in/bad.csv", "person_export", order=lambda names: names[:-1])
-    with pytest.raises(SchemaError, match=r"bad\.csv lacks the columns chapter"):
+    with pytest.raises(SchemaError, match=r"bad\.csv lacks the column chapter"):
         load_person_files(spark, f"{tmp_path}/in", f"{tmp_path}/store")
     assert not (tmp_path / "store").exists()
 
 
 def test_persons_are_stored_by_chapter_and_malformed_records_set_aside(spark, tmp_path):
-    records = [{"catalogue_id": "A", "chapter": "007"}, {"catalogue_id": "B"}, {"catalogue_id": "C;D"}]
+    records = [{"catalogue_id": "A", "chapter": "007"}, {"catalogue_id": "B"}]
+    records.append({"catalogue_id": "C;D"})
     export_file(tmp_path / "in/chapter.csv", "person_export", *records, order=sorted)
     persons = load_person_files(spark, f"{tmp_path}/in", f"{tmp_path}/store")
     assert_rows(persons.select("catalogue_id", "chapter"), [("A", "007"), ("B", None)])

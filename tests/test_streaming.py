@@ -27,7 +27,8 @@ def test_a_late_or_failed_response_never_overwrites_a_verdict(spark, tmp_path):
     start = partial(lookups.start_link_verdicts, spark, str(tmp_path), links)
     newest, older = response(2, "A", 10, "A", "Q1"), response(1, "A", 0, "B")
     feed(spark, tmp_path, "lookup_responses", start, [newest], [older, response(3, "A", 20)])
-    assert_rows(lookups.link_verdicts(spark, str(tmp_path)).read(), [("Q1", "A", 2, "A", "Q1", "ok")])
+    verdicts = lookups.link_verdicts(spark, str(tmp_path)).read()
+    assert_rows(verdicts, [("Q1", "A", 2, "A", "Q1", "ok")])
     assert_rows(spark.read.parquet(f"{tmp_path}/unusable_responses").select("response_id"), [(3,)])
 
 
@@ -57,7 +58,8 @@ def test_a_late_earlier_claim_corrects_an_alert(spark, tmp_path):
 
     start = partial(graph.start_link_alerts, spark, str(tmp_path))
     feed(spark, tmp_path, "graph_triples", start, claims(Q1=5, Q2=6, Q3=7), claims(Q3=1, Q1=9))
-    assert_rows(graph.link_alerts(spark, str(tmp_path)).read(), [("P471", "7", 3, "Q3", "Q1", at(5))])
+    alerts = graph.link_alerts(spark, str(tmp_path)).read()
+    assert_rows(alerts, [("P471", "7", 3, "Q3", "Q1", at(5))])
 
 
 @pytest.mark.parametrize(
