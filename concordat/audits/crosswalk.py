@@ -7,18 +7,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concordat.extracts.catalogue import links_to
 from concordat.extracts.graph import graph_number_links, graph_person_links, is_label, says
 from concordat.extracts.register import live_persons
 from concordat.functions.expressions import any_of, first_label
-from concordat.functions.text import empty_to_null
+from concordat.functions.text import empty_to_null, is_filled
 from concordat.links.changes import ChangeSets
-from concordat.operators.joins import compare_sets, flag_key, join, lacking_key, stack_labelled
+from concordat.operators.joins import (
+    compare_sets,
+    flag_key,
+    having_key,
+    join,
+    lacking_key,
+    stack_labelled,
+)
 from concordat.operators.keys import rows_with_repeated_key
 from concordat.sinks.delivery import Delivery
 from concordat.sources.downloads import downloaded_links, saved_downloads, with_bindings
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
-from concordat.vocabulary import Prop
+from concordat.vocabulary import Authority, Prop
 
 
 def link_findings(links: DataFrame, persons: DataFrame) -> DataFrame:
@@ -74,6 +82,19 @@ def recheck_crosswalk_after_upload(spark: SparkSession, inputs: Inputs) -> DataF
     return recheck_links(changes.verified_links.select(after.columns), after, tables.person_export)
 
 
+def unexported_backlinks(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Graph ids that the catalogue holds for persons whom the export still shows as unlinked.
+
+    They reveal an outdated export, from which step 3 would create these persons a second time.
+    """
+    tables = Snapshot.of(spark, inputs)
+    public_ids = tables.catalogue_corpus.selectExpr("item_id", "id_public AS catalogue_id")
+    unlinked = tables.person_export.where("graph_id IS NULL")
+    items = having_key(public_ids, unlinked, "catalogue_id").distinct()
+    stored = links_to(tables.catalogue_links, Authority.GRAPH_ID).toDF("item_id", "graph_id")
+    return join(items, stored.where(is_filled("graph_id")).distinct(), "item_id")
+
+
 def graph_link_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The identifier links that the graph has gained or lost since the saved downloads."""
     tables = Snapshot.of(spark, inputs)

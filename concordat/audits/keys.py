@@ -142,3 +142,14 @@ def audit_orphan_rows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     }
     orphans = {name: _orphans(tables.table(name), *target) for name, target in targets.items()}
     return stack_labelled("origin", orphans)
+
+
+def dangling_graph_targets(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Classes, offices and places that statements point at, but that the graph says nothing of."""
+    triples = Snapshot.of(spark, inputs).graph_triples
+    targets = (
+        triples.where(says(Prop.INSTANCE_OF, Prop.SUBCLASS_OF, Prop.OFFICE, Prop.PLACE))
+        .groupBy("pred", F.col("obj").alias("missing_item"))
+        .agg(F.count_distinct("subj").alias("subjects"))
+    )
+    return lacking_key(targets, triples.selectExpr("subj AS missing_item"), "missing_item")

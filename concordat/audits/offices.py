@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from concordat.extracts.catalogue import exported_roles
 from concordat.extracts.graph import institution_claims
 from concordat.functions.dates import exact_year, read_dates
-from concordat.functions.expressions import all_labels
+from concordat.functions.expressions import all_labels, has_several
 from concordat.offices.export import distinct_offices
 from concordat.offices.periods import office_dates, read_periods
 from concordat.offices.resolution import resolved_offices
@@ -19,6 +19,7 @@ from concordat.operators.keys import rows_with_repeated_key
 from concordat.operators.ordering import first_rows
 from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
+from concordat.storage.scratch import materialize
 from concordat.vocabulary import ROLES_OFTEN_MISSING_DIOCESE
 
 EXAMPLES_PER_CHECK = 5
@@ -83,6 +84,44 @@ def audit_offices(
     return out.rows
 
 
+def summarize_office_findings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The checks of step 4 at a glance: how often each fails, and the first few cases."""
+    tables = Snapshot.of(spark, inputs)
+    resolved, roles = resolved_offices(tables), exported_roles(tables)
+    findings = office_findings(resolved, roles, tables.graph_triples)
+    return summarize_findings(materialize(findings, "findings"))
+
+
+def duplicate_offices(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Offices entered again under another id, each of which would become a second statement."""
+    place = ("institution", "institution_id", "diocese", "diocese_id")
+    content = ["catalogue_id", "role_name", *place, "date_begin", "date_end"]
+    held = Snapshot.of(spark, inputs).office_export.where("catalogue_id IS NOT NULL")
+    repeated = held.groupBy(*content).agg(
+        F.min("office_id").alias("first_office_id"), has_several("office_id").alias("is_repeated")
+    )
+    offices = distinct_offices(held, *content)
+    copies = join(offices, repeated.where("is_repeated"), content, match_nulls=True)
+    later = copies.where("office_id > first_office_id")
+    return later.select("office_id", "first_office_id", "catalogue_id", "role_name")
+
+
+def deviating_role_groups(spark: SparkSession, inputs: Inputs, min_share: float = 0.8) -> DataFrame:
+    """Offices filed under another group than nearly all of their role, which misleads the gates."""
+    export = Snapshot.of(spark, inputs).office_export
+    offices = distinct_offices(export, "role_name", "role_group").dropna()
+    commonest = F.max(F.struct("count", "role_group"))["role_group"]
+    share = F.max("count") / F.sum("count")
+    usual = (
+        offices.groupBy("role_name", "role_group")
+        .count()
+        .groupBy("role_name")
+        .agg(commonest.alias("usual_group"), share.alias("usual_share"))
+        .where(F.col("usual_share") >= min_share)
+    )
+    return join(offices, usual, "role_name").where("role_group <> usual_group")
+
+
 def rejected_date_shapes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The kinds of date phrase that the rules reject, with their digits masked, and how often."""
     dates = office_dates(Snapshot.of(spark, inputs).office_export)

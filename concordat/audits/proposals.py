@@ -10,6 +10,7 @@ from concordat.functions.expressions import has_several, mapped
 from concordat.functions.text import is_filled
 from concordat.links.changes import ChangeSets
 from concordat.operators.joins import having_key, join, stack_labelled
+from concordat.operators.ordering import sample_groups
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 from concordat.vocabulary import Prop
@@ -20,15 +21,18 @@ def _proposals(changes: DataFrame, target: str, old: str, new: str) -> DataFrame
     return changes.selectExpr(*columns)
 
 
-def _overwriting_proposals(changes: ChangeSets) -> dict[str, DataFrame]:
+def _proposed_changes(tables: Snapshot) -> DataFrame:
+    """The distinct proposals of the four jobs that overwrite an identifier."""
+    changes = ChangeSets(tables)
     register_ids, graph_ids = changes.register_catalogue_ids(), changes.graph_catalogue_ids()
     fills, numbers = changes.register_graph_ids(), changes.graph_register_numbers()
-    return {
+    jobs = {
         "sync_register_catalogue_ids": _proposals(register_ids, "register_id", "old_id", "new_id"),
         "sync_graph_catalogue_ids": _proposals(graph_ids, "graph_id", "old_id", "new_id"),
         "sync_register_graph_ids": _proposals(fills, "register_id", "NULL", "graph_id"),
         "sync_graph_register_numbers": _proposals(numbers, "graph_id", "old_no", "new_no"),
     }
+    return materialize(stack_labelled("job_name", jobs).distinct(), "proposals")
 
 
 def assess_proposals(proposals: DataFrame) -> DataFrame:
@@ -50,8 +54,16 @@ def assess_proposals(proposals: DataFrame) -> DataFrame:
 
 def risky_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Targets whose proposed changes compete, share a value with another or undo each other."""
-    proposals = _overwriting_proposals(ChangeSets(Snapshot.of(spark, inputs)))
-    return assess_proposals(materialize(stack_labelled("job_name", proposals), "proposals"))
+    return assess_proposals(_proposed_changes(Snapshot.of(spark, inputs)))
+
+
+def sample_proposed_changes(
+    spark: SparkSession, inputs: Inputs, seed: int = 0, size: int = 3
+) -> DataFrame:
+    """A repeatable draw from each change set, with the set's size, to judge it before uploading."""
+    proposals = _proposed_changes(Snapshot.of(spark, inputs))
+    identity = ["target_id", "old_value", "new_value"]
+    return sample_groups(proposals, ["job_name"], identity, size, seed)
 
 
 def duplicate_creation_guard(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,21 +1,12 @@
--- uses: sync_register_catalogue_ids, sync_graph_catalogue_ids
--- uses: sync_register_graph_ids, sync_graph_register_numbers
-WITH proposals(job_name, target_id, removed, added) AS (
-    SELECT 'sync_graph_catalogue_ids', graph_id, old_id, new_id FROM sync_graph_catalogue_ids
-    UNION
-    SELECT 'sync_graph_register_numbers', graph_id, old_no, new_no FROM sync_graph_register_numbers
-    UNION
-    SELECT 'sync_register_catalogue_ids', register_id, old_id, new_id
-    FROM sync_register_catalogue_ids
-    UNION
-    SELECT 'sync_register_graph_ids', register_id, NULL, graph_id
-    FROM sync_register_graph_ids WHERE status = 'fill'
-)
+-- uses: proposed_changes
 SELECT job_name, target_id, 'competing' AS risk
-FROM proposals a JOIN proposals b USING (job_name, target_id) WHERE a.added <> b.added
+FROM proposed_changes a JOIN proposed_changes b USING (job_name, target_id)
+WHERE a.added <> b.added
 UNION
 SELECT job_name, a.target_id, 'shared_value'
-FROM proposals a JOIN proposals b USING (job_name, added) WHERE a.target_id <> b.target_id
+FROM proposed_changes a JOIN proposed_changes b USING (job_name, added)
+WHERE a.target_id <> b.target_id
 UNION
 SELECT job_name, target_id, 'undone'
-FROM proposals a JOIN proposals b USING (job_name, target_id) WHERE a.added = b.removed
+FROM proposed_changes a JOIN proposed_changes b USING (job_name, target_id)
+WHERE a.added = b.removed

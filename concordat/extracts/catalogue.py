@@ -66,6 +66,8 @@ def catalogue_role_export(
 ) -> DataFrame:
     """Write the role export as CSV, with nulls as the word NULL, and return what it holds."""
     roles = exported_roles(Snapshot.of(spark, inputs))
+    # The second sort key lets the many copies of a much-linked role spread over several tasks.
+    ordered = roles.withColumn("part", F.spark_partition_id()).orderBy("role_id", "part")
     with Delivery(spark, "catalogue_role_export", output_dir, run_date) as out:
-        out.result(out.export("role_export", roles.orderBy("role_id"), NULL_AS_WORD))
+        out.result(out.export("role_export", ordered.drop("part"), NULL_AS_WORD))
     return out.rows

@@ -46,16 +46,24 @@ def number_rows(
     into: str,
     previous: Sequence[str] = (),
     max_group_rows: int = MAX_GROUP_ROWS,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1, and copy columns of the row before as `previous_<name>`.
 
     `order` is ascending with nulls first and must not have ties. Without `keys`, the whole table
-    is one group. A window sorts each group in a single task, so it is used only after checking
-    that all groups are small.
+    is one group. A window sorts each group in a single task, so only small groups go through one.
+    Sizes are counted in `sized_by`, if a table with at least the same rows is cheaper to read.
     """
-    if keys and rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).isEmpty():
-        return _number_by_window(rows, keys, order, into, previous)
-    return _number_by_slices(rows, keys, order, into, previous)
+    spec = (keys, order, into, previous)
+    if not keys:
+        return _number_by_slices(rows, *spec)
+    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    hot_keys = materialize(sizes.where(F.col("count") > max_group_rows).drop("count"), "hot_keys")
+    if hot_keys.isEmpty():
+        return _number_by_window(rows, *spec)
+    small = join(rows, hot_keys, keys, "left_anti", match_nulls=True)
+    large = join(rows, hot_keys, keys, "left_semi", match_nulls=True)
+    return _number_by_window(small, *spec).unionByName(_number_by_slices(large, *spec))
 
 
 def _number_by_window(

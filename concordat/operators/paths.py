@@ -1,4 +1,4 @@
-"""Follow directed links of any length. Each pass doubles the distance covered."""
+"""Follow directed links of any length. Each pass multiplies the distance covered."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from concordat.functions.expressions import first_label
 from concordat.operators.joins import join
-from concordat.storage.scratch import materialize_measured
+from concordat.storage.scratch import materialize
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -19,16 +19,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths, covered = edges.selectExpr("source", "target", "1 AS depth"), 1
     while True:
         pairs = paths.where("source <> target").groupBy("source", "target")
-        shortest = pairs.agg(F.min("depth").alias("depth"))
-        paths, deepest = materialize_measured(shortest, "paths", F.max("depth"))
-        if deepest != covered:
+        paths = materialize(pairs.agg(F.min("depth").alias("depth")), "paths")
+        longest = paths.where(f"depth = {covered}").selectExpr("source", "target AS via")
+        if longest.isEmpty():
             return paths
-        extended = join(
-            paths.where(f"depth = {covered}").selectExpr("source", "target AS via"),
-            paths.selectExpr("source AS via", "target", f"depth + {covered} AS depth"),
-            "via",
-        )
-        paths, covered = paths.unionByName(extended.drop("via")), covered * 2
+        extended = paths
+        for _ in range(2):
+            onward = extended.selectExpr("source AS via", "target", f"depth + {covered} AS depth")
+            extended = join(longest, onward, "via").drop("via")
+            paths = paths.unionByName(extended)
+        covered *= 3
 
 
 def follow_pointers(nodes: DataFrame) -> DataFrame:
@@ -44,11 +44,13 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
     )
     open_before = None
     while True:
-        chains, still_open = materialize_measured(chains, "chains", F.count_if(F.isnull("status")))
+        chains = materialize(chains, "chains")
+        unfinished = chains.where("status IS NULL")
+        still_open = unfinished.count()
         # While any open chain has an end, each pass finishes at least the one nearest to it.
         if still_open in (0, open_before):
             break
-        open_before, unfinished = still_open, chains.where("status IS NULL")
+        open_before = still_open
         jumped = join(
             unfinished.selectExpr("node", "target AS via", "hops AS hops_to_via"),
             chains.withColumnRenamed("node", "via"),

@@ -36,9 +36,11 @@ def _described(offices: DataFrame) -> DataFrame:
 
 def rank_person_offices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each office in words, ranked among its holder's by role group and then by recency."""
-    offices = _described(Snapshot.of(spark, inputs).office_export)
-    offices = offices.select("catalogue_id", *_IMPORTANCE, "description").distinct()
-    ranked = number_rows(offices, ["catalogue_id"], _IMPORTANCE, "office_rank")
+    export = Snapshot.of(spark, inputs).office_export
+    offices = _described(export).select("catalogue_id", *_IMPORTANCE, "description")
+    ranked = number_rows(
+        offices.distinct(), ["catalogue_id"], _IMPORTANCE, "office_rank", sized_by=offices
+    )
     return ranked.select(
         "office_id", "catalogue_id", "group_rank", F.col("office_rank").cast("int"), "description"
     )

@@ -33,7 +33,7 @@ from concordat.operators.joins import flag_key, join, lacking_key, stack
 from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
-from concordat.storage.scratch import materialize, materialize_measured
+from concordat.storage.scratch import materialize
 
 MAX_CYCLES = 20
 
@@ -108,7 +108,8 @@ class _Rehearsal:
         return self._run(self._resolve, directory, persons)
 
     def _keep(self, rows: DataFrame) -> DataFrame:
-        stored, fingerprint = materialize_measured(rows, "state", _fingerprint(rows))
+        stored = materialize(rows, "state")
+        (fingerprint,) = stored.agg(_fingerprint(stored)).first()
         return self._by_content.setdefault((*rows.columns, fingerprint), stored)
 
     def _add(self, rows: DataFrame, more: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ class _Rehearsal:
             "create_missing_roles": (created.roles, "role_id"),
             "create_missing_institution_roles": (created.role_items, "label_de"),
         }
-        return after_upload(directory, created, self.tables.office_export), proposals
+        return after_upload(directory, created), proposals
 
     def _step_5(self, register: DataFrame, numbers: DataFrame) -> tuple[DataFrame, Proposals]:
         live = register_live_links(self.spark, self.tables.having(register_persons=register))

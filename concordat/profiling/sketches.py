@@ -63,6 +63,8 @@ def approx_frequent_targets(spark: SparkSession, inputs: Inputs, share: float =
             F.count("*").alias("rows"),
             F.expr(f"approx_top_k_accumulate({pair}, {tracked})").alias("sketch"),
         )
+        # Unlike a global aggregate, a constant group gives no row and no sketch for no input.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("rows").alias("total_rows"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),

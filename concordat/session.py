@@ -6,8 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Keeps a stream's state on disk, so that it is not bounded by the executors' memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results never depend on these settings, only speed and memory do.
 TUNING = {
+    **STATE_ON_DISK,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -55,7 +55,8 @@ class Delivery:
         self.name = job_name if chapter is None else f"{job_name}-{quote(chapter, safe='')}"
         self.path = f"{self.output_dir}/{self.run_date}/{self.name}"
         self.manifest_path = f"{self.path}/manifest.json"
-        self._manifest = {"job_name": job_name, "step_no": step_no, "output_path": self.path}
+        self._rows_path = f"{self.path}/rows"
+        self._manifest = {"job_name": job_name, "step_no": step_no, "output_path": self._rows_path}
         self._writes: list[Future] = []
         self._reader = spark.read
 
@@ -84,7 +85,7 @@ class Delivery:
     @property
     def rows(self) -> DataFrame:
         """The published result table."""
-        return self._reader.parquet(f"{self.path}/rows")
+        return self._reader.parquet(self._rows_path)
 
     def dated(self, name: str, extension: str) -> str:
         """The name of a dated file, which is a folder of parts."""

@@ -36,7 +36,8 @@ class StoredTable:
 
     Each write goes to a new folder and counts only once its marker file exists, so a reader sees
     the old or the new table, never a mix. A write costs as much as its rows, not as the table.
-    A write whose `label` is already recorded is skipped, which makes retries harmless.
+    A write whose `label` is already recorded is skipped, which makes retries harmless. After
+    `compact_after` changes a new full copy is made. No folder is ever deleted.
     """
 
     spark: SparkSession
@@ -71,8 +72,6 @@ class StoredTable:
             removals = remove.select(*self.keys, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self._write(rows, _CHANGE, label)
-        if len(self._current_commits()) > self.compact_after:
-            self.replace(self.read())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as of its last complete write.
@@ -128,3 +127,5 @@ class StoredTable:
         rows.write.parquet(self._folder(number), partitionBy=list(self.partition_by) or None)
         marker = f"{self.path}/log/{_Commit(number, kind, label).marker}"
         files.write_note(self.spark, marker, rows.drop(_REMOVED).schema.json())
+        if len(self._current_commits()) > self.compact_after:
+            self.replace(self.read())

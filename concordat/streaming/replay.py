@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from concordat.session import STATE_ON_DISK
 from concordat.sources.snapshot import Snapshot
 from concordat.storage import files
 from concordat.streaming.batches import watch
@@ -41,6 +42,20 @@ def _write_backlog(rows: DataFrame, row_count: int, order_by: str, folder: str)
     numbered.write.parquet(folder, mode="append", partitionBy="batch")
 
 
+def _stream_session(spark: SparkSession, row_count: int) -> SparkSession:
+    """A stream's state keeps the layout it starts with, so that is chosen to fit the table."""
+    partitions = max(MIN_STATE_PARTITIONS, math.ceil(row_count / ROWS_PER_STATE_PARTITION))
+    settings = {
+        **STATE_ON_DISK,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def _catch_up(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
         query.processAllAvailable()
@@ -66,11 +81,7 @@ def replay(
             _write_backlog(rows, row_count, order_by, staging)
     files.make_folder(spark, inbox)
 
-    # A stream's state keeps the partitioning it starts with, so that is sized by the table.
-    partitions = max(MIN_STATE_PARTITIONS, math.ceil(row_count / ROWS_PER_STATE_PARTITION))
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    session = _stream_session(spark, row_count)
     try:
         queries = start(watch(session, table, inbox))
         for batch in files.list_names(spark, backlog):

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from concordat.audits.proposals import sample_proposed_changes
 from concordat.identity.similar_names import similar_person_names
 from concordat.offices.reports import review_sample
 from concordat.profiling import sketches
@@ -42,6 +43,8 @@ def test_only_frequent_targets_are_reported(spark, large_graph):
     (row,) = sketches.approx_frequent_targets(spark, large_graph).collect()
     assert (row.pred, row.obj, row.total_rows) == ("1:", ":frequent", 200_000)
     assert row.est_rows == pytest.approx(1_000, abs=200)
+    nothing = large_graph.having(graph_triples=large_graph.graph_triples.where("subj = ''"))
+    assert sketches.approx_frequent_targets(spark, nothing).isEmpty()
 
 
 def test_overlap_of_large_and_empty_sets(spark, large_graph, tmp_path):
@@ -114,3 +117,11 @@ def test_the_sample_has_three_offices_of_every_group(spark, world):
         drawn[chapter, gate][office] = number
     for group, members in groups.items():
         assert sorted(drawn[group].values()) == [1, 2, 3][: len(members)]
+
+
+def test_the_sample_has_three_proposals_of_every_job(spark, world):
+    proposals = bag(duck(world).sql(SQL["proposed_changes"]))
+    drawn = sample_proposed_changes(spark, world).collect()
+    assert len({row[:4] for row in drawn} & set(proposals)) == len(drawn) == 12
+    for row in drawn:
+        assert row.group_size == sum(job == row.job_name for job, *_ in proposals)

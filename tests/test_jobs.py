@@ -64,7 +64,7 @@ def test_the_manifest_counts_every_job_s_rows(spark, world, synced):
     assert sorted(job.step_no for job in jobs) == [1, 2, 2, 3, 4, 4, 4, 4, 4, 5, 6]
     for job in jobs:
         expected = duck(world).sql(SQL[job.job_name])
-        stored = bag(spark.read.parquet(f"{job.output_path}/rows"), expected.columns)
+        stored = bag(spark.read.parquet(job.output_path), expected.columns)
         assert stored == bag(expected)
         assert job.row_count == stored.total()
 

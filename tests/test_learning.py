@@ -94,7 +94,8 @@ def test_role_groups_come_from_train_rows_and_survive_misspelling(spark, tmp_pat
             (6, "unlabelled", "Diözese"),
         ],
     )
-    untaught = learn_role_groups(spark, write_tables(tmp_path / "few", {"office_export": records[2:]}))
+    no_train_rows = write_tables(tmp_path / "few", {"office_export": records[2:]})
+    untaught = learn_role_groups(spark, no_train_rows)
     assert_rows(untaught, [(5, "test", None, None), (6, "unlabelled", None, None)])
 
 

@@ -1,17 +1,29 @@
 """Every query with an exact result agrees with its restatement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from concordat.cli import commands
+from concordat.links.verification import lookup_answer_history
 from tests.support import SQL, assert_matches_sql, plan_of, write_tables
 
 QUERIES = commands()
 EXACT = [name for name in QUERIES if name in SQL]
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, world):
+    """The selected queries, run side by side because one alone leaves most cores idle."""
+    selected = {item.name for item in request.session.items}
+    names = [name for name in EXACT if f"test_result_equals_sql[{name}]" in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(QUERIES[name], spark, world) for name in names}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_result_equals_sql(spark, world, name):
-    result = QUERIES[name](spark, world)
+def test_result_equals_sql(runs, world, name):
+    result = runs[name].result()
     assert_matches_sql(result, world, name)
     assert not result.isEmpty()
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
@@ -33,3 +45,9 @@ def test_result_equals_sql(spark, world, name):
 def test_empty_tables_are_no_error(spark, tmp_path, name):
     empty = write_tables(tmp_path, {})
     assert_matches_sql(QUERIES[name](spark, empty), empty, name)
+
+
+def test_the_history_of_a_busy_id_is_the_same_when_cut_into_slices(spark, world, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    history = lookup_answer_history(spark, world, max_group_rows=2)
+    assert_matches_sql(history, world, "lookup_answer_history")
