@@ -22,6 +22,17 @@ from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 from concordat.vocabulary import ROLES_OFTEN_MISSING_DIOCESE
 
+CHECKS = (
+    "repeated_institution",
+    "unexpected_diocese_role",
+    "no_role_group",
+    "no_institution_id",
+    "no_diocese_id",
+    "repeated_role_name",
+    "unknown_role",
+    "unlinked_person",
+    "ambiguous_inst_role",
+)
 EXAMPLES_PER_CHECK = 5
 
 
@@ -57,13 +68,15 @@ def office_findings(resolved: DataFrame, roles: DataFrame, triples: DataFrame) -
 
 
 def summarize_findings(findings: DataFrame, examples: int = EXAMPLES_PER_CHECK) -> DataFrame:
-    """Each failed check with its number of findings and its first entities in text order."""
+    """Each check with its number of findings and its first entities in text order."""
     first = first_rows(findings, ["check_name"], [F.asc_nulls_last("entity")], examples, "place")
     listed = first.groupBy("check_name").agg(
         F.array_join(F.sort_array(F.collect_list("entity")), " ").alias("first_entities")
     )
     counts = findings.groupBy("check_name").agg(F.count("*").alias("findings"))
-    return counts.join(listed, "check_name")
+    checks = findings.sparkSession.tvf.explode(F.lit(list(CHECKS))).toDF("check_name")
+    summary = checks.join(counts.join(listed, "check_name"), "check_name", "left")
+    return summary.fillna({"findings": 0, "first_entities": ""})
 
 
 def audit_offices(

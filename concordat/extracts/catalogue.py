@@ -32,6 +32,8 @@ def ranked_public_ids(corpus: DataFrame) -> DataFrame:
 def catalogue_person_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each online person's public ids from their best corpus, with each of their numbers."""
     tables = Snapshot.of(spark, inputs)
+    if tables.provides("catalogue_person_ids"):
+        return tables.catalogue_person_ids
     persons = tables.catalogue_items.where("is_online = 1 AND size(name_role_ids) > 0")
     ranked = ranked_public_ids(tables.catalogue_corpus)
     best = ranked.groupBy("item_id").agg(F.min("preference").alias("preference"))
@@ -69,5 +71,5 @@ def catalogue_role_export(
     # The second sort key lets the many copies of a much-linked role spread over several tasks.
     ordered = roles.withColumn("part", F.spark_partition_id()).orderBy("role_id", "part")
     with Delivery(spark, "catalogue_role_export", output_dir, run_date) as out:
-        out.result(out.export("role_export", ordered.drop("part"), NULL_AS_WORD))
+        out.result(out.export("role_export", ordered.drop("part")))
     return out.rows

@@ -34,12 +34,16 @@ def _pair(persons: DataFrame, numbers: DataFrame, *extra: str) -> DataFrame:
 def register_live_links(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every live number of every live online person, with the graph id that the person holds."""
     tables = Snapshot.of(spark, inputs)
+    if tables.provides("register_live_links"):
+        return tables.register_live_links
     return _pair(tables.register_persons.where("deleted = 0"), live_numbers(tables))
 
 
 def register_all_links(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every number of every person of an online item; `is_deleted` is the number's own flag."""
     tables = Snapshot.of(spark, inputs)
+    if tables.provides("register_all_links"):
+        return tables.register_all_links
     numbers = tables.register_numbers.withColumnRenamed("deleted", "is_deleted")
     numbers = join(numbers, _online_items(tables).select("item_id"), "item_id", "left_semi")
     return _pair(tables.register_persons, numbers, "is_deleted")
@@ -48,6 +52,8 @@ def register_all_links(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def register_primary_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each catalogue id in the register, its oldest live number and the person holding it."""
     tables = Snapshot.of(spark, inputs)
+    if tables.provides("register_primary_ids"):
+        return tables.register_primary_ids
     # Only an item's oldest number can win, so persons are never paired with the others.
     oldest = live_numbers(tables).groupBy("item_id").agg(
         F.min(F.struct("number_id", "reg_no")).alias("number")

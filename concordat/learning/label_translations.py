@@ -38,9 +38,8 @@ def word_overlap(draft: str, truth: str) -> Column:
     return F.try_divide(2 * F.size(F.array_intersect(*words)), F.size(words[0]) + F.size(words[1]))
 
 
-def _placed_words(label: str) -> Column:
+def _placed(words: Column) -> Column:
     """Each word with its place, and which repeat of that word it is, counted from the end."""
-    words = _words(label)
 
     def describe(word: Column, index: Column) -> Column:
         rest = F.slice(words, index + 1, F.size(words))
@@ -53,8 +52,9 @@ def _placed_words(label: str) -> Column:
 
 def train_word_list(pairs: DataFrame) -> DataFrame:
     """From `(graph_id, label_de, label_en)`: each `german` word's placed `english` words."""
-    german, english = _words("label_de"), _words("label_en")
-    uncopied = F.filter(_placed_words("label_en"), lambda en: ~F.array_contains(german, en.word))
+    pairs = pairs.withColumns({"words_de": _words("label_de"), "words_en": _words("label_en")})
+    german, english = F.col("words_de"), F.col("words_en")
+    uncopied = F.filter(_placed(english), lambda en: ~F.array_contains(german, en.word))
     translated = pairs.select(
         "graph_id",
         uncopied.alias("english"),

@@ -35,7 +35,7 @@ def _at_place(role: str, place: str, choices: dict[tuple[str, str], str]) -> Col
     )
 
 
-def _with_search(seats: DataFrame) -> DataFrame:
+def with_search(seats: DataFrame) -> DataFrame:
     """Add the label's `prefix` and `infix`. A null infix means that the prefix is all of it."""
     role, diocese = F.col("role_name"), F.col("seat_diocese")
     untitled = F.regexp_replace(diocese, f"^(?:{'|'.join(DIOCESE_TITLES)})? *", "")
@@ -70,11 +70,10 @@ def _candidates(searches: DataFrame, role_items: DataFrame) -> DataFrame:
     )
 
 
-def attach_role_items(seats: DataFrame, role_items: DataFrame) -> DataFrame:
-    """Add each seat's number of `candidates` and, if there is just one, its `inst_role_qid`."""
+def attach_role_items(searches: DataFrame, role_items: DataFrame) -> DataFrame:
+    """Replace each seat's search by its number of `candidates` and its sole `inst_role_qid`."""
     assigned = mapped("role_name", PLACELESS_ROLE_ITEMS)
     count = F.coalesce(F.when(assigned.isNotNull(), 1), "candidates", F.lit(0))
     item = F.when(count == 1, F.coalesce(assigned, "inst_role_qid"))
-    searches = _with_search(seats)
     found = join(searches, _candidates(searches, role_items), _SEARCH, "left", match_nulls=True)
     return found.withColumns({"candidates": count, "inst_role_qid": item}).drop(*_SEARCH)

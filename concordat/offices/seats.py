@@ -12,7 +12,7 @@ from concordat.extracts.graph import graph_institution_roles
 from concordat.functions.expressions import first_label
 from concordat.offices.export import distinct_offices
 from concordat.offices.places import attach_institutions, institutions_by_id
-from concordat.offices.role_items import attach_role_items
+from concordat.offices.role_items import attach_role_items, with_search
 from concordat.operators.joins import join
 from concordat.parallel import concurrently
 from concordat.sources.snapshot import Inputs, Snapshot
@@ -27,8 +27,8 @@ def _with_seat(offices: DataFrame) -> DataFrame:
 
 
 def distinct_seats(offices: DataFrame) -> DataFrame:
-    """The seats of the offices, each once."""
-    return materialize(_with_seat(offices).select(*_SEAT).distinct(), "seats")
+    """The seats of the offices, each once, with the search for its role item."""
+    return materialize(with_search(_with_seat(offices).select(*_SEAT).distinct()), "seats")
 
 
 def attach_seats(offices: DataFrame, seats: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from concordat.operators.joins import join
 
 # Prefixes meet texts on their longest head of one of these lengths, and are then compared whole.
-_HEAD_LENGTHS = (128, 64, 32, 16, 8, 4, 2, 1, 0)
+_HEAD_LENGTHS = (0, 1, 2, 4, 8, 16, 32, 64, 128)
 
 
 def match_prefix_and_infix(texts: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
@@ -20,14 +20,15 @@ def match_prefix_and_infix(texts: DataFrame, text: str, patterns: DataFrame) ->
     grows with the texts, not with texts times patterns.
     """
     prefix, whole = F.col("prefix"), F.col(text)
-    head = F.coalesce(*(F.when(F.length(prefix) >= n, prefix.substr(1, n)) for n in _HEAD_LENGTHS))
+    fitting = ", ".join(f"if(length(prefix) >= {n}, {n}, 0)" for n in _HEAD_LENGTHS)
     prefixes = patterns.groupBy("prefix").agg(
-        head.alias("_head"),
+        F.expr(f"left(prefix, greatest({fitting}))").alias("_head"),
         F.collect_set(F.substring("infix", 1, 1)).alias("_initials"),
         F.collect_set(F.length("infix")).alias("_lengths"),
     )
-    heads = F.array_distinct(F.array(*(whole.substr(1, n) for n in _HEAD_LENGTHS)))
-    started = join(texts.withColumn("_head", F.explode(heads)), prefixes, "_head")
+    heads = ", ".join(f"left(`{text}`, {n})" for n in _HEAD_LENGTHS)
+    headed = texts.selectExpr("*", f"explode(array_distinct(array({heads}))) AS _head")
+    started = join(headed, prefixes, "_head")
 
     # The position just past the end is where an empty infix is found.
     start = F.col("_start")

@@ -19,7 +19,7 @@ from concordat.functions.expressions import evaluated_once
 from concordat.operators.joins import join_exploded, stack
 from concordat.storage.scratch import materialize
 
-HASHES_PER_BAND = 6
+MIN_HASHES_PER_BAND = 6
 CROWDED_BUCKET = 64
 TEXTS_PER_TASK = 200_000
 
@@ -29,9 +29,9 @@ def trigrams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def _buckets(texts: DataFrame, bands: int) -> DataFrame:
+def _buckets(texts: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
     """One `bucket` per text and band. NumPy does this many times faster than SQL lambdas."""
-    shape = (bands, HASHES_PER_BAND)
+    shape = (bands, hashes_per_band)
     multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
 
     def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,12 +72,14 @@ def similar_texts(
     Similarity is the Jaccard index of the trigrams. A pair exactly at the threshold is missed
     with probability `miss_rate`, a closer one less often.
     """
-    bands = math.ceil(math.log(miss_rate) / math.log(1 - min(threshold, 0.99) ** HASHES_PER_BAND))
     texts = texts.where(F.length("text") >= 3)
+    count = texts.count()
+    # The more texts there are, the longer the bands must be to keep chance meetings rare.
+    per_band = max(MIN_HASHES_PER_BAND, math.ceil(math.log10(count + 1)) + 1)
+    bands = math.ceil(math.log(miss_rate) / math.log(1 - min(threshold, 0.99) ** per_band))
     # Hashing costs far more than the texts' size suggests, so tasks are sized by rows.
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(texts.count() / TEXTS_PER_TASK))
-    buckets = _buckets(texts.repartition(tasks), bands)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, count // TEXTS_PER_TASK)
+    buckets = _buckets(texts.repartition(tasks), bands, per_band)
 
     shared = buckets.groupBy("bucket").count().where("count > 1")
     members = materialize(join_exploded(buckets, shared, "bucket"), "shared_buckets")

@@ -86,7 +86,7 @@ class _Rehearsal:
     def cycle(self, systems: _Systems) -> tuple[_Systems, Proposals]:
         """The systems after all six steps, and what the steps proposed."""
         (register, persons, links, numbers, directory), run = systems, self._run
-        # Steps 1 and 2 touch different tables, and so do steps 4 and 5.
+        # Steps 1 and 2 touch different tables, and no step waits for step 4.
         (register, first), (links, persons, second) = concurrently(
             self.spark,
             lambda: run(self._step_1, register),
@@ -94,13 +94,12 @@ class _Rehearsal:
         )
         new_links, new_numbers, third = run(self._step_3, persons)
         links, numbers = run(self._add, links, new_links), run(self._add, numbers, new_numbers)
-        (directory, fourth), (register, fifth) = concurrently(
+        (directory, fourth), (register, numbers, last) = concurrently(
             self.spark,
             lambda: run(self._step_4, directory, persons),
-            lambda: run(self._step_5, register, numbers),
+            lambda: run(self._steps_5_and_6, register, numbers),
         )
-        numbers, sixth = run(self._step_6, register, numbers)
-        proposals = first | second | third | fourth | fifth | sixth
+        proposals = first | second | third | fourth | last
         return _Systems(register, persons, links, numbers, directory), proposals
 
     def resolved_offices(self, directory: SeatDirectory, persons: DataFrame) -> DataFrame:
@@ -112,6 +111,11 @@ class _Rehearsal:
         (fingerprint,) = stored.agg(_fingerprint(stored)).first()
         return self._by_content.setdefault((*rows.columns, fingerprint), stored)
 
+    def _register(self, persons: DataFrame) -> Snapshot:
+        """The register with these persons, and without any extract made of the earlier ones."""
+        fixed = {name: self.tables.table(name) for name in ("register_items", "register_numbers")}
+        return Snapshot(self.spark, tables=fixed).having(register_persons=persons)
+
     def _add(self, rows: DataFrame, more: DataFrame) -> DataFrame:
         return self._keep(stack(rows, more).distinct())
 
@@ -127,7 +131,7 @@ class _Rehearsal:
         return materialize(apply_gates(offices, directory.resolve(self.seats)), "resolved")
 
     def _step_1(self, register: DataFrame) -> tuple[DataFrame, Proposals]:
-        held = register_primary_ids(self.spark, self.tables.having(register_persons=register))
+        held = register_primary_ids(self.spark, self._register(register))
         updates = materialize(changes.register_id_updates(self.catalogue_ids, held), "updates")
         proposals = {"sync_register_catalogue_ids": (updates, "register_id")}
         return self._update(register, "catalogue_id", updates, "new_id"), proposals
@@ -169,18 +173,22 @@ class _Rehearsal:
         }
         return after_upload(directory, created), proposals
 
-    def _step_5(self, register: DataFrame, numbers: DataFrame) -> tuple[DataFrame, Proposals]:
-        live = register_live_links(self.spark, self.tables.having(register_persons=register))
+    def _steps_5_and_6(
+        self, register: DataFrame, numbers: DataFrame
+    ) -> tuple[DataFrame, DataFrame, Proposals]:
+        live = register_live_links(self.spark, self._register(register))
         compared = changes.compare_by_number(numbers, live)
         fills = materialize(changes.graph_id_fills(compared), "fills")
-        proposals = {"sync_register_graph_ids": (fills, "register_id")}
-        return self._update(register, "graph_id", fills, "graph_id"), proposals
+        register = self._update(register, "graph_id", fills, "graph_id")
 
-    def _step_6(self, register: DataFrame, numbers: DataFrame) -> tuple[DataFrame, Proposals]:
-        held = register_all_links(self.spark, self.tables.having(register_persons=register))
+        held = register_all_links(self.spark, self._register(register))
         swaps = materialize(changes.graph_number_replacements(held, numbers), "swaps")
-        numbers = changes.after_replacing(numbers, "reg_no", swaps, "old_no", "new_no")
-        return self._keep(numbers), {"sync_graph_register_numbers": (swaps, "graph_id")}
+        numbers = self._keep(changes.after_replacing(numbers, "reg_no", swaps, "old_no", "new_no"))
+        proposals = {
+            "sync_register_graph_ids": (fills, "register_id"),
+            "sync_graph_register_numbers": (swaps, "graph_id"),
+        }
+        return register, numbers, proposals
 
 
 def _unsettled(loop: list[Proposals], is_closed: bool) -> DataFrame:

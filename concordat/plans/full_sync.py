@@ -7,23 +7,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from concordat.extracts import catalogue, register
 from concordat.plans import identifiers, offices, persons
 from concordat.sinks.delivery import MANIFEST_SCHEMA, Delivery, destination
 from concordat.sources.snapshot import Inputs, Snapshot
+from concordat.storage.scratch import scratch_scope
 from concordat.translation.service import Translator
 
-_ALWAYS_READ = (
-    "register_items",
-    "register_persons",
-    "register_numbers",
-    "catalogue_items",
-    "catalogue_links",
-    "catalogue_corpus",
-    "person_export",
-    "office_export",
-    "graph_triples",
-    "lookup_responses",
-)
+
+def _check_inputs(tables: Snapshot, skip_offices: bool) -> None:
+    """Open every table that a step will read. Planning an extract opens those behind it."""
+    tables.require("person_export", "office_export", "graph_triples", "lookup_responses")
+    for extract in (
+        catalogue.catalogue_person_ids,
+        register.register_primary_ids,
+        register.register_live_links,
+        register.register_all_links,
+    ):
+        extract(tables.spark, tables)
+    if not skip_offices:
+        catalogue.exported_roles(tables)
 
 
 def run_full_sync(
@@ -44,16 +47,15 @@ def run_full_sync(
     step depends on.
     """
     tables = Snapshot.of(spark, inputs)
-    tables.require(*_ALWAYS_READ)
-    if not skip_offices:
-        tables.require("role_export" if tables.provides("role_export") else "catalogue_roles")
+    _check_inputs(tables, skip_offices)
     output_dir, run_date = destination(spark, output_dir, run_date)
     manifests = []
 
     def run(job: Callable[..., DataFrame], **options: object) -> None:
         delivery = Delivery(spark, job.__name__, output_dir, run_date)
         if redo or not delivery.is_complete():
-            job(spark, tables, output_dir, run_date, **options)
+            with scratch_scope(spark):
+                job(spark, tables, output_dir, run_date, **options)
         manifests.append(delivery.manifest_path)
 
     run(identifiers.sync_register_catalogue_ids)

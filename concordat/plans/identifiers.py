@@ -19,7 +19,6 @@ from concordat.extracts.register import (
 from concordat.links import changes, uploads
 from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery
-from concordat.sources.csv_files import HEADERLESS
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 
@@ -38,8 +37,8 @@ def sync_register_catalogue_ids(
     with Delivery(spark, "sync_register_catalogue_ids", output_dir, run_date, step_no=1) as out:
         extracts = concurrently(
             spark,
-            lambda: out.export("catalogue_ids", catalogue, HEADERLESS),
-            lambda: out.export("register_ids", register, HEADERLESS),
+            lambda: out.export("catalogue_person_ids", catalogue),
+            lambda: out.export("register_primary_ids", register),
         )
         out.sheet("key_findings", register_key_report(register_key_findings(*extracts)))
         updates = out.result(changes.register_id_updates(*extracts))
@@ -104,7 +103,7 @@ def sync_register_graph_ids(
         extracts = concurrently(
             spark,
             lambda: materialize(graph, "number_links"),
-            lambda: out.export("register_links", register),
+            lambda: out.export("register_live_links", register),
         )
         compared = out.result(changes.compare_by_number(*extracts))
         out.sheet("manual_repair", compared.where("status IN ('only_graph', 'conflict')"))
@@ -119,7 +118,7 @@ def sync_graph_register_numbers(
     tables = Snapshot.of(spark, inputs)
     graph, register = graph_number_links(spark, tables), register_all_links(spark, tables)
     with Delivery(spark, "sync_graph_register_numbers", output_dir, run_date, step_no=6) as out:
-        exported = out.export("register_links", register)
+        exported = out.export("register_all_links", register)
         replacements = out.result(changes.graph_number_replacements(exported, graph))
         out.upload(uploads.register_number_sheet(replacements))
     return out.rows

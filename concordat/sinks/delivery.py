@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from concordat.parallel import submit
 from concordat.sinks.text_files import write_csv, write_lines
 from concordat.sinks.uploads import Upload
-from concordat.sources.csv_files import COMMA, Dialect, read_by_position
+from concordat.sources.csv_files import read_by_position
+from concordat.sources.schemas import EXTRACTS
+from concordat.sources.snapshot import EXTRACT_DIALECTS
 from concordat.storage import files
 from concordat.storage.scratch import scratch_path, store
 
@@ -110,11 +112,11 @@ class Delivery:
         self.meanwhile(lambda: self.report(row_count=stored.count()))
         return stored
 
-    def export(self, name: str, rows: DataFrame, dialect: Dialect = COMMA) -> DataFrame:
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Write an extract as CSV and read it back, so that the job works on what it hands over."""
-        path = self.staging_path(self.dated(name, "csv"))
+        path, dialect = self.staging_path(f"{name}.csv"), EXTRACT_DIALECTS[name]
         write_csv(rows, path, dialect)
-        return read_by_position(self.spark, path, rows.schema, dialect)
+        return read_by_position(self.spark, path, EXTRACTS[name], dialect)
 
     def attach(self, name: str, rows: DataFrame) -> None:
         """Add a Parquet table."""

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.functions.documents import extract_json
+from concordat.functions.expressions import ColumnOrName
 from concordat.functions.text import without_prefix
 from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
-from concordat.vocabulary import ENTITY_URL
+from concordat.vocabulary import ENTITY_URL, Item, Prop
 
 _VARIABLES = ("person", "item", "catalogue", "number", "label", "alternative")
 _BINDINGS = f"array<struct<{', '.join(f'{name}: struct<value: string>' for name in _VARIABLES)}>>"
@@ -90,3 +91,36 @@ def parse_graph_downloads(
         out.quarantine("downloads", unreadable_downloads(parsed), "unreadable")
         out.result(flatten_bindings(parsed))
     return out.rows
+
+
+def graph_triples_from_downloads(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The statements that the readable downloads attest, in the shape of a graph dump.
+
+    They are all that the six steps read, so they can stand in where no dump is to be had.
+    """
+
+    def attests(query_name: str, statements: dict[str, ColumnOrName]) -> Column:
+        entries = F.map_from_arrays(F.lit(list(statements)), F.array(*statements.values()))
+        return F.when(F.col("query_name") == query_name, entries)
+
+    def is_a(class_qid: str) -> dict[str, Column]:
+        return {Prop.INSTANCE_OF: F.lit(class_qid)}
+
+    linked, labelled = {Prop.CATALOGUE_ID: "catalogue_id"}, {Prop.LABEL: "label"}
+    attested = F.coalesce(
+        attests("person_links", is_a(Item.HUMAN) | linked),
+        attests("number_links", {Prop.REGISTER_NO: "number_text"}),
+        attests("institutions", {Prop.INSTITUTION_ID: "number_text"}),
+        attests("dioceses", is_a(Item.DIOCESE) | linked | labelled | {Prop.ALIAS: "alias"}),
+        attests("institution_roles", is_a(Item.INSTITUTION_ROLE) | labelled),
+    )
+    parsed = with_bindings(saved_downloads(Snapshot.of(spark, inputs)))
+    # The downloads ask for labels only in languages that the steps treat like German.
+    language = F.when(F.col("pred") == Prop.LABEL, "de").alias("lang")
+    return (
+        flatten_bindings(parsed, "saved_at")
+        .select("graph_id", "saved_at", F.explode(attested).alias("pred", "obj"))
+        .dropna()
+        .groupBy(F.col("graph_id").alias("subj"), "pred", "obj", language)
+        .agg(F.min("saved_at").alias("edited_at"))
+    )

@@ -37,10 +37,10 @@ def check_freshness(
 
 
 def check_file_freshness(
-    spark: SparkSession, path: str, run_date: date | None = None, strict: bool = False
+    spark: SparkSession, inbox: str, run_date: date | None = None, strict: bool = False
 ) -> DataFrame:
-    """`check_freshness` for all files under `path`, by modification time. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    """`check_freshness` for all files in `inbox`, by modification time. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inbox)
     saved = listing.selectExpr("path", "modificationTime AS saved_at")
     return check_freshness(saved, run_date, strict)
 

@@ -36,7 +36,6 @@ TABLES = {
     "catalogue_links": _table(item_id=_LONG, authority_id=_INT, link_value=_TEXT),
     "catalogue_corpus": _table(item_id=_LONG, corpus_id=_TEXT, id_public=_TEXT),
     "catalogue_roles": _table(role_id=_LONG, role_name=_TEXT, graph_id=_TEXT),
-    "role_export": _table(role_id=_LONG, role_name=_TEXT, graph_id=_TEXT),
     "person_export": _table(
         catalogue_id=_TEXT,
         graph_id=_TEXT,
@@ -79,6 +78,17 @@ TABLES = {
     ),
 }
 
+# Query results that can be exported from the databases and given in place of their tables.
+EXTRACTS = {
+    "catalogue_person_ids": _table(item_id=_LONG, catalogue_id=_TEXT, reg_no=_TEXT),
+    "register_primary_ids": _table(
+        catalogue_id=_TEXT, register_id=_LONG, number_id=_LONG, reg_no=_TEXT
+    ),
+    "register_live_links": _table(graph_id=_TEXT, register_id=_LONG, reg_no=_TEXT),
+    "register_all_links": _table(graph_id=_TEXT, register_id=_LONG, reg_no=_TEXT, is_deleted=_INT),
+    "role_export": _table(role_id=_LONG, role_name=_TEXT, graph_id=_TEXT),
+}
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in another type."""

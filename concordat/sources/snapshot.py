@@ -9,19 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, NullType, StructType
 
 from concordat.sources import csv_files
-from concordat.sources.schemas import TABLES, SchemaError
+from concordat.sources.schemas import EXTRACTS, TABLES, SchemaError
 from concordat.storage import files
 
+_SCHEMAS = TABLES | EXTRACTS
 _CHAPTER_EXPORTS = ("person_export", "office_export")
 
+# How each extract is written as CSV. Their columns are read by position.
+EXTRACT_DIALECTS = {
+    "catalogue_person_ids": csv_files.HEADERLESS,
+    "register_primary_ids": csv_files.HEADERLESS,
+    "register_live_links": csv_files.COMMA,
+    "register_all_links": csv_files.COMMA,
+    "role_export": csv_files.NULL_AS_WORD,
+}
+
 
 class Snapshot:
     """The input tables in a folder, as attributes: `Snapshot(spark, folder).graph_triples`.
 
     Table NAME is the Parquet file or folder `NAME.parquet`, checked against its declared schema
-    on first use. The catalogue's exports may instead be `NAME.csv`, a file or a folder of files:
-    `person_export` and `office_export` with semicolons and a header, `role_export` with commas
-    and the word NULL. DataFrames given in `tables` take the place of files.
+    on first use. The person and office exports and the extracts may instead be `NAME.csv`, a file
+    or a folder of files. DataFrames given in `tables` take the place of files.
     """
 
     def __init__(
@@ -40,7 +49,7 @@ class Snapshot:
         return inputs if isinstance(inputs, Snapshot) else cls(spark, str(inputs))
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLES:
+        if name not in _SCHEMAS:
             raise AttributeError(name)
         return self.table(name)
 
@@ -78,14 +87,14 @@ class Snapshot:
         return path if self.folder and files.exists(self.spark, path) else None
 
     def _load(self, name: str) -> DataFrame:
-        schema = TABLES[name]
+        schema = _SCHEMAS[name]
         if path := self._find(name, "parquet"):
             return conform(self.spark.read.parquet(path), schema, path)
         path = self._find(name, "csv")
         if path and name in _CHAPTER_EXPORTS:
             return csv_files.fail_on_defects(csv_files.read_by_header(self.spark, path, schema))
-        if path and name == "role_export":
-            return csv_files.read_by_position(self.spark, path, schema, csv_files.NULL_AS_WORD)
+        if path and name in EXTRACTS:
+            return csv_files.read_by_position(self.spark, path, schema, EXTRACT_DIALECTS[name])
         raise FileNotFoundError(f"There is no table {name} in {self.folder}")
 
 

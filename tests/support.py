@@ -16,7 +16,6 @@ from concordat.sources.schemas import TABLES
 
 RUN_DATE = date(2025, 3, 10)
 SQL = expected_sql()
-STORED_TABLES = [name for name in TABLES if name != "role_export"]
 
 
 def at(minutes=0.0):
@@ -48,7 +47,7 @@ def arrow_table(name, records):
 def write_tables(folder, tables, base=None):
     """Write every input table: the given records, after those of `base` if there is one."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name in STORED_TABLES:
+    for name in TABLES:
         records = pq.read_table(base / f"{name}.parquet").to_pylist() if base else []
         table = arrow_table(name, [*records, *tables.get(name, [])])
         pq.write_table(table, Path(folder) / f"{name}.parquet")
@@ -58,7 +57,7 @@ def write_tables(folder, tables, base=None):
 def duck(folder):
     """An in-process DuckDB with a copy of the folder's tables."""
     connection = duckdb.connect()
-    for name in STORED_TABLES:
+    for name in TABLES:
         connection.read_parquet(f"{folder}/{name}.parquet").create(name)
     return connection
 

@@ -13,13 +13,12 @@ from concordat.plans.full_sync import run_full_sync
 from concordat.sinks.text_files import write_csv
 from concordat.sources.csv_files import NULL_AS_WORD, SEMICOLON
 from concordat.sources.freshness import StaleInputError
-from concordat.sources.schemas import SchemaError
+from concordat.sources.schemas import TABLES, SchemaError
 from concordat.sources.snapshot import Snapshot
 from concordat.storage.tables import StoredTable
 from tests.support import (
     RUN_DATE,
     SQL,
-    STORED_TABLES,
     assert_matches_sql,
     assert_rows,
     at,
@@ -75,7 +74,7 @@ def test_step_four_can_be_switched_off(spark, world, synced):
 
 
 def test_all_schemas_are_checked_before_any_write(spark, world, tmp_path):
-    for name in set(STORED_TABLES) - {"lookup_responses"}:
+    for name in set(TABLES) - {"lookup_responses"}:
         (tmp_path / f"{name}.parquet").symlink_to(Path(world) / f"{name}.parquet")
     spark.range(1).write.parquet(f"{tmp_path}/lookup_responses.parquet")
     with pytest.raises(SchemaError):
@@ -224,7 +223,22 @@ def test_all_of_step_four_runs_from_csv_saved_on_the_run_date(spark, csv_inputs,
     assert_rows(lines, [(0, 'Q1\tP165\tQ254893\tS601\t"A"')])
     assert len(list(tmp_path.glob(f"{RUN_DATE}/*/manifest.json"))) == 6
     summary = sheet_rows(next(tmp_path.glob(f"{RUN_DATE}/audit_offices-*/summary_*")))
-    assert summary == [{"check_name": "no_role_group", "findings": "1", "first_entities": "0"}]
+    assert {"check_name": "no_role_group", "findings": "1", "first_entities": "0"} in summary
+    assert sorted(row["findings"] for row in summary) == ["0"] * 8 + ["1"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        identifiers.sync_register_catalogue_ids,
+        identifiers.sync_register_graph_ids,
+        identifiers.sync_graph_register_numbers,
+    ],
+)
+def test_csv_extracts_can_stand_in_for_the_database_tables(spark, world, synced, job):
+    graph = {"graph_triples": Snapshot(spark, world).graph_triples}
+    extracts = Snapshot(spark, str(delivery(synced, job.__name__)), graph)
+    assert_matches_sql(job(spark, extracts), world, job.__name__)
 
 
 @pytest.mark.parametrize(
