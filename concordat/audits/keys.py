@@ -53,12 +53,12 @@ def audit_register_keys(
 ) -> DataFrame:
     """Deliver the null and repeated keys that must be repaired before step 1 is uploaded."""
     tables = Snapshot.of(spark, inputs)
-    extracts = concurrently(
-        spark,
-        lambda: materialize(catalogue_person_ids(spark, tables), "catalogue_ids"),
-        lambda: materialize(register_primary_ids(spark, tables), "register_ids"),
-    )
     with Delivery(spark, "audit_register_keys", output_dir, run_date) as out:
+        extracts = concurrently(
+            spark,
+            lambda: materialize(catalogue_person_ids(spark, tables), "catalogue_ids"),
+            lambda: materialize(register_primary_ids(spark, tables), "register_ids"),
+        )
         findings = out.result(register_key_findings(*extracts))
         out.sheet("key_findings", register_key_report(findings))
     return out.rows

@@ -68,9 +68,10 @@ def write_person_create_commands(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Deliver the command file for new persons on its own, and return each person's block."""
-    commands = creation_commands(materialize(new_persons(Snapshot.of(spark, inputs)), "persons"))
+    persons = new_persons(Snapshot.of(spark, inputs))
     line_count = F.regexp_count("commands", F.lit("\n")) + 1
     with Delivery(spark, "write_person_create_commands", output_dir, run_date) as out:
+        commands = creation_commands(materialize(persons, "persons"))
         out.upload(commands)
         blocks = commands.lines.withColumnRenamed("line", "commands")
         out.result(blocks.withColumn("line_count", line_count))

@@ -65,7 +65,7 @@ class _Rehearsal:
     def __init__(self, tables: Snapshot):
         self.spark, self.tables = tables.spark, tables
         self._by_content: dict[object, DataFrame] = {}
-        self._run = cache(lambda step, *inputs: step(*inputs))
+        self._once = cache(lambda step, *inputs: step(*inputs))
         source = (self.spark, tables)
         persons = tables.person_export.select("catalogue_id", "graph_id", "reg_no").distinct()
         persons = flag_key(persons, tables.office_export, "catalogue_id", into="has_office")
@@ -83,28 +83,38 @@ class _Rehearsal:
         )
         self.start = _Systems(*start)
 
+    def run(self, max_cycles: int) -> tuple[_Systems, list[Proposals], int | None]:
+        """The last state, each cycle's proposals, and after how many cycles that state recurs."""
+        systems, visited, history = self.start, [], []
+        while systems not in visited and len(visited) < max_cycles:
+            visited.append(systems)
+            systems, proposals = self.cycle(systems)
+            history.append(proposals)
+        period = len(visited) - visited.index(systems) if systems in visited else None
+        return systems, history, period
+
     def cycle(self, systems: _Systems) -> tuple[_Systems, Proposals]:
         """The systems after all six steps, and what the steps proposed."""
-        (register, persons, links, numbers, directory), run = systems, self._run
+        (register, persons, links, numbers, directory), once = systems, self._once
         # Steps 1 and 2 touch different tables, and no step waits for step 4.
         (register, first), (links, persons, second) = concurrently(
             self.spark,
-            lambda: run(self._step_1, register),
-            lambda: run(self._step_2, links, persons),
+            lambda: once(self._step_1, register),
+            lambda: once(self._step_2, links, persons),
         )
-        new_links, new_numbers, third = run(self._step_3, persons)
-        links, numbers = run(self._add, links, new_links), run(self._add, numbers, new_numbers)
+        new_links, new_numbers, third = once(self._step_3, persons)
+        links, numbers = once(self._add, links, new_links), once(self._add, numbers, new_numbers)
         (directory, fourth), (register, numbers, last) = concurrently(
             self.spark,
-            lambda: run(self._step_4, directory, persons),
-            lambda: run(self._steps_5_and_6, register, numbers),
+            lambda: once(self._step_4, directory, persons),
+            lambda: once(self._steps_5_and_6, register, numbers),
         )
         proposals = first | second | third | fourth | last
         return _Systems(register, persons, links, numbers, directory), proposals
 
     def resolved_offices(self, directory: SeatDirectory, persons: DataFrame) -> DataFrame:
         """The offices, with holders linked as far as `persons` are."""
-        return self._run(self._resolve, directory, persons)
+        return self._once(self._resolve, directory, persons)
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         stored = materialize(rows, "state")
@@ -191,8 +201,9 @@ class _Rehearsal:
         return register, numbers, proposals
 
 
-def _unsettled(loop: list[Proposals], is_closed: bool) -> DataFrame:
+def _unsettled(history: list[Proposals], period: int | None) -> DataFrame:
     """The records proposed in the cycles that repeat, and whether their proposals vary."""
+    loop = history[-(period or 1) :]
     proposed = [
         rows.groupBy(F.lit(job).alias("job_name"), F.col(key).cast("string").alias("record_id"))
         .agg(_fingerprint(rows).alias("content"))
@@ -200,7 +211,7 @@ def _unsettled(loop: list[Proposals], is_closed: bool) -> DataFrame:
         for job, (rows, key) in proposals.items()
     ]
     varies = has_several("content") | (F.count("*") < len(loop))
-    kinds = {"still_changing": F.lit(not is_closed), "oscillates": varies}
+    kinds = {"still_changing": F.lit(period is None), "oscillates": varies}
     behaviour = first_label(kinds, "repeats").alias("behaviour")
     return stack(*proposed).groupBy("job_name", "record_id").agg(behaviour)
 
@@ -219,22 +230,15 @@ def sync_until_stable(
     `max_cycles`, those of the last cycle are `still_changing`. The delivery also holds the
     systems' identifiers and the office statements as they are at the end.
     """
-    rehearsal = _Rehearsal(Snapshot.of(spark, inputs))
-    systems, visited, history = rehearsal.start, [], []
-    while systems not in visited and len(visited) < max_cycles:
-        visited.append(systems)
-        systems, proposals = rehearsal.cycle(systems)
-        history.append(proposals)
-    is_closed = systems in visited
-    loop = history[visited.index(systems) if is_closed else -1 :]
-
-    offices = with_statements(rehearsal.resolved_offices(systems.directory, systems.persons))
     with Delivery(spark, "sync_until_stable", output_dir, run_date) as out:
-        out.report(cycles=len(history), period=len(loop) if is_closed else None)
+        rehearsal = _Rehearsal(Snapshot.of(spark, inputs))
+        systems, history, period = rehearsal.run(max_cycles)
+        offices = with_statements(rehearsal.resolved_offices(systems.directory, systems.persons))
+        out.report(cycles=len(history), period=period)
         out.attach("final/register_persons", systems.register)
         out.attach("final/catalogue_persons", systems.persons)
         out.attach("final/person_links", systems.links)
         out.attach("final/number_links", systems.numbers)
         out.attach("final/offices", offices.select("office_id", "disposition", "line"))
-        out.result(_unsettled(loop, is_closed).withColumn("cycles", F.lit(len(history))))
+        out.result(_unsettled(history, period).withColumn("cycles", F.lit(len(history))))
     return out.rows

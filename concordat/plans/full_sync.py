@@ -71,4 +71,4 @@ def run_full_sync(
         run(offices.create_office_statements, resolved=resolved)
     run(identifiers.sync_register_graph_ids)
     run(identifiers.sync_graph_register_numbers)
-    return spark.read.schema(MANIFEST_SCHEMA).json(manifests)
+    return spark.read.schema(MANIFEST_SCHEMA).json(manifests).orderBy("step_no", "job_name")

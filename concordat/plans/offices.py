@@ -83,6 +83,10 @@ def create_missing_institutions(
     return out.rows
 
 
+def _resolved(tables: Snapshot, given: DataFrame | None) -> DataFrame:
+    return resolved_offices(tables) if given is None else given
+
+
 def _translated(
     items: DataFrame, tables: Snapshot, translator: Translator, out: Delivery
 ) -> DataFrame:
@@ -105,8 +109,8 @@ def create_missing_roles(
 ) -> DataFrame:
     """Step 4: the creation sheet for catalogue roles that offices use and the graph lacks."""
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
-    roles = creations.missing_roles(resolved_offices(tables) if resolved is None else resolved)
     with Delivery(spark, "create_missing_roles", output_dir, run_date, STEP, chapter) as out:
+        roles = creations.missing_roles(_resolved(tables, resolved))
         roles = out.result(_translated(roles, tables, translator, out))
         out.sheet("create_roles", creations.role_sheet(roles))
     return out.rows
@@ -124,9 +128,9 @@ def create_missing_institution_roles(
 ) -> DataFrame:
     """Step 4: the creation sheet for roles at institutions that the graph has no item for."""
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
-    items = creations.missing_role_items(resolved_offices(tables) if resolved is None else resolved)
     name = "create_missing_institution_roles"
     with Delivery(spark, name, output_dir, run_date, STEP, chapter) as out:
+        items = creations.missing_role_items(_resolved(tables, resolved))
         items = out.result(_translated(items, tables, translator, out))
         out.sheet("create_institution_roles", creations.role_item_sheet(items))
     return out.rows
@@ -145,15 +149,13 @@ def create_office_statements(
 
     Offices that passed all other gates but cannot be written down are quarantined with the reason.
     """
-    if resolved is None:
-        resolved = resolved_offices(Snapshot.of(spark, inputs).of_chapter("office_export", chapter))
-    offices = with_statements(resolved.where("disposition IN ('ready', 'bad_date')")).select(
-        "office_id", "catalogue_id", "date_begin", "date_end", "reason", "line"
-    )
-    offices = materialize(offices, "statements")
-    lines = offices.where("reason IS NULL").select("office_id", "line")
-    left_out = offices.where("reason IS NOT NULL").drop("line")
+    tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
+    columns = ("office_id", "catalogue_id", "date_begin", "date_end", "reason", "line")
     with Delivery(spark, "create_office_statements", output_dir, run_date, STEP, chapter) as out:
+        offices = _resolved(tables, resolved).where("disposition IN ('ready', 'bad_date')")
+        offices = materialize(with_statements(offices).select(*columns), "statements")
+        lines = offices.where("reason IS NULL").select("office_id", "line")
+        left_out = offices.where("reason IS NOT NULL").drop("line")
         out.upload(Upload("office_statements", "v1", lines, left_out))
         out.result(lines)
     return out.rows

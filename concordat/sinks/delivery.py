@@ -20,7 +20,7 @@ from concordat.sources.csv_files import read_by_position
 from concordat.sources.schemas import EXTRACTS
 from concordat.sources.snapshot import EXTRACT_DIALECTS
 from concordat.storage import files
-from concordat.storage.scratch import scratch_path, store
+from concordat.storage.scratch import scratch_path, scratch_scope, store
 
 logger = logging.getLogger(__name__)
 
@@ -39,8 +39,9 @@ class Delivery:
 
     Inside a `with` block, files are written to a hidden folder, side by side where nothing waits
     for them. Leaving the block moves the folder into place, superseding an earlier run of the
-    same date, and only then adds `manifest.json`, which marks it complete. Without `output_dir`,
-    the job is a trial whose files last as long as the application.
+    same date, and only then adds `manifest.json`, which marks it complete. Scratch tables made in
+    the block are removed. Without `output_dir`, the job is a trial whose files last as long as
+    the application.
     """
 
     def __init__(
@@ -71,7 +72,7 @@ class Delivery:
 
     @contextmanager
     def _publish(self) -> Iterator[Delivery]:
-        with files.staged(self.spark, self.path) as self._staging:
+        with scratch_scope(self.spark), files.staged(self.spark, self.path) as self._staging:
             with ThreadPoolExecutor() as self._pool:
                 yield self
             for write in self._writes:

@@ -11,7 +11,7 @@ from concordat.operators.ordering import first_rows
 from concordat.sources.csv_files import read_by_header, split_defects
 from concordat.sources.schemas import TABLES
 from concordat.storage import files
-from concordat.storage.scratch import materialize
+from concordat.storage.scratch import materialize, scratch_scope
 from concordat.storage.tables import StoredTable
 
 
@@ -25,11 +25,12 @@ def load_person_files(spark: SparkSession, inbox: str, store_dir: str) -> DataFr
 
     Malformed records go to the table `rejected_persons` with their file name.
     """
-    records = materialize(read_by_header(spark, inbox, TABLES["person_export"]), "person_records")
-    sound, defective = split_defects(records)
-    StoredTable(spark, f"{store_dir}/rejected_persons").replace(defective)
+    records = read_by_header(spark, inbox, TABLES["person_export"])
     persons = StoredTable(spark, f"{store_dir}/persons", partition_by=["chapter"])
-    persons.replace(_by_chapter(sound))
+    with scratch_scope(spark):
+        sound, defective = split_defects(materialize(records, "records"))
+        StoredTable(spark, f"{store_dir}/rejected_persons").replace(defective)
+        persons.replace(_by_chapter(sound))
     return persons.read()
 
 
@@ -48,17 +49,19 @@ def upsert_office_deliveries(
     for delivery in deliveries or files.list_names(spark, inbox):
         if offices.has(delivery):
             continue
-        sound, defective = split_defects(_office_records(spark, f"{inbox}/{delivery}"))
-        rejected.append(defective, label=delivery)
-        # Should one delivery contradict itself, the hash makes every attempt pick the same row.
-        arrived = first_rows(sound, ["office_id"], [F.xxhash64(*sound.columns)], 1, "copy_no")
-        known = offices.read() if offices.exists() else sound.where("false")
-        known = known.select("office_id", F.lit(True).alias("was_updated"))
-        arrived = arrived.drop("copy_no").join(known, "office_id", "left").fillna(False)
-        offices.upsert(_by_chapter(arrived), label=delivery)
+        path = f"{inbox}/{delivery}"
+        records = read_by_header(spark, path, TABLES["office_export"], required=["office_id"])
+        with scratch_scope(spark):
+            sound, defective = split_defects(materialize(records, "records"))
+            rejected.append(defective, label=delivery)
+            offices.upsert(_by_chapter(_as_changes(sound, offices)), label=delivery)
     return offices.read()
 
 
-def _office_records(spark: SparkSession, path: str) -> DataFrame:
-    records = read_by_header(spark, path, TABLES["office_export"], required=["office_id"])
-    return materialize(records, "office_records")
+def _as_changes(arrived: DataFrame, offices: StoredTable) -> DataFrame:
+    """One row per office that arrived, marked if the table already has it."""
+    # Should one delivery contradict itself, the hash makes every attempt pick the same row.
+    unique = first_rows(arrived, ["office_id"], [F.xxhash64(*arrived.columns)], 1, "copy_no")
+    known = offices.read() if offices.exists() else arrived.where("false")
+    known = known.select("office_id", F.lit(True).alias("was_updated"))
+    return unique.drop("copy_no").join(known, "office_id", "left").fillna(False)

@@ -17,7 +17,7 @@ from concordat.parallel import concurrently
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import scratch_path
 from concordat.storage.tables import StoredTable
-from concordat.streaming.batches import first_arrivals, for_each_batch
+from concordat.streaming.batches import for_each_batch
 from concordat.streaming.replay import replay
 
 
@@ -33,24 +33,32 @@ def exported_offices(spark: SparkSession, state_dir: str) -> StoredTable:
 def start_office_exports(
     tables: Snapshot, state_dir: str, offices: DataFrame
 ) -> list[StreamingQuery]:
-    """Append each office to one of the two outputs, once, however often it arrives."""
+    """Append each office to one of the two outputs, once, however often it arrives.
+
+    The output itself tells which offices have been seen, so the stream needs no other state.
+    """
     spark = tables.spark
+    exported = exported_offices(spark, state_dir)
     dioceses, directory = concurrently(
         spark, lambda: diocese_triples(tables.graph_triples), lambda: SeatDirectory.of(tables)
     )
 
-    def append(arrived: DataFrame, label: str) -> None:
+    def append(batch: DataFrame, label: str) -> None:
+        arrived = batch.distinct()
+        if exported.exists():
+            seen = exported.read(matching=batch.select("office_id"))
+            arrived = arrived.join(seen, "office_id", "left_anti")
         prepared, seats = concurrently(
             spark,
-            lambda: prepare(arrived, locate_dioceses(arrived, dioceses)),
-            lambda: directory.resolve(distinct_seats(arrived)),
+            lambda: prepare(arrived, locate_dioceses(batch, dioceses)),
+            lambda: directory.resolve(distinct_seats(batch)),
         )
         output = F.when(F.isnull("reason"), "statements").otherwise("held_back").alias("output")
         decided = with_statements(apply_gates(prepared, seats))
         decided = decided.select("office_id", "chapter", "disposition", "line", "reason", output)
-        exported_offices(spark, state_dir).append(decided, label)
+        exported.append(decided, label)
 
-    return [for_each_batch(spark, first_arrivals(offices, "office_id"), state_dir, append)]
+    return [for_each_batch(spark, offices, state_dir, append)]
 
 
 def stream_office_exports(

@@ -16,7 +16,6 @@ from concordat.streaming.batches import watch
 
 MIN_BATCHES = 3
 ROWS_PER_BATCH = 2_000_000_000
-MIN_STATE_PARTITIONS = 4
 ROWS_PER_STATE_PARTITION = 1_000_000
 
 
@@ -44,7 +43,8 @@ def _write_backlog(rows: DataFrame, row_count: int, order_by: str, folder: str)
 
 def _stream_session(spark: SparkSession, row_count: int) -> SparkSession:
     """A stream's state keeps the layout it starts with, so that is chosen to fit the table."""
-    partitions = max(MIN_STATE_PARTITIONS, math.ceil(row_count / ROWS_PER_STATE_PARTITION))
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, math.ceil(row_count / ROWS_PER_STATE_PARTITION))
     settings = {
         **STATE_ON_DISK,
         "spark.sql.shuffle.partitions": str(partitions),

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery
 from concordat.sinks.text_files import write_lines
-from concordat.storage.scratch import materialize
+from concordat.storage import files
+from concordat.storage.scratch import materialize, scratch_scope
 from concordat.storage.tables import StoredTable
 from tests.support import RUN_DATE, assert_rows, delivery, manifest, part_lines
 
@@ -26,6 +28,16 @@ def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
     assert stored.count() == 3
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file():
+        return materialize(spark.range(1), "numbers").inputFiles()[0]
+
+    outer = scratch_file()
+    with scratch_scope(spark):
+        inner = [scratch_file(), *concurrently(spark, scratch_file)]
+    assert [files.exists(spark, path) for path in (outer, *inner)] == [True, False, False]
+
+
 @pytest.mark.parametrize("compact_after", [64, 2])
 def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, pairs, compact_after):
     table = StoredTable(spark, str(tmp_path), ["k"], compact_after=compact_after)
@@ -75,9 +87,9 @@ def test_every_text_file_is_framed_and_keeps_blocks_together(spark, tmp_path, se
     settings({"spark.sql.files.maxRecordsPerFile": "3"})
     blocks = spark.range(50).selectExpr("concat('open ', id, '\\nclose ', id) AS line")
     write_lines(blocks, f"{tmp_path}/text", "zz first", "aa last", rows_per_file=10)
-    files, seen = part_lines(tmp_path / "text"), []
-    assert len(files) == 5
-    for first, *body, last in files:
+    parts, seen = part_lines(tmp_path / "text"), []
+    assert len(parts) == 5
+    for first, *body, last in parts:
         assert (first, last) == ("zz first", "aa last")
         assert [line.replace("open", "close") for line in body[::2]] == body[1::2]
         seen += body[::2]

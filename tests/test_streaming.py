@@ -6,10 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from concordat.sources.snapshot import Snapshot
 from concordat.storage.tables import StoredTable
 from concordat.streaming import graph, lookups, offices
 from concordat.streaming.batches import watch
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, response, triple
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    response,
+    triple,
+    write_tables,
+)
 
 
 def feed(spark, folder, table, start, *arrivals):
@@ -62,6 +71,18 @@ def test_a_late_earlier_claim_corrects_an_alert(spark, tmp_path):
     assert_rows(alerts, [("P471", "7", 3, "Q3", "Q1", at(5))])
 
 
+def test_an_office_that_arrives_again_is_not_appended_again(spark, tmp_path):
+    roles = [{"role_id": 1, "role_name": "Kardinal", "graph_id": "Q2"}]
+    tables = Snapshot(spark, write_tables(tmp_path / "tables", {"catalogue_roles": roles}))
+    ready = {"office_id": 1, "role_name": "Kardinal", "catalogue_id": "A", "graph_id": "Q1"}
+    start = partial(offices.start_office_exports, tables, str(tmp_path))
+    feed(spark, tmp_path, "office_export", start, [ready, ready], [{"office_id": 2}, ready])
+    assert_rows(
+        offices.exported_offices(spark, str(tmp_path)).read().select("office_id", "output"),
+        [(1, "statements"), (2, "held_back")],
+    )
+
+
 @pytest.mark.parametrize(
     "job",
     [
