@@ -2,27 +2,81 @@
 
 from concordat.offices.passes import office_export_passes
 from concordat.plans.convergence import sync_until_stable
-from tests.support import (
-    RUN_DATE,
-    SQL,
-    assert_rows,
-    bag,
-    delivery,
-    duck,
-    manifest,
-    triple,
-    write_tables,
-)
-
-UPLOAD_CREATIONS = """
-INSERT INTO graph_triples
-SELECT 'I' || institution_id, 'P471', institution_id::VARCHAR, NULL, now()
-FROM institutions WHERE NOT already_in_graph
-UNION
-SELECT 'S' || label_de, unnest(['P2', 'label']), unnest(['Q257052', label_de]), 'de', now()
-FROM institution_roles WHERE NOT unfindable;
-UPDATE catalogue_roles SET graph_id = 'R' || role_id WHERE role_id IN (SELECT role_id FROM roles)
-"""
+from tests.support import RUN_DATE, SQL, assert_rows, delivery, duck, manifest, triple, write_tables
+
+SET_REGISTER_COLUMN = """
+    UPDATE register_persons r SET {0} = agreed FROM (
+        SELECT register_id, min({1}) AS agreed FROM proposed
+        GROUP BY ALL HAVING count(DISTINCT {1}) = 1
+    ) p WHERE p.register_id = r.register_id"""
+ADD = "INSERT INTO graph_triples SELECT {}, '{}', {}, 'de', now() FROM proposed WHERE {};"
+REMOVE = "DELETE FROM graph_triples USING proposed WHERE (subj, pred, obj) = (graph_id, '{}', {});"
+LINK = """
+    UPDATE office_export o SET graph_id = (
+        SELECT min(graph_id) FROM person_export p WHERE p.catalogue_id = o.catalogue_id
+    ) WHERE office_id IN (FROM unlinked_offices)"""
+NEW_PERSON = "'new-person:' || catalogue_id"
+
+# For each job, in the order of the steps: the column that names a record, and what uploading the
+# job's result, the table `proposed`, does to the input tables.
+UPLOADS = {
+    "sync_register_catalogue_ids": (
+        "register_id",
+        SET_REGISTER_COLUMN.format("catalogue_id", "new_id"),
+    ),
+    "sync_graph_catalogue_ids": (
+        "graph_id",
+        REMOVE.format("P601", "old_id") + ADD.format("graph_id", "P601", "new_id", "true"),
+    ),
+    "backfill_catalogue_links": (
+        "catalogue_id",
+        f"""
+        INSERT INTO person_export SELECT e.* REPLACE (p.graph_id AS graph_id)
+        FROM person_export e JOIN proposed p USING (catalogue_id) WHERE e.graph_id IS NULL;
+        DELETE FROM person_export
+        WHERE graph_id IS NULL AND catalogue_id IN (SELECT catalogue_id FROM proposed); {LINK}""",
+    ),
+    "create_missing_persons": (
+        "catalogue_id",
+        ADD.format(NEW_PERSON, "P2", "'Q7'", "true")
+        + ADD.format(NEW_PERSON, "P601", "catalogue_id", "true")
+        + ADD.format(NEW_PERSON, "P472", "reg_no", "reg_no IS NOT NULL"),
+    ),
+    "create_missing_institutions": (
+        "institution_id",
+        ADD.format("'I' || institution_id", "P471", "institution_id", "NOT already_in_graph"),
+    ),
+    "create_missing_roles": (
+        "role_id",
+        "UPDATE catalogue_roles SET graph_id = 'R' WHERE role_id IN (SELECT role_id FROM proposed)",
+    ),
+    "create_missing_institution_roles": (
+        "label_de",
+        ADD.format("'S' || label_de", "P2", "'Q257052'", "NOT unfindable")
+        + ADD.format("'S' || label_de", "label", "label_de", "NOT unfindable"),
+    ),
+    "sync_register_graph_ids": ("register_id", SET_REGISTER_COLUMN.format("graph_id", "graph_id")),
+    "sync_graph_register_numbers": (
+        "graph_id",
+        REMOVE.format("P472", "old_no") + ADD.format("graph_id", "P472", "new_no", "true"),
+    ),
+}
+JOBS = list(UPLOADS)
+CREATIONS = JOBS[4:7]
+STEPS = [JOBS[:1], JOBS[1:3], JOBS[3:4], CREATIONS, JOBS[7:8], JOBS[8:]]
+
+
+def upload(tables, *jobs):
+    """Run the jobs on the same state, then upload all results. Returns the records concerned."""
+    results = {job: tables.sql(SQL[job]).to_arrow_table() for job in jobs}
+    records = []
+    for job, result in results.items():
+        key, effect = UPLOADS[job]
+        wanted = "status = 'fill'" if job == "sync_register_graph_ids" else "true"
+        tables.from_arrow(result).filter(wanted).create_view("proposed")
+        records += tables.sql(f"SELECT DISTINCT '{job}', {key}::VARCHAR FROM proposed").fetchall()
+        tables.execute(effect)
+    return records
 
 
 def test_passes_equal_four_resolutions_with_uploads_in_between(spark, world, tmp_path):
@@ -30,9 +84,7 @@ def test_passes_equal_four_resolutions_with_uploads_in_between(spark, world, tmp
     for _ in range(4):
         resolved = tables.sql(SQL["resolve_offices"])
         passes.append(dict(resolved.select("office_id, disposition").fetchall()))
-        for name in ("institutions", "roles", "institution_roles"):
-            tables.execute(f"CREATE OR REPLACE TABLE {name} AS {SQL[f'create_missing_{name}']}")
-        tables.execute(UPLOAD_CREATIONS)
+        upload(tables, *CREATIONS)
 
     def ready_pass(office):
         return next((n for n, gates in enumerate(passes, 1) if gates[office] == "ready"), None)
@@ -98,6 +150,13 @@ def test_only_records_that_never_settle_are_reported(spark, tmp_path):
     assert_rows(offices, [(1, "ready"), (2, "missing_role")])
 
 
-def test_a_rehearsal_cut_short_says_so(spark, tmp_path):
-    unsettled = sync_until_stable(spark, troubled_systems(tmp_path), max_cycles=1)
-    assert set(bag(unsettled, ["behaviour", "cycles"])) == {("still_changing", 1)}
+def test_a_rehearsal_cut_short_equals_running_and_uploading_every_job(spark, world):
+    tables = duck(world)
+    unlinked = tables.sql("SELECT office_id FROM office_export WHERE graph_id IS NULL")
+    unlinked.create("unlinked_offices")
+    for _ in range(3):
+        proposed = [record for jobs in STEPS for record in upload(tables, *jobs)]
+    assert_rows(
+        sync_until_stable(spark, world, max_cycles=3),
+        [(*record, "still_changing", 3) for record in proposed],
+    )

@@ -6,7 +6,8 @@ import pytest
 
 from concordat.cli import commands
 from concordat.links.verification import lookup_answer_history
-from tests.support import SQL, assert_matches_sql, plan_of, write_tables
+from concordat.operators.ordering import MAX_GROUP_ROWS
+from tests.support import SQL, assert_matches_sql, plan_of, triple, write_tables
 
 QUERIES = commands()
 EXACT = [name for name in QUERIES if name in SQL]
@@ -51,3 +52,26 @@ def test_the_history_of_a_busy_id_is_the_same_when_cut_into_slices(spark, world,
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     history = lookup_answer_history(spark, world, max_group_rows=2)
     assert_matches_sql(history, world, "lookup_answer_history")
+
+
+@pytest.mark.parametrize(
+    "name", ["rank_person_offices", "summarize_person_offices", "office_succession"]
+)
+def test_one_person_in_one_seat_may_hold_most_offices(spark, tmp_path, settings, name):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    offices = [
+        {
+            "office_id": n,
+            "catalogue_id": "busy" if n >= 100 else f"other {n % 7}",
+            "role_name": "Abt",
+            "role_group_qid": "Q648233",
+            "institution": "Aa",
+            "date_begin": str(1000 + n % 900),
+            "date_end": str(1000 + n % 900 + n % 7),
+            "date_sort_key": n % 11 or None,
+        }
+        for n in range(MAX_GROUP_ROWS + 200)
+    ]
+    seat = [triple("Q1", "P2", "Q257052"), triple("Q1", "label", "Abt Aa", "de")]
+    folder = write_tables(tmp_path, {"office_export": offices, "graph_triples": seat})
+    assert_matches_sql(QUERIES[name](spark, folder), folder, name)
