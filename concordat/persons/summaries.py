@@ -58,14 +58,15 @@ def summarize_person_offices(spark: SparkSession, inputs: Inputs) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("best", "description"))).alias("leading"))
     )
     group = F.col("role_group_qid")
+    held = (F.when(F.bool_or(group == qid), qid) for qid in sorted(EXPORTED_ROLE_GROUPS))
     totals = offices.groupBy("catalogue_id").agg(
         F.count_distinct("office_id").alias("offices"),
-        F.collect_set(F.when(group.isin(*EXPORTED_ROLE_GROUPS), group)).alias("groups"),
+        F.concat_ws(",", *held).alias("role_groups"),
     )
     return totals.join(leading, "catalogue_id").select(
         "catalogue_id",
         "offices",
         F.array_join("leading.description", ", ").alias("summary"),
         F.col("leading")[0]["best"]["role_group_en"].alias("top_group_en"),
-        F.array_join(F.sort_array("groups"), ",").alias("role_groups"),
+        "role_groups",
     )

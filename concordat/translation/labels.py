@@ -62,11 +62,14 @@ def english_labels(
     translator: Translator = Translator(),
     drafts_dir: str | None = None,
 ) -> DataFrame:
-    """For each distinct `label_de`: its `glossary_en`, its `label_en` and that label's `origin`."""
+    """For each distinct `label_de`: its `glossary_en`, its `label_en` and that label's `origin`.
+
+    Each translator has its own drafts in `drafts_dir`, so a stand-in's never block a better one's.
+    """
     spark = labels.sparkSession
     wanted = labels.select("label_de").where("label_de IS NOT NULL").distinct()
     looked_up = materialize(_with_glossary(wanted, triples), "glossary")
-    drafts = StoredTable(spark, drafts_dir or scratch_path(spark, "drafts"))
+    drafts = StoredTable(spark, f"{drafts_dir or scratch_path(spark, 'drafts')}/{translator.name}")
     store_drafts(looked_up.where("glossary_en IS NULL").select("label_de"), translator, drafts)
 
     origins = {"glossary": F.isnotnull("glossary_en"), "draft": F.isnotnull("draft_en")}

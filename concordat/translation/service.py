@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -35,6 +36,12 @@ class Translator:
     batch_size: int = 100
     max_attempts: int = 10
 
+    @property
+    def name(self) -> str:
+        """The name of the function, or of its class, in a form that can name a folder."""
+        named = self.translate if hasattr(self.translate, "__name__") else type(self.translate)
+        return re.sub(r"\W+", "-", f"by {named.__module__} {named.__name__}")
+
     @property
     def tasks(self) -> int | None:
         """How many tasks may call the service; None if there is no limit."""

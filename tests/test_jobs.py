@@ -268,3 +268,16 @@ def test_the_command_line_delivers_jobs_and_reports(spark, world, tmp_path, comm
     cli.run(spark, cli.build_parser().parse_args(line))
     delivered = spark.read.parquet(str(delivery(tmp_path, command) / "rows"))
     assert_matches_sql(delivered, world, command)
+
+
+def test_the_command_line_takes_a_translator(spark, tmp_path):
+    folder = write_tables(tmp_path, {"office_export": [{"office_id": 1, "role_name": "Abt"}]})
+    line = ["translate_labels", "--input", folder, "--output", f"{tmp_path}/out"]
+    not_a_translator = ["--translator", "builtins:len", "--calls-per-minute", "60000"]
+    labels = cli.run(spark, cli.build_parser().parse_args(line + not_a_translator))
+    assert_rows(labels, [("Abt", None, None, "failed")])
+
+
+def test_the_readme_names_every_command():
+    readme = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
+    assert [name for name in cli.commands() if f"`{name}`" not in readme] == []

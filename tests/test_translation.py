@@ -35,6 +35,7 @@ def test_only_unknown_labels_are_sent_and_only_failures_are_sent_again(spark, tm
     triples = Snapshot(spark, write_tables(tmp_path, {"graph_triples": known})).graph_triples
     labels = spark.createDataFrame([("Abt",), ("neu",), ("neu",), ("leer",), (None,)], ["label_de"])
     translator = Translator(logging_translator(tmp_path / "log"))
+    english_labels(labels, triples, drafts_dir=f"{tmp_path}/drafts")
     for _ in range(2):
         assert_rows(
             english_labels(labels, triples, translator, f"{tmp_path}/drafts"),
