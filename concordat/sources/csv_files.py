@@ -14,26 +14,23 @@ from pyspark.sql.types import StringType, StructField, StructType
 from concordat.functions.expressions import any_of, first_label
 from concordat.operators.joins import stack
 from concordat.sources.schemas import SchemaError
+from concordat.storage import files
 
 _RAW = "_unparsed"
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """A flavour of UTF-8 CSV. In all of them, quotes are doubled and white space is kept.
-
-    Without a `line_end`, each file's first line break tells. That is safe only after a header.
-    """
+    """A flavour of UTF-8 CSV. In all of them, quotes are doubled and white space is kept."""
 
     separator: str = ","
     header: bool = True
     null_token: str = ""
-    line_end: str | None = None
 
     @property
     def options(self) -> dict[str, str | bool]:
         """The options that Spark's reader and writer share."""
-        options = {
+        return {
             "sep": self.separator,
             "header": self.header,
             "nullValue": self.null_token,
@@ -41,11 +38,10 @@ class Dialect:
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
-        return options | ({"lineSep": self.line_end} if self.line_end else {})
 
 
 COMMA = Dialect()
-HEADERLESS = Dialect(header=False, line_end="\n")
+HEADERLESS = Dialect(header=False)
 NULL_AS_WORD = Dialect(null_token="NULL")
 SEMICOLON = Dialect(separator=";")
 
@@ -57,8 +53,8 @@ def read_by_position(
 
     Empty fields and the null token become null. A malformed record fails the job.
     """
-    reader = spark.read.schema(schema).options(**dialect.options)
-    return reader.csv(path, multiLine=True, mode="FAILFAST", emptyValue=dialect.null_token)
+    reader = spark.read.schema(schema).options(**dialect.options, emptyValue=dialect.null_token)
+    return reader.csv(path, multiLine=True, mode="FAILFAST", lineSep=_line_end(spark, path))
 
 
 def read_by_header(
@@ -98,6 +94,18 @@ def fail_on_defects(records: DataFrame) -> DataFrame:
     return checked.drop("file_name", "defect", "record")
 
 
+def _line_end(spark: SparkSession, path: str) -> str | None:
+    """How the export ends its lines, judged by a file's last line.
+
+    Spark judges by the first line break, which without a header may lie inside a value.
+    """
+    for uri in spark.read.text(path).inputFiles():
+        ending = files.last_bytes(spark, unquote(uri), 2)
+        if ending.endswith(b"\n"):
+            return "\r\n" if ending == b"\r\n" else "\n"
+    return None
+
+
 def _files_by_header(
     spark: SparkSession, path: str, dialect: Dialect, column: str
 ) -> list[tuple[list[str], list[str]]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,22 +63,24 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
     draft = _hidden_sibling(path, "draft")
     filesystem, location = _locate(spark, draft)
-    stream = filesystem.create(location, False)
-    try:
+    with closing(filesystem.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     move(spark, draft, path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a file made by `write_note`."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.open(location)
-    try:
+    with closing(filesystem.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def last_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The end of a file, without reading the rest."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        stream.seek(max(0, filesystem.getFileStatus(location).getLen() - count))
+        return bytes(stream.readAllBytes())
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from datetime import date
 
 import pytest
@@ -34,11 +35,23 @@ def export_file(path, table, *records, order=list):
     "dialect", [csv_files.COMMA, csv_files.HEADERLESS, csv_files.NULL_AS_WORD, csv_files.SEMICOLON]
 )
 def test_text_survives_being_written_and_read(spark, tmp_path, dialect):
-    rows = spark.createDataFrame([(text, text) for text in TEXTS], "a string, b string")
+    rng = random.Random(1)
+    noise = ["".join(rng.choices('"\\;,\r\n\t #a\'', k=rng.randrange(6))) for _ in range(5_000)]
+    texts = TEXTS + noise
+    rows = spark.createDataFrame(list(zip(texts, reversed(texts))), "a string, b string")
     write_csv(rows, f"{tmp_path}/rows", dialect)
-    kept = [None if text in ("", dialect.null_token) else text for text in TEXTS]
+    kept = [None if text in ("", dialect.null_token) else text for text in texts]
     read = csv_files.read_by_position(spark, f"{tmp_path}/rows", rows.schema, dialect)
-    assert_rows(read, zip(kept, kept))
+    assert_rows(read, zip(kept, reversed(kept)))
+    if dialect == csv_files.SEMICOLON:
+        read = csv_files.read_by_header(spark, f"{tmp_path}/rows", rows.schema)
+        assert_rows(csv_files.fail_on_defects(read), zip(kept, reversed(kept)))
+
+
+def test_an_extract_may_end_its_lines_as_windows_does(spark, tmp_path):
+    (tmp_path / "catalogue_person_ids.csv").write_bytes(b'1,"a\nb",n1\r\n2,c,\r\n')
+    extract = Snapshot(spark, str(tmp_path)).catalogue_person_ids
+    assert_rows(extract, [(1, "a\nb", "n1"), (2, "c", None)])
 
 
 def test_columns_are_bound_by_each_file_s_own_header(spark, tmp_path):
