@@ -108,3 +108,15 @@ def resolved_offices(tables: Snapshot) -> DataFrame:
         return directory.resolve(seats)
 
     return apply_gates(*concurrently(spark, lambda: prepared_offices(tables), resolved_seats))
+
+
+def resolved_kinds(tables: Snapshot) -> DataFrame:
+    """`resolved_offices` with ids, holders and dates blanked, so that like offices share a row.
+
+    That is enough to tell which roles and role items are missing, and far less to shuffle.
+    """
+    ignored = ("office_id", "catalogue_id", "chapter", "date_begin", "date_end")
+    blanks = dict.fromkeys(ignored, F.lit(None).cast("string"))
+    any_holder = {"graph_id": F.when(F.isnotnull("graph_id"), "")}
+    kinds = tables.office_export.withColumns(blanks | any_holder)
+    return resolved_offices(tables.having(office_export=kinds))

@@ -51,20 +51,20 @@ def run_full_sync(
     output_dir, run_date = destination(spark, output_dir, run_date)
     manifests = []
 
-    def run(job: Callable[..., DataFrame], **options: object) -> None:
+    def run(job: Callable[..., DataFrame], **options: object) -> Delivery:
         delivery = Delivery(spark, job.__name__, output_dir, run_date)
         if redo or not delivery.is_complete():
             with scratch_scope(spark):
                 job(spark, tables, output_dir, run_date, **options)
         manifests.append(delivery.manifest_path)
+        return delivery
 
     run(identifiers.sync_register_catalogue_ids)
-    run(identifiers.sync_graph_catalogue_ids)
-    run(identifiers.backfill_catalogue_links)
+    replacements = run(identifiers.sync_graph_catalogue_ids).rows
+    run(identifiers.backfill_catalogue_links, replacements=replacements)
     run(persons.create_missing_persons)
     if not skip_offices:
-        run(offices.resolve_offices, allow_stale=allow_stale)
-        resolved = offices.stored_resolution(spark, output_dir, run_date)
+        resolved = run(offices.resolve_offices, allow_stale=allow_stale).rows
         run(offices.create_missing_institutions, resolved=resolved)
         run(offices.create_missing_roles, resolved=resolved, translator=translator)
         run(offices.create_missing_institution_roles, resolved=resolved, translator=translator)

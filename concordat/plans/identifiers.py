@@ -69,18 +69,21 @@ def backfill_catalogue_links(
     run_date: date | None = None,
     *,
     fresh_graph: Inputs | None = None,
+    replacements: DataFrame | None = None,
 ) -> DataFrame:
     """Step 2, second half: the back-links that catalogue persons lack, as a sheet and a script.
 
     `fresh_graph` holds the graph's triples as dumped after the upload of the first half. Without
-    it, the effect of that upload is computed.
+    it, the effect of that upload is computed, from the first half's `replacements` if given.
     """
     tables = Snapshot.of(spark, inputs)
     with Delivery(spark, "backfill_catalogue_links", output_dir, run_date, step_no=2) as out:
-        if fresh_graph is None:
-            links = changes.ChangeSets(tables).uploaded_links()
-        else:
+        if fresh_graph is not None:
             links = graph_person_links(spark, fresh_graph)
+        elif replacements is not None:
+            links = changes.links_after_upload(graph_person_links(spark, tables), replacements)
+        else:
+            links = changes.ChangeSets(tables).uploaded_links()
         persons, links = tables.person_export, materialize(links, "links")
         out.sheet("link_findings", crosswalk_report(link_findings(links, persons)))
         backlinks = out.result(changes.missing_backlinks(links, persons))

@@ -14,7 +14,7 @@ from concordat.audits.offices import audit_offices
 from concordat.offices import creations
 from concordat.offices.export import distinct_offices
 from concordat.offices.places import attach_institutions, institutions_by_id
-from concordat.offices.resolution import DISPOSITIONS, FINDINGS, resolved_offices
+from concordat.offices.resolution import DISPOSITIONS, FINDINGS, resolved_kinds, resolved_offices
 from concordat.offices.statements import with_statements
 from concordat.operators.joins import join
 from concordat.parallel import concurrently
@@ -83,10 +83,6 @@ def create_missing_institutions(
     return out.rows
 
 
-def _resolved(tables: Snapshot, given: DataFrame | None) -> DataFrame:
-    return resolved_offices(tables) if given is None else given
-
-
 def _translated(
     items: DataFrame, tables: Snapshot, translator: Translator, out: Delivery
 ) -> DataFrame:
@@ -110,7 +106,8 @@ def create_missing_roles(
     """Step 4: the creation sheet for catalogue roles that offices use and the graph lacks."""
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
     with Delivery(spark, "create_missing_roles", output_dir, run_date, STEP, chapter) as out:
-        roles = creations.missing_roles(_resolved(tables, resolved))
+        resolved = resolved_kinds(tables) if resolved is None else resolved
+        roles = creations.missing_roles(resolved)
         roles = out.result(_translated(roles, tables, translator, out))
         out.sheet("create_roles", creations.role_sheet(roles))
     return out.rows
@@ -130,7 +127,8 @@ def create_missing_institution_roles(
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
     name = "create_missing_institution_roles"
     with Delivery(spark, name, output_dir, run_date, STEP, chapter) as out:
-        items = creations.missing_role_items(_resolved(tables, resolved))
+        resolved = resolved_kinds(tables) if resolved is None else resolved
+        items = creations.missing_role_items(resolved)
         items = out.result(_translated(items, tables, translator, out))
         out.sheet("create_institution_roles", creations.role_item_sheet(items))
     return out.rows
@@ -152,7 +150,8 @@ def create_office_statements(
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
     columns = ("office_id", "catalogue_id", "date_begin", "date_end", "reason", "line")
     with Delivery(spark, "create_office_statements", output_dir, run_date, STEP, chapter) as out:
-        offices = _resolved(tables, resolved).where("disposition IN ('ready', 'bad_date')")
+        resolved = resolved_offices(tables) if resolved is None else resolved
+        offices = resolved.where("disposition IN ('ready', 'bad_date')")
         offices = materialize(with_statements(offices).select(*columns), "statements")
         lines = offices.where("reason IS NULL").select("office_id", "line")
         left_out = offices.where("reason IS NOT NULL").drop("line")
