@@ -1,7 +1,7 @@
 """The command line: `python -m concordat COMMAND --input FOLDER --output FOLDER`.
 
-Every public function of the package that takes `(spark, inputs, ...)` is a command. Its docstring
-is the help text, and its further parameters are the options.
+Every public function of the job packages that takes `(spark, inputs, ...)` is a command. Its
+docstring is the help text, and its further parameters are the options.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,17 +24,37 @@ from concordat.translation.service import Translator, keep_german
 
 Command = Callable[..., DataFrame]
 
+_JOB_PACKAGES = (
+    "audits",
+    "extracts",
+    "identity",
+    "learning",
+    "links",
+    "offices",
+    "persons",
+    "plans",
+    "profiling",
+    "sources",
+    "streaming",
+    "translation",
+)
 _INPUTS = ("inputs", "inbox")
 _OUTPUTS = ("output_dir", "store_dir", "state_dir")
 _OPTION_TYPES = {"int": int, "float": float, "str | None": str, "Inputs | None": str}
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"concordat.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module.name)
+
+
 def commands() -> dict[str, Command]:
     """All commands by name."""
     found = {}
-    for module in pkgutil.walk_packages(concordat.__path__, "concordat."):
-        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        for name, function in members:
+    for module in _job_modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             leading = list(inspect.signature(function).parameters)[:2]
             if not name.startswith("_") and leading in [["spark", source] for source in _INPUTS]:
                 found[name] = function

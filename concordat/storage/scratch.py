@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from concordat.storage import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
 _own_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -25,8 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="concordat-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def _own_folder(spark: SparkSession) -> str:
@@ -55,6 +58,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action within the block as soon as it ends.
+
+    Otherwise they stay until the next garbage collection, and a job of many steps needs the disk
+    of all of them at once.
+    """
+    with _lock:
+        is_ours = spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        if is_ours:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            if _cleanup_users[spark] > 1:
+                _cleanup_users[spark] -= 1
+            elif is_ours:
+                del _cleanup_users[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
     rows.write.parquet(path, partitionBy=partition_by)
