@@ -11,12 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concordat.llm.bit_slices import top_inner_products
+from concordat.llm.hilbert import nearest_neighbours
+from concordat.llm.jaccard import jaccard_classes
 from concordat.llm.language import identify_languages, train_languages
 from concordat.llm.licenses import scan_licenses
+from concordat.llm.lines import dedup_lines
+from concordat.llm.mixing import cyclic_weights, plan_mix
 from concordat.llm.pieces import round_trip
 from concordat.llm.quality import score_quality, train_quality
-from concordat.llm.toxicity import score_toxicity, train_toxicity
+from concordat.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
+IS_QUERY = "vec_id % 50 = 0"
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 
@@ -41,6 +47,36 @@ def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that are within two edits of an earlier line."""
+    return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id", "text", "size(removed_lines) AS n_removed", "removed_lines"
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words taken from every document when the sources weigh 1, 2, 3, 1, and so on."""
+    docs = read_table(spark, folder, "documents")
+    return plan_mix(docs, cyclic_weights(docs))
+
+
+def cosine_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five nearest found among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(IS_QUERY))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class under a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard_classes(read_table(spark, folder, "documents"))
+
+
+def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five highest quantised inner products among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_inner_products(vectors, vectors.where(IS_QUERY))
+
+
 def piece_digests(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Per document, the number and SHA-256 of its piece ids, and the SHA-256 of their decoding."""
     docs = read_table(spark, folder, "documents")
@@ -59,11 +95,16 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The classifier learnt from the labels outside the held-out third."""
+    labels = read_table(spark, folder, "labels").where(~held_out(*TOXICITY_FOLD))
+    return train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, learnt from the labels outside the held-out third."""
+    """Every document's toxicity according to the `toxicity_model`."""
     docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").where(~held_out(*TOXICITY_FOLD))
-    scored = score_toxicity(docs, train_toxicity(docs, labels), into="score")
+    scored = score_toxicity(docs, toxicity_model(spark, folder), into="score")
     return _verdicts(scored, TOXICITY_FOLD, TOXIC_FROM)
 
 

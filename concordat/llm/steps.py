@@ -18,3 +18,11 @@ def computed(spark: SparkSession, name: str, build: Callable[[], DataFrame]) ->
     path = scratch_path(spark, name)
     with scratch_scope(spark), freeing_shuffles(spark):
         return store(build(), path)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, lengthened until it clashes with none of the columns."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
