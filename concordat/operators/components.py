@@ -33,9 +33,12 @@ def _contractions(edges: DataFrame, chunk_size: int) -> Iterator[DataFrame]:
     for seed in count():
         ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(ordered.distinct(), "edges")
-        if edges.isEmpty():
+        remaining = edges.count()
+        if not remaining:
             return
-        ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        # Full chunks connect more per pass than the small files of a shrinking graph would.
+        chunks = edges.coalesce(remaining // chunk_size + 1)
+        ranked = chunks.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
         proposals = ranked.mapInArrow(
             lambda batches: propose_parents(batches, chunk_size),
             "node long, parent long, rank long",
