@@ -99,8 +99,10 @@ def fit_on_sample(
         featurized, "draw long, label int, features array<int>, counts array<int>"
     )
     in_order = rows.repartition(1).sortWithinPartitions("draw")
-    arrays = in_order.mapInArrow(fitted, "values array<float>").toArrow()["values"]
-    return [array.values.to_numpy() for array in arrays]
+    model = in_order.mapInArrow(fitted, "values array<float>").toArrow()
+    # Spark starts no task for an empty sample.
+    model = model if len(model) else pa.Table.from_batches(fitted([]))
+    return [array.values.to_numpy() for array in model["values"]]
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
