@@ -42,10 +42,12 @@ def top_inner_products(
     """
 
     def build() -> DataFrame:
-        rows, asked = (materialize(_quantised(side, scale), "vectors") for side in (vectors, queries))
-        shape = F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))
-        (n_rows, width), (n_queries, query_width) = rows.agg(*shape).first(), asked.agg(*shape).first()
-        dimensions = max(width, query_width, 1)
+        rows = materialize(_quantised(vectors, scale), "vectors")
+        asked = materialize(_quantised(queries, scale), "queries")
+        shape = F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))
+        n_rows, width = rows.agg(*shape).first()
+        n_queries, query_width = asked.agg(*shape).first()
+        dimensions = max(width, query_width)
         blocks, groups = n_rows * dimensions // block_values + 1, n_queries // group_queries + 1
 
         index = rows.withColumn("block", _one_of(blocks)).groupBy("block")

@@ -52,7 +52,15 @@ _CREATIVE_COMMONS_TERMS = {
 }
 
 # Word stems of which every wording holds at least one.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "cc0")
+CUES = (
+    "licen",
+    "copyright",
+    "rights reserved",
+    "public domain",
+    "creative commons",
+    "cc by",
+    "cc0",
+)
 
 
 def standard_notices() -> list[tuple[str, str]]:
@@ -81,5 +89,4 @@ def standard_notices() -> list[tuple[str, str]]:
     for code, terms in _CREATIVE_COMMONS_TERMS.items():
         notices.append((f"CC-{code}-4.0", f"Creative Commons {terms} 4.0"))
         notices.append((f"CC-{code}-4.0", f"under CC {code} 4.0"))
-    known = dict(notices)
-    return notices + [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in known]
+    return notices + [(known, f"SPDX-License-Identifier: {known}") for known in dict(notices)]

@@ -28,7 +28,7 @@ SLICE_ROWS = 2_000
 
 
 class Recipe(NamedTuple):
-    """The mix holds `share` times the corpus's words, and no document more than `max_epochs` times."""
+    """The mix has `share` times the corpus's words, and each text `max_epochs` times at most."""
 
     share: float = 1.0
     max_epochs: int = 3
@@ -196,8 +196,13 @@ def _pieces(placed: DataFrame, quotas: DataFrame, blocks: int, recipe: Recipe) -
             "closes": F.col("held") * recipe.block_words,
         }
     )
-    quotas = in_cells(quotas, "opens", "closes").select("source", "cell", "shard", "opens", "closes")
+    quotas = in_cells(quotas, "opens", "closes")
+    quotas = quotas.select("source", "cell", "shard", "opens", "closes")
     met = _by_source(passes, quotas, "cell").withColumn("first", F.greatest("start", "opens"))
     return met.where(f"first < least(stop, closes) AND first DIV {width} = cell").selectExpr(
-        "row", "shard", "epoch", "first - start AS first_word", "least(stop, closes) - first AS words"
+        "row",
+        "shard",
+        "epoch",
+        "first - start AS first_word",
+        "least(stop, closes) - first AS words",
     )

@@ -153,7 +153,8 @@ class _Codec:
         self.first_bytes = np.array([surface[0] if surface else 0 for surface in surfaces])
         # For each pair of bytes: the second starts a character, and no piece holds the two.
         self.may_cut = ~_continues(np.arange(1 << 16) & 0xFF)
-        self.may_cut[[a << 8 | b for piece in self.ids for a, b in pairwise(piece.encode())]] = False
+        inside_pieces = [a << 8 | b for piece in self.ids for a, b in pairwise(piece.encode())]
+        self.may_cut[inside_pieces] = False
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         spaced = [f" {text}".replace(SPACE_MARK, " ").encode() if text else b"" for text in texts]
@@ -209,8 +210,8 @@ class _Codec:
         joined = pc.binary_join(lists(starts, self.surfaces.take(ids)), b"").to_pylist()
         texts = []
         for start, text in zip(starts, joined):
-            has_prefix = text[:1] == b" " and not (self.is_byte[ids[start]] or ids[start] == unknown)
-            texts.append(_mended(text[1:] if has_prefix else text))
+            is_word = text and not self.is_byte[ids[start]] and ids[start] != unknown
+            texts.append(_mended(text.removeprefix(b" ") if is_word else text))
         return pa.array(texts, pa.string())
 
     def check(self, texts: list[str], ids: pa.ListArray) -> None:

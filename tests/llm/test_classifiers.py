@@ -54,7 +54,8 @@ def test_the_labelled_sample_keeps_its_bounds_and_ignores_unusable_labels(spark)
     assert labelled_sample(docs, labels, "toxic", 30, 10**6, seed=0).count() == 30
     assert labelled_sample(docs, labels, "toxic", 30, 125, seed=0).count() == 12
     whole = labelled_sample(docs, labels, "toxic", 100, 10**6, seed=0)
-    assert Counter(row[1:] for row in whole.collect()) == {(0, b"ten bytes."): 47, (1, b"ten bytes."): 1}
+    drawn = Counter(row[1:] for row in whole.collect())
+    assert drawn == {(0, b"ten bytes."): 47, (1, b"ten bytes."): 1}
 
 
 def test_toxicity_is_found_in_held_out_texts_of_any_length(spark):

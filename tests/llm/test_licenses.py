@@ -61,7 +61,8 @@ def test_differences_are_listed_word_by_word(spark):
 
 def test_own_templates_need_a_cue(spark):
     templates = [("House-1", "For members of the guild only")]
-    [[notice]] = notices(spark, ["For members of the Guild only!"], templates=templates, cues=["guild"])
+    text = "For members of the Guild only!"
+    [[notice]] = notices(spark, [text], templates=templates, cues=["guild"])
     assert notice.license == "House-1"
     with pytest.raises(ValueError, match="House-1"):
         notices(spark, [""], templates=templates)

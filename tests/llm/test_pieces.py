@@ -30,7 +30,8 @@ def test_whole_texts_are_coded_as_the_library_does(spark, library):
     docs = odd_docs(spark, ids="old", decoded="old", pieces="old")
     docs = docs.unionByName(frame(spark, [*texts, "ab" * 20_000], 100), allowMissingColumns=True)
     model = default_piece_model()
-    rows = round_trip(decode_ids(encode_texts(docs, model), model), model, check_texts=True).collect()
+    in_two_steps = decode_ids(encode_texts(docs, model), model)
+    rows = round_trip(in_two_steps, model, check_texts=True).collect()
     assert len(rows) == docs.count()
     for row in rows:
         ids = library.encode(row.text or "", add_bos=True, add_eos=True)

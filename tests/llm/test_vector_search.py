@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from concordat.llm.bit_slices import to_bitmap, to_slices, top_inner_products, top_rows, weighted_sum
+from concordat.llm.bit_slices import (
+    to_bitmap,
+    to_slices,
+    top_inner_products,
+    top_rows,
+    weighted_sum,
+)
 from concordat.llm.hilbert import MIN_REACH, hilbert_keys, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
