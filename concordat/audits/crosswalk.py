@@ -19,11 +19,12 @@ from concordat.operators.joins import (
     having_key,
     join,
     lacking_key,
+    pair_join,
     stack_labelled,
 )
 from concordat.operators.keys import rows_with_repeated_key
 from concordat.sinks.delivery import Delivery
-from concordat.sources.downloads import downloaded_links, saved_downloads, with_bindings
+from concordat.sources.bindings import downloaded_links, with_bindings
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 from concordat.vocabulary import Authority, Prop
@@ -92,7 +93,7 @@ def unexported_backlinks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     unlinked = tables.person_export.where("graph_id IS NULL")
     items = having_key(public_ids, unlinked, "catalogue_id").distinct()
     stored = links_to(tables.catalogue_links, Authority.GRAPH_ID).toDF("item_id", "graph_id")
-    return join(items, stored.where(is_filled("graph_id")).distinct(), "item_id")
+    return pair_join(items, stored.where(is_filled("graph_id")).distinct(), "item_id")
 
 
 def graph_link_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -103,7 +104,7 @@ def graph_link_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
         "number_links": graph_number_links(spark, tables).toDF("graph_id", "link_value"),
     }
     item = ["query_name", "graph_id"]
-    pages = saved_downloads(tables).where(F.col("query_name").isin(*current))
+    pages = tables.graph_downloads.where(F.col("query_name").isin(*current))
     earlier = downloaded_links(with_bindings(pages)).select(*item, "link_value")
     links = materialize(compare_sets(earlier, stack_labelled("query_name", current)), "links")
 

@@ -17,7 +17,7 @@ from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
-from concordat.vocabulary import IGNORED_REGISTER_NUMBERS, Authority, Prop
+from concordat.vocabulary import Authority, Prop, rules
 
 # What a well-formed identifier of each system looks like.
 CATALOGUE_ID_FORMAT = "CAT-Pers-[A-Z]+-[0-9]{5,}-[0-9]{3}"
@@ -31,7 +31,7 @@ def register_key_findings(catalogue_ids: DataFrame, register_ids: DataFrame) ->
     """The rows of the two id extracts whose number or id is null or repeated."""
     catalogue = catalogue_ids.selectExpr("item_id AS row_id", "catalogue_id", "reg_no")
     register = register_ids.selectExpr("register_id AS row_id", "catalogue_id", "reg_no")
-    is_synced = F.isnull("reg_no") | ~F.col("reg_no").isin(*IGNORED_REGISTER_NUMBERS)
+    is_synced = F.isnull("reg_no") | ~F.col("reg_no").isin(*rules().ignored_register_numbers)
     checks = {
         "catalogue_null_number": catalogue.where("reg_no IS NULL"),
         "catalogue_repeated_number": rows_with_repeated_key(catalogue.where(is_synced), "reg_no"),

@@ -14,13 +14,15 @@ from concordat.functions.expressions import all_labels, has_several
 from concordat.offices.export import distinct_offices
 from concordat.offices.periods import office_dates, read_periods
 from concordat.offices.resolution import resolved_offices
+from concordat.offices.seats import SEAT, with_seat
 from concordat.operators.joins import flag_key, join, stack, stack_labelled
 from concordat.operators.keys import rows_with_repeated_key
 from concordat.operators.ordering import first_rows
 from concordat.sinks.delivery import Delivery
+from concordat.sources.freshness import current_offices
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
-from concordat.vocabulary import ROLES_OFTEN_MISSING_DIOCESE
+from concordat.vocabulary import rules
 
 CHECKS = (
     "repeated_institution",
@@ -41,7 +43,7 @@ def office_findings(resolved: DataFrame, roles: DataFrame, triples: DataFrame) -
     gate, role = F.col("disposition"), F.col("role_name")
     no_institution, no_diocese = gate == "missing_institution", gate == "missing_diocese"
     checks = {
-        "unexpected_diocese_role": no_diocese & ~role.isin(*ROLES_OFTEN_MISSING_DIOCESE),
+        "unexpected_diocese_role": no_diocese & ~role.isin(*rules().roles_often_missing_diocese),
         "no_role_group": F.isnull("role_group"),
         "no_institution_id": no_institution & F.isnull("institution_id"),
         "no_diocese_id": no_diocese & F.isnull("diocese_id"),
@@ -86,12 +88,14 @@ def audit_offices(
     run_date: date | None = None,
     *,
     chapter: str | None = None,
+    allow_stale: bool = False,
     resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Deliver the nine checks of step 4 with a summary. `resolved` spares resolving again."""
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
     with Delivery(spark, "audit_offices", output_dir, run_date, chapter=chapter) as out:
-        resolved = resolved_offices(tables) if resolved is None else resolved
+        if resolved is None:
+            resolved = resolved_offices(current_offices(tables, out.run_date, allow_stale))
         findings = office_findings(resolved, exported_roles(tables), tables.graph_triples)
         out.sheet("summary", summarize_findings(out.result(findings)))
     return out.rows
@@ -107,9 +111,8 @@ def summarize_office_findings(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def duplicate_offices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Offices entered again under another id, each of which would become a second statement."""
-    place = ("institution", "institution_id", "diocese", "diocese_id")
-    content = ["catalogue_id", "role_name", *place, "date_begin", "date_end"]
-    held = Snapshot.of(spark, inputs).office_export.where("catalogue_id IS NOT NULL")
+    content = ["catalogue_id", *SEAT, "date_begin", "date_end"]
+    held = with_seat(Snapshot.of(spark, inputs).office_export.where("catalogue_id IS NOT NULL"))
     repeated = held.groupBy(*content).agg(
         F.min("office_id").alias("first_office_id"), has_several("office_id").alias("is_repeated")
     )

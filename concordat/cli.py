@@ -21,6 +21,7 @@ import concordat
 from concordat.session import build_session
 from concordat.sinks.delivery import Delivery
 from concordat.translation.service import Translator, keep_german
+from concordat.vocabulary import Rules, rules, using_rules
 
 Command = Callable[..., DataFrame]
 
@@ -40,7 +41,13 @@ _JOB_PACKAGES = (
 )
 _INPUTS = ("inputs", "inbox")
 _OUTPUTS = ("output_dir", "store_dir", "state_dir")
-_OPTION_TYPES = {"int": int, "float": float, "str | None": str, "Inputs | None": str}
+_OPTION_TYPES = {
+    "int": int,
+    "int | None": int,
+    "float": float,
+    "str | None": str,
+    "Inputs | None": str,
+}
 
 
 def _job_modules() -> Iterator[ModuleType]:
@@ -65,6 +72,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     parser.add_argument("--input", required=True, help="folder of input tables or export files")
     parser.add_argument("--output", required=True, help="folder for files, tables or stream state")
     parser.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD; default: today")
+    parser.add_argument("--rules", type=Rules.from_file, help="JSON file of rule lists to change")
     for name, parameter in inspect.signature(command).parameters.items():
         flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
         if kind == "bool":
@@ -93,8 +101,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     command, given = arguments.command, vars(arguments)
     translator = Translator(given.get("translator") or keep_german, given.get("calls_per_minute"))
     offered = given | dict.fromkeys(_OUTPUTS, arguments.output) | {"translator": translator}
+    offered["drafts_dir"] = given.get("drafts_dir") or f"{arguments.output}/drafts"
     accepted = inspect.signature(command).parameters
-    rows = command(spark, arguments.input, **{k: v for k, v in offered.items() if k in accepted})
+    options = {name: value for name, value in offered.items() if name in accepted}
+    with using_rules(arguments.rules or rules()):
+        rows = command(spark, arguments.input, **options)
     if any(name in accepted for name in _OUTPUTS):
         return rows
     with Delivery(spark, command.__name__, arguments.output, arguments.run_date) as out:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from concordat.functions.expressions import rank_in
 from concordat.functions.text import empty_to_null
-from concordat.operators.joins import join, lacking_key, stack
+from concordat.operators.joins import join, lacking_key, pair_join, stack
 from concordat.sinks.delivery import Delivery
 from concordat.sources.csv_files import NULL_AS_WORD
 from concordat.sources.snapshot import Inputs, Snapshot
-from concordat.vocabulary import CORPUS_PRIORITY, Authority
+from concordat.vocabulary import Authority, rules
 
 
 def links_to(links: DataFrame, authority: int) -> DataFrame:
@@ -24,8 +24,8 @@ def links_to(links: DataFrame, authority: int) -> DataFrame:
 def ranked_public_ids(corpus: DataFrame) -> DataFrame:
     """The rows of the person corpora, with a `preference` that is lowest for the best id."""
     corpus_with_id = F.when(F.isnotnull("id_public"), F.col("corpus_id"))
-    return corpus.where(F.col("corpus_id").isin(*CORPUS_PRIORITY)).select(
-        "item_id", rank_in(corpus_with_id, CORPUS_PRIORITY).alias("preference"), "id_public"
+    return corpus.where(F.col("corpus_id").isin(*rules().corpus_priority)).select(
+        "item_id", rank_in(corpus_with_id, rules().corpus_priority).alias("preference"), "id_public"
     )
 
 
@@ -44,7 +44,7 @@ def catalogue_person_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
     numbers = links_to(tables.catalogue_links, Authority.REGISTER_NO).select(
         "item_id", empty_to_null("link_value").alias("reg_no")
     )
-    return join(public_ids.distinct(), numbers.distinct(), "item_id")
+    return pair_join(public_ids.distinct(), numbers.distinct(), "item_id")
 
 
 def exported_roles(tables: Snapshot) -> DataFrame:

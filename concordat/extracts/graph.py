@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.functions.expressions import any_of, has_several
-from concordat.operators.joins import flag_key, having_key, join, stack
+from concordat.operators.joins import flag_key, having_key, join, pair_join, stack
 from concordat.operators.keys import repeated_keys
-from concordat.operators.paths import shortest_paths
+from concordat.operators.paths import descendants, shortest_paths
 from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
@@ -115,13 +115,23 @@ def graph_institutions(
     return out.rows
 
 
+def with_place_triples(tables: Snapshot) -> Snapshot:
+    """The snapshot with its graph cut down, in one scan, to what offices are looked up in."""
+    kinds = (Prop.INSTANCE_OF, Prop.SUBCLASS_OF, Prop.INSTITUTION_ID, Prop.CATALOGUE_ID, Prop.ALIAS)
+    wanted = tables.graph_triples.where(says(*kinds) | is_label("de", "en")).drop("edited_at")
+    return tables.having(graph_triples=materialize(wanted, "place_triples", partition_by="pred"))
+
+
+def _subclass_edges(triples: DataFrame) -> DataFrame:
+    return triples.where(says(Prop.SUBCLASS_OF)).selectExpr("subj AS source", "obj AS target")
+
+
 def superclasses(triples: DataFrame) -> DataFrame:
     """Each class in use (`source`), each class above it (`target`) and the `depth` between."""
     # Most subclass statements are made of role items that nothing points at. They lead to no
     # instance, and leaving them out keeps the hierarchy small.
     in_use = triples.where(says(Prop.INSTANCE_OF, Prop.SUBCLASS_OF)).selectExpr("obj AS source")
-    edges = triples.where(says(Prop.SUBCLASS_OF)).selectExpr("subj AS source", "obj AS target")
-    return shortest_paths(having_key(edges, in_use, "source"))
+    return shortest_paths(having_key(_subclass_edges(triples), in_use, "source"))
 
 
 def graph_class_instances(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -139,9 +149,8 @@ def graph_class_instances(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def diocese_triples(triples: DataFrame) -> DataFrame:
     """The labels, aliases and catalogue ids of all dioceses that have a German or English label."""
-    below = superclasses(triples).where(F.col("target") == Item.DIOCESE).selectExpr("source AS obj")
-    typed = flag_key(triples.where(says(Prop.INSTANCE_OF)), below, "obj", into="is_below")
-    dioceses = typed.where(F.col("is_below") | (F.col("obj") == Item.DIOCESE))
+    classes = descendants(_subclass_edges(triples), Item.DIOCESE).toDF("obj")
+    dioceses = join(triples.where(says(Prop.INSTANCE_OF)), classes, "obj", "left_semi")
 
     is_noise = says(Prop.ALIAS) & any_of(map(F.col("obj").startswith, NOISE_ALIAS_PREFIXES))
     wanted = triples.where(is_label("de", "en") | says(Prop.ALIAS, Prop.CATALOGUE_ID)).select(
@@ -155,7 +164,8 @@ def graph_dioceses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every diocese, of any subclass, with each combination of its labels, aliases and ids."""
     described = diocese_triples(Snapshot.of(spark, inputs).graph_triples)
     dioceses = statements(described, says(Prop.LABEL), "diocese_qid", "label")
+    items = dioceses.select("diocese_qid").distinct()
     for predicate, column in ((Prop.ALIAS, "alias"), (Prop.CATALOGUE_ID, "diocese_id")):
         values = statements(described, says(predicate), "diocese_qid", column)
-        dioceses = join(dioceses, values, "diocese_qid", "left")
+        dioceses = pair_join(dioceses, join(items, values, "diocese_qid", "left"), "diocese_qid")
     return dioceses

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.functions.text import empty_to_null, is_filled
-from concordat.operators.joins import having_key, join
+from concordat.operators.joins import having_key, join, pair_join
 from concordat.sources.snapshot import Inputs, Snapshot
 
 
@@ -28,7 +28,7 @@ def live_persons(tables: Snapshot) -> DataFrame:
 def _pair(persons: DataFrame, numbers: DataFrame, *extra: str) -> DataFrame:
     persons = persons.select("item_id", empty_to_null("graph_id").alias("graph_id"), "register_id")
     numbers = numbers.select("item_id", empty_to_null("reg_no").alias("reg_no"), *extra)
-    return join(persons, numbers, "item_id").drop("item_id")
+    return pair_join(persons, numbers, "item_id").drop("item_id")
 
 
 def register_live_links(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -2,22 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concordat.functions.expressions import evaluated_once
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def extract_json(rows: DataFrame, body: str, path: str, schema: str, into: str) -> DataFrame:
     """Add the member at `path` (like `.a.b[0]`) of the JSON in `body`, typed by `schema`.
 
     The new column is null unless the whole body is valid JSON. Spark's parsers stop after the
     first value and overlook trailing text, so the body is parsed as `[body, checksum]` and
-    accepted only if the checksum comes out as the second element.
+    accepted only if the checksum comes out as the second element. Of repeated member names, the
+    last counts.
     """
-    checksum = F.xxhash64(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(","), checksum.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get("_document", "$[1]", "bigint") == checksum
+    checksum = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]"))
+    is_whole = F.try_variant_get("_document", "$[1]", "string") == checksum
     member = F.when(is_whole, F.try_variant_get("_document", f"$[0]{path}", schema))
+    # The variant parser refuses repeated names, so what it refuses gets a slower second reading.
+    is_whole = F.get(F.from_json(wrapped, "array<string>", _STRICT), 1) == checksum
+    member = member.when(is_whole, _step_by_step(F.col(body), path, schema))
     parsed = rows.withColumn("_document", F.try_parse_json(wrapped))
     return parsed.withColumn(into, evaluated_once(member)).drop("_document")
+
+
+def _step_by_step(text: Column, path: str, schema: str) -> Column:
+    """Members off the path stay text, so that no shape of theirs can spoil the result."""
+    for name, index in re.findall(r"\.(\w+)|\[(\d+)]", path):
+        if name:
+            text = F.from_json(text, f"{name} string", _STRICT)[name]
+        else:
+            text = F.get(F.from_json(text, "array<string>", _STRICT), int(index))
+    member = F.from_json(F.concat(F.lit('{"it":'), text, F.lit("}")), f"it {schema}", _STRICT)
+    return member["it"]

@@ -25,6 +25,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def mapped(key: ColumnOrName, mapping: Mapping) -> Column:
     """The value that a small literal mapping has for the key; null if it has none."""
+    if not mapping:
+        return F.lit(None)
     entries = F.create_map(*map(F.lit, chain.from_iterable(mapping.items())))
     return F.try_element_at(entries, as_column(key))
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from concordat.extracts.catalogue import ranked_public_ids
 from concordat.extracts.graph import graph_person_links
 from concordat.functions.text import is_filled
-from concordat.operators.joins import join, stack_labelled
+from concordat.operators.joins import join, pair_join, stack_labelled
 from concordat.operators.paths import follow_pointers
 from concordat.sources.snapshot import Inputs, Snapshot
+from concordat.storage.scratch import materialize
 
 
 def resolve_merge_chains(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -41,4 +42,5 @@ def repair_retired_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
         "graph": graph_person_links(spark, tables).withColumnRenamed("graph_id", "holder_id"),
     }
     held = stack_labelled("holder_kind", holders).withColumnRenamed("catalogue_id", "old_id")
-    return join(held, redirects.where("NOT old_id <=> new_id"), "old_id")
+    changed = materialize(redirects.where("NOT old_id <=> new_id"), "redirects")
+    return pair_join(held, changed, "old_id")

@@ -21,18 +21,18 @@ from concordat.extracts.register import (
 from concordat.functions.expressions import first_label
 from concordat.functions.text import joined
 from concordat.links.verification import verify_graph_links
-from concordat.operators.joins import having_key, join, lacking_key, outer_join, stack
+from concordat.operators.joins import having_key, lacking_key, outer_join, pair_join, stack
 from concordat.sources.snapshot import Snapshot
 from concordat.storage.scratch import materialize
-from concordat.vocabulary import BISHOP_ID_PREFIX, IGNORED_REGISTER_NUMBERS, ITEM_PAGE_URL
+from concordat.vocabulary import rules
 
 
 def register_id_updates(catalogue_ids: DataFrame, register_ids: DataFrame) -> DataFrame:
     """Register persons whose number the catalogue files under another id. The catalogue wins."""
-    held = register_ids.where(~F.col("reg_no").isin(*IGNORED_REGISTER_NUMBERS))
+    held = register_ids.where(~F.col("reg_no").isin(*rules().ignored_register_numbers))
     held = held.selectExpr("register_id", "reg_no", "catalogue_id AS old_id")
     current = catalogue_ids.selectExpr("reg_no", "item_id", "catalogue_id AS new_id")
-    differing = join(held, current, "reg_no").where("old_id <> new_id")
+    differing = pair_join(held, current, "reg_no").where("old_id <> new_id")
     return differing.select("register_id", "reg_no", "item_id", "old_id", "new_id")
 
 
@@ -40,7 +40,7 @@ def graph_id_replacements(verified_links: DataFrame, persons: DataFrame) -> Data
     """Catalogue ids in the graph that the person export or a lookup redirect shows as outdated."""
     held = verified_links.withColumnRenamed("catalogue_id", "old_id")
     exported = persons.selectExpr("graph_id", "catalogue_id AS new_id").distinct()
-    by_export = join(held.select("graph_id", "old_id"), exported, "graph_id")
+    by_export = pair_join(held.select("graph_id", "old_id"), exported, "graph_id")
     by_redirect = held.where("status = 'stale_id'").withColumnRenamed("current_id", "new_id")
     return stack(
         by_export.where("old_id <> new_id").withColumn("origin", F.lit("export")),
@@ -65,7 +65,7 @@ def links_after_upload(links: DataFrame, replacements: DataFrame) -> DataFrame:
 
 def missing_backlinks(links: DataFrame, persons: DataFrame) -> DataFrame:
     """The graph's links to catalogue persons who do not link back, bishops excepted."""
-    wanted = links.where(~F.col("catalogue_id").startswith(BISHOP_ID_PREFIX))
+    wanted = links.where(~F.col("catalogue_id").startswith(rules().bishop_id_prefix))
     return having_key(wanted, persons.where("graph_id IS NULL"), "catalogue_id")
 
 
@@ -81,7 +81,8 @@ def compare_by_number(number_links: DataFrame, live_links: DataFrame) -> DataFra
         },
         "conflict",
     )
-    pages = [F.concat(F.lit(ITEM_PAGE_URL), item) for item in ("graph_id", "register_graph_id")]
+    address = F.lit(rules().item_page_url)
+    pages = [F.concat(address, item) for item in ("graph_id", "register_graph_id")]
     return outer_join(number_links, register, "reg_no").select(
         "reg_no",
         "graph_id",
@@ -102,7 +103,7 @@ def graph_number_replacements(all_links: DataFrame, number_links: DataFrame) ->
     live = all_links.where("is_deleted = 0")
     current = live.selectExpr("graph_id", "register_id", "reg_no AS new_no").distinct()
     held = number_links.withColumnRenamed("reg_no", "old_no")
-    return join(current, held, "graph_id").where("new_no <> old_no")
+    return pair_join(current, held, "graph_id").where("new_no <> old_no")
 
 
 class ChangeSets:

@@ -9,7 +9,7 @@ from concordat.functions.expressions import any_of
 from concordat.functions.text import joined, quoted
 from concordat.offices.places import lacks_institution
 from concordat.sinks.uploads import creation_sheet
-from concordat.vocabulary import ROLE_SYNONYMS, Item, Prop
+from concordat.vocabulary import Item, Prop, rules
 
 # The columns that both role sheets begin with. Descriptions are left for a person to fill in.
 _ROLE_CELLS = {
@@ -60,7 +60,7 @@ def missing_role_items(resolved: DataFrame) -> DataFrame:
         F.format_string("off%s_gsn%s", "role_id", "institution_id").alias("composite_key"),
         F.lit(Item.INSTITUTION_ROLE).alias("class_qid"),
         F.lit(Item.PROJECT).alias("project_qid"),
-        any_of(map(F.col("role_name").contains, ROLE_SYNONYMS)).alias("unfindable"),
+        any_of(map(F.col("role_name").contains, dict(rules().role_synonyms))).alias("unfindable"),
     )
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordat.extracts.graph import MAX_INSTITUTION_ID
+from concordat.extracts.graph import MAX_INSTITUTION_ID, with_place_triples
 from concordat.offices.creations import missing_institutions, missing_role_items, missing_roles
 from concordat.offices.resolution import GATE_INPUTS, apply_gates, prepared_offices
 from concordat.offices.seats import SeatDirectory, distinct_seats
@@ -90,7 +90,7 @@ def office_export_passes(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """The pass in which each office becomes ready, delivered with each pass's creation lists."""
-    tables = Snapshot.of(spark, inputs)
+    tables = with_place_triples(Snapshot.of(spark, inputs))
     offices, directory, seats = concurrently(
         spark,
         lambda: prepared_offices(tables),

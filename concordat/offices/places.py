@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,7 @@ from concordat.operators.joins import join
 from concordat.parallel import concurrently
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
-from concordat.vocabulary import (
-    DIOCESAN_ROLE_GROUPS,
-    ROLES_WITHOUT_DIOCESE,
-    UNBOUND_ROLE_GROUPS,
-    Prop,
-)
+from concordat.vocabulary import Prop, rules
 
 _DIOCESE = ["diocese_id", "diocese"]
 
@@ -71,16 +68,21 @@ def attach_dioceses(offices: DataFrame, located: DataFrame) -> DataFrame:
     return join(offices, located, _DIOCESE, "left", match_nulls=True)
 
 
+def _is_none_of(column: str, values: Sequence[str]) -> Column:
+    return F.isnotnull(column) & ~F.col(column).isin(*values)
+
+
 def lacks_institution() -> Column:
     """True for an office whose role group needs an institution that was not found."""
-    needs_one = ~F.col("role_group").isin(*UNBOUND_ROLE_GROUPS, *DIOCESAN_ROLE_GROUPS)
-    return needs_one & F.isnull("institution_qid")
+    exempt = (*rules().unbound_role_groups, *rules().diocesan_role_groups)
+    return _is_none_of("role_group", exempt) & F.isnull("institution_qid")
 
 
 def lacks_diocese() -> Column:
     """True for an office whose role group and role need a diocese that was not found."""
-    is_diocesan = F.col("role_group").isin(*DIOCESAN_ROLE_GROUPS)
-    return is_diocesan & ~F.col("role_name").isin(*ROLES_WITHOUT_DIOCESE) & F.isnull("diocese_qid")
+    is_diocesan = F.col("role_group").isin(*rules().diocesan_role_groups)
+    needs_one = is_diocesan & _is_none_of("role_name", rules().roles_without_diocese)
+    return needs_one & F.isnull("diocese_qid")
 
 
 def resolve_office_places(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -11,7 +11,7 @@ from concordat.operators.joins import join, stack
 from concordat.operators.ordering import sample_groups
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
-from concordat.vocabulary import RANKED_ROLE_GROUPS
+from concordat.vocabulary import rules
 
 # The column that names what is missing, for each gate that one repair can open.
 _CAUSES = {
@@ -49,14 +49,15 @@ def role_group_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Offices and holders per chapter in each of the ranked role groups, zeros included."""
     export = Snapshot.of(spark, inputs).office_export
     counts = (
-        export.where(F.col("role_group_qid").isin(*RANKED_ROLE_GROUPS))
+        export.where(F.col("role_group_qid").isin(*rules().ranked_role_groups))
         .groupBy("chapter", "role_group_qid")
         .agg(
             F.count_distinct("office_id").alias("offices"),
             F.count_distinct("catalogue_id").alias("holders"),
         )
     )
-    groups = F.posexplode(F.lit(list(RANKED_ROLE_GROUPS))).alias("group_rank", "role_group_qid")
+    ranking = F.lit(list(rules().ranked_role_groups))
+    groups = F.posexplode(ranking).alias("group_rank", "role_group_qid")
     cells = export.select("chapter").distinct().select("chapter", groups)
     filled = join(cells, counts, ["chapter", "role_group_qid"], "left", match_nulls=True).fillna(0)
     return filled.select("chapter", "role_group_qid", "group_rank", "offices", "holders")

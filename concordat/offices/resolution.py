@@ -10,15 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordat.extracts.graph import diocese_triples
+from concordat.extracts.catalogue import exported_roles
+from concordat.extracts.graph import diocese_triples, graph_institution_roles, with_place_triples
 from concordat.functions.expressions import first_label
 from concordat.offices import places
 from concordat.offices.export import distinct_offices
 from concordat.offices.periods import read_periods
-from concordat.offices.seats import SeatDirectory, attach_seats, distinct_seats
+from concordat.offices.role_items import attach_role_items, with_search
+from concordat.offices.seats import (
+    SeatDirectory,
+    attach_seats,
+    distinct_seats,
+    roles_by_name,
+    with_seat,
+)
+from concordat.operators.joins import join
 from concordat.parallel import concurrently
 from concordat.sources.snapshot import Snapshot
-from concordat.vocabulary import APPLICANT_ROLES
+from concordat.storage.scratch import materialize
+from concordat.vocabulary import rules
 
 # The gates in the order in which an office meets them, and the state after the last.
 DISPOSITIONS = (
@@ -35,10 +45,7 @@ DISPOSITIONS = (
 
 # What resolution finds out, and the export's columns that it passes on to later jobs.
 FINDINGS = ("institution_qid", "diocese_qid", "role_id", "role_qid", "inst_role_qid", "disposition")
-_PASSED_ON = (
-    "catalogue_id",
-    "graph_id",
-    "chapter",
+_KIND = (
     "role_name",
     "role_group",
     "role_group_qid",
@@ -46,9 +53,8 @@ _PASSED_ON = (
     "institution_id",
     "diocese",
     "diocese_id",
-    "date_begin",
-    "date_end",
 )
+_PASSED_ON = ("catalogue_id", "graph_id", "chapter", *_KIND, "date_begin", "date_end")
 
 # The columns of a prepared office that the gates and the creation lists depend on.
 GATE_INPUTS = (
@@ -65,18 +71,20 @@ GATE_INPUTS = (
 )
 
 
-def _disposition() -> Column:
+def _disposition(last_gate: str = "bad_date") -> Column:
+    """The first gate up to `last_gate` that an office fails. Later gates' columns may be absent."""
     failures = {
         "missing_institution": places.lacks_institution(),
         "missing_diocese": places.lacks_diocese(),
-        "applicant": F.col("role_name").isin(*APPLICANT_ROLES),
+        "applicant": F.col("role_name").isin(*rules().applicant_roles),
         "missing_role": F.isnull("role_qid"),
         "missing_person": F.isnull("graph_id"),
         "missing_inst_role": F.col("candidates") == 0,
         "ambiguous_inst_role": F.col("candidates") > 1,
         "bad_date": F.col("has_bad_date"),
     }
-    return first_label(failures, "ready")
+    gates = DISPOSITIONS[: DISPOSITIONS.index(last_gate) + 1]
+    return first_label({gate: failures[gate] for gate in gates}, "ready")
 
 
 def prepare(offices: DataFrame, located_dioceses: DataFrame) -> DataFrame:
@@ -100,23 +108,42 @@ def prepared_offices(tables: Snapshot) -> DataFrame:
 def resolved_offices(tables: Snapshot) -> DataFrame:
     """One row per office of a snapshot, with the export's own columns and the `FINDINGS`."""
     spark, export = tables.spark, tables.office_export
-
-    def resolved_seats() -> DataFrame:
-        directory, seats = concurrently(
-            spark, lambda: SeatDirectory.of(tables), lambda: distinct_seats(export)
-        )
-        return directory.resolve(seats)
-
-    return apply_gates(*concurrently(spark, lambda: prepared_offices(tables), resolved_seats))
-
-
-def resolved_kinds(tables: Snapshot) -> DataFrame:
-    """`resolved_offices` with ids, holders and dates blanked, so that like offices share a row.
-
-    That is enough to tell which roles and role items are missing, and far less to shuffle.
-    """
-    ignored = ("office_id", "catalogue_id", "chapter", "date_begin", "date_end")
-    blanks = dict.fromkeys(ignored, F.lit(None).cast("string"))
-    any_holder = {"graph_id": F.when(F.isnotnull("graph_id"), "")}
-    kinds = tables.office_export.withColumns(blanks | any_holder)
-    return resolved_offices(tables.having(office_export=kinds))
+    narrow, seats = concurrently(
+        spark, lambda: with_place_triples(tables), lambda: distinct_seats(export)
+    )
+    both = concurrently(
+        spark, lambda: prepared_offices(narrow), lambda: SeatDirectory.of(narrow).resolve(seats)
+    )
+    return apply_gates(*both)
+
+
+def kinds_without_role(tables: Snapshot) -> DataFrame:
+    """The kinds of office that stop at `missing_role`. No label is matched and no date read."""
+    kinds = _placed_kinds(with_place_triples(tables), tables.office_export)
+    return _stopped_at("missing_role", kinds)
+
+
+def kinds_without_role_item(tables: Snapshot) -> DataFrame:
+    """The kinds of office at an institution that stop at `missing_inst_role`."""
+    narrow = with_place_triples(tables)
+    kinds = _placed_kinds(narrow, tables.office_export.dropna(subset=["institution", "graph_id"]))
+    role_items = graph_institution_roles(tables.spark, narrow)
+    kinds = attach_role_items(with_search(with_seat(kinds)), role_items, by_diocese=False)
+    return _stopped_at("missing_inst_role", kinds)
+
+
+def _placed_kinds(tables: Snapshot, offices: DataFrame) -> DataFrame:
+    """One row for all offices that differ only in holder and dates, with its places and role."""
+    any_holder = F.when(F.isnotnull("graph_id"), "").alias("graph_id")
+    kinds, dioceses = concurrently(
+        tables.spark,
+        lambda: materialize(offices.select(*_KIND, any_holder).distinct(), "kinds"),
+        lambda: diocese_triples(tables.graph_triples),
+    )
+    kinds = places.attach_dioceses(kinds, places.locate_dioceses(kinds, dioceses))
+    kinds = places.attach_institutions(kinds, places.institutions_by_id(tables.graph_triples))
+    return join(kinds, roles_by_name(exported_roles(tables)), "role_name", "left")
+
+
+def _stopped_at(gate: str, kinds: DataFrame) -> DataFrame:
+    return kinds.withColumn("disposition", _disposition(gate)).where(F.col("disposition") == gate)

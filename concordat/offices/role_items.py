@@ -6,6 +6,8 @@ it must start with the role and mention the place later.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +15,16 @@ from concordat.functions.expressions import mapped
 from concordat.functions.text import joined
 from concordat.operators.containment import match_prefix_and_infix
 from concordat.operators.joins import join, stack
-from concordat.vocabulary import (
-    DIOCESE_TITLES,
-    LOCAL_ROLE_NAMES,
-    PINNED_ROLE_ITEMS,
-    PLACELESS_ROLE_ITEMS,
-    ROLE_SYNONYMS,
-    ROLES_KEEPING_DIOCESE_TITLE,
-)
+from concordat.vocabulary import rules
 
 _SEARCH = ["prefix", "infix"]
 
 
-def _at_place(role: str, place: str, choices: dict[tuple[str, str], str]) -> Column:
+def _at_place(role: str, place: str, choices: Sequence[Sequence[str]]) -> Column:
     return F.coalesce(
         *(
             F.when((F.col(role) == role_name) & (F.col(place) == place_name), choice)
-            for (role_name, place_name), choice in choices.items()
+            for role_name, place_name, choice in choices
         ),
         F.lit(None),
     )
@@ -38,31 +33,35 @@ def _at_place(role: str, place: str, choices: dict[tuple[str, str], str]) -> Col
 def with_search(seats: DataFrame) -> DataFrame:
     """Add the label's `prefix` and `infix`. A null infix means that the prefix is all of it."""
     role, diocese = F.col("role_name"), F.col("seat_diocese")
-    untitled = F.regexp_replace(diocese, f"^(?:{'|'.join(DIOCESE_TITLES)})? *", "")
-    place = F.when(role.isin(*ROLES_KEEPING_DIOCESE_TITLE), diocese).otherwise(untitled)
+    titles = "|".join(rf"\Q{title}\E" for title in rules().diocese_titles)
+    untitled = F.regexp_replace(diocese, f"^(?:{titles})? *", "")
+    place = F.when(role.isin(*rules().roles_keeping_diocese_title), diocese).otherwise(untitled)
     usual_name = role
-    for name, synonym in ROLE_SYNONYMS.items():
+    for name, synonym in rules().role_synonyms:
         usual_name = F.replace(usual_name, F.lit(name), F.lit(synonym))
-    local_name = F.coalesce(_at_place("role_name", "infix", LOCAL_ROLE_NAMES), role)
+    local_name = F.coalesce(_at_place("role_name", "infix", rules().local_role_names), role)
     prefix = F.when(F.isnull("infix"), joined(" ", usual_name, "institution")).otherwise(local_name)
     infix = F.when(role.isNotNull() & F.isnull("institution"), place)
     return seats.withColumn("infix", infix).withColumn("prefix", prefix)
 
 
-def _candidates(searches: DataFrame, role_items: DataFrame) -> DataFrame:
-    """For each search that finds anything: how many items it finds, and one of them."""
+def _by_pattern(searches: DataFrame, role_items: DataFrame) -> list[DataFrame]:
     patterns = searches.where("infix IS NOT NULL").select(*_SEARCH).distinct()
     by_pattern = match_prefix_and_infix(role_items, "label", patterns)
-    by_pattern = by_pattern.where(_at_place(*_SEARCH, PINNED_ROLE_ITEMS).isNull())
-    by_label = role_items.withColumn("prefix", F.col("label"))
     pinned = [
         role_items.where(F.col("inst_role_qid") == item).withColumns(
             {"prefix": F.lit(role), "infix": F.lit(place)}
         )
-        for (role, place), item in PINNED_ROLE_ITEMS.items()
+        for role, place, item in rules().pinned_role_items
     ]
+    return [by_pattern.where(_at_place(*_SEARCH, rules().pinned_role_items).isNull()), *pinned]
+
+
+def _candidates(searches: DataFrame, role_items: DataFrame, by_diocese: bool) -> DataFrame:
+    """For each search that finds anything: how many items it finds, and one of them."""
+    by_label = role_items.selectExpr("label AS prefix", "string(NULL) AS infix", "inst_role_qid")
     return (
-        stack(by_pattern, by_label, *pinned)
+        stack(by_label, *(_by_pattern(searches, role_items) if by_diocese else []))
         .select(*_SEARCH, "inst_role_qid")
         .distinct()
         .groupBy(*_SEARCH)
@@ -70,10 +69,16 @@ def _candidates(searches: DataFrame, role_items: DataFrame) -> DataFrame:
     )
 
 
-def attach_role_items(searches: DataFrame, role_items: DataFrame) -> DataFrame:
-    """Replace each seat's search by its number of `candidates` and its sole `inst_role_qid`."""
-    assigned = mapped("role_name", PLACELESS_ROLE_ITEMS)
+def attach_role_items(
+    searches: DataFrame, role_items: DataFrame, by_diocese: bool = True
+) -> DataFrame:
+    """Replace each seat's search by its number of `candidates` and its sole `inst_role_qid`.
+
+    If all seats have an institution, turning off `by_diocese` spares the costly search by pattern.
+    """
+    assigned = mapped("role_name", dict(rules().placeless_role_items))
     count = F.coalesce(F.when(assigned.isNotNull(), 1), "candidates", F.lit(0))
     item = F.when(count == 1, F.coalesce(assigned, "inst_role_qid"))
-    found = join(searches, _candidates(searches, role_items), _SEARCH, "left", match_nulls=True)
+    candidates = _candidates(searches, role_items, by_diocese)
+    found = join(searches, candidates, _SEARCH, "left", match_nulls=True)
     return found.withColumns({"candidates": count, "inst_role_qid": item}).drop(*_SEARCH)

@@ -18,22 +18,22 @@ from concordat.parallel import concurrently
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 
-_SEAT = ["role_name", "institution", "institution_id", "seat_diocese"]
+SEAT = ["role_name", "institution", "institution_id", "seat_diocese"]
 
 
-def _with_seat(offices: DataFrame) -> DataFrame:
+def with_seat(offices: DataFrame) -> DataFrame:
     """The diocese is part of a seat only where there is no institution."""
     return offices.withColumn("seat_diocese", F.when(F.isnull("institution"), F.col("diocese")))
 
 
 def distinct_seats(offices: DataFrame) -> DataFrame:
     """The seats of the offices, each once, with the search for its role item."""
-    return materialize(with_search(_with_seat(offices).select(*_SEAT).distinct()), "seats")
+    return materialize(with_search(with_seat(offices).select(*SEAT).distinct()), "seats")
 
 
 def attach_seats(offices: DataFrame, seats: DataFrame) -> DataFrame:
     """Add to each office whatever `seats` says about its seat."""
-    return join(_with_seat(offices), seats, _SEAT, "left", match_nulls=True).drop("seat_diocese")
+    return join(with_seat(offices), seats, SEAT, "left", match_nulls=True).drop("seat_diocese")
 
 
 def roles_by_name(roles: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def with_statements(resolved: DataFrame) -> DataFrame:
     return explained.select(*resolved.columns, "reason", line)
 
 
+def due_statements(resolved: DataFrame) -> DataFrame:
+    """`with_statements` for the offices that wait for no item: each is uploaded or quarantined."""
+    return with_statements(resolved.where("disposition IN ('ready', 'bad_date')"))
+
+
 def office_statement_delta(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the ready offices with the graph's office statements, so only new ones are sent."""
     tables = Snapshot.of(spark, inputs)

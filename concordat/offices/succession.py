@@ -11,7 +11,7 @@ from concordat.operators.joins import join
 from concordat.operators.ordering import number_rows
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
-from concordat.vocabulary import LEADING_ROLE_GROUPS
+from concordat.vocabulary import rules
 
 _SEAT = "inst_role_qid"
 
@@ -67,7 +67,7 @@ def order_terms(terms: DataFrame) -> DataFrame:
 def office_succession(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The succession in every leading office, from the terms with a role item and two dates."""
     tables = Snapshot.of(spark, inputs)
-    leading = tables.office_export.where(F.col("role_group_qid").isin(*LEADING_ROLE_GROUPS))
+    leading = tables.office_export.where(F.col("role_group_qid").isin(*rules().leading_role_groups))
     leading = leading.where("date_begin IS NOT NULL AND date_end IS NOT NULL")
     matched = match_offices(tables, leading, "date_begin", "date_end").where("candidates = 1")
     terms = read_periods(matched).where("begin_year <= end_year")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from concordat.storage.scratch import materialize
+
 
 def join(
     left: DataFrame,
@@ -69,7 +71,7 @@ def outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     unmatched rows of each side.
     """
     return stack(
-        join(left, right, key).withColumn("sides", F.lit("both")),
+        pair_join(left, right, key).withColumn("sides", F.lit("both")),
         lacking_key(left, right, key).withColumn("sides", F.lit("left_only")),
         lacking_key(right, left, key).withColumn("sides", F.lit("right_only")),
     )
@@ -89,6 +91,35 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, block_size: int = 1
     return join_exploded(visiting, dealt, [key, "_block"]).drop("_block")
 
 
+def pair_join(left: DataFrame, right: DataFrame, *keys: str, block_size: int = 500) -> DataFrame:
+    """An inner join on keys that ought to be nearly unique, but may be placeholders on both sides.
+
+    It first looks for keys with more than `block_size` rows on the right. Only their rows are dealt
+    into blocks on either side, and each pair of blocks is joined as a tile of its own.
+    """
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        counted = rows.dropna(subset=keys).groupBy(*keys)
+        return counted.agg(F.ceil(F.count("*") / block_size).alias(name))
+
+    busy = blocks(right, "_column").where("_column > 1")
+    if busy.isEmpty():
+        return join(left, right, keys)
+    grids = materialize(join(blocks(left, "_row"), busy, keys), "grids")
+    tiles = grids.agg(F.sum(F.col("_row") * F.col("_column"))).first()[0] or 1
+    # Tiles are small on the way in, so Spark would pack them into one task if left to choose.
+    tasks = min(4 * tiles, 64 * left.sparkSession.sparkContext.defaultParallelism)
+
+    def tiled(rows: DataFrame, own: str, visited: str) -> DataFrame:
+        dealt = join(rows, grids, keys).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own) + 1)
+        dealt = dealt.withColumn(visited, F.explode(F.sequence(F.lit(1), visited)))
+        return dealt.repartition(tasks, *grids.columns).hint("merge")
+
+    quiet = join(lacking_key(left, grids, *keys), lacking_key(right, grids, *keys), keys)
+    crowded = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), grids.columns)
+    return quiet.union(crowded.select(quiet.columns))
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, by column name, with nulls for absent columns."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

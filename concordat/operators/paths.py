@@ -1,12 +1,14 @@
-"""Follow directed links of any length. Each pass multiplies the distance covered."""
+"""Follow directed links of any length."""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordat.functions.expressions import first_label
-from concordat.operators.joins import join
+from concordat.operators.joins import join, stack
 from concordat.storage.scratch import materialize
 
 
@@ -31,6 +33,27 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         covered *= 3
 
 
+def descendants(edges: DataFrame, root: str, hops_per_pass: int = 4) -> DataFrame:
+    """For edges `(source, target)`: each `node` with a path to `root`, which is one of them.
+
+    The walk goes down from the root, so it never touches what is unrelated. Cycles are allowed.
+    """
+    edges = edges.selectExpr("source", "target AS node")
+    reached = stack(
+        edges.sparkSession.range(1).select(F.lit(root).alias("node"), F.lit(0).alias("depth")),
+        edges.where(F.col("node") == root).selectExpr("source AS node", "1 AS depth"),
+    )
+    for covered in count(1, hops_per_pass):
+        levels = [reached.where(f"depth = {covered}")]
+        for depth in range(covered + 1, covered + hops_per_pass + 1):
+            below = join(edges, levels[-1].select("node").distinct(), "node", "left_semi")
+            levels.append(below.selectExpr("source AS node", f"{depth} AS depth"))
+        nearest = stack(reached, *levels[1:]).groupBy("node").agg(F.min("depth").alias("depth"))
+        reached = materialize(nearest, "reached")
+        if reached.where(f"depth = {covered + hops_per_pass}").isEmpty():
+            return reached.select("node")
+
+
 def follow_pointers(nodes: DataFrame) -> DataFrame:
     """For unique nodes `(node, target)`: where the chain of each node with a target ends.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.functions.text import breaks_line, joined, quoted
-from concordat.operators.joins import flag_key, join
+from concordat.operators.joins import flag_key, having_key, join
 from concordat.persons.summaries import summarize_person_offices
 from concordat.sinks.delivery import Delivery
 from concordat.sinks.uploads import Upload
@@ -22,7 +22,8 @@ def new_persons(tables: Snapshot) -> DataFrame:
     copied = ("library_no", "reg_no", "data_link", "article_title")
     unlinked = tables.person_export.where("graph_id IS NULL")
     unlinked = unlinked.select("catalogue_id", "displayname", "biographical_dates", *copied)
-    summaries = summarize_person_offices(tables.spark, tables)
+    their_offices = having_key(tables.office_export, unlinked, "catalogue_id")
+    summaries = summarize_person_offices(tables.spark, tables.having(office_export=their_offices))
     return join(unlinked.distinct(), summaries, "catalogue_id").select(
         "catalogue_id",
         F.col("displayname").alias("label"),
@@ -57,9 +58,14 @@ def _creation_block() -> Column:
     return F.concat_ws("", F.lit("CREATE"), *commands, role_groups)
 
 
+def is_unsafe(persons: DataFrame) -> Column:
+    """True for the rows of `new_persons` that would break a command file."""
+    return breaks_line(*persons.columns)
+
+
 def creation_commands(persons: DataFrame) -> Upload:
     """The command file for the rows of `new_persons`."""
-    unsafe = breaks_line(*persons.columns)
+    unsafe = is_unsafe(persons)
     blocks = persons.where(~unsafe).select("catalogue_id", _creation_block().alias("line"))
     return Upload("create_persons", "v1", blocks, persons.where(unsafe))
 

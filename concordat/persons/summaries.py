@@ -9,7 +9,7 @@ from concordat.functions.expressions import rank_in
 from concordat.functions.text import joined
 from concordat.operators.ordering import first_rows, number_rows
 from concordat.sources.snapshot import Inputs, Snapshot
-from concordat.vocabulary import EXPORTED_ROLE_GROUPS, RANKED_ROLE_GROUPS
+from concordat.vocabulary import rules
 
 OFFICES_IN_SUMMARY = 2
 
@@ -26,7 +26,7 @@ def _description() -> Column:
 def _described(offices: DataFrame) -> DataFrame:
     return offices.where("catalogue_id IS NOT NULL").withColumns(
         {
-            "group_rank": rank_in("role_group_qid", RANKED_ROLE_GROUPS),
+            "group_rank": rank_in("role_group_qid", rules().ranked_role_groups),
             # Ascending age is descending recency with undated offices first, and cannot overflow.
             "age": F.bitwise_not("date_sort_key"),
             "description": _description(),
@@ -58,7 +58,7 @@ def summarize_person_offices(spark: SparkSession, inputs: Inputs) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("best", "description"))).alias("leading"))
     )
     group = F.col("role_group_qid")
-    held = (F.when(F.bool_or(group == qid), qid) for qid in sorted(EXPORTED_ROLE_GROUPS))
+    held = (F.when(F.bool_or(group == qid), qid) for qid in sorted(rules().exported_role_groups))
     totals = offices.groupBy("catalogue_id").agg(
         F.count_distinct("office_id").alias("offices"),
         F.concat_ws(",", *held).alias("role_groups"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from concordat.extracts.graph import says
 from concordat.functions.expressions import any_of, has_several, sole_value
 from concordat.links.changes import ChangeSets
-from concordat.operators.joins import join, lacking_key, stack_labelled
+from concordat.operators.joins import lacking_key, pair_join, stack_labelled
 from concordat.operators.keys import rows_with_repeated_key
 from concordat.parallel import concurrently
 from concordat.sources.snapshot import Inputs, Snapshot
@@ -119,7 +119,7 @@ def apply_graph_replacements(
 def merge_backlinks(links: StoredTable, backlinks: DataFrame, corpus: DataFrame) -> DataFrame:
     """Link every item with a back-link's public id to the graph. Returns those without an item."""
     items = corpus.where("item_id IS NOT NULL").selectExpr("item_id", "id_public AS catalogue_id")
-    wanted = join(backlinks, items.distinct(), "catalogue_id").selectExpr(
+    wanted = pair_join(backlinks, items.distinct(), "catalogue_id").selectExpr(
         "item_id", f"{Authority.GRAPH_ID} AS authority_id", "graph_id AS link_value"
     )
     stored = links.read().where(F.col("authority_id") == Authority.GRAPH_ID)

@@ -1,6 +1,7 @@
 """Step 4: deliver the office statements, and sheets for the graph items that they still need.
 
 Every job can run alone. Given `resolved`, the table of `resolve_offices`, it reuses that work.
+Otherwise an office export in CSV must have been saved on the run date, unless `allow_stale` is set.
 """
 
 from __future__ import annotations
@@ -14,17 +15,23 @@ from concordat.audits.offices import audit_offices
 from concordat.offices import creations
 from concordat.offices.export import distinct_offices
 from concordat.offices.places import attach_institutions, institutions_by_id
-from concordat.offices.resolution import DISPOSITIONS, FINDINGS, resolved_kinds, resolved_offices
-from concordat.offices.statements import with_statements
+from concordat.offices.resolution import (
+    DISPOSITIONS,
+    FINDINGS,
+    kinds_without_role,
+    kinds_without_role_item,
+    resolved_offices,
+)
+from concordat.offices.statements import due_statements
 from concordat.operators.joins import join
 from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery, destination
 from concordat.sinks.uploads import Upload
-from concordat.sources.freshness import check_file_freshness
+from concordat.sources.freshness import current_offices
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 from concordat.translation.labels import english_labels
-from concordat.translation.service import Translator
+from concordat.translation.service import ROLE, ROLE_AT_PLACE, Translator
 
 STEP = 4
 
@@ -41,14 +48,11 @@ def resolve_offices(
     """Step 4: attach all graph ids to each office and name the first gate that holds it back.
 
     The delivered table also keeps the export's columns, for the other jobs of the step. An office
-    export in CSV must have been saved on the run date, unless `allow_stale` is set.
+    export in CSV must date from the run date, unless `allow_stale` is set.
     """
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
-    out = Delivery(spark, "resolve_offices", output_dir, run_date, STEP, chapter)
-    if not allow_stale and (export := tables.csv_path("office_export")):
-        check_file_freshness(spark, export, out.run_date, strict=True)
-    with out:
-        resolved = out.result(resolved_offices(tables))
+    with Delivery(spark, "resolve_offices", output_dir, run_date, STEP, chapter) as out:
+        resolved = out.result(resolved_offices(current_offices(tables, out.run_date, allow_stale)))
         counts = (F.count_if(F.col("disposition") == name).alias(name) for name in DISPOSITIONS)
         out.report(dispositions=resolved.agg(*counts).first().asDict())
     return out.rows.select("office_id", *FINDINGS)
@@ -68,28 +72,30 @@ def create_missing_institutions(
     run_date: date | None = None,
     *,
     chapter: str | None = None,
+    allow_stale: bool = False,
     resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Step 4: the institutions that offices need and the graph lacks, as a review sheet."""
-    if resolved is None:
-        tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
-        resolved = attach_institutions(
-            distinct_offices(tables.office_export, "role_group", "institution", "institution_id"),
-            institutions_by_id(tables.graph_triples),
-        )
+    tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
     with Delivery(spark, "create_missing_institutions", output_dir, run_date, STEP, chapter) as out:
+        if resolved is None:
+            export = current_offices(tables, out.run_date, allow_stale).office_export
+            resolved = attach_institutions(
+                distinct_offices(export, "role_group", "institution", "institution_id"),
+                institutions_by_id(tables.graph_triples),
+            )
         institutions = out.result(creations.missing_institutions(resolved))
         out.sheet("missing_institutions", creations.institution_sheet(institutions))
     return out.rows
 
 
 def _translated(
-    items: DataFrame, tables: Snapshot, translator: Translator, out: Delivery
+    items: DataFrame, kind: str, tables: Snapshot, translator: Translator, out: Delivery
 ) -> DataFrame:
-    """Add `label_en`. Drafts are kept beside the dated folders, so that all runs share them."""
+    """Add `label_en`. Drafts are kept beside the dated folders, for all jobs and chapters."""
     items = materialize(items, "new_items")
-    drafts_dir = f"{out.output_dir}/drafts/{out.name}"
-    labels = english_labels(items, tables.graph_triples, translator, drafts_dir)
+    wanted = items.withColumn("kind", F.lit(kind))
+    labels = english_labels(wanted, tables.graph_triples, translator, f"{out.output_dir}/drafts")
     return join(items, labels.select("label_de", "label_en"), "label_de", "left")
 
 
@@ -100,15 +106,17 @@ def create_missing_roles(
     run_date: date | None = None,
     *,
     chapter: str | None = None,
+    allow_stale: bool = False,
     resolved: DataFrame | None = None,
     translator: Translator = Translator(),
 ) -> DataFrame:
     """Step 4: the creation sheet for catalogue roles that offices use and the graph lacks."""
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
     with Delivery(spark, "create_missing_roles", output_dir, run_date, STEP, chapter) as out:
-        resolved = resolved_kinds(tables) if resolved is None else resolved
+        if resolved is None:
+            resolved = kinds_without_role(current_offices(tables, out.run_date, allow_stale))
         roles = creations.missing_roles(resolved)
-        roles = out.result(_translated(roles, tables, translator, out))
+        roles = out.result(_translated(roles, ROLE, tables, translator, out))
         out.sheet("create_roles", creations.role_sheet(roles))
     return out.rows
 
@@ -120,6 +128,7 @@ def create_missing_institution_roles(
     run_date: date | None = None,
     *,
     chapter: str | None = None,
+    allow_stale: bool = False,
     resolved: DataFrame | None = None,
     translator: Translator = Translator(),
 ) -> DataFrame:
@@ -127,9 +136,10 @@ def create_missing_institution_roles(
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
     name = "create_missing_institution_roles"
     with Delivery(spark, name, output_dir, run_date, STEP, chapter) as out:
-        resolved = resolved_kinds(tables) if resolved is None else resolved
+        if resolved is None:
+            resolved = kinds_without_role_item(current_offices(tables, out.run_date, allow_stale))
         items = creations.missing_role_items(resolved)
-        items = out.result(_translated(items, tables, translator, out))
+        items = out.result(_translated(items, ROLE_AT_PLACE, tables, translator, out))
         out.sheet("create_institution_roles", creations.role_item_sheet(items))
     return out.rows
 
@@ -141,6 +151,7 @@ def create_office_statements(
     run_date: date | None = None,
     *,
     chapter: str | None = None,
+    allow_stale: bool = False,
     resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Step 4: the command file with one sourced, dated statement for each ready office.
@@ -150,9 +161,9 @@ def create_office_statements(
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
     columns = ("office_id", "catalogue_id", "date_begin", "date_end", "reason", "line")
     with Delivery(spark, "create_office_statements", output_dir, run_date, STEP, chapter) as out:
-        resolved = resolved_offices(tables) if resolved is None else resolved
-        offices = resolved.where("disposition IN ('ready', 'bad_date')")
-        offices = materialize(with_statements(offices).select(*columns), "statements")
+        if resolved is None:
+            resolved = resolved_offices(current_offices(tables, out.run_date, allow_stale))
+        offices = materialize(due_statements(resolved).select(*columns), "statements")
         lines = offices.where("reason IS NULL").select("office_id", "line")
         left_out = offices.where("reason IS NOT NULL").drop("line")
         out.upload(Upload("office_statements", "v1", lines, left_out))
@@ -176,12 +187,17 @@ def export_offices(
     resolve_offices(*run, chapter=chapter, allow_stale=allow_stale)
     resolved = stored_resolution(spark, output_dir, run_date, chapter)
     shared = {"chapter": chapter, "resolved": resolved}
+
+    def role_sheets() -> None:
+        """One after the other, since each may use the translator's whole quota."""
+        create_missing_roles(*run, **shared, translator=translator)
+        create_missing_institution_roles(*run, **shared, translator=translator)
+
     *_, statements = concurrently(
         spark,
         lambda: audit_offices(*run, **shared),
         lambda: create_missing_institutions(*run, **shared),
-        lambda: create_missing_roles(*run, **shared, translator=translator),
-        lambda: create_missing_institution_roles(*run, **shared, translator=translator),
+        role_sheets,
         lambda: create_office_statements(*run, **shared),
     )
     return statements

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from concordat.functions.expressions import any_of, first_label
-from concordat.operators.joins import stack
+from concordat.operators.joins import having_key, stack
 from concordat.sources.schemas import SchemaError
 from concordat.storage import files
+from concordat.storage.scratch import keep_for_application
 
 _RAW = "_unparsed"
 
@@ -70,15 +71,18 @@ def read_by_header(
     record) and `record` (the text of a defective one). An empty `required` field is a defect. A
     file without one of the declared columns raises `SchemaError`.
     """
-    layouts = _files_by_header(spark, path, dialect, schema.names[0])
-    for header, paths in layouts:
+    headers = keep_for_application(_first_lines(spark, path, schema.names[0]), "headers")
+    layouts = sorted(headers.groupBy("header").agg(F.min("file_name")).collect())
+    parts = []
+    for line, example in layouts:
+        header = next(csv.reader([line], delimiter=dialect.separator))
         if missing := [name for name in schema.names if name not in header]:
-            raise SchemaError(f"{paths[0]} lacks the column {missing[0]}")
-    parts = [
-        _read_layout(spark, paths, header, schema, dialect, required)
-        for header, paths in layouts or [(schema.names, [])]
-    ]
-    return stack(*parts)
+            raise SchemaError(f"{unquote(example)} lacks the column {missing[0]}")
+        records = _read_layout(spark, path, header, schema, dialect, required)
+        if len(layouts) > 1:
+            records = having_key(records, headers.where(F.col("header") == line), "file_name")
+        parts.append(records)
+    return stack(*parts or [_read_layout(spark, path, schema.names, schema, dialect, required)])
 
 
 def split_defects(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,35 +110,24 @@ def _line_end(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def _files_by_header(
-    spark: SparkSession, path: str, dialect: Dialect, column: str
-) -> list[tuple[list[str], list[str]]]:
-    """Group the files by their first line. Only headers and file names leave the executors."""
+def _first_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Each `file_name` with its first line as `header`, which is blank if it lacks `column`."""
     lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
     # Blanking the lines that cannot be a header leaves each file with about two groups.
     header = F.when(F.col("value").contains(column), F.col("value")).otherwise("")
-    headers = (
+    return (
         lines.select("_metadata.file_path", header, F.monotonically_increasing_id())
-        .toDF("file_path", "header", "line_no")
-        .groupBy("file_path", "header")
+        .toDF("file_name", "header", "line_no")
+        .groupBy("file_name", "header")
         .agg(F.min("line_no").alias("line_no"))
-        .groupBy("file_path")
+        .groupBy("file_name")
         .agg(F.min_by("header", "line_no").alias("header"))
     )
-    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")))
-    return [
-        (next(csv.reader([header], delimiter=dialect.separator)), [_as_glob(uri) for uri in uris])
-        for header, uris in sorted(layouts.collect())
-    ]
-
-
-def _as_glob(uri: str) -> str:
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in unquote(uri))
 
 
 def _read_layout(
     spark: SparkSession,
-    paths: list[str],
+    path: str,
     header: list[str],
     schema: StructType,
     dialect: Dialect,
@@ -142,8 +135,8 @@ def _read_layout(
 ) -> DataFrame:
     positions = [f"_{index}" for index in range(len(header))]
     as_text = StructType([StructField(name, StringType()) for name in [*positions, _RAW]])
-    reader = spark.read.schema(as_text).options(**dialect.options)
-    raw = reader.csv(paths, multiLine=True, columnNameOfCorruptRecord=_RAW)
+    reader = spark.read.schema(as_text).options(**dialect.options, recursiveFileLookup=True)
+    raw = reader.csv(path, multiLine=True, columnNameOfCorruptRecord=_RAW)
 
     texts = {field.name: F.col(positions[header.index(field.name)]) for field in schema}
     values = {field.name: texts[field.name].try_cast(field.dataType) for field in schema}

@@ -1,93 +1,29 @@
-"""Flatten saved pages of graph query results, which are JSON lists of variable bindings."""
+"""The jobs that read saved pages of graph query results."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from concordat.functions.documents import extract_json
-from concordat.functions.expressions import ColumnOrName
-from concordat.functions.text import without_prefix
 from concordat.sinks.delivery import Delivery
+from concordat.sources.bindings import (
+    attested_triples,
+    flatten_bindings,
+    unreadable_downloads,
+    with_bindings,
+)
 from concordat.sources.snapshot import Inputs, Snapshot
-from concordat.vocabulary import ENTITY_URL, Item, Prop
-
-_VARIABLES = ("person", "item", "catalogue", "number", "label", "alternative")
-_BINDINGS = f"array<struct<{', '.join(f'{name}: struct<value: string>' for name in _VARIABLES)}>>"
-
-
-def read_download_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of `<query name>/<page>.json` files, in the shape of the downloads table.
-
-    A page named by a number keeps it as `download_id`; others get a hash of query and file name.
-    """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    pages = reader.text(folder, wholetext=True)
-    query_name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
-    number = F.regexp_extract("_metadata.file_name", r"^([0-9]+)\.json$", 1).try_cast("long")
-    return pages.select(
-        F.coalesce(number, F.xxhash64(query_name, "_metadata.file_name")).alias("download_id"),
-        query_name.alias("query_name"),
-        F.col("_metadata.file_modification_time").alias("saved_at"),
-        F.col("value").alias("body"),
-    )
-
-
-def with_bindings(downloads: DataFrame) -> DataFrame:
-    """Add each document's `bindings`: empty for an empty result, null if it is unreadable."""
-    return extract_json(downloads, "body", ".results.bindings", _BINDINGS, "bindings")
-
-
-def unreadable_downloads(parsed: DataFrame) -> DataFrame:
-    """The documents of `with_bindings` that have to be downloaded again."""
-    return parsed.where("bindings IS NULL").drop("bindings")
-
-
-def flatten_bindings(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per binding of the documents of `with_bindings`, with its variables as columns."""
-    bindings = parsed.select("*", F.posexplode("bindings").alias("position", "binding"))
-    entity = F.coalesce("binding.person.value", "binding.item.value")
-    return bindings.select(
-        "download_id",
-        "query_name",
-        (F.col("position") + 1).alias("binding_no"),
-        without_prefix(entity, ENTITY_URL).alias("graph_id"),
-        F.col("binding.catalogue.value").alias("catalogue_id"),
-        F.col("binding.number.value").alias("number_text"),
-        F.col("binding.label.value").alias("label"),
-        F.col("binding.alternative.value").alias("alias"),
-        *keep,
-    )
-
-
-def downloaded_links(parsed: DataFrame) -> DataFrame:
-    """The bindings that link a `graph_id` to an identifier of another system, the `link_value`."""
-    query_name = F.col("query_name")
-    link_value = F.coalesce(
-        F.when(query_name.isin("person_links", "dioceses"), F.col("catalogue_id")),
-        F.when(query_name.isin("number_links", "institutions"), F.col("number_text")),
-    )
-    links = flatten_bindings(parsed, "saved_at").select(
-        "download_id", "saved_at", "query_name", "graph_id", link_value.alias("link_value")
-    )
-    return links.dropna(subset=["graph_id", "link_value"])
-
-
-def saved_downloads(tables: Snapshot) -> DataFrame:
-    """The snapshot's downloads table, or else the JSON files in its `graph_downloads` folder."""
-    if tables.provides("graph_downloads"):
-        return tables.graph_downloads
-    return read_download_files(tables.spark, f"{tables.folder}/graph_downloads")
+from concordat.storage.scratch import materialize
 
 
 def parse_graph_downloads(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """The bindings of all readable downloads. The other documents are quarantined."""
-    parsed = with_bindings(saved_downloads(Snapshot.of(spark, inputs)))
+    downloads = Snapshot.of(spark, inputs).graph_downloads
     with Delivery(spark, "parse_graph_downloads", output_dir, run_date) as out:
+        parsed = materialize(with_bindings(downloads), "parsed")
         out.quarantine("downloads", unreadable_downloads(parsed), "unreadable")
         out.result(flatten_bindings(parsed))
     return out.rows
@@ -96,31 +32,6 @@ def parse_graph_downloads(
 def graph_triples_from_downloads(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The statements that the readable downloads attest, in the shape of a graph dump.
 
-    They are all that the six steps read, so they can stand in where no dump is to be had.
+    They are all that the six steps read, and a snapshot without a dump uses them in its place.
     """
-
-    def attests(query_name: str, statements: dict[str, ColumnOrName]) -> Column:
-        entries = F.map_from_arrays(F.lit(list(statements)), F.array(*statements.values()))
-        return F.when(F.col("query_name") == query_name, entries)
-
-    def is_a(class_qid: str) -> dict[str, Column]:
-        return {Prop.INSTANCE_OF: F.lit(class_qid)}
-
-    linked, labelled = {Prop.CATALOGUE_ID: "catalogue_id"}, {Prop.LABEL: "label"}
-    attested = F.coalesce(
-        attests("person_links", is_a(Item.HUMAN) | linked),
-        attests("number_links", {Prop.REGISTER_NO: "number_text"}),
-        attests("institutions", {Prop.INSTITUTION_ID: "number_text"}),
-        attests("dioceses", is_a(Item.DIOCESE) | linked | labelled | {Prop.ALIAS: "alias"}),
-        attests("institution_roles", is_a(Item.INSTITUTION_ROLE) | labelled),
-    )
-    parsed = with_bindings(saved_downloads(Snapshot.of(spark, inputs)))
-    # The downloads ask for labels only in languages that the steps treat like German.
-    language = F.when(F.col("pred") == Prop.LABEL, "de").alias("lang")
-    return (
-        flatten_bindings(parsed, "saved_at")
-        .select("graph_id", "saved_at", F.explode(attested).alias("pred", "obj"))
-        .dropna()
-        .groupBy(F.col("graph_id").alias("subj"), "pred", "obj", language)
-        .agg(F.min("saved_at").alias("edited_at"))
-    )
+    return attested_triples(Snapshot.of(spark, inputs).graph_downloads)

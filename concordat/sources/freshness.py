@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordat.sources.downloads import saved_downloads
 from concordat.sources.snapshot import Inputs, Snapshot
 
 
@@ -45,9 +44,16 @@ def check_file_freshness(
     return check_freshness(saved, run_date, strict)
 
 
+def current_offices(tables: Snapshot, run_date: date, allow_stale: bool) -> Snapshot:
+    """The snapshot, unless its office export is a CSV that was not saved on the run date."""
+    if not allow_stale and (export := tables.csv_path("office_export")):
+        check_file_freshness(tables.spark, export, run_date, strict=True)
+    return tables
+
+
 def audit_input_freshness(
     spark: SparkSession, inputs: Inputs, run_date: date | None = None, strict: bool = False
 ) -> DataFrame:
     """The age of every saved graph download on the run date."""
-    downloads = saved_downloads(Snapshot.of(spark, inputs))
+    downloads = Snapshot.of(spark, inputs).graph_downloads
     return check_freshness(downloads.drop("body"), run_date, strict)

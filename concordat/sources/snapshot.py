@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, NullType, StructType
 
 from concordat.sources import csv_files
+from concordat.sources.bindings import attested_triples, read_download_files
 from concordat.sources.schemas import EXTRACTS, TABLES, SchemaError
 from concordat.storage import files
+from concordat.storage.scratch import keep_for_application
 
 _SCHEMAS = TABLES | EXTRACTS
 _CHAPTER_EXPORTS = ("person_export", "office_export")
@@ -30,7 +32,8 @@ class Snapshot:
 
     Table NAME is the Parquet file or folder `NAME.parquet`, checked against its declared schema
     on first use. The person and office exports and the extracts may instead be `NAME.csv`, a file
-    or a folder of files. DataFrames given in `tables` take the place of files.
+    or a folder of files, and the downloads a folder `graph_downloads` of JSON files. Without a
+    dump of the graph, the downloads stand in. DataFrames given in `tables` take the place of files.
     """
 
     def __init__(
@@ -95,6 +98,12 @@ class Snapshot:
             return csv_files.fail_on_defects(csv_files.read_by_header(self.spark, path, schema))
         if path and name in EXTRACTS:
             return csv_files.read_by_position(self.spark, path, schema, EXTRACT_DIALECTS[name])
+        pages = f"{self.folder}/graph_downloads"
+        has_pages = bool(self.folder) and files.exists(self.spark, pages)
+        if name == "graph_downloads" and has_pages:
+            return read_download_files(self.spark, pages)
+        if name == "graph_triples" and (has_pages or self.provides("graph_downloads")):
+            return keep_for_application(attested_triples(self.graph_downloads), "triples")
         raise FileNotFoundError(f"There is no table {name} in {self.folder}")
 
 

@@ -1,11 +1,4 @@
-WITH documents AS (
-    SELECT download_id, query_name,
-           json_extract(if(json_valid(body), body, NULL), '$.results.bindings[*]') AS bindings
-    FROM graph_downloads
-), flat AS (
-    SELECT download_id, query_name, generate_subscripts(bindings, 1) AS n, unnest(bindings) AS b
-    FROM documents
-)
+-- uses: download_bindings
 SELECT download_id, query_name, n::INT AS binding_no,
        regexp_replace(coalesce(b ->> '$.person.value', b ->> '$.item.value'),
                       '^https://graph\.example/entity/', '') AS graph_id,
@@ -13,4 +6,4 @@ SELECT download_id, query_name, n::INT AS binding_no,
        b ->> '$.number.value' AS number_text,
        b ->> '$.label.value' AS label,
        b ->> '$.alternative.value' AS alias
-FROM flat
+FROM download_bindings

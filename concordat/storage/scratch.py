@@ -8,7 +8,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,9 +87,14 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Unlike a cache, the written table outlives any executor and tells the planner its true size.
     """
-    return store(rows, scratch_path(rows.sparkSession, name))
+    return store(rows, scratch_path(rows.sparkSession, name), partition_by)
+
+
+def keep_for_application(rows: DataFrame, name: str) -> DataFrame:
+    """`materialize`, for an input that later jobs read too: no `scratch_scope` removes it."""
+    return store(rows, Context().run(scratch_path, rows.sparkSession, name))

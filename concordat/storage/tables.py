@@ -8,13 +8,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from concordat.operators.joins import having_key, join
 from concordat.storage import files
 
+BUCKETS = 32
+
+_BUCKET = "key_bucket"
 _COMMIT = "commit_no"
 _REMOVED = "is_removal"
 _BASE, _CHANGE = "base", "change"
@@ -30,6 +33,11 @@ class _Commit(NamedTuple):
         return f"{self.number:010d}.{self.kind}.{quote(self.label, safe='')}"
 
 
+def _since_full_copy(commits: list[_Commit]) -> list[_Commit]:
+    start = max((i for i, commit in enumerate(commits) if commit.kind == _BASE), default=0)
+    return commits[start:]
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table kept as a full copy plus the changes made since, for one writer at a time.
@@ -37,7 +45,11 @@ class StoredTable:
     Each write goes to a new folder and counts only once its marker file exists, so a reader sees
     the old or the new table, never a mix. A write costs as much as its rows, not as the table.
     A write whose `label` is already recorded is skipped, which makes retries harmless. After
-    `compact_after` changes a new full copy is made. No folder is ever deleted.
+    `compact_after` upserts a new full copy is made; appended rows are never rewritten. No folder
+    is ever deleted.
+
+    With `bucket_by`, rows are filed by a hash of these columns, and a read that matches on them
+    opens only the buckets that it touches.
     """
 
     spark: SparkSession
@@ -45,6 +57,7 @@ class StoredTable:
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     compact_after: int = 64
+    bucket_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been written."""
@@ -79,16 +92,23 @@ class StoredTable:
         `matching` narrows it to the rows that agree with one of its rows in all its columns,
         which must be key columns if the table has keys. Other rows are then never shuffled.
         """
-        commits = self._current_commits()
+        commits = _since_full_copy(self._commits())
         if not commits:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         note = files.read_note(self.spark, f"{self.path}/log/{commits[-1].marker}")
         schema = StructType.fromJson(json.loads(note))
         stored = StructType(list(schema)).add(_REMOVED, "boolean").add(_COMMIT, "long")
+        is_touched = F.lit(True)
+        if self.bucket_by:
+            stored.add(_BUCKET, "long")
+            if matching is not None and set(self.bucket_by) <= set(matching.columns):
+                touched = matching.select(self._bucket()).distinct().collect()
+                is_touched = F.col(_BUCKET).isin([bucket for (bucket,) in touched])
 
         def scan(chosen: list[_Commit]) -> DataFrame:
             reader = self.spark.read.schema(stored).option("basePath", f"{self.path}/data")
             rows = reader.parquet(*(self._folder(commit.number) for commit in chosen))
+            rows = rows.where(is_touched)
             return rows if matching is None else having_key(rows, matching, *matching.columns)
 
         if self.keys and len(commits) > 1:
@@ -110,22 +130,26 @@ class StoredTable:
         parts = (name.split(".", 2) for name in names)
         return [_Commit(int(number), kind, unquote(label)) for number, kind, label in parts]
 
-    def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.kind == _BASE), default=0)
-        return commits[start:]
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(BUCKETS))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/data/{_COMMIT}={number}"
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if self.has(label):
+        commits = self._commits()
+        if label and any(commit.label == label for commit in commits):
             return
-        number = max((commit.number for commit in self._commits()), default=0) + 1
+        number = max((commit.number for commit in commits), default=0) + 1
         while files.exists(self.spark, self._folder(number)):
             number += 1
-        rows.write.parquet(self._folder(number), partitionBy=list(self.partition_by) or None)
-        marker = f"{self.path}/log/{_Commit(number, kind, label).marker}"
+        filed, folders = rows, list(self.partition_by)
+        if self.bucket_by:
+            folders.append(_BUCKET)
+            filed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", *folders)
+        filed.write.parquet(self._folder(number), partitionBy=folders or None)
+        commit = _Commit(number, kind, label)
+        marker = f"{self.path}/log/{commit.marker}"
         files.write_note(self.spark, marker, rows.drop(_REMOVED).schema.json())
-        if len(self._current_commits()) > self.compact_after:
+        if self.keys and len(_since_full_copy([*commits, commit])) > self.compact_after:
             self.replace(self.read())

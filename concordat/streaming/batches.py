@@ -6,14 +6,16 @@ it resumes where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from concordat.sources.schemas import TABLES
 from concordat.storage.scratch import scratch_path, scratch_scope
+from concordat.vocabulary import rules, using_rules
 
 
 def watch(spark: SparkSession, table: str, inbox: str, **options: str | int) -> DataFrame:
@@ -22,14 +24,18 @@ def watch(spark: SparkSession, table: str, inbox: str, **options: str | int) ->
     return reader.parquet(inbox)
 
 
-def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The first row to arrive for each key.
 
     Streaming de-duplication has no map-side step, so a flood of copies would meet in one task.
-    They are first thinned out per input split, which spreads them over all tasks.
+    They are first thinned out where they are read, which needs no state.
     """
-    salted = stream.withColumn("_split", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "_split"]).drop("_split").dropDuplicates(list(keys))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def for_each_batch(
@@ -44,9 +50,10 @@ def for_each_batch(
     The rows are a written table of the session `spark`: they can be read many times without
     running the stream's state again, and their joins are planned adaptively.
     """
+    callers_rules = rules()
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
+        with scratch_scope(spark), using_rules(callers_rules):
             path = scratch_path(spark, "batch")
             batch.write.parquet(path)
             handle(spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")

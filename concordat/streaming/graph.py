@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from concordat.extracts.graph import is_instance_of, says
 from concordat.operators.joins import join
 from concordat.operators.ordering import first_rows
-from concordat.sources.downloads import downloaded_links, unreadable_downloads, with_bindings
+from concordat.sources.bindings import downloaded_links, unreadable_downloads, with_bindings
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import scratch_path
 from concordat.storage.tables import StoredTable
@@ -34,11 +34,19 @@ def _earliest(edits: DataFrame) -> DataFrame:
 
 def _remember(edits: DataFrame, state_dir: str, label: str, touching: list[str]) -> DataFrame:
     """Record a batch, and return all statements ever seen that share `touching` with it."""
-    seen = StoredTable(edits.sparkSession, f"{state_dir}/seen_statements")
+    seen = StoredTable(edits.sparkSession, f"{state_dir}/seen_statements", bucket_by=touching)
     seen.append(_earliest(edits), label)
     return _earliest(seen.read(matching=edits.select(*touching)))
 
 
+def _concerns_person_links() -> Column:
+    return says(Prop.CATALOGUE_ID) | is_instance_of(Item.HUMAN)
+
+
+def _claims_identifier() -> Column:
+    return says(Prop.CATALOGUE_ID, Prop.REGISTER_NO, Prop.INSTITUTION_ID)
+
+
 def person_links(spark: SparkSession, state_dir: str) -> StoredTable:
     """The table that `start_person_links` keeps."""
     return StoredTable(spark, f"{state_dir}/person_links", ["graph_id", "catalogue_id"])
@@ -60,7 +68,7 @@ def start_person_links(
         known_at = F.greatest("linked_at", "human_at")
         person_links(spark, state_dir).upsert(complete.withColumn("known_at", known_at), label)
 
-    return [for_each_batch(spark, triples.where(is_link | is_human), state_dir, upsert)]
+    return [for_each_batch(spark, triples.where(_concerns_person_links()), state_dir, upsert)]
 
 
 def stream_person_links(
@@ -69,7 +77,7 @@ def stream_person_links(
     """Replay the graph's edits, and return each person link with the time it became known."""
     tables, state_dir = Snapshot.of(spark, inputs), state_dir or scratch_path(spark, "stream")
     start = partial(start_person_links, spark, state_dir)
-    replay(tables, "graph_triples", "edited_at", state_dir, start)
+    replay(tables, "graph_triples", "edited_at", state_dir, start, _concerns_person_links())
     return person_links(spark, state_dir).read()
 
 
@@ -98,8 +106,7 @@ def start_link_alerts(
         claims = _remember(edits, state_dir, label, _IDENTIFIER)
         link_alerts(spark, state_dir).upsert(_alerts(claims), label)
 
-    claims = triples.where(says(Prop.CATALOGUE_ID, Prop.REGISTER_NO, Prop.INSTITUTION_ID))
-    return [for_each_batch(spark, claims, state_dir, upsert)]
+    return [for_each_batch(spark, triples.where(_claims_identifier()), state_dir, upsert)]
 
 
 def stream_duplicate_link_alerts(
@@ -108,19 +115,22 @@ def stream_duplicate_link_alerts(
     """Replay the graph's edits, and return every identifier that several items came to claim."""
     tables, state_dir = Snapshot.of(spark, inputs), state_dir or scratch_path(spark, "stream")
     start = partial(start_link_alerts, spark, state_dir)
-    replay(tables, "graph_triples", "edited_at", state_dir, start)
+    replay(tables, "graph_triples", "edited_at", state_dir, start, _claims_identifier())
     return link_alerts(spark, state_dir).read()
 
 
 def link_sightings(spark: SparkSession, state_dir: str) -> StoredTable:
     """The table that `start_link_sightings` keeps."""
-    return StoredTable(spark, f"{state_dir}/sightings", _LINK)
+    return StoredTable(spark, f"{state_dir}/sightings", _LINK, bucket_by=_LINK)
 
 
 def start_link_sightings(
     spark: SparkSession, state_dir: str, downloads: DataFrame
 ) -> list[StreamingQuery]:
-    """Keep each link's first and last sighting. Broken pages go to `unreadable_downloads`."""
+    """Keep each link's first and last sighting. Broken pages go to `unreadable_downloads`.
+
+    A `download_id` must arrive only once.
+    """
     sightings = link_sightings(spark, state_dir)
     unreadable = StoredTable(spark, f"{state_dir}/unreadable_downloads")
 
@@ -139,9 +149,7 @@ def start_link_sightings(
         )
         sightings.upsert(totals, label)
 
-    pages = with_bindings(downloads.dropDuplicates(["download_id"]))
-    pages = pages.withColumn("body", F.when(F.isnull("bindings"), F.col("body")))
-    return [for_each_batch(spark, pages, state_dir, fold)]
+    return [for_each_batch(spark, with_bindings(downloads), state_dir, fold)]
 
 
 def stream_graph_downloads(

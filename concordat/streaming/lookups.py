@@ -23,9 +23,6 @@ LATE_AFTER = "1 hour"
 SESSION_GAP = "10 minutes"
 SERVER_ERRORS = (500, 503)
 
-# How far files may lag behind the order of `received_at`; ids are remembered this long.
-ARRIVAL_SLACK = "7 days"
-
 
 def link_verdicts(spark: SparkSession, state_dir: str) -> StoredTable:
     """The table that `start_link_verdicts` keeps."""
@@ -74,13 +71,14 @@ def start_error_rates(
 ) -> list[StreamingQuery]:
     """Keep the failure rate per window of asking time. Late responses go to `late_responses`.
 
-    Lateness is read from each row, not from a watermark, so it does not depend on batch borders.
+    Lateness is read from each row, not from a watermark, so it does not depend on batch borders,
+    and a file counts however far it lags behind the others.
     """
     is_late = F.expr(f"received_at > fetched_at + INTERVAL {LATE_AFTER}")
-    on_time = with_answers(responses.where(~is_late)).withWatermark("received_at", ARRIVAL_SLACK)
-    outcomes = on_time.select("response_id", "received_at", "fetched_at", "usable", "http_status")
+    on_time = with_answers(responses.where(~is_late))
+    outcomes = on_time.select("response_id", "fetched_at", "usable", "http_status")
     windows = (
-        first_arrivals(outcomes, "response_id", "received_at")
+        first_arrivals(outcomes, "response_id")
         .groupBy(F.window("fetched_at", RATE_WINDOW)["start"].alias("window_start"))
         .agg(
             F.count("*").alias("responses"),
@@ -107,7 +105,8 @@ def stream_lookup_error_rates(
 
 def retry_sessions(spark: SparkSession, state_dir: str) -> StoredTable:
     """The table that `start_retry_sessions` keeps. An id's sessions are replaced together."""
-    return StoredTable(spark, f"{state_dir}/retry_sessions", ["requested_id"])
+    by_id = ["requested_id"]
+    return StoredTable(spark, f"{state_dir}/retry_sessions", by_id, bucket_by=by_id)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

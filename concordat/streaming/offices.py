@@ -27,7 +27,8 @@ def exported_offices(spark: SparkSession, state_dir: str) -> StoredTable:
     Its partition `output=statements` holds the lines to upload, and `output=held_back` the other
     offices with their reason. One write fills both, so they never disagree.
     """
-    return StoredTable(spark, f"{state_dir}/offices", partition_by=["output"])
+    path = f"{state_dir}/offices"
+    return StoredTable(spark, path, partition_by=["output"], bucket_by=["office_id"])
 
 
 def start_office_exports(

@@ -67,13 +67,15 @@ def replay(
     order_by: str,
     state_dir: str,
     start: Callable[[DataFrame], Sequence[StreamingQuery]],
+    wanted: Column | None = None,
 ) -> None:
     """Feed all rows of a table, in several batches, to the queries that `start(stream)` begins.
 
     Returns once they have processed everything. Called again with the same `state_dir`, it goes
-    on with the batches that are left.
+    on with the batches that are left. Rows that are not `wanted` are not even copied.
     """
     spark, rows = tables.spark, tables.table(table)
+    rows = rows if wanted is None else rows.where(wanted)
     backlog, inbox = f"{state_dir}/backlog", f"{state_dir}/inbox"
     row_count = rows.count()
     if not files.exists(spark, backlog):

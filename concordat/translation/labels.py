@@ -14,12 +14,18 @@ from concordat.operators.joins import having_key, join
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize, scratch_path
 from concordat.storage.tables import StoredTable
-from concordat.translation.service import Translator
+from concordat.translation.service import ROLE, ROLE_AT_PLACE, Translator
 
 _DRAFTS = "label_de string, draft_en string"
 
-# A rate-limited run stores its drafts about this often, so a stop loses little of the quota.
+# A run stores its drafts about this often, so a stop loses little. Without a limit on calls, the
+# size of a wave follows from an assumed pace.
 MINUTES_PER_WAVE = 10
+ASSUMED_CALLS_PER_TASK_MINUTE = 6
+
+
+def _with_kind(labels: DataFrame) -> DataFrame:
+    return labels if "kind" in labels.columns else labels.withColumn("kind", F.lit(ROLE))
 
 
 def _with_glossary(labels: DataFrame, triples: DataFrame) -> DataFrame:
@@ -45,14 +51,14 @@ def store_drafts(
     """
     if drafts.exists():
         labels = labels.join(drafts.read(), "label_de", "left_anti")
-    waves = [labels]
-    if translator.calls_per_minute:
-        labels = materialize(labels, "untranslated")
-        wave_size = translator.calls_per_minute * translator.batch_size * minutes_per_wave
-        count = max(1, math.ceil(labels.count() / wave_size))
-        wave_no = F.pmod(F.xxhash64("label_de"), F.lit(count))
-        waves = (labels.where(wave_no == n).repartition(translator.tasks) for n in range(count))
-    for wave in waves:
+    labels = materialize(labels, "untranslated")
+    tasks = translator.tasks or labels.sparkSession.sparkContext.defaultParallelism
+    calls_per_minute = translator.calls_per_minute or tasks * ASSUMED_CALLS_PER_TASK_MINUTE
+    calls = math.ceil(labels.count() / translator.batch_size) or 1
+    waves = math.ceil(calls / (calls_per_minute * minutes_per_wave))
+    for number in range(waves):
+        wave = labels.where(F.pmod(F.xxhash64("label_de"), F.lit(waves)) == number)
+        wave = _with_kind(wave).repartition(min(tasks, calls)).sortWithinPartitions("kind")
         drafts.append(wave.mapInArrow(translator.draft_batches, _DRAFTS).dropna())
 
 
@@ -65,12 +71,14 @@ def english_labels(
     """For each distinct `label_de`: its `glossary_en`, its `label_en` and that label's `origin`.
 
     Each translator has its own drafts in `drafts_dir`, so a stand-in's never block a better one's.
+    It is told each label's `kind`, if there is such a column.
     """
     spark = labels.sparkSession
-    wanted = labels.select("label_de").where("label_de IS NOT NULL").distinct()
+    wanted = _with_kind(labels).where("label_de IS NOT NULL")
+    wanted = wanted.groupBy("label_de").agg(F.min("kind").alias("kind"))
     looked_up = materialize(_with_glossary(wanted, triples), "glossary")
     drafts = StoredTable(spark, f"{drafts_dir or scratch_path(spark, 'drafts')}/{translator.name}")
-    store_drafts(looked_up.where("glossary_en IS NULL").select("label_de"), translator, drafts)
+    store_drafts(looked_up.where("glossary_en IS NULL").drop("glossary_en"), translator, drafts)
 
     origins = {"glossary": F.isnotnull("glossary_en"), "draft": F.isnotnull("draft_en")}
     return looked_up.join(drafts.read(), "label_de", "left").select(
@@ -90,5 +98,6 @@ def translate_labels(
     """English labels for every role of the offices, alone and together with its institution."""
     tables = Snapshot.of(spark, inputs)
     both = F.array("role_name", joined(" ", "role_name", "institution"))
-    labels = tables.office_export.select(F.explode(both).alias("label_de"))
+    labels = tables.office_export.select(F.posexplode(both).alias("place", "label_de"))
+    labels = labels.withColumn("kind", F.get(F.lit([ROLE, ROLE_AT_PLACE]), "place"))
     return english_labels(labels, tables.graph_triples, translator, drafts_dir)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import re
 import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,6 +17,9 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The kinds of label: a role alone, such as "Dekan", or followed by the name of its institution.
+ROLE, ROLE_AT_PLACE = "role", "role_at_place"
+
 
 def keep_german(labels: list[str]) -> list[str]:
     """The offline stand-in for a translator: it leaves the wording to whoever checks the sheet."""
@@ -26,6 +30,7 @@ def keep_german(labels: list[str]) -> list[str]:
 class Translator:
     """A function from German labels to as many English ones, and the limits for calling it.
 
+    A function with a parameter `kind` is also told which kind of label each call holds.
     `calls_per_minute` counts all tasks together, retries included; `connections` is the number of
     tasks that share it. Without a limit, every task of the cluster may call the function.
     """
@@ -48,19 +53,21 @@ class Translator:
         return self.calls_per_minute and min(self.connections, self.calls_per_minute)
 
     def draft_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn one task's `label_de` into `label_de` and `draft_en`, which is null on failure."""
-        labels = (label for batch in batches for label in batch.column("label_de").to_pylist())
-        for chunk in batched(labels, self.batch_size):
-            columns = [pa.array(texts, pa.string()) for texts in (chunk, self._ask(chunk))]
-            yield pa.record_batch(columns, names=["label_de", "draft_en"])
+        """Turn one task's `label_de` and `kind` into `label_de` and `draft_en`, null on failure."""
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for kind, alike in groupby(rows, lambda row: row.get("kind", ROLE)):
+            for chunk in batched((row["label_de"] for row in alike), self.batch_size):
+                drafts = pa.array(self._ask(chunk, kind), pa.string())
+                yield pa.record_batch([pa.array(chunk), drafts], names=["label_de", "draft_en"])
 
-    def _ask(self, labels: Sequence[str]) -> list[str | None]:
+    def _ask(self, labels: Sequence[str], kind: str) -> list[str | None]:
+        told = {"kind": kind} if "kind" in inspect.signature(self.translate).parameters else {}
         for attempt in range(1, self.max_attempts + 1):
             # Waiting before a call, not after it, also spaces out restarted and successive tasks.
             if self.calls_per_minute:
                 time.sleep(60 / (self.calls_per_minute // self.tasks))
             try:
-                answers = zip(labels, self.translate(list(labels)), strict=True)
+                answers = zip(labels, self.translate(list(labels), **told), strict=True)
                 return [draft if draft and draft.strip() else None for _, draft in answers]
             except Exception as error:
                 logging.getLogger(__name__).warning("Attempt %d failed: %r", attempt, error)

@@ -1,4 +1,13 @@
-"""Codes and editorial lists of the three systems. Edit the lists here to change the rules."""
+"""Codes of the three systems, and the editorial rules, which each run may change."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, fields
+from pathlib import Path
 
 
 class Prop:
@@ -38,66 +47,103 @@ class Authority:
     REGISTER_NO = 200
 
 
-# Addresses of a graph item as an entity and as a page.
-ENTITY_URL = "https://graph.example/entity/"
-ITEM_PAGE_URL = "https://graph.example/wiki/Item:"
-
-# Register numbers known to sit on several catalogue persons; they are never synced.
-IGNORED_REGISTER_NUMBERS = ("046-02872-001", "007-00413-001")
-
-# Catalogue ids of bishops, who get no back-link to the graph.
-BISHOP_ID_PREFIX = "CAT-Pers-EPISC"
-
-# Corpora that give a catalogue person a public id, the preferred one first.
-CORPUS_PRIORITY = ("epc", "can", "dreg-can")
-
-# Role groups by importance for a person's description, the most important first.
-RANKED_ROLE_GROUPS = ("Q648236", "Q648232", "Q648226", "Q648233")
-
-# Role groups whose offices have one holder at a time.
-LEADING_ROLE_GROUPS = ("Q648236", "Q648232", "Q648233")
-
-# Role groups that are stated on a newly created person.
-EXPORTED_ROLE_GROUPS = (
-    "Q254893",
-    "Q385344",
-    "Q648226",
-    "Q648227",
-    "Q648228",
-    "Q648229",
-    "Q648230",
-    "Q648232",
-    "Q648233",
-    "Q648234",
-    "Q648235",
-    "Q648236",
-    "Q648239",
-)
-
-# Role groups that need no place, and those that need a diocese. All others need an institution.
-UNBOUND_ROLE_GROUPS = ("Kurienamt", "Papst", "Kardinal")
-DIOCESAN_ROLE_GROUPS = (
-    "Oberstes Leitungsamt Diözese",
-    "Leitungsamt Diözese",
-    "Bischöfliches Hilfspersonal",
-)
-
-# Diocesan roles that may lack a diocese, and those whose missing diocese is no surprise.
-ROLES_WITHOUT_DIOCESE = ("Erzbischöflicher Prokurator",)
-ROLES_OFTEN_MISSING_DIOCESE = ("Archipresbyter", "Propst und Archidiakon")
-
-# Applications for an office, which are never exported.
-APPLICANT_ROLES = ("Vikariatsbewerber", "Kanonikatsbewerber", "Domherr, Anwärter")
-
-# How the graph's role labels differ from the catalogue's wording.
-ROLE_SYNONYMS = {"Domkanoniker": "Domherr"}
-DIOCESE_TITLES = ("Bistum", "Erzbistum", "Patriarchat")
-ROLES_KEEPING_DIOCESE_TITLE = ("Archidiakon", "Koadjutor")
-LOCAL_ROLE_NAMES = {
-    ("Fürstbischof", "Passau"): "Bischof",
-    ("Fürstbischof", "Straßburg"): "Bischof",
-}
-
-# Role items that are assigned by decision, not by label.
-PLACELESS_ROLE_ITEMS = {"Kardinal": "Q254893"}
-PINNED_ROLE_ITEMS = {("Erzbischof", "Salzburg"): "Q172567"}
+@dataclass(frozen=True)
+class Rules:
+    """The editorial lists. Jobs follow the ones in force: see `using_rules`."""
+
+    # Addresses of a graph item as an entity and as a page.
+    entity_url: str = "https://graph.example/entity/"
+    item_page_url: str = "https://graph.example/wiki/Item:"
+
+    # Register numbers known to sit on several catalogue persons; they are never synced.
+    ignored_register_numbers: Sequence[str] = ("046-02872-001", "007-00413-001")
+
+    # Catalogue ids of bishops, who get no back-link to the graph.
+    bishop_id_prefix: str = "CAT-Pers-EPISC"
+
+    # Corpora that give a catalogue person a public id, the preferred one first.
+    corpus_priority: Sequence[str] = ("epc", "can", "dreg-can")
+
+    # Role groups by importance for a person's description, the most important first.
+    ranked_role_groups: Sequence[str] = ("Q648236", "Q648232", "Q648226", "Q648233")
+
+    # Role groups whose offices have one holder at a time.
+    leading_role_groups: Sequence[str] = ("Q648236", "Q648232", "Q648233")
+
+    # Role groups that are stated on a newly created person.
+    exported_role_groups: Sequence[str] = (
+        "Q254893",
+        "Q385344",
+        "Q648226",
+        "Q648227",
+        "Q648228",
+        "Q648229",
+        "Q648230",
+        "Q648232",
+        "Q648233",
+        "Q648234",
+        "Q648235",
+        "Q648236",
+        "Q648239",
+    )
+
+    # Role groups that need no place, and those that need a diocese. All others need an institution.
+    unbound_role_groups: Sequence[str] = ("Kurienamt", "Papst", "Kardinal")
+    diocesan_role_groups: Sequence[str] = (
+        "Oberstes Leitungsamt Diözese",
+        "Leitungsamt Diözese",
+        "Bischöfliches Hilfspersonal",
+    )
+
+    # Diocesan roles that may lack a diocese, and those whose missing diocese is no surprise.
+    roles_without_diocese: Sequence[str] = ("Erzbischöflicher Prokurator",)
+    roles_often_missing_diocese: Sequence[str] = ("Archipresbyter", "Propst und Archidiakon")
+
+    # Applications for an office, which are never exported.
+    applicant_roles: Sequence[str] = (
+        "Vikariatsbewerber",
+        "Kanonikatsbewerber",
+        "Domherr, Anwärter",
+    )
+
+    # How the graph's role labels differ from the catalogue's wording. A synonym follows its role,
+    # and a local name its role and place.
+    role_synonyms: Sequence[Sequence[str]] = (("Domkanoniker", "Domherr"),)
+    diocese_titles: Sequence[str] = ("Bistum", "Erzbistum", "Patriarchat")
+    roles_keeping_diocese_title: Sequence[str] = ("Archidiakon", "Koadjutor")
+    local_role_names: Sequence[Sequence[str]] = (
+        ("Fürstbischof", "Passau", "Bischof"),
+        ("Fürstbischof", "Straßburg", "Bischof"),
+    )
+
+    # Role items that are assigned by decision, not by label, each after its role and any place.
+    placeless_role_items: Sequence[Sequence[str]] = (("Kardinal", "Q254893"),)
+    pinned_role_items: Sequence[Sequence[str]] = (("Erzbischof", "Salzburg", "Q172567"),)
+
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            if isinstance(getattr(self, field.name), str) != isinstance(field.default, str):
+                raise TypeError(f"The rule {field.name} must be of type {field.type}")
+
+    @classmethod
+    def from_file(cls, path: str) -> Rules:
+        """The default rules, with those replaced that a local JSON file names."""
+        return cls(**json.loads(Path(path).read_text("utf-8")))
+
+
+_in_force = ContextVar("rules", default=Rules())
+
+
+def rules() -> Rules:
+    """The rules in force."""
+    return _in_force.get()
+
+
+@contextmanager
+def using_rules(chosen: Rules) -> Iterator[None]:
+    """Have the jobs and streams that are started within the block follow these rules."""
+    outer = _in_force.set(chosen)
+    try:
+        yield
+    finally:
+        _in_force.reset(outer)
