@@ -38,10 +38,10 @@ class Delivery:
     """Collects a job's files and publishes them as `<output_dir>/<run_date>/<job_name>`.
 
     Inside a `with` block, files are written to a hidden folder, side by side where nothing waits
-    for them. Leaving the block moves the folder into place, superseding an earlier run of the
-    same date, and only then adds `manifest.json`, which marks it complete. Scratch tables made in
-    the block are removed. Without `output_dir`, the job is a trial whose files last as long as
-    the application.
+    for them. Leaving the block adds `manifest.json` and moves the folder into place, superseding
+    an earlier run of the same date. If that move is stopped, the next `Delivery` of the job ends
+    it. Scratch tables made in the block are removed. Without `output_dir`, the job is a trial
+    whose files last as long as the application.
     """
 
     def __init__(
@@ -62,6 +62,7 @@ class Delivery:
         self._manifest = {"job_name": job_name, "step_no": step_no, "output_path": self._rows_path}
         self._writes: list[Future] = []
         self._reader = spark.read
+        files.finish_publishing(spark, self.path)
 
     def __enter__(self) -> Delivery:
         self._publication = self._publish()
@@ -77,8 +78,8 @@ class Delivery:
                 yield self
             for write in self._writes:
                 write.result()
-        manifest = json.dumps(self._manifest, ensure_ascii=False, sort_keys=True)
-        files.write_note(self.spark, self.manifest_path, manifest)
+            manifest = json.dumps(self._manifest, ensure_ascii=False, sort_keys=True)
+            files.write_note(self.spark, self.staging_path("manifest.json"), manifest)
         logger.info("Delivered %s", manifest)
 
     def is_complete(self) -> bool:

@@ -20,6 +20,11 @@ def _hidden_sibling(path: str, purpose: str) -> str:
     return posixpath.join(parent, f"_{purpose}-{uuid.uuid4().hex[:12]}-{name}")
 
 
+def _ready_sibling(path: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, f"_ready-{name}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     filesystem, location = _locate(spark, path)
@@ -102,6 +107,7 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
     What stood at `target` before is kept under a hidden `_superseded` name, because it may
     already have been uploaded. If the block fails, `target` stays as it was.
     """
+    finish_publishing(spark, target)
     staging = _hidden_sibling(target, "staging")
     filesystem, location = _locate(spark, staging)
     filesystem.mkdirs(location)
@@ -110,6 +116,13 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
     except Exception:
         filesystem.delete(location, True)
         raise
-    if exists(spark, target):
-        move(spark, target, _hidden_sibling(target, "superseded"))
-    move(spark, staging, target)
+    move(spark, staging, _ready_sibling(target))
+    finish_publishing(spark, target)
+
+
+def finish_publishing(spark: SparkSession, target: str) -> None:
+    """Put a complete `staged` folder in place, also one that a stop has left waiting."""
+    if exists(spark, ready := _ready_sibling(target)):
+        if exists(spark, target):
+            move(spark, target, _hidden_sibling(target, "superseded"))
+        move(spark, ready, target)
