@@ -3,7 +3,8 @@
 Each cycle runs the six steps and applies every change set before the next step. Cycles end when
 the three systems return to a state they have been in. Whatever is still proposed then will be
 proposed for ever: a person with two live numbers has them swapped back and forth, and a bishop,
-who gets no back-link, is created again in every run.
+who gets no back-link, is created again in every run. Records that their job quarantines are never
+uploaded, and so never settle either.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.extracts.catalogue import catalogue_person_ids
-from concordat.extracts.graph import graph_number_links, graph_person_links
+from concordat.extracts.graph import graph_number_links, graph_person_links, with_place_triples
 from concordat.extracts.register import (
     register_all_links,
     register_live_links,
@@ -28,16 +29,16 @@ from concordat.links.verification import latest_answers, verify_links
 from concordat.offices.passes import Creations, after_upload, provisional_id
 from concordat.offices.resolution import apply_gates, prepared_offices
 from concordat.offices.seats import SeatDirectory, distinct_seats
-from concordat.offices.statements import with_statements
-from concordat.operators.joins import flag_key, join, lacking_key, stack
+from concordat.offices.statements import due_statements
+from concordat.operators.joins import having_key, join, lacking_key, stack
 from concordat.parallel import concurrently
+from concordat.persons.creation import is_unsafe, new_persons
 from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 
-MAX_CYCLES = 20
-
 # What one step proposed: for each job, its change set and the column that names the record.
+# A change set may flag rows as `is_quarantined`.
 Proposals = dict[str, tuple[DataFrame, str]]
 
 
@@ -49,6 +50,7 @@ class _Systems(NamedTuple):
     links: DataFrame
     numbers: DataFrame
     directory: SeatDirectory
+    statements: DataFrame
 
 
 def _fingerprint(rows: DataFrame) -> Column:
@@ -68,10 +70,12 @@ class _Rehearsal:
         self._once = cache(lambda step, *inputs: step(*inputs))
         source = (self.spark, tables)
         persons = tables.person_export.select("catalogue_id", "graph_id", "reg_no").distinct()
-        persons = flag_key(persons, tables.office_export, "catalogue_id", into="has_office")
-        self.offices, self.seats, self.catalogue_ids, self.answers, *start = concurrently(
+        narrow = with_place_triples(tables)
+        no_statements = self.spark.range(0).selectExpr("id AS office_id", "string(NULL) AS line")
+        self.offices, self.new, self.seats, self.catalogue_ids, self.answers, *start = concurrently(
             self.spark,
-            lambda: materialize(prepared_offices(tables), "offices"),
+            lambda: materialize(prepared_offices(narrow), "offices"),
+            lambda: materialize(new_persons(tables), "new_persons"),
             lambda: distinct_seats(tables.office_export),
             lambda: materialize(catalogue_person_ids(*source), "catalogue_ids"),
             lambda: materialize(latest_answers(tables.lookup_responses), "answers"),
@@ -79,14 +83,15 @@ class _Rehearsal:
             lambda: self._keep(persons),
             lambda: self._keep(graph_person_links(*source)),
             lambda: self._keep(graph_number_links(*source)),
-            lambda: SeatDirectory.of(tables),
+            lambda: SeatDirectory.of(narrow),
+            lambda: self._keep(no_statements),
         )
         self.start = _Systems(*start)
 
-    def run(self, max_cycles: int) -> tuple[_Systems, list[Proposals], int | None]:
+    def run(self, max_cycles: int | None) -> tuple[_Systems, list[Proposals], int | None]:
         """The last state, each cycle's proposals, and after how many cycles that state recurs."""
         systems, visited, history = self.start, [], []
-        while systems not in visited and len(visited) < max_cycles:
+        while systems not in visited and len(visited) != max_cycles:
             visited.append(systems)
             systems, proposals = self.cycle(systems)
             history.append(proposals)
@@ -95,7 +100,7 @@ class _Rehearsal:
 
     def cycle(self, systems: _Systems) -> tuple[_Systems, Proposals]:
         """The systems after all six steps, and what the steps proposed."""
-        (register, persons, links, numbers, directory), once = systems, self._once
+        (register, persons, links, numbers, directory, statements), once = systems, self._once
         # Steps 1 and 2 touch different tables, and no step waits for step 4.
         (register, first), (links, persons, second) = concurrently(
             self.spark,
@@ -104,13 +109,13 @@ class _Rehearsal:
         )
         new_links, new_numbers, third = once(self._step_3, persons)
         links, numbers = once(self._add, links, new_links), once(self._add, numbers, new_numbers)
-        (directory, fourth), (register, numbers, last) = concurrently(
+        (directory, statements, fourth), (register, numbers, last) = concurrently(
             self.spark,
-            lambda: once(self._step_4, directory, persons),
+            lambda: once(self._step_4, directory, persons, statements),
             lambda: once(self._steps_5_and_6, register, numbers),
         )
         proposals = first | second | third | fourth | last
-        return _Systems(register, persons, links, numbers, directory), proposals
+        return _Systems(register, persons, links, numbers, directory, statements), proposals
 
     def resolved_offices(self, directory: SeatDirectory, persons: DataFrame) -> DataFrame:
         """The offices, with holders linked as far as `persons` are."""
@@ -166,22 +171,39 @@ class _Rehearsal:
         return links, self._keep(persons.distinct()), proposals
 
     def _step_3(self, persons: DataFrame) -> tuple[DataFrame, DataFrame, Proposals]:
-        created = persons.where("graph_id IS NULL AND has_office")
+        wanted = having_key(self.new, persons.where("graph_id IS NULL"), "catalogue_id")
+        wanted = wanted.withColumn("is_quarantined", is_unsafe(wanted))
+        created = wanted.where("NOT is_quarantined")
         created = created.withColumn("graph_id", provisional_id("person", "catalogue_id"))
         links = created.select("graph_id", "catalogue_id")
         numbers = created.select("graph_id", "reg_no").dropna()
-        return links, numbers, {"create_missing_persons": (created, "catalogue_id")}
+        return links, numbers, {"create_missing_persons": (wanted, "catalogue_id")}
 
     def _step_4(
-        self, directory: SeatDirectory, persons: DataFrame
-    ) -> tuple[SeatDirectory, Proposals]:
-        created = Creations.of(self.resolved_offices(directory, persons), materialize)
+        self, directory: SeatDirectory, persons: DataFrame, statements: DataFrame
+    ) -> tuple[SeatDirectory, DataFrame, Proposals]:
+        directory, created, due = self._once(self._export, directory, persons)
+        # Uploading a statement that the graph already has changes nothing.
+        pending = lacking_key(due, statements, "office_id", "line")
+        pending = pending.withColumn("is_quarantined", F.isnull("line"))
         proposals = {
             "create_missing_institutions": (created.institutions, "institution_id"),
             "create_missing_roles": (created.roles, "role_id"),
             "create_missing_institution_roles": (created.role_items, "label_de"),
+            "create_office_statements": (pending, "office_id"),
         }
-        return after_upload(directory, created), proposals
+        return directory, self._add(statements, due.dropna()), proposals
+
+    def _export(
+        self, directory: SeatDirectory, persons: DataFrame
+    ) -> tuple[SeatDirectory, Creations, DataFrame]:
+        resolved = self.resolved_offices(directory, persons)
+        created, due = concurrently(
+            self.spark,
+            lambda: Creations.of(resolved, materialize),
+            lambda: materialize(due_statements(resolved).select("office_id", "line"), "due"),
+        )
+        return after_upload(directory, created), created, due
 
     def _steps_5_and_6(
         self, register: DataFrame, numbers: DataFrame
@@ -204,14 +226,20 @@ class _Rehearsal:
 def _unsettled(history: list[Proposals], period: int | None) -> DataFrame:
     """The records proposed in the cycles that repeat, and whether their proposals vary."""
     loop = history[-(period or 1) :]
-    proposed = [
-        rows.groupBy(F.lit(job).alias("job_name"), F.col(key).cast("string").alias("record_id"))
-        .agg(_fingerprint(rows).alias("content"))
-        for proposals in loop
-        for job, (rows, key) in proposals.items()
-    ]
-    varies = has_several("content") | (F.count("*") < len(loop))
-    kinds = {"still_changing": F.lit(period is None), "oscillates": varies}
+
+    def by_record(job: str, rows: DataFrame, key: str) -> DataFrame:
+        is_held = F.col("is_quarantined") if "is_quarantined" in rows.columns else F.lit(False)
+        record = F.lit(job).alias("job_name"), F.col(key).cast("string").alias("record_id")
+        return rows.groupBy(*record).agg(
+            _fingerprint(rows).alias("content"), F.bool_and(is_held).alias("is_held")
+        )
+
+    proposed = [by_record(job, *change) for proposals in loop for job, change in proposals.items()]
+    kinds = {
+        "quarantined": F.bool_and("is_held"),
+        "still_changing": F.lit(period is None),
+        "oscillates": has_several("content") | (F.count("*") < len(loop)),
+    }
     behaviour = first_label(kinds, "repeats").alias("behaviour")
     return stack(*proposed).groupBy("job_name", "record_id").agg(behaviour)
 
@@ -222,23 +250,24 @@ def sync_until_stable(
     output_dir: str | None = None,
     run_date: date | None = None,
     *,
-    max_cycles: int = MAX_CYCLES,
+    max_cycles: int | None = None,
 ) -> DataFrame:
     """Repeat all six steps until nothing new happens, and list the records that never settle.
 
-    A record's proposal `repeats` unchanged or `oscillates`. If no state has recurred after
-    `max_cycles`, those of the last cycle are `still_changing`. The delivery also holds the
-    systems' identifiers and the office statements as they are at the end.
+    A record's proposal `repeats` unchanged, `oscillates` or is `quarantined`. Cycles go on until a
+    state recurs. If `max_cycles` cuts them short, the last one's records are `still_changing`. The
+    delivery also holds the systems' identifiers, offices and statements as they are at the end.
     """
     with Delivery(spark, "sync_until_stable", output_dir, run_date) as out:
         rehearsal = _Rehearsal(Snapshot.of(spark, inputs))
         systems, history, period = rehearsal.run(max_cycles)
-        offices = with_statements(rehearsal.resolved_offices(systems.directory, systems.persons))
+        offices = rehearsal.resolved_offices(systems.directory, systems.persons)
         out.report(cycles=len(history), period=period)
         out.attach("final/register_persons", systems.register)
         out.attach("final/catalogue_persons", systems.persons)
         out.attach("final/person_links", systems.links)
         out.attach("final/number_links", systems.numbers)
-        out.attach("final/offices", offices.select("office_id", "disposition", "line"))
+        out.attach("final/offices", offices.select("office_id", "disposition"))
+        out.attach("final/office_statements", systems.statements)
         out.result(_unsettled(history, period).withColumn("cycles", F.lit(len(history))))
     return out.rows

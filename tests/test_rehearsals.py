@@ -16,6 +16,8 @@ LINK = """
         SELECT min(graph_id) FROM person_export p WHERE p.catalogue_id = o.catalogue_id
     ) WHERE office_id IN (FROM unlinked_offices)"""
 NEW_PERSON = "'new-person:' || catalogue_id"
+IS_SAFE = r"""NOT regexp_matches(concat(catalogue_id, label, description_de, description_en,
+    library_no, reg_no, data_link, article_title), '[\t\r\n]')"""
 
 # For each job, in the order of the steps: the column that names a record, and what uploading the
 # job's result, the table `proposed`, does to the input tables.
@@ -38,9 +40,9 @@ UPLOADS = {
     ),
     "create_missing_persons": (
         "catalogue_id",
-        ADD.format(NEW_PERSON, "P2", "'Q7'", "true")
-        + ADD.format(NEW_PERSON, "P601", "catalogue_id", "true")
-        + ADD.format(NEW_PERSON, "P472", "reg_no", "reg_no IS NOT NULL"),
+        ADD.format(NEW_PERSON, "P2", "'Q7'", IS_SAFE)
+        + ADD.format(NEW_PERSON, "P601", "catalogue_id", IS_SAFE)
+        + ADD.format(NEW_PERSON, "P472", "reg_no", f"reg_no IS NOT NULL AND {IS_SAFE}"),
     ),
     "create_missing_institutions": (
         "institution_id",
@@ -61,6 +63,7 @@ UPLOADS = {
         REMOVE.format("P472", "old_no") + ADD.format("graph_id", "P472", "new_no", "true"),
     ),
 }
+STATEMENTS = "create_office_statements"
 JOBS = list(UPLOADS)
 CREATIONS = JOBS[4:7]
 STEPS = [JOBS[:1], JOBS[1:3], JOBS[3:4], CREATIONS, JOBS[7:8], JOBS[8:]]
@@ -97,9 +100,16 @@ def test_passes_equal_four_resolutions_with_uploads_in_between(spark, world, tmp
 
 
 def troubled_systems(folder):
-    """A canon whose links can be mended, one with two live numbers, and an unlinked bishop."""
+    """A canon who can be mended, one with two numbers, a bishop, and rows that break a file."""
     bishop = "CAT-Pers-EPISC-1"
     numbers = [(1, "n1"), (2, "n2"), (2, "n3")]
+    abbot = {
+        "role_name": "Abt",
+        "role_group": "Leitungsamt Kloster",
+        "role_group_qid": "Q648233",
+        "institution": "Kloster Aa",
+        "institution_id": 5,
+    }
     tables = {
         "register_items": [{"item_id": n, "deleted": 0, "item_status": "online"} for n in (1, 2)],
         "register_persons": [
@@ -114,18 +124,16 @@ def troubled_systems(folder):
         "catalogue_links": [{"item_id": 1, "authority_id": 200, "link_value": "n1"}],
         "catalogue_corpus": [{"item_id": 1, "corpus_id": "can", "id_public": "canon"}],
         "catalogue_roles": [{"role_id": 9, "role_name": "Abt"}],
-        "person_export": [{"catalogue_id": "canon", "reg_no": "n1"}, {"catalogue_id": bishop}],
+        "person_export": [
+            {"catalogue_id": "canon", "reg_no": "n1"},
+            {"catalogue_id": bishop},
+            {"catalogue_id": "tabbed", "displayname": "Hans\tTab"},
+        ],
         "office_export": [
-            {
-                "office_id": 1,
-                "catalogue_id": "canon",
-                "role_name": "Abt",
-                "role_group": "Leitungsamt Kloster",
-                "role_group_qid": "Q648233",
-                "institution": "Kloster Aa",
-                "institution_id": 5,
-            },
+            {"office_id": 1, "catalogue_id": "canon", **abbot},
             {"office_id": 2, "catalogue_id": bishop},
+            {"office_id": 3, "catalogue_id": "tabbed", **abbot},
+            {"office_id": 4, "catalogue_id": "canon", "date_begin": "irgendwann", **abbot},
         ],
         "graph_triples": [triple("Q2", "P472", "n2")],
     }
@@ -139,6 +147,8 @@ def test_only_records_that_never_settle_are_reported(spark, tmp_path):
         [
             ("sync_graph_register_numbers", "Q2", "oscillates"),
             ("create_missing_persons", "CAT-Pers-EPISC-1", "repeats"),
+            ("create_missing_persons", "tabbed", "quarantined"),
+            ("create_office_statements", "4", "quarantined"),
         ],
     )
     assert manifest(tmp_path, "sync_until_stable")["period"] == 2
@@ -147,16 +157,31 @@ def test_only_records_that_never_settle_are_reported(spark, tmp_path):
     canon = spark.read.parquet(f"{final}/register_persons").where("register_id = 1")
     assert_rows(canon.select("catalogue_id", "graph_id"), [("canon", "new-person:canon")])
     offices = spark.read.parquet(f"{final}/offices").select("office_id", "disposition")
-    assert_rows(offices, [(1, "ready"), (2, "missing_role")])
+    assert_rows(offices, enumerate(["ready", "missing_role", "missing_person", "bad_date"], 1))
+    uploaded = 'new-person:canon\tP165\tnew-role-item:Abt Kloster Aa\tS601\t"canon"'
+    assert_rows(spark.read.parquet(f"{final}/office_statements"), [(1, uploaded)])
 
 
 def test_a_rehearsal_cut_short_equals_running_and_uploading_every_job(spark, world):
     tables = duck(world)
     unlinked = tables.sql("SELECT office_id FROM office_export WHERE graph_id IS NULL")
     unlinked.create("unlinked_offices")
+    stated = set()
     for _ in range(3):
-        proposed = [record for jobs in STEPS for record in upload(tables, *jobs)]
+        proposed = [record for jobs in STEPS[:3] for record in upload(tables, *jobs)]
+        safe = tables.sql(f"SELECT catalogue_id FROM proposed WHERE {IS_SAFE}")
+        unsafe = tables.sql("SELECT catalogue_id FROM proposed").fetchall()
+        held = {("create_missing_persons", *row) for row in set(unsafe) - set(safe.fetchall())}
+
+        lines = dict(tables.sql(SQL[STATEMENTS]).select("office_id::VARCHAR, line").fetchall())
+        due = tables.sql(SQL["resolve_offices"]).filter("disposition IN ('ready', 'bad_date')")
+        due = due.select("office_id::VARCHAR").fetchall()
+        held |= {(STATEMENTS, office) for (office,) in due if office not in lines}
+        proposed += [(STATEMENTS, office) for office, _ in lines.items() - stated]
+        stated |= lines.items()
+        proposed += [record for jobs in STEPS[3:] for record in upload(tables, *jobs)]
+    behaviour = dict.fromkeys(proposed, "still_changing") | dict.fromkeys(held, "quarantined")
     assert_rows(
         sync_until_stable(spark, world, max_cycles=3),
-        [(*record, "still_changing", 3) for record in proposed],
+        [(*record, kind, 3) for record, kind in behaviour.items()],
     )
