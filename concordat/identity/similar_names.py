@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from concordat.operators.joins import join, salted_join, stack
 from concordat.operators.keys import repeated_keys
-from concordat.operators.trigrams import similar_texts
+from concordat.operators.trigrams import HASHES_PER_BAND, similar_texts
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 
 
-def similar_person_names(spark: SparkSession, inputs: Inputs, threshold: float = 0.7) -> DataFrame:
+def similar_person_names(
+    spark: SparkSession,
+    inputs: Inputs,
+    threshold: float = 0.7,
+    hashes_per_band: int = HASHES_PER_BAND,
+) -> DataFrame:
     """Pairs of ids whose lower-cased names share at least `threshold` of their trigrams.
 
     Each distinct name is compared once, however many persons bear it. Equal names are always
@@ -25,8 +30,9 @@ def similar_person_names(spark: SparkSession, inputs: Inputs, threshold: float =
     )
     persons = materialize(persons.where(F.length("text") >= 3), "names")
     shared_names = repeated_keys(persons, "text")
+    names = persons.select("text").distinct()
     name_pairs = stack(
-        similar_texts(persons.select("text").distinct(), threshold),
+        similar_texts(names, threshold, hashes_per_band=hashes_per_band),
         shared_names.selectExpr("text AS text_a", "text AS text_b", "double(1) AS similarity"),
     )
     one_side = join(name_pairs, persons.toDF("one", "text_a"), "text_a")

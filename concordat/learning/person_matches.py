@@ -25,12 +25,16 @@ from concordat.storage.scratch import materialize
 MIN_SCORE = 0.3
 
 # Views of a record, as SQL over its `name`, the name's `words` and its `birth` and `death` years.
+_FAMILY = "if(size(words) > 1, element_at(words, -1), NULL)"
 _NAME_VIEWS = {
     "as_written": "nullif(lower(trim(name)), '')",
-    "given_and_family": "get(words, 0) || ' ' || get(words, 1)",
-    "consonants": "translate(get(words, 0) || ' ' || get(words, 1), 'bdgvwaeiouh', 'ptkff')",
-    "family": "get(words, 1)",
-    "given": "get(words, 0)",
+    "all_words": "if(size(words) > 1, array_join(words, ' '), NULL)",
+    "consonants": (
+        "if(size(words) > 1, translate(array_join(words, ' '), 'bdgvwaeiouh', 'ptkff'), NULL)"
+    ),
+    "first_and_family": f"get(words, 0) || ' ' || {_FAMILY}",
+    "family": _FAMILY,
+    "given": "nullif(array_join(slice(words, 1, greatest(size(words) - 1, 1)), ' '), '')",
 }
 _DATE_VIEWS = {
     "both_years": "birth * 10000 + death",

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.learning.evaluation import data_split, held_out_score
@@ -19,36 +19,44 @@ from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 
-_CASE = ["role", "institution_kind", "has_diocese"]
+_CASE = ["role", "institution", "diocese"]
 
 
 def _as_cases(export: DataFrame) -> DataFrame:
     """Each office with its group, reduced to the evidence that the model sees."""
     evidence = {
         "role": F.concat_ws("", F.lit("^^"), F.lower("role_name"), F.lit("$$")),
-        "institution_kind": F.coalesce(F.substring_index("institution", " ", 1), F.lit("")),
-        "has_diocese": F.isnotnull("diocese"),
+        "institution": F.coalesce(F.lower("institution"), F.lit("")),
+        "diocese": F.coalesce(F.lower("diocese"), F.lit("")),
         "data_split": data_split(F.isnotnull("role_group"), F.col("office_id") % 5 == 0),
     }
     return distinct_offices(export.withColumns(evidence), *evidence, "role_group")
 
 
 def _with_terms(cases: DataFrame) -> DataFrame:
-    """The role's name, its trigrams for misspelt and unseen names, and the kind of place."""
-    wholes = F.array(
-        "role",
-        F.concat("role", "institution_kind"),
-        F.concat(F.lit("institution:"), "institution_kind"),
-        F.concat(F.lit("diocese:"), F.col("has_diocese").cast("string")),
+    """The role's name, its trigrams for misspelt and unseen names, and every word of its places.
+
+    The words of the institution also count together with the role, whose group may depend on them.
+    """
+
+    def words(place: str, mark: Column) -> Column:
+        return F.transform(F.split(place, r"\s+"), lambda word: F.concat(mark, word))
+
+    terms = F.concat(
+        F.array("role"),
+        trigrams("role"),
+        words("institution", F.col("role")),
+        words("institution", F.lit("institution:")),
+        words("diocese", F.lit("diocese:")),
     )
-    return cases.withColumn("terms", F.concat(wholes, trigrams("role")))
+    return cases.withColumn("terms", terms)
 
 
 def _train(cases: DataFrame) -> PipelineModel:
     """Fit naive Bayes on counted cases. It only adds up counts, so reruns agree exactly."""
     stages = [
         StringIndexer(inputCol="role_group", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16),
         NaiveBayes(weightCol="count", smoothing=0.001),
     ]
     return Pipeline(stages=stages).fit(_with_terms(cases))

@@ -19,7 +19,7 @@ from concordat.functions.expressions import evaluated_once
 from concordat.operators.joins import join_exploded, stack
 from concordat.storage.scratch import materialize
 
-MIN_HASHES_PER_BAND = 6
+HASHES_PER_BAND = 6
 CROWDED_BUCKET = 64
 TEXTS_PER_TASK = 200_000
 
@@ -65,21 +65,24 @@ def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def similar_texts(
-    texts: DataFrame, threshold: float, miss_rate: float = 0.02, crowded: int = CROWDED_BUCKET
+    texts: DataFrame,
+    threshold: float,
+    miss_rate: float = 0.02,
+    crowded: int = CROWDED_BUCKET,
+    hashes_per_band: int = HASHES_PER_BAND,
 ) -> DataFrame:
     """Pairs `text_a < text_b` of distinct `text` values whose `similarity` reaches `threshold`.
 
     Similarity is the Jaccard index of the trigrams. A pair exactly at the threshold is missed
-    with probability `miss_rate`, a closer one less often.
+    with probability `miss_rate`, a closer one less often, whatever other texts there are. More
+    `hashes_per_band` cost more hashing and save chance meetings, which pays on large tables.
     """
     texts = texts.where(F.length("text") >= 3)
     count = texts.count()
-    # The more texts there are, the longer the bands must be to keep chance meetings rare.
-    per_band = max(MIN_HASHES_PER_BAND, math.ceil(math.log10(count + 1)) + 1)
-    bands = math.ceil(math.log(miss_rate) / math.log(1 - min(threshold, 0.99) ** per_band))
+    bands = math.ceil(math.log(miss_rate) / math.log(1 - min(threshold, 0.99) ** hashes_per_band))
     # Hashing costs far more than the texts' size suggests, so tasks are sized by rows.
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, count // TEXTS_PER_TASK)
-    buckets = _buckets(texts.repartition(tasks), bands, per_band)
+    buckets = _buckets(texts.repartition(tasks), bands, hashes_per_band)
 
     shared = buckets.groupBy("bucket").count().where("count > 1")
     members = materialize(join_exploded(buckets, shared, "bucket"), "shared_buckets")
