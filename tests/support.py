@@ -3,12 +3,15 @@
 import csv
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from concordat.expected import expected_sql
@@ -106,3 +109,21 @@ def sheet_rows(folder):
 
 def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans():
+    """Record the plan of every table and file that any thread writes within the block."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "text"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        yield plans

@@ -5,13 +5,15 @@ from itertools import combinations
 
 import pytest
 
-from concordat.audits.proposals import sample_proposed_changes
+from concordat.audits.proposals import sample_proposed_changes, sample_proposed_creations
 from concordat.identity.similar_names import similar_person_names
 from concordat.offices.reports import review_sample
 from concordat.profiling import sketches
 from concordat.sources.snapshot import Snapshot
 from tests.support import SQL, assert_rows, bag, duck, write_tables
 
+BACKLINK = ["graph_id", "catalogue_id"]
+
 
 @pytest.fixture(scope="module")
 def large_graph(spark):
@@ -121,7 +123,21 @@ def test_the_sample_has_three_offices_of_every_group(spark, world):
 
 def test_the_sample_has_three_proposals_of_every_job(spark, world):
     proposals = bag(duck(world).sql(SQL["proposed_changes"]))
+    for graph_id, person in bag(duck(world).sql(SQL["backfill_catalogue_links"]), BACKLINK):
+        proposals["backfill_catalogue_links", person, None, graph_id] = 1
     drawn = sample_proposed_changes(spark, world).collect()
-    assert len({row[:4] for row in drawn} & set(proposals)) == len(drawn) == 12
+    assert len({row[:4] for row in drawn} & set(proposals)) == len(drawn) == 15
     for row in drawn:
         assert row.group_size == sum(job == row.job_name for job, *_ in proposals)
+
+
+def test_the_sample_of_creations_draws_from_all_four_lists(spark, world):
+    drawn = defaultdict(list)
+    for row in sample_proposed_creations(spark, world, size=2).collect():
+        drawn[row.job_name].append(row)
+    assert len(drawn) == 4
+    for job, rows in drawn.items():
+        label = "label" if job == "create_missing_persons" else "label_de"
+        listed = bag(duck(world).sql(SQL[job]), [label])
+        assert len(rows) == 2 and all((row.label_de,) in listed for row in rows)
+        assert len(listed) <= rows[0].group_size <= listed.total()

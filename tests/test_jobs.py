@@ -1,6 +1,8 @@
 """The files that the jobs deliver, and how the jobs stop, restart and take their options."""
 
+import json
 import os
+from dataclasses import asdict
 from pathlib import Path
 
 import pytest
@@ -16,6 +18,7 @@ from concordat.sources.freshness import StaleInputError
 from concordat.sources.schemas import TABLES, SchemaError
 from concordat.sources.snapshot import Snapshot
 from concordat.storage.tables import StoredTable
+from concordat.vocabulary import Rules
 from tests.support import (
     RUN_DATE,
     SQL,
@@ -227,6 +230,22 @@ def test_all_of_step_four_runs_from_csv_saved_on_the_run_date(spark, csv_inputs,
     assert sorted(row["findings"] for row in summary) == ["0"] * 8 + ["1"]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        offices.audit_offices,
+        offices.create_missing_institutions,
+        offices.create_missing_roles,
+        offices.create_missing_institution_roles,
+        offices.create_office_statements,
+    ],
+)
+def test_every_job_of_step_four_refuses_a_stale_export(spark, csv_inputs, tmp_path, job):
+    with pytest.raises(StaleInputError):
+        job(spark, csv_inputs, tmp_path, RUN_DATE)
+    assert not delivery(tmp_path, job.__name__).exists()
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -278,6 +297,23 @@ def test_the_command_line_takes_a_translator(spark, tmp_path):
     assert_rows(labels, [("Abt", None, None, "failed")])
 
 
+def test_the_command_line_takes_rules_for_one_run(spark, tmp_path):
+    office = {"office_id": 1, "role_name": "Novize", "role_group": "Schule", "diocese": "Aa"}
+    folder = write_tables(tmp_path, {"office_export": [office]})
+    emptied = {name: [] for name, value in asdict(Rules()).items() if not isinstance(value, str)}
+    changed = emptied | {"applicant_roles": ["Novize"], "unbound_role_groups": ["Schule"]}
+    (tmp_path / "rules.json").write_text(json.dumps(changed))
+
+    def disposition(*options):
+        line = ["resolve_offices", "--input", folder, "--output", f"{tmp_path}/out", *options]
+        return cli.run(spark, cli.build_parser().parse_args(line)).first().disposition
+
+    assert disposition("--rules", f"{tmp_path}/rules.json") == "applicant"
+    assert disposition() == "missing_institution"
+    with pytest.raises(TypeError, match="applicant_roles"):
+        Rules(applicant_roles="Novize")
+
+
 def test_the_readme_names_every_command():
     readme = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
     assert [name for name in cli.commands() if f"`{name}`" not in readme] == []

@@ -11,8 +11,9 @@ from concordat.operators import joins, keys, ordering
 from concordat.operators.components import connected_components
 from concordat.operators.containment import match_prefix_and_infix
 from concordat.operators.edit_distance import within_two_edits
-from concordat.operators.paths import follow_pointers, shortest_paths
+from concordat.operators.paths import descendants, follow_pointers, shortest_paths
 from concordat.operators.trigrams import similar_texts
+from concordat.storage.scratch import scratch_scope
 from tests.support import assert_rows, bag, plan_of
 
 
@@ -197,3 +198,25 @@ def test_similar_texts_are_found_and_crowded_buckets_lose_none(spark):
     assert set(found) <= exact
     assert len(found) >= 0.95 * len(exact) > 100
     assert found == bag(similar_texts(column(spark, "text", texts), 0.7, crowded=1))
+
+
+def test_a_pair_join_equals_a_plain_one_with_and_without_busy_keys(spark):
+    rng = random.Random(0)
+    keys = [None, "hot", "hot", "hot", *"abcdefghijklmnopqrstuvwxyz"]
+    left, right = ([(rng.choice(keys), rng.randrange(40)) for _ in range(120)] for _ in range(2))
+    right += [("only right", 1)] * 20
+    sides = spark.createDataFrame(left, "k string, a int"), spark.createDataFrame(right, ["k", "b"])
+    expected = [(k, a, b) for k, a in left for other, b in right if k and k == other]
+    for block_size in (4, 500):
+        assert_rows(joins.pair_join(*sides, "k", block_size=block_size), expected)
+
+
+def test_descendants_are_found_at_any_depth_and_nothing_else_is_written(spark):
+    below = [(f"c{n + 1}", f"c{n}") for n in range(9)] + [("c3", "c8"), ("c0", "c5"), ("c0", "up")]
+    unrelated = [(f"x{n + 1}", f"x{n}") for n in range(2_000)]
+    edges = spark.createDataFrame(below + unrelated, "source string, target string")
+    with scratch_scope(spark):
+        found = descendants(edges, "c0")
+        assert_rows(found, [(f"c{n}",) for n in range(10)])
+        scope = found.inputFiles()[0].rsplit("/", 2)[0]
+        assert spark.read.parquet(f"{scope}/*").count() < 30

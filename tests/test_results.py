@@ -7,14 +7,21 @@ import pytest
 from concordat.cli import commands
 from concordat.links.verification import lookup_answer_history
 from concordat.operators.ordering import MAX_GROUP_ROWS
-from tests.support import SQL, assert_matches_sql, plan_of, triple, write_tables
+from tests.support import SQL, assert_matches_sql, plan_of, triple, write_tables, written_plans
 
 QUERIES = commands()
 EXACT = [name for name in QUERIES if name in SQL]
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, world):
+def plans():
+    with written_plans() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, world, plans):
     """The selected queries, run side by side because one alone leaves most cores idle."""
     selected = {item.name for item in request.session.items}
     names = [name for name in EXACT if f"test_result_equals_sql[{name}]" in selected]
@@ -27,10 +34,16 @@ def test_result_equals_sql(runs, world, name):
     result = runs[name].result()
     assert_matches_sql(result, world, name)
     assert not result.isEmpty()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    for operator in UNSCALABLE:
         assert operator not in plan_of(result)
 
 
+@pytest.mark.parametrize("operator", UNSCALABLE)
+def test_no_step_behind_any_result_is_unscalable(runs, plans, operator):
+    assert len(plans) >= len(runs) // 2
+    assert [plan for plan in plans if operator in plan] == []
+
+
 @pytest.mark.parametrize(
     "name",
     [

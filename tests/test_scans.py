@@ -2,10 +2,17 @@
 
 import re
 
+import pytest
+
 from concordat.extracts.graph import graph_number_links, graph_person_links
 from concordat.offices.periods import normalize_dates
+from concordat.plans.offices import (
+    create_missing_institution_roles,
+    create_missing_roles,
+    resolve_offices,
+)
 from concordat.sources.snapshot import Snapshot
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, written_plans
 
 
 def test_only_the_needed_columns_are_read(spark, world):
@@ -24,3 +31,14 @@ def test_a_graph_partitioned_by_predicate_is_pruned(spark, world, tmp_path):
     links = graph_number_links(spark, tmp_path)
     assert re.search(r"PartitionFilters: \[[^]]*= P472", plan_of(links))
     assert_matches_sql(links, world, "graph_number_links")
+
+
+@pytest.mark.parametrize(
+    "job", [resolve_offices, create_missing_roles, create_missing_institution_roles]
+)
+def test_step_four_scans_the_dump_once_apart_from_translating(spark, world, settings, job):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    with written_plans() as plans:
+        job(spark, world)
+    scans = [plan.count("graph_triples.parquet") for plan in plans if "glossary_en" not in plan]
+    assert sum(scans) == 1

@@ -5,7 +5,7 @@ from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery
 from concordat.sinks.text_files import write_lines
 from concordat.storage import files
-from concordat.storage.scratch import materialize, scratch_scope
+from concordat.storage.scratch import freeing_shuffles, materialize, scratch_scope
 from concordat.storage.tables import StoredTable
 from tests.support import RUN_DATE, assert_rows, delivery, manifest, part_lines
 
@@ -56,6 +56,54 @@ def test_a_labelled_write_counts_once(spark, tmp_path, pairs):
     assert_rows(table.read(), [("a/1.csv", 1), ("a/2.csv", 1)])
 
 
+def test_appended_rows_are_never_rewritten(spark, tmp_path, pairs):
+    table = StoredTable(spark, str(tmp_path), compact_after=1)
+    for number in range(3):
+        table.append(pairs(("a", number)))
+    assert spark.read.parquet(f"{tmp_path}/data").count() == table.read().count() == 3
+
+
+def test_a_matching_read_opens_only_the_buckets_it_touches(spark, tmp_path, pairs):
+    table = StoredTable(spark, str(tmp_path), ["k"], bucket_by=["k"])
+    table.upsert(pairs(*((f"k{n}", 0) for n in range(40))))
+    table.upsert(pairs(("k7", 1)))
+    [touched] = [folder.name for folder in tmp_path.glob("data/commit_no=2/key_bucket=*")]
+    others = [file for file in tmp_path.glob("data/*/*/part-*") if file.parent.name != touched]
+    for file in others:
+        file.write_text("made unreadable for the test")
+    assert len(others) > 10
+    assert_rows(table.read(matching=pairs(("k7", 0)).select("k")), [("k7", 1)])
+
+
+def test_shuffle_files_are_freed_only_within_the_outermost_block(spark):
+    def is_on():
+        return spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "true"
+
+    with freeing_shuffles(spark):
+        with freeing_shuffles(spark):
+            assert is_on()
+        assert is_on()
+    assert not is_on()
+
+
+def test_a_stop_between_the_two_renames_loses_no_delivery(spark, tmp_path, pairs):
+    def deliver(rows):
+        with Delivery(spark, "job", tmp_path, RUN_DATE) as out:
+            out.result(rows)
+
+    def move_then_stop(spark, source, target, move=files.move):
+        move(spark, source, target)
+        if "_superseded" in target:
+            raise RuntimeError("stopped")
+
+    deliver(pairs(("a", 1)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(files, "move", move_then_stop)
+        deliver(pairs(("b", 1), ("c", 1)))
+    assert_rows(Delivery(spark, "job", tmp_path, RUN_DATE).rows, [("b", 1), ("c", 1)])
+    assert manifest(tmp_path, "job")["row_count"] == 2
+
+
 def test_a_stopped_write_leaves_the_old_table(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path), ["k"])
     table.replace(pairs(("a", 1)))

@@ -51,6 +51,14 @@ def test_late_and_repeated_responses_stay_out_of_the_rates(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/late_responses").select("response_id"), [(3,)])
 
 
+def test_a_response_counts_once_however_far_its_file_lags(spark, tmp_path):
+    start = partial(lookups.start_error_rates, spark, str(tmp_path))
+    newest, lagging = response(1, "A", 8 * 1440), response(2, "A", 0)
+    feed(spark, tmp_path, "lookup_responses", start, [newest], [newest], [lagging, lagging])
+    rates = lookups.error_rates(spark, str(tmp_path)).read()
+    assert_rows(rates.select("window_start", "responses"), [(at(0), 1), (at(8 * 1440), 1)])
+
+
 def test_a_late_response_joins_two_sessions(spark, tmp_path):
     start = partial(lookups.start_retry_sessions, spark, str(tmp_path))
     apart = [response(1, "A", 0), response(2, "A", 20), response(3, "A", 30.1)]

@@ -1,8 +1,12 @@
 import json
+import time
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
 
+from concordat import cli
+from concordat.plans.offices import create_missing_roles, export_offices
 from concordat.sources.snapshot import Snapshot
 from concordat.storage.tables import StoredTable
 from concordat.translation.labels import english_labels, store_drafts
@@ -71,3 +75,53 @@ def test_tasks_share_the_limit_on_calls(monkeypatch):
     assert draft(translator, list("abcde")) == list("abcde")
     assert len(pauses) == 3
     assert translator.tasks * 60 / min(pauses) <= 15
+
+
+def test_an_unlimited_run_that_is_stopped_keeps_its_earlier_waves(spark, tmp_path):
+    labels = spark.range(900).selectExpr("concat('amt ', id) AS label_de")
+    translator = Translator(logging_translator(tmp_path / "log"))
+    drafts = StoredTable(spark, f"{tmp_path}/drafts")
+
+    def append_then_stop(table, rows, append=StoredTable.append):
+        append(table, rows)
+        raise RuntimeError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(StoredTable, "append", append_then_stop)
+        store_drafts(labels, translator, drafts, minutes_per_wave=0.01)
+    assert 0 < drafts.read().count() < 900
+    store_drafts(labels, translator, drafts)
+    assert sorted(sum(calls(tmp_path / "log"), [])) == sorted(f"amt {n}" for n in range(900))
+
+
+def test_all_jobs_share_one_limit_and_one_store_of_drafts(spark, tmp_path):
+    log, out = tmp_path / "log", f"{tmp_path}/out"
+
+    def translate(labels, kind):
+        with open(log, "a") as file:
+            file.write(json.dumps([time.time(), kind, labels]) + "\n")
+        return labels
+
+    abbot = {"role_name": "Abt", "institution": "Aa", "institution_id": 5, "graph_id": "Q1"}
+    cook = {"role_name": "Koch", "role_group_qid": "Q9"}
+    tables = {
+        "catalogue_roles": [
+            {"role_id": 1, "role_name": "Abt", "graph_id": "Q2"},
+            {"role_id": 2, "role_name": "Koch"},
+        ],
+        "office_export": [
+            {"office_id": n, "chapter": chapter, **office}
+            for n, (chapter, office) in enumerate([("A", abbot), ("A", cook), ("B", cook)])
+        ],
+    }
+    folder, translator = write_tables(tmp_path / "in", tables), Translator(translate, 30, 1)
+    export_offices(spark, folder, out, chapter="A", translator=translator)
+    assert create_missing_roles(spark, folder, out, chapter="B", translator=translator).count() == 1
+    line = cli.build_parser().parse_args(["translate_labels", "--input", folder, "--output", out])
+    line.translator = translate
+    for _ in range(2):
+        cli.run(spark, line)
+
+    asked = [["role", ["Koch"]], ["role_at_place", ["Abt Aa"]], ["role", ["Abt"]]]
+    assert [call[1:] for call in calls(log)] == asked
+    assert all(later[0] - earlier[0] >= 2 for earlier, later in pairwise(calls(log)[:2]))
