@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.extracts.catalogue import exported_roles
@@ -38,12 +38,18 @@ CHECKS = (
 EXAMPLES_PER_CHECK = 5
 
 
+def lacks_diocese_unexpectedly() -> Column:
+    """True for a resolved office without its diocese, unless that is usual for its role."""
+    is_usual = F.col("role_name").isin(*rules().roles_often_missing_diocese)
+    return (F.col("disposition") == "missing_diocese") & ~is_usual
+
+
 def office_findings(resolved: DataFrame, roles: DataFrame, triples: DataFrame) -> DataFrame:
     """One row per failed check and `entity`: an office id, role id, graph item or catalogue id."""
     gate, role = F.col("disposition"), F.col("role_name")
     no_institution, no_diocese = gate == "missing_institution", gate == "missing_diocese"
     checks = {
-        "unexpected_diocese_role": no_diocese & ~role.isin(*rules().roles_often_missing_diocese),
+        "unexpected_diocese_role": lacks_diocese_unexpectedly(),
         "no_role_group": F.isnull("role_group"),
         "no_institution_id": no_institution & F.isnull("institution_id"),
         "no_diocese_id": no_diocese & F.isnull("diocese_id"),

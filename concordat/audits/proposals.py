@@ -9,11 +9,8 @@ from concordat.extracts.graph import says
 from concordat.functions.expressions import has_several, mapped
 from concordat.functions.text import is_filled
 from concordat.links.changes import ChangeSets
-from concordat.offices.creations import missing_institutions, missing_role_items, missing_roles
-from concordat.offices.resolution import resolved_offices
 from concordat.operators.joins import having_key, pair_join, stack_labelled
 from concordat.operators.ordering import sample_groups
-from concordat.persons.creation import new_persons
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 from concordat.vocabulary import Prop
@@ -24,7 +21,7 @@ def _proposals(changes: DataFrame, target: str, old: str, new: str) -> DataFrame
     return changes.selectExpr(*columns)
 
 
-def _proposed_changes(tables: Snapshot, with_backlinks: bool = False) -> DataFrame:
+def proposed_changes(tables: Snapshot, with_backlinks: bool = False) -> DataFrame:
     """The distinct proposals of the four jobs that overwrite an identifier, or of all five."""
     changes = ChangeSets(tables)
     register_ids, graph_ids = changes.register_catalogue_ids(), changes.graph_catalogue_ids()
@@ -60,43 +57,18 @@ def assess_proposals(proposals: DataFrame) -> DataFrame:
 
 def risky_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Targets whose proposed changes compete, share a value with another or undo each other."""
-    return assess_proposals(_proposed_changes(Snapshot.of(spark, inputs)))
+    return assess_proposals(proposed_changes(Snapshot.of(spark, inputs)))
 
 
 def sample_proposed_changes(
     spark: SparkSession, inputs: Inputs, seed: int = 0, size: int = 3
 ) -> DataFrame:
     """A repeatable draw from each change set, with the set's size, to judge it before uploading."""
-    proposals = _proposed_changes(Snapshot.of(spark, inputs), with_backlinks=True)
+    proposals = proposed_changes(Snapshot.of(spark, inputs), with_backlinks=True)
     identity = ["target_id", "old_value", "new_value"]
     return sample_groups(proposals, ["job_name"], identity, size, seed)
 
 
-def sample_proposed_creations(
-    spark: SparkSession, inputs: Inputs, seed: int = 0, size: int = 3
-) -> DataFrame:
-    """A repeatable draw from each list of new graph items, with the list's size."""
-    tables = Snapshot.of(spark, inputs)
-    resolved = materialize(resolved_offices(tables), "resolved")
-    persons = new_persons(tables).withColumnRenamed("label", "label_de")
-    lists = {
-        "create_missing_persons": (persons, "catalogue_id", "description_de"),
-        "create_missing_institutions": (missing_institutions(resolved), "institution_id", "NULL"),
-        "create_missing_roles": (missing_roles(resolved), "role_id", "parent_qid"),
-        "create_missing_institution_roles": (
-            missing_role_items(resolved),
-            "composite_key",
-            "role_qid",
-        ),
-    }
-    items = {
-        job: rows.selectExpr(f"string({key}) AS record_id", "label_de", f"{detail} AS detail")
-        for job, (rows, key, detail) in lists.items()
-    }
-    items = materialize(stack_labelled("job_name", items).distinct(), "creations")
-    return sample_groups(items, ["job_name"], ["record_id", "label_de", "detail"], size, seed)
-
-
 def duplicate_creation_guard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Persons about to be created whom the graph already holds under one of their identifiers."""
     tables = Snapshot.of(spark, inputs)

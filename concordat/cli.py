@@ -78,7 +78,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
         if kind == "bool":
             parser.add_argument(flag, action="store_true")
         elif kind == "Translator":
-            parser.add_argument(flag, type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
+            parser.add_argument(
+                flag,
+                type=pkgutil.resolve_name,
+                default=parameter.default.translate,
+                metavar="MODULE:FUNCTION",
+            )
             parser.add_argument("--calls-per-minute", type=int)
         elif kind in _OPTION_TYPES and name not in _OUTPUTS:
             parser.add_argument(flag, type=_OPTION_TYPES[kind], default=parameter.default)

@@ -12,9 +12,13 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
-def expected_sql(root: Path = Path(__file__).parent) -> dict[str, str]:
-    """Every statement under `root` by name, made self-contained with the ones it uses."""
+def expected_sql(root: Path = Path(__file__).parent, **replaced: str) -> dict[str, str]:
+    """Every statement under `root` by name, made self-contained with the ones it uses.
+
+    Statements given by name take the place of their files.
+    """
     texts = {path.stem: path.read_text("utf-8") for path in sorted(root.rglob("*.sql"))}
+    texts |= replaced
 
     def needed_for(name: str) -> list[str]:
         used = [other for line in _USES.findall(texts[name]) for other in line.split(", ")]

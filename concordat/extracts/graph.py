@@ -50,19 +50,20 @@ def about_instances(triples: DataFrame, *classes: str) -> DataFrame:
 
 def graph_person_links(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The catalogue ids that human items hold."""
-    persons = about_instances(Snapshot.of(spark, inputs).graph_triples, Item.HUMAN)
+    persons = about_instances(Snapshot.of(spark, inputs).graph_for("person_links"), Item.HUMAN)
     return statements(persons, says(Prop.CATALOGUE_ID), "graph_id", "catalogue_id")
 
 
 def graph_number_links(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The register numbers that items of any class hold."""
-    triples = Snapshot.of(spark, inputs).graph_triples
+    triples = Snapshot.of(spark, inputs).graph_for("number_links")
     return statements(triples, says(Prop.REGISTER_NO), "graph_id", "reg_no")
 
 
 def graph_institution_roles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The items for a role at one place, with their German labels."""
-    roles = about_instances(Snapshot.of(spark, inputs).graph_triples, Item.INSTITUTION_ROLE)
+    triples = Snapshot.of(spark, inputs).graph_for("institution_roles")
+    roles = about_instances(triples, Item.INSTITUTION_ROLE)
     return statements(roles, is_label("de"), "inst_role_qid", "label")
 
 
@@ -105,7 +106,7 @@ def graph_institutions(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Items with an institution id, marked if they share it. Invalid ids are quarantined."""
-    claims = institution_claims(Snapshot.of(spark, inputs).graph_triples)
+    claims = institution_claims(Snapshot.of(spark, inputs).graph_for("institutions"))
     valid = claims.where("institution_id IS NOT NULL").drop("id_text").distinct()
     invalid = claims.where("institution_id IS NULL").drop("institution_id").distinct()
     shared = repeated_keys(valid, "institution_id")
@@ -162,7 +163,7 @@ def diocese_triples(triples: DataFrame) -> DataFrame:
 
 def graph_dioceses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every diocese, of any subclass, with each combination of its labels, aliases and ids."""
-    described = diocese_triples(Snapshot.of(spark, inputs).graph_triples)
+    described = diocese_triples(Snapshot.of(spark, inputs).graph_for("dioceses"))
     dioceses = statements(described, says(Prop.LABEL), "diocese_qid", "label")
     items = dioceses.select("diocese_qid").distinct()
     for predicate, column in ((Prop.ALIAS, "alias"), (Prop.CATALOGUE_ID, "diocese_id")):

@@ -88,11 +88,11 @@ def lacks_diocese() -> Column:
 def resolve_office_places(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each office's institution and diocese in the graph, and whether it lacks one it needs."""
     tables = Snapshot.of(spark, inputs)
-    export, triples = tables.office_export, tables.graph_triples
+    export = tables.office_export
     institutions, dioceses = concurrently(
         spark,
-        lambda: materialize(institutions_by_id(triples), "institutions"),
-        lambda: locate_dioceses(export, diocese_triples(triples)),
+        lambda: materialize(institutions_by_id(tables.graph_for("institutions")), "institutions"),
+        lambda: locate_dioceses(export, diocese_triples(tables.graph_for("dioceses"))),
     )
     offices = distinct_offices(export, "role_name", "role_group", "institution_id", *_DIOCESE)
     offices = attach_institutions(attach_dioceses(offices, dioceses), institutions)

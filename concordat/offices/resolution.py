@@ -101,7 +101,7 @@ def apply_gates(prepared: DataFrame, resolved_seats: DataFrame) -> DataFrame:
 
 def prepared_offices(tables: Snapshot) -> DataFrame:
     """All offices of a snapshot, prepared against its graph."""
-    export, dioceses = tables.office_export, diocese_triples(tables.graph_triples)
+    export, dioceses = tables.office_export, diocese_triples(tables.graph_for("dioceses"))
     return prepare(distinct_offices(export, *_PASSED_ON), places.locate_dioceses(export, dioceses))
 
 
@@ -138,10 +138,11 @@ def _placed_kinds(tables: Snapshot, offices: DataFrame) -> DataFrame:
     kinds, dioceses = concurrently(
         tables.spark,
         lambda: materialize(offices.select(*_KIND, any_holder).distinct(), "kinds"),
-        lambda: diocese_triples(tables.graph_triples),
+        lambda: diocese_triples(tables.graph_for("dioceses")),
     )
     kinds = places.attach_dioceses(kinds, places.locate_dioceses(kinds, dioceses))
-    kinds = places.attach_institutions(kinds, places.institutions_by_id(tables.graph_triples))
+    institutions = places.institutions_by_id(tables.graph_for("institutions"))
+    kinds = places.attach_institutions(kinds, institutions)
     return join(kinds, roles_by_name(exported_roles(tables)), "role_name", "left")
 
 

@@ -56,10 +56,10 @@ class SeatDirectory:
     @classmethod
     def of(cls, tables: Snapshot) -> SeatDirectory:
         """Extract the directory from a snapshot."""
-        spark = tables.spark
+        spark, claims = tables.spark, tables.graph_for("institutions")
         lookups = concurrently(
             spark,
-            lambda: materialize(institutions_by_id(tables.graph_triples), "institutions"),
+            lambda: materialize(institutions_by_id(claims), "institutions"),
             lambda: materialize(roles_by_name(exported_roles(tables)), "roles"),
             lambda: materialize(graph_institution_roles(spark, tables), "role_items"),
         )

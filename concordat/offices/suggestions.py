@@ -36,7 +36,7 @@ def _suggest(offices: DataFrame, name: str, known: DataFrame, target: str) -> Da
 def suggest_diocese_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each diocese name that resolves to nothing, the nearest label or alias in the graph."""
     tables = Snapshot.of(spark, inputs)
-    dioceses = diocese_triples(tables.graph_triples)
+    dioceses = diocese_triples(tables.graph_for("dioceses"))
     located = locate_dioceses(tables.office_export, dioceses)
     unresolved = attach_dioceses(tables.office_export, located).where("diocese_qid IS NULL")
     names = dioceses.where(says(Prop.LABEL, Prop.ALIAS))

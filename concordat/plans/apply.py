@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from concordat.extracts.graph import says
 from concordat.functions.expressions import any_of, has_several, sole_value
 from concordat.links.changes import ChangeSets
-from concordat.operators.joins import lacking_key, pair_join, stack_labelled
+from concordat.operators.joins import lacking_key, stack_labelled
 from concordat.operators.keys import rows_with_repeated_key
 from concordat.parallel import concurrently
+from concordat.plans.effects import inserted_links
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize, scratch_path
 from concordat.storage.tables import StoredTable
 from concordat.vocabulary import Authority, Prop
 
 _UPDATED = ("catalogue_id", "graph_id")
-_STATEMENT = ("subj", "pred", "obj")
+STATEMENT = ("subj", "pred", "obj")
 
 
-def _working_copy(
+def working_copy(
     tables: Snapshot, name: str, store_dir: str, flags: Sequence[str], keys: Sequence[str] = ()
 ) -> StoredTable:
     copy = StoredTable(tables.spark, f"{store_dir}/{name}", keys)
@@ -69,7 +70,7 @@ def apply_register_updates(
     flags = ["changed", "contested"]
     persons, proposals = concurrently(
         spark,
-        lambda: _working_copy(tables, "register_persons", store_dir, flags, ["register_id"]),
+        lambda: working_copy(tables, "register_persons", store_dir, flags, ["register_id"]),
         lambda: materialize(stack_labelled("field", values).distinct(), "proposals"),
     )
     competing = rows_with_repeated_key(proposals, "register_id", "field")
@@ -86,10 +87,10 @@ def merge_graph_replacements(graph: StoredTable, replacements: DataFrame, at: da
     stored = graph.read(matching=replacements.select("subj", "pred"))
     old = replacements.selectExpr("subj", "pred", "old AS obj").distinct()
     new = replacements.selectExpr("subj", "pred", "new AS obj").distinct()
-    added = lacking_key(new, stored, *_STATEMENT).withColumns(
+    added = lacking_key(new, stored, *STATEMENT).withColumns(
         {"lang": F.lit(None).cast("string"), "edited_at": F.lit(at), "is_new": F.lit(True)}
     )
-    graph.upsert(added, remove=lacking_key(old, new, *_STATEMENT))
+    graph.upsert(added, remove=lacking_key(old, new, *STATEMENT))
 
 
 def apply_graph_replacements(
@@ -108,24 +109,21 @@ def apply_graph_replacements(
 
     graph, replacements = concurrently(
         spark,
-        lambda: _working_copy(tables, "graph_triples", store_dir, ["is_new"], _STATEMENT),
+        lambda: working_copy(tables, "graph_triples", store_dir, ["is_new"], STATEMENT),
         both_change_sets,
     )
     merge_graph_replacements(graph, replacements, datetime.now(UTC))
     identifiers = graph.read().where(says(Prop.CATALOGUE_ID, Prop.REGISTER_NO))
-    return identifiers.select(*_STATEMENT, "is_new").distinct()
+    return identifiers.select(*STATEMENT, "is_new").distinct()
 
 
 def merge_backlinks(links: StoredTable, backlinks: DataFrame, corpus: DataFrame) -> DataFrame:
     """Link every item with a back-link's public id to the graph. Returns those without an item."""
-    items = corpus.where("item_id IS NOT NULL").selectExpr("item_id", "id_public AS catalogue_id")
-    wanted = pair_join(backlinks, items.distinct(), "catalogue_id").selectExpr(
-        "item_id", f"{Authority.GRAPH_ID} AS authority_id", "graph_id AS link_value"
-    )
+    wanted, unplaced = inserted_links(backlinks, corpus)
     stored = links.read().where(F.col("authority_id") == Authority.GRAPH_ID)
-    added = lacking_key(wanted, stored, "item_id", "link_value").distinct()
+    added = lacking_key(wanted, stored, "item_id", "link_value")
     links.append(added.withColumn("is_new", F.lit(True)))
-    return lacking_key(backlinks, items, "catalogue_id")
+    return unplaced
 
 
 def apply_catalogue_backlinks(
@@ -138,7 +136,7 @@ def apply_catalogue_backlinks(
     tables, store_dir = Snapshot.of(spark, inputs), store_dir or scratch_path(spark, "store")
     links, backlinks = concurrently(
         spark,
-        lambda: _working_copy(tables, "catalogue_links", store_dir, ["is_new"]),
+        lambda: working_copy(tables, "catalogue_links", store_dir, ["is_new"]),
         lambda: materialize(ChangeSets(tables).catalogue_backlinks(), "backlinks"),
     )
     unplaced = merge_backlinks(links, backlinks, tables.catalogue_corpus)

@@ -8,11 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from concordat.extracts import catalogue, register
+from concordat.links import changes, uploads
+from concordat.operators.joins import stack_labelled
+from concordat.persons.creation import creation_commands
 from concordat.plans import identifiers, offices, persons
 from concordat.sinks.delivery import MANIFEST_SCHEMA, Delivery, destination
+from concordat.sources.bindings import unreadable_downloads, with_bindings
+from concordat.sources.freshness import check_freshness
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import scratch_scope
 from concordat.translation.service import Translator
+from concordat.vocabulary import Prop
 
 
 def _check_inputs(tables: Snapshot, skip_offices: bool) -> None:
@@ -72,3 +78,50 @@ def run_full_sync(
     run(identifiers.sync_register_graph_ids)
     run(identifiers.sync_graph_register_numbers)
     return spark.read.schema(MANIFEST_SCHEMA).json(manifests).orderBy("step_no", "job_name")
+
+
+def sync_from_downloads(
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    *,
+    allow_stale: bool = False,
+    translator: Translator = Translator(),
+) -> DataFrame:
+    """Run all six steps from saved query results instead of a dump, and list all that is uploaded.
+
+    Unreadable pages are quarantined, and those not saved on the run date are listed.
+    """
+    tables = Snapshot.of(spark, inputs).without_dump()
+    output_dir, run_date = destination(spark, output_dir, run_date)
+    options = {"redo": True, "allow_stale": allow_stale, "translator": translator}
+    run_full_sync(spark, tables, output_dir, run_date, **options)
+
+    def rows(job: Callable[..., DataFrame]) -> DataFrame:
+        return Delivery(spark, job.__name__, output_dir, run_date).rows
+
+    scripts = [
+        uploads.catalogue_id_script(rows(identifiers.sync_register_catalogue_ids)),
+        uploads.backlink_script(rows(identifiers.backfill_catalogue_links)),
+        uploads.graph_id_script(changes.graph_id_fills(rows(identifiers.sync_register_graph_ids))),
+    ]
+    new_numbers = rows(identifiers.sync_graph_register_numbers)
+    rendered = {script.name: script for script in scripts} | {
+        Prop.CATALOGUE_ID: uploads.catalogue_id_sheet(rows(identifiers.sync_graph_catalogue_ids)),
+        Prop.REGISTER_NO: uploads.register_number_sheet(new_numbers),
+        "persons": creation_commands(rows(persons.create_missing_persons)),
+    }
+    lists = {name: (upload.lines, "line") for name, upload in rendered.items()} | {
+        "offices": (rows(offices.create_office_statements), "line"),
+        "institutions": (rows(offices.create_missing_institutions), "string(institution_id)"),
+        "roles": (rows(offices.create_missing_roles), "label_de"),
+        "institution_roles": (rows(offices.create_missing_institution_roles), "label_de"),
+    }
+    entries = {name: table.selectExpr(f"{text} AS entry") for name, (table, text) in lists.items()}
+    pages = tables.graph_downloads
+    with Delivery(spark, "sync_from_downloads", output_dir, run_date) as out:
+        out.quarantine("downloads", unreadable_downloads(with_bindings(pages)), "unreadable")
+        out.sheet("stale_pages", check_freshness(pages.drop("body"), run_date).where("is_stale"))
+        out.result(stack_labelled("upload_name", entries).distinct())
+    return out.rows

@@ -89,13 +89,18 @@ def backfill_catalogue_links(
         backlinks = out.result(changes.missing_backlinks(links, persons))
         out.sheet("backlinks", backlinks)
         out.upload(uploads.backlink_script(backlinks))
-        if (count := backlinks.count()) > PLAUSIBLE_BACKLINKS:
-            warning = f"{count} back-links are more than the usual {PLAUSIBLE_BACKLINKS}"
-            logger.warning("%s; check the exports before uploading", warning)
-            out.report(warning=warning)
+        warn_of_many_backlinks(backlinks, out)
     return out.rows
 
 
+def warn_of_many_backlinks(backlinks: DataFrame, out: Delivery) -> None:
+    """Note in the log and the manifest if there are more than `PLAUSIBLE_BACKLINKS`."""
+    if (count := backlinks.count()) > PLAUSIBLE_BACKLINKS:
+        warning = f"{count} back-links are more than the usual {PLAUSIBLE_BACKLINKS}"
+        logger.warning("%s; check the exports before uploading", warning)
+        out.report(warning=warning)
+
+
 def sync_register_graph_ids(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:

@@ -31,7 +31,7 @@ from concordat.sources.freshness import current_offices
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 from concordat.translation.labels import english_labels
-from concordat.translation.service import ROLE, ROLE_AT_PLACE, Translator
+from concordat.translation.service import INSTITUTION_ROLE, ROLE, Translator
 
 STEP = 4
 
@@ -82,19 +82,19 @@ def create_missing_institutions(
             export = current_offices(tables, out.run_date, allow_stale).office_export
             resolved = attach_institutions(
                 distinct_offices(export, "role_group", "institution", "institution_id"),
-                institutions_by_id(tables.graph_triples),
+                institutions_by_id(tables.graph_for("institutions")),
             )
         institutions = out.result(creations.missing_institutions(resolved))
         out.sheet("missing_institutions", creations.institution_sheet(institutions))
     return out.rows
 
 
-def _translated(
+def translated(
     items: DataFrame, kind: str, tables: Snapshot, translator: Translator, out: Delivery
 ) -> DataFrame:
     """Add `label_en`. Drafts are kept beside the dated folders, for all jobs and chapters."""
     items = materialize(items, "new_items")
-    wanted = items.withColumn("kind", F.lit(kind))
+    wanted = items.withColumn("label_kind", F.lit(kind))
     labels = english_labels(wanted, tables.graph_triples, translator, f"{out.output_dir}/drafts")
     return join(items, labels.select("label_de", "label_en"), "label_de", "left")
 
@@ -116,7 +116,7 @@ def create_missing_roles(
         if resolved is None:
             resolved = kinds_without_role(current_offices(tables, out.run_date, allow_stale))
         roles = creations.missing_roles(resolved)
-        roles = out.result(_translated(roles, ROLE, tables, translator, out))
+        roles = out.result(translated(roles, ROLE, tables, translator, out))
         out.sheet("create_roles", creations.role_sheet(roles))
     return out.rows
 
@@ -139,7 +139,7 @@ def create_missing_institution_roles(
         if resolved is None:
             resolved = kinds_without_role_item(current_offices(tables, out.run_date, allow_stale))
         items = creations.missing_role_items(resolved)
-        items = out.result(_translated(items, ROLE_AT_PLACE, tables, translator, out))
+        items = out.result(translated(items, INSTITUTION_ROLE, tables, translator, out))
         out.sheet("create_institution_roles", creations.role_item_sheet(items))
     return out.rows
 

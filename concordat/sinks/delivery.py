@@ -91,6 +91,11 @@ class Delivery:
         """The published result table."""
         return self._reader.parquet(self._rows_path)
 
+    def folders(self, name: str) -> dict[str, str]:
+        """The paths, by name, of what has been published in the folder `name`."""
+        folder = f"{self.path}/{name}"
+        return {entry: f"{folder}/{entry}" for entry in files.list_names(self.spark, folder)}
+
     def dated(self, name: str, extension: str) -> str:
         """The name of a dated file, which is a folder of parts."""
         return f"{name}_{self.run_date}.{extension}"

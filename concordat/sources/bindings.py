@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.functions.documents import extract_json
-from concordat.functions.expressions import ColumnOrName
+from concordat.functions.expressions import ColumnOrName, any_of
 from concordat.functions.text import without_prefix
 from concordat.vocabulary import Item, Prop, rules
 
@@ -15,6 +15,15 @@ _VARIABLES = ("person", "item", "catalogue", "number", *_TAGGED)
 _TERM = "struct<value: string, `xml:lang`: string>"
 _BINDINGS = f"array<struct<{', '.join(f'{name}: {_TERM}' for name in _VARIABLES)}>>"
 
+# The value that each saved query asks of every item.
+_MAIN = {
+    "person_links": "catalogue_id",
+    "number_links": "number_text",
+    "institutions": "number_text",
+    "dioceses": "label",
+    "institution_roles": "label",
+}
+
 
 def read_download_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of `<query name>/<page>.json` files, in the shape of the downloads table.
@@ -77,10 +86,11 @@ def downloaded_links(parsed: DataFrame) -> DataFrame:
     return links.dropna(subset=["graph_id", "link_value"])
 
 
-def attested_triples(downloads: DataFrame) -> DataFrame:
+def attested_triples(downloads: DataFrame, by_query: bool = False) -> DataFrame:
     """The statements that the readable downloads attest, in the shape of a graph dump.
 
-    Labels and aliases keep their language tag. A label without one is taken to be German.
+    Labels and aliases keep their language tag. A label without one is taken to be German. With
+    `by_query`, triples keep their `query_name`, and only bindings with their main value count.
     """
 
     def attests(query_name: str, statements: dict[str, ColumnOrName]) -> Column:
@@ -101,10 +111,15 @@ def attested_triples(downloads: DataFrame) -> DataFrame:
     tags = [F.col(f"binding.{name}.`xml:lang`").alias(f"{name}_tag") for name in _TAGGED]
     language = F.when(F.col("pred") == Prop.LABEL, F.coalesce("label_tag", F.lit("de")))
     language = language.when(F.col("pred") == Prop.ALIAS, F.col("alternative_tag"))
+    bindings, apart = flatten_bindings(with_bindings(downloads), "saved_at", *tags), []
+    if by_query:
+        has_value = any_of(
+            (F.col("query_name") == name) & F.isnotnull(value) for name, value in _MAIN.items()
+        )
+        bindings, apart = bindings.where(has_value), ["query_name"]
     return (
-        flatten_bindings(with_bindings(downloads), "saved_at", *tags)
-        .select("*", F.explode(attested).alias("pred", "obj"))
+        bindings.select("*", F.explode(attested).alias("pred", "obj"))
         .dropna(subset=["graph_id", "obj"])
-        .groupBy(F.col("graph_id").alias("subj"), "pred", "obj", language.alias("lang"))
+        .groupBy(F.col("graph_id").alias("subj"), "pred", "obj", language.alias("lang"), *apart)
         .agg(F.min("saved_at").alias("edited_at"))
     )

@@ -77,6 +77,21 @@ class Snapshot:
             return self
         return self.having(**{name: self.table(name).where(F.col("chapter") == chapter)})
 
+    def without_dump(self) -> Snapshot:
+        """This snapshot with the saved downloads in place of the graph's dump."""
+        triples = attested_triples(self.graph_downloads, by_query=True)
+        return self.having(graph_triples=keep_for_application(triples, "triples"))
+
+    def graph_for(self, query_name: str) -> DataFrame:
+        """The triples to answer one of the graph's queries from: the dump, or that query's pages.
+
+        The query has chosen the labels on its pages already, so they all count as German.
+        """
+        triples = self.graph_triples
+        if "query_name" not in triples.columns:
+            return triples
+        return triples.where(F.col("query_name") == query_name).withColumn("lang", F.lit("de"))
+
     def provides(self, name: str) -> bool:
         """Whether the table is there in any form."""
         return name in self._tables or bool(self._find(name, "parquet") or self._find(name, "csv"))
@@ -103,7 +118,7 @@ class Snapshot:
         if name == "graph_downloads" and has_pages:
             return read_download_files(self.spark, pages)
         if name == "graph_triples" and (has_pages or self.provides("graph_downloads")):
-            return keep_for_application(attested_triples(self.graph_downloads), "triples")
+            return self.without_dump().graph_triples
         raise FileNotFoundError(f"There is no table {name} in {self.folder}")
 
 

@@ -41,7 +41,9 @@ def start_office_exports(
     spark = tables.spark
     exported = exported_offices(spark, state_dir)
     dioceses, directory = concurrently(
-        spark, lambda: diocese_triples(tables.graph_triples), lambda: SeatDirectory.of(tables)
+        spark,
+        lambda: diocese_triples(tables.graph_for("dioceses")),
+        lambda: SeatDirectory.of(tables),
     )
 
     def append(batch: DataFrame, label: str) -> None:

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from concordat.extracts.graph import is_label
 from concordat.functions.expressions import first_label
-from concordat.functions.text import joined
+from concordat.functions.text import empty_to_null, joined
 from concordat.operators.joins import having_key, join
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize, scratch_path
 from concordat.storage.tables import StoredTable
-from concordat.translation.service import ROLE, ROLE_AT_PLACE, Translator
+from concordat.translation.service import INSTITUTION_ROLE, ROLE, Translator
 
-_DRAFTS = "label_de string, draft_en string"
+_DRAFTS = "label_de string, draft_en string, label_kind string"
+_LABEL = ["label_de", "label_kind"]
 
 # A run stores its drafts about this often, so a stop loses little. Without a limit on calls, the
 # size of a wave follows from an assumed pace.
@@ -25,7 +26,8 @@ ASSUMED_CALLS_PER_TASK_MINUTE = 6
 
 
 def _with_kind(labels: DataFrame) -> DataFrame:
-    return labels if "kind" in labels.columns else labels.withColumn("kind", F.lit(ROLE))
+    kind = F.col("label_kind") if "label_kind" in labels.columns else F.lit(ROLE)
+    return labels.select("label_de", kind.alias("label_kind"))
 
 
 def _with_glossary(labels: DataFrame, triples: DataFrame) -> DataFrame:
@@ -49,8 +51,9 @@ def store_drafts(
 
     Failures are not stored, so the next run tries them again.
     """
+    labels = _with_kind(labels)
     if drafts.exists():
-        labels = labels.join(drafts.read(), "label_de", "left_anti")
+        labels = labels.join(drafts.read(), _LABEL, "left_anti")
     labels = materialize(labels, "untranslated")
     tasks = translator.tasks or labels.sparkSession.sparkContext.defaultParallelism
     calls_per_minute = translator.calls_per_minute or tasks * ASSUMED_CALLS_PER_TASK_MINUTE
@@ -58,7 +61,7 @@ def store_drafts(
     waves = math.ceil(calls / (calls_per_minute * minutes_per_wave))
     for number in range(waves):
         wave = labels.where(F.pmod(F.xxhash64("label_de"), F.lit(waves)) == number)
-        wave = _with_kind(wave).repartition(min(tasks, calls)).sortWithinPartitions("kind")
+        wave = wave.repartition(min(tasks, calls)).sortWithinPartitions("label_kind")
         drafts.append(wave.mapInArrow(translator.draft_batches, _DRAFTS).dropna())
 
 
@@ -67,25 +70,28 @@ def english_labels(
     triples: DataFrame,
     translator: Translator = Translator(),
     drafts_dir: str | None = None,
+    allow_empty: bool = True,
 ) -> DataFrame:
-    """For each distinct `label_de`: its `glossary_en`, its `label_en` and that label's `origin`.
+    """For each distinct `label_de` and `label_kind`: its `glossary_en`, `label_en` and `origin`.
 
     Each translator has its own drafts in `drafts_dir`, so a stand-in's never block a better one's.
-    It is told each label's `kind`, if there is such a column.
+    Labels without a kind are roles. Unless `allow_empty`, an empty entry in the glossary is none.
     """
     spark = labels.sparkSession
-    wanted = _with_kind(labels).where("label_de IS NOT NULL")
-    wanted = wanted.groupBy("label_de").agg(F.min("kind").alias("kind"))
-    looked_up = materialize(_with_glossary(wanted, triples), "glossary")
+    looked_up = _with_glossary(_with_kind(labels).dropna().distinct(), triples)
+    if not allow_empty:
+        looked_up = looked_up.withColumn("glossary_en", empty_to_null("glossary_en"))
+    looked_up = materialize(looked_up, "glossary")
     drafts = StoredTable(spark, f"{drafts_dir or scratch_path(spark, 'drafts')}/{translator.name}")
-    store_drafts(looked_up.where("glossary_en IS NULL").drop("glossary_en"), translator, drafts)
+    store_drafts(looked_up.where("glossary_en IS NULL"), translator, drafts)
 
     origins = {"glossary": F.isnotnull("glossary_en"), "draft": F.isnotnull("draft_en")}
-    return looked_up.join(drafts.read(), "label_de", "left").select(
+    return looked_up.join(drafts.read(), _LABEL, "left").select(
         "label_de",
         "glossary_en",
         F.coalesce("glossary_en", "draft_en").alias("label_en"),
         first_label(origins, "failed").alias("origin"),
+        "label_kind",
     )
 
 
@@ -99,5 +105,6 @@ def translate_labels(
     tables = Snapshot.of(spark, inputs)
     both = F.array("role_name", joined(" ", "role_name", "institution"))
     labels = tables.office_export.select(F.posexplode(both).alias("place", "label_de"))
-    labels = labels.withColumn("kind", F.get(F.lit([ROLE, ROLE_AT_PLACE]), "place"))
-    return english_labels(labels, tables.graph_triples, translator, drafts_dir)
+    kind = F.get(F.lit([ROLE, INSTITUTION_ROLE]), F.min("place"))
+    labels = labels.groupBy("label_de").agg(kind.alias("label_kind"))
+    return english_labels(labels, tables.graph_triples, translator, drafts_dir).drop("label_kind")

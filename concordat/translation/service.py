@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The kinds of label: a role alone, such as "Dekan", or followed by the name of its institution.
-ROLE, ROLE_AT_PLACE = "role", "role_at_place"
+ROLE, INSTITUTION_ROLE = "role", "institution_role"
 
 
 def keep_german(labels: list[str]) -> list[str]:
@@ -26,6 +26,11 @@ def keep_german(labels: list[str]) -> list[str]:
     return labels
 
 
+def mark_untranslated(labels: list[str], kind: str) -> list[str]:
+    """An offline stand-in whose drafts stand out in a sheet: the German wording and its kind."""
+    return [f"{label} [{kind}]" for label in labels]
+
+
 @dataclass(frozen=True)
 class Translator:
     """A function from German labels to as many English ones, and the limits for calling it.
@@ -53,12 +58,13 @@ class Translator:
         return self.calls_per_minute and min(self.connections, self.calls_per_minute)
 
     def draft_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn one task's `label_de` and `kind` into `label_de` and `draft_en`, null on failure."""
+        """Add to one task's `label_de` and `label_kind` a `draft_en`, which is null on failure."""
         rows = (row for batch in batches for row in batch.to_pylist())
-        for kind, alike in groupby(rows, lambda row: row.get("kind", ROLE)):
+        for kind, alike in groupby(rows, lambda row: row.get("label_kind", ROLE)):
             for chunk in batched((row["label_de"] for row in alike), self.batch_size):
                 drafts = pa.array(self._ask(chunk, kind), pa.string())
-                yield pa.record_batch([pa.array(chunk), drafts], names=["label_de", "draft_en"])
+                kinds = [kind] * len(chunk)
+                yield pa.record_batch({"label_de": chunk, "draft_en": drafts, "label_kind": kinds})
 
     def _ask(self, labels: Sequence[str], kind: str) -> list[str | None]:
         told = {"kind": kind} if "kind" in inspect.signature(self.translate).parameters else {}

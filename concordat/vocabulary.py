@@ -15,6 +15,7 @@ class Prop:
 
     LABEL = "label"
     ALIAS = "alias"
+    DESCRIPTION = "description"
     INSTANCE_OF = "P2"
     SUBCLASS_OF = "P3"
     LIBRARY_NO = "P76"
@@ -64,6 +65,9 @@ class Rules:
     # Corpora that give a catalogue person a public id, the preferred one first.
     corpus_priority: Sequence[str] = ("epc", "can", "dreg-can")
 
+    # Corpora that a person enters only after an editor has gone over their record.
+    reviewed_corpora: Sequence[str] = ("epc", "can")
+
     # Role groups by importance for a person's description, the most important first.
     ranked_role_groups: Sequence[str] = ("Q648236", "Q648232", "Q648226", "Q648233")
 

@@ -44,9 +44,9 @@ def test_only_unknown_labels_are_sent_and_only_failures_are_sent_again(spark, tm
         assert_rows(
             english_labels(labels, triples, translator, f"{tmp_path}/drafts"),
             [
-                ("Abt", "Abbot", "Abbot", "glossary"),
-                ("neu", None, "NEU", "draft"),
-                ("leer", None, None, "failed"),
+                ("Abt", "Abbot", "Abbot", "glossary", "role"),
+                ("neu", None, "NEU", "draft", "role"),
+                ("leer", None, None, "failed", "role"),
             ],
         )
     assert sorted(sum(calls(tmp_path / "log"), [])) == ["leer", "leer", "neu"]
@@ -57,7 +57,7 @@ def test_a_limited_run_stores_its_drafts_in_waves(spark, tmp_path):
     translator = Translator(logging_translator(tmp_path / "log"), 6_000, connections=2)
     drafts = StoredTable(spark, f"{tmp_path}/drafts")
     store_drafts(labels, translator, drafts, minutes_per_wave=0.0005)
-    assert_rows(drafts.read(), [(f"amt {n}", f"AMT {n}") for n in range(900)])
+    assert_rows(drafts.read(), [(f"amt {n}", f"AMT {n}", "role") for n in range(900)])
     assert len(list((tmp_path / "drafts/data").iterdir())) == 3
     assert max(map(len, calls(tmp_path / "log"))) == 100
 
@@ -122,6 +122,6 @@ def test_all_jobs_share_one_limit_and_one_store_of_drafts(spark, tmp_path):
     for _ in range(2):
         cli.run(spark, line)
 
-    asked = [["role", ["Koch"]], ["role_at_place", ["Abt Aa"]], ["role", ["Abt"]]]
+    asked = [["role", ["Koch"]], ["institution_role", ["Abt Aa"]], ["role", ["Abt"]]]
     assert [call[1:] for call in calls(log)] == asked
     assert all(later[0] - earlier[0] >= 2 for earlier, later in pairwise(calls(log)[:2]))
