@@ -25,16 +25,18 @@ from concordat.storage.scratch import materialize
 MIN_SCORE = 0.3
 
 # Views of a record, as SQL over its `name`, the name's `words` and its `birth` and `death` years.
-_FAMILY = "if(size(words) > 1, element_at(words, -1), NULL)"
+# A view of the name is a list, since an epithet may follow the family name in one source only.
+_LATER = "slice(words, 2, size(words))"
+_WHOLE = "if(size(words) > 1, array_join(words, ' '), NULL)"
+_WITH_GIVEN = f"transform({_LATER}, word -> words[0] || ' ' || word)"
 _NAME_VIEWS = {
-    "as_written": "nullif(lower(trim(name)), '')",
-    "all_words": "if(size(words) > 1, array_join(words, ' '), NULL)",
-    "consonants": (
-        "if(size(words) > 1, translate(array_join(words, ' '), 'bdgvwaeiouh', 'ptkff'), NULL)"
-    ),
-    "first_and_family": f"get(words, 0) || ' ' || {_FAMILY}",
-    "family": _FAMILY,
-    "given": "nullif(array_join(slice(words, 1, greatest(size(words) - 1, 1)), ' '), '')",
+    "as_written": "array(nullif(lower(trim(name)), ''))",
+    "all_words": f"array({_WHOLE})",
+    "given_and_later": _WITH_GIVEN,
+    "consonants": f"transform({_WITH_GIVEN}, pair -> translate(pair, 'bdgvwaeiouh', 'ptkff'))",
+    "family": "array(if(size(words) > 1, element_at(words, -1), NULL))",
+    "any_later": _LATER,
+    "given": "array(get(words, 0))",
 }
 _DATE_VIEWS = {
     "both_years": "birth * 10000 + death",
@@ -56,7 +58,8 @@ def _keys(records: DataFrame, *keep: str) -> DataFrame:
     names, dates = (f"array({', '.join(views.values())})" for views in (_NAME_VIEWS, _DATE_VIEWS))
     return (
         records.withColumn("words", evaluated_once(name_words("name")))
-        .selectExpr(*keep, f"{dates} AS dates", f"posexplode({names}) AS (i, seen_name)")
+        .selectExpr(*keep, f"{dates} AS dates", f"posexplode({names}) AS (i, seen_names)")
+        .selectExpr(*keep, "dates", "i", "explode(array_distinct(seen_names)) AS seen_name")
         .selectExpr("*", "posexplode(dates) AS (j, seen_dates)")
         .where("seen_name IS NOT NULL AND seen_dates IS NOT NULL")
         .selectExpr(
