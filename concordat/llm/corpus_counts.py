@@ -13,12 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from concordat.llm.batches import runs, tally, text_slices, utf8
+from concordat.llm.batches import run_borders, tally, text_slices, utf8
 
 SHARD_BYTES = 8 << 20
 
@@ -76,18 +77,17 @@ def _shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
 def _pack(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     """One row per run of entries with the same shard and bucket."""
     buckets = (keys >> 32).astype(np.int64)
-    parts = [slice(*run) for run in runs(shards << 32 | buckets)]
-    firsts = [part.start for part in parts]
-    columns = {"shard": shards[firsts], "bucket": buckets[firsts]}
+    borders = run_borders(shards << 32 | buckets)
+    columns = {"shard": shards[borders[:-1]], "bucket": buckets[borders[:-1]]}
     for name, values in {"keys": keys, "counts": counts.clip(max=0xFFFFFFFF)}.items():
-        narrow = values.astype("<u4")
-        columns[name] = pa.array([narrow[part].tobytes() for part in parts], pa.binary())
+        buffers = map(pa.py_buffer, [4 * borders.astype(np.int32), values.astype("<u4")])
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, *buffers])
     return pa.table(columns)
 
 
 def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys, counts = table["keys"].to_pylist(), table["counts"].to_pylist()
-    sizes = np.array([len(part) // 4 for part in keys], np.int64)
+    sizes = pc.binary_length(table["keys"]).to_numpy() // 4
     buckets = np.repeat(table["bucket"].to_numpy().astype(np.uint64) << 32, sizes)
     return (
         np.repeat(table["shard"].to_numpy(), sizes),
