@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from concordat.functions.expressions import any_of, has_several
 from concordat.operators.joins import flag_key, having_key, join, pair_join, stack
 from concordat.operators.keys import repeated_keys
-from concordat.operators.paths import descendants, shortest_paths
+from concordat.operators.paths import at_or_below, shortest_paths
 from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
@@ -150,8 +150,9 @@ def graph_class_instances(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def diocese_triples(triples: DataFrame) -> DataFrame:
     """The labels, aliases and catalogue ids of all dioceses that have a German or English label."""
-    classes = descendants(_subclass_edges(triples), Item.DIOCESE).toDF("obj")
-    dioceses = join(triples.where(says(Prop.INSTANCE_OF)), classes, "obj", "left_semi")
+    typed = triples.where(says(Prop.INSTANCE_OF))
+    edges = materialize(_subclass_edges(triples), "subclasses")
+    dioceses = at_or_below(typed, "obj", edges, Item.DIOCESE)
 
     is_noise = says(Prop.ALIAS) & any_of(map(F.col("obj").startswith, NOISE_ALIAS_PREFIXES))
     wanted = triples.where(is_label("de", "en") | says(Prop.ALIAS, Prop.CATALOGUE_ID)).select(

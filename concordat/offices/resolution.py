@@ -7,6 +7,8 @@ broadcasts them while they are small, and beyond that shuffles with hot keys spl
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,31 +121,38 @@ def resolved_offices(tables: Snapshot) -> DataFrame:
 
 def kinds_without_role(tables: Snapshot) -> DataFrame:
     """The kinds of office that stop at `missing_role`. No label is matched and no date read."""
-    kinds = _placed_kinds(with_place_triples(tables), tables.office_export)
+    _, kinds = _placed_kinds(tables, tables.office_export)
     return _stopped_at("missing_role", kinds)
 
 
 def kinds_without_role_item(tables: Snapshot) -> DataFrame:
     """The kinds of office at an institution that stop at `missing_inst_role`."""
-    narrow = with_place_triples(tables)
-    kinds = _placed_kinds(narrow, tables.office_export.dropna(subset=["institution", "graph_id"]))
+    seated = tables.office_export.dropna(subset=["institution", "graph_id"])
+    narrow, kinds = _placed_kinds(tables, seated)
     role_items = graph_institution_roles(tables.spark, narrow)
     kinds = attach_role_items(with_search(with_seat(kinds)), role_items, by_diocese=False)
     return _stopped_at("missing_inst_role", kinds)
 
 
-def _placed_kinds(tables: Snapshot, offices: DataFrame) -> DataFrame:
-    """One row for all offices that differ only in holder and dates, with its places and role."""
+def _placed_kinds(tables: Snapshot, offices: DataFrame) -> tuple[Snapshot, DataFrame]:
+    """The snapshot `with_place_triples`, and each kind of office with its places and role.
+
+    Offices of one kind differ only in their holder and dates.
+    """
     any_holder = F.when(F.isnotnull("graph_id"), "").alias("graph_id")
-    kinds, dioceses = concurrently(
-        tables.spark,
-        lambda: materialize(offices.select(*_KIND, any_holder).distinct(), "kinds"),
-        lambda: diocese_triples(tables.graph_for("dioceses")),
+    kinds = offices.select(*_KIND, any_holder).distinct()
+    kinds = join(kinds, roles_by_name(exported_roles(tables)), "role_name", "left")
+
+    def read_graph() -> tuple[Snapshot, DataFrame]:
+        narrow = with_place_triples(tables)
+        return narrow, diocese_triples(narrow.graph_for("dioceses"))
+
+    (narrow, dioceses), kinds = concurrently(
+        tables.spark, read_graph, partial(materialize, kinds, "kinds")
     )
     kinds = places.attach_dioceses(kinds, places.locate_dioceses(kinds, dioceses))
-    institutions = places.institutions_by_id(tables.graph_for("institutions"))
-    kinds = places.attach_institutions(kinds, institutions)
-    return join(kinds, roles_by_name(exported_roles(tables)), "role_name", "left")
+    institutions = places.institutions_by_id(narrow.graph_for("institutions"))
+    return narrow, places.attach_institutions(kinds, institutions)
 
 
 def _stopped_at(gate: str, kinds: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordat.functions.expressions import first_label
-from concordat.operators.joins import join, stack
+from concordat.operators.joins import join
 from concordat.storage.scratch import materialize
 
+MAX_LISTED_NODES = 1_000
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For edges `(source, target)`: every connected pair of different nodes and its `depth`.
@@ -33,25 +35,34 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         covered *= 3
 
 
-def descendants(edges: DataFrame, root: str, hops_per_pass: int = 4) -> DataFrame:
-    """For edges `(source, target)`: each `node` with a path to `root`, which is one of them.
+def at_or_below(
+    rows: DataFrame, column: str, edges: DataFrame, root: str, max_listed: int = MAX_LISTED_NODES
+) -> DataFrame:
+    """The rows whose `column` is `root` or has a path to it along the edges `(source, target)`.
 
     The walk goes down from the root, so it never touches what is unrelated. Cycles are allowed.
+    Up to `max_listed` nodes become a filter that reaches the scan; more are walked as a table.
     """
+    listed, frontier = {root}, {root}
+    while frontier:
+        below = edges.where(F.col("target").isin(*frontier)).select("source").take(max_listed)
+        if len(listed) + len(below) > max_listed:
+            return join(rows, _descendants(edges, root).toDF(column), column, "left_semi")
+        frontier = {node for (node,) in below} - listed
+        listed |= frontier
+    return rows.where(F.col(column).isin(*listed))
+
+
+def _descendants(edges: DataFrame, root: str) -> DataFrame:
     edges = edges.selectExpr("source", "target AS node")
-    reached = stack(
-        edges.sparkSession.range(1).select(F.lit(root).alias("node"), F.lit(0).alias("depth")),
-        edges.where(F.col("node") == root).selectExpr("source AS node", "1 AS depth"),
-    )
-    for covered in count(1, hops_per_pass):
-        levels = [reached.where(f"depth = {covered}")]
-        for depth in range(covered + 1, covered + hops_per_pass + 1):
-            below = join(edges, levels[-1].select("node").distinct(), "node", "left_semi")
-            levels.append(below.selectExpr("source AS node", f"{depth} AS depth"))
-        nearest = stack(reached, *levels[1:]).groupBy("node").agg(F.min("depth").alias("depth"))
-        reached = materialize(nearest, "reached")
-        if reached.where(f"depth = {covered + hops_per_pass}").isEmpty():
+    reached = edges.sparkSession.range(1).select(F.lit(root).alias("node"), F.lit(0).alias("depth"))
+    for depth in count():
+        reached = materialize(reached, "reached")
+        frontier = reached.where(f"depth = {depth}")
+        if frontier.isEmpty():
             return reached.select("node")
+        below = join(edges, frontier, "node", "left_semi").select("source", F.lit(depth + 1))
+        reached = reached.union(below).groupBy("node").agg(F.min("depth").alias("depth"))
 
 
 def follow_pointers(nodes: DataFrame) -> DataFrame:

@@ -54,11 +54,12 @@ def store_drafts(
     labels = _with_kind(labels)
     if drafts.exists():
         labels = labels.join(drafts.read(), _LABEL, "left_anti")
-    labels = materialize(labels, "untranslated")
     tasks = translator.tasks or labels.sparkSession.sparkContext.defaultParallelism
     calls_per_minute = translator.calls_per_minute or tasks * ASSUMED_CALLS_PER_TASK_MINUTE
     calls = math.ceil(labels.count() / translator.batch_size) or 1
     waves = math.ceil(calls / (calls_per_minute * minutes_per_wave))
+    if waves > 1:
+        labels = materialize(labels, "untranslated")
     for number in range(waves):
         wave = labels.where(F.pmod(F.xxhash64("label_de"), F.lit(waves)) == number)
         wave = wave.repartition(min(tasks, calls)).sortWithinPartitions("label_kind")

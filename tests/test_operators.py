@@ -11,9 +11,9 @@ from concordat.operators import joins, keys, ordering
 from concordat.operators.components import connected_components
 from concordat.operators.containment import match_prefix_and_infix
 from concordat.operators.edit_distance import within_two_edits
-from concordat.operators.paths import descendants, follow_pointers, shortest_paths
+from concordat.operators.paths import at_or_below, follow_pointers, shortest_paths
 from concordat.operators.trigrams import similar_texts
-from concordat.storage.scratch import scratch_scope
+from concordat.storage.scratch import materialize, scratch_scope
 from tests.support import assert_rows, bag, plan_of
 
 
@@ -211,12 +211,15 @@ def test_a_pair_join_equals_a_plain_one_with_and_without_busy_keys(spark):
         assert_rows(joins.pair_join(*sides, "k", block_size=block_size), expected)
 
 
-def test_descendants_are_found_at_any_depth_and_nothing_else_is_written(spark):
+@pytest.mark.parametrize("max_listed", [3, 1_000])
+def test_the_walk_down_finds_any_depth_and_touches_nothing_unrelated(spark, max_listed):
     below = [(f"c{n + 1}", f"c{n}") for n in range(9)] + [("c3", "c8"), ("c0", "c5"), ("c0", "up")]
     unrelated = [(f"x{n + 1}", f"x{n}") for n in range(2_000)]
     edges = spark.createDataFrame(below + unrelated, "source string, target string")
+    edges = materialize(edges, "edges")
     with scratch_scope(spark):
-        found = descendants(edges, "c0")
+        found = at_or_below(edges.selectExpr("source AS node"), "node", edges, "c0", max_listed)
+        found = materialize(found.distinct(), "found")
         assert_rows(found, [(f"c{n}",) for n in range(10)])
         scope = found.inputFiles()[0].rsplit("/", 2)[0]
-        assert spark.read.parquet(f"{scope}/*").count() < 30
+        assert spark.read.parquet(f"{scope}/*").where("node LIKE 'x%'").isEmpty()
