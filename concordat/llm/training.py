@@ -17,6 +17,8 @@ from concordat.storage.scratch import materialize
 
 Featurizer = Callable[[list[str]], SparseRows]
 
+_COUNTS_PER_BATCH = 1 << 16
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int, seed: int
@@ -54,12 +56,15 @@ def class_counts(rows: DataFrame, featurize: Featurizer, bits: int) -> DataFrame
                     found = featurize(texts)
                     np.add.at(totals[label], found.features, found.counts)
         for label, total in totals.items():
-            features = np.flatnonzero(total)
-            labels = np.full(len(features), label)
-            yield pa.record_batch({"label": labels, "feature": features, "count": total[features]})
+            for first in range(0, len(total), _COUNTS_PER_BATCH):
+                features = first + np.flatnonzero(total[first : first + _COUNTS_PER_BATCH])
+                columns = [np.full(len(features), label), features, total[features]]
+                yield pa.record_batch(columns, ["label", "feature", "count"])
 
     partial = rows.select("label", "text").mapInArrow(count, "label int, feature long, count long")
-    return partial.groupBy("label", "feature").agg(F.sum("count").alias("count"))
+    # A task's rows are distinct already. Shuffling first spares it a hash table of them all.
+    by_feature = partial.repartition("feature").groupBy("label", "feature")
+    return by_feature.agg(F.sum("count").alias("count"))
 
 
 def fit_on_sample(
