@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from concordat.llm.batches import lists, offsets
 from concordat.llm.corpus_counts import CountOf, document_key, map_with_corpus_counts
-from concordat.llm.segments import SKETCH_BITS_PER_EDIT, banded_distance, segment_keys, sketch
+from concordat.llm.segments import (
+    SKETCH_BITS_PER_EDIT,
+    banded_distance,
+    distinct_grams,
+    rarest_grams,
+    segment_keys,
+    sketch,
+)
 from concordat.llm.steps import computed
-from concordat.operators.joins import having_key, join, join_exploded, lacking_key
+from concordat.operators.joins import flag_key, having_key, join, join_exploded
 from concordat.storage.scratch import materialize
 
 # The lines under one index key are compared in blocks of about this many; fewer if they are long.
@@ -112,8 +119,8 @@ def _removals(docs: DataFrame, max_edits: int, min_length: int, block_lines: int
 def _earlier_partners(lines: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
     """`(rank, partner, distance)` for each distinct line that has an earlier one within reach.
 
-    Lines first look within their own block. Only those that find nothing there visit the other
-    blocks of their key, so a large family of variants is settled at nearly linear cost.
+    Lines first look within their own block, which settles a large family of variants at nearly
+    linear cost. Only those that find nothing there look further, under `_narrower_keys`.
     """
     entries = lines.selectExpr("rank", "explode(segments) AS key", "true AS is_segment").union(
         lines.selectExpr("rank", "explode(array_except(probes, segments))", "false")
@@ -124,16 +131,43 @@ def _earlier_partners(lines: DataFrame, max_edits: int, block_lines: int) -> Dat
 
     blocks = materialize(_blocks(members, block_lines), "blocks")
     found = materialize(_compare(blocks.selectExpr("lines AS hosts"), max_edits), "found")
-    split = blocks.where("blocks > 1").selectExpr("key", "block AS host_block", "lines AS hosts")
+    split = blocks.where("blocks > 1")
     if not split.isEmpty():
-        unsettled = lacking_key(having_key(members, split, "key"), found, "rank")
-        visitors = _blocks(materialize(unsettled, "unsettled"), block_lines)
-        tiles = join_exploded(visitors, split, "key").repartition("key", "block", "host_block")
+        crowded = flag_key(having_key(members, split, "key"), found, "rank", into="is_settled")
+        narrowed = _narrower_keys(materialize(crowded, "crowded"), max_edits)
+        visitors = _blocks(narrowed.where("NOT is_settled"), block_lines)
+        hosts = _blocks(narrowed, block_lines)
+        hosts = hosts.selectExpr("key", "block AS host_block", "lines AS hosts")
+        tiles = join_exploded(visitors, hosts, "key").repartition("key", "block", "host_block")
         found = found.union(_compare(tiles.selectExpr("hosts", "lines AS visitors"), max_edits))
     best = found.groupBy("rank").agg(F.min(F.struct("partner", "distance")).alias("best"))
     return best.select("rank", "best.*")
 
 
+def _narrower_keys(members: DataFrame, max_edits: int) -> DataFrame:
+    """Split crowded keys by the `rarest_grams` of their members, keeping all alike pairs together.
+
+    Lines filled in from one template share its segments, but their rarest grams lie in what was
+    filled in. So they are not all compared with each other.
+    """
+
+    def describe(lines: list[str], count_of: CountOf) -> tuple:
+        origins, grams = rarest_grams(lines, count_of, max_edits)
+        return origins, {"gram": grams.view(np.int64)}
+
+    lines = members.select("rank", "line").distinct()
+    grams = map_with_corpus_counts(
+        lines.toDF("doc_id", "text"), lambda texts: distinct_grams(texts)[1], describe, "gram long"
+    )
+    grams = grams.selectExpr("doc.doc_id AS rank", "gram")
+    entries = join_exploded(members.drop("line"), grams, "rank")
+    entries = entries.withColumn("key", F.xxhash64("key", "gram")).drop("gram")
+    entries = materialize(entries, "entries")
+    is_hit = F.expr("count(*) > 1 AND any(is_segment) AND NOT every(is_settled) AS is_hit")
+    hits = entries.groupBy("key").agg(is_hit).where("is_hit").select("key")
+    return materialize(join(join(entries, hits, "key"), lines, "rank"), "narrowed")
+
+
 def _blocks(members: DataFrame, block_lines: int) -> DataFrame:
     """Deal each key's members into `blocks` lists of bounded size, each in order of rank."""
     load = F.sum(F.greatest(F.length("line") / _LONG_LINE, F.lit(1)))

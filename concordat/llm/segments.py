@@ -7,15 +7,17 @@ lines are indexed by their segments, and look each other up by the few substring
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from concordat.llm.batches import code_points, offsets, scramble
+from concordat.llm.batches import code_points, offsets, run_borders, scramble
 
 # One edit takes at most two pairs of adjacent characters out of a line and puts two in.
 SKETCH_BITS_PER_EDIT = 4
 
+GRAM_CHARS = 4
+
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -54,6 +56,34 @@ def segment_keys(lines: Sequence[str], max_edits: int, min_length: int) -> np.nd
     return scramble(hashes + index_names) * is_indexed
 
 
+def distinct_grams(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Line numbers and odd hashes: each line's distinct runs of `GRAM_CHARS` characters."""
+    borders = offsets([len(line) for line in lines])
+    numbers = np.repeat(np.arange(len(lines)), np.diff(borders))
+    starts = np.flatnonzero(np.arange(len(numbers)) + GRAM_CHARS <= borders[numbers + 1])
+    hashes = _substring_hashes(code_points("".join(lines)), starts, starts + GRAM_CHARS)
+    numbers, grams = numbers[starts], scramble(hashes) | np.uint64(1)
+    grams = grams[np.lexsort((grams, numbers))]
+    firsts = np.union1d(run_borders(numbers), run_borders(grams))[:-1]
+    return numbers[firsts], grams[firsts]
+
+
+def rarest_grams(
+    lines: Sequence[str], count_of: Callable[[np.ndarray], np.ndarray], max_edits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest `distinct_grams` of each line: one more than `max_edits` edits can destroy.
+
+    Two lines within reach therefore share one (Xiao, Wang and Lin 2008). A line that has too few
+    also gets the gram 0.
+    """
+    at_risk = GRAM_CHARS * max_edits
+    numbers, grams = distinct_grams(lines)
+    grams = grams[np.lexsort((grams, count_of(grams), numbers))]
+    is_rare = np.arange(len(grams)) - numbers.searchsorted(numbers) <= at_risk
+    plain = np.flatnonzero(np.bincount(numbers, minlength=len(lines)) <= at_risk)
+    return np.append(numbers[is_rare], plain), np.pad(grams[is_rare], (0, len(plain)))
+
+
 def _substring_hashes(points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Polynomial hashes modulo `2 ** 64`, all read off one running sum."""
     powers = np.cumprod(np.full(len(points) + 1, _BASE, np.uint64))

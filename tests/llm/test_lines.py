@@ -1,13 +1,21 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
 
+from concordat.llm import lines as line_dedup
 from concordat.llm.lines import dedup_lines
-from concordat.llm.segments import SKETCH_BITS_PER_EDIT, banded_distance, segment_keys, sketch
+from concordat.llm.segments import (
+    SKETCH_BITS_PER_EDIT,
+    banded_distance,
+    rarest_grams,
+    segment_keys,
+    sketch,
+)
 from tests.llm.corpora import DOCS, ODD_TEXTS, frame, levenshtein, odd_docs, prose, typo
 
 short_texts = st.text("abé", max_size=12)
@@ -32,6 +40,38 @@ def test_the_filters_pass_every_pair_within_reach(max_edits):
         assert (sketch(line) ^ sketch(edited)).bit_count() <= SKETCH_BITS_PER_EDIT * max_edits
 
 
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 4])
+def test_lines_within_reach_share_a_rarest_gram_whatever_the_counts(max_edits):
+    rng = random.Random(max_edits)
+    for _ in range(1000):
+        letters = rng.choice(["a", "ab", "abcdé\U0001f9ec"])
+        line = edited = "".join(rng.choices(letters, k=rng.randint(1, 40)))
+        for _ in range(max_edits):
+            edited = typo(rng, edited)
+        numbers, grams = rarest_grams([line, edited], lambda grams: grams % 5, max_edits)
+        assert len(np.intersect1d(grams[numbers == 0], grams[numbers == 1]))
+
+
+def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    # The order codes are made up. The last forty repeat the first forty with a typo.
+    rng = random.Random(0)
+    codes = [f"{rng.getrandbits(80):020x}" for _ in range(2000)]
+    codes += [typo(rng, code) for code in codes[:40]]
+    texts = [f"Thank you for your order, whose tracking code is {code}" for code in codes]
+    compare, visits = line_dedup._compare, []
+
+    def counting(tiles, max_edits):
+        if "visitors" in tiles.columns:
+            visits.append(tiles.selectExpr("sum(size(hosts) * size(visitors))").first()[0])
+        return compare(tiles, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_compare", counting)
+    emptied = dedup_lines(frame(spark, texts), block_lines=100).where("text = ''").collect()
+    originals = {row.doc_id: row.removed_lines[0].like_doc_id for row in emptied}
+    assert originals == {2000 + number: number for number in range(40)}
+    assert 0 < sum(visits) < 10 * len(texts)
+
+
 @pytest.mark.parametrize("max_edits, block_lines", [(2, 1000), (3, 4)])
 def test_removals_equal_brute_force(spark, max_edits, block_lines):
     rng = random.Random(max_edits)
