@@ -51,17 +51,6 @@ _CREATIVE_COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-# Word stems of which every wording holds at least one.
-CUES = (
-    "licen",
-    "copyright",
-    "rights reserved",
-    "public domain",
-    "creative commons",
-    "cc by",
-    "cc0",
-)
-
 
 def standard_notices() -> list[tuple[str, str]]:
     """Pairs of license id and wording. A license may have several wordings."""

@@ -1,40 +1,51 @@
 """Find license notices by conditional compression.
 
 A block of text that holds a notice compresses much better if the compressor already knows the
-notice. So the blocks around cue words are compressed with each template as a raw zstandard
-dictionary, and templates are ranked by the bytes they save. The winners are then aligned with the
-block word by word, which confirms them or not, and shows exactly where the wording differs.
+notice. So candidate blocks are compressed with each template as a raw zstandard dictionary, and
+templates are ranked by the bytes they save. The winners are then aligned with the block word by
+word, which confirms them or not, and shows exactly where the wording differs.
+
+Candidates are the blocks around anchors: word pairs from one more part of a template than it may
+have edits. However a notice is reworded within the tolerance, one of them stays whole.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import takewhile
+from itertools import chain, pairwise, takewhile
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from concordat.llm.batches import map_texts
-from concordat.llm.license_notices import CUES, standard_notices
+from concordat.llm.license_notices import standard_notices
 
 # A template's gain is the share that it saves of what it saves on its own text. There is no limit
 # on the number of winners, as a block may hold several notices.
 MIN_GAIN = 0.3
 
 _NOTICES = """array<struct<license: string, start: long, end: long, gain: double,
-    differences: array<struct<expected: string, found: string>>>>"""
+    differences: array<struct<expected: string, found: string>>, is_denied: boolean>>"""
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 # Words that change what is granted, so that no difference may touch them.
 _DECISIVE = frozenset({"not", "no", "non", "never", "lesser", "affero", "later"})
+# What stands before a notice that is named only to say that it does not apply.
+_DENIAL = re.compile(
+    r"""(?:\b(?:not|never|no\s+longer)|n['’]t)\s+
+    (?:(?:be|been|available|covered|distributed|licen[cs]ed|offered|provided|published|released
+    |subject|by|of|to|under|a|an|the|terms)\s+)*\Z""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_DENIAL_CHARS = 200
+_NOT_ALPHANUMERIC = bytes(byte for byte in range(256) if not bytes([byte]).isalnum())
 _SMALLEST_REACH = 8
 
 
@@ -44,31 +55,31 @@ class _Notice(NamedTuple):
     end: int
     gain: float
     differences: list[tuple[str | None, str | None]]
+    is_denied: bool
 
 
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] | None = None,
-    cues: Sequence[str] = CUES,
     tolerance: float = 0.1,
     into: str = "notices",
 ) -> DataFrame:
     """Add to every row the notices in its whole `text`, in order, replacing a column `into`.
 
-    `templates` are pairs of license id and wording, by default the `standard_notices`. Each must
-    hold one of the `cues`. Case, punctuation and line breaks are ignored. Up to the share
-    `tolerance` of a template's words may differ, but neither its version numbers nor a negation.
+    `templates` are pairs of license id and wording, by default the `standard_notices`. Case,
+    punctuation and line breaks are ignored. Up to the share `tolerance` of a template's words may
+    differ, but neither its version numbers nor a negation.
 
     A notice has its `license`, its characters `[start, end)`, the `gain` in compression and the
-    `differences` as pairs of expected and found word. Of overlapping notices the one with the most
-    agreeing words stands, then the one with the first license id. Null and empty texts have none.
+    `differences` as pairs of expected and found word. It `is_denied` after words like "not licensed
+    under". Of overlapping notices the one with the most agreeing words stands, then the one with
+    the first license id. Null and empty texts have none, and repeated rows each get their result.
     """
-    scanner = _Scanner(standard_notices() if templates is None else templates, cues, tolerance)
+    scanner = _Scanner(standard_notices() if templates is None else templates, tolerance)
     result_type = to_arrow_type(DataType.fromDDL(_NOTICES))
 
     def scan(texts: list[str]) -> pa.Array:
-        has_cue = pc.match_substring_regex(texts, scanner.cue.pattern, ignore_case=True).to_pylist()
-        found = [scanner.notices(text) if cued else [] for text, cued in zip(texts, has_cue)]
+        found = [scanner.notices(text) if scanner.may_have_anchor(text) else [] for text in texts]
         return pa.array(found, result_type)
 
     return docs.withColumn(into, map_texts("text", scan, _NOTICES, slice_bytes=1 << 20))
@@ -105,6 +116,11 @@ def _changes_meaning(expected: str | None, found: str | None) -> bool:
     return bool(_DECISIVE & {expected, found}) or (expected or " ")[0].isdigit()
 
 
+def _squeezed(text: str) -> str:
+    """A text's ASCII letters and digits alone, in lower case."""
+    return text.lower().encode().translate(None, _NOT_ALPHANUMERIC).decode()
+
+
 class _Template:
     """One wording. Its compressor is made on first use, which is inside a task."""
 
@@ -116,6 +132,13 @@ class _Template:
         # How many words a notice can extend from its cue, rounded up to a power of two.
         self.reach = max(1 << (len(self.words) + self.max_edits - 1).bit_length(), _SMALLEST_REACH)
 
+    def anchors(self) -> Iterator[tuple[str, ...]]:
+        """The longest pair of words, or the only word, in each of `max_edits + 1` parts."""
+        parts = self.max_edits + 1
+        for start, stop in pairwise(len(self.words) * part // parts for part in range(parts + 1)):
+            words = tuple(self.words[start:stop])
+            yield max(pairwise(words), key=lambda pair: len("".join(pair)), default=words)
+
     @cached_property
     def compressor(self) -> zstandard.ZstdCompressor:
         # The padding lets matches start at the first word and end at the last.
@@ -146,18 +169,35 @@ class _Template:
 
 
 class _Scanner:
-    def __init__(self, templates: Sequence[tuple[str, str]], cues: Sequence[str], tolerance: float):
+    def __init__(self, templates: Sequence[tuple[str, str]], tolerance: float):
         if not 0 <= tolerance < 1:
             raise ValueError("The tolerance must be at least 0 and below 1")
-        stems = (r"[\W_]+".join(map(re.escape, cue.split())) for cue in cues)
-        self.cue = re.compile("|".join(stems), re.IGNORECASE)
         self.unaided = _Template("", "", 0)
         self.by_reach: dict[int, list[_Template]] = {}
+        self.reaches: dict[tuple[str, ...], set[int]] = {}
         for license_id, wording in templates:
-            if not self.cue.search(wording):
-                raise ValueError(f"A wording of {license_id} holds none of the cues")
             template = _Template(license_id, wording, tolerance)
+            if not template.words:
+                raise ValueError(f"A wording of {license_id} has no words")
             self.by_reach.setdefault(template.reach, []).append(template)
+            for anchor in template.anchors():
+                self.reaches.setdefault(anchor, set()).add(template.reach)
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton | None:
+        """Finds the `_squeezed` anchors, unless nothing is left of one."""
+        traces = {_squeezed("".join(anchor)) for anchor in self.reaches}
+        if not traces or "" in traces:
+            return None
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for trace in traces:
+            automaton.add_word(trace)
+        automaton.make_automaton()
+        return automaton
+
+    def may_have_anchor(self, text: str) -> bool:
+        """A quick test that spares most texts from being cut into words."""
+        return self.automaton is None or any(self.automaton.iter(_squeezed(text)))
 
     @cached_property
     def full_savings(self) -> dict[_Template, int]:
@@ -169,19 +209,18 @@ class _Scanner:
 
     def notices(self, text: str) -> list[_Notice]:
         starts = np.fromiter(map(re.Match.start, _WORD.finditer(text)), np.int64)
-        cued = {bisect_right(starts, cue.start()) - 1 for cue in self.cue.finditer(text)}
         confirmed = []
-        for reach, templates in self.by_reach.items():
-            # Three cells of `reach` words hold every notice that has a cue in the middle one.
-            for cell in sorted({word // reach for word in cued}):
-                first = max(cell - 1, 0) * reach
-                words = [_WORD.match(text, start) for start in starts[first : (cell + 2) * reach]]
-                block = [word[0].lower() for word in words]
-                for gain, template in self._winners(block, templates):
-                    for start, stop, edits in template.occurrences(block):
-                        span = words[start].start(), words[stop - 1].end()
-                        notice = _Notice(template.license, *span, gain, edits)
-                        confirmed.append((len(edits) - len(template.words), notice))
+        for reach, cell in sorted(self._anchored_cells(text)):
+            # Three cells of `reach` words hold every notice that has an anchor in the middle one.
+            first = max(cell - 1, 0) * reach
+            words = [_WORD.match(text, start) for start in starts[first : (cell + 2) * reach]]
+            block = [word[0].lower() for word in words]
+            for gain, template in self._winners(block, self.by_reach[reach]):
+                for start, stop, edits in template.occurrences(block):
+                    span = words[start].start(), words[stop - 1].end()
+                    denial = _DENIAL.search(text, max(span[0] - _DENIAL_CHARS, 0), span[0])
+                    notice = _Notice(template.license, *span, gain, edits, bool(denial))
+                    confirmed.append((len(edits) - len(template.words), notice))
 
         standing, is_taken = [], np.zeros(len(text), bool)
         for _, notice in sorted(confirmed, key=lambda entry: (entry[0], entry[1][:3])):
@@ -190,6 +229,16 @@ class _Scanner:
                 standing.append(notice)
         return sorted(standing, key=lambda notice: notice.start)
 
+    def _anchored_cells(self, text: str) -> set[tuple[int, int]]:
+        """Each `(reach, cell)` such that an anchor for that reach starts in that cell of words."""
+        words = (word[0].lower() for word in _WORD.finditer(text))
+        return {
+            (reach, number // reach)
+            for number, pair in enumerate(pairwise(chain(words, [""])))
+            for anchor in (pair, pair[:1])
+            for reach in self.reaches.get(anchor, ())
+        }
+
     def _winners(self, block: list[str], templates: list[_Template]) -> list[tuple]:
         """The templates that help most to compress the block, with their gains, best first."""
         data = " ".join(block).encode()

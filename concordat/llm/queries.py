@@ -89,9 +89,10 @@ def piece_digests(spark: SparkSession, folder: str, model_file: str | None = Non
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the ids of the standard licenses that it names, and each notice in full."""
+    """Per document, the ids of the standard licenses that it claims, and each notice in full."""
+    claimed = "filter(notices, notice -> NOT notice.is_denied).license"
     return scan_licenses(read_table(spark, folder, "documents")).selectExpr(
-        "doc_id", "sort_array(array_distinct(notices.license)) AS licenses", "notices"
+        "doc_id", f"sort_array(array_distinct({claimed})) AS licenses", "notices"
     )
 
 

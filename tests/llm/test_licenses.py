@@ -59,13 +59,46 @@ def test_differences_are_listed_word_by_word(spark):
     assert notice.differences == [("hereby", None), (None, "legal"), ("merge", "combine")]
 
 
-def test_own_templates_need_a_cue(spark):
-    templates = [("House-1", "For members of the guild only")]
-    text = "For members of the Guild only!"
-    [[notice]] = notices(spark, [text], templates=templates, cues=["guild"])
-    assert notice.license == "House-1"
+def test_a_notice_is_found_whichever_word_is_replaced(spark):
+    # The damaged notices are made up for the test.
+    wordings = dict(reversed(standard_notices()))
+    cases = [
+        (license_id, " ".join([*words[:place], "xyz", *words[place + 1 :]]))
+        for license_id in ("Unlicense", "MPL-2.0", "ISC", "MIT")
+        for words in [wordings[license_id].split()]
+        for place, word in enumerate(words)
+        if word.isalpha()
+    ]
+    found = notices(spark, [text for _, text in cases])
+    assert [[each.license for each in row] for row in found] == [[known] for known, _ in cases]
+
+
+def test_a_notice_can_be_denied(spark):
+    # The sentences are made up for the test.
+    expected = {
+        "This is not under the MIT License.": [True],
+        "It isn't released under the terms of the\nApache License, Version 2.0": [True],
+        "No longer under CC BY 4.0, but under the MIT License": [True, False],
+        "Do not copy. All rights reserved.": [False],
+        "Do not copy\nAll rights reserved": [False],
+        "A knot under the MIT License": [False],
+    }
+    found = [[each.is_denied for each in row] for row in notices(spark, list(expected))]
+    assert found == list(expected.values())
+
+
+@pytest.mark.parametrize("wording", ["For members of the guild only", "Только для членов гильдии"])
+def test_own_templates_may_have_any_words(spark, wording):
+    # The house rules are made up for the test.
+    text = "– " + wording.upper().replace(" ", "\N{NO-BREAK SPACE}") + "!"
+    [[notice], []] = notices(spark, [text, "other words"], templates=[("House-1", wording)])
+    assert notice[:3] == ("House-1", 2, len(text) - 1)
+
+
+def test_a_template_needs_words(spark):
     with pytest.raises(ValueError, match="House-1"):
-        notices(spark, [""], templates=templates)
+        notices(spark, [""], templates=[("House-1", "...")])
+    assert notices(spark, ["All rights reserved"], templates=[]) == [[]]
 
 
 def test_odd_rows_and_an_empty_table(spark):
