@@ -18,9 +18,10 @@ from concordat.llm.steps import computed
 from concordat.llm.vectors import best_hits, finite_vectors, matrix
 from concordat.storage.scratch import materialize
 
-# A task meets one block of about this many attribute values with one group of queries.
+# A task meets one block of about this many attribute values with one group of queries. The index
+# is shuffled once per group, so groups are smaller only where cores would otherwise be idle.
 BLOCK_VALUES = 1 << 22
-GROUP_QUERIES = 128
+GROUP_QUERIES = 4_096
 
 _INDEX = "block long, ids binary, lowest binary, digits int, slices binary"
 
@@ -48,14 +49,16 @@ def top_inner_products(
         n_rows, width = rows.agg(*shape).first()
         n_queries, query_width = asked.agg(*shape).first()
         dimensions = max(width, query_width)
-        blocks, groups = n_rows * dimensions // block_values + 1, n_queries // group_queries + 1
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        blocks = n_rows * dimensions // block_values + 1
+        groups = max(n_queries // group_queries, 2 * cores // blocks) + 1
 
         index = rows.withColumn("block", _one_of(blocks)).groupBy("block")
         index = index.applyInArrow(lambda block: _index_block(block, dimensions), _INDEX)
         index = materialize(index, "index").withColumn("group", _each_of(groups))
         asked = asked.withColumn("group", _one_of(groups)).withColumn("block", _each_of(blocks))
         # Tiles are small in bytes and long in time, so their number is not left to Spark.
-        tasks = min(blocks * groups, 64 * rows.sparkSession.sparkContext.defaultParallelism)
+        tasks = min(blocks * groups, 64 * cores)
         index, asked = (
             side.repartition(tasks, "block", "group").groupBy("block", "group")
             for side in (index, asked)
