@@ -1,13 +1,12 @@
 """Small hand-written cases with their expected rows spelt out. All records are made up."""
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
 from concordat.cli import commands
 from concordat.links.changes import compare_by_number, register_id_updates
 from concordat.storage.scratch import materialize
+from tests.records import items, offices, page, records
 from tests.support import assert_rows, at, response, triple, write_tables
 
 QUERIES = commands()
@@ -19,26 +18,6 @@ def run(spark, tmp_path):
     return lambda name, **tables: QUERIES[name](spark, write_tables(tmp_path / name, tables))
 
 
-def records(columns, *rows):
-    return [dict(zip(columns.split(), row)) for row in rows]
-
-
-def offices(columns, *rows):
-    return records(f"office_id {columns}", *((number, *row) for number, row in enumerate(rows)))
-
-
-def items(class_qid, **labels):
-    return [
-        statement
-        for item, label in labels.items()
-        for statement in (triple(item, "P2", class_qid), triple(item, "label", label, "de"))
-    ]
-
-
-def page(*bindings):
-    return json.dumps({"results": {"bindings": bindings}})
-
-
 def test_role_items_are_matched_by_label(run):
     graph = items(
         "Q257052",
