@@ -1,4 +1,4 @@
-"""Remove every line that repeats an earlier one, exactly or within a few edits."""
+"""Remove every line that repeats an earlier one, exactly or but for a small share of edits."""
 
 from __future__ import annotations
 
@@ -10,26 +10,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordat.llm.batches import lists, offsets
+from concordat.llm.batches import runs
 from concordat.llm.corpus_counts import CountOf, document_key, map_with_corpus_counts
+from concordat.llm.key_groups import key_groups
 from concordat.llm.segments import (
     SKETCH_BITS_PER_EDIT,
-    banded_distance,
+    Reach,
+    distance_within,
     distinct_grams,
+    line_keys,
     rarest_grams,
-    segment_keys,
     sketch,
 )
 from concordat.llm.steps import computed
-from concordat.operators.joins import flag_key, having_key, join, join_exploded
+from concordat.operators.joins import flag_key, having_key, join, join_exploded, stack
 from concordat.storage.scratch import materialize
 
 # The lines under one index key are compared in blocks of about this many; fewer if they are long.
 BLOCK_LINES = 1_000
 _LONG_LINE = 1_000
 
-# `segments` and `probes` hold only the keys that occur elsewhere too.
-_SUSPECT = "line_no int, line string, segments array<long>, probes array<long>"
+# Keys take more room than their lines, so a large corpus is indexed in waves, by length.
+WAVE_CHARS = 64 << 20
+_MAX_WAVES = 6
+
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def dedup_lines(
@@ -38,13 +43,15 @@ def dedup_lines(
     min_length: int = 20,
     into: str = "removed_lines",
     block_lines: int = BLOCK_LINES,
+    edit_percent: int = 5,
 ) -> DataFrame:
     """Every row, with its `text` freed of the lines that are like an earlier line of the corpus.
 
     Lines end at line feeds and are compared without surrounding white space. Two are alike if they
-    are equal, or if both have `min_length` characters and are at most `max_edits` edits apart.
-    Earlier means a smaller `doc_id` (null first, ties by a hash of the text), then a smaller line
-    number. So no two remaining lines are alike.
+    are equal, or if both have `min_length` characters and are few edits apart: at most `max_edits`,
+    or `edit_percent` of the longer one's length if that is more. Earlier means a smaller `doc_id`
+    (null first, ties by a hash of the text), then a smaller line number. So no two remaining lines
+    are alike.
 
     `into` lists the removals: the `line_no` from 0, the `like_doc_id` and `like_line_no` of an
     earlier line, and its `distance`. A column of that name is replaced. Blank lines and null texts
@@ -52,7 +59,9 @@ def dedup_lines(
     """
     if not 0 <= max_edits < min_length:
         raise ValueError("Lines must be longer than max_edits to be cut into segments")
-    build = partial(_removals, docs, max_edits, min_length, block_lines)
+    if not 0 <= edit_percent < 100:
+        raise ValueError("edit_percent must be at least 0 and below 100")
+    build = partial(_removals, docs, Reach(max_edits, edit_percent, min_length), block_lines)
     removals = computed(docs.sparkSession, "removals", build)
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     removed = F.coalesce("removed", F.array())
@@ -71,39 +80,17 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.when(F.size(numbers) > 0, shortened).otherwise(text)
 
 
-def _removals(docs: DataFrame, max_edits: int, min_length: int, block_lines: int) -> DataFrame:
-    keys_of = partial(segment_keys, max_edits=max_edits, min_length=min_length)
-
-    def all_keys(texts: list[str]) -> np.ndarray:
-        keys = keys_of(_split(texts)[2])
-        return keys[keys != 0]
-
-    def suspect_lines(texts: list[str], count_of: CountOf) -> tuple:
-        """A line none of whose keys occurs elsewhere is like no other, and goes no further."""
-        origins, numbers, lines = _split(texts)
-        keys = keys_of(lines)
-        is_shared = (keys != 0) & (count_of(keys) > 1)
-        rows = np.flatnonzero(is_shared.any(axis=1))
-        columns = {"line_no": numbers[rows], "line": [lines[row] for row in rows]}
-        roles = {"segments": slice(max_edits + 1), "probes": slice(max_edits + 1, None)}
-        for name, steps in roles.items():
-            chosen = is_shared[rows, steps]
-            values = keys[rows, steps][chosen].view(np.int64)
-            columns[name] = lists(offsets(chosen.sum(axis=1)), values)
-        return origins[rows], columns
-
-    suspects = map_with_corpus_counts(docs, all_keys, suspect_lines, _SUSPECT).selectExpr(
-        "struct(doc, line_no) AS place", "unhex(md5(line)) AS digest", "line", "segments", "probes"
-    )
-    suspects = materialize(suspects, "suspects")
-    same = [F.first(name).alias(name) for name in ("line", "segments", "probes")]
-    lines = suspects.groupBy("digest").agg(F.min("place").alias("first"), *same)
-    lines = lines.orderBy("first").withColumn("rank", F.monotonically_increasing_id())
-    lines = materialize(lines, "lines")
+def _removals(docs: DataFrame, reach: Reach, block_lines: int) -> DataFrame:
+    def ranked() -> DataFrame:
+        suspects = computed(docs.sparkSession, "suspects", partial(_suspects, docs, reach))
+        return suspects.orderBy("first").withColumn("rank", F.monotonically_increasing_id())
+
+    lines = computed(docs.sparkSession, "lines", ranked)
+    near = _earlier_partners(lines, reach, block_lines)
 
-    equal = join(suspects.select("digest", "place"), lines.select("digest", "first"), "digest")
+    places = materialize(_split(docs).drop("line"), "places")
+    equal = join(places, places.groupBy("digest").agg(F.min("place").alias("first")), "digest")
     equal = equal.where("place <> first").selectExpr("place", "first", "0 AS distance")
-    near = _earlier_partners(lines, max_edits, block_lines)
     near = join(near, lines.selectExpr("rank", "first AS place"), "rank")
     near = join(near, lines.selectExpr("rank AS partner", "first"), "partner")
     removal = F.struct(
@@ -113,83 +100,160 @@ def _removals(docs: DataFrame, max_edits: int, min_length: int, block_lines: int
         "distance",
     )
     by_document = equal.union(near.select(equal.columns)).groupBy(F.col("place.doc").alias("doc"))
-    return by_document.agg(F.sort_array(F.collect_list(removal)).alias("removed"))
-
-
-def _earlier_partners(lines: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
+    return by_document.agg(F.sort_array(F.collect_set(removal)).alias("removed"))
+
+
+def _suspects(docs: DataFrame, reach: Reach) -> DataFrame:
+    """The distinct lines that are in any `key_groups`, each with its `first` place and `groups`."""
+    lines = _split(docs).withColumn("length", F.length("line"))
+    lines = lines.where(F.col("length") >= reach.min_length).groupBy("digest", "length")
+    lines = lines.agg(F.min("place").alias("first"), F.first("line").alias("line")).drop("digest")
+    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()), "distinct")
+    groups = computed(docs.sparkSession, "groups", partial(_groups_by_line, lines, reach))
+    return join(lines, groups, "id").select("first", "line", "groups")
+
+
+def _groups_by_line(lines: DataFrame, reach: Reach) -> DataFrame:
+    waves = []
+    for shortest, longest, chars in _waves(lines, reach):
+        texts = lines.where(F.col("length").between(shortest, longest))
+        texts = texts.selectExpr("id", "line AS text")
+        waves.append(materialize(key_groups(texts, partial(line_keys, reach=reach), chars), "wave"))
+    folded = (F.max(name).alias(name) for name in ("is_segment", "weight"))
+    members = stack(*waves).repartition("id").groupBy("id", "key").agg(*folded)
+    groups = F.collect_list(F.struct("key", "is_segment", "weight")).alias("groups")
+    return members.groupBy("id").agg(groups)
+
+
+def _waves(lines: DataFrame, reach: Reach) -> Iterator[tuple[int, int, int]]:
+    """Ranges of lengths, and the characters in each. Every alike pair lies within one of them."""
+    census = sorted(lines.groupBy("length").agg(F.sum("length")).collect())
+    lengths, chars = np.array(census or [(0, 0)]).T
+    wave_chars = max(WAVE_CHARS, chars.sum() // _MAX_WAVES + 1)
+    for start, stop in runs(np.cumsum(chars) // wave_chars):
+        longest = reach.longest_partner(int(lengths[stop - 1]))
+        stop = lengths.searchsorted(longest, "right")
+        yield int(lengths[start]), longest, int(chars[start:stop].sum())
+
+
+def _earlier_partners(lines: DataFrame, reach: Reach, block_lines: int) -> DataFrame:
     """`(rank, partner, distance)` for each distinct line that has an earlier one within reach.
 
-    Lines first look within their own block, which settles a large family of variants at nearly
-    linear cost. Only those that find nothing there look further, under `_narrower_keys`.
+    Lines first look within one block of their main group, which settles a large family of variants
+    at nearly linear cost. Those that find nothing there visit the members of all their groups.
     """
-    entries = lines.selectExpr("rank", "explode(segments) AS key", "true AS is_segment").union(
-        lines.selectExpr("rank", "explode(array_except(probes, segments))", "false")
-    )
-    hits = entries.groupBy("key").agg(F.expr("count(*) > 1 AND any(is_segment) AS is_hit"))
-    members = join(entries, hits.where("is_hit").select("key"), "key")
-    members = materialize(join(members, lines.select("rank", "line"), "rank"), "members")
-
-    blocks = materialize(_blocks(members, block_lines), "blocks")
-    found = materialize(_compare(blocks.selectExpr("lines AS hosts"), max_edits), "found")
-    split = blocks.where("blocks > 1")
-    if not split.isEmpty():
-        crowded = flag_key(having_key(members, split, "key"), found, "rank", into="is_settled")
-        narrowed = _narrower_keys(materialize(crowded, "crowded"), max_edits)
-        visitors = _blocks(narrowed.where("NOT is_settled"), block_lines)
-        hosts = _blocks(narrowed, block_lines)
-        hosts = hosts.selectExpr("key", "block AS host_block", "lines AS hosts")
-        tiles = join_exploded(visitors, hosts, "key").repartition("key", "block", "host_block")
-        found = found.union(_compare(tiles.selectExpr("hosts", "lines AS visitors"), max_edits))
+    spark, texts = lines.sparkSession, lines.select("rank", "line")
+    members = lines.selectExpr("rank", "inline(groups)")
+
+    def blocks_of(side: DataFrame) -> DataFrame:
+        return _blocks(materialize(join(side, texts, "rank"), "side"), block_lines)
+
+    def at_home() -> DataFrame:
+        homes = materialize(_homes(members, members), "homes")
+        homes = having_key(homes, homes.groupBy("home").count().where("count > 1"), "home")
+        return _compare(blocks_of(homes).selectExpr("lines AS hosts"), reach)
+
+    def tiles_of(*sides: DataFrame) -> DataFrame:
+        visitors, hosts = (computed(spark, "blocks", partial(blocks_of, side)) for side in sides)
+        hosts = hosts.selectExpr("home", "block AS host_block", "lines AS hosts")
+        return join_exploded(visitors, hosts, "home")
+
+    found = computed(spark, "found", at_home)
+    members = flag_key(members, found, "rank", into="is_settled")
+    members = materialize(_still_open(members), "open")
+    crowded = members.where(F.col("size") > block_lines)
+    if not crowded.isEmpty():
+        narrowed = _narrower_keys(crowded, texts, reach)
+        members = members.where(F.col("size") <= block_lines).unionByName(narrowed)
+
+    # Visitors with one home travel together, and meet a host once however many keys they share.
+    visits = members.where("is_visitor")
+    homes = materialize(_homes(visits, members), "homes")
+    visits = join(visits, homes, "rank").groupBy("home", "key")
+    visits = visits.agg(F.max("rank").alias("latest"), F.max("is_segment").alias("has_segment"))
+    hosts = join_exploded(visits, members, "key")
+    hosts = hosts.where("rank < latest AND (is_segment OR has_segment)").select("home", "rank")
+    tiles = computed(spark, "tiles", partial(tiles_of, homes, hosts.distinct()))
+    tiles = tiles.repartition("home", "block", "host_block")
+    found = found.union(_compare(tiles.selectExpr("hosts", "lines AS visitors"), reach))
     best = found.groupBy("rank").agg(F.min(F.struct("partner", "distance")).alias("best"))
-    return best.select("rank", "best.*")
+    return materialize(best.select("rank", "best.*"), "partners")
+
+
+def _homes(chosen: DataFrame, members: DataFrame) -> DataFrame:
+    """For each chosen line, the key of its group with the most evidence of likeness as `home`."""
+    others = members.groupBy("key").agg((F.count("*") - 1).alias("others"))
+    home = F.expr("max(struct(others * weight AS evidence, key)).key AS home")
+    return join(chosen, others, "key").groupBy("rank").agg(home)
+
+
+def _still_open(members: DataFrame) -> DataFrame:
+    """The groups that have a visitor, an unsettled line after their first, with their `size`."""
+    groups = members.groupBy("key").agg(
+        F.expr("count(*) AS size"),
+        F.expr("min(rank) AS earliest"),
+        F.expr("any(is_segment) AND max(IF(is_settled, NULL, rank)) > min(rank) AS is_open"),
+    )
+    members = join(members, groups.where("is_open").drop("is_open"), "key")
+    is_visitor = F.expr("NOT is_settled AND rank > earliest")
+    return members.withColumn("is_visitor", is_visitor).drop("earliest", "is_settled")
 
 
-def _narrower_keys(members: DataFrame, max_edits: int) -> DataFrame:
+def _narrower_keys(members: DataFrame, texts: DataFrame, reach: Reach) -> DataFrame:
     """Split crowded keys by the `rarest_grams` of their members, keeping all alike pairs together.
 
     Lines filled in from one template share its segments, but their rarest grams lie in what was
-    filled in. So they are not all compared with each other.
+    filled in. So they are not all compared with each other. A visitor whose grams are too common
+    for that to help stays under its whole keys.
     """
 
     def describe(lines: list[str], count_of: CountOf) -> tuple:
-        origins, grams = rarest_grams(lines, count_of, max_edits)
+        edits = np.array([reach.edits(reach.longest_partner(len(line))) for line in lines])
+        origins, grams = rarest_grams(lines, count_of, edits)
         return origins, {"gram": grams.view(np.int64)}
 
-    lines = members.select("rank", "line").distinct()
+    lines = materialize(having_key(texts, members, "rank"), "crowded")
     grams = map_with_corpus_counts(
         lines.toDF("doc_id", "text"), lambda texts: distinct_grams(texts)[1], describe, "gram long"
     )
-    grams = grams.selectExpr("doc.doc_id AS rank", "gram")
-    entries = join_exploded(members.drop("line"), grams, "rank")
-    entries = entries.withColumn("key", F.xxhash64("key", "gram")).drop("gram")
-    entries = materialize(entries, "entries")
-    is_hit = F.expr("count(*) > 1 AND any(is_segment) AND NOT every(is_settled) AS is_hit")
-    hits = entries.groupBy("key").agg(is_hit).where("is_hit").select("key")
-    return materialize(join(join(entries, hits, "key"), lines, "rank"), "narrowed")
+    grams = materialize(grams.selectExpr("doc.doc_id AS rank", "gram"), "grams")
+    sharers = join(grams, grams.groupBy("gram").count(), "gram").groupBy("rank")
+    sharers = sharers.agg(F.expr("sum(count - 1) AS sharers"))
+    sizes = members.where("is_visitor").groupBy("rank").agg(F.max("size").alias("size"))
+    helped = materialize(join(sizes, sharers, "rank").where("sharers < size"), "helped")
+
+    members = flag_key(members, helped, "rank", into="is_helped")
+    whole = members.withColumn("is_settled", F.expr("is_helped OR NOT is_visitor"))
+    grams = having_key(grams, having_key(grams, helped, "rank"), "gram")
+    split = join_exploded(having_key(members, members.where("is_helped"), "key"), grams, "rank")
+    split = split.withColumns({"key": F.xxhash64("key", "gram"), "is_settled": ~F.col("is_helped")})
+    columns = "key", "rank", "is_segment", "weight", "is_settled"
+    entries = materialize(whole.select(*columns).union(split.select(*columns)), "entries")
+    return materialize(_still_open(entries), "narrowed")
 
 
 def _blocks(members: DataFrame, block_lines: int) -> DataFrame:
-    """Deal each key's members into `blocks` lists of bounded size, each in order of rank."""
+    """Deal each home's members into lists of bounded size, each in order of rank."""
     load = F.sum(F.greatest(F.length("line") / _LONG_LINE, F.lit(1)))
-    sizes = members.groupBy("key").agg(F.ceil(load / block_lines).alias("blocks"))
-    dealt = join(members, sizes, "key").withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
-    lines = F.sort_array(F.collect_list(F.struct("rank", "is_segment", "line")))
-    return dealt.groupBy("key", "blocks", "block").agg(lines.alias("lines"))
+    sizes = members.groupBy("home").agg(F.ceil(load / block_lines).alias("blocks"))
+    dealt = join(members, sizes, "home").withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
+    lines = F.sort_array(F.collect_list(F.struct("rank", "line")))
+    return dealt.groupBy("home", "block").agg(lines.alias("lines"))
 
 
-def _compare(tiles: DataFrame, max_edits: int) -> DataFrame:
+def _compare(tiles: DataFrame, reach: Reach) -> DataFrame:
     """Match `visitors` with `hosts`. Without such a column, the hosts visit each other."""
     schema = pa.schema({"rank": pa.int64(), "partner": pa.int64(), "distance": pa.int32()})
 
     def sketched(block: pa.ListScalar) -> list[tuple]:
-        ranks, flags, lines = (field.to_pylist() for field in block.values.flatten())
-        return list(zip(ranks, flags, lines, map(sketch, lines)))
+        ranks, lines = (field.to_pylist() for field in block.values.flatten())
+        return list(zip(ranks, lines, map(reach.edits, map(len, lines)), map(sketch, lines)))
 
     def matches(batch: pa.RecordBatch) -> Iterator[dict]:
         for blocks in zip(*batch.columns):
             hosts, *visitors = map(sketched, blocks)
             for visitor in visitors[0] if visitors else hosts:
-                if match := _first_match(visitor, hosts, max_edits):
+                if match := _first_match(visitor, hosts):
                     yield match
 
     return tiles.mapInArrow(
@@ -198,25 +262,23 @@ def _compare(tiles: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _first_match(visitor: tuple, hosts: list[tuple], max_edits: int) -> dict | None:
-    rank, is_segment, line, bits = visitor
-    max_bits = SKETCH_BITS_PER_EDIT * max_edits
-    for host_rank, host_is_segment, host_line, host_bits in hosts:
+def _first_match(visitor: tuple, hosts: list[tuple]) -> dict | None:
+    rank, line, edits, bits = visitor
+    for host_rank, host_line, host_edits, host_bits in hosts:
         if host_rank >= rank:
             break
-        if (is_segment or host_is_segment) and (bits ^ host_bits).bit_count() <= max_bits:
-            if (distance := banded_distance(line, host_line, max_edits)) is not None:
+        max_edits = max(edits, host_edits)
+        if (bits ^ host_bits).bit_count() <= SKETCH_BITS_PER_EDIT * max_edits:
+            if (distance := distance_within(line, host_line, max_edits)) is not None:
                 return {"rank": rank, "partner": host_rank, "distance": distance}
     return None
 
 
-def _split(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """The stripped lines that are not blank, after the number of their text and their own."""
-    found = [
-        (origin, number, stripped)
-        for origin, text in enumerate(texts)
-        for number, line in enumerate(text.split("\n"))
-        if (stripped := line.strip())
-    ]
-    origins, numbers, lines = zip(*found) if found else ((), (), ())
-    return np.array(origins, np.int32), np.array(numbers, np.int32), list(lines)
+def _split(docs: DataFrame) -> DataFrame:
+    """The stripped lines that are not blank, each with its `place` and `digest`."""
+    texts = docs.select(document_key().alias("doc"), F.make_valid_utf8("text").alias("text"))
+    lines = texts.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+    line = F.btrim("line", F.lit(_WHITE_SPACE)).alias("line")
+    lines = lines.where(F.col("line").rlike(f"[^{_WHITE_SPACE}]"))
+    lines = lines.select(F.struct("doc", "line_no").alias("place"), line)
+    return lines.withColumn("digest", F.unhex(F.md5("line")))

@@ -48,7 +48,7 @@ def default_piece_model() -> str:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier line."""
+    """Every document without the lines within two edits, or 5% of the length, of an earlier one."""
     return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
         "doc_id", "text", "size(removed_lines) AS n_removed", "removed_lines"
     )

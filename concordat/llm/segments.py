@@ -2,23 +2,143 @@
 
 Cut a line into `max_edits + 1` segments, and `max_edits` edits must leave one of them whole. So
 lines are indexed by their segments, and look each other up by the few substrings that could be one.
+
+The number of those substrings grows with the cube of the threshold. Where the threshold grows with
+the length, each segment therefore stands for itself by its minimizer, the gram with the least hash
+(Schleimer, Wilkerson and Aiken 2003). A line that holds the segment has that minimizer too.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from concordat.llm.batches import code_points, offsets, run_borders, scramble
 
-# One edit takes at most two pairs of adjacent characters out of a line and puts two in.
-SKETCH_BITS_PER_EDIT = 4
+# One edit takes at most three runs of three characters out of a line and puts three in.
+SKETCH_BITS_PER_EDIT = 6
 
 GRAM_CHARS = 4
 
 _BASE = 0x9E3779B97F4A7C15
+_MINIMIZER_CHARS = 16
+
+
+class Reach(NamedTuple):
+    """How many edits apart two lines of at least `min_length` characters may be."""
+
+    max_edits: int
+    edit_percent: int
+    min_length: int
+
+    def edits(self, length: int) -> int:
+        """The threshold of a pair whose longer line has this length."""
+        return max(self.max_edits, length * self.edit_percent // 100)
+
+    def longest_partner(self, length: int) -> int:
+        """A length that no line within reach of a line of this length exceeds."""
+        return max(length + self.max_edits, length * 100 // (100 - self.edit_percent))
+
+
+def line_keys(lines: Sequence[str], reach: Reach) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line numbers, keys and which of them are segments.
+
+    Of two lines within reach, one has a segment that is among the keys of the other.
+    """
+    lengths = np.array([len(line) for line in lines], np.int64)
+    edits = lengths * reach.edit_percent // 100
+    is_long = edits > reach.max_edits
+
+    short = np.flatnonzero(~is_long)
+    keys = segment_keys([lines[row] for row in short], reach.max_edits, reach.min_length)
+    rows, steps = np.nonzero(keys)
+    found = [(short[rows], keys[rows, steps], steps <= reach.max_edits)]
+
+    may_probe = lengths * reach.edit_percent // (100 - reach.edit_percent) > reach.max_edits
+    for band in _length_bands(reach.min_length, lengths.max(initial=0)):
+        probes = may_probe & (band.start <= lengths) & (lengths < band.stop)
+        is_indexed = is_long & (band.start <= lengths) & (lengths - edits < band.stop)
+        if len(rows := np.flatnonzero(probes | is_indexed)):
+            numbers, *rest = _band_keys([lines[row] for row in rows], band, reach)
+            found.append((rows[numbers], *rest))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _length_bands(shortest: int, longest: int) -> Iterator[range]:
+    while shortest <= longest:
+        yield (band := range(shortest, shortest + shortest // 8 + 1))
+        shortest = band.stop
+
+
+def _band_keys(lines: list[str], band: range, reach: Reach) -> tuple:
+    """The `line_keys` by which lines with a length in the band find those that are no shorter.
+
+    A key is a minimizer with the band and a cell, its rough place. A line in the band has one for
+    each of its minimizers. A segment has one for each cell to which edits can shift its minimizer.
+    """
+    window = max(100 * band.start // (band.start * reach.edit_percent + 100), 1)
+    cell_chars = reach.edits(band.stop) + 1
+    borders = offsets([len(line) for line in lines])
+    lengths = np.diff(borders)
+    hashes, least = _minimizers(code_points("".join(lines)), window)
+
+    # Each minimizer is taken at the first window of its line that has it.
+    is_first = np.ones(len(least), bool)
+    is_first[1:] = least[1:] != least[:-1]
+    is_first[borders[:-1]] = True
+    is_first &= np.repeat(lengths < band.stop, lengths)[: len(least)]
+    is_first[(borders[1:-1, None] - np.arange(1, window)).ravel()] = False
+    probes = least[np.flatnonzero(is_first)]
+    probers = np.repeat(np.arange(len(lines)), np.diff(probes.searchsorted(borders)))
+
+    limits = lengths * reach.edit_percent // 100
+    numbers, segment = _counted(np.where(limits > reach.max_edits, limits + 1, 0))
+    length, edits = lengths[numbers], limits[numbers]
+    chosen = least[borders[numbers] + length * segment // (edits + 1)]
+    # As in `probe_plan`, at most `segment` edits lie to the left, and the rest to the right.
+    place, spare = chosen - borders[numbers], edits - segment
+    first = (place + np.maximum(-segment, band.start - length - spare)) // cell_chars
+    last = (place + np.minimum(segment, np.minimum(band[-1] - length, 0) + spare)) // cell_chars
+    rows, steps = _counted((last - first + 1).clip(min=0))
+    cells = first[rows] + steps
+
+    # In its own cell, a segment has the key of one of its line's probes, and is listed once.
+    is_own = (length < band.stop)[rows] & (cells == (place // cell_chars)[rows])
+    is_segment = np.arange(len(probes) + np.count_nonzero(~is_own)) >= len(probes)
+    is_segment[probes.searchsorted(chosen[rows[is_own]])] = True
+    rows = rows[~is_own]
+    cells = np.append((probes - borders[probers]) // cell_chars, cells[~is_own])
+    names = (cells + (band.start << 32)).view(np.uint64)
+    keys = scramble(hashes[np.append(probes, chosen[rows])] + names)
+    return np.append(probers, numbers[rows]), keys, is_segment
+
+
+def _counted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each `(i, j)` with `0 <= j < counts[i]`."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) - offsets(counts)[owners]
+
+
+def _minimizers(points: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the gram at each place, and the place of the least gram within each window."""
+    gram_chars = min(window, _MINIMIZER_CHARS)
+    hashes = points.astype(np.uint64)
+    for covered, step in _doublings(gram_chars):
+        hashes = hashes[:-step] * np.uint64(pow(_BASE, covered, 1 << 64)) + hashes[step:]
+    hashes *= np.uint64(_BASE)
+    least = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
+    for _, step in _doublings(window - gram_chars + 1):
+        least = np.minimum(least[:-step], least[step:])
+    return hashes, least.view(np.int64) & 0xFFFFFFFF
+
+
+def _doublings(size: int) -> Iterator[tuple[int, int]]:
+    """How runs grow from 1 to `size`: each of `covered` items is joined to the one `step` on."""
+    for power in range((size - 1).bit_length()):
+        yield 1 << power, min(1 << power, size - (1 << power))
 
 
 def probe_plan(max_edits: int) -> list[tuple[int, int, int]]:
@@ -69,17 +189,17 @@ def distinct_grams(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rarest_grams(
-    lines: Sequence[str], count_of: Callable[[np.ndarray], np.ndarray], max_edits: int
+    lines: Sequence[str], count_of: Callable[[np.ndarray], np.ndarray], max_edits: int | np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rarest `distinct_grams` of each line: one more than `max_edits` edits can destroy.
 
     Two lines within reach therefore share one (Xiao, Wang and Lin 2008). A line that has too few
-    also gets the gram 0.
+    also gets the gram 0. Each line may have its own `max_edits`.
     """
-    at_risk = GRAM_CHARS * max_edits
+    at_risk = np.broadcast_to(GRAM_CHARS * max_edits, len(lines))
     numbers, grams = distinct_grams(lines)
     grams = grams[np.lexsort((grams, count_of(grams), numbers))]
-    is_rare = np.arange(len(grams)) - numbers.searchsorted(numbers) <= at_risk
+    is_rare = np.arange(len(grams)) - numbers.searchsorted(numbers) <= at_risk[numbers]
     plain = np.flatnonzero(np.bincount(numbers, minlength=len(lines)) <= at_risk)
     return np.append(numbers[is_rare], plain), np.pad(grams[is_rare], (0, len(plain)))
 
@@ -97,10 +217,21 @@ def _substring_hashes(points: np.ndarray, starts: np.ndarray, stops: np.ndarray)
 
 
 def sketch(line: str) -> int:
-    """63 bits, each the parity of one class of the line's pairs of adjacent characters."""
-    points = code_points(line)
-    classes = ((points[:-1] * np.uint32(0x9E3779B1) + points[1:]) * np.uint32(0x85EBCA6B)) >> 26
-    return int(np.bitwise_xor.reduce(np.uint64(1) << classes)) >> 1
+    """4,096 bits, each the parity of one class of the line's runs of three characters."""
+    points, factor = code_points(line), np.uint32(0x9E3779B1)
+    classes = ((points[:-2] * factor + points[1:-1]) * factor + points[2:]) * np.uint32(0x85EBCA6B)
+    counts = np.bincount(classes >> 20, minlength=1 << 12)
+    return int.from_bytes(np.packbits(counts.astype(np.uint8) & 1).tobytes())
+
+
+def distance_within(a: str, b: str, max_edits: int) -> int | None:
+    """The `banded_distance`, tried in narrow bands first, as close lines need no wide one."""
+    band = 128
+    while band < max_edits:
+        if (distance := banded_distance(a, b, band)) is not None:
+            return distance
+        band *= 8
+    return banded_distance(a, b, max_edits)
 
 
 def banded_distance(a: str, b: str, max_edits: int) -> int | None:

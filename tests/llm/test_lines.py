@@ -11,7 +11,10 @@ from concordat.llm import lines as line_dedup
 from concordat.llm.lines import dedup_lines
 from concordat.llm.segments import (
     SKETCH_BITS_PER_EDIT,
+    Reach,
     banded_distance,
+    distance_within,
+    line_keys,
     rarest_grams,
     segment_keys,
     sketch,
@@ -103,6 +106,59 @@ def test_removals_equal_brute_force(spark, max_edits, block_lines):
     assert distances == set(range(max_edits + 1))
 
 
+def test_a_long_line_with_one_word_replaced_is_removed(spark):
+    rng = random.Random(0)
+    head, tail = prose(rng, 30), prose(rng, 30)
+    texts = [f"{head} winter {tail}", f"{head} autumn {tail}"]
+    texts += ["It was a long and cold winter", "It was a long and cold autumn"]
+    rows = sorted(dedup_lines(frame(spark, texts)).collect())
+    assert [row.text for row in rows] == [texts[0], "", *texts[2:]]
+    assert rows[1].removed_lines == [(0, 0, 0, levenshtein("winter", "autumn"))]
+
+
+@pytest.mark.parametrize("reach", [Reach(2, 5, 20), Reach(0, 10, 5), Reach(3, 30, 12)])
+def test_keys_meet_at_the_threshold_of_every_length(reach):
+    rng = random.Random(0)
+    for length in [*range(reach.min_length + 8, 420), 1000, 5000] * 3:
+        line = edited = "".join(rng.choices(rng.choice(["ab", "abcdefé\U0001f9ec"]), k=length))
+        edits, kinds = reach.edits(length), rng.choice([[""], ["?"], ["", "?", "+"]])
+        # Each edit damages another segment, so that only one stays whole.
+        for part in sorted(rng.sample(range(edits + 1), edits), reverse=True):
+            place, kind = length * part // (edits + 1) + 1, rng.choice(kinds)
+            edited = edited[:place] + kind + edited[place + (kind != "+") :]
+        numbers, keys, is_segment = line_keys([line, edited], reach)
+        assert set(keys[numbers == 0]) & set(keys[numbers == 1]) & set(keys[is_segment])
+
+
+def test_a_distance_beyond_the_first_band():
+    line = prose(random.Random(0), 1000)[:4000]
+    edited = "".join("?" if place % 20 == 0 else char for place, char in enumerate(line))
+    assert [distance_within(line, edited, edits) for edits in (199, 200)] == [None, 200]
+
+
+@pytest.mark.parametrize("block_lines, wave_chars", [(1000, 1 << 20), (3, 5000)])
+def test_removals_of_long_lines_equal_brute_force(spark, monkeypatch, block_lines, wave_chars):
+    rng = random.Random(block_lines)
+    lines = [prose(rng, count) for count in (8, 9, 10, 14, 20, 30, 45)]
+    for _ in range(90):
+        line = rng.choice(lines)
+        for _ in range(rng.randint(1, len(line) // 12)):
+            line = typo(rng, line).strip()
+        lines.append(line)
+    rng.shuffle(lines)
+
+    def distance(a, b):
+        return banded_distance(a, b, max(2, len(a) // 20, len(b) // 20))
+
+    monkeypatch.setattr(line_dedup, "WAVE_CHARS", wave_chars)
+    rows = sorted(dedup_lines(frame(spark, lines), block_lines=block_lines).collect())
+    for row, line in zip(rows, lines, strict=True):
+        is_new = all(distance(line, earlier) is None for earlier in lines[: row.doc_id])
+        assert row.text == (line if is_new else "")
+        for _, like_doc_id, _, edits in row.removed_lines:
+            assert like_doc_id < row.doc_id and levenshtein(line, lines[like_doc_id]) == edits
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = odd_docs(spark, doc="a", row="b", removed="c", removed_lines="d")
     edited = f"{ODD_TEXTS[-1][:300_000]}?{ODD_TEXTS[-1][300_000:]}\n\n x\r\nnew"
