@@ -2,8 +2,9 @@
 
 A block of text that holds a notice compresses much better if the compressor already knows the
 notice. So candidate blocks are compressed with each template as a raw zstandard dictionary, and
-templates are ranked by the bytes they save. The winners are then aligned with the block word by
-word, which confirms them or not, and shows exactly where the wording differs.
+templates are ranked by the bytes they save. Each is then aligned with the block word by word, which
+confirms it or not, and shows exactly where the wording differs. A low gain rules nothing out: among
+long tokens, such as Chinese clauses or checksums, zstandard stores a block raw and nothing is saved.
 
 Candidates are the blocks around anchors: word pairs from one more part of a template than it may
 have edits. However a notice is reworded within the tolerance, one of them stays whole.
@@ -14,7 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain, pairwise, takewhile
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -28,10 +29,6 @@ from pyspark.sql.types import DataType
 from concordat.llm.batches import map_texts
 from concordat.llm.license_notices import standard_notices
 
-# A template's gain is the share that it saves of what it saves on its own text. There is no limit
-# on the number of winners, as a block may hold several notices.
-MIN_GAIN = 0.3
-
 _NOTICES = """array<struct<license: string, start: long, end: long, gain: double,
     differences: array<struct<expected: string, found: string>>, is_denied: boolean>>"""
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
@@ -215,7 +212,7 @@ class _Scanner:
             first = max(cell - 1, 0) * reach
             words = [_WORD.match(text, start) for start in starts[first : (cell + 2) * reach]]
             block = [word[0].lower() for word in words]
-            for gain, template in self._winners(block, self.by_reach[reach]):
+            for gain, template in self._ranking(block, self.by_reach[reach]):
                 for start, stop, edits in template.occurrences(block):
                     span = words[start].start(), words[stop - 1].end()
                     denial = _DENIAL.search(text, max(span[0] - _DENIAL_CHARS, 0), span[0])
@@ -239,10 +236,12 @@ class _Scanner:
             for reach in self.reaches.get(anchor, ())
         }
 
-    def _winners(self, block: list[str], templates: list[_Template]) -> list[tuple]:
-        """The templates that help most to compress the block, with their gains, best first."""
+    def _ranking(self, block: list[str], templates: list[_Template]) -> list[tuple]:
+        """The templates with their gains in compressing the block, best first.
+
+        A template's gain is the share that it saves of what it saves on its own text.
+        """
         data = " ".join(block).encode()
         alone = self.unaided.size_of(data)
         gains = [(alone - each.size_of(data)) / self.full_savings[each] for each in templates]
-        ranking = sorted(zip(gains, templates), key=lambda entry: -entry[0])
-        return list(takewhile(lambda entry: entry[0] >= MIN_GAIN, ranking))
+        return sorted(zip(gains, templates), key=lambda entry: -entry[0])

@@ -36,6 +36,24 @@ def test_every_standard_wording_is_found_wherever_it_stands(spark):
         assert [(*each[:3], each.differences) for each in found] == [(license_id, *span, [])]
 
 
+def test_a_short_notice_is_found_among_long_tokens(spark):
+    # The clauses and checksums are made up for the test.
+    rng = random.Random(0)
+
+    def clauses():
+        letters = [chr(point) for point in range(0x4E00, 0x5A00)]
+        return "，".join("".join(rng.choices(letters, k=rng.randint(5, 15))) for _ in range(30))
+
+    def checksums():
+        return "\n".join(f"{rng.getrandbits(256):064x}  {prose(rng, 1)}" for _ in range(15))
+
+    wordings = {"the MIT License": "MIT", "All rights reserved": "LicenseRef-All-Rights-Reserved"}
+    cases = [(filler, wording) for filler in (clauses, checksums) for wording in wordings] * 10
+    texts = [f"{filler()}\n{wording}\n{filler()}" for filler, wording in cases]
+    found = [[each.license for each in row] for row in notices(spark, texts)]
+    assert found == [[wordings[wording]] for _, wording in cases]
+
+
 def test_wording_decides_between_lookalikes(spark):
     # The altered notices are made up for the test.
     expected = {
