@@ -7,6 +7,9 @@ most significant slice down. Only the winners' scores are ever turned into numbe
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -23,7 +26,11 @@ from concordat.storage.scratch import materialize
 BLOCK_VALUES = 1 << 22
 GROUP_QUERIES = 4_096
 
-_INDEX = "block long, ids binary, lowest binary, digits int, slices binary"
+_INDEX = "block long, ids binary, lowest array<string>, digits int, slices binary"
+_HITS = "query_id long, vec_id long, score decimal(20, 0)"
+
+# Quantised components below this are held in machine words, and larger ones in Python's integers.
+_WORD_LIMIT = 2.0**32
 
 
 def top_inner_products(
@@ -38,13 +45,13 @@ def top_inner_products(
 
     Both tables have `vec_id` and `embedding`, whose components become `floor(scale * x)`. A query
     never finds its own id, and ties go to the smaller one. Rows are cleaned by `finite_vectors`,
-    and shorter vectors are padded with zeros. A vector so large that its score with itself would
-    not fit 63 bits takes no part. Empty tables give no rows.
+    and shorter vectors are padded with zeros. Scores are exact however large a vector is, and the
+    search fails only if one that it must return does not fit a long. Empty tables give no rows.
     """
 
     def build() -> DataFrame:
-        rows = materialize(_quantised(vectors, scale), "vectors")
-        asked = materialize(_quantised(queries, scale), "queries")
+        rows = materialize(finite_vectors(vectors), "vectors")
+        asked = materialize(finite_vectors(queries), "queries")
         shape = F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))
         n_rows, width = rows.agg(*shape).first()
         n_queries, query_width = asked.agg(*shape).first()
@@ -54,7 +61,7 @@ def top_inner_products(
         groups = max(n_queries // group_queries, 2 * cores // blocks) + 1
 
         index = rows.withColumn("block", _one_of(blocks)).groupBy("block")
-        index = index.applyInArrow(lambda block: _index_block(block, dimensions), _INDEX)
+        index = index.applyInArrow(lambda block: _index_block(block, dimensions, scale), _INDEX)
         index = materialize(index, "index").withColumn("group", _each_of(groups))
         asked = asked.withColumn("group", _one_of(groups)).withColumn("block", _each_of(blocks))
         # Tiles are small in bytes and long in time, so their number is not left to Spark.
@@ -63,11 +70,9 @@ def top_inner_products(
             side.repartition(tasks, "block", "group").groupBy("block", "group")
             for side in (index, asked)
         )
-        search = partial(_search_block, dimensions, k)
-        hits = index.cogroup(asked).applyInArrow(
-            lambda block, group: search(block, group), "query_id long, vec_id long, score long"
-        )
-        return best_hits(hits, k)
+        search = partial(_search_block, dimensions, scale, k)
+        hits = index.cogroup(asked).applyInArrow(lambda block, group: search(block, group), _HITS)
+        return best_hits(hits, k).withColumn("score", _long_score())
 
     return computed(vectors.sparkSession, "top_products", build)
 
@@ -78,7 +83,7 @@ def to_slices(values: np.ndarray) -> np.ndarray:
     by_attribute = values.T.astype(np.min_scalar_type((1 << digits) - 1), order="C")
     slices = np.zeros((values.shape[1], digits, -(-len(values) // 64)), "<u8")
     for digit in range(digits):
-        slices[:, digit] = to_bitmap(by_attribute >> digit & 1)
+        slices[:, digit] = to_bitmap((by_attribute >> digit & 1).astype(bool))
     return slices
 
 
@@ -132,11 +137,25 @@ def top_rows(total: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([np.flatnonzero(each.view(bool)) for each in flags])[:k]
 
 
-def _quantised(rows: DataFrame, scale: float) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    bound = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    integers = F.transform(scaled, lambda x: F.floor(x))
-    return finite_vectors(rows).where(bound < 2.0**63).withColumn("embedding", integers)
+def _quantised(rows: pa.Table, dimensions: int, scale: float) -> Iterator[tuple]:
+    """Ascending ids with their integer vectors. Huge ones come apart, as they need many slices."""
+
+    def exact(x: float) -> int:
+        return math.floor(x * scale if math.isfinite(x * scale) else Fraction(x) * Fraction(scale))
+
+    rows = rows.sort_by("vec_id")
+    ids, values = rows["vec_id"].to_numpy(), matrix(rows["embedding"], dimensions).astype(float)
+    is_huge = np.abs(values).max(axis=1) / _WORD_LIMIT * abs(scale) >= 1
+    if not is_huge.all():
+        yield ids[~is_huge], np.floor(values[~is_huge] * scale).astype(np.int64)
+    if is_huge.any():
+        yield ids[is_huge], np.frompyfunc(exact, 1, 1)(values[is_huge])
+
+
+def _long_score() -> Column:
+    message = "The score of query %d with vector %d overflows a long"
+    overflow = F.raise_error(F.format_string(message, "query_id", "vec_id"))
+    return F.coalesce(F.col("score").try_cast("long"), overflow)
 
 
 def _one_of(parts: int) -> Column:
@@ -147,37 +166,45 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("long")))
 
 
-def _index_block(rows: pa.Table, dimensions: int) -> pa.Table:
-    """One row with the ids in ascending order, and the slices above each attribute's lowest."""
-    ids, values = rows["vec_id"].to_numpy(), matrix(rows["embedding"], dimensions)
-    order, lowest = np.argsort(ids), values.min(axis=0)
-    values -= lowest
-    slices = to_slices(values[order])
-    block = {
-        "block": rows["block"][0].as_py(),
-        "ids": ids[order].astype("<i8").tobytes(),
-        "lowest": lowest.astype("<i8").tobytes(),
-        "digits": np.int32(slices.shape[1]),
-        "slices": slices.tobytes(),
-    }
-    return pa.Table.from_pylist([block])
-
-
-def _search_block(dimensions: int, k: int, index: pa.Table, queries: pa.Table) -> pa.Table:
+def _index_block(rows: pa.Table, dimensions: int, scale: float) -> pa.Table:
+    """Per `_quantised` part, a row with its ids and the slices above each attribute's lowest."""
+    parts = []
+    for ids, values in _quantised(rows, dimensions, scale):
+        lowest = values.min(axis=0)
+        values -= lowest
+        slices = to_slices(values)
+        part = {
+            "block": rows["block"][0].as_py(),
+            "ids": ids.astype("<i8").tobytes(),
+            "lowest": list(map(str, lowest)),
+            "digits": np.int32(slices.shape[1]),
+            "slices": slices.tobytes(),
+        }
+        parts.append(part)
+    return pa.Table.from_pylist(parts)
+
+
+def _search_block(
+    dimensions: int, scale: float, k: int, index: pa.Table, queries: pa.Table
+) -> pa.Table:
     hits = {"query_id": [], "vec_id": [], "score": []}
+    asked = [query for part in _quantised(queries, dimensions, scale) for query in zip(*part)]
     for block in index.to_pylist():
-        ids, lowest = np.frombuffer(block["ids"], "<i8"), np.frombuffer(block["lowest"], "<i8")
+        ids = np.frombuffer(block["ids"], "<i8")
+        lowest = np.array(list(map(int, block["lowest"])), object)
         shape = dimensions, block["digits"], -(-len(ids) // 64)
         slices = np.frombuffer(block["slices"], "<u8").reshape(shape)
         # A negative weight counts an attribute's complement: its distance below the highest value.
         slices, highest = np.concatenate([slices, ~slices]), lowest + (1 << block["digits"]) - 1
-        asked = zip(queries["vec_id"].to_pylist(), matrix(queries["embedding"], dimensions))
         for query_id, weights in asked:
             total = weighted_sum(slices, np.concatenate([weights, -weights]).clip(min=0))
-            base = weights.astype(object) @ np.where(weights < 0, highest, lowest).astype(object)
+            base = weights.astype(object) @ np.where(weights < 0, highest, lowest)
             for row in top_rows(total, to_bitmap(ids != query_id), k).tolist():
                 levels = np.flatnonzero(total[:, row // 64] >> row % 64 & 1).tolist()
+                score = base + sum(1 << level for level in levels)
                 hits["query_id"].append(query_id)
                 hits["vec_id"].append(ids[row])
-                hits["score"].append(base + sum(1 << level for level in levels))
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in hits.items()})
+                # A score beyond a long need only stay so: it is either outranked or an error.
+                hits["score"].append(min(max(score, -(1 << 64)), 1 << 64))
+    types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.decimal128(20)}
+    return pa.table(hits, pa.schema(types))

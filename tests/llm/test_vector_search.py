@@ -2,6 +2,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from concordat.llm.bit_slices import (
@@ -113,12 +114,29 @@ def test_top_products_equal_brute_force_across_blocks(spark):
 
 def test_top_products_among_odd_vectors(spark):
     vectors = odd_frame(spark)
+    with pytest.raises(PySparkException, match="overflows a long"):
+        top_inner_products(vectors, vectors, k=9)
+    vectors = vectors.where("vec_id IS DISTINCT FROM 10")
     found = sorted(top_inner_products(vectors, vectors, k=9).collect())
     assert {hit.query_id for hit in found} == set(range(6))
     scores = [(hit.vec_id, hit.score) for hit in found if hit.query_id == 0]
     assert scores == [(2, 512 * 256), (1, 256 * 256), (4, 0), (5, 0), (3, -256)]
 
 
+def test_huge_vectors_take_part_where_their_scores_fit(spark):
+    points = np.array([[1, 0, 0], [2e7, 0, 0], [0.5, 1, 0], [2, 0, 1e308], [-1e300, 0, 0]])
+    vectors = frame(spark, points)
+    found = top_inner_products(vectors, vectors.where("vec_id IN (0, 1, 3)"), k=2)
+    assert sorted(found.collect()) == [
+        (0, 1, 1, 20_000_000 << 16),
+        (0, 2, 3, 2 << 16),
+        (1, 1, 3, 40_000_000 << 16),
+        (1, 2, 0, 20_000_000 << 16),
+        (3, 1, 1, 40_000_000 << 16),
+        (3, 2, 0, 2 << 16),
+    ]
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
 def test_an_empty_table(spark, search):
     empty = spark.createDataFrame([], VECTORS)
