@@ -1,7 +1,7 @@
 """Each operator applied to a whole table, with its production settings.
 
 `folder` holds `documents.parquet (doc_id, text, lang, source, n_chars)`, `labels.parquet (doc_id,
-quality, toxic)` and `embeddings.parquet (vec_id, embedding)`.
+quality, toxic)`, `embeddings.parquet (vec_id, embedding)` and `benchmark.parquet (item_id, text)`.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.llm.bit_slices import top_inner_products
+from concordat.llm.decontamination import measure_contamination
 from concordat.llm.hilbert import nearest_neighbours
 from concordat.llm.jaccard import jaccard_classes
 from concordat.llm.language import identify_languages, train_languages
+from concordat.llm.lexical_search import rank_documents
 from concordat.llm.licenses import scan_licenses
 from concordat.llm.lines import dedup_lines
 from concordat.llm.mixing import cyclic_weights, plan_mix
 from concordat.llm.pieces import round_trip
+from concordat.llm.postings import build_index
 from concordat.llm.quality import score_quality, train_quality
 from concordat.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
@@ -125,6 +128,27 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the words that lie in ten-word windows of benchmark items, and which items."""
+    index = build_index(read_table(spark, folder, "documents"))
+    listed = "array_join(sort_array(CAST(item_ids AS array<string>)), ',')"
+    return measure_contamination(index, read_table(spark, folder, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        f"sha2({listed}, 256) AS items_sha256",
+        "contaminated",
+        "n_near",
+    )
+
+
+def best_matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents with the highest BM25 scores."""
+    index = build_index(read_table(spark, folder, "documents"))
+    return rank_documents(index, read_table(spark, folder, "benchmark"))
+
+
 def _verdicts(scored: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(*fold).alias("held_out"), "score", predicted)

@@ -34,14 +34,17 @@ def remainder(doc_id, modulus):
     [
         (queries.near_duplicate_classes, "documents", expected.NEAR_DUPLICATE_CLASSES),
         (queries.best_inner_products, "embeddings", expected.BEST_INNER_PRODUCTS),
+        (queries.benchmark_contamination, "documents", expected.BENCHMARK_CONTAMINATION),
+        (queries.best_matching_documents, "documents", expected.BEST_MATCHING_DOCUMENTS),
     ],
-    ids=["classes", "products"],
+    ids=["classes", "products", "contamination", "ranking"],
 )
 def test_result_equals_sql(spark, folder, query, table, statement):
     connection = duckdb.connect()
-    connection.read_parquet(f"{folder}/{table}.parquet").create(table)
+    for name in (table, "benchmark"):
+        connection.read_parquet(f"{folder}/{name}.parquet").create(name)
     with written_plans() as plans:
-        assert bag(query(spark, folder)) == bag(connection.sql(statement))
+        assert bag(query(spark, folder).drop("n_near")) == bag(connection.sql(statement))
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", "".join(plans))
 
 
