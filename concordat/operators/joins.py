@@ -8,7 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordat.storage.scratch import materialize
+from concordat.functions.expressions import has_several
+
+# `pair_join` tiles at most this many keys, which bounds its broadcast. Any further key is joined in
+# one piece, but is then smaller than all of these.
+MAX_TILED_KEYS = 10_000
 
 
 def join(
@@ -67,12 +71,12 @@ def flag_key(rows: DataFrame, others: DataFrame, *keys: str, into: str) -> DataF
 def outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A full outer join with a column `sides`: `both`, `left_only` or `right_only`.
 
-    Spark cannot split the hot keys of a full outer join, so this is an inner join plus the
-    unmatched rows of each side.
+    Spark cannot split the hot keys of a full outer join, so this is a left join plus the
+    unmatched rows of the right side.
     """
+    paired = pair_join(left, right.withColumn("sides", F.lit("both")), key, how="left")
     return stack(
-        pair_join(left, right, key).withColumn("sides", F.lit("both")),
-        lacking_key(left, right, key).withColumn("sides", F.lit("left_only")),
+        paired.fillna({"sides": "left_only"}),
         lacking_key(right, left, key).withColumn("sides", F.lit("right_only")),
     )
 
@@ -91,33 +95,32 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, block_size: int = 1
     return join_exploded(visiting, dealt, [key, "_block"]).drop("_block")
 
 
-def pair_join(left: DataFrame, right: DataFrame, *keys: str, block_size: int = 500) -> DataFrame:
-    """An inner join on keys that ought to be nearly unique, but may be placeholders on both sides.
+def pair_join(
+    left: DataFrame, right: DataFrame, *keys: str, how: str = "inner", block_size: int = 100
+) -> DataFrame:
+    """An inner or left join on keys that ought to be unique, but may be placeholders on both sides.
+
+    The right rows of a frequent key are dealt into blocks, and its left rows visit every block. So
+    a task gives about `block_size` pairs at most for each left row that it reads, and Spark's own
+    balancing by bytes read also balances the pairs. Identical right rows stay in one block.
 
-    It first looks for keys with more than `block_size` rows on the right. Only their rows are dealt
-    into blocks on either side, and each pair of blocks is joined as a tile of its own.
+    The frequent keys are found within the same plan. Building the join starts no job, and every
+    shuffle behind `right` serves both the count and the join.
     """
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        counted = rows.dropna(subset=keys).groupBy(*keys)
-        return counted.agg(F.ceil(F.count("*") / block_size).alias(name))
-
-    busy = blocks(right, "_column").where("_column > 1")
-    if busy.isEmpty():
-        return join(left, right, keys)
-    grids = materialize(join(blocks(left, "_row"), busy, keys), "grids")
-    tiles = grids.agg(F.sum(F.col("_row") * F.col("_column"))).first()[0] or 1
-    # Tiles are small on the way in, so Spark would pack them into one task if left to choose.
-    tasks = min(4 * tiles, 64 * left.sparkSession.sparkContext.defaultParallelism)
-
-    def tiled(rows: DataFrame, own: str, visited: str) -> DataFrame:
-        dealt = join(rows, grids, keys).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own) + 1)
-        dealt = dealt.withColumn(visited, F.explode(F.sequence(F.lit(1), visited)))
-        return dealt.repartition(tasks, *grids.columns).hint("merge")
-
-    quiet = join(lacking_key(left, grids, *keys), lacking_key(right, grids, *keys), keys)
-    crowded = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), grids.columns)
-    return quiet.union(crowded.select(quiet.columns))
+    right, row_hash = right.dropna(subset=keys), F.xxhash64(*right.columns)
+    blocks = F.when(has_several(row_hash), F.ceil(F.count("*") / block_size)).alias("_blocks")
+    busy = right.groupBy(*keys).agg(blocks).where("_blocks > 1")
+    busy = F.broadcast(busy.orderBy(F.desc("_blocks"), *keys).limit(MAX_TILED_KEYS))
+
+    count = F.coalesce("_blocks", F.lit(1))
+    visiting = join(left, busy, keys, "left")
+    visiting = visiting.withColumn("_block", F.explode(F.sequence(F.lit(0), count - 1)))
+    own = F.pmod(row_hash, count).alias("_block"), F.lit(True).alias("_is_paired")
+    # No later filter is pushed through a generator, so both readings of `right` stay the same plan.
+    row = F.inline(F.array(F.struct(*right.columns, *own)))
+    dealt = join(right, busy, keys, "left").select(row)
+    pairs = join(visiting.hint("merge"), dealt.hint("merge"), [*keys, "_block"], how)
+    return pairs.where("_is_paired OR _blocks IS NULL").drop("_blocks", "_block", "_is_paired")
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The part of `components` that runs inside a task, on one bounded chunk of edges at a time."""
+"""The parts of `components` and `paths` that run in a task, on one bounded chunk of edges each."""
 
 from __future__ import annotations
 
@@ -15,15 +15,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def propose_parents(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     """For edges `(a, b, a_rank, b_rank)`: each node's lowest-ranked relative within its chunk."""
+    return map(_connect, _chunks(batches, chunk_size))
+
+
+def descend(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
+    """For edges `(source, target, is_entry)`: each `node` at or below an entry within its chunk."""
+    for edges in _chunks(batches, chunk_size):
+        if not edges["is_entry"].true_count:
+            continue
+        ends = pa.concat_arrays([edges["source"], edges["target"]]).dictionary_encode()
+        sources, targets = ends.indices.to_numpy().reshape(2, -1)
+        children = sources[np.argsort(targets)].tolist()
+        starts = [0, *np.cumsum(np.bincount(targets, minlength=len(ends.dictionary))).tolist()]
+        reached, waiting = set(), sources[edges["is_entry"].to_numpy(zero_copy_only=False)].tolist()
+        while waiting:
+            if (node := waiting.pop()) not in reached:
+                reached.add(node)
+                waiting += children[starts[node] : starts[node + 1]]
+        yield pa.record_batch({"node": ends.dictionary.take(list(reached))})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     chunk, edges = [], 0
     for batch in batches:
         chunk.append(batch)
         edges += batch.num_rows
         if edges >= chunk_size:
-            yield _connect(pa.concat_batches(chunk))
+            yield pa.concat_batches(chunk)
             chunk, edges = [], 0
     if edges:
-        yield _connect(pa.concat_batches(chunk))
+        yield pa.concat_batches(chunk)
 
 
 def _connect(edges: pa.RecordBatch) -> pa.RecordBatch:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from itertools import count
+import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordat.functions.expressions import first_label
-from concordat.operators.joins import join
-from concordat.storage.scratch import materialize
+from concordat.operators.joins import flag_key, having_key, join
+from concordat.operators.local_components import descend
+from concordat.storage.scratch import materialize, materialize_counted
 
 MAX_LISTED_NODES = 1_000
 
+# A task follows links among this many edges at a time.
+CHUNK_EDGES = 1_000_000
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For edges `(source, target)`: every connected pair of different nodes and its `depth`.
@@ -36,33 +41,62 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def at_or_below(
-    rows: DataFrame, column: str, edges: DataFrame, root: str, max_listed: int = MAX_LISTED_NODES
+    rows: DataFrame,
+    column: str,
+    edges: DataFrame,
+    root: str,
+    max_listed: int = MAX_LISTED_NODES,
+    size: int | None = None,
 ) -> DataFrame:
-    """The rows whose `column` is `root` or has a path to it along the edges `(source, target)`.
+    """The rows whose `column` is among the `descendants` of `root`.
 
-    The walk goes down from the root, so it never touches what is unrelated. Cycles are allowed.
-    Up to `max_listed` nodes become a filter that reaches the scan; more are walked as a table.
+    Up to `max_listed` nodes become a filter that reaches the scan; more are joined as a table.
     """
-    listed, frontier = {root}, {root}
-    while frontier:
-        below = edges.where(F.col("target").isin(*frontier)).select("source").take(max_listed)
-        if len(listed) + len(below) > max_listed:
-            return join(rows, _descendants(edges, root).toDF(column), column, "left_semi")
-        frontier = {node for (node,) in below} - listed
-        listed |= frontier
-    return rows.where(F.col(column).isin(*listed))
-
-
-def _descendants(edges: DataFrame, root: str) -> DataFrame:
-    edges = edges.selectExpr("source", "target AS node")
-    reached = edges.sparkSession.range(1).select(F.lit(root).alias("node"), F.lit(0).alias("depth"))
-    for depth in count():
-        reached = materialize(reached, "reached")
-        frontier = reached.where(f"depth = {depth}")
-        if frontier.isEmpty():
-            return reached.select("node")
-        below = join(edges, frontier, "node", "left_semi").select("source", F.lit(depth + 1))
-        reached = reached.union(below).groupBy("node").agg(F.min("depth").alias("depth"))
+    nodes, count = descendants(edges, root, size)
+    if count > max_listed:
+        return join(rows, nodes.toDF(column), column, "left_semi")
+    return rows.where(F.col(column).isin([node for (node,) in nodes.collect()]))
+
+
+def descendants(
+    edges: DataFrame, root: str, size: int | None = None, chunk_edges: int = CHUNK_EDGES
+) -> tuple[DataFrame, int]:
+    """`root` and each `node` with a path to it along written edges `(source, target)`, counted.
+
+    A pass enters the edges at the nodes found last, and follows them as far as they lie in one
+    task's chunk. It writes only new nodes, so every node is written once, and cycles end by
+    themselves. Edges that fit one chunk need one pass at any depth. If there are more, those of
+    leaves, usually most, are left for a last step. `size` is at least their number, if known.
+    """
+    spark, inner = edges.sparkSession, edges.select("source", "target").dropna()
+    size = edges.count() if size is None else size
+    if has_leaves_apart := size > chunk_edges:
+        parents = edges.selectExpr("target AS source")
+        inner, size = materialize_counted(having_key(inner, parents, "source"), "inner_edges")
+    tasks, top = math.ceil(size / chunk_edges) or 1, spark.sql("SELECT ? AS node", [root])
+
+    def walk(flagged: DataFrame) -> DataFrame:
+        within_chunks = partial(descend, chunk_size=chunk_edges)
+        return flagged.coalesce(tasks).mapInArrow(within_chunks, "node string")
+
+    def new_among(nodes: DataFrame) -> DataFrame:
+        return join(nodes.toDF("node").dropna().distinct(), reached, "node", "left_anti")
+
+    found = walk(inner.withColumn("is_entry", F.col("target") == root))
+    reached, total, written = top, 1, []
+    while True:
+        found = found.where(F.col("node") != root) if tasks == 1 else new_among(found)
+        frontier, count = materialize_counted(found, "reached")
+        total, written = total + count, [*written, *frontier.inputFiles()]
+        reached = top.union(spark.read.schema(frontier.schema).parquet(*written))
+        if tasks == 1 or not count:
+            break
+        found = walk(flag_key(inner, frontier.toDF("target"), "target", into="is_entry"))
+    if has_leaves_apart:
+        below = join(edges, reached.toDF("target"), "target", "left_semi").select("source")
+        leaves, count = materialize_counted(new_among(below), "reached")
+        return reached.union(leaves), total + count
+    return reached, total
 
 
 def follow_pointers(nodes: DataFrame) -> DataFrame:

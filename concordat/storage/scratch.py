@@ -8,9 +8,10 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import Context, ContextVar
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from concordat.storage import files
 
@@ -58,6 +59,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+@contextmanager
+def application_scope() -> Iterator[None]:
+    """Keep the scratch tables made within the block for later jobs, whatever scope encloses it."""
+    outer = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action within the block as soon as it ends.
@@ -81,9 +92,18 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates of them that their next write takes without a pass of its own.
+
+    Ask for the figures only after that write, or the answer never comes.
+    """
+    seen = Observation()
+    return rows.observe(seen, *(figure.alias(name) for name, figure in figures.items())), seen
+
+
+def store(rows: DataFrame, path: str, partition_by: str | None = None, **options: int) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -95,6 +115,7 @@ def materialize(rows: DataFrame, name: str, partition_by: str | None = None) ->
     return store(rows, scratch_path(rows.sparkSession, name), partition_by)
 
 
-def keep_for_application(rows: DataFrame, name: str) -> DataFrame:
-    """`materialize`, for an input that later jobs read too: no `scratch_scope` removes it."""
-    return store(rows, Context().run(scratch_path, rows.sparkSession, name))
+def materialize_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows."""
+    rows, seen = observed(rows, count=F.count("*"))
+    return materialize(rows, name), seen.get["count"]

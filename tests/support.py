@@ -2,6 +2,7 @@
 
 import csv
 import json
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -85,7 +86,9 @@ def assert_matches_sql(table, folder, name):
 
 
 def delivery(output_dir, job):
-    return Path(output_dir) / str(RUN_DATE) / job
+    """The job's newest folder with a manifest; if there is none, a path that does not exist."""
+    folder = Path(output_dir) / str(RUN_DATE) / job
+    return max(folder.glob("run-*/manifest.json"), default=folder / "none/manifest.json").parent
 
 
 def manifest(output_dir, job):
@@ -127,3 +130,16 @@ def written_plans():
         for name in ("parquet", "csv", "text"):
             patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
         yield plans
+
+
+@contextmanager
+def started_jobs(spark):
+    """After the block, the list holds the ids of the Spark jobs that it started."""
+    context, jobs, group = spark.sparkContext, [], uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)

@@ -1,7 +1,7 @@
 """The table operators, compared with brute force on small random inputs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -11,10 +11,11 @@ from concordat.operators import joins, keys, ordering
 from concordat.operators.components import connected_components
 from concordat.operators.containment import match_prefix_and_infix
 from concordat.operators.edit_distance import within_two_edits
-from concordat.operators.paths import at_or_below, follow_pointers, shortest_paths
+from concordat.operators.paths import at_or_below, descendants, follow_pointers, shortest_paths
+from concordat.operators.sieve import sieve
 from concordat.operators.trigrams import similar_texts
 from concordat.storage.scratch import materialize, scratch_scope
-from tests.support import assert_rows, bag, plan_of
+from tests.support import assert_rows, bag, plan_of, started_jobs
 
 
 def words(rng, count, lengths, alphabet="abä.\U0001f600"):
@@ -209,6 +210,69 @@ def test_a_pair_join_equals_a_plain_one_with_and_without_busy_keys(spark):
     expected = [(k, a, b) for k, a in left for other, b in right if k and k == other]
     for block_size in (4, 500):
         assert_rows(joins.pair_join(*sides, "k", block_size=block_size), expected)
+    # In blocks of one, many blocks of a key stay empty, and must not count as missing partners.
+    kept = joins.pair_join(*sides, "k", how="left", block_size=1)
+    assert bag(kept) == bag(sides[0].join(sides[1], "k", "left"))
+
+
+def test_a_pair_join_is_lazy_and_shuffles_for_its_right_side_once(spark):
+    left = spark.range(300).selectExpr("least(id, 50) AS k", "id AS a")
+    right = spark.range(999).selectExpr("least(id, 50) AS k", "nullif(id % 400, 7) AS b").distinct()
+    with started_jobs(spark) as jobs:
+        pairs = joins.pair_join(left, right, "k").where("a <> b")
+    assert jobs == []
+    assert bag(pairs) == bag(left.join(right, "k").where("a <> b"))
+    assert plan_of(pairs).split("Initial Plan")[0].count("Range (0, 999") == 1
+
+
+def test_the_pairs_of_a_placeholder_are_spread_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    left, right = (spark.range(2_000).selectExpr("'000' AS k", f"id AS {side}") for side in "ab")
+    pairs = joins.pair_join(left, right, "k", block_size=20)
+    shares = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 2_000**2 and max(shares) <= 2_000**2 / 2
+
+
+@pytest.mark.parametrize(("words", "most_strangers"), [(1 << 20, 0), (256, 1_000), (1, 99_000)])
+def test_a_sieve_of_any_size_keeps_every_wanted_row(spark, words, most_strangers):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    kept = sieve(rows, wanted, "id", words)
+    counts = Counter(number % 100 == 0 for (number,) in bag(kept).elements())
+    assert counts[True] == 1_000 and counts[False] <= most_strangers
+    assert "hashpartitioning(id" not in plan_of(kept)
+
+
+def test_the_wanted_keys_are_computed_once_for_sieve_and_join(spark):
+    wanted = spark.range(999).selectExpr("nullif(id % 9, 3) AS k", "id % 2 AS flag").distinct()
+    joined = joins.join(sieve(spark.range(50).toDF("k"), wanted, "k"), wanted, "k")
+    assert bag(joined).total() == 16
+    assert plan_of(joined).split("Initial Plan")[0].count("Range (0, 999") == 1
+
+
+@pytest.mark.parametrize(("chunk_edges", "most_tables"), [(1_000_000, 1), (3_000, 2)])
+def test_a_deep_chain_is_written_once(spark, chunk_edges, most_tables):
+    chain = [(f"c{n + 1}", f"c{n}") for n in range(2_000)] + [("c0", "c2000")]
+    links = chain + [(f"leaf{n}", f"c{n % 7}") for n in range(5_000)]
+    random.Random(0).shuffle(links)
+    edges = materialize(spark.createDataFrame(links, "source string, target string"), "edges")
+    with scratch_scope(spark):
+        nodes, count = descendants(edges, "c0", chunk_edges=chunk_edges)
+        assert_rows(nodes, [(source,) for source, _ in links])
+        written = spark.read.parquet(nodes.inputFiles()[0].rsplit("/", 2)[0] + "/reached-*")
+        assert written.count() == count - 1 == 7_000
+        assert len({file.rsplit("/", 1)[0] for file in written.inputFiles()}) <= most_tables
+
+
+def test_descendants_are_found_across_many_chunks(spark):
+    rng = random.Random(3)
+    links = [(f"n{rng.randrange(150)}", f"n{rng.randrange(150)}") for _ in range(450)]
+    reached = {"n0"}
+    for _ in range(150):
+        reached |= {source for source, target in links if target in reached}
+    edges = spark.createDataFrame([*links, (None, "n0"), ("n1", None)], ["source", "target"])
+    nodes, count = descendants(materialize(edges, "edges"), "n0", chunk_edges=100)
+    assert_rows(nodes, [(node,) for node in reached])
+    assert 100 < count == len(reached) < 150
 
 
 @pytest.mark.parametrize("max_listed", [3, 1_000])
