@@ -10,17 +10,16 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.parallel import submit
-from concordat.sinks.text_files import write_csv, write_lines
+from concordat.sinks.text_files import read_back, write_csv, write_lines
 from concordat.sinks.uploads import Upload
-from concordat.sources.csv_files import read_by_position
 from concordat.sources.schemas import EXTRACTS
 from concordat.sources.snapshot import EXTRACT_DIALECTS
 from concordat.storage import files
-from concordat.storage.scratch import scratch_path, scratch_scope, store
+from concordat.storage.scratch import observed, scratch_path, scratch_scope, store
 
 logger = logging.getLogger(__name__)
 
@@ -35,13 +34,12 @@ def destination(
 
 
 class Delivery:
-    """Collects a job's files and publishes them as `<output_dir>/<run_date>/<job_name>`.
+    """Collects a job's files and publishes them under `<output_dir>/<run_date>/<job_name>`.
 
-    Inside a `with` block, files are written to a hidden folder, side by side where nothing waits
-    for them. Leaving the block adds `manifest.json` and moves the folder into place, superseding
-    an earlier run of the same date. If that move is stopped, the next `Delivery` of the job ends
-    it. Scratch tables made in the block are removed. Without `output_dir`, the job is a trial
-    whose files last as long as the application.
+    Inside a `with` block, files are written to a new numbered folder, side by side where nothing
+    waits for them. Leaving the block adds `manifest.json`. Only that makes the folder the job's
+    delivery, in place of any earlier one of the same date. Scratch tables made in the block are
+    removed. Without `output_dir`, the job is a trial whose files last as long as the application.
     """
 
     def __init__(
@@ -56,13 +54,11 @@ class Delivery:
         self.spark = spark
         self.output_dir, self.run_date = destination(spark, output_dir, run_date)
         self.name = job_name if chapter is None else f"{job_name}-{quote(chapter, safe='')}"
-        self.path = f"{self.output_dir}/{self.run_date}/{self.name}"
-        self.manifest_path = f"{self.path}/manifest.json"
-        self._rows_path = f"{self.path}/rows"
-        self._manifest = {"job_name": job_name, "step_no": step_no, "output_path": self._rows_path}
+        self._target = f"{self.output_dir}/{self.run_date}/{self.name}"
+        self._manifest = {"job_name": job_name, "step_no": step_no}
+        self._published: str | None = None
         self._writes: list[Future] = []
         self._reader = spark.read
-        files.finish_publishing(spark, self.path)
 
     def __enter__(self) -> Delivery:
         self._publication = self._publish()
@@ -73,23 +69,39 @@ class Delivery:
 
     @contextmanager
     def _publish(self) -> Iterator[Delivery]:
-        with scratch_scope(self.spark), files.staged(self.spark, self.path) as self._staging:
+        def manifest() -> str:
+            return json.dumps(self._manifest, ensure_ascii=False, sort_keys=True)
+
+        edition = files.new_edition(self.spark, self._target, manifest)
+        with scratch_scope(self.spark), edition as self._staging:
             with ThreadPoolExecutor() as self._pool:
                 yield self
             for write in self._writes:
                 write.result()
-            manifest = json.dumps(self._manifest, ensure_ascii=False, sort_keys=True)
-            files.write_note(self.spark, self.staging_path("manifest.json"), manifest)
-        logger.info("Delivered %s", manifest)
+        self._published = self._staging
+        logger.info("Delivered %s: %s", self._published, manifest())
 
     def is_complete(self) -> bool:
         """Whether this job has been delivered for the run date."""
-        return files.exists(self.spark, self.manifest_path)
+        self._published = self._published or files.published_edition(self.spark, self._target)
+        return self._published is not None
+
+    @property
+    def path(self) -> str:
+        """The published folder. Once found it is kept, so that no later run is mixed in."""
+        if not self.is_complete():
+            raise FileNotFoundError(f"Nothing has been delivered in {self._target}")
+        return self._published
+
+    @property
+    def manifest_path(self) -> str:
+        """The published manifest."""
+        return f"{self.path}/{files.MANIFEST}"
 
     @property
     def rows(self) -> DataFrame:
         """The published result table."""
-        return self._reader.parquet(self._rows_path)
+        return self._reader.parquet(f"{self.path}/rows")
 
     def folders(self, name: str) -> dict[str, str]:
         """The paths, by name, of what has been published in the folder `name`."""
@@ -108,22 +120,28 @@ class Delivery:
         """Record figures in the manifest."""
         self._manifest.update(figures)
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table now, and return it for use within the block."""
-        return store(rows, self.staging_path(name))
+        return store(rows, self.staging_path(name), partition_by)
+
+    def result(
+        self, rows: DataFrame, partition_by: str | None = None, **figures: Column
+    ) -> DataFrame:
+        """Write the job's result table now, and return it for use within the block.
 
-    def result(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write the job's result table now, and return it for use within the block."""
-        stored = store(rows, self.staging_path("rows"), partition_by)
+        The same pass counts the rows and takes the aggregates in `figures`, for the manifest.
+        """
+        rows, seen = observed(rows, row_count=F.count("*"), **figures)
+        stored = self.table("rows", rows, partition_by)
         self._reader.schema(rows.schema)
-        self.meanwhile(lambda: self.report(row_count=stored.count()))
+        self.meanwhile(lambda: self.report(output_path=self.staging_path("rows"), **seen.get))
         return stored
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Write an extract as CSV and read it back, so that the job works on what it hands over."""
         path, dialect = self.staging_path(f"{name}.csv"), EXTRACT_DIALECTS[name]
         write_csv(rows, path, dialect)
-        return read_by_position(self.spark, path, EXTRACTS[name], dialect)
+        return read_back(self.spark, path, EXTRACTS[name], dialect)
 
     def attach(self, name: str, rows: DataFrame) -> None:
         """Add a Parquet table."""

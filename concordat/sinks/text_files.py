@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from concordat.operators.joins import stack
 from concordat.sources.csv_files import COMMA, Dialect
 
-# Neither an upload nor a reader of multi-line CSV can split a file, so files are kept small.
+# An upload cannot split a file, so files are kept small.
 ROWS_PER_FILE = 500_000
 
 # As long as cores are idle, files are made smaller still, down to this many rows.
@@ -24,6 +25,28 @@ def write_csv(rows: DataFrame, path: str, dialect: Dialect = COMMA) -> None:
     writer.csv(path, quoteAll=not dialect.header)
 
 
+def read_back(spark: SparkSession, path: str, schema: StructType, dialect: Dialect) -> DataFrame:
+    """What `write_csv` has just written. Its parts are small and sound, so each is read whole."""
+    reader = spark.read.schema(schema).options(**dialect.options, emptyValue=dialect.null_token)
+    return reader.csv(path, multiLine=True, mode="FAILFAST", lineSep="\n")
+
+
+def add_to_packages(rows: DataFrame, folder: str, package: str, name: str) -> None:
+    """Write a sorted file `name` into one subfolder for each value of the column `package`.
+
+    It is CSV if it is named so, and otherwise the lines in the only other column. A large package
+    is written by many tasks. Only one write at a time may add to a folder.
+    """
+    cells = [f"`{column}`" for column in rows.columns if column != package]
+    gathered = rows.withColumn("file", F.lit(name)).hint("rebalance", package)
+    writer = gathered.sortWithinPartitions(package, "file", *cells).write.mode("append")
+    writer = writer.partitionBy(package, "file").option("maxRecordsPerFile", ROWS_PER_FILE)
+    if name.endswith(".csv"):
+        writer.options(**COMMA.options).csv(folder)
+    else:
+        writer.text(folder)
+
+
 def write_lines(
     rows: DataFrame,
     path: str,

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+MANIFEST = "manifest.json"
+
+_EDITION = re.compile(r"run-([0-9]+)-[0-9a-f]+")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -20,11 +25,6 @@ def _hidden_sibling(path: str, purpose: str) -> str:
     return posixpath.join(parent, f"_{purpose}-{uuid.uuid4().hex[:12]}-{name}")
 
 
-def _ready_sibling(path: str) -> str:
-    parent, name = posixpath.split(path.rstrip("/"))
-    return posixpath.join(parent, f"_ready-{name}")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     filesystem, location = _locate(spark, path)
@@ -80,14 +80,6 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def last_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The end of a file, without reading the rest."""
-    filesystem, location = _locate(spark, path)
-    with closing(filesystem.open(location)) as stream:
-        stream.seek(max(0, filesystem.getFileStatus(location).getLen() - count))
-        return bytes(stream.readAllBytes())
-
-
 @contextmanager
 def borrowed_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield a new folder in `parent`, and remove it when the block ends."""
@@ -100,29 +92,32 @@ def borrowed_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         filesystem.delete(location, True)
 
 
+def _editions(spark: SparkSession, target: str) -> list[tuple[int, str]]:
+    """The numbers and folders of all editions, complete or not, from newest to oldest."""
+    matches = filter(None, map(_EDITION.fullmatch, list_names(spark, target)))
+    return sorted(((int(match[1]), f"{target}/{match[0]}") for match in matches), reverse=True)
+
+
 @contextmanager
-def staged(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a new hidden folder and, if the block succeeds, publish it as `target`.
+def new_edition(spark: SparkSession, target: str, manifest: Callable[[], str]) -> Iterator[str]:
+    """Yield the next numbered folder in `target` and, if the block succeeds, publish it.
 
-    What stood at `target` before is kept under a hidden `_superseded` name, because it may
-    already have been uploaded. If the block fails, `target` stays as it was.
+    Publishing is the creation of one small file, the manifest. No folder is renamed, so it is all
+    or nothing on object stores too. Earlier editions stay, because they may have been uploaded.
     """
-    finish_publishing(spark, target)
-    staging = _hidden_sibling(target, "staging")
-    filesystem, location = _locate(spark, staging)
+    number = max((number for number, _ in _editions(spark, target)), default=0) + 1
+    folder = f"{target}/run-{number:03d}-{uuid.uuid4().hex[:6]}"
+    filesystem, location = _locate(spark, folder)
     filesystem.mkdirs(location)
     try:
-        yield staging
+        yield folder
     except Exception:
         filesystem.delete(location, True)
         raise
-    move(spark, staging, _ready_sibling(target))
-    finish_publishing(spark, target)
+    write_note(spark, f"{folder}/{MANIFEST}", manifest())
 
 
-def finish_publishing(spark: SparkSession, target: str) -> None:
-    """Put a complete `staged` folder in place, also one that a stop has left waiting."""
-    if exists(spark, ready := _ready_sibling(target)):
-        if exists(spark, target):
-            move(spark, target, _hidden_sibling(target, "superseded"))
-        move(spark, ready, target)
+def published_edition(spark: SparkSession, target: str) -> str | None:
+    """The newest `new_edition` of `target` that has its manifest, if there is one."""
+    folders = (folder for _, folder in _editions(spark, target))
+    return next((folder for folder in folders if exists(spark, f"{folder}/{MANIFEST}")), None)

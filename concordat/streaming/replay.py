@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
@@ -78,9 +79,10 @@ def replay(
     rows = rows if wanted is None else rows.where(wanted)
     backlog, inbox = f"{state_dir}/backlog", f"{state_dir}/inbox"
     row_count = rows.count()
-    if not files.exists(spark, backlog):
-        with files.staged(spark, backlog) as staging:
-            _write_backlog(rows, row_count, order_by, staging)
+    if not files.published_edition(spark, backlog):
+        with files.new_edition(spark, backlog, lambda: json.dumps({"rows": row_count})) as edition:
+            _write_backlog(rows, row_count, order_by, f"{edition}/batches")
+    backlog = f"{files.published_edition(spark, backlog)}/batches"
     files.make_folder(spark, inbox)
 
     session = _stream_session(spark, row_count)

@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from concordat.sinks.text_files import write_lines
 from concordat.storage import files
 from concordat.storage.scratch import freeing_shuffles, materialize, scratch_scope
 from concordat.storage.tables import StoredTable
-from tests.support import RUN_DATE, assert_rows, delivery, manifest, part_lines
+from tests.support import RUN_DATE, assert_rows, delivery, manifest, part_lines, sheet_rows
 
 
 @pytest.fixture
@@ -86,22 +88,44 @@ def test_shuffle_files_are_freed_only_within_the_outermost_block(spark):
     assert not is_on()
 
 
-def test_a_stop_between_the_two_renames_loses_no_delivery(spark, tmp_path, pairs):
+def test_no_kill_shows_a_partial_delivery_where_renames_are_not_atomic(spark, tmp_path, pairs):
     def deliver(rows):
         with Delivery(spark, "job", tmp_path, RUN_DATE) as out:
-            out.result(rows)
+            out.sheet("sheet", out.result(rows))
+
+    def visible():
+        out = Delivery(spark, "job", tmp_path, RUN_DATE)
+        sheet = sheet_rows(f"{out.path}/{out.dated('sheet', 'csv')}")
+        assert out.rows.count() == len(sheet) == manifest(tmp_path, "job")["row_count"]
+        return len(sheet)
 
-    def move_then_stop(spark, source, target, move=files.move):
-        move(spark, source, target)
-        if "_superseded" in target:
-            raise RuntimeError("stopped")
+    def killed_before_copying(spark, source, target):
+        raise SystemExit
+
+    def killed_before_deleting(spark, source, target):
+        """An object store renames by copying each file and then deleting it."""
+        shutil.copyfile(source, target)
+        raise SystemExit
 
     deliver(pairs(("a", 1)))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(files, "move", move_then_stop)
-        deliver(pairs(("b", 1), ("c", 1)))
-    assert_rows(Delivery(spark, "job", tmp_path, RUN_DATE).rows, [("b", 1), ("c", 1)])
-    assert manifest(tmp_path, "job")["row_count"] == 2
+    earlier = Delivery(spark, "job", tmp_path, RUN_DATE).rows
+    for rename, rows in ((killed_before_copying, 1), (killed_before_deleting, 2)):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+            patch.setattr(files, "move", rename)
+            deliver(pairs(("b", 1), ("c", 1)))
+        assert visible() == rows
+    deliver(pairs())
+    assert visible() == 0
+    assert_rows(earlier, [("a", 1)])
+
+
+def test_an_edition_is_invisible_while_it_is_written_and_numbers_sort_as_such(spark, tmp_path):
+    (tmp_path / "run-999-abc").mkdir()
+    assert files.published_edition(spark, str(tmp_path)) is None
+    (tmp_path / "run-999-abc" / files.MANIFEST).write_text("{}")
+    with files.new_edition(spark, str(tmp_path), lambda: "{}") as folder:
+        assert files.published_edition(spark, str(tmp_path)) == f"{tmp_path}/run-999-abc"
+    assert files.published_edition(spark, str(tmp_path)) == folder and "run-1000-" in folder
 
 
 def test_a_stopped_write_leaves_the_old_table(spark, tmp_path, pairs):
@@ -127,8 +151,8 @@ def test_a_rerun_replaces_a_delivery_and_a_stop_does_not(spark, tmp_path, pairs)
 
     assert_rows(Delivery(spark, "job", tmp_path, RUN_DATE).rows, [("b", 1), ("c", 1)])
     assert manifest(tmp_path, "job")["row_count"] == 2
-    folders = [path.name for path in delivery(tmp_path, "job").parent.iterdir()]
-    assert [name for name in folders if not name.startswith("_superseded")] == ["job"]
+    folders = sorted(path.name[:7] for path in delivery(tmp_path, "job").parent.iterdir())
+    assert folders == ["run-001", "run-002"]
 
 
 def test_every_text_file_is_framed_and_keeps_blocks_together(spark, tmp_path, settings):
