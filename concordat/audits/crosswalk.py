@@ -24,7 +24,7 @@ from concordat.operators.joins import (
 )
 from concordat.operators.keys import rows_with_repeated_key
 from concordat.sinks.delivery import Delivery
-from concordat.sources.bindings import downloaded_links, with_bindings
+from concordat.sources.bindings import downloaded_links
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 from concordat.vocabulary import Authority, Prop
@@ -104,8 +104,8 @@ def graph_link_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
         "number_links": graph_number_links(spark, tables).toDF("graph_id", "link_value"),
     }
     item = ["query_name", "graph_id"]
-    pages = tables.graph_downloads.where(F.col("query_name").isin(*current))
-    earlier = downloaded_links(with_bindings(pages)).select(*item, "link_value")
+    bindings = tables.graph_bindings.where(F.col("query_name").isin(*current))
+    earlier = downloaded_links(bindings).select(*item, "link_value")
     links = materialize(compare_sets(earlier, stack_labelled("query_name", current)), "links")
 
     items = links.groupBy(*item).agg((F.max("in_before") & F.max("in_after")).alias("item_in_both"))

@@ -13,7 +13,7 @@ from concordat.operators.joins import stack_labelled
 from concordat.persons.creation import creation_commands
 from concordat.plans import identifiers, offices, persons
 from concordat.sinks.delivery import MANIFEST_SCHEMA, Delivery, destination
-from concordat.sources.bindings import unreadable_downloads, with_bindings
+from concordat.sources.bindings import unreadable_downloads
 from concordat.sources.freshness import check_freshness
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import scratch_scope
@@ -121,7 +121,7 @@ def sync_from_downloads(
     entries = {name: table.selectExpr(f"{text} AS entry") for name, (table, text) in lists.items()}
     pages = tables.graph_downloads
     with Delivery(spark, "sync_from_downloads", output_dir, run_date) as out:
-        out.quarantine("downloads", unreadable_downloads(with_bindings(pages)), "unreadable")
+        out.quarantine("downloads", unreadable_downloads(tables.graph_results), "unreadable")
         out.sheet("stale_pages", check_freshness(pages.drop("body"), run_date).where("is_stale"))
         out.result(stack_labelled("upload_name", entries).distinct())
     return out.rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concordat.functions.documents import extract_json
@@ -25,35 +25,20 @@ _MAIN = {
 }
 
 
-def read_download_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of `<query name>/<page>.json` files, in the shape of the downloads table.
-
-    A page named by a number keeps it as `download_id`; others get a hash of query and file name.
-    """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    pages = reader.text(folder, wholetext=True)
-    query_name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
-    number = F.regexp_extract("_metadata.file_name", r"^([0-9]+)\.json$", 1).try_cast("long")
-    return pages.select(
-        F.coalesce(number, F.xxhash64(query_name, "_metadata.file_name")).alias("download_id"),
-        query_name.alias("query_name"),
-        F.col("_metadata.file_modification_time").alias("saved_at"),
-        F.col("value").alias("body"),
-    )
-
-
 def with_bindings(downloads: DataFrame) -> DataFrame:
     """Add each document's `bindings`: empty for an empty result, null if it is unreadable.
 
-    Only unreadable documents keep their `body`.
+    Only unreadable documents keep their `body`. `bindings_before` is for a document that is read
+    in several rows, and counts the bindings in its earlier ones.
     """
     parsed = extract_json(downloads, "body", ".results.bindings", _BINDINGS, "bindings")
-    return parsed.withColumn("body", F.when(F.isnull("bindings"), F.col("body")))
+    body = F.when(F.isnull("bindings"), F.col("body"))
+    return parsed.withColumns({"body": body, "bindings_before": F.lit(0).cast("long")})
 
 
 def unreadable_downloads(parsed: DataFrame) -> DataFrame:
     """The documents of `with_bindings` that have to be downloaded again."""
-    return parsed.where("bindings IS NULL").drop("bindings")
+    return parsed.where("bindings IS NULL").drop("bindings", "bindings_before")
 
 
 def flatten_bindings(parsed: DataFrame, *keep: ColumnOrName) -> DataFrame:
@@ -63,7 +48,7 @@ def flatten_bindings(parsed: DataFrame, *keep: ColumnOrName) -> DataFrame:
     return bindings.select(
         "download_id",
         "query_name",
-        (F.col("position") + 1).alias("binding_no"),
+        (F.col("bindings_before") + F.col("position") + 1).cast("int").alias("binding_no"),
         without_prefix(entity, rules().entity_url).alias("graph_id"),
         F.col("binding.catalogue.value").alias("catalogue_id"),
         F.col("binding.number.value").alias("number_text"),
@@ -73,21 +58,27 @@ def flatten_bindings(parsed: DataFrame, *keep: ColumnOrName) -> DataFrame:
     )
 
 
-def downloaded_links(parsed: DataFrame) -> DataFrame:
-    """The bindings that link a `graph_id` to an identifier of another system, the `link_value`."""
+def dated_bindings(parsed: DataFrame) -> DataFrame:
+    """`flatten_bindings`, with the time of the download and the language tags."""
+    tags = [F.col(f"binding.{name}.`xml:lang`").alias(f"{name}_tag") for name in _TAGGED]
+    return flatten_bindings(parsed, "saved_at", *tags)
+
+
+def downloaded_links(bindings: DataFrame) -> DataFrame:
+    """The `dated_bindings` that link a `graph_id` to another system's id, the `link_value`."""
     query_name = F.col("query_name")
     link_value = F.coalesce(
         F.when(query_name.isin("person_links", "dioceses"), F.col("catalogue_id")),
         F.when(query_name.isin("number_links", "institutions"), F.col("number_text")),
     )
-    links = flatten_bindings(parsed, "saved_at").select(
+    links = bindings.select(
         "download_id", "saved_at", "query_name", "graph_id", link_value.alias("link_value")
     )
     return links.dropna(subset=["graph_id", "link_value"])
 
 
-def attested_triples(downloads: DataFrame, by_query: bool = False) -> DataFrame:
-    """The statements that the readable downloads attest, in the shape of a graph dump.
+def attested_triples(bindings: DataFrame, by_query: bool = False) -> DataFrame:
+    """The statements that the `dated_bindings` attest, in the shape of a graph dump.
 
     Labels and aliases keep their language tag. A label without one is taken to be German. With
     `by_query`, triples keep their `query_name`, and only bindings with their main value count.
@@ -108,10 +99,9 @@ def attested_triples(downloads: DataFrame, by_query: bool = False) -> DataFrame:
         attests("dioceses", is_a(Item.DIOCESE) | linked | labelled | {Prop.ALIAS: "alias"}),
         attests("institution_roles", is_a(Item.INSTITUTION_ROLE) | labelled),
     )
-    tags = [F.col(f"binding.{name}.`xml:lang`").alias(f"{name}_tag") for name in _TAGGED]
     language = F.when(F.col("pred") == Prop.LABEL, F.coalesce("label_tag", F.lit("de")))
     language = language.when(F.col("pred") == Prop.ALIAS, F.col("alternative_tag"))
-    bindings, apart = flatten_bindings(with_bindings(downloads), "saved_at", *tags), []
+    apart = []
     if by_query:
         has_value = any_of(
             (F.col("query_name") == name) & F.isnotnull(value) for name, value in _MAIN.items()

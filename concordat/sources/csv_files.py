@@ -1,23 +1,29 @@
-"""Read CSV exports without damaging their text."""
+"""Read CSV exports of any size without damaging their text.
+
+Values may hold line breaks, so a line's meaning depends on every quote before it. `chunks` carries
+that state from split to split, and one large file is thus read by many tasks. Records and fields
+are then taken apart by native expressions.
+"""
 
 from __future__ import annotations
 
-import csv
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from concordat.functions.expressions import any_of, first_label
-from concordat.operators.joins import having_key, stack
+from concordat.functions.expressions import any_of, evaluated_once, first_label
+from concordat.sources.borders import OPEN_VALUE, stray_quote, survey_csv
+from concordat.sources.chunks import cut_into_pages, file_order, read_chunks, sum_before
 from concordat.sources.schemas import SchemaError
-from concordat.storage import files
-from concordat.storage.scratch import keep_for_application
 
-_RAW = "_unparsed"
+_MEASURES = "ends_open array<boolean>, resumes_at long, header string"
+_PROVENANCE = ("file_name", "saved_at", "defect", "record")
 
 
 @dataclass(frozen=True)
@@ -48,14 +54,13 @@ SEMICOLON = Dialect(separator=";")
 
 
 def read_by_position(
-    spark: SparkSession, path: str, schema: StructType | str, dialect: Dialect = COMMA
+    spark: SparkSession, path: str, schema: StructType, dialect: Dialect = COMMA
 ) -> DataFrame:
     """Read files whose columns are in the order of `schema`; a header is skipped, not read.
 
-    Empty fields and the null token become null. A malformed record fails the job.
+    A malformed record fails the job.
     """
-    reader = spark.read.schema(schema).options(**dialect.options, emptyValue=dialect.null_token)
-    return reader.csv(path, multiLine=True, mode="FAILFAST", lineSep=_line_end(spark, path))
+    return fail_on_defects(read_records(spark, path, schema, dialect, by_header=False))
 
 
 def read_by_header(
@@ -65,93 +70,127 @@ def read_by_header(
     dialect: Dialect = SEMICOLON,
     required: Sequence[str] = (),
 ) -> DataFrame:
-    """Read files that name their columns, each in any order and perhaps with extra ones.
+    """`read_records` of files that name their columns, each in any order and perhaps with more."""
+    return read_records(spark, path, schema, dialect, by_header=True, required=required)
+
+
+def read_records(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    dialect: Dialect,
+    by_header: bool,
+    required: Sequence[str] = (),
+) -> DataFrame:
+    """The records of all files under `path`, which are read once whatever their layouts.
 
-    Returns the columns of `schema` and three more: `file_name`, `defect` (null for a sound
-    record) and `record` (the text of a defective one). An empty `required` field is a defect. A
-    file without one of the declared columns raises `SchemaError`.
+    Returns the columns of `schema` and four more: `file_name`, `saved_at`, `defect` (null for a
+    sound record) and `record` (the text of a defective one). Empty fields and the null token become
+    null, which in a `required` field is a defect. Blank lines are skipped. With `by_header`, a file
+    without one of the declared columns raises `SchemaError`.
     """
-    headers = keep_for_application(_first_lines(spark, path, schema.names[0]), "headers")
-    layouts = sorted(headers.groupBy("header").agg(F.min("file_name")).collect())
-    parts = []
-    for line, example in layouts:
-        header = next(csv.reader([line], delimiter=dialect.separator))
-        if missing := [name for name in schema.names if name not in header]:
-            raise SchemaError(f"{unquote(example)} lacks the column {missing[0]}")
-        records = _read_layout(spark, path, header, schema, dialect, required)
-        if len(layouts) > 1:
-            records = having_key(records, headers.where(F.col("header") == line), "file_name")
-        parts.append(records)
-    return stack(*parts or [_read_layout(spark, path, schema.names, schema, dialect, required)])
+    survey = partial(survey_csv, separator=dialect.separator)
+    chunks = read_chunks(spark, path, "\n", survey, _MEASURES)
+    borders = _with_borders(chunks.drop("data"))
+    if by_header:
+        header = F.first(F.coalesce("header", F.lit(""))).over(file_order())
+        names = F.transform(_fields(_without_return(F.col("header")), dialect), _unquoted)
+        borders = borders.withColumn("header", header).withColumn("header", names)
+    else:
+        borders = borders.withColumn("header", F.lit(schema.names))
+    places = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name) - 1)
+    layout = {"places": places.cast("array<int>"), "width": F.size("header")}
+    pages, outline = cut_into_pages(chunks, borders.withColumns(layout).drop("header"))
+
+    if by_header and (unfit := outline.where("array_contains(places, -1)").first()):
+        missing = schema.names[unfit.places.index(-1)]
+        raise SchemaError(f"{unquote(unfit.file_name)} lacks the column {missing}")
+    return _typed(_split(pages, dialect), schema, dialect, required)
 
 
 def split_defects(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound rows of `read_by_header`, and the defective records with their file names."""
-    sound = records.where("defect IS NULL").drop("file_name", "defect", "record")
+    """The sound rows of `read_records`, and the defective records with their file names."""
+    sound = records.where("defect IS NULL").drop(*_PROVENANCE)
     return sound, records.where("defect IS NOT NULL").select("file_name", "defect", "record")
 
 
 def fail_on_defects(records: DataFrame) -> DataFrame:
-    """The rows of `read_by_header`; computing them fails at the first defective record."""
+    """The rows of `read_records`; computing them fails at the first defective record."""
     complaint = F.raise_error(F.concat_ws(": ", "file_name", "defect", "record"))
-    checked = records.where(F.when(F.isnull("defect"), True).otherwise(complaint))
-    return checked.drop("file_name", "defect", "record")
+    return records.where(F.when(F.isnull("defect"), True).otherwise(complaint)).drop(*_PROVENANCE)
 
 
-def _line_end(spark: SparkSession, path: str) -> str | None:
-    """How the export ends its lines, judged by a file's last line.
+def _with_borders(chunks: DataFrame) -> DataFrame:
+    """Add each chunk's first `border`, which depends on whether it begins inside a quoted value.
 
-    Spark judges by the first line break, which without a header may lie inside a value.
+    A chunk keeps that state, flips it, or ends in the same one whichever it began in. The parity of
+    the flips since the last chunk of the third kind decides, so a stray quote does only local harm.
     """
-    for uri in spark.read.text(path).inputFiles():
-        ending = files.last_bytes(spark, unquote(uri), 2)
-        if ending.endswith(b"\n"):
-            return "\r\n" if ending == b"\r\n" else "\n"
-    return None
-
-
-def _first_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Each `file_name` with its first line as `header`, which is blank if it lacks `column`."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    # Blanking the lines that cannot be a header leaves each file with about two groups.
-    header = F.when(F.col("value").contains(column), F.col("value")).otherwise("")
-    return (
-        lines.select("_metadata.file_path", header, F.monotonically_increasing_id())
-        .toDF("file_name", "header", "line_no")
-        .groupBy("file_name", "header")
-        .agg(F.min("line_no").alias("line_no"))
-        .groupBy("file_name")
-        .agg(F.min_by("header", "line_no").alias("header"))
-    )
+    from_outside, from_inside = (F.col("ends_open")[case].cast("int") for case in (0, 1))
+    chunks = chunks.withColumn("flips", sum_before((from_outside > from_inside).cast("int")))
+    settled = F.when(from_outside == from_inside, from_outside + F.col("flips"))
+    earlier = file_order().rowsBetween(Window.unboundedPreceding, -1)
+    state = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(0)) + F.col("flips")
+    return chunks.withColumn("border", F.when(state % 2 == 0, 0).otherwise(F.col("resumes_at")))
 
 
-def _read_layout(
-    spark: SparkSession,
-    path: str,
-    header: list[str],
-    schema: StructType,
-    dialect: Dialect,
-    required: Sequence[str],
-) -> DataFrame:
-    positions = [f"_{index}" for index in range(len(header))]
-    as_text = StructType([StructField(name, StringType()) for name in [*positions, _RAW]])
-    reader = spark.read.schema(as_text).options(**dialect.options, recursiveFileLookup=True)
-    raw = reader.csv(path, multiLine=True, columnNameOfCorruptRecord=_RAW)
+def _split(pages: DataFrame, dialect: Dialect) -> DataFrame:
+    """One row per `record`, with its `fields`. A page that is too long gives one null record."""
+    pattern = rf'(?:[^"\n]++|{stray_quote(dialect.separator)}|{OPEN_VALUE}"?)++'
+    lines = F.array_remove(F.regexp_extract_all("text", F.lit(pattern), 0), "\r")
+    kept = ["file_name", "saved_at", "places", "width", "is_first", "is_utf8"]
+    numbered = F.posexplode(F.coalesce(lines, F.array(F.lit(None)))).alias("number", "record")
+    records = pages.withColumn("is_utf8", F.is_valid_utf8("text")).select(*kept, numbered)
+    if dialect.header:
+        records = records.where("NOT is_first OR number > 0 OR record IS NULL")
+    records = records.withColumn("record", _without_return(F.col("record")))
+    return records.withColumn("fields", evaluated_once(_fields(F.col("record"), dialect)))
+
+
+def _without_return(record: Column) -> Column:
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
 
-    texts = {field.name: F.col(positions[header.index(field.name)]) for field in schema}
+def _fields(record: Column, dialect: Dialect) -> Column:
+    """The fields with their quotes, as far as those close at the end of their field."""
+    separator = re.escape(dialect.separator)
+    field = rf'\G({OPEN_VALUE}"|(?!")[^{separator}]*+){separator}'
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(dialect.separator)), F.lit(field), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _typed(
+    records: DataFrame, schema: StructType, dialect: Dialect, required: Sequence[str]
+) -> DataFrame:
+    cells = {name: f"_cell_{number}" for number, name in enumerate(schema.names)}
+    fields = (F.get("fields", F.col("places")[number]) for number in range(len(cells)))
+    records = records.withColumns(dict(zip(cells.values(), map(_unquoted, fields))))
+    texts = {
+        name: F.when(~F.col(cell).isin("", dialect.null_token), F.col(cell))
+        for name, cell in cells.items()
+    }
     values = {field.name: texts[field.name].try_cast(field.dataType) for field in schema}
     typed = [field.name for field in schema if field.dataType != StringType()]
+    record, understood = F.col("record"), F.array_join("fields", dialect.separator)
     defect = first_label(
         {
-            "wrong_field_count": F.isnotnull(_RAW),
+            "record_too_long": record.isNull(),
+            "wrong_encoding": ~F.col("is_utf8") & record.contains("\N{REPLACEMENT CHARACTER}"),
+            "wrong_quoting": F.octet_length(understood) != F.octet_length(record),
+            "wrong_field_count": F.size("fields") != F.col("width"),
             "wrong_type": any_of(texts[name].isNotNull() & values[name].isNull() for name in typed),
             "missing_value": any_of(texts[name].isNull() for name in required),
         }
     )
-    record = F.coalesce(_RAW, F.array_join(F.array(*positions), dialect.separator, ""))
-    return raw.select(
+    return records.withColumn("defect", evaluated_once(defect)).select(
         *(value.alias(name) for name, value in values.items()),
-        F.col("_metadata.file_path").alias("file_name"),
-        defect.alias("defect"),
-        F.when(defect.isNotNull(), record).alias("record"),
+        "file_name",
+        "saved_at",
+        "defect",
+        F.when(F.isnotnull("defect"), record).alias("record"),
     )

@@ -7,12 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from concordat.sinks.delivery import Delivery
-from concordat.sources.bindings import (
-    attested_triples,
-    flatten_bindings,
-    unreadable_downloads,
-    with_bindings,
-)
+from concordat.sources.bindings import attested_triples, flatten_bindings, unreadable_downloads
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 
@@ -21,9 +16,9 @@ def parse_graph_downloads(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """The bindings of all readable downloads. The other documents are quarantined."""
-    downloads = Snapshot.of(spark, inputs).graph_downloads
+    documents = Snapshot.of(spark, inputs).graph_results
     with Delivery(spark, "parse_graph_downloads", output_dir, run_date) as out:
-        parsed = materialize(with_bindings(downloads), "parsed")
+        parsed = materialize(documents, "parsed")
         out.quarantine("downloads", unreadable_downloads(parsed), "unreadable")
         out.result(flatten_bindings(parsed))
     return out.rows
@@ -34,4 +29,4 @@ def graph_triples_from_downloads(spark: SparkSession, inputs: Inputs) -> DataFra
 
     They are all that the six steps read, and a snapshot without a dump uses them in its place.
     """
-    return attested_triples(Snapshot.of(spark, inputs).graph_downloads)
+    return attested_triples(Snapshot.of(spark, inputs).graph_bindings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +44,18 @@ def check_file_freshness(
     return check_freshness(saved, run_date, strict)
 
 
-def current_offices(tables: Snapshot, run_date: date, allow_stale: bool) -> Snapshot:
-    """The snapshot, unless its office export is a CSV that was not saved on the run date."""
-    if not allow_stale and (export := tables.csv_path("office_export")):
+def current_offices(
+    tables: Snapshot, run_date: date | None = None, allow_stale: bool = False
+) -> Snapshot:
+    """The snapshot, unless its office export is a CSV that was not saved on the run date.
+
+    Every route through step 4 passes this gate. What is not given here is taken from the snapshot's
+    `for_run`, and the date is otherwise today's. The returned snapshot is not checked again.
+    """
+    run_date = run_date or tables.run_date or datetime.now(UTC).date()
+    if not (allow_stale or tables.allow_stale) and (export := tables.csv_path("office_export")):
         check_file_freshness(tables.spark, export, run_date, strict=True)
-    return tables
+    return tables.for_run(run_date, allow_stale=True)
 
 
 def audit_input_freshness(

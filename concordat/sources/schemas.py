@@ -87,6 +87,19 @@ EXTRACTS = {
     "register_live_links": _table(graph_id=_TEXT, register_id=_LONG, reg_no=_TEXT),
     "register_all_links": _table(graph_id=_TEXT, register_id=_LONG, reg_no=_TEXT, is_deleted=_INT),
     "role_export": _table(role_id=_LONG, role_name=_TEXT, graph_id=_TEXT),
+    "graph_bindings": _table(
+        download_id=_LONG,
+        binding_no=_INT,
+        graph_id=_TEXT,
+        catalogue_id=_TEXT,
+        number_text=_TEXT,
+        label=_TEXT,
+        alias=_TEXT,
+        saved_at=_INSTANT,
+        label_tag=_TEXT,
+        alternative_tag=_TEXT,
+        query_name=_TEXT,
+    ),
 }
 
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from copy import copy
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, NullType, StructType
 
 from concordat.sources import csv_files
-from concordat.sources.bindings import attested_triples, read_download_files
+from concordat.sources.bindings import attested_triples, dated_bindings, with_bindings
+from concordat.sources.result_files import list_result_files, read_result_files
 from concordat.sources.schemas import EXTRACTS, TABLES, SchemaError
 from concordat.storage import files
-from concordat.storage.scratch import keep_for_application
+from concordat.storage.scratch import application_scope, materialize
 
 _SCHEMAS = TABLES | EXTRACTS
 _CHAPTER_EXPORTS = ("person_export", "office_export")
@@ -44,6 +47,8 @@ class Snapshot:
     ):
         self.spark = spark
         self.folder = folder
+        self.run_date: date | None = None
+        self.allow_stale = False
         self._tables = dict(tables or {})
 
     @classmethod
@@ -59,9 +64,21 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         """The table of that name, with exactly its declared columns."""
         if name not in self._tables:
-            self._tables[name] = self._load(name)
+            with application_scope():
+                self._tables[name] = self._load(name)
         return self._tables[name]
 
+    @property
+    def graph_results(self) -> DataFrame:
+        """The downloads as `with_bindings` gives them. Files are read once, large ones in parts."""
+        if "file_name" not in self.graph_downloads.columns:
+            return with_bindings(self.graph_downloads)
+        if "graph_results" not in self._tables:
+            with application_scope():
+                folder = f"{self.folder}/graph_downloads"
+                self._tables["graph_results"] = read_result_files(self.spark, folder)
+        return self._tables["graph_results"]
+
     def require(self, *names: str) -> None:
         """Check now that these tables exist and fit their schemas."""
         for name in names:
@@ -69,7 +86,15 @@ class Snapshot:
 
     def having(self, **tables: DataFrame) -> Snapshot:
         """This snapshot with some tables swapped."""
-        return Snapshot(self.spark, self.folder, self._tables | tables)
+        swapped = copy(self)
+        swapped._tables = self._tables | tables
+        return swapped
+
+    def for_run(self, run_date: date | None, allow_stale: bool = False) -> Snapshot:
+        """This snapshot, whose office files must have been saved on that date unless allowed."""
+        dated = copy(self)
+        dated.run_date, dated.allow_stale = run_date, allow_stale
+        return dated
 
     def of_chapter(self, name: str, chapter: str | None) -> Snapshot:
         """This snapshot with one export narrowed to a cathedral chapter; None means all."""
@@ -79,8 +104,13 @@ class Snapshot:
 
     def without_dump(self) -> Snapshot:
         """This snapshot with the saved downloads in place of the graph's dump."""
-        triples = attested_triples(self.graph_downloads, by_query=True)
-        return self.having(graph_triples=keep_for_application(triples, "triples"))
+        triples = attested_triples(self.graph_bindings, by_query=True)
+        with application_scope():
+            return self.having(graph_triples=materialize(triples, "triples"))
+
+    def lacks_dump(self) -> bool:
+        """Whether the graph's triples come from saved downloads."""
+        return "query_name" in self.graph_triples.columns
 
     def graph_for(self, query_name: str) -> DataFrame:
         """The triples to answer one of the graph's queries from: the dump, or that query's pages.
@@ -88,7 +118,7 @@ class Snapshot:
         The query has chosen the labels on its pages already, so they all count as German.
         """
         triples = self.graph_triples
-        if "query_name" not in triples.columns:
+        if not self.lacks_dump():
             return triples
         return triples.where(F.col("query_name") == query_name).withColumn("lang", F.lit("de"))
 
@@ -107,17 +137,22 @@ class Snapshot:
     def _load(self, name: str) -> DataFrame:
         schema = _SCHEMAS[name]
         if path := self._find(name, "parquet"):
-            return conform(self.spark.read.parquet(path), schema, path)
+            # The bindings are partitioned, so without any there is no file to tell their columns.
+            reader = self.spark.read.schema(schema) if name == "graph_bindings" else self.spark.read
+            return conform(reader.parquet(path), schema, path)
         path = self._find(name, "csv")
         if path and name in _CHAPTER_EXPORTS:
             return csv_files.fail_on_defects(csv_files.read_by_header(self.spark, path, schema))
-        if path and name in EXTRACTS:
+        if path and name in EXTRACT_DIALECTS:
             return csv_files.read_by_position(self.spark, path, schema, EXTRACT_DIALECTS[name])
         pages = f"{self.folder}/graph_downloads"
         has_pages = bool(self.folder) and files.exists(self.spark, pages)
         if name == "graph_downloads" and has_pages:
-            return read_download_files(self.spark, pages)
-        if name == "graph_triples" and (has_pages or self.provides("graph_downloads")):
+            return list_result_files(self.spark, pages)
+        if name == "graph_bindings":
+            return dated_bindings(self.graph_results).select(schema.names)
+        has_results = has_pages or any(map(self.provides, ("graph_downloads", "graph_bindings")))
+        if name == "graph_triples" and has_results:
             return self.without_dump().graph_triples
         raise FileNotFoundError(f"There is no table {name} in {self.folder}")
 

@@ -15,7 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from concordat.extracts.graph import is_instance_of, says
 from concordat.operators.joins import join
 from concordat.operators.ordering import first_rows
-from concordat.sources.bindings import downloaded_links, unreadable_downloads, with_bindings
+from concordat.sources.bindings import (
+    dated_bindings,
+    downloaded_links,
+    unreadable_downloads,
+    with_bindings,
+)
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import scratch_path
 from concordat.storage.tables import StoredTable
@@ -136,7 +141,7 @@ def start_link_sightings(
 
     def fold(pages: DataFrame, label: str) -> None:
         unreadable.append(unreadable_downloads(pages), label)
-        links = downloaded_links(pages)
+        links = downloaded_links(dated_bindings(pages))
         seen = links.distinct().selectExpr(
             *_LINK, "saved_at AS first_seen", "saved_at AS last_seen", "bigint(1) AS downloads"
         )
