@@ -9,10 +9,12 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 import concordat
 from concordat.session import build_session
 from concordat.sinks.delivery import Delivery
+from concordat.sources.snapshot import Snapshot
 from concordat.translation.service import Translator, keep_german
 from concordat.vocabulary import Rules, rules, using_rules
 
@@ -68,23 +71,31 @@ def commands() -> dict[str, Command]:
     return dict(sorted(found.items()))
 
 
+def _read_prompts(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text("utf-8"))
+
+
 def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     parser.add_argument("--input", required=True, help="folder of input tables or export files")
     parser.add_argument("--output", required=True, help="folder for files, tables or stream state")
     parser.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD; default: today")
     parser.add_argument("--rules", type=Rules.from_file, help="JSON file of rule lists to change")
+    parser.add_argument("--allow-stale", action="store_true", help="take office files of any date")
     for name, parameter in inspect.signature(command).parameters.items():
         flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
-        if kind == "bool":
+        if kind == "bool" and name != "allow_stale":
             parser.add_argument(flag, action="store_true")
-        elif kind == "Translator":
+        elif kind in ("Translator", "Sequence[Translator]"):
             parser.add_argument(
-                flag,
+                "--translator",
                 type=pkgutil.resolve_name,
-                default=parameter.default.translate,
+                default=getattr(parameter.default, "translate", None),
+                required=kind != "Translator",
                 metavar="MODULE:FUNCTION",
             )
             parser.add_argument("--calls-per-minute", type=int)
+            parser.add_argument("--model", help="name of the translator's model")
+            parser.add_argument("--prompts", type=_read_prompts, help="JSON file: prompt by kind")
         elif kind in _OPTION_TYPES and name not in _OUTPUTS:
             parser.add_argument(flag, type=_OPTION_TYPES[kind], default=parameter.default)
 
@@ -104,13 +115,20 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a parsed command. The result of a report, which writes nothing itself, is delivered."""
     command, given = arguments.command, vars(arguments)
-    translator = Translator(given.get("translator") or keep_german, given.get("calls_per_minute"))
-    offered = given | dict.fromkeys(_OUTPUTS, arguments.output) | {"translator": translator}
+    translator = Translator(
+        given.get("translator") or keep_german,
+        given.get("calls_per_minute"),
+        model=given.get("model"),
+        prompts=given.get("prompts") or {},
+    )
+    offered = given | dict.fromkeys(_OUTPUTS, arguments.output)
+    offered |= {"translator": translator, "translators": [translator]}
     offered["drafts_dir"] = given.get("drafts_dir") or f"{arguments.output}/drafts"
     accepted = inspect.signature(command).parameters
     options = {name: value for name, value in offered.items() if name in accepted}
+    tables = Snapshot(spark, arguments.input).for_run(arguments.run_date, arguments.allow_stale)
     with using_rules(arguments.rules or rules()):
-        rows = command(spark, arguments.input, **options)
+        rows = command(spark, tables if "inputs" in accepted else arguments.input, **options)
     if any(name in accepted for name in _OUTPUTS):
         return rows
     with Delivery(spark, command.__name__, arguments.output, arguments.run_date) as out:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,21 @@ from concordat.offices.creations import (
     role_item_sheet,
     role_sheet,
 )
-from concordat.offices.resolution import kinds_without_role, kinds_without_role_item
+from concordat.offices.resolution import blocked_kinds
 from concordat.operators.joins import join, stack_labelled
-from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery
 from concordat.sources import csv_files
 from concordat.sources.freshness import current_offices
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
-from concordat.translation.labels import english_labels
-from concordat.translation.service import INSTITUTION_ROLE, ROLE, Translator, mark_untranslated
+from concordat.translation.labels import english_labels, look_up, with_drafts
+from concordat.translation.service import (
+    INSTITUTION_ROLE,
+    ROLE,
+    Translator,
+    mark_untranslated,
+    show_settings,
+)
 
 _LABEL = ["label_kind", "label_de"]
 _CORRECTED = {"label_en": "correction", "description_de": "Dde", "description_en": "Den"}
@@ -35,6 +41,12 @@ _SHEETS = {
     INSTITUTION_ROLE: ("create_institution_roles", role_item_sheet),
 }
 
+# Three offline runs: the second changes the prompt for roles, and the third the model.
+EXAMPLE_RUNS = tuple(
+    Translator(show_settings, model=model, prompts={ROLE: prompt, INSTITUTION_ROLE: "p1"})
+    for model, prompt in (("m1", "p1"), ("m1", "p2"), ("m2", "p2"))
+)
+
 
 def prepare_role_uploads(
     spark: SparkSession,
@@ -55,14 +67,7 @@ def prepare_role_uploads(
     """
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
     with Delivery(spark, "prepare_role_uploads", output_dir, run_date, 4, chapter) as out:
-        tables = current_offices(tables, out.run_date, allow_stale)
-        roles, role_items = concurrently(
-            spark,
-            lambda: materialize(missing_roles(kinds_without_role(tables)), "roles"),
-            lambda: materialize(missing_role_items(kinds_without_role_item(tables)), "role_items"),
-        )
-        lists = {ROLE: roles, INSTITUTION_ROLE: role_items}
-        wanted = stack_labelled("label_kind", {k: v.select("label_de") for k, v in lists.items()})
+        lists, wanted = _new_items(current_offices(tables, out.run_date, allow_stale))
         labels = english_labels(
             wanted, tables.graph_triples, translator, f"{out.output_dir}/drafts", allow_empty=False
         )
@@ -73,6 +78,39 @@ def prepare_role_uploads(
     return out.rows
 
 
+def refresh_label_drafts(
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    *,
+    allow_stale: bool = False,
+    translators: Sequence[Translator] = EXAMPLE_RUNS,
+) -> DataFrame:
+    """Draft afresh those labels of both role sheets whose prompt or model has changed.
+
+    Each translator makes one run, numbered `run_no`, on the drafts that all jobs share. A label's
+    `origin` tells whether the graph's `glossary` had it, a draft was `kept`, or it was `drafted`.
+    Drafts made with other settings stay stored, so going back to those costs no call.
+    """
+    tables = Snapshot.of(spark, inputs)
+    with Delivery(spark, "refresh_label_drafts", output_dir, run_date) as out:
+        _, wanted = _new_items(current_offices(tables, out.run_date, allow_stale))
+        looked_up = look_up(wanted, tables.graph_triples, allow_empty=False)
+        runs = (with_drafts(looked_up, each, f"{out.output_dir}/drafts") for each in translators)
+        numbered = stack_labelled("run_no", dict(enumerate(runs, 1)))
+        out.result(numbered.select("run_no", *_LABEL, "label_en", "origin"))
+    return out.rows
+
+
+def _new_items(tables: Snapshot) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The rows of both role sheets by kind, and the `label_kind` and `label_de` of all of them."""
+    kinds = materialize(blocked_kinds(tables), "kinds")
+    lists = {ROLE: missing_roles(kinds), INSTITUTION_ROLE: missing_role_items(kinds)}
+    labels = {kind: items.select("label_de") for kind, items in lists.items()}
+    return lists, stack_labelled("label_kind", labels)
+
+
 def _corrected(labels: DataFrame, path: str | None) -> DataFrame:
     """The labels with their corrections applied, and with `Dde` and `Den`."""
     if path is None:

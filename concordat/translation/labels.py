@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.extracts.graph import is_label
-from concordat.functions.expressions import first_label
+from concordat.functions.expressions import first_label, mapped
 from concordat.functions.text import empty_to_null, joined
-from concordat.operators.joins import having_key, join
+from concordat.operators.joins import join
+from concordat.operators.sieve import sieve
 from concordat.sources.snapshot import Inputs, Snapshot
-from concordat.storage.scratch import materialize, scratch_path
+from concordat.storage.scratch import materialize, materialize_counted, scratch_path
 from concordat.storage.tables import StoredTable
 from concordat.translation.service import INSTITUTION_ROLE, ROLE, Translator
 
@@ -30,15 +32,38 @@ def _with_kind(labels: DataFrame) -> DataFrame:
     return labels.select("label_de", kind.alias("label_kind"))
 
 
-def _with_glossary(labels: DataFrame, triples: DataFrame) -> DataFrame:
-    german = triples.where(is_label("de")).selectExpr("subj", "obj AS label_de")
-    english = triples.where(is_label("en")).groupBy("subj").agg(F.min("obj").alias("label_en"))
-    glossary = (
-        join(having_key(german, labels, "label_de"), english, "subj")
-        .groupBy("label_de")
-        .agg(F.min("label_en").alias("glossary_en"))
-    )
-    return labels.join(glossary, "label_de", "left")
+def look_up(labels: DataFrame, triples: DataFrame, allow_empty: bool = True) -> DataFrame:
+    """Each distinct `label_de` and `label_kind`, with the graph's own translation `glossary_en`.
+
+    The graph's German labels are sieved by the wanted ones, and its English labels by the items
+    that are left, so hardly any other item is shuffled. Labels without a kind are roles. Unless
+    `allow_empty`, an empty translation is none.
+    """
+    labels = _with_kind(labels).dropna().distinct()
+    german = triples.where(is_label("de")).selectExpr("subj", "obj AS label_de").dropna()
+    german = sieve(german, labels, "label_de").distinct()
+    english = sieve(triples.where(is_label("en")), german, "subj")
+    english = english.groupBy("subj").agg(F.min("obj").alias("label_en"))
+    best = F.min("label_en") if allow_empty else empty_to_null(F.min("label_en"))
+    glossary = join(german, english, "subj").groupBy("label_de").agg(best.alias("glossary_en"))
+    return materialize(join(labels, glossary, "label_de", "left"), "glossary")
+
+
+def _settings(translator: Translator) -> dict[str, Column]:
+    """The model and the prompt with which a translator drafts a row's kind of label."""
+    model, prompt = F.lit(translator.model), mapped("label_kind", translator.prompts)
+    return {"model": model.cast("string"), "prompt": prompt.cast("string")}
+
+
+def _usable_drafts(drafts: StoredTable, translator: Translator) -> DataFrame:
+    """The stored drafts that were made with the translator's present settings."""
+    stored, settings = drafts.read(), _settings(translator)
+    # Drafts from before settings were recorded count as made without any.
+    absent = [name for name in (*settings, "drafted_at") if name not in stored.columns]
+    stored = stored.select("*", *(F.lit(None).alias(name) for name in absent))
+    for name, value in settings.items():
+        stored = stored.where(F.col(name).eqNullSafe(value))
+    return stored.drop(*settings)
 
 
 def store_drafts(
@@ -46,48 +71,49 @@ def store_drafts(
     translator: Translator,
     drafts: StoredTable,
     minutes_per_wave: float = MINUTES_PER_WAVE,
-) -> None:
-    """Translate those of the distinct labels that have no stored draft yet, and store the drafts.
+) -> datetime:
+    """Translate those of the distinct labels that have no usable draft yet, and store the drafts.
 
-    Failures are not stored, so the next run tries them again.
+    Each is stored with its `model`, its `prompt` and the returned time, `drafted_at`. Failures are
+    not stored, so the next run tries them again. Each wave reads only its own partition.
     """
-    labels = _with_kind(labels)
+    labels, drafted_at = _with_kind(labels), datetime.now(UTC)
     if drafts.exists():
-        labels = labels.join(drafts.read(), _LABEL, "left_anti")
+        labels = labels.join(_usable_drafts(drafts, translator), _LABEL, "left_anti")
+    labels, count = materialize_counted(labels, "untranslated")
+    if not count and drafts.exists():
+        return drafted_at
+
     tasks = translator.tasks or labels.sparkSession.sparkContext.defaultParallelism
     calls_per_minute = translator.calls_per_minute or tasks * ASSUMED_CALLS_PER_TASK_MINUTE
-    calls = math.ceil(labels.count() / translator.batch_size) or 1
+    calls = math.ceil(count / translator.batch_size) or 1
     waves = math.ceil(calls / (calls_per_minute * minutes_per_wave))
+    labels = labels.withColumn("wave", F.pmod(F.xxhash64("label_de"), F.lit(waves)))
     if waves > 1:
-        labels = materialize(labels, "untranslated")
+        labels = materialize(labels.hint("rebalance", "wave"), "waves", partition_by="wave")
+    provenance = _settings(translator) | {"drafted_at": F.lit(drafted_at)}
     for number in range(waves):
-        wave = labels.where(F.pmod(F.xxhash64("label_de"), F.lit(waves)) == number)
+        wave = labels.where(F.col("wave") == number).drop("wave")
         wave = wave.repartition(min(tasks, calls)).sortWithinPartitions("label_kind")
-        drafts.append(wave.mapInArrow(translator.draft_batches, _DRAFTS).dropna())
+        answered = wave.mapInArrow(translator.draft_batches, _DRAFTS).dropna()
+        drafts.append(answered.withColumns(provenance))
+    return drafted_at
 
 
-def english_labels(
-    labels: DataFrame,
-    triples: DataFrame,
-    translator: Translator = Translator(),
-    drafts_dir: str | None = None,
-    allow_empty: bool = True,
-) -> DataFrame:
-    """For each distinct `label_de` and `label_kind`: its `glossary_en`, `label_en` and `origin`.
+def with_drafts(looked_up: DataFrame, translator: Translator, drafts_dir: str) -> DataFrame:
+    """Give the labels of `look_up` their `label_en`, asking the translator for those not yet known.
 
-    Each translator has its own drafts in `drafts_dir`, so a stand-in's never block a better one's.
-    Labels without a kind are roles. Unless `allow_empty`, an empty entry in the glossary is none.
+    The `origin` is `glossary`, `kept` from an earlier run, `drafted` now, or `failed`. Each
+    translator has its own drafts in `drafts_dir`, so a stand-in's never block a better one's.
     """
-    spark = labels.sparkSession
-    looked_up = _with_glossary(_with_kind(labels).dropna().distinct(), triples)
-    if not allow_empty:
-        looked_up = looked_up.withColumn("glossary_en", empty_to_null("glossary_en"))
-    looked_up = materialize(looked_up, "glossary")
-    drafts = StoredTable(spark, f"{drafts_dir or scratch_path(spark, 'drafts')}/{translator.name}")
-    store_drafts(looked_up.where("glossary_en IS NULL"), translator, drafts)
-
-    origins = {"glossary": F.isnotnull("glossary_en"), "draft": F.isnotnull("draft_en")}
-    return looked_up.join(drafts.read(), _LABEL, "left").select(
+    drafts = StoredTable(looked_up.sparkSession, f"{drafts_dir}/{translator.identity}")
+    drafted_at = store_drafts(looked_up.where("glossary_en IS NULL"), translator, drafts)
+    origins = {
+        "glossary": F.isnotnull("glossary_en"),
+        "drafted": F.col("drafted_at") == drafted_at,
+        "kept": F.isnotnull("draft_en"),
+    }
+    return looked_up.join(_usable_drafts(drafts, translator), _LABEL, "left").select(
         "label_de",
         "glossary_en",
         F.coalesce("glossary_en", "draft_en").alias("label_en"),
@@ -96,6 +122,19 @@ def english_labels(
     )
 
 
+def english_labels(
+    labels: DataFrame,
+    triples: DataFrame,
+    translator: Translator = Translator(),
+    drafts_dir: str | None = None,
+    allow_empty: bool = True,
+) -> DataFrame:
+    """`look_up` the labels and complete them `with_drafts`. Any draft has the origin `draft`."""
+    drafts_dir = drafts_dir or scratch_path(labels.sparkSession, "drafts")
+    translated = with_drafts(look_up(labels, triples, allow_empty), translator, drafts_dir)
+    return translated.replace(["kept", "drafted"], "draft", "origin")
+
+
 def translate_labels(
     spark: SparkSession,
     inputs: Inputs,

@@ -7,9 +7,11 @@ import logging
 import re
 import sys
 import time
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from hashlib import sha256
 from itertools import batched, groupby
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,11 +33,19 @@ def mark_untranslated(labels: list[str], kind: str) -> list[str]:
     return [f"{label} [{kind}]" for label in labels]
 
 
+def show_settings(labels: list[str], model: str, prompt: str) -> list[str]:
+    """An offline stand-in that answers with the German wording, its model and its prompt."""
+    return [f"{label} {model} {prompt}" for label in labels]
+
+
 @dataclass(frozen=True)
 class Translator:
     """A function from German labels to as many English ones, and the limits for calling it.
 
-    A function with a parameter `kind` is also told which kind of label each call holds.
+    A function with a parameter `kind`, `model` or `prompt` is also told which kind of label a call
+    holds, the `model`, or that kind's entry in `prompts`. A draft is reused only by a translator
+    with the same `identity`, model and prompt.
+
     `calls_per_minute` counts all tasks together, retries included; `connections` is the number of
     tasks that share it. Without a limit, every task of the cluster may call the function.
     """
@@ -45,12 +55,30 @@ class Translator:
     connections: int = 4
     batch_size: int = 100
     max_attempts: int = 10
+    model: str | None = None
+    prompts: Mapping[str, str] = field(default_factory=dict)
+    name: str | None = None
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.prompts) - {ROLE, INSTITUTION_ROLE}:
+            raise ValueError(f"There is no kind of label called {min(unknown)}")
 
     @property
-    def name(self) -> str:
-        """The name of the function, or of its class, in a form that can name a folder."""
+    def identity(self) -> str:
+        """What tells this translator from others, in a form that can name a folder.
+
+        That is its `name`, or else the name by which the function can be imported. Lambdas,
+        partials and objects have no such name, and are told apart by their code and values.
+        """
+        if self.name is not None:
+            return f"named-{quote(self.name, safe='').replace('%', '+')}"
         named = self.translate if hasattr(self.translate, "__name__") else type(self.translate)
-        return re.sub(r"\W+", "-", f"by {named.__module__} {named.__name__}")
+        module = getattr(named, "__module__", None)
+        identity = re.sub(r"\W+", "-", f"by {module} {named.__name__}")
+        imported = getattr(sys.modules.get(module), named.__name__, None)
+        if imported is self.translate and module != "__main__":
+            return identity
+        return f"{identity}-{sha256(cloudpickle.dumps(self.translate)).hexdigest()[:16]}"
 
     @property
     def tasks(self) -> int | None:
@@ -67,7 +95,9 @@ class Translator:
                 yield pa.record_batch({"label_de": chunk, "draft_en": drafts, "label_kind": kinds})
 
     def _ask(self, labels: Sequence[str], kind: str) -> list[str | None]:
-        told = {"kind": kind} if "kind" in inspect.signature(self.translate).parameters else {}
+        offered = {"kind": kind, "model": self.model, "prompt": self.prompts.get(kind)}
+        accepted = inspect.signature(self.translate).parameters
+        told = {key: text for key, text in offered.items() if key in accepted and text is not None}
         for attempt in range(1, self.max_attempts + 1):
             # Waiting before a call, not after it, also spaces out restarted and successive tasks.
             if self.calls_per_minute:

@@ -1,5 +1,8 @@
 import json
+import re
 import time
+from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -9,9 +12,9 @@ from concordat import cli
 from concordat.plans.offices import create_missing_roles, export_offices
 from concordat.sources.snapshot import Snapshot
 from concordat.storage.tables import StoredTable
-from concordat.translation.labels import english_labels, store_drafts
-from concordat.translation.service import Translator
-from tests.support import assert_rows, triple, write_tables
+from concordat.translation.labels import english_labels, look_up, store_drafts, with_drafts
+from concordat.translation.service import Translator, keep_german, show_settings
+from tests.support import assert_rows, triple, write_tables, written_plans
 
 
 def logging_translator(log):
@@ -56,8 +59,11 @@ def test_a_limited_run_stores_its_drafts_in_waves(spark, tmp_path):
     labels = spark.range(900).selectExpr("concat('amt ', id) AS label_de")
     translator = Translator(logging_translator(tmp_path / "log"), 6_000, connections=2)
     drafts = StoredTable(spark, f"{tmp_path}/drafts")
-    store_drafts(labels, translator, drafts, minutes_per_wave=0.0005)
-    assert_rows(drafts.read(), [(f"amt {n}", f"AMT {n}", "role") for n in range(900)])
+    with written_plans() as plans:
+        store_drafts(labels, translator, drafts, minutes_per_wave=0.0005)
+    stored = [(f"amt {n}", f"AMT {n}", "role", None, None) for n in range(900)]
+    assert_rows(drafts.read().drop("drafted_at"), stored)
+    assert re.findall(r"PartitionFilters: \[[^]]*wave#\w+ = (\d)", "".join(plans)) == list("012")
     assert len(list((tmp_path / "drafts/data").iterdir())) == 3
     assert max(map(len, calls(tmp_path / "log"))) == 100
 
@@ -125,3 +131,51 @@ def test_all_jobs_share_one_limit_and_one_store_of_drafts(spark, tmp_path):
     asked = [["role", ["Koch"]], ["institution_role", ["Abt Aa"]], ["role", ["Abt"]]]
     assert [call[1:] for call in calls(log)] == asked
     assert all(later[0] - earlier[0] >= 2 for earlier, later in pairwise(calls(log)[:2]))
+
+
+def test_only_the_items_of_wanted_labels_are_shuffled(spark, monkeypatch):
+    def shuffled(node):
+        """The rows written to all shuffles at and below a node of a finished plan."""
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return shuffled(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(shuffled(node.children().apply(n)) for n in range(node.children().size()))
+
+    labels = "explode(map('de', 'Amt ' || id, 'en', 'Office ' || id)) AS (lang, obj)"
+    triples = spark.range(50_000).selectExpr("'Q' || id AS subj", "'label' AS pred", labels)
+    monkeypatch.setattr("concordat.translation.labels.materialize", lambda rows, name: rows)
+    found = look_up(spark.createDataFrame([("Amt 7",), ("neu",)], ["label_de"]), triples)
+    assert_rows(found, [("Amt 7", "role", "Office 7"), ("neu", "role", None)])
+    assert 0 < shuffled(found._jdf.queryExecution().executedPlan()) < 50
+
+
+def test_translators_without_an_importable_name_are_told_apart():
+    functions = [partial(show_settings, model=model, prompt="p") for model in ("a", "b")]
+    functions += [lambda labels: labels, lambda labels: labels[::-1], keep_german]
+    functions += [logging_translator("one"), logging_translator("other")]
+    identities = [Translator(function).identity for function in functions]
+    assert len(set(identities)) == len(functions)
+    assert Translator(partial(show_settings, model="a", prompt="p")).identity == identities[0]
+    assert len({Translator(function, name="a/b").identity for function in functions}) == 1
+    assert len({Translator(name=name).identity for name in ("a/b", "a-b", "a+2Fb")}) == 3
+
+
+def test_a_draft_is_reused_only_with_its_own_model_and_prompt(spark, tmp_path):
+    def run(translator):
+        rows = with_drafts(looked_up, translator, str(tmp_path)).orderBy("label_de").collect()
+        return [(row.label_en, row.origin) for row in rows]
+
+    wanted = [("Abt", "role", None), ("Abt Aa", "institution_role", None)]
+    schema = "label_de string, label_kind string, glossary_en string"
+    looked_up = spark.createDataFrame(wanted, schema)
+    first = Translator(show_settings, model="m", prompts={"role": "p", "institution_role": "p"})
+    edited = replace(first, prompts={"role": "P ", "institution_role": "p"})
+    assert run(first) == [("Abt m p", "drafted"), ("Abt Aa m p", "drafted")]
+    assert run(edited) == [("Abt m P ", "drafted"), ("Abt Aa m p", "kept")]
+    assert run(first) == [("Abt m p", "kept"), ("Abt Aa m p", "kept")]
+
+    plain = spark.sql("SELECT 'Abt' AS label_de, 'Abbot' AS draft_en, 'role' AS label_kind")
+    StoredTable(spark, f"{tmp_path}/{Translator().identity}").append(plain)
+    assert run(Translator()) == [("Abbot", "kept"), ("Abt Aa", "drafted")]
+    assert run(Translator(model="m")) == [("Abt", "drafted"), ("Abt Aa", "drafted")]
