@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from concordat.functions.expressions import any_of, has_several
 from concordat.operators.joins import flag_key, having_key, join, pair_join, stack
 from concordat.operators.keys import repeated_keys
-from concordat.operators.paths import at_or_below, shortest_paths
+from concordat.operators.paths import at_or_below, descendants, shortest_paths
+from concordat.operators.sieve import sieve
 from concordat.sinks.delivery import Delivery
 from concordat.sources.snapshot import Inputs, Snapshot
-from concordat.storage.scratch import materialize
+from concordat.storage.scratch import materialize, materialize_counted
 from concordat.vocabulary import Item, Prop
 
 # Institution ids are unsigned 32-bit numbers.
@@ -116,13 +118,6 @@ def graph_institutions(
     return out.rows
 
 
-def with_place_triples(tables: Snapshot) -> Snapshot:
-    """The snapshot with its graph cut down, in one scan, to what offices are looked up in."""
-    kinds = (Prop.INSTANCE_OF, Prop.SUBCLASS_OF, Prop.INSTITUTION_ID, Prop.CATALOGUE_ID, Prop.ALIAS)
-    wanted = tables.graph_triples.where(says(*kinds) | is_label("de", "en")).drop("edited_at")
-    return tables.having(graph_triples=materialize(wanted, "place_triples", partition_by="pred"))
-
-
 def _subclass_edges(triples: DataFrame) -> DataFrame:
     return triples.where(says(Prop.SUBCLASS_OF)).selectExpr("subj AS source", "obj AS target")
 
@@ -148,26 +143,66 @@ def graph_class_instances(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
-def diocese_triples(triples: DataFrame) -> DataFrame:
-    """The labels, aliases and catalogue ids of all dioceses that have a German or English label."""
+def diocese_items(triples: DataFrame) -> DataFrame:
+    """The `subj` of every instance of the class of dioceses or of a subclass, however labelled."""
+    edges, size = materialize_counted(_subclass_edges(triples), "subclasses")
     typed = triples.where(says(Prop.INSTANCE_OF))
-    edges = materialize(_subclass_edges(triples), "subclasses")
-    dioceses = at_or_below(typed, "obj", edges, Item.DIOCESE)
+    return at_or_below(typed, "obj", edges, Item.DIOCESE, size=size).select("subj").distinct()
+
 
+def _descriptions(triples: DataFrame, items: DataFrame) -> DataFrame:
+    """The names and catalogue ids of the distinct items. Those of others are never shuffled."""
     is_noise = says(Prop.ALIAS) & any_of(map(F.col("obj").startswith, NOISE_ALIAS_PREFIXES))
-    wanted = triples.where(is_label("de", "en") | says(Prop.ALIAS, Prop.CATALOGUE_ID)).select(
-        "subj", "pred", F.when(is_noise, "").otherwise(F.col("obj")).alias("obj")
+    names = triples.where(is_label("de", "en") | says(Prop.ALIAS, Prop.CATALOGUE_ID)).select(
+        "subj", "pred", F.when(is_noise, "").otherwise(F.col("obj")).alias("obj"), "lang"
     )
-    described = materialize(having_key(wanted, dioceses, "subj"), "dioceses")
+    return join(sieve(names, items, "subj"), items, "subj")
+
+
+def _labelled(described: DataFrame) -> DataFrame:
+    described = described.select("subj", "pred", "obj")
     return having_key(described, described.where(says(Prop.LABEL)), "subj")
 
 
+def diocese_triples(triples: DataFrame, dioceses: DataFrame | None = None) -> DataFrame:
+    """The labels, aliases and ids of the `diocese_items` with a German or English label."""
+    dioceses = diocese_items(triples) if dioceses is None else dioceses
+    return _labelled(materialize(_descriptions(triples, dioceses), "dioceses"))
+
+
 def graph_dioceses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every diocese, of any subclass, with each combination of its labels, aliases and ids."""
     described = diocese_triples(Snapshot.of(spark, inputs).graph_for("dioceses"))
     dioceses = statements(described, says(Prop.LABEL), "diocese_qid", "label")
-    items = dioceses.select("diocese_qid").distinct()
     for predicate, column in ((Prop.ALIAS, "alias"), (Prop.CATALOGUE_ID, "diocese_id")):
         values = statements(described, says(predicate), "diocese_qid", column)
-        dioceses = pair_join(dioceses, join(items, values, "diocese_qid", "left"), "diocese_qid")
+        dioceses = pair_join(dioceses, values, "diocese_qid", how="left")
     return dioceses
+
+
+class Places(NamedTuple):
+    """All that offices are looked up in: `diocese_triples`, institution ids and role items."""
+
+    dioceses: DataFrame
+    institution_triples: DataFrame
+    role_items: DataFrame
+
+    @classmethod
+    def of(cls, tables: Snapshot) -> Places:
+        """Copy them out of the graph. Each predicate is read once, and no person is written."""
+        triples = tables.graph_triples
+        if tables.lacks_dump():
+            dioceses = diocese_triples(tables.graph_for("dioceses"))
+            role_items = graph_institution_roles(tables.spark, tables)
+            return cls(dioceses, tables.graph_for("institutions"), role_items)
+
+        outline = triples.where(says(Prop.SUBCLASS_OF, Prop.INSTITUTION_ID))
+        outline, size = materialize_counted(outline.select("subj", "pred", "obj"), "outline")
+        classes, _ = descendants(_subclass_edges(outline), Item.DIOCESE, size)
+        role_class = tables.spark.sql("SELECT ?, false", [Item.INSTITUTION_ROLE])
+        classes = classes.selectExpr("node AS obj", "true AS is_diocese").union(role_class)
+        members = join(triples.where(says(Prop.INSTANCE_OF)), classes, "obj")
+        described = _descriptions(triples, members.select("subj", "is_diocese").distinct())
+        described = materialize(described.where(F.col("is_diocese") | is_label("de")), "places")
+        role_items = statements(described, ~F.col("is_diocese"), "inst_role_qid", "label")
+        return cls(_labelled(described.where("is_diocese")), outline, role_items)

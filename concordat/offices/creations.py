@@ -1,4 +1,7 @@
-"""Institutions, roles and role items that offices need and the graph lacks."""
+"""Institutions, roles and role items that offices need and the graph lacks.
+
+With columns named as `by`, a list is drawn up for each of their values, and its sheet keeps them.
+"""
 
 from __future__ import annotations
 
@@ -22,13 +25,13 @@ _ROLE_CELLS = {
 }
 
 
-def missing_institutions(offices: DataFrame) -> DataFrame:
+def missing_institutions(offices: DataFrame, *by: str) -> DataFrame:
     """The institution ids that hold offices back, from offices with institutions attached.
 
     One that is `already_in_graph` sits on several items: it needs a merge, not another item.
     """
     blocked = offices.where(lacks_institution() & F.isnotnull("institution_id"))
-    return blocked.groupBy("institution_id").agg(
+    return blocked.groupBy(*by, "institution_id").agg(
         F.min_by("institution", "office_id").alias("label_de"),
         F.lit(Item.PROJECT).alias("project_qid"),
         F.bool_or("institution_is_known").alias("already_in_graph"),
@@ -36,23 +39,26 @@ def missing_institutions(offices: DataFrame) -> DataFrame:
     )
 
 
-def missing_roles(resolved: DataFrame) -> DataFrame:
+def missing_roles(resolved: DataFrame, *by: str) -> DataFrame:
     """The catalogue roles in use that have no graph item, once per role group they occur in."""
     blocked = resolved.where("disposition = 'missing_role'")
-    roles = blocked.selectExpr("role_name AS label_de", "role_id", "role_group_qid AS parent_qid")
+    roles = blocked.dropna(subset=["role_name", "role_id", "role_group_qid"]).selectExpr(
+        *by, "role_name AS label_de", "role_id", "role_group_qid AS parent_qid"
+    )
     constants = {"class_qid": F.lit(Item.ROLE), "project_qid": F.lit(Item.PROJECT)}
-    return roles.dropna().distinct().withColumns(constants)
+    return roles.distinct().withColumns(constants)
 
 
-def missing_role_items(resolved: DataFrame) -> DataFrame:
+def missing_role_items(resolved: DataFrame, *by: str) -> DataFrame:
     """The roles at an institution for which no label was found.
 
     An `unfindable` one is searched for under a synonym, so creating it as labelled would not help.
     """
     keys = ["role_name", "institution", "institution_id"]
     blocked = resolved.where("disposition = 'missing_inst_role'").dropna(subset=keys)
-    needed = blocked.select(*keys, "role_id", "role_qid", "institution_qid").distinct()
+    needed = blocked.select(*by, *keys, "role_id", "role_qid", "institution_qid").distinct()
     return needed.select(
+        *by,
         *keys,
         joined(" ", "role_name", "institution").alias("label_de"),
         "role_qid",
@@ -64,7 +70,7 @@ def missing_role_items(resolved: DataFrame) -> DataFrame:
     )
 
 
-def institution_sheet(institutions: DataFrame) -> DataFrame:
+def institution_sheet(institutions: DataFrame, *by: str) -> DataFrame:
     """The review sheet for `missing_institutions`."""
     cells = {
         "Lde": "label_de",
@@ -74,16 +80,16 @@ def institution_sheet(institutions: DataFrame) -> DataFrame:
         "Den": None,
         Prop.PROJECT: "project_qid",
     }
-    return creation_sheet(institutions, cells)
+    return creation_sheet(institutions, cells | {name: name for name in by})
 
 
-def role_sheet(roles: DataFrame) -> DataFrame:
+def role_sheet(roles: DataFrame, *by: str) -> DataFrame:
     """The creation sheet for translated `missing_roles`."""
     cells = {**_ROLE_CELLS, "item_id": "role_id", Prop.SUBCLASS_OF: "parent_qid"}
-    return creation_sheet(roles, cells)
+    return creation_sheet(roles, cells | {name: name for name in by})
 
 
-def role_item_sheet(role_items: DataFrame) -> DataFrame:
+def role_item_sheet(role_items: DataFrame, *by: str) -> DataFrame:
     """The creation sheet for translated `missing_role_items`."""
     cells = {
         **_ROLE_CELLS,
@@ -91,4 +97,4 @@ def role_item_sheet(role_items: DataFrame) -> DataFrame:
         Prop.PLACE: "institution_qid",
         Prop.COMPOSITE_KEY: quoted("composite_key"),
     }
-    return creation_sheet(role_items, cells)
+    return creation_sheet(role_items, cells | {name: name for name in by})

@@ -15,13 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordat.extracts.graph import MAX_INSTITUTION_ID, with_place_triples
+from concordat.extracts.graph import MAX_INSTITUTION_ID, Places
 from concordat.offices.creations import missing_institutions, missing_role_items, missing_roles
 from concordat.offices.resolution import GATE_INPUTS, apply_gates, prepared_offices
 from concordat.offices.seats import SeatDirectory, distinct_seats
 from concordat.operators.joins import flag_key, stack
 from concordat.parallel import concurrently
 from concordat.sinks.delivery import Delivery
+from concordat.sources.freshness import current_offices
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 
@@ -87,14 +88,20 @@ def _may_change() -> Column:
 
 
 def office_export_passes(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    *,
+    allow_stale: bool = False,
 ) -> DataFrame:
     """The pass in which each office becomes ready, delivered with each pass's creation lists."""
-    tables = with_place_triples(Snapshot.of(spark, inputs))
+    tables = current_offices(Snapshot.of(spark, inputs), run_date, allow_stale)
+    places = Places.of(tables)
     offices, directory, seats = concurrently(
         spark,
-        lambda: prepared_offices(tables),
-        lambda: SeatDirectory.of(tables),
+        lambda: prepared_offices(tables, places),
+        lambda: SeatDirectory.of(tables, places),
         lambda: distinct_seats(tables.office_export),
     )
     offices = offices.withColumns({"first_disposition": F.lit(None), "ready_pass": F.lit(None)})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concordat.extracts.catalogue import exported_roles
-from concordat.extracts.graph import diocese_triples, graph_institution_roles, with_place_triples
+from concordat.extracts.graph import Places
 from concordat.functions.expressions import first_label
 from concordat.offices import places
 from concordat.offices.export import distinct_offices
@@ -28,6 +28,7 @@ from concordat.offices.seats import (
 )
 from concordat.operators.joins import join
 from concordat.parallel import concurrently
+from concordat.sources.freshness import current_offices
 from concordat.sources.snapshot import Snapshot
 from concordat.storage.scratch import materialize
 from concordat.vocabulary import rules
@@ -101,20 +102,21 @@ def apply_gates(prepared: DataFrame, resolved_seats: DataFrame) -> DataFrame:
     return attach_seats(prepared, resolved_seats).withColumn("disposition", _disposition())
 
 
-def prepared_offices(tables: Snapshot) -> DataFrame:
-    """All offices of a snapshot, prepared against its graph."""
-    export, dioceses = tables.office_export, diocese_triples(tables.graph_for("dioceses"))
+def prepared_offices(tables: Snapshot, graph: Places) -> DataFrame:
+    """The `current_offices` of a snapshot, prepared against its graph."""
+    export, dioceses = current_offices(tables).office_export, graph.dioceses
     return prepare(distinct_offices(export, *_PASSED_ON), places.locate_dioceses(export, dioceses))
 
 
 def resolved_offices(tables: Snapshot) -> DataFrame:
     """One row per office of a snapshot, with the export's own columns and the `FINDINGS`."""
+    tables = current_offices(tables)
     spark, export = tables.spark, tables.office_export
-    narrow, seats = concurrently(
-        spark, lambda: with_place_triples(tables), lambda: distinct_seats(export)
-    )
+    graph, seats = concurrently(spark, lambda: Places.of(tables), lambda: distinct_seats(export))
     both = concurrently(
-        spark, lambda: prepared_offices(narrow), lambda: SeatDirectory.of(narrow).resolve(seats)
+        spark,
+        lambda: prepared_offices(tables, graph),
+        lambda: SeatDirectory.of(tables, graph).resolve(seats),
     )
     return apply_gates(*both)
 
@@ -128,31 +130,37 @@ def kinds_without_role(tables: Snapshot) -> DataFrame:
 def kinds_without_role_item(tables: Snapshot) -> DataFrame:
     """The kinds of office at an institution that stop at `missing_inst_role`."""
     seated = tables.office_export.dropna(subset=["institution", "graph_id"])
-    narrow, kinds = _placed_kinds(tables, seated)
-    role_items = graph_institution_roles(tables.spark, narrow)
-    kinds = attach_role_items(with_search(with_seat(kinds)), role_items, by_diocese=False)
-    return _stopped_at("missing_inst_role", kinds)
+    return _stopped_at("missing_inst_role", _matched_kinds(tables, seated))
+
+
+def blocked_kinds(tables: Snapshot) -> DataFrame:
+    """Both `kinds_without_role` and `kinds_without_role_item`, from one reading of the graph."""
+    kinds = _matched_kinds(tables, tables.office_export)
+    lacks_item = "disposition = 'missing_inst_role' AND institution IS NOT NULL"
+    kinds = kinds.withColumn("disposition", _disposition("missing_inst_role"))
+    return kinds.where(f"disposition = 'missing_role' OR {lacks_item}")
+
 
+def _matched_kinds(tables: Snapshot, offices: DataFrame) -> DataFrame:
+    graph, kinds = _placed_kinds(tables, offices)
+    return attach_role_items(with_search(with_seat(kinds)), graph.role_items, by_diocese=False)
 
-def _placed_kinds(tables: Snapshot, offices: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """The snapshot `with_place_triples`, and each kind of office with its places and role.
+
+def _placed_kinds(tables: Snapshot, offices: DataFrame) -> tuple[Places, DataFrame]:
+    """The places of the graph, and each kind of office with its own places and its role.
 
     Offices of one kind differ only in their holder and dates.
     """
+    tables = current_offices(tables)
     any_holder = F.when(F.isnotnull("graph_id"), "").alias("graph_id")
     kinds = offices.select(*_KIND, any_holder).distinct()
     kinds = join(kinds, roles_by_name(exported_roles(tables)), "role_name", "left")
-
-    def read_graph() -> tuple[Snapshot, DataFrame]:
-        narrow = with_place_triples(tables)
-        return narrow, diocese_triples(narrow.graph_for("dioceses"))
-
-    (narrow, dioceses), kinds = concurrently(
-        tables.spark, read_graph, partial(materialize, kinds, "kinds")
+    graph, kinds = concurrently(
+        tables.spark, partial(Places.of, tables), partial(materialize, kinds, "kinds")
     )
-    kinds = places.attach_dioceses(kinds, places.locate_dioceses(kinds, dioceses))
-    institutions = places.institutions_by_id(narrow.graph_for("institutions"))
-    return narrow, places.attach_institutions(kinds, institutions)
+    kinds = places.attach_dioceses(kinds, places.locate_dioceses(kinds, graph.dioceses))
+    institutions = places.institutions_by_id(graph.institution_triples)
+    return graph, places.attach_institutions(kinds, institutions)
 
 
 def _stopped_at(gate: str, kinds: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.extracts.catalogue import exported_roles
-from concordat.extracts.graph import graph_institution_roles
+from concordat.extracts.graph import Places, graph_institution_roles
 from concordat.functions.expressions import first_label
 from concordat.offices.export import distinct_offices
 from concordat.offices.places import attach_institutions, institutions_by_id
@@ -54,14 +54,13 @@ class SeatDirectory:
     role_items: DataFrame
 
     @classmethod
-    def of(cls, tables: Snapshot) -> SeatDirectory:
-        """Extract the directory from a snapshot."""
-        spark, claims = tables.spark, tables.graph_for("institutions")
+    def of(cls, tables: Snapshot, places: Places) -> SeatDirectory:
+        """Extract the directory from a snapshot and its places."""
         lookups = concurrently(
-            spark,
-            lambda: materialize(institutions_by_id(claims), "institutions"),
+            tables.spark,
+            lambda: materialize(institutions_by_id(places.institution_triples), "institutions"),
             lambda: materialize(roles_by_name(exported_roles(tables)), "roles"),
-            lambda: materialize(graph_institution_roles(spark, tables), "role_items"),
+            lambda: materialize(places.role_items, "role_items"),
         )
         return cls(*lookups)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from concordat.parallel import concurrently
 from concordat.persons.creation import is_unsafe, new_persons
 from concordat.plans.apply import STATEMENT, apply_catalogue_backlinks, working_copy
 from concordat.plans.effects import TRIPLE, exported_links, office_effects, person_triples
+from concordat.sources.freshness import current_offices
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize, scratch_path
 from concordat.storage.tables import StoredTable
@@ -50,14 +52,20 @@ def apply_person_creations(
 
 
 def apply_office_uploads(
-    spark: SparkSession, inputs: Inputs, store_dir: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    store_dir: str | None = None,
+    run_date: date | None = None,
+    *,
+    allow_stale: bool = False,
 ) -> DataFrame:
     """Merge step 4 into stored copies of the graph and the roles, and return the added triples.
 
     Creations that would not help and offices that cannot be written down are kept, with their
     reason, in the table `left_out_uploads`.
     """
-    tables, store_dir = Snapshot.of(spark, inputs), store_dir or scratch_path(spark, "store")
+    tables = current_offices(Snapshot.of(spark, inputs), run_date, allow_stale)
+    store_dir = store_dir or scratch_path(spark, "store")
     graph, roles, effects = concurrently(
         spark,
         lambda: working_copy(tables, "graph_triples", store_dir, ["is_new"], STATEMENT),

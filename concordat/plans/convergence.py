@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.extracts.catalogue import catalogue_person_ids
-from concordat.extracts.graph import graph_number_links, graph_person_links, with_place_triples
+from concordat.extracts.graph import Places, graph_number_links, graph_person_links
 from concordat.extracts.register import (
     register_all_links,
     register_live_links,
@@ -34,6 +34,7 @@ from concordat.operators.joins import having_key, join, lacking_key, stack
 from concordat.parallel import concurrently
 from concordat.persons.creation import is_unsafe, new_persons
 from concordat.sinks.delivery import Delivery
+from concordat.sources.freshness import current_offices
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
 
@@ -70,11 +71,11 @@ class _Rehearsal:
         self._once = cache(lambda step, *inputs: step(*inputs))
         source = (self.spark, tables)
         persons = tables.person_export.select("catalogue_id", "graph_id", "reg_no").distinct()
-        narrow = with_place_triples(tables)
+        places = Places.of(tables)
         no_statements = self.spark.range(0).selectExpr("id AS office_id", "string(NULL) AS line")
         self.offices, self.new, self.seats, self.catalogue_ids, self.answers, *start = concurrently(
             self.spark,
-            lambda: materialize(prepared_offices(narrow), "offices"),
+            lambda: materialize(prepared_offices(tables, places), "offices"),
             lambda: materialize(new_persons(tables), "new_persons"),
             lambda: distinct_seats(tables.office_export),
             lambda: materialize(catalogue_person_ids(*source), "catalogue_ids"),
@@ -83,7 +84,7 @@ class _Rehearsal:
             lambda: self._keep(persons),
             lambda: self._keep(graph_person_links(*source)),
             lambda: self._keep(graph_number_links(*source)),
-            lambda: SeatDirectory.of(narrow),
+            lambda: SeatDirectory.of(tables, places),
             lambda: self._keep(no_statements),
         )
         self.start = _Systems(*start)
@@ -251,6 +252,7 @@ def sync_until_stable(
     run_date: date | None = None,
     *,
     max_cycles: int | None = None,
+    allow_stale: bool = False,
 ) -> DataFrame:
     """Repeat all six steps until nothing new happens, and list the records that never settle.
 
@@ -258,8 +260,9 @@ def sync_until_stable(
     state recurs. If `max_cycles` cuts them short, the last one's records are `still_changing`. The
     delivery also holds the systems' identifiers, offices and statements as they are at the end.
     """
+    tables = current_offices(Snapshot.of(spark, inputs), run_date, allow_stale)
     with Delivery(spark, "sync_until_stable", output_dir, run_date) as out:
-        rehearsal = _Rehearsal(Snapshot.of(spark, inputs))
+        rehearsal = _Rehearsal(tables)
         systems, history, period = rehearsal.run(max_cycles)
         offices = rehearsal.resolved_offices(systems.directory, systems.persons)
         out.report(cycles=len(history), period=period)

@@ -26,6 +26,7 @@ from concordat.persons.creation import is_unsafe, new_persons
 from concordat.plans import effects
 from concordat.plans.apply import STATEMENT
 from concordat.sinks.delivery import Delivery, destination
+from concordat.sources.freshness import current_offices
 from concordat.sources.schemas import TABLES
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize
@@ -49,6 +50,7 @@ def sync_cycle(
     after: Inputs | None = None,
     skip_offices: bool = False,
     redo: bool = False,
+    allow_stale: bool = False,
 ) -> DataFrame:
     """Run and apply steps 1 to 6 in turn, and return the journal of every change.
 
@@ -59,6 +61,9 @@ def sync_cycle(
     output_dir, run_date = destination(spark, output_dir, run_date)
     given = Snapshot.of(spark, inputs)
     earlier = given if after is None else Snapshot.of(spark, after)
+    if not skip_offices:
+        exporter = earlier if earlier.provides("office_export") else given
+        current_offices(exporter, run_date, allow_stale)
     names = [name for name in TABLES if name != "graph_downloads"]
     start = {name: (earlier if earlier.provides(name) else given).table(name) for name in names}
     tables, journals, changed = Snapshot(spark, tables=start), [], set()

@@ -52,9 +52,11 @@ def resolve_offices(
     """
     tables = Snapshot.of(spark, inputs).of_chapter("office_export", chapter)
     with Delivery(spark, "resolve_offices", output_dir, run_date, STEP, chapter) as out:
-        resolved = out.result(resolved_offices(current_offices(tables, out.run_date, allow_stale)))
-        counts = (F.count_if(F.col("disposition") == name).alias(name) for name in DISPOSITIONS)
-        out.report(dispositions=resolved.agg(*counts).first().asDict())
+        counts = (F.count_if(F.col("disposition") == name) for name in DISPOSITIONS)
+        out.result(
+            resolved_offices(current_offices(tables, out.run_date, allow_stale)),
+            dispositions=F.map_from_arrays(F.lit(list(DISPOSITIONS)), F.array(*counts)),
+        )
     return out.rows.select("office_id", *FINDINGS)
 
 

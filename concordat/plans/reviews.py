@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from concordat.parallel import concurrently
 from concordat.persons.creation import new_persons
 from concordat.plans.identifiers import warn_of_many_backlinks
 from concordat.plans.offices import translated
-from concordat.sinks.delivery import Delivery
+from concordat.sinks.delivery import Delivery, destination
+from concordat.sources.freshness import current_offices
 from concordat.sources.snapshot import Inputs, Snapshot
-from concordat.storage.scratch import materialize, scratch_path, scratch_scope
+from concordat.storage.scratch import materialize, scratch_scope
 from concordat.storage.tables import StoredTable
 from concordat.translation.service import INSTITUTION_ROLE, ROLE, Translator
 from concordat.vocabulary import Authority, rules
@@ -78,13 +80,14 @@ def review_upload_lists(
     *,
     seed: int = 0,
     size: int = 3,
+    allow_stale: bool = False,
     translator: Translator = Translator(),
 ) -> DataFrame:
     """All back-links and items about to be created, with a repeatable sample of each list marked.
 
     The drawn entries are also delivered as one sheet per list, with all the columns of their job.
     """
-    tables = Snapshot.of(spark, inputs)
+    tables = current_offices(Snapshot.of(spark, inputs), run_date, allow_stale)
     with Delivery(spark, "review_upload_lists", output_dir, run_date) as out:
         backlinks, persons, (institutions, roles, role_items) = concurrently(
             spark,
@@ -120,9 +123,12 @@ def update_proposals(
 
     Each is `new`, still `open` or `withdrawn` since the last run on `state_dir`. Most inputs carry
     no edit times, so all proposals are derived afresh, and only those that differ are written.
+    Later runs of one date are delivered as `update_proposals-2` and so on, beside the first.
     """
-    state_dir = state_dir or scratch_path(spark, "proposals")
+    state_dir, run_date = destination(spark, state_dir, run_date)
     stored = StoredTable(spark, f"{state_dir}/proposals", _PROPOSAL)
+    number = next(number for number in count(1) if not stored.has(f"{run_date}-{number}"))
+    name = "update_proposals" if number == 1 else f"update_proposals-{number}"
     with scratch_scope(spark):
         current = proposed_changes(Snapshot.of(spark, inputs), with_backlinks=True)
         both = current.selectExpr("*", "true AS is_current", "string(NULL) AS status")
@@ -136,8 +142,9 @@ def update_proposals(
         moved = compared.where("NOT status <=> stored_status").drop("stored_status")
         moved = materialize(moved, "moved")
         # The files come first: after a stop, the old state gives the same files again.
-        with Delivery(spark, "update_proposals", state_dir, run_date) as out:
+        with Delivery(spark, name, state_dir, run_date) as out:
             for status in ("new", "withdrawn"):
                 out.sheet(f"{status}_proposals", moved.where(F.col("status") == status))
-        stored.upsert(moved.where("status IS NOT NULL"), remove=moved.where("status IS NULL"))
+        forgotten = moved.where("status IS NULL")
+        stored.upsert(moved.where("status IS NOT NULL"), f"{run_date}-{number}", forgotten)
     return stored.read()

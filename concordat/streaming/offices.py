@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from concordat.extracts.graph import diocese_triples
+from concordat.extracts.graph import Places
 from concordat.offices.places import locate_dioceses
 from concordat.offices.resolution import apply_gates, prepare
 from concordat.offices.seats import SeatDirectory, distinct_seats
 from concordat.offices.statements import with_statements
 from concordat.parallel import concurrently
+from concordat.sources.freshness import current_offices
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import scratch_path
 from concordat.storage.tables import StoredTable
@@ -40,11 +41,8 @@ def start_office_exports(
     """
     spark = tables.spark
     exported = exported_offices(spark, state_dir)
-    dioceses, directory = concurrently(
-        spark,
-        lambda: diocese_triples(tables.graph_for("dioceses")),
-        lambda: SeatDirectory.of(tables),
-    )
+    places = Places.of(tables)
+    dioceses, directory = places.dioceses, SeatDirectory.of(tables, places)
 
     def append(batch: DataFrame, label: str) -> None:
         arrived = batch.distinct()
@@ -70,5 +68,5 @@ def stream_office_exports(
     """Replay the office export, and return each office's disposition and statement."""
     tables, state_dir = Snapshot.of(spark, inputs), state_dir or scratch_path(spark, "stream")
     start = partial(start_office_exports, tables, state_dir)
-    replay(tables, "office_export", "office_id", state_dir, start)
+    replay(current_offices(tables), "office_export", "office_id", state_dir, start)
     return exported_offices(spark, state_dir).read().drop("reason", "output")

@@ -10,7 +10,11 @@ import pytest
 from concordat import cli
 from concordat.links.uploads import write_replacement_files, write_sql_scripts
 from concordat.links.verification import lookup_retry_queue
-from concordat.plans import apply, identifiers, offices, persons
+from concordat.offices.passes import office_export_passes
+from concordat.plans import apply, identifiers, offices, persons, reviews, role_uploads
+from concordat.plans.apply_creations import apply_office_uploads
+from concordat.plans.convergence import sync_until_stable
+from concordat.plans.cycle import sync_cycle
 from concordat.plans.full_sync import run_full_sync
 from concordat.sinks.text_files import write_csv
 from concordat.sources.csv_files import NULL_AS_WORD, SEMICOLON
@@ -52,7 +56,7 @@ def synced(spark, world, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr("concordat.offices.creations.institution_sheet", stop)
         run_full_sync(spark, world, folder, RUN_DATE)
-    finished = {path: path.stat().st_mtime_ns for path in folder.glob("*/*/manifest.json")}
+    finished = {path: path.stat().st_mtime_ns for path in folder.glob("*/*/*/manifest.json")}
     assert len(finished) == 5
     assert not delivery(folder, "create_missing_institutions").exists()
 
@@ -224,8 +228,8 @@ def test_all_of_step_four_runs_from_csv_saved_on_the_run_date(spark, csv_inputs,
         os.utime(part, (0, at().timestamp()))
     lines = offices.export_offices(spark, csv_inputs, tmp_path, RUN_DATE, chapter="Sankt Aa")
     assert_rows(lines, [(0, 'Q1\tP165\tQ254893\tS601\t"A"')])
-    assert len(list(tmp_path.glob(f"{RUN_DATE}/*/manifest.json"))) == 6
-    summary = sheet_rows(next(tmp_path.glob(f"{RUN_DATE}/audit_offices-*/summary_*")))
+    assert len(list(tmp_path.glob(f"{RUN_DATE}/*/*/manifest.json"))) == 6
+    summary = sheet_rows(next(tmp_path.glob(f"{RUN_DATE}/audit_offices-*/*/summary_*")))
     assert {"check_name": "no_role_group", "findings": "1", "first_entities": "0"} in summary
     assert sorted(row["findings"] for row in summary) == ["0"] * 8 + ["1"]
 
@@ -238,6 +242,13 @@ def test_all_of_step_four_runs_from_csv_saved_on_the_run_date(spark, csv_inputs,
         offices.create_missing_roles,
         offices.create_missing_institution_roles,
         offices.create_office_statements,
+        role_uploads.prepare_role_uploads,
+        role_uploads.refresh_label_drafts,
+        reviews.review_upload_lists,
+        apply_office_uploads,
+        office_export_passes,
+        sync_cycle,
+        sync_until_stable,
     ],
 )
 def test_every_job_of_step_four_refuses_a_stale_export(spark, csv_inputs, tmp_path, job):
@@ -246,6 +257,17 @@ def test_every_job_of_step_four_refuses_a_stale_export(spark, csv_inputs, tmp_pa
     assert not delivery(tmp_path, job.__name__).exists()
 
 
+def test_reports_on_step_four_pass_the_same_gate(spark, csv_inputs, tmp_path):
+    def run(command, *options):
+        line = [command, "--input", str(csv_inputs), "--output", f"{tmp_path}/out", *options]
+        return cli.run(spark, cli.build_parser().parse_args([*line, "--run-date", str(RUN_DATE)]))
+
+    for command in ("office_funnel", "office_statement_delta", "stream_office_exports"):
+        with pytest.raises(StaleInputError):
+            run(command)
+    assert run("office_statement_delta", "--allow-stale").count() == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from concordat.extracts.graph import graph_number_links, graph_person_links
+from concordat.extracts.graph import Places, graph_number_links, graph_person_links
 from concordat.offices.periods import normalize_dates
 from concordat.plans.offices import (
     create_missing_institution_roles,
@@ -12,7 +12,8 @@ from concordat.plans.offices import (
     resolve_offices,
 )
 from concordat.sources.snapshot import Snapshot
-from tests.support import assert_matches_sql, plan_of, written_plans
+from concordat.storage.scratch import scratch_path, scratch_scope
+from tests.support import assert_matches_sql, bag, plan_of, written_plans
 
 
 def test_only_the_needed_columns_are_read(spark, world):
@@ -36,9 +37,27 @@ def test_a_graph_partitioned_by_predicate_is_pruned(spark, world, tmp_path):
 @pytest.mark.parametrize(
     "job", [resolve_offices, create_missing_roles, create_missing_institution_roles]
 )
-def test_step_four_scans_the_dump_once_apart_from_translating(spark, world, settings, job):
+def test_step_four_reads_each_predicate_once_apart_from_translating(spark, world, settings, job):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     with written_plans() as plans:
         job(spark, world)
-    scans = [plan.count("graph_triples.parquet") for plan in plans if "glossary_en" not in plan]
-    assert sum(scans) == 1
+    # Within one plan, a scan that is listed twice feeds one shuffle that is used twice.
+    scan = re.compile(r"graph_triples\.parquet.*PushedFilters: (.*), ReadSchema")
+    plans = [plan for plan in plans if "glossary_en" not in plan]
+    scans = [filters for plan in plans for filters in set(scan.findall(plan))]
+    predicates = sorted(re.findall(r"P[0-9]+|label|alias", " ".join(scans)))
+    assert len(scans) == 3 and predicates == ["P2", "P3", "P471", "P601", "alias", "label"]
+
+
+def test_more_persons_do_not_grow_the_copy_of_the_graph(spark, world):
+    def copied(tables):
+        with scratch_scope(spark):
+            places = Places.of(tables)
+            scope = scratch_path(spark, "any").rsplit("/", 1)[0]
+            return spark.read.parquet(f"{scope}/*").count(), [bag(table) for table in places]
+
+    tables = Snapshot(spark, world)
+    said = "map('P2', 'Q7', 'label', 'Name', 'alias', 'Other name', 'P601', 'CAT-' || id)"
+    persons = spark.range(20_000).selectExpr("'H' || id", f"explode({said})", "'de'", "now()")
+    crowded = tables.having(graph_triples=tables.graph_triples.union(persons))
+    assert copied(crowded) == copied(tables)

@@ -244,6 +244,7 @@ def test_proposals_go_from_new_to_open_or_withdrawn_and_then_vanish(spark, tmp_p
 
     assert_rows(sync("A"), [("A", "new")])
     assert_rows(sync("B"), [("A", "withdrawn"), ("B", "new")])
-    sheet = delivery(tmp_path, "update_proposals") / f"withdrawn_proposals_{RUN_DATE}.csv"
-    assert [row["new_value"] for row in sheet_rows(sheet)] == ["QA"]
+    for run, status in (("update_proposals", "new"), ("update_proposals-2", "withdrawn")):
+        sheet = delivery(tmp_path, run) / f"{status}_proposals_{RUN_DATE}.csv"
+        assert [row["new_value"] for row in sheet_rows(sheet)] == ["QA"]
     assert_rows(sync("B"), [("B", "open")])
