@@ -60,6 +60,12 @@ def offsets(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def counted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each `(i, j)` with `0 <= j < counts[i]`."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) - offsets(counts)[owners]
+
+
 def lists(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow column whose row `i` is `values[starts[i]:starts[i + 1]]`."""
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values)

@@ -1,100 +1,203 @@
-"""Find the groups of texts in which a segment key of one is a key of the others.
+"""Find the groups of texts in which a segment of one is a substring of the others.
 
 Texts have hundreds of keys each, nearly all unique. So keys travel in packed arrays to the buckets
-that own them, one 64-bit entry each: 39 bits of the key, its role, and the low bits of the id.
+that own them, one 64-bit entry each. A key stands for all six substrings around one gram: it is the
+gram's hash, with two bits of each of the five characters on either side. Only where grams meet does
+a bucket unfold them, and compare the substrings that are segments.
+
+A gram that is frequent in a shard of texts would flood its bucket. Its entries go to a bucket of
+the shard's own, and the owner only gets a notice. Both then name the group after the gram.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from concordat.llm.batches import run_borders, runs, scramble, text_slices
+from concordat.llm.batches import flattened, lists, run_borders, runs, scramble, tally, text_slices
 from concordat.llm.corpus_counts import SHARD_BYTES
-
-# Gives, for each key of the texts, the number of its text, the key and whether it is a segment.
-KeysOf = Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]
+from concordat.operators.joins import stack
+from concordat.storage.scratch import materialize
 
 BUCKET_CHARS = 2 << 20
 
-_ID_BITS = 24
-_ID_MASK = (1 << _ID_BITS) - 1
-_SEEN_MASK = (1 << 22) - 1
+# A shard sends at most this many entries of one gram to its owner.
+HOT_ENTRIES = 1_000
 
+CONTEXT_CHARS = 5
 
-def key_groups(texts: DataFrame, keys_of: KeysOf, chars: int) -> DataFrame:
-    """`(key, id, is_segment, weight)` for a table `(id, text)` of about `chars` characters.
+# A key's role. That of a segment is 1 plus the first of the five context characters that it holds.
+PROBE, _NOTICE = 0, 7
 
-    Keys with the same members are folded into one group, and `weight` counts them. So two long
-    near copies meet once, not once per segment. Colliding hashes only make groups larger.
-    """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(chars // BUCKET_CHARS + 1, cores)
+# An entry holds, from its low end: 14 bits of the id, the context, the role and 27 of the hash.
+_CONTEXT_SHIFT, _ROLE_SHIFT, _HASH_SHIFT = 14, 34, 37
+_ID_MASK = (1 << _CONTEXT_SHIFT) - 1
+_SEEN_BITS = 21
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            for start, stop in runs(sizes // SHARD_BYTES):
-                shard = batch[start:stop]
-                for first, last in runs(shard["id"].to_numpy() >> _ID_BITS):
-                    yield _pack(shard[first:last], keys_of, buckets)
 
-    packed = texts.mapInArrow(send, "bucket long, base long, entries binary")
-    members = packed.groupBy("bucket").applyInArrow(_meet, "key long, id long, is_segment boolean")
-    folded = F.max("is_segment").alias("is_segment"), F.count("*").alias("weight")
-    return members.groupBy("key", "id").agg(*folded)
+class Keys(NamedTuple):
+    """For each key of some texts: the number of its text, its hash, its context and its role."""
 
+    numbers: np.ndarray
+    hashes: np.ndarray
+    contexts: np.ndarray
+    roles: np.ndarray
 
-def _pack(shard: pa.RecordBatch, keys_of: KeysOf, buckets: int) -> pa.RecordBatch:
+
+def key_groups(
+    waves: Sequence[tuple[DataFrame, int]], keys_of: Callable[[list[str]], Keys]
+) -> DataFrame:
+    """Each `id` that meets another within a wave, and its `groups (key, is_segment, weight)`.
+
+    A wave is a table `(id, text)` and about how many characters it has. Its texts are keyed fastest
+    if they come in order of id and length. Segments with the same members are folded into one
+    group, and `weight` counts them. So two long near copies meet once, not once per segment.
+    Colliding hashes only make groups larger. `home` is the key of the group with most evidence of
+    likeness, and `home_size` about its size.
+    """
+    cores = waves[0][0].sparkSession.sparkContext.defaultParallelism
+    parts, found = max(sum(chars for _, chars in waves) // SHARD_BYTES + 1, cores), []
+    for texts, chars in waves:
+        send = partial(_send, keys_of, max(chars // BUCKET_CHARS + 1, cores))
+        buckets = texts.mapInArrow(send, "bucket long, base long, entries binary").groupBy("bucket")
+        members = buckets.applyInArrow(
+            lambda bucket: _by_part(*_meet(bucket), parts),
+            "part long, keys array<long>, sizes array<long>, members array<long>",
+        )
+        found.append(materialize(members, "wave"))
+    groups = "array<struct<key: long, is_segment: boolean, weight: long>>"
+    columns = f"id long, home long, home_size long, groups {groups}"
+    return stack(*found).groupBy("part").applyInArrow(_fold, columns)
+
+
+def _send(
+    keys_of: Callable, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        for start, stop in runs(sizes // SHARD_BYTES):
+            shard = batch[start:stop]
+            for first, last in runs(shard["id"].to_numpy() & ~_ID_MASK):
+                yield _pack(shard[first:last], keys_of, buckets)
+
+
+def _pack(shard: pa.RecordBatch, keys_of: Callable, buckets: int) -> pa.RecordBatch:
     """One row per bucket, for texts whose ids differ only in their low bits."""
-    shard = shard.take(pc.sort_indices(pc.utf8_length(shard["text"])))
     ids, entries, owners = shard["id"].to_numpy(), [], []
     for part, texts in text_slices(shard["text"].cast(pa.large_binary())):
-        numbers, keys, is_segment = keys_of(texts)
-        tags = is_segment.astype(np.int64) << _ID_BITS | (ids[part] & _ID_MASK)[numbers]
-        entries.append(keys << _ID_BITS + 1 | tags.view(np.uint64))
-        owners.append(((keys >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets)))
-    owners = np.concatenate(owners)
+        numbers, hashes, contexts, roles = keys_of(texts)
+        tags = roles << _ROLE_SHIFT | contexts << _CONTEXT_SHIFT | (ids[part] & _ID_MASK)[numbers]
+        entries.append(hashes << _HASH_SHIFT | tags.view(np.uint64))
+        owner = (hashes >> 32) * np.uint64(buckets) >> 32
+        owners.append(owner.astype(np.min_scalar_type(buckets)))
+    entries, owners = _divert_hot_grams(np.concatenate(entries), np.concatenate(owners), buckets)
     order = np.argsort(owners, kind="stable")
-    entries, owners = np.concatenate(entries)[order].astype("<u8", copy=False), owners[order]
+    entries, owners = entries[order].astype("<u8", copy=False), owners[order]
     borders = run_borders(owners)
+    names = owners[borders[:-1]].astype(np.int64)
     buffers = map(pa.py_buffer, [8 * borders.astype(np.int32), entries])
     columns = {
-        "bucket": owners[borders[:-1]].astype(np.int64),
-        "base": np.full(len(borders) - 1, ids[0] & ~_ID_MASK),
-        "entries": pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, *buffers]),
+        "bucket": np.where(names == buckets, ~ids[0], names),
+        "base": np.full(len(names), ids[0] & ~_ID_MASK),
+        "entries": pa.Array.from_buffers(pa.binary(), len(names), [None, *buffers]),
     }
     return pa.record_batch(columns)
 
 
-def _meet(bucket: pa.Table) -> pa.Table:
-    """The members of a bucket's groups. Each group is named after a hash of its ids."""
+def _divert_hot_grams(entries: np.ndarray, owners: np.ndarray, own: int) -> tuple:
+    """Move the entries of frequent grams to the bucket `own`, and add a notice for both buckets."""
+    cells = (entries >> 48).view(np.int64)
+    is_crowded = np.bincount(cells) > HOT_ENTRIES
+    if not is_crowded.any():
+        return entries, owners
+    places = np.flatnonzero(is_crowded[cells])
+    grams = entries[places] >> _HASH_SHIFT << _HASH_SHIFT | owners[places]
+    distinct, counts = tally(grams)
+    hot = distinct[counts > HOT_ENTRIES]
+    owners[places[np.isin(grams, hot)]] = own
+    notices = hot >> _HASH_SHIFT << _HASH_SHIFT | _NOTICE << _ROLE_SHIFT
+    sent_to = [owners, hot.astype(owners.dtype), np.full(len(hot), own, owners.dtype)]
+    return np.concatenate([entries, notices, notices]), np.concatenate(sent_to)
+
+
+def _meet(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The name and size of a group, for each member: twice its id, plus 1 if it is no segment."""
     entries = np.frombuffer(b"".join(bucket["entries"].to_pylist()), "<u8")
     ends = np.cumsum(pc.binary_length(bucket["entries"]).to_numpy() // 8)
 
-    # Segments sort last within a key, so a shared one follows another entry of that key.
+    # Probes sort first within a gram, so a shared segment or a notice follows another entry of it.
     ordered = np.sort(entries)
-    follows = ordered[1:][(ordered[1:] ^ ordered[:-1]) >> _ID_BITS + 1 == 0]
-    seen = np.zeros(_SEEN_MASK + 1, bool)
-    seen[follows[follows >> _ID_BITS & 1 == 1] >> _ID_BITS + 1 & _SEEN_MASK] = True
-    places = np.flatnonzero(seen.take((entries >> _ID_BITS + 1 & _SEEN_MASK).view(np.int64)))
+    follows = ordered[1:][ordered[1:] ^ ordered[:-1] < 1 << _HASH_SHIFT]
+    seen = np.zeros(1 << _SEEN_BITS, bool)
+    seen[follows[follows >> _ROLE_SHIFT & 7 != PROBE] >> 64 - _SEEN_BITS] = True
+    places = np.flatnonzero(seen.take((entries >> 64 - _SEEN_BITS).view(np.int64)))
+    places = places[np.argsort(entries[places])]
 
     entries = entries[places].view(np.int64)
     ids = bucket["base"].to_numpy()[ends.searchsorted(places, "right")] | entries & _ID_MASK
-    keys, is_segment = entries >> _ID_BITS + 1, entries >> _ID_BITS & 1 == 1
-    order = np.lexsort((~is_segment, ids, keys))
-    is_new = np.ones(len(order), bool)
-    is_new[1:] = (np.diff(keys[order]) != 0) | (np.diff(ids[order]) != 0)
-    order = order[is_new]
-    ids, is_segment, borders = ids[order], is_segment[order], run_borders(keys[order])
-
-    sizes = np.diff(borders)
-    is_hit = np.repeat((sizes > 1) & np.logical_or.reduceat(is_segment, borders[:-1]), sizes)
-    names = np.add.reduceat(scramble(~ids.view(np.uint64)), borders[:-1]).view(np.int64)
-    members = {"key": np.repeat(names, sizes), "id": ids, "is_segment": is_segment}
-    return pa.table({name: values[is_hit] for name, values in members.items()})
+    grams, roles = entries >> _HASH_SHIFT, entries >> _ROLE_SHIFT & 7
+    borders = run_borders(grams)
+    present = np.repeat(np.bitwise_or.reduceat(1 << roles, borders[:-1]), np.diff(borders))
+    is_hot = present >> _NOTICE == 1
+    is_member = is_hot & (roles != _NOTICE)
+
+    rows, firsts = np.nonzero((present * ~is_hot)[:, None] >> np.arange(1, _NOTICE) & 1)
+    held = entries[rows] >> _CONTEXT_SHIFT + 2 * firsts & (1 << 2 * CONTEXT_CHARS) - 1
+    substrings = grams[rows] << 16 | firsts << 2 * CONTEXT_CHARS | held
+    is_member[rows[_shared(substrings, ids[rows], roles[rows] == firsts + 1)]] = True
+    members = 2 * ids + (roles == PROBE)
+    return _groups(grams[is_member], members[is_member], is_hot[is_member])
+
+
+def _shared(substrings: np.ndarray, ids: np.ndarray, is_segment: np.ndarray) -> np.ndarray:
+    """The places of those substrings that are a segment and occur in several texts."""
+    order = np.argsort(substrings)
+    borders, ids = run_borders(substrings[order]), ids[order]
+    has_several = np.minimum.reduceat(ids, borders[:-1]) < np.maximum.reduceat(ids, borders[:-1])
+    has_segment = np.logical_or.reduceat(is_segment[order], borders[:-1])
+    return order[np.repeat(has_several & has_segment, np.diff(borders))]
+
+
+def _groups(grams: np.ndarray, members: np.ndarray, is_hot: np.ndarray) -> tuple:
+    """One group per gram, named after a hash of its ids unless other buckets hold some of them."""
+    order = np.lexsort((members, grams))
+    order = order[_pair_borders(grams[order], members[order] >> 1)[:-1]]
+    members, borders = members[order], run_borders(grams[order])
+    names = np.add.reduceat(scramble((members | 1).view(np.uint64)), borders[:-1]).view(np.int64)
+    names, sizes = np.repeat([names, np.diff(borders)], np.diff(borders), axis=1)
+    is_hot = is_hot[order]
+    return np.where(is_hot, grams[order], names), np.where(is_hot, HOT_ENTRIES, sizes), members
+
+
+def _by_part(names: np.ndarray, sizes: np.ndarray, members: np.ndarray, parts: int) -> pa.Table:
+    owners = (scramble((members >> 1).view(np.uint64)) % np.uint64(parts)).view(np.int64)
+    order = np.argsort(owners)
+    borders = run_borders(owners[order])
+    columns = [lists(borders, values[order]) for values in (names, sizes, members)]
+    return pa.table([owners[order[borders[:-1]]], *columns], ["part", "keys", "sizes", "members"])
+
+
+def _fold(part: pa.Table) -> pa.Table:
+    keys, sizes, members = (flattened(part[name])[1] for name in ("keys", "sizes", "members"))
+    order = np.lexsort((keys, members >> 1))
+    borders = _pair_borders(keys[order], members[order] >> 1)
+    is_segment = np.minimum.reduceat(members[order] & 1, borders[:-1]) == 0
+    firsts, weights = order[borders[:-1]], np.diff(borders)
+    keys, sizes, ids = keys[firsts], sizes[firsts], members[firsts] >> 1
+    groups = pa.record_batch({"key": keys, "is_segment": is_segment, "weight": weights})
+    homes = np.lexsort(((sizes - 1) * weights, ids))[run_borders(ids)[1:] - 1]
+    columns = {"id": ids[homes], "home": keys[homes], "home_size": sizes[homes]}
+    return pa.table(columns | {"groups": lists(run_borders(ids), groups.to_struct_array())})
+
+
+def _pair_borders(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The `run_borders` of the pairs."""
+    is_border = np.ones(len(ones) + 1, bool)
+    is_border[1:-1] = (ones[1:] != ones[:-1]) | (others[1:] != others[:-1])
+    return np.flatnonzero(is_border)

@@ -7,65 +7,77 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from concordat.llm.batches import runs
+from concordat.llm.batches import counted, offsets, run_borders, runs, text_slices, utf8
 from concordat.llm.corpus_counts import CountOf, document_key, map_with_corpus_counts
+from concordat.llm.edit_distance import Lines, first_matches
 from concordat.llm.key_groups import key_groups
-from concordat.llm.segments import (
-    SKETCH_BITS_PER_EDIT,
-    Reach,
-    distance_within,
-    distinct_grams,
-    line_keys,
-    rarest_grams,
-    sketch,
-)
+from concordat.llm.segments import Reach, distinct_grams, line_keys, rarest_grams
 from concordat.llm.steps import computed
-from concordat.operators.joins import flag_key, having_key, join, join_exploded, stack
-from concordat.storage.scratch import materialize
+from concordat.operators.joins import flag_key, having_key, join, join_exploded
+from concordat.operators.sieve import sieve
+from concordat.storage.scratch import materialize, scratch_path, scratch_scope, store
 
 # The lines under one index key are compared in blocks of about this many; fewer if they are long.
 BLOCK_LINES = 1_000
 _LONG_LINE = 1_000
 
-# Keys take more room than their lines, so a large corpus is indexed in waves, by length.
+# A group of more lines than this may be a family of variants.
+_SMALL_GROUP = 10
+
+# Keys take more room than their lines, so a large corpus is indexed in waves, by length. With this
+# many, a wave's keys need about as much scratch space as the compressed corpus.
 WAVE_CHARS = 64 << 20
-_MAX_WAVES = 6
+_MAX_WAVES = 4
+
+# Lines with about this many copies are hot. Only so many of them are looked for, in such a sample.
+HOT_COPIES = 5_000
+_MAX_HOT_LINES = 10_000
+_SAMPLE_SHARE = 0.005
 
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_SLICE_BYTES = 2 << 20
 
 
 def dedup_lines(
     docs: DataFrame,
     max_edits: int = 2,
-    min_length: int = 20,
+    chars_per_edit: int = 10,
     into: str = "removed_lines",
     block_lines: int = BLOCK_LINES,
     edit_percent: int = 5,
+    copy_percent: int | None = None,
 ) -> DataFrame:
     """Every row, with its `text` freed of the lines that are like an earlier line of the corpus.
 
-    Lines end at line feeds and are compared without surrounding white space. Two are alike if they
-    are equal, or if both have `min_length` characters and are few edits apart: at most `max_edits`,
-    or `edit_percent` of the longer one's length if that is more. Earlier means a smaller `doc_id`
+    Lines end at line feeds and are compared whole, without surrounding white space. Two are alike
+    if they are few edits apart: one for every `chars_per_edit` characters of the longer one, up to
+    `max_edits`, or `edit_percent` of its length if that is more. Earlier means a smaller `doc_id`
     (null first, ties by a hash of the text), then a smaller line number. So no two remaining lines
     are alike.
 
     `into` lists the removals: the `line_no` from 0, the `like_doc_id` and `like_line_no` of an
-    earlier line, and its `distance`. A column of that name is replaced. Blank lines and null texts
-    stay. Rows with equal `doc_id` and `text` are one document, and each gets its result.
+    earlier line, and its `distance`. `block_lines` can change which earlier line is named, but not
+    what is removed. A column named `into` is replaced. Blank lines and null texts stay, and no rows
+    give none. Rows with equal `doc_id` and `text` are one document, and each gets its result.
+
+    With `copy_percent`, no fragment of a near copy is left: a text is emptied if the lines that it
+    loses to one earlier document are more than that share of the characters of both.
     """
-    if not 0 <= max_edits < min_length:
-        raise ValueError("Lines must be longer than max_edits to be cut into segments")
+    if max_edits < 0 or chars_per_edit < 2:
+        raise ValueError("Lines must be longer than their edits to be cut into segments")
     if not 0 <= edit_percent < 100:
         raise ValueError("edit_percent must be at least 0 and below 100")
-    build = partial(_removals, docs, Reach(max_edits, edit_percent, min_length), block_lines)
+    reach = Reach(max_edits, edit_percent, chars_per_edit)
+    build = partial(_removals, docs, reach, block_lines, copy_percent)
     removals = computed(docs.sparkSession, "removals", build)
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     removed = F.coalesce("removed", F.array())
     text = _without_lines(F.col("row.text"), removed["line_no"])
+    text = F.when(F.col("is_copy"), "").otherwise(text)
     row = F.col("row").withField("text", text).withField(f"`{into}`", removed)
     return join(rows, removals, "doc", "left").select(row.alias("row")).select("row.*")
 
@@ -80,86 +92,106 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.when(F.size(numbers) > 0, shortened).otherwise(text)
 
 
-def _removals(docs: DataFrame, reach: Reach, block_lines: int) -> DataFrame:
-    def ranked() -> DataFrame:
-        suspects = computed(docs.sparkSession, "suspects", partial(_suspects, docs, reach))
-        return suspects.orderBy("first").withColumn("rank", F.monotonically_increasing_id())
-
-    lines = computed(docs.sparkSession, "lines", ranked)
-    near = _earlier_partners(lines, reach, block_lines)
-
-    places = materialize(_split(docs).drop("line"), "places")
-    equal = join(places, places.groupBy("digest").agg(F.min("place").alias("first")), "digest")
-    equal = equal.where("place <> first").selectExpr("place", "first", "0 AS distance")
-    near = join(near, lines.selectExpr("rank", "first AS place"), "rank")
-    near = join(near, lines.selectExpr("rank AS partner", "first"), "partner")
+def _removals(
+    docs: DataFrame, reach: Reach, block_lines: int, copy_percent: int | None
+) -> DataFrame:
+    """For each `doc` that loses lines: what is `removed`, and whether it `is_copy`."""
+    equal, suspects, texts = _screened(docs, reach)
+    search = partial(_earlier_partners, suspects, texts, reach, block_lines)
+    near = computed(docs.sparkSession, "partners", search)
+    near = join(near, suspects.select("rank", "place", "length"), "rank")
+    near = join(near, suspects.selectExpr("rank AS partner", "place AS first"), "partner")
+    found = equal.union(near.select(equal.columns)).where("place <> first")
+    found = found.withColumn("doc", F.col("place.doc"))
     removal = F.struct(
         "place.line_no",
         F.col("first.doc.doc_id").alias("like_doc_id"),
         F.col("first.line_no").alias("like_line_no"),
         "distance",
     )
-    by_document = equal.union(near.select(equal.columns)).groupBy(F.col("place.doc").alias("doc"))
-    return by_document.agg(F.sort_array(F.collect_set(removal)).alias("removed"))
-
-
-def _suspects(docs: DataFrame, reach: Reach) -> DataFrame:
-    """The distinct lines that are in any `key_groups`, each with its `first` place and `groups`."""
-    lines = _split(docs).withColumn("length", F.length("line"))
-    lines = lines.where(F.col("length") >= reach.min_length).groupBy("digest", "length")
-    lines = lines.agg(F.min("place").alias("first"), F.first("line").alias("line")).drop("digest")
-    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()), "distinct")
-    groups = computed(docs.sparkSession, "groups", partial(_groups_by_line, lines, reach))
-    return join(lines, groups, "id").select("first", "line", "groups")
-
-
-def _groups_by_line(lines: DataFrame, reach: Reach) -> DataFrame:
-    waves = []
-    for shortest, longest, chars in _waves(lines, reach):
-        texts = lines.where(F.col("length").between(shortest, longest))
-        texts = texts.selectExpr("id", "line AS text")
-        waves.append(materialize(key_groups(texts, partial(line_keys, reach=reach), chars), "wave"))
-    folded = (F.max(name).alias(name) for name in ("is_segment", "weight"))
-    members = stack(*waves).repartition("id").groupBy("id", "key").agg(*folded)
-    groups = F.collect_list(F.struct("key", "is_segment", "weight")).alias("groups")
-    return members.groupBy("id").agg(groups)
-
-
-def _waves(lines: DataFrame, reach: Reach) -> Iterator[tuple[int, int, int]]:
-    """Ranges of lengths, and the characters in each. Every alike pair lies within one of them."""
+    removals = found.groupBy("doc").agg(F.sort_array(F.collect_set(removal)).alias("removed"))
+    if copy_percent is None:
+        return removals.withColumn("is_copy", F.lit(False))
+    borrowed = found.withColumn("origin", F.col("first.doc")).where("doc <> origin").distinct()
+    share = F.expr("100 * sum(length) / max(greatest(place.doc_chars, first.doc_chars)) AS share")
+    copies = borrowed.groupBy("doc", "origin").agg(share).where(F.col("share") > copy_percent)
+    return flag_key(removals, copies, "doc", into="is_copy")
+
+
+def _screened(docs: DataFrame, reach: Reach) -> list[DataFrame]:
+    """The exact repeats; the other lines that are in `key_groups`, ranked by age; and their texts.
+
+    Only these three tables are kept, so that the lines of the whole corpus free their space.
+    """
+    spark = docs.sparkSession
+    paths = [scratch_path(spark, name) for name in ("equal", "suspects", "texts")]
+    with scratch_scope(spark):
+        lines = materialize(_with_first_copies(docs), "lines")
+        equal = lines.where("id IS NULL").selectExpr("place", "first", "0 AS distance", "length")
+        lines = lines.where("id IS NOT NULL")
+        groups = key_groups(list(_waves(lines, reach)), partial(line_keys, reach=reach))
+        groups = materialize(groups, "groups")
+        texts = store(sieve(lines, groups, "id").drop("first"), paths[2])
+        in_order = join(texts.drop("line"), groups, "id").orderBy("place.doc.doc_id", "place")
+        suspects = in_order.withColumn("rank", F.monotonically_increasing_id())
+        return [store(equal, paths[0]), store(suspects, paths[1]), texts]
+
+
+def _with_first_copies(docs: DataFrame) -> DataFrame:
+    """All lines: repeats with the `first` place of an equal one, the others with `id` and `line`.
+
+    The lines that a sample shows to be most frequent are compared only within each input partition,
+    so that none of them floods a task. The edit join then finds what is left of them.
+    """
+    counts = _split(docs.sample(_SAMPLE_SHARE, seed=0)).groupBy("digest").count()
+    hot = counts.where(F.col("count") >= HOT_COPIES * _SAMPLE_SHARE)
+    hot = materialize(hot.orderBy(F.desc("count"), "digest").limit(_MAX_HOT_LINES), "hot_lines")
+    lines = _split(docs).withColumn("partition", F.spark_partition_id())
+    lines = lines.join(F.broadcast(hot), "digest", "left")
+    lines = lines.withColumn("salt", F.when(F.isnotnull("count"), F.col("partition")))
+    # This also leaves every file in order of length, so a wave reads little but its own lines.
+    copies = "OVER (PARTITION BY length, digest, salt ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    first = F.expr(f"IF(row_number() {copies} > 1, first(place) {copies}, NULL)")
+    return lines.withColumn("first", first).selectExpr(
+        "IF(first IS NULL, monotonically_increasing_id(), NULL) AS id",
+        "place",
+        "first",
+        "length",
+        "IF(first IS NULL, line, NULL) AS line",
+    )
+
+
+def _waves(lines: DataFrame, reach: Reach) -> Iterator[tuple[DataFrame, int]]:
+    """The lines in ranges of lengths, and the characters in each. Every alike pair lies in one."""
     census = sorted(lines.groupBy("length").agg(F.sum("length")).collect())
     lengths, chars = np.array(census or [(0, 0)]).T
     wave_chars = max(WAVE_CHARS, chars.sum() // _MAX_WAVES + 1)
     for start, stop in runs(np.cumsum(chars) // wave_chars):
         longest = reach.longest_partner(int(lengths[stop - 1]))
+        wave = lines.where(F.col("length").between(int(lengths[start]), longest))
         stop = lengths.searchsorted(longest, "right")
-        yield int(lengths[start]), longest, int(chars[start:stop].sum())
+        yield wave.selectExpr("id", "line AS text"), int(chars[start:stop].sum())
 
 
-def _earlier_partners(lines: DataFrame, reach: Reach, block_lines: int) -> DataFrame:
+def _earlier_partners(
+    lines: DataFrame, texts: DataFrame, reach: Reach, block_lines: int
+) -> DataFrame:
     """`(rank, partner, distance)` for each distinct line that has an earlier one within reach.
 
-    Lines first look within one block of their main group, which settles a large family of variants
-    at nearly linear cost. Those that find nothing there visit the members of all their groups.
+    The lines of a large home first look within one block of it, which settles a family of variants
+    at nearly linear cost. All that are left visit the members of all their groups.
     """
-    spark, texts = lines.sparkSession, lines.select("rank", "line")
-    members = lines.selectExpr("rank", "inline(groups)")
-
-    def blocks_of(side: DataFrame) -> DataFrame:
-        return _blocks(materialize(join(side, texts, "rank"), "side"), block_lines)
-
-    def at_home() -> DataFrame:
-        homes = materialize(_homes(members, members), "homes")
-        homes = having_key(homes, homes.groupBy("home").count().where("count > 1"), "home")
-        return _compare(blocks_of(homes).selectExpr("lines AS hosts"), reach)
-
-    def tiles_of(*sides: DataFrame) -> DataFrame:
-        visitors, hosts = (computed(spark, "blocks", partial(blocks_of, side)) for side in sides)
-        hosts = hosts.selectExpr("home", "block AS host_block", "lines AS hosts")
-        return join_exploded(visitors, hosts, "home")
-
-    found = computed(spark, "found", at_home)
-    members = flag_key(members, found, "rank", into="is_settled")
+    families = lines.where(F.col("home_size") > min(_SMALL_GROUP, block_lines))
+    seats = join(families, _blocks(families, block_lines, "blocks"), "home").selectExpr(
+        "xxhash64(home, pmod(xxhash64(rank), blocks)) AS tile",
+        "id",
+        "rank",
+        "true AS is_visitor",
+        "true AS is_host",
+    )
+    found = materialize(_compare(seats, sieve(texts, families, "id"), reach), "found")
+    members = flag_key(lines, found, "rank", into="is_settled")
+    members = members.selectExpr("id", "rank", "length", "is_settled", "inline(groups)")
     members = materialize(_still_open(members), "open")
     crowded = members.where(F.col("size") > block_lines)
     if not crowded.isEmpty():
@@ -168,23 +200,16 @@ def _earlier_partners(lines: DataFrame, reach: Reach, block_lines: int) -> DataF
 
     # Visitors with one home travel together, and meet a host once however many keys they share.
     visits = members.where("is_visitor")
-    homes = materialize(_homes(visits, members), "homes")
-    visits = join(visits, homes, "rank").groupBy("home", "key")
+    home = F.expr("max(struct((size - 1) * weight AS evidence, key)).key AS home")
+    homes = materialize(visits.groupBy("rank", "id", "length").agg(home), "homes")
+    visits = join(visits, homes.select("rank", "home"), "rank").groupBy("home", "key")
     visits = visits.agg(F.max("rank").alias("latest"), F.max("is_segment").alias("has_segment"))
     hosts = join_exploded(visits, members, "key")
-    hosts = hosts.where("rank < latest AND (is_segment OR has_segment)").select("home", "rank")
-    tiles = computed(spark, "tiles", partial(tiles_of, homes, hosts.distinct()))
-    tiles = tiles.repartition("home", "block", "host_block")
-    found = found.union(_compare(tiles.selectExpr("hosts", "lines AS visitors"), reach))
-    best = found.groupBy("rank").agg(F.min(F.struct("partner", "distance")).alias("best"))
-    return materialize(best.select("rank", "best.*"), "partners")
-
-
-def _homes(chosen: DataFrame, members: DataFrame) -> DataFrame:
-    """For each chosen line, the key of its group with the most evidence of likeness as `home`."""
-    others = members.groupBy("key").agg((F.count("*") - 1).alias("others"))
-    home = F.expr("max(struct(others * weight AS evidence, key)).key AS home")
-    return join(chosen, others, "key").groupBy("rank").agg(home)
+    hosts = hosts.where("rank < latest AND (is_segment OR has_segment)").select(homes.columns)
+    seats = _seats(homes, materialize(hosts.distinct(), "hosts"), block_lines)
+    found = found.union(_compare(seats, texts, reach)).groupBy("rank")
+    distance = F.min_by("distance", "partner").alias("distance")
+    return found.agg(F.min("partner").alias("partner"), distance)
 
 
 def _still_open(members: DataFrame) -> DataFrame:
@@ -208,11 +233,12 @@ def _narrower_keys(members: DataFrame, texts: DataFrame, reach: Reach) -> DataFr
     """
 
     def describe(lines: list[str], count_of: CountOf) -> tuple:
-        edits = np.array([reach.edits(reach.longest_partner(len(line))) for line in lines])
+        edits = reach.edits(np.array([reach.longest_partner(len(line)) for line in lines]))
         origins, grams = rarest_grams(lines, count_of, edits)
         return origins, {"gram": grams.view(np.int64)}
 
-    lines = materialize(having_key(texts, members, "rank"), "crowded")
+    lines = join(texts, members.select("id", "rank").distinct(), "id").select("rank", "line")
+    lines = materialize(lines, "crowded")
     grams = map_with_corpus_counts(
         lines.toDF("doc_id", "text"), lambda texts: distinct_grams(texts)[1], describe, "gram long"
     )
@@ -227,58 +253,82 @@ def _narrower_keys(members: DataFrame, texts: DataFrame, reach: Reach) -> DataFr
     grams = having_key(grams, having_key(grams, helped, "rank"), "gram")
     split = join_exploded(having_key(members, members.where("is_helped"), "key"), grams, "rank")
     split = split.withColumns({"key": F.xxhash64("key", "gram"), "is_settled": ~F.col("is_helped")})
-    columns = "key", "rank", "is_segment", "weight", "is_settled"
+    columns = "key", "id", "rank", "length", "is_segment", "weight", "is_settled"
     entries = materialize(whole.select(*columns).union(split.select(*columns)), "entries")
     return materialize(_still_open(entries), "narrowed")
 
 
-def _blocks(members: DataFrame, block_lines: int) -> DataFrame:
-    """Deal each home's members into lists of bounded size, each in order of rank."""
-    load = F.sum(F.greatest(F.length("line") / _LONG_LINE, F.lit(1)))
-    sizes = members.groupBy("home").agg(F.ceil(load / block_lines).alias("blocks"))
-    dealt = join(members, sizes, "home").withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
-    lines = F.sort_array(F.collect_list(F.struct("rank", "line")))
-    return dealt.groupBy("home", "block").agg(lines.alias("lines"))
+def _blocks(side: DataFrame, block_lines: int, into: str) -> DataFrame:
+    """For each home, how many blocks its lines on this side fill."""
+    load = F.sum(F.greatest(F.col("length") / _LONG_LINE, F.lit(1)))
+    return side.groupBy("home").agg(F.ceil(load / block_lines).alias(into))
 
 
-def _compare(tiles: DataFrame, reach: Reach) -> DataFrame:
-    """Match `visitors` with `hosts`. Without such a column, the hosts visit each other."""
-    schema = pa.schema({"rank": pa.int64(), "partner": pa.int64(), "distance": pa.int32()})
+def _seats(visitors: DataFrame, hosts: DataFrame, block_lines: int) -> DataFrame:
+    """Seat each block of a home's visitors with each block of its hosts, as one `tile`."""
+    rows, columns = _blocks(visitors, block_lines, "row"), _blocks(hosts, block_lines, "column")
+    grids = materialize(rows.join(columns, "home"), "grids")
 
-    def sketched(block: pa.ListScalar) -> list[tuple]:
-        ranks, lines = (field.to_pylist() for field in block.values.flatten())
-        return list(zip(ranks, lines, map(reach.edits, map(len, lines)), map(sketch, lines)))
+    def seated(side: DataFrame, own: str, visited: str) -> DataFrame:
+        side = join(side, grids, "home").withColumn(own, F.pmod(F.xxhash64("rank"), own) + 1)
+        side = side.withColumn(visited, F.explode(F.sequence(F.lit(1), visited)))
+        roles = F.lit(own == "row").alias("is_visitor"), F.lit(own == "column").alias("is_host")
+        return side.select(F.xxhash64(*grids.columns).alias("tile"), "id", "rank", *roles)
 
-    def matches(batch: pa.RecordBatch) -> Iterator[dict]:
-        for blocks in zip(*batch.columns):
-            hosts, *visitors = map(sketched, blocks)
-            for visitor in visitors[0] if visitors else hosts:
-                if match := _first_match(visitor, hosts):
-                    yield match
+    return seated(visitors, "row", "column").union(seated(hosts, "column", "row"))
 
-    return tiles.mapInArrow(
-        lambda batches: (pa.RecordBatch.from_pylist(list(matches(b)), schema) for b in batches),
-        "rank long, partner long, distance int",
-    )
+
+def _compare(seats: DataFrame, texts: DataFrame, reach: Reach) -> DataFrame:
+    """The `first_matches` within every tile. Only here do the lines join their numbers."""
+
+    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            lines = Lines(rows["line"].to_numpy(zero_copy_only=False))
+            columns = (rows[name] for name in ("tile", "is_visitor", "is_host"))
+            seating = (column.to_numpy(zero_copy_only=False) for column in columns)
+            visitors, hosts, distances = first_matches(lines, reach.edits(lines.lengths), *seating)
+            pairs = {"rank": rows["rank"].take(visitors), "partner": rows["rank"].take(hosts)}
+            yield pa.record_batch(pairs | {"distance": distances.astype(np.int32)})
+
+    tiles = join_exploded(seats, texts.select("id", "line"), "id").drop("id").repartition("tile")
+    in_order = tiles.sortWithinPartitions("tile", "rank", "is_host")
+    return in_order.mapInArrow(matches, "rank long, partner long, distance int")
 
 
-def _first_match(visitor: tuple, hosts: list[tuple]) -> dict | None:
-    rank, line, edits, bits = visitor
-    for host_rank, host_line, host_edits, host_bits in hosts:
-        if host_rank >= rank:
-            break
-        max_edits = max(edits, host_edits)
-        if (bits ^ host_bits).bit_count() <= SKETCH_BITS_PER_EDIT * max_edits:
-            if (distance := distance_within(line, host_line, max_edits)) is not None:
-                return {"rank": rank, "partner": host_rank, "distance": distance}
-    return None
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows again, in slices of bounded size that end where a tile does."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        starts = run_borders(rows["tile"].to_numpy())[:-1]
+        filled = offsets(pc.binary_length(rows["line"]).to_numpy())[starts[:-1]]
+        for first, last in runs(filled // _SLICE_BYTES):
+            yield rows[starts[first] : starts[last]]
+        unfinished = [rows[starts[-1] :]]
+    yield from unfinished
 
 
 def _split(docs: DataFrame) -> DataFrame:
-    """The stripped lines that are not blank, each with its `place` and `digest`."""
-    texts = docs.select(document_key().alias("doc"), F.make_valid_utf8("text").alias("text"))
-    lines = texts.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    line = F.btrim("line", F.lit(_WHITE_SPACE)).alias("line")
-    lines = lines.where(F.col("line").rlike(f"[^{_WHITE_SPACE}]"))
-    lines = lines.select(F.struct("doc", "line_no").alias("place"), line)
-    return lines.withColumn("digest", F.unhex(F.md5("line")))
+    """The stripped lines that are not blank, each with its `place`, `digest` and `length`."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
+                stripped = [line.strip() for text in texts for line in text.split("\n")]
+                owners, numbers = counted(np.array([text.count("\n") + 1 for text in texts]))
+                lengths = np.fromiter(map(len, stripped), np.int32)
+                lines, kept = [line.encode() for line in stripped if line], np.flatnonzero(lengths)
+                columns = {
+                    "doc": batch["doc"][rows].take(owners[kept]),
+                    "line_no": numbers[kept].astype(np.int32),
+                    "doc_chars": np.bincount(owners, lengths).astype(np.int64)[owners[kept]],
+                    "digest": pa.array(map(xxh3_128_digest, lines), pa.binary()),
+                    "length": lengths[kept],
+                    "line": pa.array(lines, pa.binary()).view(pa.string()),
+                }
+                yield pa.record_batch(columns)
+
+    place = "doc struct<doc_id: long, hash: long>, line_no int, doc_chars long"
+    texts = docs.select(document_key().alias("doc"), utf8().alias("text"))
+    lines = texts.mapInArrow(split, f"{place}, digest binary, length int, line string")
+    return lines.selectExpr("struct(doc, line_no, doc_chars) AS place", "digest", "length", "line")

@@ -1,79 +1,77 @@
-"""The filter and the verifier of a segment-partition edit join (Li, Deng, Wang and Feng 2011).
+"""The index keys of a segment-partition edit join (Li, Deng, Wang and Feng 2011).
 
 Cut a line into `max_edits + 1` segments, and `max_edits` edits must leave one of them whole. So
 lines are indexed by their segments, and look each other up by the few substrings that could be one.
 
 The number of those substrings grows with the cube of the threshold. Where the threshold grows with
-the length, each segment therefore stands for itself by its minimizer, the gram with the least hash
-(Schleimer, Wilkerson and Aiken 2003). A line that holds the segment has that minimizer too.
+the length, each segment therefore stands for itself by its minimizer, a gram chosen by content
+alone (Schleimer, Wilkerson and Aiken 2003). A line that holds the segment has that minimizer too.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-from concordat.llm.batches import code_points, offsets, run_borders, scramble
-
-# One edit takes at most three runs of three characters out of a line and puts three in.
-SKETCH_BITS_PER_EDIT = 6
+from concordat.llm.batches import code_points, counted, offsets, run_borders, scramble
+from concordat.llm.key_groups import CONTEXT_CHARS, PROBE, Keys
 
 GRAM_CHARS = 4
 
 _BASE = 0x9E3779B97F4A7C15
-_MINIMIZER_CHARS = 16
+_SEED_CHARS = 4
 
 
 class Reach(NamedTuple):
-    """How many edits apart two lines of at least `min_length` characters may be."""
+    """How far apart lines may be: an edit per `chars_per_edit` up to `max_edits`, or a share."""
 
     max_edits: int
     edit_percent: int
-    min_length: int
+    chars_per_edit: int
 
-    def edits(self, length: int) -> int:
+    def edits(self, length: int | np.ndarray) -> int | np.ndarray:
         """The threshold of a pair whose longer line has this length."""
-        return max(self.max_edits, length * self.edit_percent // 100)
+        few = np.minimum(self.max_edits, length // self.chars_per_edit)
+        return np.maximum(few, length * self.edit_percent // 100)
 
     def longest_partner(self, length: int) -> int:
         """A length that no line within reach of a line of this length exceeds."""
         return max(length + self.max_edits, length * 100 // (100 - self.edit_percent))
 
 
-def line_keys(lines: Sequence[str], reach: Reach) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line numbers, keys and which of them are segments.
-
-    Of two lines within reach, one has a segment that is among the keys of the other.
-    """
+def line_keys(lines: Sequence[str], reach: Reach) -> Keys:
+    """Keys such that, of two lines within reach, one has a segment that the other's stand for."""
     lengths = np.array([len(line) for line in lines], np.int64)
     edits = lengths * reach.edit_percent // 100
     is_long = edits > reach.max_edits
 
     short = np.flatnonzero(~is_long)
-    keys = segment_keys([lines[row] for row in short], reach.max_edits, reach.min_length)
-    rows, steps = np.nonzero(keys)
-    found = [(short[rows], keys[rows, steps], steps <= reach.max_edits)]
+    numbers, *rest = _segment_keys([lines[row] for row in short], reach)
+    found = [(short[numbers], *rest)]
 
     may_probe = lengths * reach.edit_percent // (100 - reach.edit_percent) > reach.max_edits
-    for band in _length_bands(reach.min_length, lengths.max(initial=0)):
+    minimizers = cache(_Minimizers)
+    for band in _length_bands(int((lengths - edits).min()), int(lengths.max())):
         probes = may_probe & (band.start <= lengths) & (lengths < band.stop)
         is_indexed = is_long & (band.start <= lengths) & (lengths - edits < band.stop)
         if len(rows := np.flatnonzero(probes | is_indexed)):
-            numbers, *rest = _band_keys([lines[row] for row in rows], band, reach)
+            numbers, *rest = _band_keys([lines[row] for row in rows], band, reach, minimizers)
             found.append((rows[numbers], *rest))
-    return tuple(map(np.concatenate, zip(*found)))
+    return Keys(*map(np.concatenate, zip(*found)))
 
 
 def _length_bands(shortest: int, longest: int) -> Iterator[range]:
-    while shortest <= longest:
-        yield (band := range(shortest, shortest + shortest // 8 + 1))
-        shortest = band.stop
+    band = range(1, 2)
+    while band.start <= longest:
+        if band.stop > shortest:
+            yield band
+        band = range(band.stop, band.stop + band.stop // 8 + 1)
 
 
-def _band_keys(lines: list[str], band: range, reach: Reach) -> tuple:
+def _band_keys(lines: list[str], band: range, reach: Reach, minimizers: Callable) -> Keys:
     """The `line_keys` by which lines with a length in the band find those that are no shorter.
 
     A key is a minimizer with the band and a cell, its rough place. A line in the band has one for
@@ -83,56 +81,83 @@ def _band_keys(lines: list[str], band: range, reach: Reach) -> tuple:
     cell_chars = reach.edits(band.stop) + 1
     borders = offsets([len(line) for line in lines])
     lengths = np.diff(borders)
-    hashes, least = _minimizers(code_points("".join(lines)), window)
+    grams = minimizers("".join(lines), window)
 
     # Each minimizer is taken at the first window of its line that has it.
-    is_first = np.ones(len(least), bool)
-    is_first[1:] = least[1:] != least[:-1]
+    is_first = np.ones(len(grams.offsets), bool)
+    is_first[1:] = grams.offsets[1:] + 1 != grams.offsets[:-1]
     is_first[borders[:-1]] = True
-    is_first &= np.repeat(lengths < band.stop, lengths)[: len(least)]
+    is_first &= np.repeat(lengths < band.stop, lengths)[: len(is_first)]
     is_first[(borders[1:-1, None] - np.arange(1, window)).ravel()] = False
-    probes = least[np.flatnonzero(is_first)]
+    probes = np.flatnonzero(is_first)
+    probes += grams.offsets.take(probes)
     probers = np.repeat(np.arange(len(lines)), np.diff(probes.searchsorted(borders)))
 
     limits = lengths * reach.edit_percent // 100
-    numbers, segment = _counted(np.where(limits > reach.max_edits, limits + 1, 0))
+    numbers, segment = counted(np.where(limits > reach.max_edits, limits + 1, 0))
     length, edits = lengths[numbers], limits[numbers]
-    chosen = least[borders[numbers] + length * segment // (edits + 1)]
+    starts = borders[numbers] + length * segment // (edits + 1)
+    chosen, role = starts + grams.offsets[starts], 1 + grams.margin - grams.offsets[starts]
     # As in `probe_plan`, at most `segment` edits lie to the left, and the rest to the right.
     place, spare = chosen - borders[numbers], edits - segment
     first = (place + np.maximum(-segment, band.start - length - spare)) // cell_chars
     last = (place + np.minimum(segment, np.minimum(band[-1] - length, 0) + spare)) // cell_chars
-    rows, steps = _counted((last - first + 1).clip(min=0))
+    rows, steps = counted((last - first + 1).clip(min=0))
     cells = first[rows] + steps
 
     # In its own cell, a segment has the key of one of its line's probes, and is listed once.
     is_own = (length < band.stop)[rows] & (cells == (place // cell_chars)[rows])
-    is_segment = np.arange(len(probes) + np.count_nonzero(~is_own)) >= len(probes)
-    is_segment[probes.searchsorted(chosen[rows[is_own]])] = True
+    roles = np.append(np.full(len(probes), PROBE), role[rows[~is_own]])
+    roles[probes.searchsorted(chosen[rows[is_own]])] = role[rows[is_own]]
     rows = rows[~is_own]
     cells = np.append((probes - borders[probers]) // cell_chars, cells[~is_own])
-    names = (cells + (band.start << 32)).view(np.uint64)
-    keys = scramble(hashes[np.append(probes, chosen[rows])] + names)
-    return np.append(probers, numbers[rows]), keys, is_segment
+    names, places = (cells + (band.start << 32)).view(np.uint64), np.append(probes, chosen[rows])
+    hashes = scramble(grams.hashes(places) + names)
+    contexts = grams.contexts(places) if grams.margin else _more_bits(hashes)
+    return Keys(np.append(probers, numbers[rows]), hashes, contexts, roles)
 
 
-def _counted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each `(i, j)` with `0 <= j < counts[i]`."""
-    owners = np.repeat(np.arange(len(counts)), counts)
-    return owners, np.arange(len(owners)) - offsets(counts)[owners]
+class _Minimizers:
+    """For each window of a text, the `offsets` at which its gram begins: from 0 to `margin`.
 
+    The gram is picked by where the window's least short seed lies, modulo the number of grams. So
+    neighbouring windows agree more often than on a least gram (Groot Koerkamp and Pibiri 2024).
+    """
 
-def _minimizers(points: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the gram at each place, and the place of the least gram within each window."""
-    gram_chars = min(window, _MINIMIZER_CHARS)
-    hashes = points.astype(np.uint64)
-    for covered, step in _doublings(gram_chars):
-        hashes = hashes[:-step] * np.uint64(pow(_BASE, covered, 1 << 64)) + hashes[step:]
-    hashes *= np.uint64(_BASE)
-    least = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
-    for _, step in _doublings(window - gram_chars + 1):
-        least = np.minimum(least[:-step], least[step:])
-    return hashes, least.view(np.int64) & 0xFFFFFFFF
+    def __init__(self, text: str, window: int):
+        self.margin = CONTEXT_CHARS if window >= CONTEXT_CHARS + _SEED_CHARS else 0
+        self.size = size = window - self.margin
+        self.seed_chars = min(size, _SEED_CHARS + (size - _SEED_CHARS) % (self.margin + 1))
+        self.seeds = mixed = code_points(text) * np.uint32(0x85EBCA6B)
+        for covered, step in _doublings(self.seed_chars):
+            factor = np.uint32(pow(_BASE, covered, 1 << 32))
+            self.seeds = self.seeds[:-step] * factor + self.seeds[step:]
+        # The lowest byte tells where in its run the least seed lies.
+        least = self.seeds & np.uint32(0xFFFFFF00)
+        for _, step in _doublings(window - self.seed_chars + 1):
+            least = np.minimum(least[:-step], least[step:] + np.uint32(step))
+        least = least.astype(np.uint8)
+        self.offsets = least - least // (self.margin + 1) * (self.margin + 1)
+        self.signs = np.pad((mixed >> 30).astype(np.uint16), CONTEXT_CHARS)
+        for _, step in _doublings(CONTEXT_CHARS):
+            self.signs = self.signs[:-step] | self.signs[step:] << 2 * step
+
+    def hashes(self, places: np.ndarray) -> np.ndarray:
+        """A hash of the gram at each place."""
+        hashes, last = np.zeros(len(places), np.uint64), self.size - self.seed_chars
+        for offset in (*range(0, last, self.seed_chars), last):
+            hashes = (hashes + self.seeds[offset:].take(places)) * np.uint64(0xBF58476D1CE4E5B9)
+        return hashes
+
+    def contexts(self, places: np.ndarray) -> np.ndarray:
+        """Two bits of each character around the gram at each place, the first one lowest."""
+        after = self.signs[self.size + CONTEXT_CHARS :].take(places).astype(np.int64)
+        return after << 2 * CONTEXT_CHARS | self.signs.take(places)
+
+
+def _more_bits(hashes: np.ndarray) -> np.ndarray:
+    """What stands in for the context of keys that are whole segments."""
+    return (hashes >> 27).view(np.int64) & (1 << 2 * CONTEXT_CHARS) - 1
 
 
 def _doublings(size: int) -> Iterator[tuple[int, int]]:
@@ -141,39 +166,32 @@ def _doublings(size: int) -> Iterator[tuple[int, int]]:
         yield 1 << power, min(1 << power, size - (1 << power))
 
 
-def probe_plan(max_edits: int) -> list[tuple[int, int, int]]:
-    """Each `(shorter_by, segment, shift)` that a line looks up; its own segments come first.
+def probe_plan(edits: int) -> list[tuple[int, int, int]]:
+    """Each `(longer_by, segment, shift)` that a line looks up among lines with this threshold.
 
-    A line probes the lines that are up to `max_edits` shorter. Some segment `i` of theirs has at
-    most `i` edits to its left and the rest to its right, which limits how far it can be shifted.
+    Some segment `i` of the longer line has at most `i` edits to its left and the rest to its right,
+    which limits how far it can be shifted.
     """
-    probes = [
-        (shorter_by, segment, shift)
-        for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
+    return [
+        (longer_by, segment, shift)
+        for longer_by in range(edits + 1)
+        for segment in range(edits + 1)
         for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment
+        if abs(longer_by + shift) <= edits - segment
     ]
-    return sorted(probes, key=lambda probe: (probe[0], probe[2] != 0))
 
 
-def segment_keys(lines: Sequence[str], max_edits: int, min_length: int) -> np.ndarray:
-    """For each line and step of the `probe_plan`, a hash of length, segment number and substring.
-
-    Lengths below `min_length` are not indexed and get 0, except that such a line has the hash of
-    its whole text in first place.
-    """
-    shorter_by, segment, shift = np.array(probe_plan(max_edits)).T
-    borders = offsets([len(line) for line in lines])
-    length = np.diff(borders)[:, None] - shorter_by
-    is_indexed = length >= min_length
-    starts = (length * segment // (max_edits + 1) + shift) * is_indexed + borders[:-1, None]
-    stops = (length * (segment + 1) // (max_edits + 1) + shift) * is_indexed + borders[:-1, None]
-    stops[:, 0] = np.where(is_indexed[:, 0], stops[:, 0], borders[1:])
-    is_indexed[:, 0] = True
-    hashes = _substring_hashes(code_points("".join(lines)), starts, stops)
-    index_names = scramble((length * (max_edits + 1) + segment).view(np.uint64))
-    return scramble(hashes + index_names) * is_indexed
+def _segment_keys(lines: Sequence[str], reach: Reach) -> Keys:
+    """The `line_keys` for thresholds up to `max_edits`: hashes of length, segment and substring."""
+    plans = [(edits, *step) for edits in range(reach.max_edits + 1) for step in probe_plan(edits)]
+    plans, borders = np.array(plans), offsets([len(line) for line in lines])
+    lengths = np.diff(borders)[:, None] + plans[:, 1]
+    numbers, steps = np.nonzero(reach.edits(lengths) == plans[:, 0])
+    (edits, longer_by, segment, shift), length = plans[steps].T, lengths[numbers, steps]
+    starts, stops = (borders[numbers] + length * (segment + n) // (edits + 1) for n in (0, 1))
+    hashes = _substring_hashes(code_points("".join(lines)), starts + shift, stops + shift)
+    hashes = scramble(hashes + scramble((length << 32 | segment).view(np.uint64)))
+    return Keys(numbers, hashes, _more_bits(hashes), np.where(longer_by | shift, PROBE, 1))
 
 
 def distinct_grams(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -214,59 +232,3 @@ def _substring_hashes(points: np.ndarray, starts: np.ndarray, stops: np.ndarray)
     for _ in range(5):
         inverse = inverse * (2 - power * inverse)
     return (sums[stops] - sums[starts]) * inverse
-
-
-def sketch(line: str) -> int:
-    """4,096 bits, each the parity of one class of the line's runs of three characters."""
-    points, factor = code_points(line), np.uint32(0x9E3779B1)
-    classes = ((points[:-2] * factor + points[1:-1]) * factor + points[2:]) * np.uint32(0x85EBCA6B)
-    counts = np.bincount(classes >> 20, minlength=1 << 12)
-    return int.from_bytes(np.packbits(counts.astype(np.uint8) & 1).tobytes())
-
-
-def distance_within(a: str, b: str, max_edits: int) -> int | None:
-    """The `banded_distance`, tried in narrow bands first, as close lines need no wide one."""
-    band = 128
-    while band < max_edits:
-        if (distance := banded_distance(a, b, band)) is not None:
-            return distance
-        band *= 8
-    return banded_distance(a, b, max_edits)
-
-
-def banded_distance(a: str, b: str, max_edits: int) -> int | None:
-    """The edit distance if it is at most `max_edits`, by Hyyrö's (2003) diagonal bit vectors.
-
-    Each column of the distance table is held as two words of `2 * max_edits + 1` bits, which mark
-    where it rises and falls. The band slides down one row per column.
-    """
-    if abs(len(a) - len(b)) > max_edits:
-        return None
-    for _ in ("heads", "tails"):
-        sizes = range(1, min(len(a), len(b)) + 1)
-        same = bisect_left(sizes, True, key=lambda size: a[:size] != b[:size])
-        a, b = a[same:][::-1], b[same:][::-1]
-
-    lowest_row = 1 << 2 * max_edits
-    band = 2 * lowest_row - 1
-    final_diagonal = 1 << max_edits + len(a) - len(b)
-    falls = (1 << max_edits) - 1
-    rises, distance = band ^ falls, abs(len(a) - len(b))
-    # Per character: the rows of the band that hold it, as of the column when it last entered.
-    rows_of: dict[str, tuple[int, int]] = {}
-    for column in range(-max_edits, len(b)):
-        if column + max_edits < len(a):
-            entering = a[column + max_edits]
-            rows, since = rows_of.get(entering, (0, column))
-            rows_of[entering] = rows >> column - since | lowest_row, column
-        if column < 0:
-            continue
-        rows, since = rows_of.get(b[column], (0, column))
-        matches = rows >> column - since
-        level = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
-        distance += not level & final_diagonal
-        if distance > max_edits:
-            return None
-        gains, losses = falls | ~(level | rises), level & rises
-        rises, falls = (losses | ~(level >> 1 | gains)) & band, level >> 1 & gains
-    return distance

@@ -1,46 +1,75 @@
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from concordat.llm import key_groups
 from concordat.llm import lines as line_dedup
+from concordat.llm.edit_distance import SKETCH_BITS_PER_EDIT, TOO_FAR, Lines
 from concordat.llm.lines import dedup_lines
-from concordat.llm.segments import (
-    SKETCH_BITS_PER_EDIT,
-    Reach,
-    banded_distance,
-    distance_within,
-    line_keys,
-    rarest_grams,
-    segment_keys,
-    sketch,
-)
+from concordat.llm.segments import Reach, line_keys, rarest_grams
 from tests.llm.corpora import DOCS, ODD_TEXTS, frame, levenshtein, odd_docs, prose, typo
 
-short_texts = st.text("abé", max_size=12)
+short_texts = st.text("abé", max_size=14)
 
 
-@given(short_texts, short_texts, st.integers(0, 5))
-@trials(max_examples=1500, deadline=None, database=None)
-def test_the_banded_distance_is_exact_within_its_band(a, b, max_edits):
-    distance = levenshtein(a, b)
-    assert banded_distance(a, b, max_edits) == (distance if distance <= max_edits else None)
+def banded_distances(cases):
+    """The distance of each `(a, b, limit)`, all computed together."""
+    lines, numbers = Lines([line for case in cases for line in case[:2]]), np.arange(len(cases))
+    limits = np.array([limit for _, _, limit in cases], int)
+    return lines.distances(2 * numbers, 2 * numbers + 1, limits).tolist()
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2, 4])
+def groups_by_bucket(texts, reach, shard_rows=2, buckets=1):
+    """For each bucket, the sizes of its groups by name."""
+    shards = pa.table({"id": range(len(texts)), "text": texts}).to_batches(shard_rows)
+    sent = pa.Table.from_batches(key_groups._send(partial(line_keys, reach=reach), buckets, shards))
+    received = (sent.filter(sent["bucket"].to_numpy() == n) for n in np.unique(sent["bucket"]))
+    return [Counter(key_groups._meet(bucket)[0].tolist()) for bucket in received]
+
+
+@given(st.lists(st.tuples(short_texts, short_texts, st.integers(0, 11)), max_size=8))
+@trials(max_examples=600, deadline=None, database=None)
+def test_the_banded_distance_is_exact_within_its_band(cases):
+    exact = [(levenshtein(a, b), limit) for a, b, limit in cases]
+    assert banded_distances(cases) == [n if n <= limit else TOO_FAR for n, limit in exact]
+
+
+def test_paths_along_either_edge_of_a_band_are_found():
+    body, cases, expected = "".join(map(chr, range(300, 700))), [], []
+    for edits in (8, 9, 10, 20, 21, 41, 42, 84, 85, 170):
+        for before in (0, edits // 3, edits // 2, edits - edits // 2, edits):
+            pair = "<" * before + body, body + ">" * (edits - before)
+            cases += [(*pair, edits), (*pair, edits - 1)]
+            expected += [edits, TOO_FAR]
+    assert banded_distances(cases) == expected
+
+
+@pytest.mark.parametrize("max_edits", [1, 2, 4])
 def test_the_filters_pass_every_pair_within_reach(max_edits):
-    rng = random.Random(max_edits)
+    rng, reach = random.Random(max_edits), Reach(max_edits, 0, 3)
     for _ in range(1500):
-        line = edited = "".join(rng.choices("abcé\U0001f9ec", k=rng.randint(9, 40)))
-        for _ in range(max_edits):
+        line = edited = "".join(rng.choices("abcé\U0001f9ec", k=rng.randint(3, 40)))
+        for _ in range(edits := reach.edits(len(line))):
             edited = typo(rng, edited)
-        shorter, longer = segment_keys(sorted([line, edited], key=len), max_edits, 5)
-        assert set(shorter[: max_edits + 1]) & set(longer)
-        assert (sketch(line) ^ sketch(edited)).bit_count() <= SKETCH_BITS_PER_EDIT * max_edits
+        assert any(groups_by_bucket([line, edited], reach))
+        one, other = Lines([line, edited]).sketches()
+        assert np.bitwise_count(one ^ other).sum() <= SKETCH_BITS_PER_EDIT * edits
+
+
+def test_lines_that_share_a_segment_do_not_meet_in_one_task():
+    # The order numbers are made up. Only the last shard has too few of them to call a key hot.
+    texts = [f"Thanks for your order number {n:012d}" for n in range(20_005)]
+    sizes = groups_by_bucket(texts, Reach(2, 5, 10), shard_rows=2_000, buckets=50)
+    assert max(max(size.values(), default=0) for size in sizes) <= 2_000
+    assert max(sum(sizes, Counter()).values()) == len(texts)
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 4])
@@ -63,12 +92,14 @@ def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
     texts = [f"Thank you for your order, whose tracking code is {code}" for code in codes]
     compare, visits = line_dedup._compare, []
 
-    def counting(tiles, max_edits):
-        if "visitors" in tiles.columns:
-            visits.append(tiles.selectExpr("sum(size(hosts) * size(visitors))").first()[0])
-        return compare(tiles, max_edits)
+    def counting(seats, *rest):
+        tiles = seats.where("is_visitor <> is_host").groupBy("tile")
+        pairs = tiles.agg(F.expr("count_if(is_visitor) * count_if(is_host)"))
+        visits.extend(count for _, count in pairs.collect())
+        return compare(seats, *rest)
 
     monkeypatch.setattr(line_dedup, "_compare", counting)
+    monkeypatch.setattr(key_groups, "HOT_ENTRIES", 500)
     emptied = dedup_lines(frame(spark, texts), block_lines=100).where("text = ''").collect()
     originals = {row.doc_id: row.removed_lines[0].like_doc_id for row in emptied}
     assert originals == {2000 + number: number for number in range(40)}
@@ -76,7 +107,9 @@ def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("max_edits, block_lines", [(2, 1000), (3, 4)])
-def test_removals_equal_brute_force(spark, max_edits, block_lines):
+def test_removals_equal_brute_force(spark, monkeypatch, max_edits, block_lines):
+    monkeypatch.setattr(line_dedup, "_SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(line_dedup, "HOT_COPIES", block_lines // 2)
     rng = random.Random(max_edits)
     pool = [prose(rng, rng.randint(1, 5)) for _ in range(40)]
     pool += [f"page footer number {rng.randrange(10**5)}" for _ in range(30)]
@@ -86,11 +119,11 @@ def test_removals_equal_brute_force(spark, max_edits, block_lines):
 
     def distance(a, b):
         a, b = a.strip(), b.strip()
-        if min(len(a), len(b)) < 12 or abs(len(a) - len(b)) > max_edits:
-            return 0 if a and a == b else max_edits + 1
-        return levenshtein(a, b)
+        limit = min(max_edits, max(len(a), len(b)) // 5)
+        is_alike = a and abs(len(a) - len(b)) <= limit and levenshtein(a, b) <= limit
+        return levenshtein(a, b) if is_alike else max_edits + 1
 
-    result = dedup_lines(frame(spark, texts), max_edits, 12, block_lines=block_lines)
+    result = dedup_lines(frame(spark, texts), max_edits, 5, block_lines=block_lines)
     seen, distances = [], set()
     for row in sorted(result.collect()):
         lines, kept = texts[row.doc_id].split("\n"), []
@@ -106,34 +139,36 @@ def test_removals_equal_brute_force(spark, max_edits, block_lines):
     assert distances == set(range(max_edits + 1))
 
 
-def test_a_long_line_with_one_word_replaced_is_removed(spark):
+def test_the_threshold_grows_from_one_typo_to_whole_words(spark):
     rng = random.Random(0)
     head, tail = prose(rng, 30), prose(rng, 30)
     texts = [f"{head} winter {tail}", f"{head} autumn {tail}"]
     texts += ["It was a long and cold winter", "It was a long and cold autumn"]
+    texts += ["Page 1", "Page 2", "Back to the top", "Back to the tap!", "Bak to the top"]
     rows = sorted(dedup_lines(frame(spark, texts)).collect())
-    assert [row.text for row in rows] == [texts[0], "", *texts[2:]]
+    assert [row.text for row in rows] == [texts[0], "", *texts[2:-1], ""]
     assert rows[1].removed_lines == [(0, 0, 0, levenshtein("winter", "autumn"))]
 
 
-@pytest.mark.parametrize("reach", [Reach(2, 5, 20), Reach(0, 10, 5), Reach(3, 30, 12)])
+@pytest.mark.parametrize(
+    "reach", [Reach(2, 5, 10), Reach(0, 10, 5), Reach(3, 30, 4), Reach(1, 2, 9)]
+)
 def test_keys_meet_at_the_threshold_of_every_length(reach):
     rng = random.Random(0)
-    for length in [*range(reach.min_length + 8, 420), 1000, 5000] * 3:
+    for length in [*range(10, 420), 1000, 5000] * 3:
         line = edited = "".join(rng.choices(rng.choice(["ab", "abcdefé\U0001f9ec"]), k=length))
         edits, kinds = reach.edits(length), rng.choice([[""], ["?"], ["", "?", "+"]])
         # Each edit damages another segment, so that only one stays whole.
         for part in sorted(rng.sample(range(edits + 1), edits), reverse=True):
             place, kind = length * part // (edits + 1) + 1, rng.choice(kinds)
             edited = edited[:place] + kind + edited[place + (kind != "+") :]
-        numbers, keys, is_segment = line_keys([line, edited], reach)
-        assert set(keys[numbers == 0]) & set(keys[numbers == 1]) & set(keys[is_segment])
+        assert any(groups_by_bucket([line, edited], reach))
 
 
 def test_a_distance_beyond_the_first_band():
     line = prose(random.Random(0), 1000)[:4000]
     edited = "".join("?" if place % 20 == 0 else char for place, char in enumerate(line))
-    assert [distance_within(line, edited, edits) for edits in (199, 200)] == [None, 200]
+    assert banded_distances([(line, edited, 199), (line, edited, 200)]) == [TOO_FAR, 200]
 
 
 @pytest.mark.parametrize("block_lines, wave_chars", [(1000, 1 << 20), (3, 5000)])
@@ -147,13 +182,11 @@ def test_removals_of_long_lines_equal_brute_force(spark, monkeypatch, block_line
         lines.append(line)
     rng.shuffle(lines)
 
-    def distance(a, b):
-        return banded_distance(a, b, max(2, len(a) // 20, len(b) // 20))
-
     monkeypatch.setattr(line_dedup, "WAVE_CHARS", wave_chars)
     rows = sorted(dedup_lines(frame(spark, lines), block_lines=block_lines).collect())
     for row, line in zip(rows, lines, strict=True):
-        is_new = all(distance(line, earlier) is None for earlier in lines[: row.doc_id])
+        cases = [(line, old, max(40, len(line), len(old)) // 20) for old in lines[: row.doc_id]]
+        is_new = set(banded_distances(cases)) <= {TOO_FAR}
         assert row.text == (line if is_new else "")
         for _, like_doc_id, _, edits in row.removed_lines:
             assert like_doc_id < row.doc_id and levenshtein(line, lines[like_doc_id]) == edits
@@ -172,5 +205,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert Counter(row[:2] for row in rows) == Counter([*expected, (30, "\nnew")])
 
 
+def test_a_hot_line_stays_once_even_if_its_first_document_is_repeated(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HOT_COPIES", 100)
+    docs = spark.range(6_000, numPartitions=4).selectExpr("id % 3000 doc_id", "'Home\\nHome' text")
+    kept = dedup_lines(docs).where("text <> ''").select("doc_id", "text")
+    assert kept.collect() == [(0, "Home")] * 2
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], DOCS)).collect() == []
