@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+TAG = "SPDX-License-Identifier:"
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -57,25 +59,30 @@ def standard_notices() -> list[tuple[str, str]]:
     notices = [
         ("MIT", _MIT),
         ("MIT", "the MIT License"),
+        ("MIT", "MIT License"),
         ("ISC", _ISC),
         ("ISC", "the ISC License"),
+        ("ISC", "ISC License"),
         ("BSD-2-Clause", _BSD_2),
         ("BSD-2-Clause", "BSD 2-Clause License"),
         ("BSD-3-Clause", _BSD_3),
         ("BSD-3-Clause", "BSD 3-Clause License"),
         ("Apache-2.0", _APACHE),
         ("Apache-2.0", "Apache License, Version 2.0"),
+        ("Apache-2.0", "Apache License 2.0"),
         ("MPL-2.0", _MOZILLA),
         ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+        ("MPL-2.0", "Mozilla Public License 2.0"),
         ("Unlicense", _UNLICENSE),
         ("CC0-1.0", "CC0 1.0 Universal"),
         ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ]
     for license_id, (name, version) in _GNU_LICENSES.items():
         notices.append((f"{license_id}-or-later", _GNU_HEADER.format(name=name, version=version)))
-        notices.append((f"{license_id}-or-later", f"{name}, version {version} or later"))
+        for later in ("later", "any later version", "(at your option) any later version"):
+            notices.append((f"{license_id}-or-later", f"{name}, version {version} or {later}"))
         notices.append((f"{license_id}-only", f"{name}, version {version}"))
     for code, terms in _CREATIVE_COMMONS_TERMS.items():
         notices.append((f"CC-{code}-4.0", f"Creative Commons {terms} 4.0"))
         notices.append((f"CC-{code}-4.0", f"under CC {code} 4.0"))
-    return notices + [(known, f"SPDX-License-Identifier: {known}") for known in dict(notices)]
+    return notices + [(known, f"{TAG} {known}") for known in dict(notices)]

@@ -2,9 +2,9 @@
 
 A block of text that holds a notice compresses much better if the compressor already knows the
 notice. So candidate blocks are compressed with each template as a raw zstandard dictionary, and
-templates are ranked by the bytes they save. Each is then aligned with the block word by word, which
-confirms it or not, and shows exactly where the wording differs. A low gain rules nothing out: among
-long tokens, such as Chinese clauses or checksums, zstandard stores a block raw and nothing is saved.
+templates are ranked by the bytes they save. In that order they are aligned with their block word by
+word, which confirms them or not and shows exactly where the wording differs. The first confirmed
+one wins the words that it covers. One that fails leaves them to the next, so no notice is lost.
 
 Candidates are the blocks around anchors: word pairs from one more part of a template than it may
 have edits. However a notice is reworded within the tolerance, one of them stays whole.
@@ -27,23 +27,26 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from concordat.llm.batches import map_texts
-from concordat.llm.license_notices import standard_notices
+from concordat.llm.license_notices import TAG, standard_notices
 
 _NOTICES = """array<struct<license: string, start: long, end: long, gain: double,
     differences: array<struct<expected: string, found: string>>, is_denied: boolean>>"""
-_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+# Scripts that are written without spaces. A word ends where they begin or end.
+_UNSPACED = r"฀-႟ក-៿⺀-힯豈-﫿\U00020000-\U0003ffff"
+_WORD = re.compile(rf"\d+(?:\.\d+)+|[^\W_{_UNSPACED}]+|(?:(?=\w)[{_UNSPACED}])+")
 # Words that change what is granted, so that no difference may touch them.
-_DECISIVE = frozenset({"not", "no", "non", "never", "lesser", "affero", "later"})
-# What stands before a notice that is named only to say that it does not apply.
-_DENIAL = re.compile(
-    r"""(?:\b(?:not|never|no\s+longer)|n['’]t)\s+
-    (?:(?:be|been|available|covered|distributed|licen[cs]ed|offered|provided|published|released
-    |subject|by|of|to|under|a|an|the|terms)\s+)*\Z""",
-    re.IGNORECASE | re.VERBOSE,
+_DECISIVE = frozenset("not no non never lesser affero later granted permitted".split())
+# Words that may stand between a negation and the notice that it denies.
+_LINKING = frozenset(
+    """be been available covered distributed licenced licensed offered provided published released
+    subject by of to under a an the terms""".split()
 )
-_DENIAL_CHARS = 200
+_ID = r"[A-Za-z0-9]+(?:[-.][A-Za-z0-9]+)*\+?"
+_EXPRESSION = re.compile(rf"{TAG}[\s(]*({_ID}(?:[ \t)]+(?:OR|AND|WITH)[ \t(]+{_ID})*)", re.I)
 _NOT_ALPHANUMERIC = bytes(byte for byte in range(256) if not bytes([byte]).isalnum())
-_SMALLEST_REACH = 8
+
+# Lets matches start at the first word and end at the last.
+_PADDING = b" " * 8
 
 
 class _Notice(NamedTuple):
@@ -65,12 +68,14 @@ def scan_licenses(
 
     `templates` are pairs of license id and wording, by default the `standard_notices`. Case,
     punctuation and line breaks are ignored. Up to the share `tolerance` of a template's words may
-    differ, but neither its version numbers nor a negation.
+    differ, but not a version number, a negation or the granting verb. The id in an SPDX tag must
+    stand whole, and is also found after `OR` and `AND` in the tag's expression.
 
     A notice has its `license`, its characters `[start, end)`, the `gain` in compression and the
     `differences` as pairs of expected and found word. It `is_denied` after words like "not licensed
-    under". Of overlapping notices the one with the most agreeing words stands, then the one with
-    the first license id. Null and empty texts have none, and repeated rows each get their result.
+    under". Of overlapping notices the one whose template saves most bytes stands, then the longer
+    one, then the first listed. Null and empty texts have none, long ones are read whole, repeated
+    rows each get their result, and no rows give none.
     """
     scanner = _Scanner(standard_notices() if templates is None else templates, tolerance)
     result_type = to_arrow_type(DataType.fromDDL(_NOTICES))
@@ -121,26 +126,25 @@ def _squeezed(text: str) -> str:
 class _Template:
     """One wording. Its compressor is made on first use, which is inside a task."""
 
-    def __init__(self, license_id: str, wording: str, tolerance: float):
-        self.license = license_id
+    def __init__(self, license_id: str, wording: str, tolerance: float, is_tag: bool = False):
+        self.license, self.is_tag = license_id, is_tag
         self.words = [word.lower() for word in _WORD.findall(wording)]
         self.text = " ".join(self.words).encode()
         self.max_edits = int(tolerance * len(self.words))
-        # How many words a notice can extend from its cue, rounded up to a power of two.
-        self.reach = max(1 << (len(self.words) + self.max_edits - 1).bit_length(), _SMALLEST_REACH)
+        self.word_chars = max(map(len, self.words), default=0) + 1
 
-    def anchors(self) -> Iterator[tuple[str, ...]]:
-        """The longest pair of words, or the only word, in each of `max_edits + 1` parts."""
+    def anchors(self) -> Iterator[tuple[int, tuple[str, ...]]]:
+        """Place and words of the longest pair, or only word, in each of `max_edits + 1` parts."""
         parts = self.max_edits + 1
         for start, stop in pairwise(len(self.words) * part // parts for part in range(parts + 1)):
             words = tuple(self.words[start:stop])
-            yield max(pairwise(words), key=lambda pair: len("".join(pair)), default=words)
+            pairs = enumerate(pairwise(words), start)
+            yield max(pairs, key=lambda pair: len("".join(pair[1])), default=(start, words))
 
     @cached_property
     def compressor(self) -> zstandard.ZstdCompressor:
-        # The padding lets matches start at the first word and end at the last.
         known = zstandard.ZstdCompressionDict(
-            b" " * 8 + self.text + b" " * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT
+            _PADDING + self.text + _PADDING, dict_type=zstandard.DICT_TYPE_RAWCONTENT
         )
         # These settings leave literals uncoded. Entropy coding would add noise of several bytes,
         # which is as much as a short notice saves.
@@ -150,7 +154,7 @@ class _Template:
         return zstandard.ZstdCompressor(dict_data=known, compression_params=matches_only)
 
     def size_of(self, block: bytes) -> int:
-        return len(self.compressor.compress(block))
+        return len(self.compressor.compress(_PADDING + block + _PADDING))
 
     def occurrences(self, block: list[str], first: int = 0) -> Iterator[tuple]:
         """Each confirmed `align`ment with a block whose words are numbered from `first`."""
@@ -170,20 +174,21 @@ class _Scanner:
         if not 0 <= tolerance < 1:
             raise ValueError("The tolerance must be at least 0 and below 1")
         self.unaided = _Template("", "", 0)
-        self.by_reach: dict[int, list[_Template]] = {}
-        self.reaches: dict[tuple[str, ...], set[int]] = {}
+        self.by_anchor: dict[tuple[str, ...], list[tuple[_Template, int]]] = {}
         for license_id, wording in templates:
-            template = _Template(license_id, wording, tolerance)
-            if not template.words:
+            if not _WORD.search(wording):
                 raise ValueError(f"A wording of {license_id} has no words")
-            self.by_reach.setdefault(template.reach, []).append(template)
-            for anchor in template.anchors():
-                self.reaches.setdefault(anchor, set()).add(template.reach)
+            is_tag = wording == f"{TAG} {license_id}"
+            continued = [f"{operator} {license_id}" for operator in ("OR", "AND") if is_tag]
+            for text in (wording, *continued):
+                template = _Template(license_id, text, tolerance, is_tag)
+                for place, anchor in template.anchors():
+                    self.by_anchor.setdefault(anchor, []).append((template, place))
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton | None:
         """Finds the `_squeezed` anchors, unless nothing is left of one."""
-        traces = {_squeezed("".join(anchor)) for anchor in self.reaches}
+        traces = {_squeezed("".join(anchor)) for anchor in self.by_anchor}
         if not traces or "" in traces:
             return None
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
@@ -196,52 +201,54 @@ class _Scanner:
         """A quick test that spares most texts from being cut into words."""
         return self.automaton is None or any(self.automaton.iter(_squeezed(text)))
 
-    @cached_property
-    def full_savings(self) -> dict[_Template, int]:
-        return {
-            template: max(self.unaided.size_of(template.text) - template.size_of(template.text), 1)
-            for templates in self.by_reach.values()
-            for template in templates
-        }
-
     def notices(self, text: str) -> list[_Notice]:
-        starts = np.fromiter(map(re.Match.start, _WORD.finditer(text)), np.int64)
-        confirmed = []
-        for reach, cell in sorted(self._anchored_cells(text)):
-            # Three cells of `reach` words hold every notice that has an anchor in the middle one.
-            first = max(cell - 1, 0) * reach
-            words = [_WORD.match(text, start) for start in starts[first : (cell + 2) * reach]]
-            block = [word[0].lower() for word in words]
-            for gain, template in self._ranking(block, self.by_reach[reach]):
-                for start, stop, edits in template.occurrences(block):
-                    span = words[start].start(), words[stop - 1].end()
-                    denial = _DENIAL.search(text, max(span[0] - _DENIAL_CHARS, 0), span[0])
-                    notice = _Notice(template.license, *span, gain, edits, bool(denial))
-                    confirmed.append((len(edits) - len(template.words), notice))
-
-        standing, is_taken = [], np.zeros(len(text), bool)
-        for _, notice in sorted(confirmed, key=lambda entry: (entry[0], entry[1][:3])):
-            if not is_taken[notice.start : notice.end].any():
-                is_taken[notice.start : notice.end] = True
-                standing.append(notice)
+        spans = np.fromiter(map(re.Match.span, _WORD.finditer(text)), np.dtype((np.int64, 2)))
+        words = [word.lower() for word in _WORD.findall(text)]
+        tagged = {
+            tag.start(1) + name.end(): name[0].lower()
+            for tag in _EXPRESSION.finditer(text)
+            for name in re.finditer(_ID, tag[1])
+        }
+        standing, free = [], words.copy()
+        for saved, template, block in self._ranking(words):
+            for start, stop, edits in template.occurrences(free[block], block.start):
+                span = int(spans[start, 0]), int(spans[stop - 1, 1])
+                is_whole = not template.is_tag or tagged.get(span[1]) == template.license.lower()
+                if is_whole and all(free[start:stop]):
+                    free[start:stop] = [""] * (stop - start)
+                    gain = saved / max(self._saving(template, template.words), 1)
+                    is_denied = _is_denied(text, words, spans, start)
+                    standing.append(_Notice(template.license, *span, gain, edits, is_denied))
         return sorted(standing, key=lambda notice: notice.start)
 
-    def _anchored_cells(self, text: str) -> set[tuple[int, int]]:
-        """Each `(reach, cell)` such that an anchor for that reach starts in that cell of words."""
-        words = (word[0].lower() for word in _WORD.finditer(text))
-        return {
-            (reach, number // reach)
+    def _ranking(self, words: list[str]) -> list[tuple[int, _Template, slice]]:
+        """The bytes that each template saves on each block that it could cover, most first."""
+        starts = dict.fromkeys(
+            (template, number - place)
             for number, pair in enumerate(pairwise(chain(words, [""])))
             for anchor in (pair, pair[:1])
-            for reach in self.reaches.get(anchor, ())
-        }
-
-    def _ranking(self, block: list[str], templates: list[_Template]) -> list[tuple]:
-        """The templates with their gains in compressing the block, best first.
-
-        A template's gain is the share that it saves of what it saves on its own text.
-        """
-        data = " ".join(block).encode()
-        alone = self.unaided.size_of(data)
-        gains = [(alone - each.size_of(data)) / self.full_savings[each] for each in templates]
-        return sorted(zip(gains, templates), key=lambda entry: -entry[0])
+            for template, place in self.by_anchor.get(anchor, ())
+        )
+        rated = []
+        for template, start in starts:
+            slack = template.max_edits
+            block = slice(max(start - slack, 0), start + len(template.words) + slack)
+            rated.append((self._saving(template, words[block]), template, block))
+        return sorted(rated, key=lambda entry: (-entry[0], -len(entry[1].text)))
+
+    def _saving(self, template: _Template, block: list[str]) -> int:
+        """Words too long to be the template's are cut, or zstandard might store the block raw."""
+        data = " ".join(word[: template.word_chars] for word in block).encode()
+        return self.unaided.size_of(data) - template.size_of(data)
+
+
+def _is_denied(text: str, words: list[str], spans: np.ndarray, start: int) -> bool:
+    """Whether only `_LINKING` words and white space part the word `start` from a negation."""
+    for place in reversed(range(start)):
+        if text[spans[place, 1] : spans[place + 1, 0]].strip():
+            break
+        if words[place] not in _LINKING:
+            ending = text[max(spans[place, 0] - 2, 0) : spans[place, 1]].lower()
+            is_no_longer = words[max(place - 1, 0) : place + 1] == ["no", "longer"]
+            return words[place] in ("not", "never") or ending in ("n't", "n’t") or is_no_longer
+    return False

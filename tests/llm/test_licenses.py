@@ -3,10 +3,11 @@ import random
 import pytest
 
 from concordat.llm.license_notices import standard_notices
-from concordat.llm.licenses import align, scan_licenses
+from concordat.llm.licenses import _Scanner, align, scan_licenses
 from tests.llm.corpora import DOCS, frame, levenshtein, odd_docs, prose
 
-MIT_GRANT = standard_notices()[0][1]
+WORDINGS = dict(reversed(standard_notices()))
+MIT_GRANT = WORDINGS["MIT"]
 
 
 def notices(spark, texts, **options):
@@ -64,6 +65,15 @@ def test_wording_decides_between_lookalikes(spark):
         "Her driving license had expired, and the copyright too.": [],
         "Under CC BY-NC-SA 4.0, or under CC BY 4.0.": ["CC-BY-NC-SA-4.0", "CC-BY-4.0"],
         "GNU General Public License, version 2 or later": ["GPL-2.0-or-later"],
+        "GNU General Public License, version 3 or any later version": ["GPL-3.0-or-later"],
+        "SPDX-License-Identifier: MIT-0": [],
+        "SPDX-License-Identifier: BSD-3-Clause-Clear": [],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC.": ["MIT", "Apache-2.0", "ISC"],
+        "They studied at Harvard or MIT": [],
+        MIT_GRANT.replace("hereby granted", "hereby denied"): [],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "MIT License\n\nCopyright 2020": ["MIT"],
+        "版权所有All rights reserved": ["LicenseRef-All-Rights-Reserved"],
         "All rights reserved. " * 3: ["LicenseRef-All-Rights-Reserved"] * 3,
         "filler " * 200_000 + "See the MIT license.": ["MIT"],
     }
@@ -71,24 +81,60 @@ def test_wording_decides_between_lookalikes(spark):
     assert found == list(expected.values())
 
 
+def test_the_ranking_by_compression_decides_between_confirmed_wordings(monkeypatch):
+    scanner = _Scanner(standard_notices(), 0.1)
+    texts = ["GNU General Public License, version 2 or later", WORDINGS["BSD-3-Clause"]]
+
+    def found():
+        return [notice.license for text in texts for notice in scanner.notices(text)]
+
+    assert found() == ["GPL-2.0-or-later", "BSD-3-Clause"]
+    monkeypatch.setattr(scanner, "_saving", lambda *block, saving=scanner._saving: -saving(*block))
+    assert found() == ["GPL-2.0-only", "BSD-2-Clause"]
+
+
+def test_no_notice_is_lost_against_aligning_every_template_with_the_whole_text():
+    # The damaged notices are made up for the test.
+    rng, scanner = random.Random(1), _Scanner(standard_notices(), 0.1)
+    anchored = (template for entries in scanner.by_anchor.values() for template, _ in entries)
+    templates = [template for template in dict.fromkeys(anchored) if not template.is_tag]
+    for _ in range(60):
+        words = []
+        for template in rng.choices(templates, k=4):
+            for word in template.words:
+                words += [word] if rng.random() < 0.95 else ["xyz"] * rng.randrange(3)
+            words += ["filler"] * 15
+        alignments = [
+            (start, len(edits) - len(template.words), stop, template.license)
+            for template in templates
+            for start, stop, edits in template.occurrences(words)
+        ]
+        expected, taken = [], set()
+        for start, _, stop, license_id in sorted(alignments, key=lambda entry: entry[1]):
+            if taken.isdisjoint(range(start, stop)):
+                taken.update(range(start, stop))
+                expected.append((start, license_id))
+        found = [notice.license for notice in scanner.notices(" ".join(words))]
+        assert found == [license_id for _, license_id in sorted(expected)]
+
+
 def test_differences_are_listed_word_by_word(spark):
     reworded = MIT_GRANT.replace("any person", "any legal person").replace("merge", "combine")
     [[notice]] = notices(spark, [reworded.replace("hereby ", "")])
     assert notice.differences == [("hereby", None), (None, "legal"), ("merge", "combine")]
 
 
-def test_a_notice_is_found_whichever_word_is_replaced(spark):
+def test_a_notice_is_found_whichever_word_but_the_grant_is_replaced(spark):
     # The damaged notices are made up for the test.
-    wordings = dict(reversed(standard_notices()))
     cases = [
-        (license_id, " ".join([*words[:place], "xyz", *words[place + 1 :]]))
+        ([license_id] * (word != "granted"), " ".join([*words[:place], "xyz", *words[place + 1 :]]))
         for license_id in ("Unlicense", "MPL-2.0", "ISC", "MIT")
-        for words in [wordings[license_id].split()]
+        for words in [WORDINGS[license_id].replace(",", "").split()]
         for place, word in enumerate(words)
         if word.isalpha()
     ]
     found = notices(spark, [text for _, text in cases])
-    assert [[each.license for each in row] for row in found] == [[known] for known, _ in cases]
+    assert [[each.license for each in row] for row in found] == [known for known, _ in cases]
 
 
 def test_a_notice_can_be_denied(spark):
@@ -99,6 +145,7 @@ def test_a_notice_can_be_denied(spark):
         "No longer under CC BY 4.0, but under the MIT License": [True, False],
         "Do not copy. All rights reserved.": [False],
         "Do not copy\nAll rights reserved": [False],
+        "It is not" + " " * 500 + "to be" + " " * 500 + "under the MIT License": [True],
         "A knot under the MIT License": [False],
     }
     found = [[each.is_denied for each in row] for row in notices(spark, list(expected))]
