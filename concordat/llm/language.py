@@ -6,19 +6,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concordat.llm.batches import map_texts, utf8
 from concordat.llm.features import SparseRows, char_ngrams
-from concordat.llm.training import class_counts, softmax
+from concordat.llm.steps import unused_name
+from concordat.llm.training import class_counts
+from concordat.storage.scratch import materialize, scratch_scope
 
 ORDERS = (1, 2, 3, 4)
 BITS = 16
 UNDETERMINED = "und"
 
-# Bounds the broadcast matrix to 64 MB.
-MAX_LANGUAGES = 256
+# Languages are scored this many at a time, which bounds the broadcast matrix to 64 MB.
+CHUNK_LANGUAGES = 256
 
 
 class LanguageModel(NamedTuple):
@@ -32,48 +34,69 @@ class LanguageModel(NamedTuple):
 def train_languages(docs: DataFrame, label: str = "lang", smoothing: float = 0.1) -> LanguageModel:
     """Count the n-grams of every row that has both a `text` and a language in `label`.
 
-    Repeated rows count as often as they occur. More than `MAX_LANGUAGES` values are an error.
+    Repeated rows count as often as they occur. The model takes 256 kB for each language.
     """
     known = docs.select(F.col(label).cast("string").alias("language"), "text").dropna()
-    sizes = dict(known.groupBy("language").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column {label} holds more than {MAX_LANGUAGES} languages")
+    sizes = dict(known.groupBy("language").count().collect())
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((0, 1 << BITS), np.float32))
 
     place = F.array_position(F.lit(languages), F.col("language")).cast("int") - 1
     rows = known.select(place.alias("label"), utf8().alias("text"))
-    cells = class_counts(rows, _ngrams, BITS).toArrow()
-    counts = np.full((len(languages), 1 << BITS), float(smoothing))
-    counts[cells["label"].to_numpy(), cells["feature"].to_numpy()] += cells["count"].to_numpy()
+    matrices = []
+    with scratch_scope(docs.sparkSession):
+        counted = materialize(class_counts(rows, _ngrams, BITS), "ngram_counts")
+        for first in range(0, len(languages), CHUNK_LANGUAGES):
+            size = len(languages[first : first + CHUNK_LANGUAGES])
+            cells = counted.where(F.col("label").between(first, first + size - 1)).toArrow()
+            labels, features, seen = (column.to_numpy() for column in cells.columns)
+            counts = np.full((size, 1 << BITS), float(smoothing))
+            counts[labels - first, features] += seen
+            matrices.append(np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
     priors = np.array([sizes[language] for language in languages]) / sum(sizes.values())
-    probabilities = counts / counts.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, np.log(priors), np.log(probabilities).astype(np.float32))
+    return LanguageModel(languages, np.log(priors), np.concatenate(matrices))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, into: str = "language") -> DataFrame:
     """Add to every row a struct `into` with the `code` and `probability` of its whole `text`.
 
     A tie goes to the first language. If the text is null or has no letter, or the model knows no
-    language, the code is `und` with probability 0. A column named `into` is replaced.
+    language, the code is `und` with probability 0. A column named `into` is replaced. Long texts
+    are read whole, and no rows give none. Each `CHUNK_LANGUAGES` languages take one pass.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    best, rival = unused_name(docs, "best"), unused_name(docs, "rival")
+    docs = docs.withColumn(best, _best_in_chunk(docs, model, 0))
+    for first in range(CHUNK_LANGUAGES, len(model.languages), CHUNK_LANGUAGES):
+        docs = materialize(docs, "scored").withColumn(rival, _best_in_chunk(docs, model, first))
+        one, other = F.col(best), F.col(rival)
+        code = F.when(other["fit"] > one["fit"], other["code"]).otherwise(one["code"])
+        fit = F.greatest(one["fit"], other["fit"])
+        odds = sum(side["odds"] * F.exp(side["fit"] - fit) for side in (one, other))
+        merged = F.struct(code.alias("code"), fit.alias("fit"), odds.alias("odds"))
+        docs = docs.withColumn(best, merged).drop(rival)
+    verdict = F.struct(f"{best}.code", (1 / F.col(best)["odds"]).alias("probability"))
+    return docs.withColumn(into, verdict).drop(*{best} - {into})
+
+
+def _best_in_chunk(docs: DataFrame, model: LanguageModel, first: int) -> Column:
+    """The likeliest `code` of a chunk, its log-probability `fit`, and the chunk's `odds` to it."""
+    chunk = tuple(part[first : first + CHUNK_LANGUAGES] for part in model)
+    shared = docs.sparkSession.sparkContext.broadcast(chunk)
 
     def identify(texts: list[str]) -> pa.Array:
         languages, log_priors, log_probabilities = shared.value
-        found = _ngrams(texts)
+        found, fits = _ngrams(texts), np.zeros((len(texts), max(len(languages), 1)))
         counts = found.counts.astype(np.float32)
-        # Column 0 stands for `und`, and wins where no language has any probability.
-        posteriors = np.zeros((len(texts), len(languages) + 1))
-        if languages:
-            fits = [found.sums(row.take(found.features) * counts) for row in log_probabilities]
-            posteriors[:, 1:] = softmax(np.stack(fits, 1) + log_priors)
-        posteriors[[not any(map(str.isalpha, text)) for text in texts]] = 0
-        codes = pa.array([UNDETERMINED, *languages]).take(posteriors.argmax(axis=1))
-        return pa.StructArray.from_arrays([codes, posteriors.max(axis=1)], ["code", "probability"])
-
-    return docs.withColumn(into, map_texts("text", identify, "code string, probability double"))
+        for column, (prior, row) in enumerate(zip(log_priors, log_probabilities)):
+            fits[:, column] = prior + found.sums(row.take(found.features) * counts)
+        is_known = np.array([bool(languages) and any(map(str.isalpha, text)) for text in texts])
+        codes = pa.array([UNDETERMINED, *languages]).take((fits.argmax(axis=1) + 1) * is_known)
+        fit = fits.max(axis=1)
+        odds = np.where(is_known, np.exp(fits - fit[:, None]).sum(axis=1), np.inf)
+        return pa.StructArray.from_arrays([codes, fit, odds], ["code", "fit", "odds"])
+
+    return map_texts("text", identify, "code string, fit double, odds double")
 
 
 def _ngrams(texts: list[str]) -> SparseRows:

@@ -62,7 +62,8 @@ def train_quality(
 def score_quality(docs: DataFrame, model: QualityModel, into: str = "quality") -> DataFrame:
     """Add to every row the probability that its whole `text` is good, replacing a column `into`.
 
-    A null text is scored as an empty one, whose only n-grams are its two end marks.
+    A null text is scored as an empty one, whose only n-grams are its two end marks. Long texts are
+    read whole, repeated rows each get their score, and no rows give none.
     """
     # Averaging and the output layer are both linear, so the layer is applied to the table once.
     projected = np.ascontiguousarray((model.vectors @ model.output).T)

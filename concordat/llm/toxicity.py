@@ -43,18 +43,18 @@ def train_toxicity(
     label: str = "toxic",
     max_rows: int = 20_000,
     max_bytes: int = 96 << 20,
-    max_features: int = 50_000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from `docs (doc_id, text)` whose `labels (doc_id, <label>)` are 0 or 1.
 
-    The fit uses a `labelled_sample` of at most `max_rows` texts and `max_bytes`. If no n-gram
-    tells the labels apart, every text scores about the share of toxic ones; with no labels, 0.5.
+    The fit uses a `labelled_sample` of at most `max_rows` texts and `max_bytes`, and every n-gram
+    that tells the labels apart; the `2 ** BITS` buckets bound the model. If none does, every text
+    scores about the share of toxic ones; with no labels, 0.5.
     """
     with scratch_scope(docs.sparkSession):
         sample = labelled_sample(docs, labels, label, max_rows, max_bytes, seed)
         counts = materialize(class_counts(sample, _ngrams_present, BITS), "ngram_counts")
-        features, ratios = _log_count_ratios(counts, max_features)
+        features, ratios = _log_count_ratios(counts)
         featurize = partial(_ngrams_present, wanted=_flags(features))
         weights, bias = fit_on_sample(sample, featurize, partial(_fit_logistic, features, ratios))
     return ToxicityModel(features, weights, float(bias[0]))
@@ -63,7 +63,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "toxicity") -> DataFrame:
     """Add to every row the probability that its whole `text` is toxic, replacing a column `into`.
 
-    A null text is scored as an empty one: by the model's bias alone.
+    A null text is scored as an empty one: by the model's bias alone. Long texts are read whole,
+    repeated rows each get their score, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast((_flags(model.features), *model))
 
@@ -87,7 +88,7 @@ def _flags(features: np.ndarray) -> np.ndarray:
     return flags
 
 
-def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that point to toxic texts, in ascending order, and their ratios."""
     totals = dict(counts.groupBy("label").sum("count").collect())
     if len(totals) < 2:
@@ -102,8 +103,7 @@ def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray,
     ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
     rated = counts.groupBy("feature").agg(ratio.alias("ratio"), evidence.alias("evidence"))
     telling = rated.where((F.col("ratio") >= MIN_RATIO) & (F.col("evidence") >= MIN_EVIDENCE))
-    best = telling.orderBy(F.desc("evidence"), "feature").limit(max_features)
-    table = best.toArrow().sort_by("feature")
+    table = telling.drop("evidence").toArrow().sort_by("feature")
     return table["feature"].to_numpy(), table["ratio"].to_numpy()
 
 

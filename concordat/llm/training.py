@@ -19,6 +19,9 @@ Featurizer = Callable[[list[str]], SparseRows]
 
 _COUNTS_PER_BATCH = 1 << 16
 
+# A task that holds more counters than this, because it has met many labels, sends them early.
+_MAX_COUNTERS = 1 << 23
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int, seed: int
@@ -48,6 +51,14 @@ def class_counts(rows: DataFrame, featurize: Featurizer, bits: int) -> DataFrame
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send() -> Iterator[pa.RecordBatch]:
+            while totals:
+                label, total = totals.popitem()
+                for first in range(0, len(total), _COUNTS_PER_BATCH):
+                    features = first + np.flatnonzero(total[first : first + _COUNTS_PER_BATCH])
+                    columns = [np.full(len(features), label), features, total[features]]
+                    yield pa.record_batch(columns, ["label", "feature", "count"])
+
         totals = defaultdict(lambda: np.zeros(1 << bits, np.int64))
         for batch in batches:
             labels = batch["label"].to_numpy()
@@ -55,11 +66,9 @@ def class_counts(rows: DataFrame, featurize: Featurizer, bits: int) -> DataFrame
                 for _, texts in text_slices(batch["text"].filter(labels == label)):
                     found = featurize(texts)
                     np.add.at(totals[label], found.features, found.counts)
-        for label, total in totals.items():
-            for first in range(0, len(total), _COUNTS_PER_BATCH):
-                features = first + np.flatnonzero(total[first : first + _COUNTS_PER_BATCH])
-                columns = [np.full(len(features), label), features, total[features]]
-                yield pa.record_batch(columns, ["label", "feature", "count"])
+                if len(totals) << bits > _MAX_COUNTERS:
+                    yield from send()
+        yield from send()
 
     partial = rows.select("label", "text").mapInArrow(count, "label int, feature long, count long")
     # A task's rows are distinct already. Shuffling first spares it a hash table of them all.

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -5,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from concordat.llm import features
+from concordat.llm import features, language, quality, toxicity
 from concordat.llm.language import identify_languages, train_languages
 from concordat.llm.quality import score_quality, train_quality
 from concordat.llm.toxicity import score_toxicity, train_toxicity
-from concordat.llm.training import labelled_sample
+from concordat.llm.training import class_counts, labelled_sample
 from tests.llm.corpora import DOCS, frame, odd_docs, prose, words
 
 LABELS = "doc_id long, toxic int, quality int"
@@ -36,6 +37,18 @@ def labels_for(spark, flags):
     return spark.createDataFrame([(i, flag, flag) for i, flag in enumerate(flags)], LABELS)
 
 
+def buckets(text, orders, bits):
+    """The hashed n-grams of a text, counted one by one."""
+    found, padded = Counter(), f" {text} "
+    for ngram in (padded[i : i + n] for n in orders for i in range(len(padded) - n + 1)):
+        state = 0x811C9DC5
+        for character in ngram:
+            state = (state ^ ord(character)) * 0x9E3779B1 % 2**32
+            state ^= state >> 15
+        found[state * 0x85EBCA6B % 2**32 >> 32 - bits] += 1
+    return found
+
+
 def test_ngram_counts_do_not_depend_on_windows_or_neighbours(monkeypatch):
     texts = ["", "a", prose(random.Random(0), 40), "\U0001f9ec" * 30, "ab"]
     alone = [features.char_ngrams([text], (1, 3, 5), 31) for text in texts]
@@ -120,3 +133,57 @@ def test_tied_or_missing_languages(spark):
     assert identify_languages(docs, train_languages(docs)).first().language == ("aa", 0.5)
     assert identify_languages(docs, train_languages(nothing)).first().language == ("und", 0)
     assert identify_languages(nothing, train_languages(nothing)).collect() == []
+
+
+def test_every_telling_ngram_gets_its_ratio_and_counts_in_the_score(spark):
+    # A long random string stands in for a toxic tirade, to give more than 50,000 n-grams.
+    rng = random.Random(0)
+    tirade = "".join(rng.choices("0123456789abcdefghijklmnopqrstuvwxyz", k=11_000))
+    texts = [tirade] * 8 + ["".join(rng.choices("абвгдежзиклмнопрстуф", k=40_000))] * 14
+    present = {text: set(buckets(text, toxicity.ORDERS, toxicity.BITS)) for text in set(texts)}
+    share = 8 * len(present[tirade]) / sum(len(present[text]) for text in texts)
+    sample = frame(spark, texts).selectExpr("int(doc_id < 8) AS label", "binary(text) AS text")
+    counts = class_counts(sample, toxicity._ngrams_present, toxicity.BITS)
+    chosen, ratios = toxicity._log_count_ratios(counts)
+    assert set(chosen) == present[tirade] - present[texts[-1]] and len(chosen) > 50_000
+    assert np.allclose(ratios, math.log(8 / share + 1))
+
+    weights = {bucket: rng.uniform(-0.1, 0.1) for bucket in chosen}
+    model = toxicity.ToxicityModel(chosen, np.array(list(weights.values())), -0.5)
+    for row in score_toxicity(frame(spark, ["", tirade[:40] * 2, tirade[:900]]), model).collect():
+        margin = sum(weights.get(b, 0) for b in buckets(row.text, toxicity.ORDERS, toxicity.BITS))
+        assert row.toxicity == pytest.approx(1 / (1 + math.exp(0.5 - margin)))
+
+
+def test_quality_is_the_softmax_of_the_average_vector(spark):
+    draw, size = np.random.default_rng(0).normal, 1 << quality.BITS
+    model = quality.QualityModel(draw(size=(2 * size + 1, 3)), draw(size=(3, 2)), draw(size=2))
+    docs = frame(spark, ["", "so so so good", prose(random.Random(0), 50)])
+    for row in score_quality(docs, model).collect():
+        used = list(buckets(row.text, quality.CHAR_ORDERS, quality.BITS).elements())
+        tokens = row.text.split()
+        for run in (tokens[i : i + n] for n in (1, 2) for i in range(len(tokens) - n + 1)):
+            (hashed,) = features.word_ngrams(features.word_hashes(" ".join(run).encode()), len(run))
+            used += [size + (int(hashed) >> 64 - quality.BITS)] + [2 * size] * (run[1:] == run[:1])
+        bad, good = np.exp(model.vectors[used].mean(axis=0) @ model.output + model.bias)
+        assert row.quality == pytest.approx(good / (good + bad))
+
+
+def test_the_posteriors_of_three_hundred_languages_equal_plain_bayes(spark):
+    def ngrams(text):
+        return buckets(text, language.ORDERS, language.BITS)
+
+    def fit(text, counts):
+        total = counts.total() + 0.1 * (1 << language.BITS)
+        return sum(math.log((counts[bucket] + 0.1) / total) for bucket in ngrams(text).elements())
+
+    rng = random.Random(0)
+    samples = {f"l{number:03d}": prose(rng, 2) for number in range(300)}
+    model = train_languages(spark.createDataFrame(samples.items(), ["lang", "text"]).coalesce(1))
+    texts = [samples["l007"], samples["l299"], "ka", "zz", "ren tus"]
+    for row in identify_languages(frame(spark, texts), model).collect():
+        fits = {code: fit(row.text, ngrams(sample)) for code, sample in samples.items()}
+        best = max(fits.values())
+        assert fits[row.language.code] == pytest.approx(best)
+        odds = sum(math.exp(value - best) for value in fits.values())
+        assert row.language.probability == pytest.approx(1 / odds, rel=1e-4)
