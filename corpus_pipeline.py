@@ -1,7 +1,8 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`: the documents that its predecessor kept, and the folder
-with `documents.parquet` and `labels.parquet`. All but the last return the columns of `docs`.
+with `documents.parquet` and `labels.parquet`. All but the last return the columns of `docs`,
+whatever they are called. Every stage reads texts of any length whole, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from concordat.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that score below `TOXIC_FROM`. Null texts score as empty ones."""
+    """The rows that score below `TOXIC_FROM`. Null texts score as empty ones, copies alike."""
     score = unused_name(docs, "toxicity")
     scored = score_toxicity(docs, toxicity_model(spark, sf_dir), into=score)
     return scored.where(F.col(score) < TOXIC_FROM).drop(score)
@@ -30,24 +31,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows without their repeated lines, and with `n_chars` to match.
 
-    A row goes if that leaves only white space. One that was null or blank before stays.
+    A row goes if that leaves only white space. One that was null or blank before stays. A near copy
+    goes whole if its repeated lines are most of both texts, since the next stage would not know it
+    by the rest. Of equal lines the one in the smallest `doc_id` stays, in each copy of that row.
     """
     removed = unused_name(docs, "removed_lines")
     is_changed = F.size(removed) > 0
-    kept = dedup_lines(docs, into=removed).where(~is_changed | F.col("text").rlike(r"(?U)\S"))
+    kept = dedup_lines(docs, into=removed, copy_percent=50)
+    kept = kept.where(~is_changed | F.col("text").rlike(r"(?U)\S"))
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", n_chars).drop(removed)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates and repeated rows, the row with the smallest id."""
+    """Of each group of near duplicates and repeated rows, the row with the smallest id.
+
+    A text without words, or a null one, is near no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row zero to three times, so that the sources weigh 1, 2, 3, 1, and so on.
 
-    Rows without words add nothing to the mix, and go.
+    Null is a source of its own. Rows without words add nothing to the mix, and go.
     """
     return mix_documents(docs, cyclic_weights(docs))
 

@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus, in which `grobwitz fyxhag` stands in for an insult."""
 
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, prose
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN, TOXIC, ODD = range(100), range(100, 130), range(200, 200 + len(ODD_TEXTS))
-COPY, NEAR_COPY, WITH_FOOTER = 150, 151, 152
+COPY, EDITED_COPY, WITH_FOOTER, REWRAPPED, PATCHY_COPY = range(150, 155)
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,10 @@ def folder(spark, tmp_path_factory):
     texts = {number: prose(rng, 150) for number in CLEAN}
     texts |= {number: f"{prose(rng, 70)} grobwitz fyxhag {prose(rng, 70)}" for number in TOXIC}
     texts[2] += "\nSubscribe to our newsletter today"
-    texts[COPY], texts[NEAR_COPY] = texts[0], texts[1] + " and a few more words"
+    texts[COPY], texts[EDITED_COPY] = texts[0], texts[1] + " and a few more words"
+    texts[REWRAPPED] = textwrap.fill(texts[3] + " and a few more words", 200)
+    texts[4] = textwrap.fill(texts[4], 100)
+    texts[PATCHY_COPY] = texts[4].replace("\n", " with quite another ending\n", 2)
     texts[WITH_FOOTER] = "Its own line\nSubscribe to our newsletter, today!"
     texts |= dict(zip(ODD, ODD_TEXTS))
     sources = ["a", "b", None]
@@ -58,10 +62,10 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, folder, monk
         return Counter(row.doc_id for row in before) - Counter(row.doc_id for row in after)
 
     assert lost(raw, harmless) == Counter(TOXIC)
-    assert lost(harmless, unrepeated) == {COPY: 1}
+    assert lost(harmless, unrepeated) == {COPY: 1, EDITED_COPY: 1, PATCHY_COPY: 1}
     changed = [(row.doc_id, row.text, row.n_chars) for row in set(unrepeated) - set(harmless)]
     assert changed == [(WITH_FOOTER, "Its own line", 12)]
-    assert lost(unrepeated, distinct) == {NEAR_COPY: 1, 5: 1}
+    assert lost(unrepeated, distinct) == {REWRAPPED: 1, 5: 1}
     assert set(mixed) < set(distinct) and max(Counter(mixed).values()) == 3
 
     library = SentencePieceProcessor(model_file=default_piece_model())
@@ -75,3 +79,17 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, folder, monk
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows(spark, folder, name, stage):
     assert stage(spark, spark.createDataFrame([], DOCS), folder).collect() == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_by_itself(spark, folder, name, stage):
+    docs = read_table(spark, folder, "documents")
+    all_null = spark.createDataFrame([(None,) * len(docs.columns)], docs.schema)
+    docs = docs.where(F.col("doc_id").isin(5, *ODD)).union(all_null)
+    given, result = Counter(row.doc_id for row in docs.collect()), stage(spark, docs, folder)
+    kept = Counter(row.doc_id for row in result.collect())
+    if name == "source_mix":
+        assert kept and set(kept) <= set(given) - {None, *ODD[:3]}
+    else:
+        assert kept == (Counter(set(given)) if name == "jaccard_join" else given)
+    assert name == "sentencepiece" or result.dtypes == docs.dtypes
