@@ -46,7 +46,8 @@ def top_inner_products(
     Both tables have `vec_id` and `embedding`, whose components become `floor(scale * x)`. A query
     never finds its own id, and ties go to the smaller one. Rows are cleaned by `finite_vectors`,
     and shorter vectors are padded with zeros. Scores are exact however large a vector is, and the
-    search fails only if one that it must return does not fit a long. Empty tables give no rows.
+    search fails only if one that it must return does not fit a long. Other columns are ignored,
+    and empty tables give no rows.
     """
 
     def build() -> DataFrame:

@@ -145,7 +145,7 @@ def _search(slack: int, postings: Postings, terms: pa.Table) -> pa.Table:
 
 
 def _occurrences(postings: Postings, windows: np.ndarray, slack: int) -> Iterator[tuple]:
-    """In turns: the number, start and stop of each occurrence of a window, a row of list numbers."""
+    """In turns: number, start and stop of each occurrence of a window, a row of list numbers."""
     keys, lengths = np.append(postings.keys, np.iinfo(np.int64).max), np.diff(postings.borders)
     by_rarity = np.argsort(lengths[windows], axis=1, kind="stable")
     rarest = np.take_along_axis(windows, by_rarity[:, :1], axis=1)[:, 0]

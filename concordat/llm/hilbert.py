@@ -58,7 +58,8 @@ def nearest_neighbours(
     of the true neighbours of a seeded sample of at most `calibration_queries` queries.
 
     Ties go to the smaller id. Rows are cleaned by `finite_vectors`, zero and empty vectors take no
-    part, and shorter vectors are padded with zeros. Empty tables give no rows.
+    part, and shorter vectors are padded with zeros. Other columns are ignored, and empty tables
+    give no rows.
     """
 
     def build() -> DataFrame:

@@ -50,7 +50,8 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """Per document: `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
     A component is all that can be reached by links, and is named after its smallest id. It is
-    found without listing the pairs within a group of copies or near copies.
+    found without listing the pairs within a group of copies or near copies. Long texts are
+    shingled whole, other columns are ignored, and no rows give none.
     """
     classes = computed(docs.sparkSession, "classes", lambda: _classes(docs, similarity))
     return classes.selectExpr(
@@ -59,7 +60,10 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each of the `jaccard_classes`, with all its columns: that of the smallest id."""
+    """One row of each of the `jaccard_classes`, with all its columns: that of the smallest id.
+
+    Of rows with equal id and text that differ in other columns, any one stays.
+    """
     classes = computed(docs.sparkSession, "classes", lambda: _classes(docs, similarity))
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     kept = rows.dropDuplicates(["doc"]).join(classes.where("doc = first"), "doc", "left_semi")

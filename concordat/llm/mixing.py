@@ -54,7 +54,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     Targets follow `weights (source, weight)` but stop at `max_epochs` times a source's size; the
     excess is shared out again. Null is a source like any other. A source without a positive weight
     gives nothing, nor does a null or empty text. A repeated row counts each time. Equal quotients
-    go to the first source by name.
+    go to the first source by name. Long texts count whole, other columns are ignored, and no rows
+    give none.
     """
     return computed(docs.sparkSession, "mix", lambda: _plan(docs, weights, recipe)).drop("draw")
 
@@ -62,7 +63,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows that `plan_mix` takes, with all their columns, once for each time it takes them.
 
-    Texts stay whole: a document taken in part counts if at least half of it is.
+    Texts stay whole: a document taken in part counts if at least half of it is. Rows that differ
+    only in other columns than id, source and text count as copies of any one of them.
     """
     plan = computed(docs.sparkSession, "mix", lambda: _plan(docs, weights, recipe))
     by_key = plan.where("taken > 0").groupBy(F.struct("doc_id", "draw").alias("key"))

@@ -38,7 +38,8 @@ _PROBE = "  Two  Ｗide\tcafés\n\U0001f9ec "
 def encode_texts(docs: DataFrame, model_file: str, into: str = "ids") -> DataFrame:
     """Add to every row the piece ids of its whole `text`, between the begin and the end id.
 
-    A null text is encoded as an empty one, and a column named `into` is replaced.
+    A null text is encoded as an empty one, and a column named `into` is replaced. Long texts are
+    encoded whole, repeated rows each get their ids, and no rows give none.
     """
     codec = _shared_codec(docs.sparkSession, model_file)
     ids = map_texts("text", lambda texts: codec().encode(texts), "array<int>", _SLICE_BYTES)
