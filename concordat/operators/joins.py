@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordat.functions.expressions import has_several
-
 # `pair_join` tiles at most this many keys, which bounds its broadcast. Any further key is joined in
 # one piece, but is then smaller than all of these.
 MAX_TILED_KEYS = 10_000
@@ -100,27 +98,41 @@ def pair_join(
 ) -> DataFrame:
     """An inner or left join on keys that ought to be unique, but may be placeholders on both sides.
 
-    The right rows of a frequent key are dealt into blocks, and its left rows visit every block. So
-    a task gives about `block_size` pairs at most for each left row that it reads, and Spark's own
-    balancing by bytes read also balances the pairs. Identical right rows stay in one block.
+    The rows of a frequent key are dealt into blocks on either side, and each pair of blocks is
+    joined as a tile of its own. Identical rows stay in one block.
 
     The frequent keys are found within the same plan. Building the join starts no job, and every
-    shuffle behind `right` serves both the count and the join.
+    shuffle behind a side serves both the count and the join.
     """
-    right, row_hash = right.dropna(subset=keys), F.xxhash64(*right.columns)
-    blocks = F.when(has_several(row_hash), F.ceil(F.count("*") / block_size)).alias("_blocks")
-    busy = right.groupBy(*keys).agg(blocks).where("_blocks > 1")
-    busy = F.broadcast(busy.orderBy(F.desc("_blocks"), *keys).limit(MAX_TILED_KEYS))
-
-    count = F.coalesce("_blocks", F.lit(1))
-    visiting = join(left, busy, keys, "left")
-    visiting = visiting.withColumn("_block", F.explode(F.sequence(F.lit(0), count - 1)))
-    own = F.pmod(row_hash, count).alias("_block"), F.lit(True).alias("_is_paired")
-    # No later filter is pushed through a generator, so both readings of `right` stay the same plan.
-    row = F.inline(F.array(F.struct(*right.columns, *own)))
-    dealt = join(right, busy, keys, "left").select(row)
-    pairs = join(visiting.hint("merge"), dealt.hint("merge"), [*keys, "_block"], how)
-    return pairs.where("_is_paired OR _blocks IS NULL").drop("_blocks", "_block", "_is_paired")
+    # Tiles are small on the way in, so Spark would pack them into one task if left to choose.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.dropna(subset=keys) if how == "inner" else left
+    # Nothing is pushed through a generator, so both readings of a side stay the same plan.
+    whole = F.expr("inline(array(struct(*)))")
+    sides = {"_row": left.select(whole), "_column": right.dropna(subset=keys).select(whole)}
+
+    both = stack_labelled("_side", {name: rows.select(*keys) for name, rows in sides.items()})
+    blocks = (
+        F.expr(f"least(ceil(count_if(_side = '{name}') / {block_size}), {4 * tasks}) AS {name}s")
+        for name in sides
+    )
+    grids = both.groupBy(*keys).agg(F.count("*").alias("_size"), *blocks)
+    grids = grids.where("_rows > 1 OR _columns > 1").orderBy(F.desc("_size"), *keys)
+    grids = F.broadcast(grids.limit(MAX_TILED_KEYS).drop("_size"))
+
+    def tiled(own: str, visited: str) -> DataFrame:
+        dealt = join(sides[own], grids, keys, "left", match_nulls=True).select(
+            *sides[own].columns,
+            F.expr(f"greatest({visited}s, 1) AS {own}_visits"),
+            F.pmod(F.xxhash64(*sides[own].columns), F.expr(f"greatest({own}s, 1)")).alias(own),
+            F.expr(f"explode(sequence(0L, greatest({visited}s, 1) - 1)) AS {visited}"),
+        )
+        return dealt.repartition(tasks, *keys, *sides).hint("merge")
+
+    pairs = tiled("_row", "_column").join(tiled("_column", "_row"), [*keys, *sides], how)
+    # A left row that visits several blocks has partners, even if one of the blocks is empty.
+    pairs = pairs.where("_row_visits = 1 OR _column_visits IS NOT NULL")
+    return pairs.select(*dict.fromkeys([*left.columns, *right.columns]))
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -225,12 +225,14 @@ def test_a_pair_join_is_lazy_and_shuffles_for_its_right_side_once(spark):
     assert plan_of(pairs).split("Initial Plan")[0].count("Range (0, 999") == 1
 
 
-def test_the_pairs_of_a_placeholder_are_spread_over_tasks(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
-    left, right = (spark.range(2_000).selectExpr("'000' AS k", f"id AS {side}") for side in "ab")
-    pairs = joins.pair_join(left, right, "k", block_size=20)
+@pytest.mark.parametrize(
+    ("key", "sizes"), [("0", (9_000, 1)), ("0", (1, 9_000)), ("NULL", (9_000, 1))]
+)
+def test_a_key_that_is_hot_on_one_side_of_a_pair_join_is_spread_too(spark, key, sizes):
+    left, right = (spark.range(size).selectExpr(f"string({key})", "id") for size in sizes)
+    pairs = joins.pair_join(left.toDF("k", "a"), right.toDF("k", "b"), "k", how="left")
     shares = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(shares) == 2_000**2 and max(shares) <= 2_000**2 / 2
+    assert sum(shares) == 9_000 and max(shares) < 3_000
 
 
 @pytest.mark.parametrize(("words", "most_strangers"), [(1 << 20, 0), (256, 1_000), (1, 99_000)])
