@@ -12,13 +12,14 @@ from collections.abc import Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from concordat.llm.batches import code_points, counted, offsets, run_borders
+from concordat.llm.batches import code_points, counted, offsets, run_borders, runs
 
 # One edit takes at most three runs of three characters out of a line and puts three in.
 SKETCH_BITS_PER_EDIT = 6
 TOO_FAR = -1
 
 _SKETCH_CLASS_BITS = 10
+_CACHED_CHARS = 1 << 16
 _PAIRS_PER_TURN = 1 << 17
 _BITS_PER_COLUMN = 1 << 17
 _NARROWEST_LANE = 16
@@ -40,13 +41,11 @@ class Lines:
 
     def sketches(self) -> np.ndarray:
         """Per line 1,024 bits, each the parity of one class of its runs of three characters."""
-        points, factor = self.points, np.uint32(0x9E3779B1)
-        runs = ((points[:-2] * factor + points[1:-1]) * factor + points[2:]) * np.uint32(0x85EBCA6B)
-        rows = np.repeat(np.arange(len(self.lengths)) << _SKETCH_CLASS_BITS, self.lengths)
-        counts = np.zeros(len(self.lengths) << _SKETCH_CLASS_BITS, np.uint8)
-        is_within_line = (rows[:-2] == rows[2:]).view(np.uint8)
-        np.add.at(counts, rows[2:] | runs >> 32 - _SKETCH_CLASS_BITS, is_within_line)
-        return np.packbits(counts & 1).view(np.uint64).reshape(len(self.lengths), -1)
+        borders, parts = offsets(self.lengths), []
+        for first, last in runs(self.starts // _CACHED_CHARS):
+            points = self.points[borders[first] : borders[last]]
+            parts.append(_parities(points, self.lengths[first:last]))
+        return np.concatenate(parts).view(np.uint64).reshape(len(self.lengths), -1)
 
     def distances(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """The edit distance of each pair, or `TOO_FAR` if it is above the pair's limit."""
@@ -91,6 +90,16 @@ class Lines:
         return np.where((places >= 0) & (places < self.lengths[lines, None]), found, _PADDING)
 
 
+def _parities(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    factor = np.uint32(0x9E3779B1)
+    hashes = ((points[:-2] * factor + points[1:-1]) * factor + points[2:]) * np.uint32(0x85EBCA6B)
+    rows = np.repeat(np.arange(len(lengths), dtype=np.uint32) << _SKETCH_CLASS_BITS, lengths)
+    cells = (rows[2:] | hashes >> 32 - _SKETCH_CLASS_BITS).astype(np.intp)
+    counts = np.zeros(len(lengths) << _SKETCH_CLASS_BITS, np.uint8)
+    np.add.at(counts, cells, (rows[:-2] == rows[2:]).view(np.uint8))
+    return np.packbits(counts & 1)
+
+
 def _capacity(lane: int) -> int:
     """The largest distance that a lane decides, whose top bit only catches carries.
 
@@ -122,15 +131,16 @@ def first_matches(
 ) -> np.ndarray:
     """Columns `(visitor, host, distance)` for each visitor's first match before it in its tile.
 
-    Two lines match within the larger of their `edits`. Visitors try their hosts in growing turns,
-    so a family of variants costs only a few comparisons for each member.
+    Two lines match within the larger of their `edits`. In each turn, a visitor verifies a growing
+    quota of the hosts that pass its length and sketch. So a family of variants costs only a few
+    comparisons for each member.
     """
     (hosts,), (visitors,), borders = is_host.nonzero(), is_visitor.nonzero(), run_borders(tiles)
     nexts = hosts.searchsorted(np.repeat(borders[:-1], np.diff(borders))[visitors])
     stops, sketches = hosts.searchsorted(visitors), lines.sketches()
-    found, step = [np.empty((3, 0), np.int64)], 1
+    found, quota = [np.empty((3, 0), np.int64)], 1
     while len(waiting := np.flatnonzero(nexts < stops)):
-        step = min(3 * step, _PAIRS_PER_TURN // len(waiting) + 1)
+        step = min(32 * quota, _PAIRS_PER_TURN // len(waiting) + 1)
         owners, numbers = counted((stops - nexts)[waiting].clip(max=step))
         owners = waiting[owners]
         ones, others = visitors[owners], hosts[nexts[owners] + numbers]
@@ -138,10 +148,13 @@ def first_matches(
         close = np.flatnonzero(abs(lines.lengths[ones] - lines.lengths[others]) <= limits)
         differing = np.bitwise_count(sketches[ones[close]] ^ sketches[others[close]]).sum(axis=1)
         close = close[differing <= SKETCH_BITS_PER_EDIT * limits[close]]
+        _, places = counted(np.diff(run_borders(owners[close])))
+        close, put_off = close[places < quota], close[places == quota]
         distances = lines.distances(ones[close], others[close], limits[close])
         hits, distances = close[distances != TOO_FAR], distances[distances != TOO_FAR]
         firsts = run_borders(owners[hits])[:-1]
         found.append(np.stack([ones[hits], others[hits], distances])[:, firsts])
         nexts[waiting] += step
-        nexts[owners[hits]] = stops[owners[hits]]
+        nexts[owners[put_off]] += numbers[put_off] - step
+        nexts[owners[hits]], quota = stops[owners[hits]], min(6 * quota, _PAIRS_PER_TURN)
     return np.hstack(found)

@@ -20,12 +20,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from concordat.llm.batches import flattened, lists, run_borders, runs, scramble, tally, text_slices
+from concordat.llm.batches import flattened, lists, run_borders, runs, scramble, tally
 from concordat.llm.corpus_counts import SHARD_BYTES
 from concordat.operators.joins import stack
 from concordat.storage.scratch import materialize
 
 BUCKET_CHARS = 2 << 20
+_SLICE_BYTES = 1 << 18
 
 # A shard sends at most this many entries of one gram to its owner.
 HOT_ENTRIES = 1_000
@@ -65,6 +66,8 @@ def key_groups(
     parts, found = max(sum(chars for _, chars in waves) // SHARD_BYTES + 1, cores), []
     for texts, chars in waves:
         send = partial(_send, keys_of, max(chars // BUCKET_CHARS + 1, cores))
+        # A wave is a small part of each file, and would otherwise make many small tasks.
+        texts = texts.coalesce(max(chars // (2 * SHARD_BYTES), cores))
         buckets = texts.mapInArrow(send, "bucket long, base long, entries binary").groupBy("bucket")
         members = buckets.applyInArrow(
             lambda bucket: _by_part(*_meet(bucket), parts),
@@ -89,10 +92,11 @@ def _send(
 
 def _pack(shard: pa.RecordBatch, keys_of: Callable, buckets: int) -> pa.RecordBatch:
     """One row per bucket, for texts whose ids differ only in their low bits."""
-    ids, entries, owners = shard["id"].to_numpy(), [], []
-    for part, texts in text_slices(shard["text"].cast(pa.large_binary())):
-        numbers, hashes, contexts, roles = keys_of(texts)
-        tags = roles << _ROLE_SHIFT | contexts << _CONTEXT_SHIFT | (ids[part] & _ID_MASK)[numbers]
+    ids, texts = shard["id"].to_numpy(), shard["text"].to_numpy(zero_copy_only=False)
+    entries, owners, low_bits = [], [], ids & _ID_MASK
+    for start, stop in runs(np.cumsum(pc.binary_length(shard["text"]).to_numpy()) // _SLICE_BYTES):
+        numbers, hashes, contexts, roles = keys_of(texts[start:stop].tolist())
+        tags = roles << _ROLE_SHIFT | contexts << _CONTEXT_SHIFT | low_bits[start:].take(numbers)
         entries.append(hashes << _HASH_SHIFT | tags.view(np.uint64))
         owner = (hashes >> 32) * np.uint64(buckets) >> 32
         owners.append(owner.astype(np.min_scalar_type(buckets)))

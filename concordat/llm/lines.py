@@ -40,6 +40,7 @@ _MAX_HOT_LINES = 10_000
 _SAMPLE_SHARE = 0.005
 
 _SLICE_BYTES = 2 << 20
+_COMPARED_BYTES = 12 << 20
 
 
 def dedup_lines(
@@ -148,9 +149,11 @@ def _with_first_copies(docs: DataFrame) -> DataFrame:
     hot = materialize(hot.orderBy(F.desc("count"), "digest").limit(_MAX_HOT_LINES), "hot_lines")
     lines = _split(docs).withColumn("partition", F.spark_partition_id())
     lines = lines.join(F.broadcast(hot), "digest", "left")
-    lines = lines.withColumn("salt", F.when(F.isnotnull("count"), F.col("partition")))
-    # This also leaves every file in order of length, so a wave reads little but its own lines.
-    copies = "OVER (PARTITION BY length, digest, salt ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    # Sorting by this number is quick, as it has few ties. It also leaves every file in order of
+    # length, so that a wave reads little but its own lines.
+    number = "shiftleft(bigint(length), 32) + hash(digest) AS number"
+    lines = lines.selectExpr("*", number, "IF(count IS NULL, NULL, partition) AS salt")
+    copies = "OVER (PARTITION BY number, digest, salt ORDER BY place ROWS UNBOUNDED PRECEDING)"
     first = F.expr(f"IF(row_number() {copies} > 1, first(place) {copies}, NULL)")
     return lines.withColumn("first", first).selectExpr(
         "IF(first IS NULL, monotonically_increasing_id(), NULL) AS id",
@@ -302,7 +305,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches([*unfinished, batch])
         starts = run_borders(rows["tile"].to_numpy())[:-1]
         filled = offsets(pc.binary_length(rows["line"]).to_numpy())[starts[:-1]]
-        for first, last in runs(filled // _SLICE_BYTES):
+        for first, last in runs(filled // _COMPARED_BYTES):
             yield rows[starts[first] : starts[last]]
         unfinished = [rows[starts[-1] :]]
     yield from unfinished

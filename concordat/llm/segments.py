@@ -48,9 +48,10 @@ def line_keys(lines: Sequence[str], reach: Reach) -> Keys:
     edits = lengths * reach.edit_percent // 100
     is_long = edits > reach.max_edits
 
-    short = np.flatnonzero(~is_long)
-    numbers, *rest = _segment_keys([lines[row] for row in short], reach)
-    found = [(short[numbers], *rest)]
+    found = []
+    if len(short := np.flatnonzero(~is_long)):
+        numbers, *rest = _segment_keys([lines[row] for row in short], reach)
+        found.append((short[numbers], *rest))
 
     may_probe = lengths * reach.edit_percent // (100 - reach.edit_percent) > reach.max_edits
     minimizers = cache(_Minimizers)
