@@ -67,9 +67,9 @@ def key_groups(
     for texts, chars in waves:
         send = partial(_send, keys_of, max(chars // BUCKET_CHARS + 1, cores))
         # A wave is a small part of each file, and would otherwise make many small tasks.
-        texts = texts.coalesce(max(chars // (2 * SHARD_BYTES), cores))
-        buckets = texts.mapInArrow(send, "bucket long, base long, entries binary").groupBy("bucket")
-        members = buckets.applyInArrow(
+        tasks = max(chars // (2 * SHARD_BYTES) + 1, cores)
+        sent = texts.coalesce(tasks).mapInArrow(send, "bucket long, base long, entries binary")
+        members = sent.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
             lambda bucket: _by_part(*_meet(bucket), parts),
             "part long, keys array<long>, sizes array<long>, members array<long>",
         )

@@ -34,6 +34,9 @@ _SMALL_GROUP = 10
 WAVE_CHARS = 64 << 20
 _MAX_WAVES = 4
 
+# A reader skips whole pages, so small ones spare a wave the lines of the others.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000, "parquet.enable.dictionary": False}
+
 # Lines with about this many copies are hot. Only so many of them are looked for, in such a sample.
 HOT_COPIES = 5_000
 _MAX_HOT_LINES = 10_000
@@ -127,14 +130,15 @@ def _screened(docs: DataFrame, reach: Reach) -> list[DataFrame]:
     spark = docs.sparkSession
     paths = [scratch_path(spark, name) for name in ("equal", "suspects", "texts")]
     with scratch_scope(spark):
-        lines = materialize(_with_first_copies(docs), "lines")
+        lines = store(_with_first_copies(docs), scratch_path(spark, "lines"), **_SMALL_PAGES)
         equal = lines.where("id IS NULL").selectExpr("place", "first", "0 AS distance", "length")
         lines = lines.where("id IS NOT NULL")
         groups = key_groups(list(_waves(lines, reach)), partial(line_keys, reach=reach))
         groups = materialize(groups, "groups")
         texts = store(sieve(lines, groups, "id").drop("first"), paths[2])
-        in_order = join(texts.drop("line"), groups, "id").orderBy("place.doc.doc_id", "place")
-        suspects = in_order.withColumn("rank", F.monotonically_increasing_id())
+        in_order = texts.drop("line").orderBy("place.doc.doc_id", "place")
+        ranked = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()), "ranks")
+        suspects = join_exploded(ranked, groups, "id")
         return [store(equal, paths[0]), store(suspects, paths[1]), texts]
 
 
@@ -205,16 +209,31 @@ def _earlier_partners(
     visits = members.where("is_visitor")
     home = F.expr("max(struct((size - 1) * weight AS evidence, key)).key AS home")
     homes = materialize(visits.groupBy("rank", "id", "length").agg(home), "homes")
-    visits = join(visits, homes.select("rank", "home"), "rank").groupBy("home", "key")
-    visits = visits.agg(F.max("rank").alias("latest"), F.max("is_segment").alias("has_segment"))
-    hosts = join_exploded(visits, members, "key")
-    hosts = hosts.where("rank < latest AND (is_segment OR has_segment)").select(homes.columns)
-    seats = _seats(homes, materialize(hosts.distinct(), "hosts"), block_lines)
+    hosts = _hosts(join(visits, homes.select("rank", "home"), "rank"), members, reach)
+    seats = _seats(homes, materialize(hosts.select(homes.columns).distinct(), "hosts"), block_lines)
     found = found.union(_compare(seats, texts, reach)).groupBy("rank")
     distance = F.min_by("distance", "partner").alias("distance")
     return found.agg(F.min("partner").alias("partner"), distance)
 
 
+def _hosts(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
+    """The members that a home's visitors have to meet under each of their keys.
+
+    A host comes before some visitor, their lengths fit, and the key is a segment of the longer.
+    """
+    least_partner = f"length - greatest({reach.max_edits}, length * {reach.edit_percent}L DIV 100)"
+    visitors = visits.groupBy("home", "key").agg(
+        F.expr("max(rank) AS latest"),
+        F.expr("min(length) AS shortest"),
+        F.expr("max(length) AS longest"),
+        F.expr(f"min(IF(is_segment, {least_partner}, NULL)) AS probed_from"),
+        F.expr("max(IF(is_segment, length, NULL)) AS probed_to"),
+    )
+    is_probed = f"is_segment AND length >= shortest AND {least_partner} <= longest"
+    fits = f"{is_probed} OR length BETWEEN probed_from AND probed_to"
+    return join_exploded(visitors, members, "key").where("rank < latest").where(fits)
+
+
 def _still_open(members: DataFrame) -> DataFrame:
     """The groups that have a visitor, an unsettled line after their first, with their `size`."""
     groups = members.groupBy("key").agg(

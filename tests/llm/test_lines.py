@@ -205,6 +205,19 @@ def test_odd_rows_and_clashing_columns(spark):
     assert Counter(row[:2] for row in rows) == Counter([*expected, (30, "\nnew")])
 
 
+def test_pairs_with_one_whole_segment_are_found_at_every_length(spark):
+    rng, texts = random.Random(0), []
+    for length in [*range(10, 420), 1000, 5000]:
+        line = edited = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzé", k=length))
+        edits, kinds = Reach(2, 5, 10).edits(length), rng.choice([[""], ["?"], ["", "?", "+"]])
+        for part in sorted(rng.sample(range(edits + 1), edits), reverse=True):
+            place, kind = length * part // (edits + 1) + 1, rng.choice(kinds)
+            edited = edited[:place] + kind + edited[place + (kind != "+") :]
+        texts += rng.sample([line, edited], 2)
+    kept = dedup_lines(frame(spark, texts)).where("text <> ''").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(0, len(texts), 2))
+
+
 def test_a_hot_line_stays_once_even_if_its_first_document_is_repeated(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "HOT_COPIES", 100)
     docs = spark.range(6_000, numPartitions=4).selectExpr("id % 3000 doc_id", "'Home\\nHome' text")
