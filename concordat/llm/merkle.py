@@ -30,6 +30,9 @@ OWN_PLACE = "*"
 # A task holds the nodes and the proofs of one superblock, which has at most this many.
 SUPERBLOCK_NODES = 4_096
 
+# The leaves of a larger tree are sorted by several tasks.
+_SMALL_TREE = 256
+
 _SUPERBLOCK = ["tree", "block"]
 _OUTER = "subroot string, root string, proof array<string>"
 
@@ -73,8 +76,14 @@ def merkle_manifest(
     build = partial(_leaves, docs, copy, fields, group)
     lower = _tiers(computed(docs.sparkSession, "leaves", build), arity, levels)
 
-    subroots = lower[-1].selectExpr("tree AS name", "string(NULL) AS tree", "node")
-    upper = _tiers(materialize(_placed(subroots, ["name"]), "subroots"), arity, levels)
+    subroots = number_rows(lower[-1], [], ["tree"], "number").selectExpr(
+        "tree AS name",
+        "string(NULL) AS tree",
+        "node",
+        "number - 1 AS position",
+        f"{lower[-1].count()}L AS width",
+    )
+    upper = _tiers(materialize(subroots, "subroots"), arity, levels)
     outer = upper[-1].selectExpr(
         "*", "string(NULL) AS subroot", "node AS root", "CAST(array() AS array<string>) AS proof"
     )
@@ -90,13 +99,17 @@ def merkle_manifest(
 def _leaves(
     docs: DataFrame, copy: DataFrame | None, fields: Sequence[str], group: str
 ) -> DataFrame:
-    """The lowest tier, with the leaf that the copy has for each row as `received`."""
+    """The lowest tier: each row's `position`, its tree's `width`, and the leaf `received`."""
     doc_id, leaf = F.col("doc_id").cast("long").alias("doc_id"), leaf_digest(fields).alias("node")
     # The row number lets even a great many identical rows be sorted by several tasks.
     row_no = F.monotonically_increasing_id().alias("row_no")
     tree = F.col(group).cast("string").alias("tree")
     leaves = materialize(docs.select(doc_id, tree, leaf, row_no), "digests")
-    leaves = _placed(leaves, ["doc_id", "node", "row_no"]).drop("row_no")
+    widths = materialize(leaves.groupBy("tree").agg(F.count("*").alias("width")), "widths")
+    order = ["doc_id", "node", "row_no"]
+    leaves = number_rows(leaves, ["tree"], order, "position", max_group_rows=_SMALL_TREE)
+    leaves = join(leaves.drop("row_no"), widths, "tree", match_nulls=True)
+    leaves = leaves.withColumn("position", F.col("position") - 1)
     if copy is None:
         return leaves.withColumn("received", F.col("node"))
     arrived = materialize(copy.select(doc_id, leaf), "arrived")
@@ -106,14 +119,6 @@ def _leaves(
     return leaves.withColumn("received", F.expr("IF(is_intact, node, received)")).drop("is_intact")
 
 
-def _placed(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each node's `position` in its tree, from 0, and the tree's `width`."""
-    widths = nodes.groupBy("tree").agg(F.count("*").alias("width"))
-    numbered = number_rows(nodes, ["tree"], order, "position")
-    placed = join(numbered, materialize(widths, "widths"), "tree", match_nulls=True)
-    return placed.withColumn("position", F.col("position") - 1)
-
-
 def _tiers(nodes: DataFrame, arity: int, levels: int) -> list[DataFrame]:
     """The nodes and each tier above them, up to one that has a single node per tree."""
 
