@@ -41,15 +41,27 @@ def unreadable_downloads(parsed: DataFrame) -> DataFrame:
     return parsed.where("bindings IS NULL").drop("bindings", "bindings_before")
 
 
+def _graph_id(binding: Column) -> Column:
+    entity = F.coalesce(binding["person"]["value"], binding["item"]["value"])
+    return without_prefix(entity, rules().entity_url).alias("graph_id")
+
+
+def _link_value(catalogue_id: Column, number_text: Column) -> Column:
+    query_name = F.col("query_name")
+    return F.coalesce(
+        F.when(query_name.isin("person_links", "dioceses"), catalogue_id),
+        F.when(query_name.isin("number_links", "institutions"), number_text),
+    ).alias("link_value")
+
+
 def flatten_bindings(parsed: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """One row per binding of the documents of `with_bindings`, with its variables as columns."""
     bindings = parsed.select("*", F.posexplode("bindings").alias("position", "binding"))
-    entity = F.coalesce("binding.person.value", "binding.item.value")
     return bindings.select(
         "download_id",
         "query_name",
         (F.col("bindings_before") + F.col("position") + 1).cast("int").alias("binding_no"),
-        without_prefix(entity, rules().entity_url).alias("graph_id"),
+        _graph_id(F.col("binding")),
         F.col("binding.catalogue.value").alias("catalogue_id"),
         F.col("binding.number.value").alias("number_text"),
         F.col("binding.label.value").alias("label"),
@@ -66,14 +78,20 @@ def dated_bindings(parsed: DataFrame) -> DataFrame:
 
 def downloaded_links(bindings: DataFrame) -> DataFrame:
     """The `dated_bindings` that link a `graph_id` to another system's id, the `link_value`."""
-    query_name = F.col("query_name")
-    link_value = F.coalesce(
-        F.when(query_name.isin("person_links", "dioceses"), F.col("catalogue_id")),
-        F.when(query_name.isin("number_links", "institutions"), F.col("number_text")),
-    )
-    links = bindings.select(
-        "download_id", "saved_at", "query_name", "graph_id", link_value.alias("link_value")
-    )
+    link_value = _link_value(F.col("catalogue_id"), F.col("number_text"))
+    links = bindings.select("download_id", "saved_at", "query_name", "graph_id", link_value)
+    return links.dropna(subset=["graph_id", "link_value"])
+
+
+def distinct_page_links(parsed: DataFrame) -> DataFrame:
+    """The `downloaded_links` of each row of `with_bindings`, once each and without a shuffle."""
+
+    def link(binding: Column) -> Column:
+        link_value = _link_value(binding["catalogue"]["value"], binding["number"]["value"])
+        return F.struct(_graph_id(binding), link_value)
+
+    distinct = F.inline(F.array_distinct(F.transform("bindings", link)))
+    links = parsed.select("download_id", "saved_at", "query_name", distinct)
     return links.dropna(subset=["graph_id", "link_value"])
 
 

@@ -1,4 +1,4 @@
-"""What all streams share: a typed file source, repeat removal and exactly-once outputs.
+"""What all streams share: a typed file source and exactly-once outputs.
 
 A stream keeps its checkpoints and its tables in one `state_dir`. Started again on the same folder,
 it resumes where it stopped.
@@ -6,10 +6,8 @@ it resumes where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,20 +22,6 @@ def watch(spark: SparkSession, table: str, inbox: str, **options: str | int) ->
     return reader.parquet(inbox)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The first row to arrive for each key.
-
-    Streaming de-duplication has no map-side step, so a flood of copies would meet in one task.
-    They are first thinned out where they are read, which needs no state.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
 def for_each_batch(
     spark: SparkSession,
     stream: DataFrame,

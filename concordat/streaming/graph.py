@@ -1,7 +1,7 @@
 """Streams over the graph's edits and over downloaded pages of query results.
 
-Nothing here is ever too late, so what has been seen can never be forgotten. It is therefore kept
-in Parquet tables, not in the state store, and each batch recomputes only the keys it touches.
+Nothing here is ever too late, so what has been seen can never be forgotten. It is kept by key in the
+state store, from which each batch fetches only the keys it touches.
 """
 
 from __future__ import annotations
@@ -14,17 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from concordat.extracts.graph import is_instance_of, says
 from concordat.operators.joins import join
-from concordat.operators.ordering import first_rows
-from concordat.sources.bindings import (
-    dated_bindings,
-    downloaded_links,
-    unreadable_downloads,
-    with_bindings,
-)
+from concordat.sources.bindings import distinct_page_links, unreadable_downloads, with_bindings
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import scratch_path
 from concordat.storage.tables import StoredTable
-from concordat.streaming.batches import for_each_batch
+from concordat.streaming.batches import for_each_batch, side_output
+from concordat.streaming.keyed_state import contested_identifiers, item_statements
 from concordat.streaming.replay import replay
 from concordat.vocabulary import Item, Prop
 
@@ -37,11 +32,15 @@ def _earliest(edits: DataFrame) -> DataFrame:
     return edits.groupBy(*_STATEMENT).agg(F.min("edited_at").alias("edited_at"))
 
 
-def _remember(edits: DataFrame, state_dir: str, label: str, touching: list[str]) -> DataFrame:
-    """Record a batch, and return all statements ever seen that share `touching` with it."""
-    seen = StoredTable(edits.sparkSession, f"{state_dir}/seen_statements", bucket_by=touching)
-    seen.append(_earliest(edits), label)
-    return _earliest(seen.read(matching=edits.select(*touching)))
+def _with_crowded_items(statements: DataFrame, state_dir: str, label: str) -> DataFrame:
+    """Complete a batch of `item_statements` from a table that holds the crowded items alone."""
+    known = statements.where("NOT is_crowded").drop("is_crowded")
+    crowded = statements.where("is_crowded")
+    if crowded.isEmpty():
+        return known
+    seen = StoredTable(statements.sparkSession, f"{state_dir}/crowded_items", bucket_by=["subj"])
+    seen.append(_earliest(crowded), label)
+    return known.unionByName(_earliest(seen.read(matching=crowded.select("subj"))))
 
 
 def _concerns_person_links() -> Column:
@@ -64,7 +63,7 @@ def start_person_links(
     is_link, is_human = says(Prop.CATALOGUE_ID), is_instance_of(Item.HUMAN)
 
     def upsert(edits: DataFrame, label: str) -> None:
-        known = _remember(edits, state_dir, label, ["subj"]).withColumnRenamed("subj", "graph_id")
+        known = _with_crowded_items(edits, state_dir, label).withColumnRenamed("subj", "graph_id")
         links = known.where(is_link).selectExpr(
             "graph_id", "obj AS catalogue_id", "edited_at AS linked_at"
         )
@@ -73,7 +72,8 @@ def start_person_links(
         known_at = F.greatest("linked_at", "human_at")
         person_links(spark, state_dir).upsert(complete.withColumn("known_at", known_at), label)
 
-    return [for_each_batch(spark, triples.where(_concerns_person_links()), state_dir, upsert)]
+    statements = item_statements(triples.where(_concerns_person_links()))
+    return [for_each_batch(spark, statements, state_dir, upsert)]
 
 
 def stream_person_links(
@@ -91,27 +91,12 @@ def link_alerts(spark: SparkSession, state_dir: str) -> StoredTable:
     return StoredTable(spark, f"{state_dir}/alerts", _IDENTIFIER)
 
 
-def _alerts(claims: DataFrame) -> DataFrame:
-    holders = claims.groupBy(*_IDENTIFIER).agg(F.count("*").alias("holders"))
-    first_two = first_rows(claims, _IDENTIFIER, ["edited_at", "subj"], 2, "place")
-    rivals = first_two.groupBy(*_IDENTIFIER).agg(
-        F.min_by("subj", "place").alias("first_holder"),
-        F.max_by("subj", "place").alias("second_holder"),
-        F.max("edited_at").alias("raised_at"),
-    )
-    return holders.where("holders > 1").join(rivals, _IDENTIFIER)
-
-
 def start_link_alerts(
     spark: SparkSession, state_dir: str, triples: DataFrame
 ) -> list[StreamingQuery]:
     """Raise an alert when a second item claims an identifier. A late earlier claim corrects it."""
-
-    def upsert(edits: DataFrame, label: str) -> None:
-        claims = _remember(edits, state_dir, label, _IDENTIFIER)
-        link_alerts(spark, state_dir).upsert(_alerts(claims), label)
-
-    return [for_each_batch(spark, triples.where(_claims_identifier()), state_dir, upsert)]
+    alerts = contested_identifiers(triples.where(_claims_identifier()))
+    return [for_each_batch(spark, alerts, state_dir, link_alerts(spark, state_dir).upsert)]
 
 
 def stream_duplicate_link_alerts(
@@ -126,7 +111,7 @@ def stream_duplicate_link_alerts(
 
 def link_sightings(spark: SparkSession, state_dir: str) -> StoredTable:
     """The table that `start_link_sightings` keeps."""
-    return StoredTable(spark, f"{state_dir}/sightings", _LINK, bucket_by=_LINK)
+    return StoredTable(spark, f"{state_dir}/sightings", _LINK)
 
 
 def start_link_sightings(
@@ -136,25 +121,17 @@ def start_link_sightings(
 
     A `download_id` must arrive only once.
     """
-    sightings = link_sightings(spark, state_dir)
-    unreadable = StoredTable(spark, f"{state_dir}/unreadable_downloads")
-
-    def fold(pages: DataFrame, label: str) -> None:
-        unreadable.append(unreadable_downloads(pages), label)
-        links = downloaded_links(dated_bindings(pages))
-        seen = links.distinct().selectExpr(
-            *_LINK, "saved_at AS first_seen", "saved_at AS last_seen", "bigint(1) AS downloads"
-        )
-        if sightings.exists():
-            seen = seen.unionByName(sightings.read(matching=links.select(*_LINK)))
-        totals = seen.groupBy(*_LINK).agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("downloads").alias("downloads"),
-        )
-        sightings.upsert(totals, label)
-
-    return [for_each_batch(spark, with_bindings(downloads), state_dir, fold)]
+    pages = with_bindings(downloads)
+    by_link = distinct_page_links(pages).groupBy(*_LINK)
+    sightings = by_link.agg(
+        F.min("saved_at").alias("first_seen"),
+        F.max("saved_at").alias("last_seen"),
+        F.count("*").alias("downloads"),
+    )
+    return [
+        for_each_batch(spark, sightings, state_dir, link_sightings(spark, state_dir).upsert),
+        side_output(unreadable_downloads(pages), state_dir, "unreadable_downloads"),
+    ]
 
 
 def stream_graph_downloads(

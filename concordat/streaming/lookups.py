@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,12 +16,13 @@ from concordat.sources.lookups import with_answers
 from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import materialize, scratch_path
 from concordat.storage.tables import StoredTable
-from concordat.streaming.batches import first_arrivals, for_each_batch, side_output
+from concordat.streaming.batches import for_each_batch, side_output
+from concordat.streaming.keyed_state import attempt_sessions, first_arrivals
 from concordat.streaming.replay import replay
 
 RATE_WINDOW = "5 minutes"
 LATE_AFTER = "1 hour"
-SESSION_GAP = "10 minutes"
+SESSION_GAP = timedelta(minutes=10)
 SERVER_ERRORS = (500, 503)
 
 
@@ -105,53 +107,16 @@ def stream_lookup_error_rates(
 
 def retry_sessions(spark: SparkSession, state_dir: str) -> StoredTable:
     """The table that `start_retry_sessions` keeps. An id's sessions are replaced together."""
-    by_id = ["requested_id"]
-    return StoredTable(spark, f"{state_dir}/retry_sessions", by_id, bucket_by=by_id)
-
-
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Join the spans of each id that overlap or lie at most the session gap apart."""
-    in_time = Window.partitionBy("requested_id").orderBy("first_at", "last_at")
-    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.col("first_at") > reached + F.expr(f"INTERVAL {SESSION_GAP}")
-    return (
-        spans.withColumn("opens", opens)
-        .withColumn("session_no", F.count_if("opens").over(in_time))
-        .groupBy("requested_id", "session_no")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("failures").alias("failures"),
-        )
-        .withColumn("answered", F.col("failures") < F.col("attempts"))
-        .drop("session_no")
-    )
+    return StoredTable(spark, f"{state_dir}/retry_sessions", ["requested_id"])
 
 
 def start_retry_sessions(
     spark: SparkSession, state_dir: str, responses: DataFrame
 ) -> list[StreamingQuery]:
     """Keep each id's retry sessions. No response is too late, and one may join two sessions."""
-    sessions = retry_sessions(spark, state_dir)
-
-    def extend(attempts: DataFrame, label: str) -> None:
-        # Attempts within one gap-long window belong together. Folding them first leaves even the
-        # busiest id with six rows per hour.
-        spans = attempts.groupBy("requested_id", F.window("fetched_at", SESSION_GAP)).agg(
-            F.min("fetched_at").alias("first_at"),
-            F.max("fetched_at").alias("last_at"),
-            F.count("*").alias("attempts"),
-            F.count_if(~F.col("usable")).alias("failures"),
-        )
-        spans = spans.drop("window")
-        if sessions.exists():
-            earlier = sessions.read(matching=attempts.select("requested_id"))
-            spans = spans.unionByName(earlier.drop("answered"))
-        sessions.upsert(_merge_spans(spans), label)
-
     attempts = with_answers(responses).select("response_id", "requested_id", "fetched_at", "usable")
-    return [for_each_batch(spark, first_arrivals(attempts, "response_id"), state_dir, extend)]
+    sessions = attempt_sessions(first_arrivals(attempts, "response_id"), SESSION_GAP)
+    return [for_each_batch(spark, sessions, state_dir, retry_sessions(spark, state_dir).upsert)]
 
 
 def stream_lookup_retry_sessions(

@@ -19,6 +19,7 @@ from concordat.sources.snapshot import Inputs, Snapshot
 from concordat.storage.scratch import scratch_path
 from concordat.storage.tables import StoredTable
 from concordat.streaming.batches import for_each_batch
+from concordat.streaming.keyed_state import first_arrivals
 from concordat.streaming.replay import replay
 
 
@@ -28,8 +29,7 @@ def exported_offices(spark: SparkSession, state_dir: str) -> StoredTable:
     Its partition `output=statements` holds the lines to upload, and `output=held_back` the other
     offices with their reason. One write fills both, so they never disagree.
     """
-    path = f"{state_dir}/offices"
-    return StoredTable(spark, path, partition_by=["output"], bucket_by=["office_id"])
+    return StoredTable(spark, f"{state_dir}/offices", partition_by=["output"])
 
 
 def start_office_exports(
@@ -37,29 +37,25 @@ def start_office_exports(
 ) -> list[StreamingQuery]:
     """Append each office to one of the two outputs, once, however often it arrives.
 
-    The output itself tells which offices have been seen, so the stream needs no other state.
+    The state store holds the ids seen so far, so a batch never reads the earlier output.
     """
     spark = tables.spark
     exported = exported_offices(spark, state_dir)
     places = Places.of(tables)
     dioceses, directory = places.dioceses, SeatDirectory.of(tables, places)
 
-    def append(batch: DataFrame, label: str) -> None:
-        arrived = batch.distinct()
-        if exported.exists():
-            seen = exported.read(matching=batch.select("office_id"))
-            arrived = arrived.join(seen, "office_id", "left_anti")
+    def append(arrived: DataFrame, label: str) -> None:
         prepared, seats = concurrently(
             spark,
-            lambda: prepare(arrived, locate_dioceses(batch, dioceses)),
-            lambda: directory.resolve(distinct_seats(batch)),
+            lambda: prepare(arrived, locate_dioceses(arrived, dioceses)),
+            lambda: directory.resolve(distinct_seats(arrived)),
         )
         output = F.when(F.isnull("reason"), "statements").otherwise("held_back").alias("output")
         decided = with_statements(apply_gates(prepared, seats))
         decided = decided.select("office_id", "chapter", "disposition", "line", "reason", output)
         exported.append(decided, label)
 
-    return [for_each_batch(spark, offices, state_dir, append)]
+    return [for_each_batch(spark, first_arrivals(offices, "office_id"), state_dir, append)]
 
 
 def stream_office_exports(

@@ -1,5 +1,7 @@
 """Streams give the same result whatever the arrival order, and after any stop."""
 
+import json
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from concordat.sources.snapshot import Snapshot
 from concordat.storage.tables import StoredTable
 from concordat.streaming import graph, lookups, offices
 from concordat.streaming.batches import watch
+from concordat.streaming.keyed_state import MAX_HELD_STATEMENTS
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -23,14 +26,33 @@ from tests.support import (
 
 def feed(spark, folder, table, start, *arrivals):
     """Start the stream anew for each arrival, so that every batch follows a restart."""
-    (folder / "inbox").mkdir()
-    for number, records in enumerate(arrivals):
+    (folder / "inbox").mkdir(exist_ok=True)
+    for number, records in enumerate(arrivals, len(list(folder.glob("inbox/*")))):
         pq.write_table(arrow_table(table, records), folder / f"inbox/{number}.parquet")
         for query in start(watch(spark, table, f"{folder}/inbox")):
             query.processAllAvailable()
             query.stop()
 
 
+@contextmanager
+def unreadable_history(folder):
+    """Within the block, any read of the stored tables' earlier rows fails."""
+    contents = {file: file.read_bytes() for file in folder.glob("*/data/**/part-*")}
+    assert contents
+    for file in contents:
+        file.write_text("made unreadable for the test")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def feed_without_history(spark, folder, table, start, first, second):
+    """`feed` two arrivals, the second of which must not read what the first one stored."""
+    feed(spark, folder, table, start, first)
+    with unreadable_history(folder):
+        feed(spark, folder, table, start, second)
+
+
 def test_a_late_or_failed_response_never_overwrites_a_verdict(spark, tmp_path):
     links = spark.createDataFrame([("Q1", "A")], "graph_id string, catalogue_id string")
     start = partial(lookups.start_link_verdicts, spark, str(tmp_path), links)
@@ -62,7 +84,8 @@ def test_a_response_counts_once_however_far_its_file_lags(spark, tmp_path):
 def test_a_late_response_joins_two_sessions(spark, tmp_path):
     start = partial(lookups.start_retry_sessions, spark, str(tmp_path))
     apart = [response(1, "A", 0), response(2, "A", 20), response(3, "A", 30.1)]
-    feed(spark, tmp_path, "lookup_responses", start, apart, [response(4, "A", 10, "A"), apart[0]])
+    late = [response(4, "A", 10, "A"), apart[0]]
+    feed_without_history(spark, tmp_path, "lookup_responses", start, apart, late)
     assert_rows(
         lookups.retry_sessions(spark, str(tmp_path)).read(),
         [("A", at(0), at(20), 3, 2, True), ("A", at(30.1), at(30.1), 1, 1, False)],
@@ -74,17 +97,76 @@ def test_a_late_earlier_claim_corrects_an_alert(spark, tmp_path):
         return [triple(item, "P471", "7", minutes=when) for item, when in minutes.items()]
 
     start = partial(graph.start_link_alerts, spark, str(tmp_path))
-    feed(spark, tmp_path, "graph_triples", start, claims(Q1=5, Q2=6, Q3=7), claims(Q3=1, Q1=9))
+    arrivals = claims(Q1=5, Q2=6, Q3=7), claims(Q3=1, Q1=9)
+    feed_without_history(spark, tmp_path, "graph_triples", start, *arrivals)
     alerts = graph.link_alerts(spark, str(tmp_path)).read()
     assert_rows(alerts, [("P471", "7", 3, "Q3", "Q1", at(5))])
 
 
+def test_a_placeholder_that_most_items_claim_counts_each_once(spark, tmp_path, settings):
+    def claims(items):
+        return [triple(f"Q{n}", "P472", "000", minutes=abs(n - 500)) for n in items]
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    start = partial(graph.start_link_alerts, spark, str(tmp_path))
+    feed(spark, tmp_path, "graph_triples", start, claims(range(400)) * 2, claims(range(300, 900)))
+    alerts = graph.link_alerts(spark, str(tmp_path)).read()
+    assert_rows(alerts, [("P472", "000", 900, "Q500", "Q499", at(1))])
+
+
+def test_a_link_and_its_class_meet_in_either_order(spark, tmp_path):
+    def link(item, minutes):
+        return triple(item, "P601", "A", minutes=minutes)
+
+    def human(item, minutes):
+        return triple(item, "P2", "Q7", minutes=minutes)
+
+    first = [link("Q1", 1), human("Q2", 2), link("Q3", 5), human("Q3", 6), link("Q4", 0)]
+    second = [human("Q1", 3), link("Q2", 4), link("Q3", 9), human("Q3", 0)]
+    start = partial(graph.start_person_links, spark, str(tmp_path))
+    feed_without_history(spark, tmp_path, "graph_triples", start, first, second)
+    assert_rows(
+        graph.person_links(spark, str(tmp_path)).read().drop("catalogue_id"),
+        [("Q1", at(1), at(3), at(3)), ("Q2", at(4), at(2), at(4)), ("Q3", at(5), at(0), at(5))],
+    )
+
+
+def test_an_item_that_outgrows_its_state_loses_no_link(spark, tmp_path):
+    count = 5 * MAX_HELD_STATEMENTS
+    links = [triple("Q1", "P601", f"A{n}", minutes=n) for n in range(count)]
+    arrivals = links[:3], links[3:-1], [triple("Q1", "P2", "Q7", minutes=2), links[-1]]
+    start = partial(graph.start_person_links, spark, str(tmp_path))
+    feed(spark, tmp_path, "graph_triples", start, *arrivals)
+    assert_rows(
+        graph.person_links(spark, str(tmp_path)).read(),
+        [("Q1", f"A{n}", at(n), at(2), at(max(n, 2))) for n in range(count)],
+    )
+
+
+def test_a_link_is_sighted_once_per_download(spark, tmp_path):
+    def page(download_id, minutes, body):
+        saved = {"download_id": download_id, "saved_at": at(minutes)}
+        return saved | {"query_name": "number_links", "body": body}
+
+    binding = {"item": {"value": "https://graph.example/entity/Q1"}, "number": {"value": "7"}}
+    body = json.dumps({"results": {"bindings": [binding, binding | {"label": {"value": "Aa"}}]}})
+    # The third page is cut off for the test.
+    arrivals = [page(1, 5, body)], [page(2, 1, body), page(3, 9, body[:-9])]
+    start = partial(graph.start_link_sightings, spark, str(tmp_path))
+    feed_without_history(spark, tmp_path, "graph_downloads", start, *arrivals)
+    sightings = graph.link_sightings(spark, str(tmp_path)).read()
+    assert_rows(sightings, [("number_links", "Q1", "7", at(1), at(5), 2)])
+    unreadable = spark.read.parquet(f"{tmp_path}/unreadable_downloads")
+    assert_rows(unreadable.select("download_id"), [(3,)])
+
+
 def test_an_office_that_arrives_again_is_not_appended_again(spark, tmp_path):
     roles = [{"role_id": 1, "role_name": "Kardinal", "graph_id": "Q2"}]
     tables = Snapshot(spark, write_tables(tmp_path / "tables", {"catalogue_roles": roles}))
     ready = {"office_id": 1, "role_name": "Kardinal", "catalogue_id": "A", "graph_id": "Q1"}
     start = partial(offices.start_office_exports, tables, str(tmp_path))
-    feed(spark, tmp_path, "office_export", start, [ready, ready], [{"office_id": 2}, ready])
+    arrivals = [ready, ready], [{"office_id": 2}, ready]
+    feed_without_history(spark, tmp_path, "office_export", start, *arrivals)
     assert_rows(
         offices.exported_offices(spark, str(tmp_path)).read().select("office_id", "output"),
         [(1, "statements"), (2, "held_back")],
