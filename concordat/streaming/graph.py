@@ -1,7 +1,7 @@
 """Streams over the graph's edits and over downloaded pages of query results.
 
-Nothing here is ever too late, so what has been seen can never be forgotten. It is kept by key in the
-state store, from which each batch fetches only the keys it touches.
+Nothing here is ever too late, so what has been seen can never be forgotten. It is kept by key in
+the state store, from which each batch fetches only the keys it touches.
 """
 
 from __future__ import annotations
