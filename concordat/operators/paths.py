@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordat.functions.expressions import first_label
-from concordat.operators.joins import flag_key, having_key, join
+from concordat.operators.joins import flag_key, having_key, join, lacking_key
 from concordat.operators.local_components import descend
-from concordat.storage.scratch import materialize, materialize_counted
+from concordat.storage.scratch import materialize, materialize_counted, observed
 
 MAX_LISTED_NODES = 1_000
 
@@ -66,7 +66,9 @@ def descendants(
     A pass enters the edges at the nodes found last, and follows them as far as they lie in one
     task's chunk. It writes only new nodes, so every node is written once, and cycles end by
     themselves. Edges that fit one chunk need one pass at any depth. If there are more, those of
-    leaves, usually most, are left for a last step. `size` is at least their number, if known.
+    leaves, usually most, are left for a last step, and the rest is `_shortened` between passes.
+    A tree then needs passes by the logarithm of its depth, however its edges are scattered. `size`
+    is at least the number of edges, if known.
     """
     spark, inner = edges.sparkSession, edges.select("source", "target").dropna()
     size = edges.count() if size is None else size
@@ -83,7 +85,7 @@ def descendants(
         return join(nodes.toDF("node").dropna().distinct(), reached, "node", "left_anti")
 
     found = walk(inner.withColumn("is_entry", F.col("target") == root))
-    reached, total, written = top, 1, []
+    reached, total, written, can_shorten = top, 1, [], True
     while True:
         found = found.where(F.col("node") != root) if tasks == 1 else new_among(found)
         frontier, count = materialize_counted(found, "reached")
@@ -91,6 +93,9 @@ def descendants(
         reached = top.union(spark.read.schema(frontier.schema).parquet(*written))
         if tasks == 1 or not count:
             break
+        if can_shorten:
+            inner, size, can_shorten = _shortened(inner, reached)
+            tasks = math.ceil(size / chunk_edges) or 1
         found = walk(flag_key(inner, frontier.toDF("target"), "target", into="is_entry"))
     if has_leaves_apart:
         below = join(edges, reached.toDF("target"), "target", "left_semi").select("source")
@@ -99,6 +104,24 @@ def descendants(
     return reached, total
 
 
+def _shortened(edges: DataFrame, reached: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The edges of the nodes not yet reached, their number, and whether any now skips a level.
+
+    A node with a single parent is reached exactly if that parent is, so its children may point at
+    the parent instead. This adds no edge, and branches that rejoin fold into one.
+    """
+    waiting = lacking_key(edges.where("source <> target"), reached.toDF("source"), "source")
+    parents = waiting.groupBy("source").agg(F.min("target"), F.max("target"))
+    sole = parents.toDF("target", "onward", "last").where("onward = last").drop("last")
+    onward = join(waiting, sole, "target", "left").selectExpr(
+        "source", "coalesce(onward, target) AS target", "onward IS NOT NULL AS skips"
+    )
+    distinct = onward.groupBy("source", "target").agg(F.max("skips").alias("skips"))
+    distinct, seen = observed(distinct, size=F.count("*"), skipping=F.count_if("skips"))
+    shortened = materialize(distinct.drop("skips"), "inner_edges")
+    return shortened, seen.get["size"], seen.get["skipping"] > 0
+
+
 def follow_pointers(nodes: DataFrame) -> DataFrame:
     """For unique nodes `(node, target)`: where the chain of each node with a target ends.
 

@@ -265,6 +265,21 @@ def test_a_deep_chain_is_written_once(spark, chunk_edges, most_tables):
         assert len({file.rsplit("/", 1)[0] for file in written.inputFiles()}) <= most_tables
 
 
+@pytest.mark.parametrize("branches", ["a", "ab"])
+def test_a_deep_hierarchy_in_many_chunks_takes_few_passes(spark, settings, branches):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    steps = [(f"{branch}{n}", n) for n in range(40) for branch in branches]
+    below = [link for node, n in steps for link in [(node, f"c{n}"), (f"c{n + 1}", node)]]
+    apart = [(f"ring{n}", f"ring{(n + 1) % 7}") for n in range(7)] + [("c9", "ring0"), ("x", "x")]
+    links = [*below, *apart, ("c0", "c40"), ("c5", "c5"), *below[:9]]
+    random.Random(0).shuffle(links)
+    edges = materialize(spark.createDataFrame(links, "source string, target string"), "edges")
+    nodes, count = descendants(edges, "c0", chunk_edges=20)
+    assert_rows(nodes, [(node,) for node in {"c0", *dict(below)}])
+    assert count == 41 + len(steps)
+    assert len({file.rsplit("/", 1)[0] for file in nodes.inputFiles()}) <= 9
+
+
 def test_descendants_are_found_across_many_chunks(spark):
     rng = random.Random(3)
     links = [(f"n{rng.randrange(150)}", f"n{rng.randrange(150)}") for _ in range(450)]
