@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,8 @@ from concordat.sinks.delivery import Delivery
 from concordat.sources.bindings import dated_bindings, unreadable_downloads
 from concordat.sources.csv_files import NULL_AS_WORD, SEMICOLON, read_records, split_defects
 from concordat.sources.freshness import check_file_freshness
-from concordat.sources.result_files import read_result_files
-from concordat.sources.schemas import EXTRACTS, TABLES
+from concordat.sources.result_files import empty_results, read_result_files
+from concordat.sources.schemas import EXTRACTS, TABLES, SchemaError
 from concordat.sources.snapshot import Snapshot
 from concordat.storage import files
 from concordat.storage.scratch import observed
@@ -51,6 +51,9 @@ def load_input_files(
     their file's name. Files that were not saved on the run date are listed in `stale_files`; such
     an office export stops the load, unless `allow_stale` is set.
 
+    A failed download often leaves a file of zero bytes. Directly in `inbox`, such a document is
+    quarantined, and such an export stops the load if it ought to have a header.
+
     The result has a row per stored record: its `input_name`, and its values joined as `content`.
     """
     names = files.list_names(spark, str(inbox))
@@ -58,6 +61,11 @@ def load_input_files(
     has_results = any(name.endswith(".json") or name == "graph_downloads" for name in names)
     if not exports and not has_results:
         raise FileNotFoundError(f"There are no exports or query results in {inbox}")
+    empty = files.empty_files(spark, str(inbox))
+    for name in exports:
+        if f"{name}.csv" in empty and _CSV_INPUTS[name][1].header:
+            raise SchemaError(f"{inbox}/{name}.csv is empty and lacks even its header")
+    failed = {f"{inbox}/{name}": time for name, time in empty.items() if name.endswith(".json")}
 
     with Delivery(spark, "load_input_files", output_dir, run_date) as out:
         if "office_export" in exports and not allow_stale:
@@ -66,7 +74,7 @@ def load_input_files(
         out.sheet("stale_files", ages.where("is_stale"))
         loads = {name: partial(_load_export, inbox, name, out) for name in exports}
         if has_results:
-            loads["graph_bindings"] = partial(_load_results, inbox, out)
+            loads["graph_bindings"] = partial(_load_results, inbox, failed, out)
         out.report(inputs=dict(zip(loads, concurrently(spark, *loads.values()))))
 
     stored = Snapshot(spark, out.path)
@@ -91,9 +99,11 @@ def _load_export(inbox: str, name: str, out: Delivery) -> dict[str, int]:
     return seen.get
 
 
-def _load_results(inbox: str, out: Delivery) -> dict[str, int]:
+def _load_results(inbox: str, failed: dict[str, datetime], out: Delivery) -> dict[str, int]:
     """Store the bindings of all readable documents, as one partition per query."""
     documents = read_result_files(out.spark, str(inbox))
+    if failed:
+        documents = stack(documents, empty_results(out.spark, failed))
     bindings, loaded = observed(dated_bindings(documents), loaded=F.count("*"))
     unreadable, refused = observed(unreadable_downloads(documents), quarantined=F.count("*"))
     out.table("graph_bindings.parquet", bindings, partition_by="query_name")

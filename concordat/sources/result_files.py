@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,6 +69,12 @@ def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     return _named(parsed.select(*_FILE, "body", "bindings", "bindings_before"))
 
 
+def empty_results(spark: SparkSession, saved: dict[str, datetime]) -> DataFrame:
+    """Files of zero bytes as documents without bindings, given each one's path and time."""
+    listed = spark.createDataFrame(list(saved.items()), "file_name string, saved_at timestamp")
+    return _named(listed.withColumn("body", F.lit("")))
+
+
 def _with_borders(chunks: DataFrame) -> DataFrame:
     """Add a `border` to the chunks that lie within the file's longest array on the third level."""
     nesting = F.col("nesting")[(sum_before("quotes") % 2).cast("int")]

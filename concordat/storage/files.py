@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def empty_files(spark: SparkSession, folder: str) -> dict[str, datetime]:
+    """When each visible file of zero bytes in a folder was saved. Spark's readers skip these."""
+    filesystem, location = _locate(spark, folder)
+    saved = {
+        status.getPath().getName(): datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        for status in filesystem.listStatus(location)
+        if status.isFile() and not status.getLen()
+    }
+    return {name: time for name, time in saved.items() if not name.startswith(("_", "."))}
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, folder)

@@ -187,3 +187,25 @@ def test_a_folder_of_files_becomes_a_snapshot_that_jobs_read(spark, tmp_path):
     assert delivery(tmp_path, "load_input_files") == snapshot
     replacements = sync_graph_register_numbers(spark, str(snapshot))
     assert_rows(replacements.select("graph_id", "old_no", "new_no"), [("Q1", "old", "new")])
+
+
+def test_a_download_of_zero_bytes_is_not_taken_for_an_empty_result(spark, tmp_path):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    for name in ("person_links.json", "register_primary_ids.csv", "_hidden.json"):
+        (inbox / name).touch()
+    (inbox / "dioceses.json").write_text(json.dumps({"results": {"bindings": []}}))
+    assert load_input_files(spark, str(inbox), tmp_path, RUN_DATE).isEmpty()
+
+    snapshot = delivery(tmp_path, "load_input_files")
+    (refused,) = spark.read.parquet(f"{snapshot}/quarantine/query_results").collect()
+    assert refused.query_name == "person_links" and refused.file_name.endswith("person_links.json")
+    assert manifest(tmp_path, "load_input_files")["inputs"] == {
+        "register_primary_ids": {"loaded": 0, "quarantined": 0},
+        "graph_bindings": {"loaded": 0, "quarantined": 1},
+    }
+
+    (inbox / "office_export.csv").touch()
+    with pytest.raises(SchemaError, match="office_export.csv is empty"):
+        load_input_files(spark, str(inbox), tmp_path, RUN_DATE)
+    assert delivery(tmp_path, "load_input_files") == snapshot
