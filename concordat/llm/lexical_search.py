@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordat.llm.batches import run_borders, runs
+from concordat.llm.batches import runs
 from concordat.llm.postings import (
     BLOCK_WORDS,
-    Postings,
+    COUNTS,
+    TermCounts,
     indexed_documents,
     item_words,
     search_segments,
@@ -85,7 +86,7 @@ def rank_documents(
     weights = weights.agg(F.floor(1000 * F.ln(rarity)).alias("weight")).where("weight > 0")
 
     search, columns = partial(_search, scoring, k), "item long, doc_id long, score long"
-    found = search_segments(index, join(wanted, weights, "term"), search, columns)
+    found = search_segments(index, join(wanted, weights, "term"), search, columns, COUNTS)
     best = first_rows(found, ["item"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
     named = join(best, items.select("item", "item_id"), "item")
     return named.select("item_id", "rank", "doc_id", "score")
@@ -94,14 +95,11 @@ def rank_documents(
 class TermBitmaps:
     """Which documents of a segment hold each term, and with what impact."""
 
-    def __init__(self, postings: Postings, scoring: Scoring):
-        lengths, terms = np.diff(postings.doc_borders), len(postings.borders) - 1
-        owners = np.repeat(np.arange(len(lengths)), lengths)
-        pairs = postings.keys >> 32 << 32 | owners[postings.keys & 0xFFFFFFFF]
-        borders = run_borders(pairs)
-        self.pairs = pairs[borders[:-1]]
+    def __init__(self, postings: TermCounts, scoring: Scoring):
+        self.pairs, lengths = postings.pairs, postings.doc_lengths
         rows, docs = self.pairs >> 32, self.pairs & 0xFFFFFFFF
-        self.impacts = scoring.impacts(np.diff(borders), docs, lengths)
+        terms = rows.max(initial=-1) + 1
+        self.impacts = scoring.impacts(postings.counts, docs, lengths)
         self.peaks = np.zeros(terms, np.int64)
         np.maximum.at(self.peaks, rows, self.impacts)
         self.bitmaps = np.zeros((terms, -(-len(lengths) // 8)), np.uint8)
@@ -149,7 +147,7 @@ class TermBitmaps:
         return docs[scores > 0], scores[scores > 0]
 
 
-def _search(scoring: Scoring, k: int, postings: Postings, terms: pa.Table) -> pa.Table:
+def _search(scoring: Scoring, k: int, postings: TermCounts, terms: pa.Table) -> pa.Table:
     """The best documents of one segment for each item of one block."""
     rows, items, repeats = term_uses(terms)
     weights, segment = terms["weight"].to_numpy()[rows] * repeats, TermBitmaps(postings, scoring)

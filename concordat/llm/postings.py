@@ -4,12 +4,15 @@ The index is cut into segments of whole documents, so a term that is in every do
 short lists. It has one row per segment and term. Items are inverted too, in blocks, and joined to
 it on the term: a task then holds what one segment knows of the terms of one block.
 
+A term has two kinds of list. Its `POSITIONS` serve to find phrases. Its `COUNTS`, which say how
+often each document holds it, are much shorter and are all that ranking needs.
+
 A term is a run of ASCII letters, digits and characters beyond ASCII, with only A-Z lower-cased.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordat.llm.batches import lists, offsets, runs, utf8
+from concordat.llm.varints import pack_numbers, unpack_numbers
 from concordat.operators.joins import join
 from concordat.storage.scratch import materialize, scratch_path, store
 
 SEGMENT_BYTES = 8 << 20
 BLOCK_WORDS = 1 << 15
 
+POSITIONS = "positions"
+COUNTS = "counts"
+
 # No word is empty, so this term is free to stand at the start of every document. Its row also
 # lists the segment's documents.
 DOCUMENT_START = ""
@@ -37,7 +44,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _IN_WORD = bytes(byte not in _SEPARATORS for byte in range(256))
 _LOWER_CASE = bytes(range(256)).lower()
 _DOCUMENTS = "array<struct<doc_id: long, n_words: long>>"
-_INDEX = f"segment long, term string, n_docs long, positions binary, documents {_DOCUMENTS}"
+_INDEX = f"segment long, term string, n_docs long, documents {_DOCUMENTS}"
 
 
 class Postings(NamedTuple):
@@ -52,6 +59,16 @@ class Postings(NamedTuple):
     doc_borders: np.ndarray
 
 
+class TermCounts(NamedTuple):
+    """Some lists of one segment, without positions."""
+
+    # Ascending: the number of a list in the upper half, and that of a document in the lower.
+    pairs: np.ndarray
+    counts: np.ndarray
+    doc_ids: pa.Array
+    doc_lengths: np.ndarray
+
+
 def split_words(texts: list[bytes]) -> tuple[np.ndarray, pa.StringArray]:
     """The terms of all texts in a row, after the `offsets` at which each text's terms start."""
     joined = b" ".join([b"", *texts, b""])
@@ -64,14 +81,20 @@ def split_words(texts: list[bytes]) -> tuple[np.ndarray, pa.StringArray]:
 
 
 def build_index(
-    docs: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES
+    docs: DataFrame,
+    path: str | None = None,
+    segment_bytes: int = SEGMENT_BYTES,
+    kinds: Sequence[str] = (POSITIONS, COUNTS),
 ) -> DataFrame:
     """Index every word of every row in one pass without a shuffle, and return the stored table.
 
     It is written to `path`, from where it can be read for later searches, or else to the scratch
     folder. Each row is a document of its own, even with a null or repeated `doc_id`. A null text
-    has no words, and a segment grows to hold a text longer than `segment_bytes`.
+    has no words, and a segment grows to hold a text longer than `segment_bytes`. Only the lists of
+    the given `kinds` are kept.
     """
+    if not kinds or not {POSITIONS, COUNTS} >= set(kinds):
+        raise ValueError(f"An index holds {POSITIONS}, {COUNTS} or both")
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def segments() -> Iterator[pa.RecordBatch]:
@@ -83,13 +106,14 @@ def build_index(
 
         first = TaskContext.get().partitionId() << 32
         for number, segment in enumerate(segments(), first):
-            yield _inverted(segment, number)
+            yield _inverted(segment, number, kinds)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
-    return store(texts.mapInArrow(invert, _INDEX), path or scratch_path(docs.sparkSession, "index"))
+    schema = ", ".join([_INDEX, *(f"{kind} binary" for kind in kinds)])
+    return store(texts.mapInArrow(invert, schema), path or scratch_path(docs.sparkSession, "index"))
 
 
-def _inverted(docs: pa.RecordBatch, segment: int) -> pa.RecordBatch:
+def _inverted(docs: pa.RecordBatch, segment: int, kinds: Sequence[str]) -> pa.RecordBatch:
     doc_borders, words = split_words(docs["text"].to_pylist())
     words, lengths = words.dictionary_encode(), np.diff(doc_borders)
     codes, terms = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
@@ -101,17 +125,43 @@ def _inverted(docs: pa.RecordBatch, segment: int) -> pa.RecordBatch:
     is_new_document[borders[:-1]] = True
     n_docs = np.diff(offsets(is_new_document)[borders])
 
-    ends = 4 * np.append(0, len(docs) + borders).astype(np.int32)
-    packed = map(pa.py_buffer, [ends, np.append(doc_borders[:-1].astype("<u4"), positions)])
+    def position_lists() -> pa.Array:
+        ends = 4 * np.append(0, len(docs) + borders).astype(np.int32)
+        packed = map(pa.py_buffer, [ends, np.append(doc_borders[:-1].astype("<u4"), positions)])
+        return pa.Array.from_buffers(pa.binary(), terms + 1, [None, *packed])
+
+    def count_lists() -> pa.Array:
+        """For each of a term's documents, the gap from the one before and the count."""
+        firsts, starts = np.flatnonzero(is_new_document), offsets(n_docs)
+        gaps = np.diff(owners[firsts], prepend=np.int32(0))
+        gaps[starts[:-1]] = owners[borders[:-1]]
+        entries = np.column_stack([gaps, np.diff(firsts, append=len(owners)).astype(np.int32)])
+        return pack_numbers(2 * np.append(0, starts), entries.ravel())
+
     documents = pa.StructArray.from_arrays([docs["doc_id"], lengths], ["doc_id", "n_words"])
     columns = {
         "segment": np.full(terms + 1, segment),
         "term": pa.concat_arrays([pa.array([DOCUMENT_START]), words.dictionary]),
         "n_docs": np.append(np.count_nonzero(lengths), n_docs),
-        "positions": pa.Array.from_buffers(pa.binary(), terms + 1, [None, *packed]),
         "documents": lists(np.append(0, np.full(terms + 1, len(docs))), documents),
     }
-    return pa.record_batch(columns)
+    packers = {POSITIONS: position_lists, COUNTS: count_lists}
+    return pa.record_batch(columns | {kind: packers[kind]() for kind in kinds})
+
+
+def _read_positions(packed: pa.ChunkedArray, doc_ids: pa.Array, lengths: np.ndarray) -> Postings:
+    sizes = pc.binary_length(packed).to_numpy() // 4
+    positions = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
+    keys = np.repeat(np.arange(len(packed)) << 32, sizes) | positions
+    return Postings(keys, offsets(sizes), doc_ids, offsets(lengths))
+
+
+def _read_counts(packed: pa.ChunkedArray, doc_ids: pa.Array, lengths: np.ndarray) -> TermCounts:
+    borders, entries = unpack_numbers(packed)
+    borders, passed = borders // 2, offsets(entries[::2])
+    origins = (np.arange(len(packed)) << 32) - passed[borders[:-1]]
+    pairs = np.repeat(origins, np.diff(borders)) + passed[1:]
+    return TermCounts(pairs, entries[1::2], doc_ids, lengths)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
@@ -139,14 +189,18 @@ def item_words(items: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 def search_segments(
     index: DataFrame,
     wanted: DataFrame,
-    search: Callable[[Postings, pa.Table], pa.Table],
+    search: Callable[[Postings | TermCounts, pa.Table], pa.Table],
     columns: str,
+    kind: str = POSITIONS,
 ) -> DataFrame:
     """What `search` finds for each block of items in each segment, with the `segment`.
 
-    `wanted` has one row per `block` and `term`. `search` gets the segment's lists of these terms,
-    and for each list its row of `wanted`. It returns a table of `columns`.
+    `wanted` has one row per `block` and `term`. `search` gets the segment's lists of one `kind` for
+    these terms, and for each list its row of `wanted`. It returns a table of `columns`.
     """
+    if kind not in index.columns:
+        raise ValueError(f"This search needs an index with {kind}")
+    read = {POSITIONS: _read_positions, COUNTS: _read_counts}[kind]
     starts = wanted.select("block", F.lit(DOCUMENT_START).alias("term")).distinct()
     # Written down, the terms have a known size: Spark broadcasts them only while they are few.
     wanted = materialize(wanted.unionByName(starts, allowMissingColumns=True), "wanted")
@@ -154,13 +208,11 @@ def search_segments(
     def visit(rows: pa.Table) -> pa.Table:
         doc_ids, lengths = pc.list_flatten(rows["documents"]).combine_chunks().flatten()
         terms = rows.filter(pc.equal(pc.list_value_length(rows["documents"]), 0))
-        sizes = pc.binary_length(terms["positions"]).to_numpy() // 4
-        positions = np.frombuffer(b"".join(terms["positions"].to_pylist()), "<u4")
-        keys = np.repeat(np.arange(len(terms)) << 32, sizes) | positions
-        found = search(Postings(keys, offsets(sizes), doc_ids, offsets(lengths.to_numpy())), terms)
+        found = search(read(terms[kind], doc_ids, lengths.to_numpy()), terms)
         return found.append_column("segment", pa.repeat(rows["segment"][0], len(found)))
 
-    tiles = join(index.drop("n_docs"), wanted, "term").drop("term").groupBy("segment", "block")
+    listed = index.select("segment", "term", "documents", kind)
+    tiles = join(listed, wanted, "term").drop("term").groupBy("segment", "block")
     return tiles.applyInArrow(visit, f"{columns}, segment long")
 
 

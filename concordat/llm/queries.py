@@ -21,7 +21,7 @@ from concordat.llm.licenses import scan_licenses
 from concordat.llm.lines import dedup_lines
 from concordat.llm.mixing import cyclic_weights, plan_mix
 from concordat.llm.pieces import round_trip
-from concordat.llm.postings import build_index
+from concordat.llm.postings import COUNTS, POSITIONS, build_index
 from concordat.llm.quality import score_quality, train_quality
 from concordat.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
@@ -130,7 +130,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words that lie in ten-word windows of benchmark items, and which items."""
-    index = build_index(read_table(spark, folder, "documents"))
+    index = build_index(read_table(spark, folder, "documents"), kinds=[POSITIONS])
     listed = "array_join(sort_array(CAST(item_ids AS array<string>)), ',')"
     return measure_contamination(index, read_table(spark, folder, "benchmark")).selectExpr(
         "doc_id",
@@ -145,7 +145,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_matching_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every benchmark item, the ten documents with the highest BM25 scores."""
-    index = build_index(read_table(spark, folder, "documents"))
+    index = build_index(read_table(spark, folder, "documents"), kinds=[COUNTS])
     return rank_documents(index, read_table(spark, folder, "benchmark"))
 
 

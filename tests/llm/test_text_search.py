@@ -17,7 +17,8 @@ from concordat.llm import decontamination
 from concordat.llm.batches import offsets
 from concordat.llm.decontamination import find_passages, measure_contamination
 from concordat.llm.lexical_search import Scoring, TermBitmaps, rank_documents
-from concordat.llm.postings import Postings, build_index, split_words
+from concordat.llm.postings import COUNTS, TermCounts, build_index, split_words
+from concordat.llm.varints import pack_numbers, unpack_numbers
 from tests.llm.corpora import DOCS, ODD_TEXTS, frame, odd_docs, prose
 from tests.support import assert_rows, bag, plan_of
 
@@ -80,6 +81,27 @@ def test_words_are_split_as_the_pattern_does(texts):
     assert found == [terms(text) for text in texts]
 
 
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.sampled_from([127, 128, 1 << 14]))))
+@trials(max_examples=300, deadline=None, database=None)
+def test_packed_numbers_come_back_and_small_ones_take_a_byte(rows):
+    values, borders = [value for row in rows for value in row], offsets(list(map(len, rows)))
+    packed = pack_numbers(borders, np.array(values, np.int64))
+    assert [part.tolist() for part in unpack_numbers(packed)] == [borders.tolist(), values]
+    needed = [sum(-(-value.bit_length() // 7) or 1 for value in row) for row in rows]
+    assert list(map(len, packed.to_pylist())) == needed
+
+
+def test_ranking_needs_no_positions(spark):
+    docs = list(enumerate(["rare " * 20_000, *["plain words"] * 300, "rare words " * 130]))
+    items = [(1, "rare"), (2, "words rare words")]
+    table, benchmark = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)
+    index = build_index(table.coalesce(1), kinds=[COUNTS])
+    assert len(index.where("term = 'rare'").first().counts) == 8
+    assert_rows(rank_documents(index, benchmark), ranking(docs, items))
+    with pytest.raises(ValueError, match="needs an index with positions"):
+        find_passages(index, benchmark)
+
+
 def test_a_stored_index_holds_every_word_and_splits_a_hot_one(spark, tmp_path):
     texts = [f"the {prose(random.Random(n), 20)} THE" for n in range(60)]
     build_index(frame(spark, texts), f"{tmp_path}/index", segment_bytes=8_000)
@@ -155,8 +177,8 @@ def test_ranks_equal_brute_force(spark, options, segment_bytes, block_words):
 
 def test_masks_that_cannot_win_are_never_scored(monkeypatch):
     # Of 5,000 two-word documents, all hold the common term 0 and every hundredth the rare term 1.
-    keys = np.append(np.arange(0, 10_000, 2), 1 << 32 | np.arange(1, 10_000, 200))
-    postings = Postings(keys, offsets([5_000, 50]), pa.array(range(5_000)), offsets([2] * 5_000))
+    pairs = np.append(np.arange(5_000), 1 << 32 | np.arange(0, 5_000, 100))
+    postings = TermCounts(pairs, np.ones_like(pairs), pa.array(range(5_000)), np.full(5_000, 2))
     segment, scored = TermBitmaps(postings, Scoring(5_000, 10_000, 8, 75)), []
 
     def scores(terms, weights, docs, exact=segment.scores):
