@@ -21,6 +21,7 @@ from concordat.functions.expressions import any_of, evaluated_once, first_label
 from concordat.sources.borders import OPEN_VALUE, stray_quote, survey_csv
 from concordat.sources.chunks import cut_into_pages, file_order, read_chunks, sum_before
 from concordat.sources.schemas import SchemaError
+from concordat.storage.files import is_empty_file
 
 _MEASURES = "ends_open array<boolean>, resumes_at long, header string"
 _PROVENANCE = ("file_name", "saved_at", "defect", "record")
@@ -87,8 +88,11 @@ def read_records(
     Returns the columns of `schema` and four more: `file_name`, `saved_at`, `defect` (null for a
     sound record) and `record` (the text of a defective one). Empty fields and the null token become
     null, which in a `required` field is a defect. Blank lines are skipped. With `by_header`, a file
-    without one of the declared columns raises `SchemaError`.
+    without one of the declared columns raises `SchemaError`. So does a `path` that is a file of
+    zero bytes where a header is due: it comes from a failed download, not from an empty table.
     """
+    if dialect.header and is_empty_file(spark, path):
+        raise SchemaError(f"{path} is empty and lacks even its header")
     survey = partial(survey_csv, separator=dialect.separator)
     chunks = read_chunks(spark, path, "\n", survey, _MEASURES)
     borders = _with_borders(chunks.drop("data"))

@@ -41,6 +41,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def is_empty_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file of zero bytes."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isFile(location) and not filesystem.getFileStatus(location).getLen()
+
+
 def empty_files(spark: SparkSession, folder: str) -> dict[str, datetime]:
     """When each visible file of zero bytes in a folder was saved. Spark's readers skip these."""
     filesystem, location = _locate(spark, folder)

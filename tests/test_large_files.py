@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from concordat.plans.identifiers import sync_graph_register_numbers
+from concordat.plans.offices import resolve_offices
 from concordat.sources import csv_files
 from concordat.sources.bindings import flatten_bindings, unreadable_downloads
 from concordat.sources.borders import survey_csv
@@ -20,6 +21,7 @@ from concordat.sources.freshness import StaleInputError
 from concordat.sources.inbox import load_input_files
 from concordat.sources.result_files import read_result_files
 from concordat.sources.schemas import TABLES, SchemaError
+from concordat.sources.snapshot import Snapshot
 from tests.support import (
     RUN_DATE,
     assert_rows,
@@ -209,3 +211,16 @@ def test_a_download_of_zero_bytes_is_not_taken_for_an_empty_result(spark, tmp_pa
     with pytest.raises(SchemaError, match="office_export.csv is empty"):
         load_input_files(spark, str(inbox), tmp_path, RUN_DATE)
     assert delivery(tmp_path, "load_input_files") == snapshot
+
+
+def test_a_job_refuses_an_export_of_zero_bytes_but_takes_a_lone_header(spark, tmp_path, world):
+    def inputs():
+        sound = Snapshot(spark, world)
+        others = {name: sound.table(name) for name in TABLES if name != "office_export"}
+        return Snapshot(spark, str(tmp_path), others).for_run(RUN_DATE, allow_stale=True)
+
+    (tmp_path / "office_export.csv").touch()
+    with pytest.raises(SchemaError, match="office_export.csv is empty"):
+        resolve_offices(spark, inputs())
+    (tmp_path / "office_export.csv").write_text(";".join(TABLES["office_export"].names))
+    assert inputs().office_export.isEmpty()
