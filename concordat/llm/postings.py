@@ -5,7 +5,8 @@ short lists. It has one row per segment and term. Items are inverted too, in blo
 it on the term: a task then holds what one segment knows of the terms of one block.
 
 A term has two kinds of list. Its `POSITIONS` serve to find phrases. Its `COUNTS`, which say how
-often each document holds it, are much shorter and are all that ranking needs.
+often each document holds it, are shorter and are all that ranking needs. Both are stored as the
+gaps between their entries, most of which fit a byte or two.
 
 A term is a run of ASCII letters, digits and characters beyond ASCII, with only A-Z lower-cased.
 """
@@ -126,16 +127,15 @@ def _inverted(docs: pa.RecordBatch, segment: int, kinds: Sequence[str]) -> pa.Re
     n_docs = np.diff(offsets(is_new_document)[borders])
 
     def position_lists() -> pa.Array:
-        ends = 4 * np.append(0, len(docs) + borders).astype(np.int32)
-        packed = map(pa.py_buffer, [ends, np.append(doc_borders[:-1].astype("<u4"), positions)])
-        return pa.Array.from_buffers(pa.binary(), terms + 1, [None, *packed])
+        starts = np.append(0, len(docs) + borders)
+        entries = np.append(doc_borders[:-1].astype(positions.dtype), positions)
+        return pack_numbers(starts, _gaps(starts, entries))
 
     def count_lists() -> pa.Array:
         """For each of a term's documents, the gap from the one before and the count."""
         firsts, starts = np.flatnonzero(is_new_document), offsets(n_docs)
-        gaps = np.diff(owners[firsts], prepend=np.int32(0))
-        gaps[starts[:-1]] = owners[borders[:-1]]
-        entries = np.column_stack([gaps, np.diff(firsts, append=len(owners)).astype(np.int32)])
+        counts = np.diff(firsts, append=len(owners)).astype(np.int32)
+        entries = np.column_stack([_gaps(starts, owners[firsts]), counts])
         return pack_numbers(2 * np.append(0, starts), entries.ravel())
 
     documents = pa.StructArray.from_arrays([docs["doc_id"], lengths], ["doc_id", "n_words"])
@@ -149,19 +149,28 @@ def _inverted(docs: pa.RecordBatch, segment: int, kinds: Sequence[str]) -> pa.Re
     return pa.record_batch(columns | {kind: packers[kind]() for kind in kinds})
 
 
+def _gaps(borders: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """How far each entry lies beyond the one before it in its list. No list may be empty."""
+    gaps = np.diff(entries, prepend=entries[:1])
+    gaps[borders[:-1]] = entries[borders[:-1]]
+    return gaps
+
+
+def _keys(borders: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """The entries that have these `_gaps`, each with the number of its list in the upper half."""
+    passed = offsets(gaps)
+    origins = (np.arange(len(borders) - 1) << 32) - passed[borders[:-1]]
+    return np.repeat(origins, np.diff(borders)) + passed[1:]
+
+
 def _read_positions(packed: pa.ChunkedArray, doc_ids: pa.Array, lengths: np.ndarray) -> Postings:
-    sizes = pc.binary_length(packed).to_numpy() // 4
-    positions = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
-    keys = np.repeat(np.arange(len(packed)) << 32, sizes) | positions
-    return Postings(keys, offsets(sizes), doc_ids, offsets(lengths))
+    borders, gaps = unpack_numbers(packed)
+    return Postings(_keys(borders, gaps), borders, doc_ids, offsets(lengths))
 
 
 def _read_counts(packed: pa.ChunkedArray, doc_ids: pa.Array, lengths: np.ndarray) -> TermCounts:
     borders, entries = unpack_numbers(packed)
-    borders, passed = borders // 2, offsets(entries[::2])
-    origins = (np.arange(len(packed)) << 32) - passed[borders[:-1]]
-    pairs = np.repeat(origins, np.diff(borders)) + passed[1:]
-    return TermCounts(pairs, entries[1::2], doc_ids, lengths)
+    return TermCounts(_keys(borders // 2, entries[::2]), entries[1::2], doc_ids, lengths)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

@@ -103,17 +103,15 @@ def test_ranking_needs_no_positions(spark):
 
 
 def test_a_stored_index_holds_every_word_and_splits_a_hot_one(spark, tmp_path):
+    def positions(row):
+        return np.cumsum(unpack_numbers(pa.array([bytes(row.positions)]))[1])
+
     texts = [f"the {prose(random.Random(n), 20)} THE" for n in range(60)]
     build_index(frame(spark, texts), f"{tmp_path}/index", segment_bytes=8_000)
     rows, restored = spark.read.parquet(f"{tmp_path}/index").collect(), {}
-    words = {
-        (row.segment, position): row.term
-        for row in rows
-        for position in np.frombuffer(row.positions, "<u4")
-        if row.term
-    }
+    words = {(row.segment, place): row.term for row in rows if row.term for place in positions(row)}
     for row in rows:
-        for (doc_id, size), start in zip(row.documents, np.frombuffer(row.positions, "<u4")):
+        for (doc_id, size), start in zip(row.documents, positions(row)):
             restored[doc_id] = [words[row.segment, start + n] for n in range(size)]
     assert restored == dict(enumerate(map(terms, texts)))
     holders = [row.n_docs for row in rows if row.term == "the"]
