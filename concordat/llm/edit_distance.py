@@ -90,9 +90,14 @@ class Lines:
         return np.where((places >= 0) & (places < self.lengths[lines, None]), found, _PADDING)
 
 
-def _parities(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def trigram_hashes(points: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each run of three code points, best in its high bits."""
     factor = np.uint32(0x9E3779B1)
-    hashes = ((points[:-2] * factor + points[1:-1]) * factor + points[2:]) * np.uint32(0x85EBCA6B)
+    return ((points[:-2] * factor + points[1:-1]) * factor + points[2:]) * np.uint32(0x85EBCA6B)
+
+
+def _parities(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    hashes = trigram_hashes(points)
     rows = np.repeat(np.arange(len(lengths), dtype=np.uint32) << _SKETCH_CLASS_BITS, lengths)
     cells = (rows[2:] | hashes >> 32 - _SKETCH_CLASS_BITS).astype(np.intp)
     counts = np.zeros(len(lengths) << _SKETCH_CLASS_BITS, np.uint8)

@@ -7,6 +7,9 @@ a bucket unfold them, and compare the substrings that are segments.
 
 A gram that is frequent in a shard of texts would flood its bucket. Its entries go to a bucket of
 the shard's own, and the owner only gets a notice. Both then name the group after the gram.
+
+Chance meetings grow with the square of the corpus. Each wave therefore sifts its groups by the
+sketches of their members, and only those that may have a partner outlast it.
 """
 
 from __future__ import annotations
@@ -19,11 +22,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from concordat.llm.batches import flattened, lists, run_borders, runs, scramble, tally
+from concordat.llm.batches import flattened, lists, offsets, run_borders, runs, scramble, tally
 from concordat.llm.corpus_counts import SHARD_BYTES
+from concordat.llm.sifting import may_have_partner, picked_words, sketch_widths, sketch_words
+from concordat.llm.steps import computed
 from concordat.operators.joins import stack
-from concordat.storage.scratch import materialize
+from concordat.storage.scratch import materialize, observed
 
 BUCKET_CHARS = 2 << 20
 _SLICE_BYTES = 1 << 18
@@ -31,6 +37,17 @@ _SLICE_BYTES = 1 << 18
 # A shard sends at most this many entries of one gram to its owner.
 HOT_ENTRIES = 1_000
 
+# One task sifts a group of up to this many members. Larger ones, and hot ones, are returned whole.
+SIFTED_MEMBERS = 1 << 14
+
+# Members travel to their groups in turns of two bytes per character of their wave, which is less
+# than its keys took, but of at least this size.
+TURN_BYTES = 64 << 20
+_MEMBER_BYTES = 32
+
+# Runs of this many ids belong to one part, so that their sketches travel in one row.
+_RUN_IDS = 64
+
 CONTEXT_CHARS = 5
 
 # A key's role. That of a segment is 1 plus the first of the five context characters that it holds.
@@ -41,6 +58,9 @@ _CONTEXT_SHIFT, _ROLE_SHIFT, _HASH_SHIFT = 14, 34, 37
 _ID_MASK = (1 << _CONTEXT_SHIFT) - 1
 _SEEN_BITS = 21
 
+_MEMBERS = "part long, keys array<long>, sizes array<long>, members array<long>"
+_SKETCHED = "part long, words binary, lengths array<long>"
+
 
 class Keys(NamedTuple):
     """For each key of some texts: the number of its text, its hash, its context and its role."""
@@ -52,28 +72,34 @@ class Keys(NamedTuple):
 
 
 def key_groups(
-    waves: Sequence[tuple[DataFrame, int]], keys_of: Callable[[list[str]], Keys]
+    waves: Sequence[tuple[DataFrame, int]],
+    keys_of: Callable[[list[str]], Keys],
+    edits_of: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """Each `id` that meets another within a wave, and its `groups (key, is_segment, weight)`.
+    """Each `id` that may be like another of its wave, and its `groups (key, is_segment, weight)`.
 
     A wave is a table `(id, text)` and about how many characters it has. Its texts are keyed fastest
     if they come in order of id and length. Segments with the same members are folded into one
     group, and `weight` counts them. So two long near copies meet once, not once per segment.
     Colliding hashes only make groups larger. `home` is the key of the group with most evidence of
-    likeness, and `home_size` about its size.
+    likeness, and `home_size` about its size. `edits_of` gives the threshold for each length.
     """
-    cores = waves[0][0].sparkSession.sparkContext.defaultParallelism
-    parts, found = max(sum(chars for _, chars in waves) // SHARD_BYTES + 1, cores), []
-    for texts, chars in waves:
+    spark = waves[0][0].sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(sum(chars for _, chars in waves) // SHARD_BYTES + 1, cores)
+
+    def members_of(texts: DataFrame, chars: int) -> DataFrame:
         send = partial(_send, keys_of, max(chars // BUCKET_CHARS + 1, cores))
         # A wave is a small part of each file, and would otherwise make many small tasks.
         tasks = max(chars // (2 * SHARD_BYTES) + 1, cores)
-        sent = texts.coalesce(tasks).mapInArrow(send, "bucket long, base long, entries binary")
-        members = sent.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
-            lambda bucket: _by_part(*_meet(bucket), parts),
-            "part long, keys array<long>, sizes array<long>, members array<long>",
+        texts = texts.coalesce(tasks)
+        sent = texts.mapInArrow(send, "bucket long, base long, entries binary")
+        met = sent.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
+            lambda bucket: _by_size(*_meet(bucket), parts), f"{_MEMBERS}, is_large boolean"
         )
-        found.append(materialize(members, "wave"))
+        return _sifted(met, texts, edits_of, parts, tasks, max(2 * chars, TURN_BYTES))
+
+    found = [computed(spark, "wave", partial(members_of, *wave)) for wave in waves]
     groups = "array<struct<key: long, is_segment: boolean, weight: long>>"
     columns = f"id long, home long, home_size long, groups {groups}"
     return stack(*found).groupBy("part").applyInArrow(_fold, columns)
@@ -173,14 +199,119 @@ def _groups(grams: np.ndarray, members: np.ndarray, is_hot: np.ndarray) -> tuple
     order = np.lexsort((members, grams))
     order = order[_pair_borders(grams[order], members[order] >> 1)[:-1]]
     members, borders = members[order], run_borders(grams[order])
-    names = np.add.reduceat(scramble((members | 1).view(np.uint64)), borders[:-1]).view(np.int64)
-    names, sizes = np.repeat([names, np.diff(borders)], np.diff(borders), axis=1)
+    names, sizes = _named(members, borders)
     is_hot = is_hot[order]
     return np.where(is_hot, grams[order], names), np.where(is_hot, HOT_ENTRIES, sizes), members
 
 
+def _named(members: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """For each member, a hash of the ids in its group and their number."""
+    names = np.add.reduceat(scramble((members | 1).view(np.uint64)), borders[:-1]).view(np.int64)
+    return np.repeat([names, np.diff(borders)], np.diff(borders), axis=1)
+
+
+def _by_size(names: np.ndarray, sizes: np.ndarray, members: np.ndarray, parts: int) -> pa.Table:
+    """`_by_part`, with rows of their own for the groups that no single task can sift."""
+    is_large, tables = (sizes == HOT_ENTRIES) | (sizes > SIFTED_MEMBERS), []
+    for kind in (False, True):
+        rows = _by_part(*(values[is_large == kind] for values in (names, sizes, members)), parts)
+        tables.append(rows.append_column("is_large", [np.full(len(rows), kind)]))
+    return pa.concat_tables(tables).combine_chunks()
+
+
+def _sifted(
+    met: DataFrame, texts: DataFrame, edits_of: Callable, parts: int, tasks: int, turn_bytes: int
+) -> DataFrame:
+    """The members of large groups, and of the others those that `may_have_partner`."""
+    met, counts = observed(met, members=F.expr("sum(IF(is_large, 0, size(members)))"))
+    met = materialize(met, "met")
+    found = [met.where("is_large").drop("is_large")]
+    if not (members := counts.get["members"]):
+        return found[0]
+    sketches = texts.mapInArrow(partial(_sketch, edits_of, parts), f"{_SKETCHED}, ids array<long>")
+    sketches, sizes = observed(sketches, mean=F.expr("sum(length(words)) DIV sum(size(ids))"))
+    sketches = materialize(sketches, "sketches")
+    turns = members * (_MEMBER_BYTES + sizes.get["mean"]) // turn_bytes + 1
+
+    def sift(turn: int) -> DataFrame:
+        sides = met.where("NOT is_large"), sketches
+        left, right = (side.repartition(tasks, "part").groupBy("part") for side in sides)
+        sent = left.cogroup(right).applyInArrow(
+            lambda part, sketched: _to_groups(part, sketched, edits_of, turn, turns, 4 * tasks),
+            f"{_SKETCHED}, keys array<long>, members array<long>, weights array<long>",
+        )
+        by_group = sent.repartition(tasks, "part").groupBy("part")
+        return by_group.applyInArrow(lambda groups: _sift(groups, edits_of, parts), _MEMBERS)
+
+    found += [materialize(sift(turn), "turn") for turn in range(1, turns)]
+    return stack(sift(0), *found)
+
+
+def _sketch(
+    edits_of: Callable, parts: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        for start, stop in runs(sizes // SHARD_BYTES):
+            texts = batch["text"][start:stop].to_numpy(zero_copy_only=False).tolist()
+            lengths = np.fromiter(map(len, texts), np.int64)
+            ids, widths = batch["id"][start:stop].to_numpy(), sketch_widths(edits_of(lengths))
+            slices = runs(sizes[start:stop] // _SLICE_BYTES)
+            words = np.concatenate([sketch_words(texts[i:j], widths[i:j]) for i, j in slices])
+            owners = _owners(ids // _RUN_IDS, parts)
+            yield _with_sketches(owners, words, widths, lengths=lengths, ids=ids)
+
+
+def _to_groups(
+    part: pa.Table, sketched: pa.Table, edits_of: Callable, turn: int, turns: int, owners: int
+) -> pa.Table:
+    """Address a part's members, with their sketches, to the owners of the groups of this turn."""
+    keys, members = (flattened(part[name])[1] for name in ("keys", "members"))
+    ids, lengths = (flattened(sketched[name])[1] for name in ("ids", "lengths"))
+    order = np.flatnonzero(keys % turns == turn)
+    order = order[np.lexsort((members[order], keys[order]))]
+    borders = _pair_borders(keys[order], members[order] >> 1)
+    keys, members = keys[order[borders[:-1]]], members[order[borders[:-1]]]
+    by_id, widths = np.argsort(ids), sketch_widths(edits_of(lengths))
+    rows = by_id[ids[by_id].searchsorted(members >> 1)]
+    words = picked_words(_words(sketched), widths, rows)
+    columns = dict(lengths=lengths[rows], keys=keys, members=members, weights=np.diff(borders))
+    return pa.table(_with_sketches(_owners(keys, owners), words, widths[rows], **columns))
+
+
+def _sift(groups: pa.Table, edits_of: Callable, parts: int) -> pa.Table:
+    """What is left of each group, under a new name, so that equal remainders fold into one."""
+    columns = (flattened(groups[name])[1] for name in ("keys", "members", "weights", "lengths"))
+    keys, members, weights, lengths = columns
+    is_kept = may_have_partner(keys, lengths, edits_of(lengths), members & 1 == 0, _words(groups))
+    kept = np.flatnonzero(is_kept)[np.argsort(keys[is_kept])]
+    names, sizes = _named(members[kept], run_borders(keys[kept]))
+    return _by_part(*np.repeat([names, sizes, members[kept]], weights[kept], axis=1), parts)
+
+
+def _with_sketches(
+    owners: np.ndarray, words: np.ndarray, widths: np.ndarray, **columns: np.ndarray
+) -> pa.RecordBatch:
+    """One row per owner, with the sketches of its items and a list for each of their columns."""
+    order = np.argsort(owners)
+    borders = run_borders(owners[order])
+    ends = 8 * offsets(widths[order])[borders].astype(np.int32)
+    buffers = map(pa.py_buffer, [ends, picked_words(words, widths, order)])
+    packed = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, *buffers])
+    listed = {name: lists(borders, values[order]) for name, values in columns.items()}
+    return pa.record_batch({"part": owners[order[borders[:-1]]], "words": packed} | listed)
+
+
+def _words(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["words"].to_pylist()), np.int64)
+
+
+def _owners(values: np.ndarray, count: int) -> np.ndarray:
+    return (scramble(values.view(np.uint64)) % np.uint64(count)).view(np.int64)
+
+
 def _by_part(names: np.ndarray, sizes: np.ndarray, members: np.ndarray, parts: int) -> pa.Table:
-    owners = (scramble((members >> 1).view(np.uint64)) % np.uint64(parts)).view(np.int64)
+    owners = _owners((members >> 1) // _RUN_IDS, parts)
     order = np.argsort(owners)
     borders = run_borders(owners[order])
     columns = [lists(borders, values[order]) for values in (names, sizes, members)]

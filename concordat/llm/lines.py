@@ -133,8 +133,8 @@ def _screened(docs: DataFrame, reach: Reach) -> list[DataFrame]:
         lines = store(_with_first_copies(docs), scratch_path(spark, "lines"), **_SMALL_PAGES)
         equal = lines.where("id IS NULL").selectExpr("place", "first", "0 AS distance", "length")
         lines = lines.where("id IS NOT NULL")
-        groups = key_groups(list(_waves(lines, reach)), partial(line_keys, reach=reach))
-        groups = materialize(groups, "groups")
+        waves, keys_of = list(_waves(lines, reach)), partial(line_keys, reach=reach)
+        groups = materialize(key_groups(waves, keys_of, reach.edits), "groups")
         texts = store(sieve(lines, groups, "id").drop("first"), paths[2])
         in_order = texts.drop("line").orderBy("place.doc.doc_id", "place")
         ranked = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()), "ranks")

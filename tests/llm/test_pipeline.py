@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from concordat.llm import lines as line_dedup
 from concordat.llm.queries import default_piece_model, read_table
 from tests.llm.corpora import ODD_TEXTS, prose
 
@@ -93,3 +94,21 @@ def test_each_stage_takes_odd_rows_by_itself(spark, folder, name, stage):
     else:
         assert kept == (Counter(set(given)) if name == "jaccard_join" else given)
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
+
+
+def test_lines_that_share_only_a_stock_phrase_are_not_shuffled_to_be_compared(spark, monkeypatch):
+    rng = random.Random(0)
+    endings = [f"{rng.getrandbits(400):0100x}" for _ in range(600)]
+    texts = [f"As has been said before in this place, {ending}" for ending in endings]
+    texts += [f"{text}?" for text in texts[:5]]
+    docs = spark.createDataFrame([(n, t, None, "a", len(t)) for n, t in enumerate(texts)], DOCS)
+    compare, seated = line_dedup._compare, []
+
+    def counting(seats, *rest):
+        seated.append(seats.count())
+        return compare(seats, *rest)
+
+    monkeypatch.setattr(line_dedup, "_compare", counting)
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(600))
+    assert 0 < sum(seated) < 100
