@@ -15,6 +15,7 @@ from concordat.llm import lines as line_dedup
 from concordat.llm.edit_distance import SKETCH_BITS_PER_EDIT, TOO_FAR, Lines
 from concordat.llm.lines import dedup_lines
 from concordat.llm.segments import Reach, line_keys, rarest_grams
+from concordat.llm.sifting import may_have_partner, sketch_widths, sketch_words
 from tests.llm.corpora import DOCS, ODD_TEXTS, frame, levenshtein, odd_docs, prose, typo
 
 short_texts = st.text("abé", max_size=14)
@@ -227,3 +228,37 @@ def test_a_hot_line_stays_once_even_if_its_first_document_is_repeated(spark, mon
 
 def test_an_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_sketches_of_any_widths_keep_pairs_at_the_threshold_and_drop_strangers():
+    rng, reach, lines = random.Random(0), Reach(2, 5, 10), []
+    for length in [*range(60, 460), 1000, 5000]:
+        line, stranger = ("".join(rng.choices("abcdefghijklmnopé", k=length)) for _ in range(2))
+        gaps = rng.sample(range(length), reach.edits(length))
+        lines += [line, "".join(c for place, c in enumerate(line) if place not in gaps), stranger]
+    numbers, lengths = np.arange(len(lines)), np.array([len(line) for line in lines])
+    edits = reach.edits(lengths)
+    words = sketch_words(lines, sketch_widths(edits))
+    kept = may_have_partner(numbers // 3, lengths, edits, numbers % 3 == 0, words)
+    assert kept.tolist() == (numbers % 3 < 2).tolist()
+
+
+def test_groups_sifted_in_turns_or_left_whole_lose_no_pair(spark, monkeypatch):
+    # The lines are made up of four stock phrases each, and share at most one with another.
+    rng = random.Random(0)
+    stock = [[f"{rng.getrandbits(160):040x}" for _ in range(17)] for _ in range(4)]
+    picks = [(a, b) for a in range(17) for b in range(a + 1)]
+    texts = ["".join(stock[n][(a + n * b) % 17] for n in range(4)) for a, b in picks]
+    texts += [f"?{text[:70]}{text[72:]}" for text in texts[::5]]
+    materialize, written = key_groups.materialize, []
+
+    def recording(rows, name):
+        written.append(name)
+        return materialize(rows, name)
+
+    monkeypatch.setattr(key_groups, "materialize", recording)
+    monkeypatch.setattr(key_groups, "TURN_BYTES", 1)
+    monkeypatch.setattr(key_groups, "SIFTED_MEMBERS", 17)
+    kept = dedup_lines(frame(spark, texts)).where("text <> ''").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(len(picks)))
+    assert "turn" in written
