@@ -3,25 +3,48 @@
 MinHash bands (Broder 1997) put similar texts into common buckets. A crowded bucket, which a
 common given name can cause, is not capped but split further by prefix filtering (Chaudhuri,
 Ganti and Kaushik 2006), which loses no pair. Every candidate's similarity is computed exactly.
+
+Most meetings in a bucket are by chance, the more so the more texts there are. A text therefore
+travels as a number and a sketch, each bit of which is the parity of one class of its trigrams. Two
+sketches differ in no more bits than their texts in trigrams, so a bucket rules strangers out where
+they meet, and never makes a row of them.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concordat.functions.expressions import evaluated_once
-from concordat.operators.joins import join_exploded, stack
-from concordat.storage.scratch import materialize
+from concordat.operators.joins import join, join_exploded, stack
+from concordat.storage.scratch import materialize, materialize_counted
+
+# Executors get these functions with the task, and need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HASHES_PER_BAND = 6
-CROWDED_BUCKET = 64
 TEXTS_PER_TASK = 200_000
+ENTRIES_PER_PART = 500_000
+
+# Up to this size, comparing all sketches of a bucket costs less than splitting it.
+CROWDED_BUCKET = 16_384
+
+# Crowded buckets are found in a sample that holds about this many texts of the smallest. Only the
+# largest are listed for splitting; any further one is compared whole.
+_SAMPLED_TEXTS = 32
+_MAX_CROWDED = 100_000
+
+_ENTRY = np.dtype([("bucket", "<i8"), ("id", "<i8"), ("sketch", "<u8", 2), ("size", "<i4")])
+_CACHED_ENTRIES = 1 << 14
 
 
 def trigrams(text: str) -> Column:
@@ -29,25 +52,110 @@ def trigrams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def _buckets(texts: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """One `bucket` per text and band. NumPy does this many times faster than SQL lambdas."""
-    shape = (bands, hashes_per_band)
-    multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
+def _gram_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' grams, and where each text's begin."""
+    hashes = batch["hashes"]
+    return hashes.values.to_numpy().view(np.uint64), hashes.offsets.to_numpy()[:-1]
 
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = batch["hashes"].values.to_numpy().view(np.uint64)
-            starts = batch["hashes"].offsets.to_numpy()[:-1]
-            buckets = np.zeros((bands, batch.num_rows), np.uint64)
-            for (band, _), multiplier in np.ndenumerate(multipliers):
-                buckets[band] += np.minimum.reduceat(grams * multiplier, starts) * multiplier
-            ends = np.arange(batch.num_rows + 1) * bands
-            column = pa.ListArray.from_arrays(ends, buckets.T.ravel().view(np.int64))
-            yield pa.record_batch([batch["text"], column], names=["text", "buckets"])
 
-    hashed = texts.withColumn("hashes", F.transform(trigrams("text"), lambda g: F.xxhash64(g)))
-    banded = hashed.mapInArrow(add_buckets, "text string, buckets array<long>")
-    return materialize(banded, "buckets").select("text", F.explode("buckets").alias("bucket"))
+def _buckets(batch: pa.RecordBatch, multipliers: np.ndarray) -> np.ndarray:
+    """One bucket per band and text. NumPy does this many times faster than SQL lambdas."""
+    grams, starts = _gram_hashes(batch)
+    buckets = np.zeros((len(multipliers), batch.num_rows), np.uint64)
+    for (band, _), multiplier in np.ndenumerate(multipliers):
+        buckets[band] += np.minimum.reduceat(grams * multiplier, starts) * multiplier
+    return buckets.view(np.int64)
+
+
+def _crowded_buckets(texts: DataFrame, multipliers: np.ndarray, crowded: int) -> list[int]:
+    """The buckets that a sample shows to hold more than `crowded` texts."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"bucket": _buckets(batch, multipliers).ravel()})
+
+    share = min(_SAMPLED_TEXTS / max(crowded, 1), 1.0)
+    sample = texts.sample(share, seed=0).select(_hashes()).mapInArrow(listed, "bucket long")
+    sizes = sample.groupBy("bucket").count().where(F.col("count") > crowded * share)
+    return [row.bucket for row in sizes.orderBy(F.desc("count")).limit(_MAX_CROWDED).collect()]
+
+
+def _hashes() -> Column:
+    return F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)).alias("hashes")
+
+
+def _borders(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    is_border = np.ones(len(values) + 1, bool)
+    is_border[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_border)
+
+
+def _send(
+    multipliers: np.ndarray, parts: int, crowded: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The packed `entries` of each `part`. Crowded buckets get a negative part of the batch's."""
+    for batch in batches:
+        (grams, starts), ids = _gram_hashes(batch), batch["id"].to_numpy()
+        bits = np.uint64(1) << (np.stack([grams, grams >> 6], axis=1) & 63)
+        entries = np.empty((len(multipliers), len(ids)), _ENTRY)
+        entries["bucket"], entries["id"] = _buckets(batch, multipliers), ids
+        entries["sketch"] = np.bitwise_xor.reduceat(bits, starts)
+        entries["size"] = np.diff(starts, append=len(grams))
+        buckets = entries["bucket"].ravel()
+        owners = np.where(np.isin(buckets, np.array(crowded, np.int64)), ~ids[0], buckets % parts)
+        order = np.argsort(owners)
+        entries, borders = entries.take(order), _borders(owners[order])
+        packed = [entries[start:stop].tobytes() for start, stop in pairwise(borders)]
+        yield pa.record_batch({"part": owners[order[borders[:-1]]], "entries": packed})
+
+
+def _meet(part: pa.Table, slack: float) -> pa.Table:
+    """A part's candidates `(id, other)`, or the members `(id, bucket)` if it is a crowded one."""
+    entries = np.frombuffer(b"".join(part["entries"].to_pylist()), _ENTRY)
+    if part["part"][0].as_py() < 0:
+        nothing = pa.nulls(len(entries), pa.int64())
+        return pa.table({"id": entries["id"], "other": nothing, "bucket": entries["bucket"]})
+    order = np.argsort(entries["bucket"])
+    sizes = np.diff(_borders(entries["bucket"][order]))
+    sizes = np.repeat(sizes, sizes)
+    # Buckets of like size are compared together, as many at a time as fit the processor's cache.
+    by_size = np.flatnonzero(sizes > 1)[np.argsort(sizes[sizes > 1], kind="stable")]
+    entries, sizes = entries.take(order[by_size]), sizes[by_size]
+    borders, found = _borders(entries["bucket"]), [np.empty((2, 0), np.int64)]
+    chunks = borders[:-1] // _CACHED_ENTRIES + np.log2(sizes[borders[:-1]]).astype(np.int64)
+    for start, stop in pairwise(borders[_borders(chunks)]):
+        found += _close_pairs(entries[start:stop], sizes[stop - 1], slack)
+    ids, others = np.sort(np.hstack(found), axis=0)
+    return pa.table({"id": ids, "other": others, "bucket": pa.nulls(len(ids), pa.int64())})
+
+
+def _close_pairs(entries: np.ndarray, largest: int, slack: float) -> Iterator[np.ndarray]:
+    """The ids in one bucket whose sketches differ by at most `slack` times their summed sizes."""
+    buckets, ids, sizes = entries["bucket"], entries["id"], entries["size"]
+    first, second = entries["sketch"].T.copy()
+    # No partner is large enough to be allowed more than this.
+    most = (sizes * 2 * slack / max(1 - slack, 1e-9)).clip(0, 64).astype(np.uint8)
+    for step in range(1, largest):
+        apart = np.bitwise_count(first[:-step] ^ first[step:])
+        if len(ones := np.flatnonzero(apart <= most[:-step])):
+            others = ones + step
+            apart = np.maximum(apart[ones], np.bitwise_count(second[ones] ^ second[others]))
+            is_close = apart <= slack * (sizes[ones] + sizes[others])
+            ones = ones[is_close & (buckets[ones] == buckets[others])]
+            yield np.array([ids[ones], ids[ones + step]])
+
+
+def _crowded_pairs(members: DataFrame, threshold: float, slack: float) -> DataFrame:
+    """The candidates `text_a < text_b` among the members of crowded buckets."""
+    sketch = "aggregate(hashes, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram & 63))) AS sketch"
+    blocks = _split_by_rare_grams(members, threshold).select("*", _hashes())
+    blocks = blocks.selectExpr("bucket", "text", "size(hashes) AS size", sketch)
+    blocks = materialize(blocks, "blocks")
+    sides = (blocks.toDF("bucket", f"text_{s}", f"size_{s}", f"sketch_{s}") for s in "ab")
+    is_close = f"bit_count(sketch_a ^ sketch_b) <= {slack}D * (size_a + size_b)"
+    pairs = join_exploded(*sides, "bucket").where(f"{is_close} AND text_a < text_b")
+    return pairs.select("text_a", "text_b")
 
 
 def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
@@ -78,21 +186,30 @@ def similar_texts(
     `hashes_per_band` cost more hashing and save chance meetings, which pays on large tables.
     """
     texts = texts.where(F.length("text") >= 3)
-    count = texts.count()
+    numbered = texts.select(F.monotonically_increasing_id().alias("id"), "text")
+    texts, count = materialize_counted(numbered, "texts")
     bands = math.ceil(math.log(miss_rate) / math.log(1 - min(threshold, 0.99) ** hashes_per_band))
+    shape = (bands, hashes_per_band)
+    multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
+    # The grams in only one of two similar texts are at most this share of the grams of both.
+    slack = (1 - threshold) / (1 + threshold) + 1e-9
+
     # Hashing costs far more than the texts' size suggests, so tasks are sized by rows.
-    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, count // TEXTS_PER_TASK)
-    buckets = _buckets(texts.repartition(tasks), bands, hashes_per_band)
-
-    shared = buckets.groupBy("bucket").count().where("count > 1")
-    members = materialize(join_exploded(buckets, shared, "bucket"), "shared_buckets")
-    is_crowded = F.col("count") > crowded
-    blocks = stack(
-        members.where(~is_crowded).drop("count"),
-        _split_by_rare_grams(members.where(is_crowded), threshold),
-    )
-    sides = [blocks.withColumnRenamed("text", name) for name in ("text_a", "text_b")]
-    pairs = join_exploded(*sides, "bucket").where("text_a < text_b").drop("bucket").distinct()
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    hashed = texts.repartition(max(cores, count // TEXTS_PER_TASK)).select("id", _hashes())
+    parts = max(cores, count * bands // ENTRIES_PER_PART)
+    split = _crowded_buckets(texts, multipliers, crowded) if count > crowded else []
+    sent = hashed.mapInArrow(partial(_send, multipliers, parts, split), "part long, entries binary")
+    by_part = sent.repartition(parts, "part").groupBy("part")
+    met = by_part.applyInArrow(lambda part: _meet(part, slack), "id long, other long, bucket long")
+    met = materialize(met, "met")
+
+    pairs = met.select("id", "other").dropna().distinct()
+    pairs = join(join(pairs, texts, "id"), texts.toDF("other", "partner"), "other")
+    pairs = pairs.selectExpr("least(text, partner) AS text_a", "greatest(text, partner) AS text_b")
+    if split:
+        members = join(met.select("id", "bucket").dropna(), texts, "id")
+        pairs = stack(pairs, _crowded_pairs(members, threshold, slack)).distinct()
 
     grams = trigrams("text_a"), trigrams("text_b")
     similarity = F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams))

@@ -114,6 +114,20 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(table):
+    """Collect the table, and count the rows written to all shuffles of its plan."""
+
+    def below(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def written_plans():
     """Record the plan of every table and file that any thread writes within the block."""

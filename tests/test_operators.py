@@ -15,7 +15,7 @@ from concordat.operators.paths import at_or_below, descendants, follow_pointers,
 from concordat.operators.sieve import sieve
 from concordat.operators.trigrams import similar_texts
 from concordat.storage.scratch import materialize, scratch_scope
-from tests.support import assert_rows, bag, plan_of, started_jobs
+from tests.support import assert_rows, bag, plan_of, shuffled_rows, started_jobs
 
 
 def words(rng, count, lengths, alphabet="abä.\U0001f600"):
@@ -304,3 +304,12 @@ def test_the_walk_down_finds_any_depth_and_touches_nothing_unrelated(spark, max_
         assert_rows(found, [(f"c{n}",) for n in range(10)])
         scope = found.inputFiles()[0].rsplit("/", 2)[0]
         assert spark.read.parquet(f"{scope}/*").where("node LIKE 'x%'").isEmpty()
+
+
+def test_names_that_meet_by_chance_are_not_shuffled_as_pairs(spark):
+    # The names are made up. About half of each is common to all.
+    rng = random.Random(0)
+    names = [f"Hildebrand von {rng.getrandbits(48):012x}" for _ in range(2_000)]
+    similar = similar_texts(column(spark, "text", [*names, f"{names[0]}s"]), 0.7)
+    assert shuffled_rows(similar) < 5 * len(names)
+    assert_rows(similar.drop("similarity"), [(names[0], f"{names[0]}s")])
