@@ -77,14 +77,17 @@ def after_upload(directory: SeatDirectory, created: Creations) -> SeatDirectory:
     return directory
 
 
-def _may_change() -> Column:
-    """True if new items can change an office's disposition.
+def waits_for_item() -> Column:
+    """True for an office that a new institution, role or role item can bring further."""
+    return F.col("disposition").isin("missing_institution", "missing_role", "missing_inst_role")
 
-    Either it waits for one, or a new label may happen to fit its search by diocese as well.
+
+def may_turn_ambiguous() -> Column:
+    """True for an office whose role item was found by diocese, a search that a new label may fit.
+
+    New items can change no office but these and those that wait for one.
     """
-    disposition = F.col("disposition")
-    waits = disposition.isin("missing_institution", "missing_role", "missing_inst_role")
-    return waits | (F.isnull("institution") & disposition.isin("ready", "bad_date"))
+    return F.isnull("institution") & F.col("disposition").isin("ready", "bad_date")
 
 
 def office_export_passes(
@@ -122,8 +125,8 @@ def office_export_passes(
             created = Creations.of(offices, partial(write_list, pass_no))
             if pass_no < PASSES:
                 directory = after_upload(directory, created)
-                settled.append(offices.where(~_may_change()))
-                offices = offices.where(_may_change())
+                settled.append(offices.where(~(waits_for_item() | may_turn_ambiguous())))
+                offices = offices.where(waits_for_item() | may_turn_ambiguous())
         offices = stack(*settled, offices)
         last = F.col("disposition").alias("last_disposition")
         out.result(offices.select("office_id", "first_disposition", last, "ready_pass"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.extracts.graph import graph_institution_roles, says
@@ -31,9 +31,14 @@ def with_statements(resolved: DataFrame) -> DataFrame:
     return explained.select(*resolved.columns, "reason", line)
 
 
+def is_due() -> Column:
+    """True for an office that has passed all gates before that of its dates."""
+    return F.col("disposition").isin("ready", "bad_date")
+
+
 def due_statements(resolved: DataFrame) -> DataFrame:
     """`with_statements` for the offices that wait for no item: each is uploaded or quarantined."""
-    return with_statements(resolved.where("disposition IN ('ready', 'bad_date')"))
+    return with_statements(resolved.where(is_due()))
 
 
 def office_statement_delta(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -26,11 +26,18 @@ from concordat.extracts.register import (
 from concordat.functions.expressions import first_label, has_several, sole_value
 from concordat.links import changes
 from concordat.links.verification import latest_answers, verify_links
-from concordat.offices.passes import Creations, after_upload, provisional_id
+from concordat.offices.passes import (
+    Creations,
+    after_upload,
+    may_turn_ambiguous,
+    provisional_id,
+    waits_for_item,
+)
 from concordat.offices.resolution import apply_gates, prepared_offices
 from concordat.offices.seats import SeatDirectory, distinct_seats
-from concordat.offices.statements import due_statements
-from concordat.operators.joins import having_key, join, lacking_key, stack
+from concordat.offices.statements import is_due, with_statements
+from concordat.operators.joins import compare_sets, having_key, join, lacking_key, stack
+from concordat.operators.sieve import sieve
 from concordat.parallel import concurrently
 from concordat.persons.creation import is_unsafe, new_persons
 from concordat.sinks.delivery import Delivery
@@ -63,21 +70,24 @@ class _Rehearsal:
 
     Tables with equal content are the same object here. That makes states comparable, and lets a
     step return its earlier result when its inputs have not changed.
+
+    Items, back-links and statements are only ever added. So an office that waits for none of them
+    is settled, and later cycles work on the open ones alone.
     """
 
     def __init__(self, tables: Snapshot):
         self.spark, self.tables = tables.spark, tables
         self._by_content: dict[object, DataFrame] = {}
+        self._settled: list[DataFrame] = []
         self._once = cache(lambda step, *inputs: step(*inputs))
         source = (self.spark, tables)
         persons = tables.person_export.select("catalogue_id", "graph_id", "reg_no").distinct()
         places = Places.of(tables)
         no_statements = self.spark.range(0).selectExpr("id AS office_id", "string(NULL) AS line")
-        self.offices, self.new, self.seats, self.catalogue_ids, self.answers, *start = concurrently(
+        self._open, self.new, self.catalogue_ids, self.answers, *start = concurrently(
             self.spark,
             lambda: materialize(prepared_offices(tables, places), "offices"),
             lambda: materialize(new_persons(tables), "new_persons"),
-            lambda: distinct_seats(tables.office_export),
             lambda: materialize(catalogue_person_ids(*source), "catalogue_ids"),
             lambda: materialize(latest_answers(tables.lookup_responses), "answers"),
             lambda: self._keep(tables.register_persons.drop("full_name", "life_dates")),
@@ -118,9 +128,13 @@ class _Rehearsal:
         proposals = first | second | third | fourth | last
         return _Systems(register, persons, links, numbers, directory, statements), proposals
 
-    def resolved_offices(self, directory: SeatDirectory, persons: DataFrame) -> DataFrame:
-        """The offices, with holders linked as far as `persons` are."""
-        return self._once(self._resolve, directory, persons)
+    def dispositions(self, systems: _Systems) -> DataFrame:
+        """The disposition of every office in the last state."""
+        exposed = [part.where(may_turn_ambiguous()) for part in self._settled]
+        others = [part.where(~may_turn_ambiguous()) for part in self._settled]
+        offices = stack(self._open, *exposed).select(self._open.columns)
+        resolved = self._resolve(offices, systems.directory, systems.persons)
+        return stack(resolved, *others).select("office_id", "disposition")
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         stored = materialize(rows, "state")
@@ -140,11 +154,17 @@ class _Rehearsal:
         updated = register.join(agreed, "register_id", "left")
         return self._keep(updated.withColumn(column, F.coalesce("agreed", column)).drop("agreed"))
 
-    def _resolve(self, directory: SeatDirectory, persons: DataFrame) -> DataFrame:
-        items = persons.groupBy("catalogue_id").agg(F.min("graph_id").alias("item"))
-        offices = join(self.offices, items, "catalogue_id", "left")
-        offices = offices.withColumn("graph_id", F.coalesce("graph_id", "item"))
-        return materialize(apply_gates(offices, directory.resolve(self.seats)), "resolved")
+    def _resolve(
+        self, offices: DataFrame, directory: SeatDirectory, persons: DataFrame
+    ) -> DataFrame:
+        """The offices at their gates, with holders linked as far as `persons` are."""
+        holders = persons.groupBy("catalogue_id").agg(
+            F.min("graph_id").alias("item"), F.bool_or(F.isnull("graph_id")).alias("awaits_link")
+        )
+        unlinked = join(offices.where("graph_id IS NULL"), holders, "catalogue_id", "left")
+        linked = stack(offices.where("graph_id IS NOT NULL"), unlinked)
+        linked = linked.withColumn("graph_id", F.coalesce("graph_id", "item"))
+        return apply_gates(linked, directory.resolve(distinct_seats(offices)))
 
     def _step_1(self, register: DataFrame) -> tuple[DataFrame, Proposals]:
         held = register_primary_ids(self.spark, self._register(register))
@@ -185,7 +205,10 @@ class _Rehearsal:
     ) -> tuple[SeatDirectory, DataFrame, Proposals]:
         directory, created, due = self._once(self._export, directory, persons)
         # Uploading a statement that the graph already has changes nothing.
-        pending = lacking_key(due, statements, "office_id", "line")
+        pending = compare_sets(sieve(statements, due, "office_id"), due).where("NOT in_before")
+        pending = materialize(pending.select(due.columns), "pending")
+        if not pending.dropna().isEmpty():
+            statements = stack(statements, pending.dropna())
         pending = pending.withColumn("is_quarantined", F.isnull("line"))
         proposals = {
             "create_missing_institutions": (created.institutions, "institution_id"),
@@ -193,17 +216,21 @@ class _Rehearsal:
             "create_missing_institution_roles": (created.role_items, "label_de"),
             "create_office_statements": (pending, "office_id"),
         }
-        return directory, self._add(statements, due.dropna()), proposals
+        return directory, statements, proposals
 
     def _export(
         self, directory: SeatDirectory, persons: DataFrame
     ) -> tuple[SeatDirectory, Creations, DataFrame]:
-        resolved = self.resolved_offices(directory, persons)
-        created, due = concurrently(
-            self.spark,
-            lambda: Creations.of(resolved, materialize),
-            lambda: materialize(due_statements(resolved).select("office_id", "line"), "due"),
-        )
+        resolved = with_statements(self._resolve(self._open, directory, persons))
+        resolved = materialize(resolved, "resolved")
+        # A quarantined office is proposed again in every cycle.
+        is_quarantined = is_due() & (F.isnull("line") | F.isnull("office_id"))
+        is_open = waits_for_item() | F.col("awaits_link").eqNullSafe(True) | is_quarantined
+        exported = resolved.withColumn("graph_id", F.when(F.isnull("item"), F.col("graph_id")))
+        self._open = exported.where(is_open).select(self._open.columns)
+        self._settled.append(resolved.where(~is_open))
+        created = Creations.of(resolved, materialize)
+        due = resolved.where(is_due()).select("office_id", "line")
         return after_upload(directory, created), created, due
 
     def _steps_5_and_6(
@@ -264,13 +291,12 @@ def sync_until_stable(
     with Delivery(spark, "sync_until_stable", output_dir, run_date) as out:
         rehearsal = _Rehearsal(tables)
         systems, history, period = rehearsal.run(max_cycles)
-        offices = rehearsal.resolved_offices(systems.directory, systems.persons)
         out.report(cycles=len(history), period=period)
         out.attach("final/register_persons", systems.register)
         out.attach("final/catalogue_persons", systems.persons)
         out.attach("final/person_links", systems.links)
         out.attach("final/number_links", systems.numbers)
-        out.attach("final/offices", offices.select("office_id", "disposition"))
+        out.attach("final/offices", rehearsal.dispositions(systems))
         out.attach("final/office_statements", systems.statements)
         out.result(_unsettled(history, period).withColumn("cycles", F.lit(len(history))))
     return out.rows

@@ -1,7 +1,9 @@
 """The jobs that look ahead by applying their own proposals."""
 
 from concordat.offices.passes import office_export_passes
+from concordat.offices.resolution import apply_gates
 from concordat.plans.convergence import sync_until_stable
+from concordat.vocabulary import Item
 from tests.support import RUN_DATE, SQL, assert_rows, delivery, duck, manifest, triple, write_tables
 
 SET_REGISTER_COLUMN = """
@@ -185,3 +187,45 @@ def test_a_rehearsal_cut_short_equals_running_and_uploading_every_job(spark, wor
         sync_until_stable(spark, world, max_cycles=3),
         [(*record, kind, 3) for record, kind in behaviour.items()],
     )
+
+
+def rival_provosts(folder):
+    """A settled cardinal, and a provost whose new role item also fits another's search."""
+    held = {"catalogue_id": "A", "graph_id": "Q1"}
+    provost = held | {"role_name": "Propst"}
+    roles = enumerate(["Kardinal", "Propst"], 2)
+    tables = {
+        "catalogue_roles": [{"role_id": n, "role_name": r, "graph_id": f"Q{n}"} for n, r in roles],
+        "office_export": [
+            {"office_id": 1, "role_name": "Kardinal", **held},
+            {"office_id": 2, "diocese": "Aa", **provost},
+            {"office_id": 3, "institution": "Stift Aa", "institution_id": 5, **provost},
+        ],
+        "graph_triples": [
+            triple("Q9", "P2", Item.INSTITUTION_ROLE),
+            triple("Q9", "label", "Propst von Aa", "de"),
+        ],
+    }
+    return write_tables(folder, tables)
+
+
+def gated_offices(monkeypatch, module):
+    """A list that gains the id of each office whenever the module takes it through the gates."""
+    seen = []
+
+    def recording(offices, seats):
+        seen.extend(row.office_id for row in offices.select("office_id").collect())
+        return apply_gates(offices, seats)
+
+    monkeypatch.setattr(f"{module}.apply_gates", recording)
+    return seen
+
+
+def test_later_cycles_leave_settled_offices_alone(spark, tmp_path, monkeypatch):
+    seen = gated_offices(monkeypatch, "concordat.plans.convergence")
+    assert_rows(sync_until_stable(spark, rival_provosts(tmp_path / "in"), tmp_path, RUN_DATE), [])
+    final = delivery(tmp_path, "sync_until_stable") / "final"
+    offices = spark.read.parquet(f"{final}/offices")
+    assert_rows(offices, [(1, "ready"), (2, "ambiguous_inst_role"), (3, "ready")])
+    assert_rows(spark.read.parquet(f"{final}/office_statements").drop("line"), [(1,), (2,), (3,)])
+    assert (seen.count(1), seen.count(2)) == (1, 2)
