@@ -91,42 +91,32 @@ def item_statements(triples: DataFrame, max_held: int = MAX_HELD_STATEMENTS) ->
 def contested_identifiers(triples: DataFrame) -> DataFrame:
     """Per batch, each `(pred, obj)` it touches that several items claim, with the first two.
 
-    An identifier's state is a count and two claims, however many items hold it. A claim that drops
-    out of the first two can return only with an earlier edit, which then arrives as a row.
+    An identifier's state is a count, and the first two of its claims in each Arrow batch, however
+    many items hold it. A claim that is not among those can lead only with an earlier edit, which
+    then arrives as a row.
     """
 
-    def summarise(claims: pa.Table) -> pa.Table:
-        claims = _grouped(claims, _STATEMENT, at="min", newcomers="sum")
-        claims = _sorted(claims, "pred", "obj", "at", "subj")
-        places, newcomers = _places(claims, "pred", "obj"), np.zeros(len(claims), np.int64)
-        firsts = np.flatnonzero(places == 0)
-        newcomers[firsts] = np.add.reduceat(claims["newcomers"].to_numpy(), firsts)
-        claims = claims.drop_columns("newcomers").append_column("newcomers", [newcomers])
-        return claims.filter(places < 2)
-
-    def contest(key: tuple, chunks: _Chunks, state: GroupState) -> _Rows:
-        holders, leaders = state.getOption or (0, [])
-        for chunk in chunks:
-            holders += sum(chunk["newcomers"].tolist())
-            first, *later = sorted([*map(tuple, leaders), *_values(chunk, "at", "subj")])
-            leaders = [first, *(claim for claim in later if claim[1] != first[1])][:2]
-        state.update((holders, leaders))
-        if holders > 1:
-            (_, first_holder), (raised_at, second_holder) = leaders
-            yield [(*key, holders, first_holder, second_holder, raised_at)]
+    def first_two(claims: pa.Table) -> pa.Table:
+        claims = _sorted(_grouped(claims, _STATEMENT, at="min"), "pred", "obj", "at", "subj")
+        return claims.filter(_places(claims, "pred", "obj") < 2)
 
     edits = _edits(triples)
-    new_claims = first_arrivals(edits, *_STATEMENT).withColumn("newcomers", F.lit(1))
-    claims = new_claims.union(edits.withColumn("newcomers", F.lit(0)))
-    alerts = _with_state(
-        _folded(claims, summarise, f"{_EDIT}, newcomers long"),
-        ["pred", "obj"],
-        contest,
-        state="holders long, leaders array<struct<at long, subj string>>",
-        output="pred string, obj string, holders long, "
-        "first_holder string, second_holder string, raised_at long",
+    newcomers = first_arrivals(edits, *_STATEMENT).selectExpr("pred", "obj", "true AS is_new")
+    leaders = _folded(edits, first_two, _EDIT).selectExpr("pred", "obj", "(at, subj) AS claim")
+    by_identifier = newcomers.unionByName(leaders, allowMissingColumns=True).groupBy("pred", "obj")
+    claimed = by_identifier.agg(
+        F.count("is_new").alias("holders"), F.sort_array(F.collect_set("claim")).alias("claims")
+    )
+    first_holder = F.col("claims")[0]["subj"]
+    second = F.get(F.filter("claims", lambda claim: claim["subj"] != first_holder), 0)
+    return claimed.where("holders > 1").select(
+        "pred",
+        "obj",
+        "holders",
+        first_holder.alias("first_holder"),
+        second["subj"].alias("second_holder"),
+        F.timestamp_micros(second["at"]).alias("raised_at"),
     )
-    return alerts.withColumn("raised_at", F.timestamp_micros("raised_at"))
 
 
 def attempt_sessions(attempts: DataFrame, gap: timedelta) -> DataFrame:

@@ -194,3 +194,19 @@ def test_a_stop_between_write_and_checkpoint_doubles_nothing(spark, world, tmp_p
         patch.setattr(StoredTable, "_write", write_then_stop)
         job(spark, world, str(tmp_path))
     assert_matches_sql(job(spark, world, str(tmp_path)), world, job.__name__)
+
+
+def state_operators(spark, folder, table, start, records):
+    """The names of the steps that keep state when the stream takes these records."""
+    (folder / "inbox").mkdir()
+    pq.write_table(arrow_table(table, records), folder / "inbox/0.parquet")
+    (query,) = start(spark, str(folder), watch(spark, table, f"{folder}/inbox"))
+    query.processAllAvailable()
+    query.stop()
+    return {step.operatorName for step in query.recentProgress[0].stateOperators}
+
+
+def test_alerts_send_no_state_through_python(spark, tmp_path):
+    claims = [triple("Q1", "P471", "7")]
+    steps = state_operators(spark, tmp_path, "graph_triples", graph.start_link_alerts, claims)
+    assert steps == {"dedupe", "stateStoreSave"}
