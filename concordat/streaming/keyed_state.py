@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ MAX_HELD_STATEMENTS = 16
 _STATEMENT = ["subj", "pred", "obj"]
 _EDIT = "subj string, pred string, obj string, at long"
 _SPAN = "first_at long, last_at long, attempts long, failures long"
+_MERGED_BYTES = 16 << 20
 
 _Chunks = Iterator[pd.DataFrame]
 _Rows = Iterator[list[tuple]]
@@ -122,51 +124,48 @@ def contested_identifiers(triples: DataFrame) -> DataFrame:
 def attempt_sessions(attempts: DataFrame, gap: timedelta) -> DataFrame:
     """Per batch, all sessions so far of each `requested_id` it touches.
 
-    A session is a run of attempts `(fetched_at, usable)` at most `gap` apart. Attempts within one
-    gap-long slot always belong together, so even the busiest id has at most one entry per slot.
+    A session is a run of attempts `(fetched_at, usable)` at most `gap` apart. A batch's attempts
+    are merged where they are read and again per id, so even the busiest id adds to its state little
+    more than the sessions that it has within that batch.
     """
-    gap_micros = gap // timedelta(microseconds=1)
-    totals = {"first_at": "min", "last_at": "max", "attempts": "sum", "failures": "sum"}
+    merge = partial(_merged, gap=gap // timedelta(microseconds=1))
 
-    def fold_slots(spans: pa.Table) -> pa.Table:
-        return _grouped(spans, ["requested_id", "slot"], **totals).drop_columns("slot")
-
-    def extend(key: tuple, chunks: _Chunks, state: GroupState) -> _Rows:
-        (sessions,) = state.getOption or ([],)
-        for chunk in chunks:
-            sessions = _merged([*map(tuple, sessions), *_values(chunk, *totals)], gap_micros)
-        state.update((sessions,))
-        yield [(*key, *session) for session in sessions]
+    def merge_held(held: pa.Table) -> pa.Table:
+        lists = held["spans"].combine_chunks()
+        ids = held["requested_id"].take(lists.value_parent_indices())
+        return merge(pa.Table.from_struct_array(lists.flatten()).append_column("requested_id", ids))
 
     spans = attempts.selectExpr(
         "requested_id",
-        f"unix_micros(fetched_at) - pmod(unix_micros(fetched_at), {gap_micros}) AS slot",
         "unix_micros(fetched_at) AS first_at",
         "unix_micros(fetched_at) AS last_at",
-        "1 AS attempts",
-        "if(usable, 0, 1) AS failures",
+        "1L AS attempts",
+        "if(usable, 0L, 1L) AS failures",
     )
     columns = f"requested_id string, {_SPAN}"
-    sessions = _with_state(
-        _folded(spans, fold_slots, columns),
-        ["requested_id"],
-        extend,
-        state=f"sessions array<struct<{_SPAN}>>",
-        output=columns,
-    )
+    spans = _folded(spans, merge, columns, _MERGED_BYTES).repartition("requested_id")
+    by_id = _folded(spans, merge, columns, _MERGED_BYTES).groupBy("requested_id")
+    held = by_id.agg(F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
     times = {name: F.timestamp_micros(name) for name in ("first_at", "last_at")}
+    sessions = _folded(held, merge_held, columns)
     return sessions.withColumns(times | {"answered": F.col("failures") < F.col("attempts")})
 
 
-def _merged(spans: list[tuple], gap: int) -> list[tuple]:
-    """Join the spans that overlap or lie at most `gap` apart, adding up their counts."""
-    sessions = []
-    for first_at, last_at, attempts, failures in sorted(spans):
-        if sessions and first_at <= sessions[-1][1] + gap:
-            opened, reached, tried, failed = sessions.pop()
-            sessions.append((opened, max(reached, last_at), tried + attempts, failed + failures))
-        else:
-            sessions.append((first_at, last_at, attempts, failures))
+def _merged(spans: pa.Table, gap: int) -> pa.Table:
+    """Join each id's spans that overlap or lie at most `gap` apart, adding up their counts.
+
+    With beginnings and ends each in order, a session opens where all earlier spans have ended.
+    """
+    ids = spans["requested_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    begins, ends = spans["first_at"].to_numpy(), spans["last_at"].to_numpy()
+    by_begin, by_end = np.lexsort((begins, ids)), np.lexsort((ends, ids))
+    goes_on = (np.diff(ids[by_begin]) == 0) & (begins[by_begin[1:]] <= ends[by_end[:-1]] + gap)
+    firsts, lasts = np.flatnonzero(np.append(True, ~goes_on)), np.append(~goes_on, True)
+    sessions = spans.select(["requested_id", "first_at"]).take(by_begin[firsts])
+    sessions = sessions.append_column("last_at", spans["last_at"].take(by_end[lasts]))
+    for name in ("attempts", "failures"):
+        totals = np.add.reduceat(spans[name].to_numpy()[by_begin], firsts)
+        sessions = sessions.append_column(name, [totals])
     return sessions
 
 
@@ -174,12 +173,23 @@ def _edits(triples: DataFrame) -> DataFrame:
     return triples.select(*_STATEMENT, F.unix_micros("edited_at").alias("at")).dropna()
 
 
-def _folded(stream: DataFrame, fold: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-    """Apply `fold` to each Arrow batch where it is read, without a shuffle or any state."""
+def _folded(
+    stream: DataFrame, fold: Callable[[pa.Table], pa.Table], columns: str, min_bytes: int = 0
+) -> DataFrame:
+    """Apply `fold` to each Arrow batch where it is read, without a shuffle or any state.
+
+    With `min_bytes`, a task's batches are gathered up to that size and folded together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
         for batch in filter(len, batches):
-            yield from fold(pa.table(batch)).to_batches()
+            gathered.append(batch)
+            if (size := size + batch.nbytes) >= min_bytes:
+                yield from fold(pa.Table.from_batches(gathered)).to_batches()
+                gathered, size = [], 0
+        if gathered:
+            yield from fold(pa.Table.from_batches(gathered)).to_batches()
 
     return stream.mapInArrow(run, columns)
 

@@ -210,3 +210,9 @@ def test_alerts_send_no_state_through_python(spark, tmp_path):
     claims = [triple("Q1", "P471", "7")]
     steps = state_operators(spark, tmp_path, "graph_triples", graph.start_link_alerts, claims)
     assert steps == {"dedupe", "stateStoreSave"}
+
+
+def test_sessions_call_no_python_per_id(spark, tmp_path):
+    start, attempts = lookups.start_retry_sessions, [response(1, "A", 0)]
+    steps = state_operators(spark, tmp_path, "lookup_responses", start, attempts)
+    assert steps == {"dedupe", "stateStoreSave"}
