@@ -34,13 +34,15 @@ def _earliest(edits: DataFrame) -> DataFrame:
 
 def _with_crowded_items(statements: DataFrame, state_dir: str, label: str) -> DataFrame:
     """Complete a batch of `item_statements` from a table that holds the crowded items alone."""
-    known = statements.where("NOT is_crowded").drop("is_crowded")
+    known = statements.where("NOT is_crowded").select(*_STATEMENT, "edited_at")
     crowded = statements.where("is_crowded")
     if crowded.isEmpty():
         return known
     seen = StoredTable(statements.sparkSession, f"{state_dir}/crowded_items", bucket_by=["subj"])
-    seen.append(_earliest(crowded), label)
-    return known.unionByName(_earliest(seen.read(matching=crowded.select("subj"))))
+    seen.append(_earliest(crowded.where("is_surplus")), label)
+    held = crowded.where("NOT is_surplus").select(known.columns)
+    surplus = seen.read(matching=crowded.select("subj"))
+    return known.unionByName(_earliest(held.unionByName(surplus)))
 
 
 def _concerns_person_links() -> Column:

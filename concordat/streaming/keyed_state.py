@@ -1,8 +1,8 @@
-"""What the streams remember per key where no built-in aggregate can, kept in Spark's state store.
+"""What the streams remember per key, kept in Spark's state store by built-in aggregates.
 
-A batch fetches only the state of its own keys, so its cost does not grow with the stream's history.
-Stateful steps have no map-side phase. Rows are therefore first folded where they are read, and a
-key that holds most of a batch sends its task only a few rows per Arrow batch.
+A batch fetches only the state of its own keys, and Python is never called per key. Aggregates that
+collect rows shrink nothing on the map side. Rows are therefore first folded where they are read,
+and a key that holds most of a batch adds only a few rows per Arrow batch to its state.
 
 Times travel as microseconds, which no time zone can shift.
 """
@@ -15,14 +15,11 @@ from datetime import timedelta
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 # Executors get these functions with the task, and need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,9 +31,6 @@ _EDIT = "subj string, pred string, obj string, at long"
 _SPAN = "first_at long, last_at long, attempts long, failures long"
 _MERGED_BYTES = 16 << 20
 
-_Chunks = Iterator[pd.DataFrame]
-_Rows = Iterator[list[tuple]]
-
 
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
     """The first row to arrive for each key."""
@@ -51,43 +45,29 @@ def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
 def item_statements(triples: DataFrame, max_held: int = MAX_HELD_STATEMENTS) -> DataFrame:
     """Per batch, all statements so far of the items it touches, each with its earliest edit.
 
-    An item with more than `max_held` statements `is_crowded` from then on. The state hands over
-    what it held of that item and passes later edits on, so the caller has to store them.
+    An item with more than `max_held` statements `is_crowded`. The state takes only a few of its
+    edits from each Arrow batch. Every other one `is_surplus` and passed on just once, so the caller
+    has to store it.
     """
 
     def number(edits: pa.Table) -> pa.Table:
         earliest = _sorted(_grouped(edits, _STATEMENT, at="min"), *_STATEMENT)
         return earliest.append_column("place", [_places(earliest, "subj")])
 
-    def gather(key: tuple, chunks: _Chunks, state: GroupState) -> _Rows:
-        held, is_crowded = state.getOption or ([], False)
-        for chunk in chunks:
-            earliest = {}
-            for pred, obj, at in [*held, *_values(chunk, "pred", "obj", "at")]:
-                earliest[pred, obj] = min(at, earliest.get((pred, obj), at))
-            held = [(*statement, at) for statement, at in earliest.items()]
-            is_crowded |= len(held) > max_held
-            if is_crowded:
-                yield [(*key, *edit, True) for edit in held]
-                held = []
-        state.update((held, is_crowded))
-        if held:
-            yield [(*key, *edit, False) for edit in held]
-
-    # One statement more than it can hold tells the state that an item is crowded. The rest stay
+    # One statement more than `max_held` tells the state that an item is crowded. The rest stay
     # in the tasks that read them.
     edits = _folded(_edits(triples), number, f"{_EDIT}, place long")
     is_surplus = F.col("place") > max_held
-    surplus = edits.where(is_surplus).select(*_STATEMENT, "at", F.lit(True).alias("is_crowded"))
-    gathered = _with_state(
-        edits.where(~is_surplus).drop("place"),
-        ["subj"],
-        gather,
-        state="held array<struct<pred string, obj string, at long>>, is_crowded boolean",
-        output=f"{_EDIT}, is_crowded boolean",
+    by_item = edits.where(~is_surplus).groupBy("subj")
+    held = by_item.agg(F.expr("sort_array(collect_set((pred, obj, at))) AS held"))
+    is_repeat = "edit.pred <=> get(held, i - 1).pred AND edit.obj <=> get(held, i - 1).obj"
+    held = held.selectExpr("subj", f"filter(held, (edit, i) -> NOT ({is_repeat})) AS held")
+    gathered = held.selectExpr(
+        "subj", "inline(held)", f"size(held) > {max_held} AS is_crowded", "false AS is_surplus"
     )
+    surplus = edits.where(is_surplus).selectExpr(*_STATEMENT, "at", "true", "true")
     edited_at = F.timestamp_micros("at").alias("edited_at")
-    return gathered.unionByName(surplus).select(*_STATEMENT, edited_at, "is_crowded")
+    return gathered.union(surplus).select(*_STATEMENT, edited_at, "is_crowded", "is_surplus")
 
 
 def contested_identifiers(triples: DataFrame) -> DataFrame:
@@ -194,24 +174,6 @@ def _folded(
     return stream.mapInArrow(run, columns)
 
 
-def _with_state(
-    stream: DataFrame,
-    keys: list[str],
-    step: Callable[[tuple, _Chunks, GroupState], _Rows],
-    state: str,
-    output: str,
-) -> DataFrame:
-    """The rows that `step` yields for each key of a batch. Its state never expires."""
-    names = StructType.fromDDL(output).names
-
-    def run(key: tuple, chunks: _Chunks, kept: GroupState) -> _Chunks:
-        for rows in step(key, chunks, kept):
-            yield pd.DataFrame(rows, columns=names)
-
-    keyed = stream.groupBy(*keys)
-    return keyed.applyInPandasWithState(run, output, state, "update", GroupStateTimeout.NoTimeout)
-
-
 def _grouped(rows: pa.Table, keys: list[str], **aggregates: str) -> pa.Table:
     totals = rows.group_by(keys, use_threads=False).aggregate(list(aggregates.items()))
     named = [*keys, *(f"{column}_{function}" for column, function in aggregates.items())]
@@ -228,7 +190,3 @@ def _places(rows: pa.Table, *keys: str) -> np.ndarray:
     for key in keys:
         opens[1:] |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy().astype(bool)
     return numbers - np.maximum.accumulate(numbers * opens)
-
-
-def _values(chunk: pd.DataFrame, *columns: str) -> Iterator[tuple]:
-    return zip(*(chunk[column].tolist() for column in columns))

@@ -216,3 +216,9 @@ def test_sessions_call_no_python_per_id(spark, tmp_path):
     start, attempts = lookups.start_retry_sessions, [response(1, "A", 0)]
     steps = state_operators(spark, tmp_path, "lookup_responses", start, attempts)
     assert steps == {"dedupe", "stateStoreSave"}
+
+
+def test_person_links_call_no_python_per_item(spark, tmp_path):
+    edits = [triple("Q1", "P601", "A")]
+    steps = state_operators(spark, tmp_path, "graph_triples", graph.start_person_links, edits)
+    assert steps == {"stateStoreSave"}
