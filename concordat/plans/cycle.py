@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordat.functions.expressions import sole_value
@@ -22,6 +22,7 @@ from concordat.operators.joins import (
     stack,
     stack_labelled,
 )
+from concordat.operators.sieve import sieve
 from concordat.persons.creation import is_unsafe, new_persons
 from concordat.plans import effects
 from concordat.plans.apply import STATEMENT
@@ -92,39 +93,62 @@ def _deliver_step(
 ) -> None:
     with out:
         edits = {name: out.table(f"edits/{name}", rows) for name, rows in step(tables, out).items()}
-        states = tables, _edited(tables, edits, out.run_date)
-        before, after = (
-            stack_labelled("table_name", {name: _facts(state, name, edits[name]) for name in edits})
-            for state in states
-        )
-        differing = compare_sets(before, after).where("in_before <> in_after")
+        facts = {name: _touched_facts(tables.table(name), name, edits[name]) for name in edits}
+        differing = stack_labelled("table_name", facts).where("in_before <> in_after")
         kind = F.when(F.col("in_after"), "added").otherwise("removed").alias("change_kind")
         out.result(differing.select("table_name", *_FACT, kind))
 
 
-def _facts(tables: Snapshot, name: str, edits: DataFrame) -> DataFrame:
-    """What a table says, in the journal's terms, in the places that the edits touch."""
-    rows = tables.table(name)
-    if name in _ROW_TABLES:
-        columns = rows.columns[:3]
-        facts = having_key(rows, edits, *columns).select(columns)
-    else:
+def _touched_facts(rows: DataFrame, name: str, edits: DataFrame) -> DataFrame:
+    """What a table says where the edits touch it, flagged `in_before` and `in_after`.
+
+    The table is read once, and hardly any row of another record is shuffled.
+    """
+
+    def facts(source: DataFrame, *parts: Column, **flags: Column) -> DataFrame:
+        texts = (part.cast("string").alias(label) for part, label in zip(parts, _FACT))
+        named = (flag.alias(label) for label, flag in flags.items())
+        return source.select(*texts, *named).dropna(subset=_FACT)
+
+    if name not in _ROW_TABLES:
         key, field = edits.columns
-        facts = having_key(rows, edits, key).select(key, F.lit(field), field)
-    return facts.toDF(*_FACT).select(*(F.col(part).cast("string") for part in _FACT)).dropna()
+        touched = join(sieve(rows, edits, key), edits.toDF(key, "new"), key)
+        values = F.col(field), _new_value(name, field)
+        return compare_sets(*(facts(touched, F.col(key), F.lit(field), value) for value in values))
+    parts, no = [F.col(column) for column in rows.columns[:3]], F.lit(False)
+    is_removal = F.col("is_removal") if "is_removal" in edits.columns else no
+    said = stack(
+        facts(sieve(rows, edits, rows.columns[0]), *parts, held=~no, added=no, removed=no),
+        facts(edits, *parts, held=no, added=~is_removal, removed=is_removal),
+    )
+    return said.groupBy(*_FACT).agg(
+        F.expr("any(held) AS in_before"),
+        F.expr("any(added) OR (any(held) AND NOT any(removed)) AS in_after"),
+    )
+
+
+def _new_value(name: str, field: str) -> Column:
+    """A field after its edit `new`. The exports only have their gaps filled."""
+    return F.coalesce(field, "new") if name in _EXPORTS else F.coalesce("new", field)
 
 
 def _edited(tables: Snapshot, edits: Edits, run_date: date) -> Snapshot:
+    """The tables with the edits laid over them. Rows that no edit can change pass every join by."""
+
     def edit(name: str, changes: DataFrame) -> DataFrame:
         rows = tables.table(name)
         if name not in _ROW_TABLES:
             key, field = changes.columns
-            # The exports only have their gaps filled.
-            value = F.coalesce(field, "new") if name in _EXPORTS else F.coalesce("new", field)
-            return join(rows, changes.toDF(key, "new"), key, "left").withColumn(field, value)
+            is_open = F.isnull(field) if name in _EXPORTS else F.lit(True)
+            edited = join(rows.where(is_open), changes.toDF(key, "new"), key, "left")
+            return stack(edited.withColumn(field, _new_value(name, field)), rows.where(~is_open))
         if "is_removal" in changes.columns:
-            rows = lacking_key(rows, changes.where("is_removal"), *STATEMENT)
-            changes = changes.where("NOT is_removal")
+            removals = changes.where("is_removal")
+            # A step removes statements of one predicate.
+            preds = [pred for (pred,) in removals.select("pred").distinct().collect()]
+            is_open = F.isnotnull("pred") & F.col("pred").isin(preds)
+            kept = lacking_key(rows.where(is_open), removals, *STATEMENT)
+            rows, changes = stack(kept, rows.where(~is_open)), changes.where("NOT is_removal")
         return stack(rows, changes.withColumn("edited_at", F.expr(f"timestamp'{run_date} 0:0:0Z'")))
 
     return tables.having(
@@ -187,7 +211,9 @@ def _create_persons(tables: Snapshot, out: Delivery) -> Edits:
 def _export_offices(tables: Snapshot, out: Delivery) -> Edits:
     stated, roles, left_out = effects.office_effects(tables)
     out.attach("quarantine/uploads", left_out)
-    added = join(stated, tables.graph_triples, effects.TRIPLE, "left_anti", match_nulls=True)
+    stated, topic = materialize(stated, "stated"), F.xxhash64("subj", "pred").alias("topic")
+    held = sieve(tables.graph_triples.select("*", topic), stated.select(topic), "topic")
+    added = join(stated, held, effects.TRIPLE, "left_anti", match_nulls=True)
     return {"graph_triples": added, "catalogue_roles": roles}
 
 

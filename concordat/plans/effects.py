@@ -18,6 +18,7 @@ from concordat.offices.passes import Creations
 from concordat.offices.resolution import resolved_offices
 from concordat.offices.statements import due_statements
 from concordat.operators.joins import join, lacking_key, pair_join, stack, stack_labelled
+from concordat.operators.sieve import sieve
 from concordat.persons.creation import creation_commands
 from concordat.sources.snapshot import Snapshot
 from concordat.storage.scratch import materialize
@@ -46,7 +47,8 @@ def person_triples(persons: DataFrame, triples: DataFrame) -> DataFrame:
     """What the commands for `new_persons` state, except of items that `triples` has already."""
     blocks = creation_commands(persons).lines
     blocks = blocks.withColumn("subj", placeholder_id("person", "catalogue_id"))
-    lines = lacking_key(blocks, triples, "subj").select("subj", F.explode(F.split("line", "\n")))
+    blocks = lacking_key(blocks, sieve(triples, blocks, "subj"), "subj")
+    lines = blocks.select("subj", F.explode(F.split("line", "\n")))
     key, value = (F.split_part("col", F.lit("\t"), F.lit(number)) for number in (2, 3))
     text_predicate = mapped(F.left(key, F.lit(1)), _TEXT_COMMANDS)
     stated = lines.where("col <> 'CREATE'").select(

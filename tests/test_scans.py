@@ -6,6 +6,7 @@ import pytest
 
 from concordat.extracts.graph import Places, graph_number_links, graph_person_links
 from concordat.offices.periods import normalize_dates
+from concordat.plans import cycle
 from concordat.plans.offices import (
     create_missing_institution_roles,
     create_missing_roles,
@@ -13,7 +14,7 @@ from concordat.plans.offices import (
 )
 from concordat.sources.snapshot import Snapshot
 from concordat.storage.scratch import scratch_path, scratch_scope
-from tests.support import assert_matches_sql, bag, plan_of, written_plans
+from tests.support import RUN_DATE, assert_matches_sql, bag, plan_of, shuffled_rows, written_plans
 
 
 def test_only_the_needed_columns_are_read(spark, world):
@@ -61,3 +62,13 @@ def test_more_persons_do_not_grow_the_copy_of_the_graph(spark, world):
     persons = spark.range(20_000).selectExpr("'H' || id", f"explode({said})", "'de'", "now()")
     crowded = tables.having(graph_triples=tables.graph_triples.union(persons))
     assert copied(crowded) == copied(tables)
+
+
+def test_a_cycle_shuffles_only_the_predicate_that_it_removes_from(spark, world, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = Snapshot(spark, world)
+    numbers = tables.graph_triples.where("pred = 'P472'").select("subj", "pred", "obj").collect()
+    removal = spark.createDataFrame([(*numbers[0], True)], ["subj", "pred", "obj", "is_removal"])
+    edited = cycle._edited(tables, {"graph_triples": removal}, RUN_DATE).graph_triples
+    assert shuffled_rows(edited) <= len(numbers) + 2
+    assert edited.count() == tables.graph_triples.count() - numbers.count(numbers[0])
