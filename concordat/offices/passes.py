@@ -113,7 +113,7 @@ def office_export_passes(
         def write_list(pass_no: int, rows: DataFrame, name: str) -> DataFrame:
             return out.table(f"pass_{pass_no}/{name}", rows)
 
-        settled = []
+        settled, parked = [], []
         for pass_no in range(1, PASSES + 1):
             now_ready = F.when(F.col("disposition") == "ready", pass_no)
             progress = {
@@ -125,8 +125,12 @@ def office_export_passes(
             created = Creations.of(offices, partial(write_list, pass_no))
             if pass_no < PASSES:
                 directory = after_upload(directory, created)
-                settled.append(offices.where(~(waits_for_item() | may_turn_ambiguous())))
-                offices = offices.where(waits_for_item() | may_turn_ambiguous())
+                settled.append(offices.where(~waits_for_item() & ~may_turn_ambiguous()))
+                # These are on no creation list, so only the last pass has to look at them again.
+                parked.append(offices.where(may_turn_ambiguous()))
+                woken = parked if pass_no == PASSES - 1 else []
+                offices = stack(offices.where(waits_for_item()), *woken)
+                seats = distinct_seats(offices)
         offices = stack(*settled, offices)
         last = F.col("disposition").alias("last_disposition")
         out.result(offices.select("office_id", "first_disposition", last, "ready_pass"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordat.operators.joins import join
+from concordat.operators.sieve import sieve
 
 # Prefixes meet texts on their longest head of one of these lengths, and are then compared whole.
 _HEAD_LENGTHS = (0, 1, 2, 4, 8, 16, 32, 64, 128)
@@ -17,7 +18,8 @@ def match_prefix_and_infix(texts: DataFrame, text: str, patterns: DataFrame) ->
     A text matches if it starts with the prefix and the rest contains the infix, both literally.
     Texts first find their prefixes. Then each lists those of its substrings whose first character
     and length occur among that prefix's infixes, and the substrings are looked up. So the work
-    grows with the texts, not with texts times patterns.
+    grows with the texts, not with texts times patterns. Heads and substrings are many per text and
+    nearly all fit no pattern, so they are sieved before any shuffle.
     """
     prefix, whole = F.col("prefix"), F.col(text)
     fitting = ", ".join(f"if(length(prefix) >= {n}, {n}, 0)" for n in _HEAD_LENGTHS)
@@ -28,7 +30,7 @@ def match_prefix_and_infix(texts: DataFrame, text: str, patterns: DataFrame) ->
     )
     heads = ", ".join(f"left(`{text}`, {n})" for n in _HEAD_LENGTHS)
     headed = texts.selectExpr("*", f"explode(array_distinct(array({heads}))) AS _head")
-    started = join(headed, prefixes, "_head")
+    started = join(sieve(headed, prefixes, "_head"), prefixes, "_head")
 
     # The position just past the end is where an empty infix is found.
     start = F.col("_start")
@@ -40,4 +42,5 @@ def match_prefix_and_infix(texts: DataFrame, text: str, patterns: DataFrame) ->
         .where(start + F.col("_length") <= F.length(whole) + 1)
         .select(*texts.columns, prefix, whole.substr(start, F.col("_length")).alias("infix"))
     )
+    substrings = sieve(substrings, patterns, "infix")
     return join(substrings, patterns, ["prefix", "infix"], "left_semi").distinct()

@@ -313,3 +313,13 @@ def test_names_that_meet_by_chance_are_not_shuffled_as_pairs(spark):
     similar = similar_texts(column(spark, "text", [*names, f"{names[0]}s"]), 0.7)
     assert shuffled_rows(similar) < 5 * len(names)
     assert_rows(similar.drop("similarity"), [(names[0], f"{names[0]}s")])
+
+
+def test_substrings_that_fit_no_pattern_are_not_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = spark.range(1_000).selectExpr("'Propst an der Alten Abtei Am Anger ' || id AS text")
+    wanted = [("Propst", place) for place in ("Anger 999", "Aachen", "Augsburg")]
+    patterns = spark.createDataFrame(wanted, ["prefix", "infix"])
+    matched = match_prefix_and_infix(texts, "text", patterns)
+    assert shuffled_rows(matched) < 1_100
+    assert_rows(matched.select("infix"), [("Anger 999",)])

@@ -197,7 +197,7 @@ def rival_provosts(folder):
     tables = {
         "catalogue_roles": [{"role_id": n, "role_name": r, "graph_id": f"Q{n}"} for n, r in roles],
         "office_export": [
-            {"office_id": 1, "role_name": "Kardinal", **held},
+            {"office_id": 1, "role_name": "Kardinal", "institution": "Kurie", **held},
             {"office_id": 2, "diocese": "Aa", **provost},
             {"office_id": 3, "institution": "Stift Aa", "institution_id": 5, **provost},
         ],
@@ -229,3 +229,16 @@ def test_later_cycles_leave_settled_offices_alone(spark, tmp_path, monkeypatch):
     assert_rows(offices, [(1, "ready"), (2, "ambiguous_inst_role"), (3, "ready")])
     assert_rows(spark.read.parquet(f"{final}/office_statements").drop("line"), [(1,), (2,), (3,)])
     assert (seen.count(1), seen.count(2)) == (1, 2)
+
+
+def test_offices_found_by_diocese_sit_out_the_middle_passes(spark, tmp_path, monkeypatch):
+    seen = gated_offices(monkeypatch, "concordat.offices.passes")
+    assert_rows(
+        office_export_passes(spark, rival_provosts(tmp_path)),
+        [
+            (1, "ready", "ready", 1),
+            (2, "ready", "ambiguous_inst_role", 1),
+            (3, "missing_inst_role", "ready", 2),
+        ],
+    )
+    assert (seen.count(1), seen.count(2)) == (1, 2)
