@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from concordat.functions.text import breaks_line, joined, quoted
 from concordat.operators.joins import flag_key, having_key, join
+from concordat.operators.sieve import sieve
 from concordat.persons.summaries import summarize_person_offices
 from concordat.sinks.delivery import Delivery
 from concordat.sinks.uploads import Upload
@@ -22,7 +23,8 @@ def new_persons(tables: Snapshot) -> DataFrame:
     copied = ("library_no", "reg_no", "data_link", "article_title")
     unlinked = tables.person_export.where("graph_id IS NULL")
     unlinked = unlinked.select("catalogue_id", "displayname", "biographical_dates", *copied)
-    their_offices = having_key(tables.office_export, unlinked, "catalogue_id")
+    likely = sieve(tables.office_export, unlinked, "catalogue_id")
+    their_offices = having_key(likely, unlinked, "catalogue_id")
     summaries = summarize_person_offices(tables.spark, tables.having(office_export=their_offices))
     return join(unlinked.distinct(), summaries, "catalogue_id").select(
         "catalogue_id",

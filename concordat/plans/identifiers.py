@@ -42,7 +42,8 @@ def sync_register_catalogue_ids(
         )
         out.sheet("key_findings", register_key_report(register_key_findings(*extracts)))
         updates = out.result(changes.register_id_updates(*extracts))
-        out.sheet("updates", updates)
+        # The join leaves a file per task, however few updates there are.
+        out.sheet("updates", updates.hint("rebalance"))
         out.upload(uploads.catalogue_id_script(updates))
     return out.rows
 

@@ -6,6 +6,7 @@ import pytest
 
 from concordat.extracts.graph import Places, graph_number_links, graph_person_links
 from concordat.offices.periods import normalize_dates
+from concordat.persons.creation import new_persons
 from concordat.plans import cycle
 from concordat.plans.offices import (
     create_missing_institution_roles,
@@ -72,3 +73,13 @@ def test_a_cycle_shuffles_only_the_predicate_that_it_removes_from(spark, world,
     edited = cycle._edited(tables, {"graph_triples": removal}, RUN_DATE).graph_triples
     assert shuffled_rows(edited) <= len(numbers) + 2
     assert edited.count() == tables.graph_triples.count() - numbers.count(numbers[0])
+
+
+def test_the_offices_of_linked_persons_are_not_shuffled_to_find_new_ones(spark, world, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = Snapshot(spark, world)
+    others = spark.range(50_000).selectExpr("-id AS office_id", "'linked-' || id AS catalogue_id")
+    offices = tables.office_export.unionByName(others, allowMissingColumns=True)
+    found = new_persons(tables.having(office_export=offices))
+    assert shuffled_rows(found) < 10_000
+    assert bag(found) == bag(new_persons(tables))
