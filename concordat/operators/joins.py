@@ -29,6 +29,9 @@ def join(
 
     Nothing is forced into a broadcast: Spark picks one by the size it measures. Null keys match
     nothing unless `match_nulls` is set.
+
+    A sort is quick only while the first eight bytes of its keys differ, and ids and labels often
+    begin alike. Text keys are therefore led by their hash.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not match_nulls:
@@ -38,6 +41,9 @@ def join(
             left = left.where(has_keys)
     partners = {key: f"_partner_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{partner}`" for key, partner in partners.items())
+    if texts := [key for key in keys if (key, "string") in set(left.dtypes) & set(right.dtypes)]:
+        own, other = ("`, `".join(names) for names in (texts, map(partners.get, texts)))
+        condition = f"xxhash64(`{own}`) = xxhash64(`{other}`) AND {condition}"
     paired = left.join(right.withColumnsRenamed(partners), F.expr(condition), how)
     return paired.drop(*partners.values())
 

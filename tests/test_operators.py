@@ -323,3 +323,11 @@ def test_substrings_that_fit_no_pattern_are_not_shuffled(spark, settings):
     matched = match_prefix_and_infix(texts, "text", patterns)
     assert shuffled_rows(matched) < 1_100
     assert_rows(matched.select("infix"), [("Anger 999",)])
+
+
+def test_text_keys_are_sorted_by_their_hash_and_numbers_of_two_widths_still_match(spark):
+    left = spark.createDataFrame([("CAT-Pers-1", 1), (None, 2), ("other", 1)], "k string, n int")
+    right = spark.createDataFrame([("CAT-Pers-1", 1), (None, 2)], "k string, n long")
+    joined = joins.join(left.hint("merge"), right, ["k", "n"], match_nulls=True)
+    assert plan_of(joined).count("Sort [xxhash64(") == 2
+    assert_rows(joined, [("CAT-Pers-1", 1), (None, 2)])
