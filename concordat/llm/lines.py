@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from concordat.llm.edit_distance import Lines, first_matches
 from concordat.llm.key_groups import key_groups
 from concordat.llm.segments import Reach, distinct_grams, line_keys, rarest_grams
 from concordat.llm.steps import computed
-from concordat.operators.joins import flag_key, having_key, join, join_exploded
+from concordat.operators.joins import flag_key, having_key, join, join_exploded, stack
 from concordat.operators.sieve import sieve
 from concordat.storage.scratch import materialize, scratch_path, scratch_scope, store
 
@@ -37,13 +38,23 @@ _MAX_WAVES = 4
 # A reader skips whole pages, so small ones spare a wave the lines of the others.
 _SMALL_PAGES = {"parquet.page.row.count.limit": 1_000, "parquet.enable.dictionary": False}
 
+# The stored lines share the disk first with their own shuffle, then with the keys of each wave.
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
+# Texts travel to their tiles in turns no larger than a wave of the corpus, or than this.
+TURN_CHARS = 256 << 20
+_SEAT_CHARS = 64
+
 # Lines with about this many copies are hot. Only so many of them are looked for, in such a sample.
 HOT_COPIES = 5_000
 _MAX_HOT_LINES = 10_000
 _SAMPLE_SHARE = 0.005
 
+_MEMBER = "id", "rank", "length", "is_settled", "home"
+
 _SLICE_BYTES = 2 << 20
 _COMPARED_BYTES = 12 << 20
+_TASK_CHARS = 8 << 20
 
 
 def dedup_lines(
@@ -100,8 +111,9 @@ def _removals(
     docs: DataFrame, reach: Reach, block_lines: int, copy_percent: int | None
 ) -> DataFrame:
     """For each `doc` that loses lines: what is `removed`, and whether it `is_copy`."""
-    equal, suspects, texts = _screened(docs, reach)
-    search = partial(_earlier_partners, suspects, texts, reach, block_lines)
+    equal, suspects, texts, wave_chars = _screened(docs, reach)
+    turn_chars = max(wave_chars, TURN_CHARS)
+    search = partial(_earlier_partners, suspects, texts, reach, block_lines, turn_chars)
     near = computed(docs.sparkSession, "partners", search)
     near = join(near, suspects.select("rank", "place", "length"), "rank")
     near = join(near, suspects.selectExpr("rank AS partner", "place AS first"), "partner")
@@ -122,15 +134,17 @@ def _removals(
     return flag_key(removals, copies, "doc", into="is_copy")
 
 
-def _screened(docs: DataFrame, reach: Reach) -> list[DataFrame]:
+def _screened(docs: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame, DataFrame, int]:
     """The exact repeats; the other lines that are in `key_groups`, ranked by age; and their texts.
 
-    Only these three tables are kept, so that the lines of the whole corpus free their space.
+    Only these three tables are kept, so that the lines of the whole corpus free their space. After
+    them comes the number of characters in the largest wave.
     """
     spark = docs.sparkSession
     paths = [scratch_path(spark, name) for name in ("equal", "suspects", "texts")]
     with scratch_scope(spark):
-        lines = store(_with_first_copies(docs), scratch_path(spark, "lines"), **_SMALL_PAGES)
+        options = _SMALL_PAGES | _COMPACT
+        lines = store(_with_first_copies(docs), scratch_path(spark, "lines"), **options)
         equal = lines.where("id IS NULL").selectExpr("place", "first", "0 AS distance", "length")
         lines = lines.where("id IS NOT NULL")
         waves, keys_of = list(_waves(lines, reach)), partial(line_keys, reach=reach)
@@ -139,7 +153,8 @@ def _screened(docs: DataFrame, reach: Reach) -> list[DataFrame]:
         in_order = texts.drop("line").orderBy("place.doc.doc_id", "place")
         ranked = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()), "ranks")
         suspects = join_exploded(ranked, groups, "id")
-        return [store(equal, paths[0]), store(suspects, paths[1]), texts]
+        wave_chars = max(chars for _, chars in waves)
+        return store(equal, paths[0]), store(suspects, paths[1]), texts, wave_chars
 
 
 def _with_first_copies(docs: DataFrame) -> DataFrame:
@@ -148,7 +163,8 @@ def _with_first_copies(docs: DataFrame) -> DataFrame:
     The lines that a sample shows to be most frequent are compared only within each input partition,
     so that none of them floods a task. The edit join then finds what is left of them.
     """
-    counts = _split(docs.sample(_SAMPLE_SHARE, seed=0)).groupBy("digest").count()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    counts = _split(docs.sample(_SAMPLE_SHARE, seed=0).coalesce(cores)).groupBy("digest").count()
     hot = counts.where(F.col("count") >= HOT_COPIES * _SAMPLE_SHARE)
     hot = materialize(hot.orderBy(F.desc("count"), "digest").limit(_MAX_HOT_LINES), "hot_lines")
     lines = _split(docs).withColumn("partition", F.spark_partition_id())
@@ -181,7 +197,7 @@ def _waves(lines: DataFrame, reach: Reach) -> Iterator[tuple[DataFrame, int]]:
 
 
 def _earlier_partners(
-    lines: DataFrame, texts: DataFrame, reach: Reach, block_lines: int
+    lines: DataFrame, texts: DataFrame, reach: Reach, block_lines: int, turn_chars: int
 ) -> DataFrame:
     """`(rank, partner, distance)` for each distinct line that has an earlier one within reach.
 
@@ -196,62 +212,71 @@ def _earlier_partners(
         "true AS is_visitor",
         "true AS is_host",
     )
-    found = materialize(_compare(seats, sieve(texts, families, "id"), reach), "found")
+    chars = families.agg(F.sum("length")).first()[0] or 0
+    found = materialize(_compare(seats, sieve(texts, families, "id"), reach, chars), "found")
     members = flag_key(lines, found, "rank", into="is_settled")
-    members = members.selectExpr("id", "rank", "length", "is_settled", "inline(groups)")
-    members = materialize(_still_open(members), "open")
-    crowded = members.where(F.col("size") > block_lines)
+    members = members.selectExpr(*_MEMBER, "size(groups) AS keys", "inline(groups)")
+    groups = materialize(_open_groups(members), "open")
+    crowded = groups.where(F.col("size") > block_lines)
     if not crowded.isEmpty():
-        narrowed = _narrower_keys(crowded, texts, reach)
-        members = members.where(F.col("size") <= block_lines).unionByName(narrowed)
-
-    # Visitors with one home travel together, and meet a host once however many keys they share.
-    visits = members.where("is_visitor")
-    home = F.expr("max(struct((size - 1) * weight AS evidence, key)).key AS home")
-    homes = materialize(visits.groupBy("rank", "id", "length").agg(home), "homes")
-    hosts = _hosts(join(visits, homes.select("rank", "home"), "rank"), members, reach)
-    seats = _seats(homes, materialize(hosts.select(homes.columns).distinct(), "hosts"), block_lines)
-    found = found.union(_compare(seats, texts, reach)).groupBy("rank")
+        narrow = partial(_narrower_keys, members, crowded, texts, reach)
+        members = computed(lines.sparkSession, "entries", narrow)
+        groups = materialize(_open_groups(members), "narrowed")
+
+    # A line travels once to each home of its groups, however many of them meet there.
+    guests = join_exploded(members.drop("home"), groups, "key").where("rank <= latest")
+    guests = guests.groupBy("home", "id", "rank", "length").agg(
+        F.expr("any(NOT is_settled AND rank > earliest) AS is_visitor"),
+        F.expr("any(rank < latest) AS is_host"),
+    )
+    guests = materialize(guests, "guests")
+    seats, chars = _seats(guests.where("is_visitor"), guests.where("is_host"), block_lines)
+    turns = chars // turn_chars + 1
+
+    def compare(turn: int) -> DataFrame:
+        due = seats.where(F.pmod("tile", F.lit(turns)) == turn)
+        return _compare(due, texts, reach, chars // turns)
+
+    stored = [materialize(compare(turn), "turn") for turn in range(1, turns)]
+    found = stack(found, compare(0), *stored).groupBy("rank")
     distance = F.min_by("distance", "partner").alias("distance")
     return found.agg(F.min("partner").alias("partner"), distance)
 
 
-def _hosts(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
-    """The members that a home's visitors have to meet under each of their keys.
+def _open_groups(members: DataFrame) -> DataFrame:
+    """The groups that have a visitor, an unsettled line after their `earliest`, up to `latest`.
 
-    A host comes before some visitor, their lengths fit, and the key is a segment of the longer.
+    Each group meets at one `home`, so its members are not copied for every visitor. That is the
+    commonest home of its unsettled lines, which unites the hundreds of groups of a family. Lines
+    with few `keys` have little to gain from that, so more of them must agree, or it meets alone.
     """
-    least_partner = f"length - greatest({reach.max_edits}, length * {reach.edit_percent}L DIV 100)"
-    visitors = visits.groupBy("home", "key").agg(
-        F.expr("max(rank) AS latest"),
-        F.expr("min(length) AS shortest"),
-        F.expr("max(length) AS longest"),
-        F.expr(f"min(IF(is_segment, {least_partner}, NULL)) AS probed_from"),
-        F.expr("max(IF(is_segment, length, NULL)) AS probed_to"),
-    )
-    is_probed = f"is_segment AND length >= shortest AND {least_partner} <= longest"
-    fits = f"{is_probed} OR length BETWEEN probed_from AND probed_to"
-    return join_exploded(visitors, members, "key").where("rank < latest").where(fits)
-
-
-def _still_open(members: DataFrame) -> DataFrame:
-    """The groups that have a visitor, an unsettled line after their first, with their `size`."""
-    groups = members.groupBy("key").agg(
+    by_home = members.groupBy("key", F.expr("IF(is_settled, NULL, home) AS home")).agg(
         F.expr("count(*) AS size"),
+        F.expr("count_if(NOT is_settled) AS unsettled"),
+        F.expr("sum(IF(is_settled, 0, keys)) AS votes"),
         F.expr("min(rank) AS earliest"),
-        F.expr("any(is_segment) AND max(IF(is_settled, NULL, rank)) > min(rank) AS is_open"),
+        F.expr("max(IF(is_settled, NULL, rank)) AS latest"),
+        F.expr("any(is_segment) AS has_segment"),
+    )
+    groups = by_home.groupBy("key").agg(
+        F.expr("sum(size) AS size"),
+        F.expr("IF(max(votes) > sum(unsettled), max_by(home, votes), key) AS home"),
+        F.expr("min(earliest) AS earliest"),
+        F.expr("max(latest) AS latest"),
+        F.expr("any(has_segment) AS has_segment"),
     )
-    members = join(members, groups.where("is_open").drop("is_open"), "key")
-    is_visitor = F.expr("NOT is_settled AND rank > earliest")
-    return members.withColumn("is_visitor", is_visitor).drop("earliest", "is_settled")
+    return groups.where("has_segment AND latest > earliest").drop("has_segment")
 
 
-def _narrower_keys(members: DataFrame, texts: DataFrame, reach: Reach) -> DataFrame:
-    """Split crowded keys by the `rarest_grams` of their members, keeping all alike pairs together.
+def _narrower_keys(
+    members: DataFrame, crowded: DataFrame, texts: DataFrame, reach: Reach
+) -> DataFrame:
+    """The members, with visitors of `crowded` groups moved to groups of their `rarest_grams`.
 
     Lines filled in from one template share its segments, but their rarest grams lie in what was
-    filled in. So they are not all compared with each other. A visitor whose grams are too common
-    for that to help stays under its whole keys.
+    filled in. So they are not all compared with each other, and alike pairs still meet. A visitor
+    whose grams are too common for that to help stays under its whole keys. A line is listed once
+    per gram, however many crowded groups it is in.
     """
 
     def describe(lines: list[str], count_of: CountOf) -> tuple:
@@ -259,37 +284,50 @@ def _narrower_keys(members: DataFrame, texts: DataFrame, reach: Reach) -> DataFr
         origins, grams = rarest_grams(lines, count_of, edits)
         return origins, {"gram": grams.view(np.int64)}
 
-    lines = join(texts, members.select("id", "rank").distinct(), "id").select("rank", "line")
+    members = join(members, crowded.select("key", "size", "earliest"), "key", "left")
+    visited = F.expr("max(IF(NOT is_settled AND rank > earliest, size, NULL)) AS size")
+    crowd = members.groupBy("id", "rank", "length").agg(visited, F.count("size").alias("crowds"))
+    crowd = materialize(crowd.where("crowds > 0"), "crowd")
+    lines = join(texts.select("id", "line"), crowd, "id").select("rank", "line")
     lines = materialize(lines, "crowded")
     grams = map_with_corpus_counts(
         lines.toDF("doc_id", "text"), lambda texts: distinct_grams(texts)[1], describe, "gram long"
     )
-    grams = materialize(grams.selectExpr("doc.doc_id AS rank", "gram"), "grams")
-    sharers = join(grams, grams.groupBy("gram").count(), "gram").groupBy("rank")
+    grams = materialize(grams.selectExpr("doc.doc_id AS rank", "xxhash64(gram) AS key"), "grams")
+    sharers = join(grams, grams.groupBy("key").count(), "key").groupBy("rank")
     sharers = sharers.agg(F.expr("sum(count - 1) AS sharers"))
-    sizes = members.where("is_visitor").groupBy("rank").agg(F.max("size").alias("size"))
-    helped = materialize(join(sizes, sharers, "rank").where("sharers < size"), "helped")
+    helped = materialize(join(crowd, sharers, "rank").where("sharers < size"), "helped")
 
-    members = flag_key(members, helped, "rank", into="is_helped")
-    whole = members.withColumn("is_settled", F.expr("is_helped OR NOT is_visitor"))
-    grams = having_key(grams, having_key(grams, helped, "rank"), "gram")
-    split = join_exploded(having_key(members, members.where("is_helped"), "key"), grams, "rank")
-    split = split.withColumns({"key": F.xxhash64("key", "gram"), "is_settled": ~F.col("is_helped")})
-    columns = "key", "id", "rank", "length", "is_segment", "weight", "is_settled"
-    entries = materialize(whole.select(*columns).union(split.select(*columns)), "entries")
-    return materialize(_still_open(entries), "narrowed")
+    whole = flag_key(members, helped, "rank", into="is_helped").withColumns(
+        {
+            "is_settled": F.expr("is_settled OR is_helped AND size IS NOT NULL"),
+            "home": F.expr("IF(is_helped, key, home)"),
+        }
+    )
+    grams = having_key(grams, having_key(grams, helped, "rank"), "key")
+    moved = join(grams, flag_key(crowd, helped, "rank", into="is_helped"), "rank").selectExpr(
+        "*", "NOT is_helped AS is_settled", "key AS home", "1 AS keys", "true AS is_segment"
+    )
+    columns = *_MEMBER, "keys", "key", "is_segment"
+    return whole.select(*columns).union(moved.select(*columns))
 
 
 def _blocks(side: DataFrame, block_lines: int, into: str) -> DataFrame:
-    """For each home, how many blocks its lines on this side fill."""
+    """For each home, how many blocks its lines on this side fill, and how many characters."""
     load = F.sum(F.greatest(F.col("length") / _LONG_LINE, F.lit(1)))
-    return side.groupBy("home").agg(F.ceil(load / block_lines).alias(into))
+    chars = F.sum(F.col("length") + _SEAT_CHARS).alias(f"{into}_chars")
+    return side.groupBy("home").agg(F.ceil(load / block_lines).alias(into), chars)
+
 
+def _seats(visitors: DataFrame, hosts: DataFrame, block_lines: int) -> tuple[DataFrame, int]:
+    """Seat each block of a home's visitors with each block of its hosts, as one `tile`.
 
-def _seats(visitors: DataFrame, hosts: DataFrame, block_lines: int) -> DataFrame:
-    """Seat each block of a home's visitors with each block of its hosts, as one `tile`."""
+    After the seats comes about how many characters have to travel to them.
+    """
     rows, columns = _blocks(visitors, block_lines, "row"), _blocks(hosts, block_lines, "column")
     grids = materialize(rows.join(columns, "home"), "grids")
+    (chars,) = grids.selectExpr("sum(row_chars * `column` + column_chars * `row`)").first()
+    grids = grids.select("home", "row", "column")
 
     def seated(side: DataFrame, own: str, visited: str) -> DataFrame:
         side = join(side, grids, "home").withColumn(own, F.pmod(F.xxhash64("rank"), own) + 1)
@@ -297,11 +335,11 @@ def _seats(visitors: DataFrame, hosts: DataFrame, block_lines: int) -> DataFrame
         roles = F.lit(own == "row").alias("is_visitor"), F.lit(own == "column").alias("is_host")
         return side.select(F.xxhash64(*grids.columns).alias("tile"), "id", "rank", *roles)
 
-    return seated(visitors, "row", "column").union(seated(hosts, "column", "row"))
+    return seated(visitors, "row", "column").union(seated(hosts, "column", "row")), chars or 0
 
 
-def _compare(seats: DataFrame, texts: DataFrame, reach: Reach) -> DataFrame:
-    """The `first_matches` within every tile. Only here do the lines join their numbers."""
+def _compare(seats: DataFrame, texts: DataFrame, reach: Reach, chars: int) -> DataFrame:
+    """The `first_matches` within every tile. Only here do the seats get their `chars` of text."""
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
@@ -312,8 +350,10 @@ def _compare(seats: DataFrame, texts: DataFrame, reach: Reach) -> DataFrame:
             pairs = {"rank": rows["rank"].take(visitors), "partner": rows["rank"].take(hosts)}
             yield pa.record_batch(pairs | {"distance": distances.astype(np.int32)})
 
-    tiles = join_exploded(seats, texts.select("id", "line"), "id").drop("id").repartition("tile")
-    in_order = tiles.sortWithinPartitions("tile", "rank", "is_host")
+    # Variants compress so well that Spark would pack a family into one task if left to choose.
+    tasks = max(chars // _TASK_CHARS + 1, seats.sparkSession.sparkContext.defaultParallelism)
+    tiles = join_exploded(seats, texts.select("id", "line"), "id").drop("id")
+    in_order = tiles.repartition(tasks, "tile").sortWithinPartitions("tile", "rank", "is_host")
     return in_order.mapInArrow(matches, "rank long, partner long, distance int")
 
 
@@ -336,8 +376,9 @@ def _split(docs: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
-                stripped = [line.strip() for text in texts for line in text.split("\n")]
-                owners, numbers = counted(np.array([text.count("\n") + 1 for text in texts]))
+                pieces = [text.split("\n") for text in texts]
+                stripped = list(map(str.strip, chain.from_iterable(pieces)))
+                owners, numbers = counted(np.fromiter(map(len, pieces), np.int64))
                 lengths = np.fromiter(map(len, stripped), np.int32)
                 lines, kept = [line.encode() for line in stripped if line], np.flatnonzero(lengths)
                 columns = {

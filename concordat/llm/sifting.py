@@ -4,6 +4,9 @@ The larger a corpus, the more of its lines share some stock phrase with a strang
 them apart at a fraction of their size: each of its bits is the parity of one class of a line's runs
 of three characters, so an edit flips at most six. It is a few times wider than all allowed edits
 can flip, and folds in half to meet a narrower one. No pair within reach is ever ruled out.
+
+Each repeat of a run within its line flips another bit. Otherwise repeats would cancel out, and all
+lines that say a few words over and over would look alike.
 """
 
 from __future__ import annotations
@@ -31,15 +34,26 @@ def sketch_widths(edits: np.ndarray) -> np.ndarray:
 
 def sketch_words(lines: Sequence[str], widths: np.ndarray) -> np.ndarray:
     """The sketches of the lines, laid end to end."""
-    lengths, bits = [len(line) for line in lines], (64 * widths).astype(np.uint32)
-    starts = np.repeat(offsets(bits)[:-1].astype(np.uint32), lengths)
-    classes = trigram_hashes(code_points("".join(lines))) >> 32 - _CLASS_BITS
-    cells = starts[2:] + (classes & np.repeat(bits - 1, lengths)[2:])
+    lengths, bits = np.fromiter(map(len, lines), np.int64), (64 * widths).astype(np.uint32)
+    sizes = (lengths - 2).clip(min=0)
+    cells = _numbered_classes(lines, lengths) & np.repeat(bits - 1, sizes)
     counts = np.zeros(bits.sum(), np.uint8)
-    np.add.at(counts, cells.astype(np.intp), (starts[:-2] == starts[2:]).view(np.uint8))
+    np.add.at(counts, np.repeat(offsets(bits)[:-1], sizes) + cells, np.uint8(1))
     return np.packbits(counts & 1).view(np.int64)
 
 
+def _numbered_classes(lines: Sequence[str], lengths: np.ndarray) -> np.ndarray:
+    """Line by line, the class of each run, moved by how often the line had that class before."""
+    kind = np.min_scalar_type(len(lines) << _CLASS_BITS)
+    rows = np.repeat(np.arange(len(lines), dtype=kind) << _CLASS_BITS, lengths)
+    classes = trigram_hashes(code_points("".join(lines))) >> 32 - _CLASS_BITS
+    ordered = np.sort((rows[2:] | classes)[rows[:-2] == rows[2:]])
+    repeats = np.arange(len(ordered), dtype=np.uint32)
+    repeats[1:] -= np.maximum.accumulate(repeats[1:] * (ordered[1:] != ordered[:-1]))
+    classes = ordered.astype(np.uint32, copy=False) & (1 << _CLASS_BITS) - 1
+    return classes ^ (2 * classes + 1) * np.uint32(0x9E3779B1) * repeats >> 32 - _CLASS_BITS
+
+
 def picked_words(words: np.ndarray, widths: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The sketches of these rows, laid end to end."""
     owners, steps = counted(widths[rows])

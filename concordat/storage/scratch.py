@@ -101,7 +101,9 @@ def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation
     return rows.observe(seen, *(figure.alias(name) for name, figure in figures.items())), seen
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None, **options: int) -> DataFrame:
+def store(
+    rows: DataFrame, path: str, partition_by: str | None = None, **options: int | str
+) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
     rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

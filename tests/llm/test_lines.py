@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from concordat.llm import key_groups
@@ -262,3 +263,66 @@ def test_groups_sifted_in_turns_or_left_whole_lose_no_pair(spark, monkeypatch):
     kept = dedup_lines(frame(spark, texts)).where("text <> ''").collect()
     assert sorted(row.doc_id for row in kept) == list(range(len(picks)))
     assert "turn" in written
+
+
+def variants(rng, line, count, edits):
+    """Copies of the line, each with its own mark in a number of places drawn from `edits`."""
+    for number in range(count):
+        chars = list(line)
+        for place in rng.sample(range(len(line)), rng.choice(edits)):
+            chars[place] = chr(0x4E00 + number)
+        yield "".join(chars)
+
+
+def test_sketches_tell_apart_lines_that_repeat_different_words():
+    lines = [f"the {'the ' * 20}{f'{word} ' * 60}end" for word in ("cat", "dog", "owl", "owl")]
+    lines[3] = lines[3].replace("owl", "awl", 5)
+    lengths = np.array([len(line) for line in lines])
+    edits = Reach(2, 5, 10).edits(lengths)
+    words = sketch_words(lines, sketch_widths(edits))
+    kept = may_have_partner(np.zeros(4, int), lengths, edits, np.ones(4, bool), words)
+    assert kept.tolist() == [False, False, True, True]
+
+
+@given(short_texts, short_texts, st.integers(1, 300))
+@trials(max_examples=600, deadline=None, database=None)
+def test_an_edit_flips_few_bits_of_a_folded_sketch_whatever_repeats(one, other, repeats):
+    words = sketch_words([one * repeats, one * (repeats - 1) + other], np.array([2, 4]))
+    flipped = np.bitwise_xor.reduce(words.view(np.uint64).reshape(3, 2))
+    assert np.bitwise_count(flipped).sum() <= SKETCH_BITS_PER_EDIT * levenshtein(one, other)
+
+
+def test_a_crowded_family_needs_fewer_scratch_rows_than_it_has_characters(spark, monkeypatch):
+    rng = random.Random(0)
+    texts = list(variants(rng, prose(rng, 200)[:400].strip(), 400, [28]))
+    texts += [typo(rng, text) for text in texts[:10]]
+    write, rows = DataFrameWriter.parquet, {}
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        rows[path] = spark.read.parquet(path).count()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    kept = dedup_lines(frame(spark, texts), block_lines=50).where("text <> ''").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(400))
+    assert any(count for path, count in rows.items() if "/helped-" in path)
+    assert max(rows.values()) < sum(map(len, texts))
+
+
+def test_a_family_compared_in_turns_loses_no_pair_and_travels_together(spark, monkeypatch):
+    rng = random.Random(0)
+    texts = list(variants(rng, "".join(rng.choices("abcdefgh", k=400)), 200, range(8, 25)))
+    compare, seated = line_dedup._compare, []
+
+    def counting(seats, *rest):
+        seated.append(seats.where("is_visitor <> is_host").count())
+        return compare(seats, *rest)
+
+    monkeypatch.setattr(line_dedup, "_compare", counting)
+    monkeypatch.setattr(line_dedup, "TURN_CHARS", 1, raising=False)
+    kept = dedup_lines(frame(spark, texts)).where("text <> ''").collect()
+    cases = ([(line, old, 20) for old in texts[:number]] for number, line in enumerate(texts))
+    new = [n for n, earlier in enumerate(cases) if set(banded_distances(earlier)) <= {TOO_FAR}]
+    assert sorted(row.doc_id for row in kept) == new
+    assert sum(seated) < 8 * len(texts)
+    assert len(seated) > 2
