@@ -27,15 +27,15 @@ _NARROWEST_LANE = 16
 # A pair that needs a wider lane is first tried in this one, as close lines need no wide band.
 _TRIAL_LANE = 128
 
-# Stands for the characters beyond a line's ends. A common ending changes no distance.
-_PADDING = np.uint32(0xFFFFFFFF)
-
 
 class Lines:
     """Lines as one array of code points, in which pairs are named by their numbers."""
 
     def __init__(self, lines: Sequence[str]):
-        self.points = code_points("".join(lines))
+        points = code_points("".join(lines))
+        # Stands for the characters beyond a line's ends. A common ending changes no distance.
+        self.padding = int(points.max(initial=0)) + 1
+        self.points = points.astype(np.min_scalar_type(self.padding), copy=False)
         self.lengths = np.array([len(line) for line in lines], np.int64)
         self.starts = offsets(self.lengths)[:-1]
 
@@ -43,7 +43,7 @@ class Lines:
         """Per line 1,024 bits, each the parity of one class of its runs of three characters."""
         borders, parts = offsets(self.lengths), []
         for first, last in runs(self.starts // _CACHED_CHARS):
-            points = self.points[borders[first] : borders[last]]
+            points = self.points[borders[first] : borders[last]].astype(np.uint32)
             parts.append(_parities(points, self.lengths[first:last]))
         return np.concatenate(parts).view(np.uint64).reshape(len(self.lengths), -1)
 
@@ -76,18 +76,33 @@ class Lines:
         while len(going := np.flatnonzero((distances <= limits) & (widths > done))):
             columns = min(max(done, 24), 64 * _BITS_PER_COLUMN // (len(going) * lane) + 1, 512)
             rows = self._stretches(longer[going], done - origins[going], columns + lane - 1)
-            rows = sliding_window_view(rows, lane, axis=1).swapaxes(0, 1)
             heads = self._stretches(shorter[going], np.full(len(going), done), columns)
-            matches = np.packbits(np.equal(rows, heads.T[:, :, None], order="C"), bitorder="little")
-            state[:, going], level = _advance(state[:, going], matches.reshape(columns, -1))
+            state[:, going], level = _advance(state[:, going], _matches(rows, heads))
             distances[going] += columns - level
             done += columns
         return np.where(distances <= limits, distances, TOO_FAR)
 
     def _stretches(self, lines: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
-        places = firsts[:, None] + np.arange(size)
-        found = self.points.take(self.starts[lines, None] + places, mode="clip")
-        return np.where((places >= 0) & (places < self.lengths[lines, None]), found, _PADDING)
+        steps, lengths = np.arange(size), self.lengths[lines]
+        found = self.points.take((self.starts[lines] + firsts)[:, None] + steps, mode="clip")
+        ends = np.flatnonzero((firsts < 0) | (firsts + size > lengths))
+        is_inside = (steps >= -firsts[ends, None]) & (steps < (lengths - firsts)[ends, None])
+        found[ends] = np.where(is_inside, found[ends], self.padding)
+        return found
+
+
+def _matches(rows: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """For each column, every pair's lane of bits that mark where its rows equal the column's head.
+
+    Pairs lie side by side, so each diagonal is compared in one long sweep.
+    """
+    pairs, columns = heads.shape
+    diagonals, heads = sliding_window_view(rows.T.ravel(), heads.size)[::pairs], heads.T.ravel()
+    packed = np.zeros((len(diagonals) // 8, len(heads)), np.uint8)
+    for bit in reversed(range(8)):
+        packed += packed
+        packed |= (diagonals[bit::8] == heads).view(np.uint8)
+    return packed.T.reshape(columns, -1)
 
 
 def trigram_hashes(points: np.ndarray) -> np.ndarray:

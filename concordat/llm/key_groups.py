@@ -29,6 +29,7 @@ from concordat.llm.corpus_counts import SHARD_BYTES
 from concordat.llm.sifting import may_have_partner, picked_words, sketch_widths, sketch_words
 from concordat.llm.steps import computed
 from concordat.operators.joins import stack
+from concordat.operators.sieve import FILTER_WORDS, sieve
 from concordat.storage.scratch import materialize, observed
 
 BUCKET_CHARS = 2 << 20
@@ -45,6 +46,9 @@ SIFTED_MEMBERS = 1 << 14
 TURN_BYTES = 64 << 20
 _MEMBER_BYTES = 32
 
+# Only members need a sketch. Their filter has about this many words for each task of the wave.
+_SIEVE_WORDS = 1 << 11
+
 # Runs of this many ids belong to one part, so that their sketches travel in one row.
 _RUN_IDS = 64
 
@@ -95,7 +99,7 @@ def key_groups(
         texts = texts.coalesce(tasks)
         sent = texts.mapInArrow(send, "bucket long, base long, entries binary")
         met = sent.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
-            lambda bucket: _by_size(*_meet(bucket), parts), f"{_MEMBERS}, is_large boolean"
+            lambda bucket: _by_size(bucket, parts), f"{_MEMBERS}, is_large boolean, bucket long"
         )
         return _sifted(met, texts, edits_of, parts, tasks, max(2 * chars, TURN_BYTES))
 
@@ -128,7 +132,7 @@ def _pack(shard: pa.RecordBatch, keys_of: Callable, buckets: int) -> pa.RecordBa
         owners.append(owner.astype(np.min_scalar_type(buckets)))
     entries, owners = _divert_hot_grams(np.concatenate(entries), np.concatenate(owners), buckets)
     order = np.argsort(owners, kind="stable")
-    entries, owners = entries[order].astype("<u8", copy=False), owners[order]
+    entries, owners = entries.take(order).astype("<u8", copy=False), owners.take(order)
     borders = run_borders(owners)
     names = owners[borders[:-1]].astype(np.int64)
     buffers = map(pa.py_buffer, [8 * borders.astype(np.int32), entries])
@@ -161,12 +165,7 @@ def _meet(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     entries = np.frombuffer(b"".join(bucket["entries"].to_pylist()), "<u8")
     ends = np.cumsum(pc.binary_length(bucket["entries"]).to_numpy() // 8)
 
-    # Probes sort first within a gram, so a shared segment or a notice follows another entry of it.
-    ordered = np.sort(entries)
-    follows = ordered[1:][ordered[1:] ^ ordered[:-1] < 1 << _HASH_SHIFT]
-    seen = np.zeros(1 << _SEEN_BITS, bool)
-    seen[follows[follows >> _ROLE_SHIFT & 7 != PROBE] >> 64 - _SEEN_BITS] = True
-    places = np.flatnonzero(seen.take((entries >> 64 - _SEEN_BITS).view(np.int64)))
+    places = _accompanied(entries)
     places = places[np.argsort(entries[places])]
 
     entries = entries[places].view(np.int64)
@@ -185,6 +184,28 @@ def _meet(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _groups(grams[is_member], members[is_member], is_hot[is_member])
 
 
+def _accompanied(entries: np.ndarray) -> np.ndarray:
+    """The places of all grams that have a segment or notice and a second entry, and of few others.
+
+    Each pass marks another part of the hashes in a small table, which is quicker than a sort.
+    """
+    is_probe = entries & 7 << _ROLE_SHIFT == PROBE
+    segments, probes = np.flatnonzero(~is_probe), np.flatnonzero(is_probe)
+    hashes = (entries >> _HASH_SHIFT).astype(np.uint32)
+    for shift in (0, 64 - _HASH_SHIFT - _SEEN_BITS):
+        held, asked = (
+            (hashes.take(places) >> shift & (1 << _SEEN_BITS) - 1).astype(np.intp)
+            for places in (segments, probes)
+        )
+        seen = np.zeros(1 << _SEEN_BITS, np.uint8)
+        seen[held] = 1
+        hits = np.flatnonzero(seen.take(asked).view(bool))
+        ordered = np.sort(held.astype(np.uint32))
+        seen[asked[hits]] = seen[ordered[1:][ordered[1:] == ordered[:-1]]] = 2
+        segments, probes = segments[np.flatnonzero(seen.take(held) == 2)], probes[hits]
+    return np.append(segments, probes)
+
+
 def _shared(substrings: np.ndarray, ids: np.ndarray, is_segment: np.ndarray) -> np.ndarray:
     """The places of those substrings that are a segment and occur in several texts."""
     order = np.argsort(substrings)
@@ -210,13 +231,15 @@ def _named(members: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return np.repeat([names, np.diff(borders)], np.diff(borders), axis=1)
 
 
-def _by_size(names: np.ndarray, sizes: np.ndarray, members: np.ndarray, parts: int) -> pa.Table:
-    """`_by_part`, with rows of their own for the groups that no single task can sift."""
+def _by_size(bucket: pa.Table, parts: int) -> pa.Table:
+    """A bucket's groups `_by_part`, with rows of their own for those that no one task can sift."""
+    names, sizes, members = _meet(bucket)
     is_large, tables = (sizes == HOT_ENTRIES) | (sizes > SIFTED_MEMBERS), []
     for kind in (False, True):
         rows = _by_part(*(values[is_large == kind] for values in (names, sizes, members)), parts)
         tables.append(rows.append_column("is_large", [np.full(len(rows), kind)]))
-    return pa.concat_tables(tables).combine_chunks()
+    rows = pa.concat_tables(tables).combine_chunks()
+    return rows.append_column("bucket", pa.repeat(bucket["bucket"][0], len(rows)))
 
 
 def _sifted(
@@ -225,19 +248,28 @@ def _sifted(
     """The members of large groups, and of the others those that `may_have_partner`."""
     met, counts = observed(met, members=F.expr("sum(IF(is_large, 0, size(members)))"))
     met = materialize(met, "met")
-    found = [met.where("is_large").drop("is_large")]
+    found = [met.where("is_large").drop("is_large", "bucket")]
     if not (members := counts.get["members"]):
         return found[0]
+    met = met.where("NOT is_large")
+    ids = met.selectExpr("explode(members) AS member").selectExpr("shiftright(member, 1) AS id")
+    texts = sieve(texts, ids, "id", min(_SIEVE_WORDS << tasks.bit_length(), FILTER_WORDS))
     sketches = texts.mapInArrow(partial(_sketch, edits_of, parts), f"{_SKETCHED}, ids array<long>")
     sketches, sizes = observed(sketches, mean=F.expr("sum(length(words)) DIV sum(size(ids))"))
     sketches = materialize(sketches, "sketches")
-    turns = members * (_MEMBER_BYTES + sizes.get["mean"]) // turn_bytes + 1
+    member_bytes = _MEMBER_BYTES + sizes.get["mean"]
+    if members * member_bytes > turn_bytes:
+        # Groups with the same members travel as one, so there may be far fewer.
+        pairs = met.selectExpr("inline(arrays_zip(keys, members))")
+        members = pairs.selectExpr("approx_count_distinct(xxhash64(keys, members | 1))").first()[0]
+    turns = members * member_bytes // turn_bytes + 1
 
     def sift(turn: int) -> DataFrame:
-        sides = met.where("NOT is_large"), sketches
+        due = met.where(F.pmod("bucket", F.lit(turns)) == turn)
+        sides = due.select("part", "keys", "members"), sketches
         left, right = (side.repartition(tasks, "part").groupBy("part") for side in sides)
         sent = left.cogroup(right).applyInArrow(
-            lambda part, sketched: _to_groups(part, sketched, edits_of, turn, turns, 4 * tasks),
+            lambda part, sketched: _to_groups(part, sketched, edits_of, 4 * tasks),
             f"{_SKETCHED}, keys array<long>, members array<long>, weights array<long>",
         )
         by_group = sent.repartition(tasks, "part").groupBy("part")
@@ -262,14 +294,11 @@ def _sketch(
             yield _with_sketches(owners, words, widths, lengths=lengths, ids=ids)
 
 
-def _to_groups(
-    part: pa.Table, sketched: pa.Table, edits_of: Callable, turn: int, turns: int, owners: int
-) -> pa.Table:
-    """Address a part's members, with their sketches, to the owners of the groups of this turn."""
+def _to_groups(part: pa.Table, sketched: pa.Table, edits_of: Callable, owners: int) -> pa.Table:
+    """Address a part's members, with their sketches, to the owners of their groups."""
     keys, members = (flattened(part[name])[1] for name in ("keys", "members"))
     ids, lengths = (flattened(sketched[name])[1] for name in ("ids", "lengths"))
-    order = np.flatnonzero(keys % turns == turn)
-    order = order[np.lexsort((members[order], keys[order]))]
+    order = np.lexsort((members, keys))
     borders = _pair_borders(keys[order], members[order] >> 1)
     keys, members = keys[order[borders[:-1]]], members[order[borders[:-1]]]
     by_id, widths = np.argsort(ids), sketch_widths(edits_of(lengths))

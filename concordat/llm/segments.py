@@ -92,7 +92,9 @@ def _band_keys(lines: list[str], band: range, reach: Reach, minimizers: Callable
     is_first[(borders[1:-1, None] - np.arange(1, window)).ravel()] = False
     probes = np.flatnonzero(is_first)
     probes += grams.offsets.take(probes)
-    probers = np.repeat(np.arange(len(lines)), np.diff(probes.searchsorted(borders)))
+    counts = np.diff(probes.searchsorted(borders))
+    probers = np.repeat(np.arange(len(lines)), counts)
+    probed_cells = (probes - np.repeat(borders[:-1], counts)).astype(np.uint32) // int(cell_chars)
 
     limits = lengths * reach.edit_percent // 100
     numbers, segment = counted(np.where(limits > reach.max_edits, limits + 1, 0))
@@ -111,7 +113,7 @@ def _band_keys(lines: list[str], band: range, reach: Reach, minimizers: Callable
     roles = np.append(np.full(len(probes), PROBE), role[rows[~is_own]])
     roles[probes.searchsorted(chosen[rows[is_own]])] = role[rows[is_own]]
     rows = rows[~is_own]
-    cells = np.append((probes - borders[probers]) // cell_chars, cells[~is_own])
+    cells = np.append(probed_cells, cells[~is_own])
     names, places = (cells + (band.start << 32)).view(np.uint64), np.append(probes, chosen[rows])
     hashes = scramble(grams.hashes(places) + names)
     contexts = grams.contexts(places) if grams.margin else _more_bits(hashes)
@@ -139,7 +141,8 @@ class _Minimizers:
             least = np.minimum(least[:-step], least[step:] + np.uint32(step))
         least = least.astype(np.uint8)
         self.offsets = least - least // (self.margin + 1) * (self.margin + 1)
-        self.signs = np.pad((mixed >> 30).astype(np.uint16), CONTEXT_CHARS)
+        self.signs = np.zeros(len(mixed) + 2 * CONTEXT_CHARS, np.uint16)
+        self.signs[CONTEXT_CHARS:-CONTEXT_CHARS] = mixed >> 30
         for _, step in _doublings(CONTEXT_CHARS):
             self.signs = self.signs[:-step] | self.signs[step:] << 2 * step
 

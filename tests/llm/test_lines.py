@@ -294,8 +294,8 @@ def test_an_edit_flips_few_bits_of_a_folded_sketch_whatever_repeats(one, other,
 
 def test_a_crowded_family_needs_fewer_scratch_rows_than_it_has_characters(spark, monkeypatch):
     rng = random.Random(0)
-    texts = list(variants(rng, prose(rng, 200)[:400].strip(), 400, [28]))
-    texts += [typo(rng, text) for text in texts[:10]]
+    texts = list(variants(rng, prose(rng, 200)[:400].strip(), 250, [28]))
+    texts += [typo(rng, text) for text in texts]
     write, rows = DataFrameWriter.parquet, {}
 
     def counting(writer, path, **options):
@@ -304,7 +304,7 @@ def test_a_crowded_family_needs_fewer_scratch_rows_than_it_has_characters(spark,
 
     monkeypatch.setattr(DataFrameWriter, "parquet", counting)
     kept = dedup_lines(frame(spark, texts), block_lines=50).where("text <> ''").collect()
-    assert sorted(row.doc_id for row in kept) == list(range(400))
+    assert sorted(row.doc_id for row in kept) == list(range(250))
     assert any(count for path, count in rows.items() if "/helped-" in path)
     assert max(rows.values()) < sum(map(len, texts))
 
@@ -326,3 +326,21 @@ def test_a_family_compared_in_turns_loses_no_pair_and_travels_together(spark, mo
     assert sorted(row.doc_id for row in kept) == new
     assert sum(seated) < 8 * len(texts)
     assert len(seated) > 2
+
+
+def test_only_lines_that_share_a_segment_are_sketched(spark, monkeypatch):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("abcdefghijklmnop", k=200)) for _ in range(500)]
+    texts += [f"{text}?" for text in texts[:10]]
+    materialize, sketched = key_groups.materialize, []
+
+    def recording(rows, name):
+        rows = materialize(rows, name)
+        if name == "sketches":
+            sketched.extend(rows.selectExpr("explode(ids)").collect())
+        return rows
+
+    monkeypatch.setattr(key_groups, "materialize", recording)
+    kept = dedup_lines(frame(spark, texts)).where("text <> ''").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(500))
+    assert 20 <= len(sketched) < 30
